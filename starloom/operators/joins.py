@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.session import shuffle_partitions
@@ -28,14 +28,16 @@ def fits_in_broadcast(rows: DataFrame) -> bool:
     return (rows.agg(F.sum(as_text)).first()[0] or 0) <= limit
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """The values of `key` that alone would overfill a shuffle partition, from a sketch."""
-    frequent = F.call_function(
-        "approx_top_k", F.col(key), F.lit(_MOST_HOT_KEYS), F.lit(_TRACKED_KEYS)
-    )
+def is_hot(rows: DataFrame, key: str) -> Column:
+    """A test for the values of `key` that alone would overfill a shuffle partition of `rows`.
+
+    They come from a sketch of the key's hash, so the key may be of any type, and null counts too.
+    """
+    hashed = F.xxhash64(key)
+    frequent = F.call_function("approx_top_k", hashed, F.lit(_MOST_HOT_KEYS), F.lit(_TRACKED_KEYS))
     items, total = rows.agg(frequent, F.count("*")).first()
     fair_share = total / shuffle_partitions(rows.sparkSession)
-    return [item["item"] for item in items if item["count"] > fair_share]
+    return hashed.isin([item["item"] for item in items if item["count"] > fair_share])
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -47,12 +49,11 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
     if fits_in_broadcast(lookup):
         return rows.join(F.broadcast(lookup), key, how)
     salts = shuffle_partitions(rows.sparkSession)
-    is_hot = F.col(key).isin([value for value in hot_keys(rows, key) if value is not None])
+    hot = is_hot(rows, key)
     # The number of the input partition is the same when a task is retried; a random salt is not.
-    salt = F.when(is_hot | F.isnull(key), F.spark_partition_id() % salts).otherwise(0)
-    copies = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-    salted = rows.withColumn("_salt", salt)
-    copied = lookup.withColumn("_salt", F.explode(copies))
+    salted = rows.withColumn("_salt", F.when(hot, F.spark_partition_id() % salts).otherwise(0))
+    copies = F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0))
+    copied = lookup.where(F.isnotnull(key)).withColumn("_salt", F.explode(copies))
     return salted.join(copied, [key, "_salt"], how).drop("_salt")
 
 

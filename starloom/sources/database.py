@@ -94,6 +94,11 @@ class Database:
         """The given database, or for None a new one that lasts as long as the application."""
         return cls(spark, database or Scratch(spark).new_path())
 
+    @property
+    def reports(self) -> Database:
+        """Where jobs keep their reports, apart from the tables and their names."""
+        return Database(self.spark, self.folder / "_reports")
+
     def location(self, table: str) -> str:
         return self.folder / identifier(table)
 

@@ -23,6 +23,11 @@ class Folder:
         self._root = self._system.makeQualified(given)
         self.path: str = self._root.toString()
 
+    @property
+    def uri(self) -> str:
+        """The path with URL escapes, as libraries other than Hadoop take it."""
+        return self._root.toUri().toASCIIString()
+
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
