@@ -83,6 +83,7 @@ class Database:
     def __init__(self, spark: SparkSession, database: str):
         database = str(database)
         self.spark = spark
+        self.address = database
         self.name = None if "/" in database else database
         self.folder = locate(spark, database)
         self.folder.create()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,10 @@ from starloom.functions.numbers import parse_as
 from starloom.operators.relational import union_shards
 from starloom.sources.database import Layout, locate, quoted
 from starloom.sources.filesystem import literal_path
-from starloom.sources.schemas import SALES_TABLES, SOURCES, Columns, camel_case, ddl
+from starloom.sources.schemas import SALES_TABLES, Columns, camel_case, ddl, declared_columns
+
+# A stream would otherwise ignore a file that is a week older than the newest one it has seen.
+ANY_FILE_AGE = "36500d"
 
 
 class SourceError(ValueError):
@@ -48,24 +53,26 @@ class RawTables:
 
     def read(self, table: str) -> DataFrame:
         """The table with exactly its declared columns."""
-        declared = SOURCES[table]
+        declared = declared_columns(table)
         layout = Layout.load(self.folder, table)
         if layout:
             return conform(layout.scan(self.spark, self.folder / table), declared)
         if self._missing_is_empty and self.path(table) is None:
-            return self.spark.createDataFrame([], ddl(declared)).limit(0)
+            return self.empty(table)
         path = literal_path(self._existing_path(table))
         return self.spark.read.schema(ddl(declared)).parquet(path)
 
-    def sales(self, tables: tuple[str, ...] = SALES_TABLES) -> DataFrame:
+    def empty(self, table: str) -> DataFrame:
+        return empty_table(self.spark, declared_columns(table))
+
+    def sales(self, tables: Sequence[str] = SALES_TABLES) -> DataFrame:
         """All order lines of the yearly tables, with the table's name in `source_table`."""
         return union_shards({table: self.read(table) for table in tables}, "source_table")
 
-    def stream(self, table: str, max_files: int | None = None) -> DataFrame:
+    def stream(self, table: str, max_files: int) -> DataFrame:
         """A feed as a stream of the Parquet files that arrive in its folder."""
-        reader = self.spark.readStream.schema(ddl(SOURCES[table]))
-        if max_files:
-            reader = reader.option("maxFilesPerTrigger", max_files)
+        reader = self.spark.readStream.schema(ddl(declared_columns(table)))
+        reader = reader.options(maxFilesPerTrigger=max_files, maxFileAge=ANY_FILE_AGE)
         # A stream takes a folder or a pattern; as a pattern, the path may be a single file too.
         parent, _, name = literal_path(self._existing_path(table)).rpartition("/")
         return reader.parquet(f"{parent}/{{{name}}}")
@@ -81,7 +88,7 @@ class RawTables:
         found = {name.lower(): type_name for name, type_name in self.stored(table).dtypes}
         problems = [
             f"{name} is {found.get(name, 'missing')}, not {type_name}"
-            for name, type_name in SOURCES[table].items()
+            for name, type_name in declared_columns(table).items()
             if found.get(name) != type_name
         ]
         if problems:
@@ -94,6 +101,12 @@ class RawTables:
         return path
 
 
+def empty_table(spark: SparkSession, columns: Columns) -> DataFrame:
+    """No rows, in these columns. The planner knows it to be empty, so using it costs no work."""
+    nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns.items())
+    return spark.sql(f"SELECT {nulls} LIMIT 0")
+
+
 def conform(rows: DataFrame, declared: Columns) -> DataFrame:
     """`rows` in the declared columns. Absent columns and unreadable values become null."""
     found = {name.lower(): (name, type_name) for name, type_name in rows.dtypes}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 
 Columns = Mapping[str, str]
@@ -80,6 +81,11 @@ SOURCES: Mapping[str, Columns] = {**RAW_TABLES, **FEEDS}
 LINE_KEY = ("order_number", "order_line_item")
 
 
+def declared_columns(table: str) -> Columns:
+    """The columns of a source. Any `sales_<year>` is a yearly table, also one delivered later."""
+    return SALES if re.fullmatch(r"sales_\d{4}", table) else SOURCES[table]
+
+
 def ddl(columns: Columns) -> str:
     """The columns as a schema string for Spark's readers."""
     return ", ".join(f"{name} {type_name}" for name, type_name in columns.items())
