@@ -1,16 +1,2 @@
-WITH stripped AS (
-    SELECT *, regexp_replace(coalesce(annual_income, '0'), '[$, ]', '', 'g') AS digits
-    FROM customers
-)
-SELECT
-    customer_key,
-    CASE WHEN regexp_full_match(digits, '-?\d+(\.\d+)?') THEN try_cast(digits AS DOUBLE) END
-        AS yearly_income,
-    CASE
-        WHEN yearly_income < 25000 THEN 'Low'
-        WHEN yearly_income < 75000 THEN 'Medium'
-        WHEN yearly_income < 150000 THEN 'High'
-        WHEN yearly_income IS NOT NULL THEN 'Very High'
-    END AS income_group,
-    coalesce(total_children, 0) AS total_children
-FROM stripped
+SELECT customer_key, yearly_income, income_group, coalesce(total_children, 0) AS total_children
+FROM incomes

@@ -1,5 +1,5 @@
 -- The common table expressions that every job's definition may read.
-WITH RECURSIVE
+WITH
 sales AS (
     SELECT 'sales_2015' AS source_table, * FROM sales_2015
     UNION ALL BY NAME SELECT 'sales_2016' AS source_table, * FROM sales_2016
@@ -98,6 +98,20 @@ dim_customer AS (
         TIMESTAMP '2018-01-01' AS load_date
     FROM born_customers
 ),
+incomes AS (
+    SELECT
+        *,
+        regexp_replace(coalesce(annual_income, '0'), '[$, ]', '', 'g') AS digits,
+        CASE WHEN regexp_full_match(digits, '-?\d+(\.\d+)?') THEN try_cast(digits AS DOUBLE) END
+            AS yearly_income,
+        CASE
+            WHEN yearly_income < 25000 THEN 'Low'
+            WHEN yearly_income < 75000 THEN 'Medium'
+            WHEN yearly_income < 150000 THEN 'High'
+            WHEN yearly_income IS NOT NULL THEN 'Very High'
+        END AS income_group
+    FROM customers
+),
 dim_product AS (
     SELECT
         p.product_key,

@@ -16,7 +16,7 @@ forty items would make it list 2^40 of them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.concurrency import run_all
@@ -34,7 +34,10 @@ _PARTIAL_COUNTS = "prefix array<bigint>, a bigint, b bigint, count bigint"
 
 
 class Baskets:
-    """The distinct (basket, item) rows of a table. Items are bigints; neither may be null."""
+    """The distinct (basket, item) rows of a table. Items are bigints; neither may be null.
+
+    `count` is the number of baskets, and `item_counts` has that of the baskets with each `item`.
+    """
 
     def __init__(
         self, rows: DataFrame, basket: str, item: str, scratch: Scratch, long: int = LONG_BASKET
@@ -45,7 +48,7 @@ class Baskets:
         )
         sizes = contents.groupBy("basket").count()
         longest = sizes.where(F.col("count") > long).orderBy(F.desc("count"), "basket")
-        self.count, self._item_counts, self._longest = run_all(
+        self.count, self.item_counts, self._longest = run_all(
             rows.sparkSession,
             sizes.count,
             lambda: scratch.hold(contents.groupBy("item").count()),
@@ -54,7 +57,7 @@ class Baskets:
 
     def with_item_count(self, rows: DataFrame, item: str, name: str) -> DataFrame:
         """Add the number of baskets that hold the item in the column `item`."""
-        return lookup_join(rows, self._item_counts.toDF(item, name), item)
+        return lookup_join(rows, self.item_counts.toDF(item, name), item)
 
     def frequent_sets(self, min_count: int, max_size: int) -> DataFrame:
         """The sorted `items` and `count` of all sets of 2 to `max_size` in `min_count` baskets."""
@@ -75,7 +78,7 @@ class Baskets:
 
     def _lists(self, min_count: int, masked: list) -> DataFrame:
         """Each basket's frequent items as a list, which the catalogue bounds, not the rows."""
-        frequent = self._item_counts.where(F.col("count") >= min_count).select("item")
+        frequent = self.item_counts.where(F.col("count") >= min_count).select("item")
         ordinary = self._contents.where(~F.col("basket").isin(masked))
         gathered = lookup_join(ordinary, frequent, "item", "left_semi").groupBy("basket").agg(
             F.sort_array(F.collect_list("item")).alias("items")
@@ -127,7 +130,7 @@ class Baskets:
 
 def _extend_prefixes(lists: DataFrame, frequent: DataFrame) -> DataFrame:
     """Move each item of a list into its prefix, keeping the later items that are frequent with it."""
-    longer_prefix: Column = F.concat("prefix", F.array("a"))
+    longer_prefix = F.concat("prefix", F.array("a"))
     partners = frequent.groupBy(longer_prefix.alias("prefix")).agg(
         F.collect_list("b").alias("partners")
     )

@@ -35,9 +35,9 @@ def filter_equals(rows: DataFrame, conditions: Mapping[str, Any]) -> DataFrame:
     return rows.where(reduce(operator.and_, (F.col(c) == v for c, v in conditions.items())))
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of all frames, repeats included, with columns matched by name."""
-    return reduce(DataFrame.unionByName, frames)
+def union_all(frames: Iterable[DataFrame], pad: bool = False) -> DataFrame:
+    """All rows of all frames, repeats included, matched by name; `pad` nulls absent columns."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=pad), frames)
 
 
 def union_shards(shards: Mapping[str, DataFrame], label: str) -> DataFrame:
