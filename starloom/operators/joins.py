@@ -12,6 +12,9 @@ from starloom.session import shuffle_partitions
 _TRACKED_KEYS = 10_000
 _MOST_HOT_KEYS = 1_000
 
+# Salts are hashed to partitions, and some collide. With several to each, the loads even out.
+_SALTS_PER_PARTITION = 4
+
 
 def fits_in_broadcast(rows: DataFrame) -> bool:
     """Whether `rows` is within the session's broadcast threshold.
@@ -48,7 +51,7 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
     """
     if fits_in_broadcast(lookup):
         return rows.join(F.broadcast(lookup), key, how)
-    salts = shuffle_partitions(rows.sparkSession)
+    salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     hot = is_hot(rows, key)
     # The number of the input partition is the same when a task is retried; a random salt is not.
     salted = rows.withColumn("_salt", F.when(hot, F.spark_partition_id() % salts).otherwise(0))
@@ -63,7 +66,7 @@ def with_group_minimum(rows: DataFrame, groups: Sequence[str], value: str, name:
     A window would sort a whole group in one task. Here groups are salted by `value`, and only
     the minima of their parts meet.
     """
-    salts = shuffle_partitions(rows.sparkSession)
+    salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(value), F.lit(salts)))
     parts = salted.groupBy(*groups, "_salt").agg(F.min(value).alias(name))
     minima = parts.withColumn(name, F.min(name).over(Window.partitionBy(*groups)))

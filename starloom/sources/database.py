@@ -135,8 +135,7 @@ class Database:
         of them. A `partition` column holds integers or plain names, and no nulls.
         """
         layout = Layout.of(rows, partition, order_by)
-        if partition:
-            self._note_pending(table, None)
+        self._claim(table)
         writer = layout.writer(rows).option("partitionOverwriteMode", "static")
         writer.mode("overwrite").parquet(self.location(table))
         layout.save(self.folder, identifier(table))
@@ -182,9 +181,6 @@ class Database:
         if not self.name:
             return
         layout, name = self.layout(table), self.sql_name(table)
-        catalog = self.spark.catalog
-        if catalog.tableExists(name) and catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"{name} is in the catalog, but not as an external table")
         columns = ", ".join(f"{quoted(f.name)} {f.dataType.simpleString()}" for f in layout.schema)
         partitioned = f"PARTITIONED BY ({layout.partition})" if layout.partition else ""
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
@@ -193,7 +189,17 @@ class Database:
             {"location": self.location(table)},
         )
         if layout.partition:
-            catalog.recoverPartitions(name)
+            self.spark.catalog.recoverPartitions(name)
+
+    def _claim(self, table: str) -> None:
+        """Note the table as this library's before writing it; refuse what someone else has put there."""
+        is_own = self.folder.exists(_state_file(table))
+        is_foreign = not is_own and self.folder.exists(identifier(table))
+        if self.name and self.spark.catalog.tableExists(name := self.sql_name(table)):
+            is_foreign = not is_own or self.spark.catalog.getTable(name).tableType != "EXTERNAL"
+        if is_foreign:
+            raise ValueError(f"{table} in {self.address} was not made by this library; not replacing it")
+        self._note_pending(table, None)
 
     def _write_partition(
         self, table: str, layout: Layout, value: int | str, rows: DataFrame
@@ -205,10 +211,10 @@ class Database:
         within.writer(rows).mode("overwrite").parquet(path)
 
     def _note_pending(self, table: str, pending: dict | None) -> None:
-        self.folder.write_text(f"_pending/{identifier(table)}.json", json.dumps(pending))
+        self.folder.write_text(_state_file(table), json.dumps(pending))
 
     def _finish_pending(self, table: str, layout: Layout) -> None:
-        pending = _read_note(self.folder, f"_pending/{identifier(table)}.json")
+        pending = _read_note(self.folder, _state_file(table))
         if pending is None:
             return
         staged = layout.scan(self.spark, pending["staged"])
@@ -225,6 +231,11 @@ class Database:
         self._note_pending(table, None)
 
 
+def _state_file(table: str) -> str:
+    """Exists for every table that was ever begun, and names the staged rows of a pending rewrite."""
+    return f"_state/{identifier(table)}.json"
+
+
 def _read_note(folder: Folder, name: str) -> dict | None:
     """A small JSON file; None if it is missing or a stop cut it short."""
     try:

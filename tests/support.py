@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import os
 from collections.abc import Iterable, Mapping, Sequence
@@ -137,3 +138,29 @@ def _same(got, wanted) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-12) or (math.isnan(got) and math.isnan(wanted))
     return got == wanted
+
+
+class Stop(Exception):
+    """Stands for the process being killed."""
+
+
+def stop_at_call(monkeypatch, owner: type, method: str, number: int, after: bool = False) -> None:
+    """Make the method's `number`th call raise `Stop`, before or `after` doing its work."""
+    original, calls = getattr(owner, method), itertools.count(1)
+
+    def stopping(*args, **options):
+        is_last = next(calls) == number
+        if is_last and not after:
+            raise Stop
+        result = original(*args, **options)
+        if is_last:
+            raise Stop
+        return result
+
+    monkeypatch.setattr(owner, method, stopping)
+
+
+def files_of(location: str) -> set[str]:
+    """A stored table's data files. Spark names every file anew, so a rewrite shows."""
+    folder = Path(location.removeprefix("file:"))
+    return {str(path.relative_to(folder)) for path in folder.rglob("*.parquet")}
