@@ -14,11 +14,20 @@ _BOOLEAN = r"\A(?i:true|false)\z"
 _PLAIN_AMOUNT = r"\A-?[0-9]++(?:\.[0-9]++)?\z"
 _PATTERNS = {"bigint": _INTEGER, "double": _DECIMAL, "boolean": _BOOLEAN}
 
+# Any number of this many digits fits into 64 bits.
+_SAFE_DIGITS = 18
+
+
+def reads_as(text: Column, type_name: str) -> Column:
+    """Whether `text` is a 'bigint', 'double' or 'boolean'. Only a long integer is converted to see."""
+    matches = text.rlike(_PATTERNS[type_name])
+    if type_name != "bigint":
+        return matches
+    return matches & ((F.octet_length(text) <= _SAFE_DIGITS) | text.try_cast("bigint").isNotNull())
+
 
 def parse_as(text: Column, type_name: str) -> Column:
-    """`text` as 'bigint', 'double', 'boolean' or 'string'; null if it is no such value."""
-    if type_name == "string":
-        return text
+    """`text` as a 'bigint', 'double' or 'boolean'; null if it is no such value."""
     return F.when(text.rlike(_PATTERNS[type_name]), text.try_cast(type_name))
 
 

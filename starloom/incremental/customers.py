@@ -50,12 +50,11 @@ def dim_customer_upsert(
         stored.replace(CURRENT, initial, [KEY], BUCKET)
 
     updates = require_keys(warehouse.raw.read("customer_updates"), [KEY])
-    fresh = newer_than_stored(
-        latest_per_key(updates, [KEY], VERSION), stored.read(CURRENT), [KEY], VERSION
-    )
+    current = stored.read(CURRENT)
+    fresh = newer_than_stored(latest_per_key(updates, [KEY], VERSION), current, [KEY], VERSION)
     changes = customer_dimension(fresh, run_time, keep=VERSION).withColumns(bucket)
     changes = warehouse.scratch.hold(changes)
-    replace_rows(stored, CURRENT, changes.select(KEY), changes)
+    replace_rows(stored, CURRENT, current, changes.select(KEY), changes)
     return stored.read(CURRENT).select(KEY, *shown, *VERSION)
 
 

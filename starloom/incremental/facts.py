@@ -40,12 +40,12 @@ def fact_sales_incremental(
     stored = warehouse.database
 
     def facts_of(*tables: str) -> DataFrame:
-        return sales_fact(warehouse.raw.sales(tables), run_time, keep=["source_table"])
+        return sales_fact(warehouse.raw.sales(tables), run_time, ["source_table"], ranged=True)
 
     if not stored.has(BY_SOURCE):
-        stored.replace(BY_SOURCE, facts_of(*initial), FACT_ORDER, "source_table")
+        stored.replace(BY_SOURCE, facts_of(*initial), FACT_ORDER, "source_table", ranged=True)
     for table in deliveries:
-        stored.replace_partition(BY_SOURCE, table, facts_of(table))
+        stored.replace_partition(BY_SOURCE, table, facts_of(table), ranged=True)
     month = month_key(F.col("date_key")).alias("month_key")
     return stored.read(BY_SOURCE).groupBy("source_table", month).agg(
         F.count("*").alias("line_count"),
@@ -87,7 +87,7 @@ def merge_feed(warehouse: Warehouse, with_summary: bool = False) -> OrderLines:
     )
 
     def merge() -> None:
-        lines.start_from(warehouse.model("fact_sales").select(*FACT_COLUMNS))
+        lines.start_from(warehouse.model("fact_sales", ranged=True).select(*FACT_COLUMNS))
         lines.merge(feed)
 
     run_all(warehouse.spark, merge, partial(quarantine, database, "feed_rejects", feed, MERGE_KEYS))

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.concurrency import run_all
 from starloom.functions.keys import bucket_of
 from starloom.incremental.merge import partitions_of, replace_rows
 from starloom.models.dimensions import CUSTOMER_DEFAULTS
@@ -22,6 +25,7 @@ KEY = "customer_key"
 
 # A change in one of these opens a new version.
 TRACKED = ("city", "marital_status", "occupation")
+VERSION_COLUMNS = (KEY, "version_no", *TRACKED, "valid_from", "valid_to", "is_current", "update_id")
 
 # Customer tables are partitioned by a hash of the key, so that a few changes rewrite few files.
 BUCKET = "bucket"
@@ -44,18 +48,18 @@ class CustomerHistory:
 
     def start_from(self, customers: DataFrame) -> None:
         """Store each customer's first state and version, unless that is done."""
-        if not self.database.has(self.log):
-            first = lowest_per_key(_tracked_values(customers), [KEY], TRACKED)
-            untimed = {
-                "valid_from": F.lit(None).cast("timestamp_ntz"),
-                "update_id": F.lit(None).cast("bigint"),
-                BUCKET: self._bucket,
-            }
-            self.database.replace(self.log, first.withColumns(untimed), [KEY], BUCKET)
-        if not self.database.has(self.table):
-            with Scratch(self.database.spark) as scratch:
-                versions = versions_of(self.database.read(self.log), scratch)
-                self.database.replace(self.table, self._with_bucket(versions), [KEY], BUCKET)
+        if self.database.has(self.log) and self.database.has(self.table):
+            return
+        no_time = F.lit(None).cast("timestamp_ntz")
+        untimed = {"valid_from": no_time, "update_id": F.lit(None).cast("bigint")}
+        first = lowest_per_key(_tracked_values(customers), [KEY], TRACKED).withColumns(untimed)
+        only_version = {"version_no": F.lit(1), "valid_to": no_time, "is_current": F.lit(True)}
+        versions = first.withColumns(only_version).select(*VERSION_COLUMNS)
+        run_all(
+            self.database.spark,
+            partial(self.database.replace, self.log, self._with_bucket(first), [KEY], BUCKET),
+            partial(self.database.replace, self.table, self._with_bucket(versions), [KEY], BUCKET),
+        )
 
     def apply(self, updates: DataFrame) -> None:
         """Work out the versions of the customers with unseen updates again, and log the updates.
@@ -73,7 +77,7 @@ class CustomerHistory:
             changed = unseen.select(KEY).distinct()
             known = log.where(F.col(BUCKET).isin(buckets)).join(changed, KEY, "left_semi")
             versions = self._with_bucket(versions_of(known.unionByName(unseen), scratch))
-            replace_rows(self.database, self.table, changed, versions, buckets)
+            replace_rows(self.database, self.table, self.read(), changed, versions, buckets)
             self.database.append(self.log, unseen)
 
     def _with_bucket(self, rows: DataFrame) -> DataFrame:
@@ -93,15 +97,13 @@ def versions_of(states: DataFrame, scratch: Scratch, rows_per_task: int = ROWS_P
         ~values.eqNullSafe(F.col("_previous"))
     )
     openings = changes.select(*sliced.columns)
-    return with_neighbours(openings, KEY, "valid_from", F.struct("valid_from")).select(
-        KEY,
-        F.col("_number").alias("version_no"),
-        *TRACKED,
-        "valid_from",
-        F.col("_next.valid_from").alias("valid_to"),
-        F.isnull("_next").alias("is_current"),
-        "update_id",
-    )
+    intervals = {
+        "version_no": F.col("_number"),
+        "valid_to": F.col("_next.valid_from"),
+        "is_current": F.isnull("_next"),
+    }
+    numbered = with_neighbours(openings, KEY, "valid_from", F.struct("valid_from"))
+    return numbered.withColumns(intervals).select(*VERSION_COLUMNS)
 
 
 def _tracked_values(customers: DataFrame, *keep: str) -> DataFrame:

@@ -34,20 +34,24 @@ def partitions_of(rows: DataFrame, column: str) -> list:
 def replace_rows(
     database: Database,
     table: str,
+    stored: DataFrame,
     keys: DataFrame,
     rows: DataFrame,
     partitions: Sequence[int | str] | None = None,
 ) -> None:
-    """Take the stored rows that match `keys` out of the table and put `rows` in.
+    """Take the rows that match `keys` out of the table, which is read as `stored`, and put `rows` in.
 
     Only the partitions that lose or gain a row are rewritten. Unless the caller knows them, they
-    are found by a scan of just the key columns. `keys` and `rows` are read several times, so they
-    should be stored results; as plain scans they also let Spark split a skewed join.
+    are found by a scan of just the key columns. `keys` should be a stored result: it is read
+    several times, and as a plain scan it lets Spark split a skewed join.
     """
-    stored, column = database.read(table), database.layout(table).partition
+    column = database.layout(table).partition
     if partitions is None:
         replaced = stored.join(keys, keys.columns, "left_semi")
         partitions = partitions_of(replaced.select(column).union(rows.select(column)), column)
-    if partitions:
+    if database.has_any_partition(table, partitions):
         kept = stored.where(F.col(column).isin(partitions)).join(keys, keys.columns, "left_anti")
         database.rewrite_partitions(table, partitions, kept.unionByName(rows))
+    elif partitions:
+        # All partitions are new. A stop can lose nothing, and a second try replaces what got in.
+        database.append(table, rows)

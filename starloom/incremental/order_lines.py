@@ -47,14 +47,17 @@ class OrderLines:
         return self.database.read(self.table)
 
     def start_from(self, facts: DataFrame) -> None:
-        """Store these facts, which have no version, and their summary, unless that is done."""
+        """Store these facts, and their summary, unless that is done.
+
+        They have no version, and their partitions should be ranges of days.
+        """
         if not self.database.has(self.table):
             no_version = {
                 "received_at": F.lit(None).cast("timestamp_ntz"),
                 "feed_id": F.lit(None).cast("bigint"),
             }
             lines = _with_month(facts.withColumns(no_version))
-            self.database.replace(self.table, lines, FACT_ORDER, MONTH)
+            self.database.replace(self.table, lines, FACT_ORDER, MONTH, ranged=True)
         if self.summary and not self.database.has(self.summary.table):
             rows = self.summary.summarise(self.read())
             self.database.replace(self.summary.table, rows, partition=MONTH)
@@ -70,19 +73,19 @@ class OrderLines:
         with Scratch(self.database.spark) as scratch:
             fresh = newer_than_stored(winners, stored, LINE_KEY, VERSION)
             changes = scratch.hold(_with_month(price_lines(fresh, keep=VERSION)))
-            keys = changes.select(*LINE_KEY)
-            groups = self.summary.groups if self.summary else [MONTH]
-            replaced = stored.join(keys, list(LINE_KEY), "left_semi")
-            affected = replaced.select(*groups).union(changes.select(*groups))
-            if self.summary:
-                affected = scratch.hold(affected.distinct())
-            months = partitions_of(affected, MONTH)
-            if self.summary and months:
-                kept = stored.where(F.col(MONTH).isin(months)).join(keys, list(LINE_KEY), "left_anti")
-                lines = kept.unionByName(changes).join(affected, list(groups), "left_semi")
-                rows = self.summary.summarise(lines)
-                replace_rows(self.database, self.summary.table, affected, rows, months)
-            replace_rows(self.database, self.table, keys, changes, months)
+            months = self._refresh_summary(stored, changes, scratch) if self.summary else None
+            replace_rows(self.database, self.table, stored, changes.select(*LINE_KEY), changes, months)
+
+    def _refresh_summary(self, stored: DataFrame, changes: DataFrame, scratch: Scratch) -> list[int]:
+        """Sum again the groups that the changes enter or leave; return their months."""
+        table, groups, key = self.summary.table, list(self.summary.groups), list(LINE_KEY)
+        replaced = stored.join(changes, key, "left_semi")
+        affected = scratch.hold(replaced.select(groups).union(changes.select(groups)).distinct())
+        months = partitions_of(affected, MONTH)
+        kept = stored.where(F.col(MONTH).isin(months)).join(changes, key, "left_anti")
+        rows = self.summary.summarise(kept.unionByName(changes).join(affected, groups, "left_semi"))
+        replace_rows(self.database, table, self.database.read(table), affected, rows, months)
+        return months
 
 
 def _with_month(lines: DataFrame) -> DataFrame:

@@ -33,7 +33,7 @@ def csv_bad_lines(spark: SparkSession, folder: str, database: str | None = None)
 
 def csv_schema_drift(spark: SparkSession, folder: str, prefix: str = FILE_PREFIX) -> DataFrame:
     """The files whose columns differ from those that most files of their table have."""
-    files = Exports.read(CsvFolder(spark, folder, prefix), Scratch(spark)).files
+    files = Exports.read(CsvFolder(spark, folder, prefix), Scratch(spark), headers_only=True).files
     return layout_drift(files.where(F.isnotnull("columns")))
 
 

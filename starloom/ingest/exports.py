@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,8 @@ from starloom.sources.scratch import Scratch
 
 LOADED, SKIPPED, FAILED = "loaded", "skipped", "failed"
 
+Reader = Callable[[Column], Column]
+
 
 @dataclass(frozen=True)
 class Exports:
@@ -33,30 +36,33 @@ class Exports:
 
     @classmethod
     def read(
-        cls, folder: CsvFolder, scratch: Scratch, tables: Sequence[str] | None = None
+        cls,
+        folder: CsvFolder,
+        scratch: Scratch,
+        tables: Sequence[str] | None = None,
+        headers_only: bool = False,
     ) -> Exports:
-        """Parse all files of the folder, or those of `tables`, reading each of them once."""
-        marked = mark_lines(folder.lines(tables)).persist()
+        """Parse all files of the folder, or those of `tables`, reading each of them once.
+
+        With `headers_only`, the records below the headers are neither split nor counted.
+        """
         file_path = folder.relative_path(F.col("uri"))
-        blocks = (
-            describe_blocks(marked)
-            .withColumn("table_id", F.xxhash64(table_name(file_path, folder.prefix)))
-            .persist()
-        )
+        table_id = F.xxhash64(table_name(file_path, folder.prefix))
+        marked = mark_lines(folder.lines(tables)).persist()
         try:
-            # Once the blocks are cached, the planner joins them by their true size.
-            blocks.count()
-            sound = blocks.where(F.col("is_whole") & ~F.col("is_unclosed"))
-            parsed = parse_records(marked, sound).withColumn("field_count", F.size("fields"))
-            stored = scratch.hold(parsed, partition_by=["is_header", "table_id"])
-            scanned = blocks.where(F.col("piece") == 1).where(~F.col("starts_inside"))
-            files = _describe_files(
-                folder.listing(tables), scanned.withColumn("file_path", file_path), stored
+            blocks = scratch.hold(describe_blocks(marked).withColumn("table_id", table_id))
+            parsed = parse_records(marked, blocks.where("is_whole AND NOT is_unclosed"))
+            if headers_only:
+                parsed = parsed.where("is_header")
+            stored = scratch.hold(
+                parsed.withColumn("field_count", F.size("fields")), ["is_header", "table_id"]
             )
-            return cls(scratch.hold(files), stored.where(~F.col("is_header")).drop("is_header"))
         finally:
-            blocks.unpersist()
             marked.unpersist()
+        first_blocks = blocks.where("piece = 1 AND NOT starts_inside")
+        scanned = first_blocks.withColumn("file_path", file_path)
+        files = scratch.hold(_describe_files(folder.listing(tables), scanned, stored))
+        return cls(files, stored.where("NOT is_header").drop("is_header"))
 
     def loaded_files(self) -> DataFrame:
         return self.files.where(F.col("status") == LOADED)
@@ -66,33 +72,34 @@ class Exports:
         widths = files.withColumn("width", F.size("columns")).drop("columns")
         return self.records.join(widths, "file_id").where(F.col("field_count") <= F.col("width"))
 
-    def typed_rows(
-        self, files: DataFrame, places: Sequence[Column], columns: Columns, path_as: str
-    ) -> DataFrame:
-        """The kept records of `files` in `columns`, after the file's path.
+    def rows(self, values: Mapping[str, tuple[Column, Reader]], path_as: str) -> DataFrame:
+        """The kept records of the loaded files as table rows, which begin with the file's path.
 
-        `places` says, from a file's `columns`, where each of them stands: from 1, or 0 if absent.
+        `values` gives for each column its place in a file's `columns` (from 1, or 0 if it is
+        absent), and how to read the field that stands there.
         """
-        mapped = files.select("file_id", "file_path", "columns", F.array(*places).alias("places"))
-
-        def value(index: int, type_name: str) -> Column:
-            field = F.get("fields", (F.col("places")[index] - 1).cast("int"))
-            # No marker reads as a number or a truth value, so only text needs the test.
-            return normalize_nulls(field) if type_name == "string" else parse_as(field, type_name)
+        places = F.array(*[place.cast("int") - 1 for place, _ in values.values()]).alias("places")
+        files = self.loaded_files().select("file_id", "file_path", "columns", places)
+        columns = [
+            read(F.expr(f"get(fields, places[{index}])")).alias(name)
+            for index, (name, (_, read)) in enumerate(values.items())
+        ]
+        return self.kept_records(files).select(F.col("file_path").alias(path_as), *columns)
 
-        return self.kept_records(mapped).select(
-            F.col("file_path").alias(path_as),
-            *[value(i, kind).alias(name) for i, (name, kind) in enumerate(columns.items())],
-        )
-
-    def declared_rows(self, columns: Columns, table: str | None = None) -> DataFrame:
-        """The kept records of all files, or of one table's, in declared columns.
+    def declared_rows(self, columns: Columns) -> DataFrame:
+        """The kept records in declared columns; a value that does not fit its type is null.
 
         Each column comes from the field that has its name in CamelCase, wherever that stands.
         """
-        places = [F.array_position("columns", camel_case(name)) for name in columns]
-        exports = self if table is None else self.of_tables([table])
-        return exports.typed_rows(exports.loaded_files(), places, columns, "file_path")
+        # No marker reads as a number, so only text is tested for them.
+        values = {
+            name: (
+                F.array_position("columns", camel_case(name)),
+                normalize_nulls if kind == "string" else partial(parse_as, type_name=kind),
+            )
+            for name, kind in columns.items()
+        }
+        return self.rows(values, "file_path")
 
     def of_tables(self, tables: Sequence[str]) -> Exports:
         """Only the files of these tables. The records of other tables are not read."""

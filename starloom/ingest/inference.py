@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.numbers import parse_as
+from starloom.functions.numbers import reads_as
 from starloom.ingest.exports import Exports
 from starloom.ingest.names import normalize_nulls
 
@@ -30,9 +30,9 @@ def column_evidence(exports: Exports) -> DataFrame:
     files = exports.loaded_files()
     value = F.col("value")
     ruled_out = (
-        F.when(parse_as(value, "bigint").isNotNull(), _NOT_BOOLEAN)
-        .when(parse_as(value, "double").isNotNull(), _NOT_BIGINT | _NOT_BOOLEAN)
-        .when(parse_as(value, "boolean").isNotNull(), _NOT_BIGINT | _NOT_DOUBLE)
+        F.when(reads_as(value, "bigint"), _NOT_BOOLEAN)
+        .when(reads_as(value, "double"), _NOT_BIGINT | _NOT_BOOLEAN)
+        .when(reads_as(value, "boolean"), _NOT_BIGINT | _NOT_DOUBLE)
         .otherwise(_NOT_BIGINT | _NOT_DOUBLE | _NOT_BOOLEAN)
     )
     per_place = (

@@ -8,14 +8,14 @@ from collections import defaultdict
 from collections.abc import Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.concurrency import attempt_all
 from starloom.ingest.exports import FAILED, LOADED, SKIPPED, Exports
 from starloom.ingest.inference import column_evidence, column_type
 from starloom.ingest.lines import CsvFolder
-from starloom.ingest.names import FILE_PREFIX
+from starloom.ingest.names import FILE_PREFIX, normalize_nulls
 from starloom.sources import schemas
 from starloom.sources.database import Database, identifier
 from starloom.sources.scratch import Scratch
@@ -24,6 +24,9 @@ log = logging.getLogger(__name__)
 
 SALES_EXPORTS = tuple(name.title() for name in schemas.SALES_TABLES)
 
+# The first column of a table with inferred columns: the file that the row came from.
+SOURCE_FILE = "_source_file"
+
 
 class LoadError(RuntimeError):
     """A table does not hold the rows that were read for it."""
@@ -103,23 +106,26 @@ def _store_table(exports: Exports, evidence: list[Row], database: Database, tabl
     spellings = defaultdict(list)
     for column in sorted(evidence, key=lambda column: (column.place, column.column_name)):
         spellings[column.column_name.lower()].append(column)
-    columns, places = {}, []
+    values = {}
     for same in spellings.values():
-        ruled_out = reduce(operator.or_, (column.ruled_out for column in same))
-        columns[same[0].column_name] = column_type(ruled_out)
+        kind = column_type(reduce(operator.or_, (column.ruled_out for column in same)))
         # A loaded file has at most one of the spellings; the others give 0.
-        names = {column.column_name for column in same}
-        places.append(reduce(operator.add, (F.array_position("columns", name) for name in names)))
-    source_column = "_source_file"
+        places = (F.array_position("columns", name) for name in {c.column_name for c in same})
+        values[same[0].column_name] = (reduce(operator.add, places), partial(_cast, kind=kind))
+    source_column = SOURCE_FILE
     while source_column in spellings:
         source_column += "_"
 
     sizes = {column.table_name: column.value_count + column.null_count for column in evidence}
-    own = exports.of_tables(list(sizes))
-    stored = database.replace(table, own.typed_rows(own.loaded_files(), places, columns, source_column))
+    stored = database.replace(table, exports.of_tables(list(sizes)).rows(values, source_column))
     _verify(table, stored.count(), sum(sizes.values()))
 
 
+def _cast(field: Column, kind: str) -> Column:
+    """Inference has seen that every value fits `kind`, so a plain cast will do."""
+    return normalize_nulls(field).cast(kind)
+
+
 def _verify(table: str, written: int, expected: int) -> None:
     if written != expected:
         raise LoadError(f"{table} holds {written} rows, but {expected} were read for it")

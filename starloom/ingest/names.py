@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -62,4 +63,9 @@ def table_name(file_path: Column, prefix: str = FILE_PREFIX) -> Column:
 
 def normalize_nulls(field: Column) -> Column:
     """Null for a field that is wholly a missing-value marker."""
-    return F.when(~field.isin(*MISSING_MARKERS), field)
+    return F.when(~field.isin(*_marker_literals()), field)
+
+
+@cache
+def _marker_literals() -> list[Column]:
+    return [F.lit(marker) for marker in MISSING_MARKERS]

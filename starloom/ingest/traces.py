@@ -61,9 +61,9 @@ def trace_markers(spark: SparkSession, folder: str) -> DataFrame:
 def trace_column_names(spark: SparkSession, folder: str) -> DataFrame:
     """Each spelling of a column in a table's headers, and the name that it is cleaned to."""
     spellings = F.inline(F.arrays_zip("header", "columns")).alias("written_name", "column_name")
-    names = _read(spark, folder).files.select("table_name", spellings)
+    names = _read(spark, folder, headers_only=True).files.select("table_name", spellings)
     return names.groupBy(*names.columns).agg(F.count("*").alias("header_count"))
 
 
-def _read(spark: SparkSession, folder: str) -> Exports:
-    return Exports.read(CsvFolder(spark, folder), Scratch(spark))
+def _read(spark: SparkSession, folder: str, headers_only: bool = False) -> Exports:
+    return Exports.read(CsvFolder(spark, folder), Scratch(spark), headers_only=headers_only)

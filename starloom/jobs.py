@@ -54,6 +54,7 @@ SUBJECTS: Mapping[str, tuple[Job, ...]] = {
         models.dim_product,
         models.dim_territory,
         models.dim_date,
+        models.dim_date_from_sales,
         models.fact_sales,
         models.fact_rejects,
         models.customer_income_bands,

@@ -157,8 +157,19 @@ def territory_members(dimension: DataFrame) -> DataFrame:
 
 def date_dimension(calendar: DataFrame) -> DataFrame:
     """One row per real day in the calendar. Days that it lacks are not added."""
+    days = calendar.select(dates.real_date(F.col("calendar_date")).alias("day"))
+    return describe_days(days.dropna().distinct())
+
+
+def days_spanned(rows: DataFrame, day: Column) -> DataFrame:
+    """Every `day` from the first to the last in `rows`: fewer than four million, whatever they are."""
+    span = rows.agg(F.sequence(F.min(day), F.max(day)).alias("days"))
+    return span.select(F.explode("days").alias("day"))
+
+
+def describe_days(days: DataFrame) -> DataFrame:
+    """The date dimension's columns for each `day`."""
     day = F.col("day")
-    days = calendar.select(dates.real_date(F.col("calendar_date")).alias("day")).dropna().distinct()
     return days.select(
         dates.date_key(day).alias("date_key"),
         F.year(day).alias("year"),

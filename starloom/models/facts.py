@@ -1,9 +1,10 @@
-"""The sales fact: one priced row per order line. Building it needs no join and no shuffle."""
+"""The sales fact: one priced row per order line. Deriving it needs no join and no shuffle."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from starloom.functions.dates import date_key_of_text, real_date
 from starloom.functions.keys import all_present, surrogate_key
 from starloom.functions.text import labels_that_apply
 from starloom.models.dimensions import with_load_date
+from starloom.operators.ordering import partition_by_range
 from starloom.operators.relational import require_keys
 
 # A line without one of these, or without a real order date, is no fact. A territory may lack.
@@ -52,6 +54,7 @@ class UnreadableDateError(ValueError):
     """A strict build met an order date that is no real day."""
 
 
+@cache
 def has_real_date() -> Column:
     return real_date(F.col("order_date")).isNotNull()
 
@@ -85,26 +88,47 @@ def require_readable_dates(lines: DataFrame) -> None:
 
 def with_measures(lines: DataFrame) -> DataFrame:
     """Exact money, 0 for missing measures, and the amounts that follow from them."""
+    return reduce(DataFrame.withColumns, _measure_steps(), lines)
+
+
+def price_lines(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Accepted order lines in the columns of the fact table, followed by those in `keep`."""
+    return with_measures(lines).withColumns(_keys()).selectExpr(*FACT_COLUMNS, *keep)
+
+
+def sales_fact(
+    lines: DataFrame, run_time: datetime, keep: Sequence[str] = (), ranged: bool = False
+) -> DataFrame:
+    """The fact table of these order lines. Repeated lines stay, and keys need no dimension row.
+
+    `ranged` gives partitions that are ranges of the table's order, ready to be stored. The lines
+    are shuffled before they are priced, when they are half as wide and cheap to sample.
+    """
+    accepted = accepted_lines(lines)
+    if ranged:
+        accepted = partition_by_range(accepted, ["order_date", *FACT_ORDER[1:]])
+    return with_load_date(price_lines(accepted, keep), run_time)
+
+
+# Nearly every job needs these expressions, and building them takes a thousand calls into the JVM.
+@cache
+def _measure_steps() -> tuple[dict[str, Column], ...]:
     quantity, sales = F.col("order_quantity"), F.col("sales_amount")
-    cleaned = {name: money.money_or_zero(F.col(name)) for name in MONEY_COLUMNS}
+    cleaned = {
+        "order_quantity": F.coalesce(quantity, F.lit(0)),
+        **{name: money.money_or_zero(F.col(name)) for name in MONEY_COLUMNS},
+    }
     amounts = money.line_measures(quantity, F.col("unit_price"), F.col("product_standard_cost"))
     derived = {
         "net_sales_amount": money.net_sales(sales, F.col("discount_amount")),
         "profit_margin_percent": money.profit_margin(F.col("profit_amount"), sales),
     }
-    cleaned["order_quantity"] = F.coalesce(quantity, F.lit(0))
-    return lines.withColumns(cleaned).withColumns(amounts).withColumns(derived)
+    return cleaned, amounts, derived
 
 
-def price_lines(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Accepted order lines in the columns of the fact table, followed by those in `keep`."""
-    keys = {
+@cache
+def _keys() -> dict[str, Column]:
+    return {
         "sales_key": surrogate_key(SALES_KEY_PARTS),
         "date_key": date_key_of_text(F.col("order_date")),
     }
-    return with_measures(lines).withColumns(keys).select(*FACT_COLUMNS, *keep)
-
-
-def sales_fact(lines: DataFrame, run_time: datetime, keep: Sequence[str] = ()) -> DataFrame:
-    """The fact table of these order lines. Repeated lines stay, and keys need no dimension row."""
-    return with_load_date(price_lines(accepted_lines(lines), keep), run_time)

@@ -8,9 +8,10 @@ from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starloom.concurrency import run_all
-from starloom.models.dimensions import household_attributes
+from starloom.models.dimensions import days_spanned, describe_days, household_attributes
 from starloom.models.facts import rejected_lines, require_readable_dates
 from starloom.sources.schemas import SALES
 from starloom.sources.views import create_filtered_view
@@ -45,6 +46,16 @@ def dim_date(spark: SparkSession, source: str, database: str | None = None) -> D
     return Warehouse(spark, source, database).store("dim_date")
 
 
+def dim_date_from_sales(spark: SparkSession, source: str, database: str | None = None) -> DataFrame:
+    """Store `dim_date` with every day from the first sale to the last, using no calendar.
+
+    For a source whose calendar is missing or has gaps: no dated report then loses a sale.
+    """
+    warehouse = Warehouse(spark, source, database)
+    days = days_spanned(warehouse.facts(), F.col("order_day"))
+    return warehouse.database.replace("dim_date", describe_days(days), ["date_key"])
+
+
 def fact_sales(
     spark: SparkSession,
     source: str,

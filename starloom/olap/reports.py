@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.money import or_zero, ratio
 from starloom.models.dimensions import GEOGRAPHY, UNKNOWN_KEY, territory_members
-from starloom.operators.relational import top_k_per_group
-from starloom.operators.star import LINE_COUNT
+from starloom.operators.relational import top_k_per_group, union_all
+from starloom.operators.star import LINE_COUNT, sums_of
 from starloom.warehouse import Warehouse
 
 WIDE_COLUMNS = (
@@ -38,7 +40,8 @@ def star_join(spark: SparkSession, source: str, database: str | None = None) ->
 def olap_cube(spark: SparkSession, source: str, database: str | None = None) -> DataFrame:
     """Store `sales_cube`: totals and buyers for every subset of year, category and country.
 
-    The cube repeats each input row eight times, so it is fed sums per customer, not facts.
+    Totals add up, so the cube is made from those of its finest cells. Buyers do not: each
+    customer's finest cells are brought together, and the cells above them counted once.
     """
     warehouse = Warehouse(spark, source, database)
     axes = ["year", "product_category_name", "country"]
@@ -47,10 +50,23 @@ def olap_cube(spark: SparkSession, source: str, database: str | None = None) ->
         "total_sales": "sales_amount",
         "total_profit": "profit_amount",
     }
-    per_customer = warehouse.star().summarise([*axes, "customer_key"], measures)
-    cube = per_customer.cube(*axes).agg(
-        *[F.sum(name).alias(name) for name in measures],
-        F.count_distinct("customer_key").alias("customer_count"),
+    lines = warehouse.star().join([*axes, "customer_key", "sales_amount", "profit_amount"])
+    finest = lines.groupBy(*axes).agg(*sums_of(measures))
+    totals = finest.cube(*axes).agg(*[F.sum(name).alias(name) for name in measures])
+    cells = [
+        F.struct(*[F.when(F.lit(kept), F.col(axis)).alias(axis) for axis, kept in zip(axes, subset)])
+        for subset in itertools.product([True, False], repeat=len(axes))
+    ]
+    buyers = (
+        lines.select("customer_key", *axes)
+        .distinct()
+        .repartition("customer_key")
+        .select("customer_key", F.inline(F.array(*cells)))
+        .groupBy(*axes)
+        .agg(F.count_distinct("customer_key").alias("customer_count"))
+    )
+    cube = union_all([totals, buyers], pad=True).groupBy(*axes).agg(
+        *[F.max(name).alias(name) for name in (*measures, "customer_count")]
     )
     return warehouse.database.replace("sales_cube", cube)
 

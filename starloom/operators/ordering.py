@@ -20,14 +20,14 @@ SLICE = "_slice"
 ROWS_PER_TASK = 2_000_000
 
 
-def cluster_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Partitions that hold consecutive, sorted ranges of `keys`.
+def partition_by_range(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partitions that hold consecutive ranges of `keys`.
 
     Rows with equal keys are further ranged by where they came from, so that a hot key or a mass
     of nulls fills several partitions.
     """
     tagged = rows.withColumn("_origin", F.spark_partition_id())
-    return tagged.repartitionByRange(*keys, "_origin").drop("_origin").sortWithinPartitions(*keys)
+    return tagged.repartitionByRange(*keys, "_origin").drop("_origin")
 
 
 def cut_into_slices(

@@ -6,7 +6,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import lookup_join
@@ -64,19 +64,15 @@ class Star:
         for dimension, lookup in lookups:
             if not dimension.large:
                 rows = lookup_join(rows, lookup, dimension.key)
-        sums = {
-            name: F.count("*") if column == LINE_COUNT else F.sum(column)
-            for name, column in measures.items()
-        }
-        if large:
-            grain = [name for name in by if name in rows.columns] + [d.key for d, _ in large]
-            rows = rows.groupBy(*dict.fromkeys(grain)).agg(*_named(sums))
-            for dimension, lookup in large:
-                weighted = lookup.groupBy(*lookup.columns).agg(F.count("*").alias("_copies"))
-                scaled = {name: F.col(name) * F.col("_copies") for name in measures}
-                rows = rows.join(weighted, dimension.key).withColumns(scaled).drop("_copies")
-            sums = {name: F.sum(name) for name in measures}
-        return rows.groupBy(*by).agg(*_named(sums))
+        if not large:
+            return rows.groupBy(*by).agg(*sums_of(measures))
+        grain = [name for name in by if name in rows.columns] + [d.key for d, _ in large]
+        rows = rows.groupBy(*dict.fromkeys(grain)).agg(*sums_of(measures))
+        scaled = {name: F.col(name) * F.col("_copies") for name in measures}
+        for dimension, lookup in large:
+            weighted = lookup.groupBy(*lookup.columns).agg(F.count("*").alias("_copies"))
+            rows = rows.join(weighted, dimension.key).withColumns(scaled).drop("_copies")
+        return rows.groupBy(*by).agg(*[F.sum(name).alias(name) for name in measures])
 
     def _parts(
         self, columns: Sequence[str], where: Mapping[str, Any]
@@ -92,5 +88,9 @@ class Star:
         return filter_equals(self.facts, on_facts), lookups
 
 
-def _named(columns: Mapping[str, Any]) -> list:
-    return [column.alias(name) for name, column in columns.items()]
+def sums_of(measures: Mapping[str, str]) -> list[Column]:
+    """The aggregates for measures, which map a result column to a fact column or `LINE_COUNT`."""
+    return [
+        (F.count("*") if column == LINE_COUNT else F.sum(column)).alias(name)
+        for name, column in measures.items()
+    ]

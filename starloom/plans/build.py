@@ -18,7 +18,7 @@ from starloom.models.jobs import store_facts
 from starloom.olap import reports
 from starloom.operators.relational import union_shards
 from starloom.sources.raw import empty_table
-from starloom.warehouse import MODELS, YEAR_END, Warehouse
+from starloom.warehouse import FACTS, MODELS, YEAR_END, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -38,7 +38,6 @@ class Mart:
     reads: Sequence[str]
 
 
-FACTS = "fact_sales"
 MARTS: Mapping[str, Mart] = {
     "sales_wide": Mart(reports.star_join, list(MODELS)),
     "sales_cube": Mart(reports.olap_cube, [FACTS, "dim_date", "dim_product", "dim_territory"]),

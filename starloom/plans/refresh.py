@@ -13,12 +13,12 @@ from starloom.ingest.lines import CsvFolder
 from starloom.ingest.load import load_folder
 from starloom.ingest.names import FILE_PREFIX
 from starloom.operators.relational import union_shards
-from starloom.plans.build import FACTS, build_tables
+from starloom.plans.build import build_tables
 from starloom.quality.checks import declare, run_checks
 from starloom.quality.declared import KEY_CHECKS
 from starloom.sources.database import Database
 from starloom.sources.raw import RawTables
-from starloom.warehouse import MODELS, YEAR_END, Warehouse
+from starloom.warehouse import FACTS, MODELS, YEAR_END, Warehouse
 
 log = logging.getLogger(__name__)
 

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import date_key, date_key_of_text
 from starloom.functions.money import or_zero
+from starloom.models.dimensions import days_spanned
 from starloom.models.facts import is_fact, with_measures
 from starloom.operators.joins import lookup_join
+from starloom.operators.ordering import running_totals
 from starloom.sources.schemas import SALES_TABLES
 from starloom.warehouse import Warehouse
 
@@ -77,16 +79,15 @@ def calendar_gaps(spark: SparkSession, source: str, database: str | None = None)
         .agg(F.count("*").alias("line_count"), F.sum("sales_amount").alias("lost_sales"))
     )
     day = F.col("day")
-    span = daily.agg(F.sequence(F.min(day), F.max(day)).alias("days"))
     missing = (
-        span.select(F.explode("days").alias("day"))
+        days_spanned(daily, day)
         .withColumn("date_key", date_key(day))
         .join(warehouse.model("dim_date"), "date_key", "left_anti")
         .join(daily, "day", "left")
     )
+    ranked, _ = running_totals(missing, ["day"], {"rank": F.lit(1)}, warehouse.scratch)
     # Along a run of consecutive days, the day less its rank among the missing ones is constant.
-    run = F.date_sub(day, F.row_number().over(Window.orderBy(day)))
-    runs = missing.withColumn("run", run).groupBy("run").agg(
+    runs = ranked.groupBy((F.unix_date(day) - F.col("rank")).alias("run")).agg(
         F.min(day).alias("first_day"),
         F.max(day).alias("last_day"),
         F.count("*").cast("int").alias("day_count"),

@@ -19,6 +19,8 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every expression slows down building a plan severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A build has more stages than the default 100, and would compile each again on every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

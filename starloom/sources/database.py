@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructField, StructType
 
-from starloom.operators.ordering import cluster_by
+from starloom.operators.ordering import partition_by_range
 from starloom.sources.filesystem import Folder, OwnFolder, literal_path
 from starloom.sources.scratch import Scratch
 
@@ -62,11 +62,18 @@ class Layout:
         noted = {**vars(self), "schema": self.schema.jsonValue()}
         folder.write_text(f"{table}/{self.FILE}", json.dumps(noted))
 
-    def writer(self, rows: DataFrame) -> DataFrameWriter:
+    def writer(self, rows: DataFrame, ranged: bool = False) -> DataFrameWriter:
+        """A writer of sorted files; `ranged` says that the rows need no shuffle for that."""
         leading = [self.partition] if self.partition else []
-        keys = [*leading, *self.order_by]
-        conformed = rows.to(self.schema)
-        return (cluster_by(conformed, keys) if keys else conformed).write.partitionBy(*leading)
+        rows = rows.to(self.schema)
+        if leading and not ranged:
+            # Unlike a plain repartition, this splits a partition value that has many rows.
+            rows = rows.hint("rebalance", *leading)
+        elif self.order_by and not ranged:
+            rows = partition_by_range(rows, self.order_by)
+        if leading or self.order_by:
+            rows = rows.sortWithinPartitions(*leading, *self.order_by)
+        return rows.write.partitionBy(*leading)
 
     def scan(self, spark: SparkSession, path: str) -> DataFrame:
         return spark.read.schema(self.schema).parquet(literal_path(path))
@@ -128,15 +135,17 @@ class Database:
         rows: DataFrame,
         order_by: Sequence[str] = (),
         partition: str | None = None,
+        ranged: bool = False,
     ) -> DataFrame:
         """Replace the table by `rows` and return what was stored.
 
-        Files hold consecutive ranges of `order_by`, so filters on its leading column skip most
-        of them. A `partition` column holds integers or plain names, and no nulls.
+        Files are sorted by `order_by`, so that filters on its leading column skip most row groups;
+        without a `partition` they also hold consecutive ranges of it. Rows that are `ranged` so
+        already are not shuffled again. A `partition` column holds integers or plain names, not null.
         """
         layout = Layout.of(rows, partition, order_by)
         self._claim(table)
-        writer = layout.writer(rows).option("partitionOverwriteMode", "static")
+        writer = layout.writer(rows, ranged).option("partitionOverwriteMode", "static")
         writer.mode("overwrite").parquet(self.location(table))
         layout.save(self.folder, identifier(table))
         self.publish(table)
@@ -147,9 +156,15 @@ class Database:
         self.layout(table).writer(rows).mode("append").parquet(self.location(table))
         self.publish(table)
 
-    def replace_partition(self, table: str, value: int | str, rows: DataFrame) -> None:
+    def has_any_partition(self, table: str, values: Collection[int | str]) -> bool:
+        column = self.layout(table).partition
+        return any(self.folder.exists(f"{identifier(table)}/{column}={value}") for value in values)
+
+    def replace_partition(
+        self, table: str, value: int | str, rows: DataFrame, ranged: bool = False
+    ) -> None:
         """Replace one partition by rows from another table. After a stop, call it again."""
-        self._write_partition(table, self.layout(table), value, rows)
+        self._write_partition(table, self.layout(table), value, rows, ranged)
         self.publish(table)
 
     def rewrite_partitions(
@@ -202,13 +217,13 @@ class Database:
         self._note_pending(table, None)
 
     def _write_partition(
-        self, table: str, layout: Layout, value: int | str, rows: DataFrame
+        self, table: str, layout: Layout, value: int | str, rows: DataFrame, ranged: bool
     ) -> None:
         if not re.fullmatch(r"[\w-]+", str(value), re.ASCII):
             raise ValueError(f"{value!r} cannot name a partition")
         within = Layout(StructType(layout.schema.fields[:-1]), None, layout.order_by)
         path = f"{self.location(table)}/{layout.partition}={value}"
-        within.writer(rows).mode("overwrite").parquet(path)
+        within.writer(rows, ranged).mode("overwrite").parquet(path)
 
     def _note_pending(self, table: str, pending: dict | None) -> None:
         self.folder.write_text(_state_file(table), json.dumps(pending))
@@ -218,15 +233,13 @@ class Database:
         if pending is None:
             return
         staged = layout.scan(self.spark, pending["staged"])
-        # The staged files are in order already; sorting within tasks keeps them so.
-        writer = staged.sortWithinPartitions(layout.partition, *layout.order_by).write
-        writer = writer.partitionBy(layout.partition).option("partitionOverwriteMode", "dynamic")
+        writer = layout.writer(staged, ranged=True).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.location(table))
         # A dynamic overwrite leaves a partition alone if it has no rows for it.
         filled = set(Folder(self.spark, pending["staged"]).names())
         for value in pending["partitions"]:
             if f"{layout.partition}={value}" not in filled:
-                self._write_partition(table, layout, value, staged.limit(0))
+                self._write_partition(table, layout, value, staged.limit(0), ranged=True)
         self.publish(table)
         self._note_pending(table, None)
 

@@ -38,29 +38,19 @@ class RawTables:
         """All tables that are there, declared or not."""
         return sorted({name.removesuffix(".parquet") for name in self.folder.names()})
 
-    def path(self, table: str) -> str | None:
-        for name in (table, f"{table}.parquet"):
-            if self.folder.exists(name):
-                return self.folder / name
-        return None
-
     def stored(self, table: str) -> DataFrame:
         """The table with the columns it was stored with."""
-        layout = Layout.load(self.folder, table)
-        if layout:
-            return layout.scan(self.spark, self.folder / table)
-        return self.spark.read.parquet(literal_path(self._existing_path(table)))
+        path, layout = self._find(table)
+        return layout.scan(self.spark, path) if layout else self.spark.read.parquet(literal_path(path))
 
     def read(self, table: str) -> DataFrame:
         """The table with exactly its declared columns."""
-        declared = declared_columns(table)
-        layout = Layout.load(self.folder, table)
-        if layout:
-            return conform(layout.scan(self.spark, self.folder / table), declared)
-        if self._missing_is_empty and self.path(table) is None:
+        if self._is_missing(table):
             return self.empty(table)
-        path = literal_path(self._existing_path(table))
-        return self.spark.read.schema(ddl(declared)).parquet(path)
+        (path, layout), declared = self._find(table), declared_columns(table)
+        if layout:
+            return conform(layout.scan(self.spark, path), declared)
+        return self.spark.read.schema(ddl(declared)).parquet(literal_path(path))
 
     def empty(self, table: str) -> DataFrame:
         return empty_table(self.spark, declared_columns(table))
@@ -74,7 +64,7 @@ class RawTables:
         reader = self.spark.readStream.schema(ddl(declared_columns(table)))
         reader = reader.options(maxFilesPerTrigger=max_files, maxFileAge=ANY_FILE_AGE)
         # A stream takes a folder or a pattern; as a pattern, the path may be a single file too.
-        parent, _, name = literal_path(self._existing_path(table)).rpartition("/")
+        parent, _, name = literal_path(self._find(table)[0]).rpartition("/")
         return reader.parquet(f"{parent}/{{{name}}}")
 
     def validate(self, table: str) -> None:
@@ -83,7 +73,7 @@ class RawTables:
         Spark would read a column that the files lack as null without a word. What the CSV loader
         stored is exempt, since exports may leave columns out and their types are converted.
         """
-        if Layout.load(self.folder, table) or (self._missing_is_empty and not self.path(table)):
+        if self._is_missing(table) or self._find(table)[1]:
             return
         found = {name.lower(): type_name for name, type_name in self.stored(table).dtypes}
         problems = [
@@ -94,11 +84,17 @@ class RawTables:
         if problems:
             raise SourceError(f"{table}: {'; '.join(problems)}")
 
-    def _existing_path(self, table: str) -> str:
-        path = self.path(table)
-        if path is None:
-            raise SourceError(f"there is no table {table} in {self.folder.path}")
-        return path
+    def _is_missing(self, table: str) -> bool:
+        return self._missing_is_empty and table not in self.names()
+
+    def _find(self, table: str) -> tuple[str, Layout | None]:
+        """The table's path, and its layout if this library stored it."""
+        if self.folder.exists(f"{table}.parquet"):
+            return self.folder / f"{table}.parquet", None
+        layout = Layout.load(self.folder, table)
+        if layout is None:
+            raise SourceError(f"there is no table {table} in {self.folder.path}, or it is half written")
+        return self.folder / table, layout
 
 
 def empty_table(spark: SparkSession, columns: Columns) -> DataFrame:

@@ -10,6 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.sources.filesystem import OwnFolder, literal_path
 
+# Scans are split by bytes, and repeated rows compress to almost none. Files of a bounded number
+# of rows keep a mass of copies from landing in one task.
+_ROWS_PER_FILE = 250_000
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in `spark.checkpoint.dir`. Only a local session may leave it unset."""
@@ -53,5 +57,5 @@ class Scratch:
         need, and the planner knows the true size when it chooses a join.
         """
         path = self.new_path()
-        rows.write.partitionBy(*partition_by).parquet(path)
+        rows.write.partitionBy(*partition_by).option("maxRecordsPerFile", _ROWS_PER_FILE).parquet(path)
         return self._spark.read.schema(rows.schema).parquet(literal_path(path))

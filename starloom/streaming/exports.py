@@ -46,6 +46,10 @@ def stream_csv_ingest(
         elif stored.layout(table).partition != BATCH:
             raise ValueError(f"{table} was stored by a full load; the stream needs its own database")
 
+    def append(exports: Exports, table: str, number: int) -> None:
+        # A batch fills a partition of its own, so a replay replaces what it wrote before.
+        stored.replace_partition(table, number, exports.of_tables([table]).declared_rows(SALES))
+
     def apply(arrivals: DataFrame, number: int) -> None:
         # Only names come out of the stream, `max_files` at most; the files are read in splits.
         paths = [row.path for row in arrivals.collect()]
@@ -53,12 +57,7 @@ def stream_csv_ingest(
             return
         with Scratch(spark) as scratch:
             exports = Exports.read(CsvFolder(spark, folder, prefix, paths, tolerant=False), scratch)
-            # A batch fills a partition of its own, so a replay replaces what it wrote before.
-            writes = [
-                partial(stored.replace_partition, table, number, exports.declared_rows(SALES, table))
-                for table in SALES_EXPORTS
-            ]
-            run_all(spark, *writes)
+            run_all(spark, *[partial(append, exports, table, number) for table in SALES_EXPORTS])
 
     watched = Folder(spark, folder)
     files = (

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import date, datetime, timezone
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.concurrency import run_all
 from starloom.functions.dates import month_key
 from starloom.models import dimensions, facts
 from starloom.operators.relational import union_all
@@ -23,6 +25,8 @@ from starloom.sources.scratch import Scratch
 # one, which makes their results repeatable; the command line passes the clock.
 YEAR_END = datetime(2018, 1, 1, tzinfo=timezone.utc)
 
+FACTS = "fact_sales"
+
 
 @dataclass(frozen=True)
 class Model:
@@ -33,6 +37,14 @@ class Model:
     order_by: tuple[str, ...]
 
 
+def _dates(calendar: DataFrame, run_time: datetime) -> DataFrame:
+    return dimensions.date_dimension(calendar)
+
+
+def _facts(*years: DataFrame, run_time: datetime, ranged: bool = False) -> DataFrame:
+    return facts.sales_fact(union_all(years), run_time, ranged=ranged)
+
+
 MODELS: Mapping[str, Model] = {
     "dim_customer": Model(("customers",), dimensions.customer_dimension, ("customer_key",)),
     "dim_product": Model(
@@ -41,14 +53,8 @@ MODELS: Mapping[str, Model] = {
         ("product_key",),
     ),
     "dim_territory": Model(("territories",), dimensions.territory_dimension, ("territory_key",)),
-    "dim_date": Model(
-        ("calendar",), lambda calendar, run_time: dimensions.date_dimension(calendar), ("date_key",)
-    ),
-    "fact_sales": Model(
-        SALES_TABLES,
-        lambda *years, run_time: facts.sales_fact(union_all(years), run_time),
-        facts.FACT_ORDER,
-    ),
+    "dim_date": Model(("calendar",), _dates, ("date_key",)),
+    FACTS: Model(SALES_TABLES, _facts, facts.FACT_ORDER),
 }
 
 # Per dimension: the key it shares with the facts, and the attributes that reports may name.
@@ -84,24 +90,36 @@ class Warehouse:
         self.spark = spark
         self.raw = source if isinstance(source, RawTables) else RawTables(spark, source)
         self.run_time = run_time
-        self.scratch = Scratch(spark)
-        self.database = Database(spark, database or self.scratch.new_path())
+        self._database = None if database is None else Database(spark, database)
+        self._opening = threading.Lock()
+
+    @property
+    def database(self) -> Database:
+        with self._opening:
+            self._database = self._database or Database.open(self.spark, None)
+        return self._database
+
+    @cached_property
+    def scratch(self) -> Scratch:
+        return Scratch(self.spark)
 
-    def derive(self, name: str) -> DataFrame:
+    def derive(self, name: str, **options) -> DataFrame:
         """The model as the raw tables give it now."""
         model = MODELS[name]
-        return model.derive(*map(self.raw.read, model.sources), run_time=self.run_time)
+        return model.derive(*map(self.raw.read, model.sources), run_time=self.run_time, **options)
+
+    def model(self, name: str, **options) -> DataFrame:
+        """The stored model, or else the derived one."""
+        if self._database and self._database.has(name):
+            return self._database.read(name)
+        return self.derive(name, **options)
 
     def store(self, name: str) -> DataFrame:
         """Check the model's sources, and replace its table in key order."""
-        for source in MODELS[name].sources:
-            self.raw.validate(source)
-        return self.database.replace(name, self.derive(name), MODELS[name].order_by)
-
-    def model(self, name: str) -> DataFrame:
-        if self.database.has(name):
-            return self.database.read(name)
-        return self.derive(name)
+        model = MODELS[name]
+        run_all(self.spark, *[partial(self.raw.validate, source) for source in model.sources])
+        options = {"ranged": True} if name == FACTS else {}
+        return self.database.replace(name, self.derive(name, **options), model.order_by, **options)
 
     def facts(self, since: date | None = None, before: date | None = None) -> DataFrame:
         """The facts of a period, with `order_day` as a date and `month_key` as yyyyMM.
@@ -109,7 +127,7 @@ class Warehouse:
         The bounds are set on the date's text, which the raw tables and the stored fact table
         both have, so they reach the Parquet scan either way.
         """
-        rows, text = self.model("fact_sales"), F.col("order_date")
+        rows, text = self.model(FACTS), F.col("order_date")
         if since:
             rows = rows.where(text >= since.isoformat())
         if before:

@@ -17,7 +17,6 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # The tests run many different small plans, so compiling costs more than it saves.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.sql.codegen.cache.maxEntries": "2000",
         # Listing a few dozen local folders is quicker than starting a job for it.
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
     }

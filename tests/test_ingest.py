@@ -17,11 +17,12 @@ from starloom.ingest.detection import detect_file_encoding
 from starloom.ingest.exports import Exports
 from starloom.ingest.lines import CsvFolder
 from starloom.ingest.names import MISSING_MARKERS
+from starloom.ingest.records import parse_records
 from starloom.ingest.transcode import transcode_utf8
 from starloom.sources import schemas
 from starloom.sources.database import Database
 from tests import plain_csv
-from tests.support import assert_same_rows, rows_of, sample_data, write_files
+from tests.support import assert_same_rows, plan_of, rows_of, sample_data, write_files
 
 BOM = b"\xef\xbb\xbf"
 
@@ -208,6 +209,26 @@ def test_records_and_their_numbers_survive_any_split(spark, tmp_path, scratch, t
     assert_same_rows(rows_of(audits.encoding_audit(spark, folder)), plain_csv.encoding_audit(files))
 
 
+def test_lines_lost_with_an_executor_are_read_again_alike(
+    spark, tmp_path, scratch, tiny_splits, configure, monkeypatch
+):
+    def parse_after_a_loss(marked, blocks):
+        assert "InMemoryTableScan" in plan_of(marked.select("position"))
+        for number in spark.sparkContext._jsc.getPersistentRDDs():
+            spark._jvm.org.apache.spark.SparkEnv.get().blockManager().master().removeRdd(number, True)
+        # With fewer executors, a new scan would also cut the files at other places.
+        configure({"spark.sql.files.maxPartitionBytes": "1000"})
+        return parse_records(marked, blocks)
+
+    monkeypatch.setattr("starloom.ingest.exports.parse_records", parse_after_a_loss)
+    contents = random_files(8)
+    parsed = Exports.read(CsvFolder(spark, write_files(tmp_path, contents)), scratch)
+    assert_same_rows(
+        rows_of(parsed.records.join(parsed.files, "file_id"), "file_path", "fields"),
+        [(f.path, row) for f in plain_csv.read_all(contents) for row in f.records],
+    )
+
+
 def test_a_reload_replaces_loaded_tables_and_leaves_the_others(spark, tmp_path, database):
     folder = write_files(tmp_path / "in", {"a.csv": b"k\n1\n2\n", "b.csv": b"k\n3\n"})
     load.ingest_directory(spark, folder, database.address)

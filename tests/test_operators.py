@@ -16,7 +16,7 @@ from starloom.operators.itemsets import Baskets
 from starloom.operators.joins import as_of_join, fits_in_broadcast, lookup_join, with_group_minimum
 from starloom.operators.ordering import (
     SLICE,
-    cluster_by,
+    partition_by_range,
     running_totals,
     slice_hot_keys,
     with_neighbours,
@@ -54,7 +54,7 @@ def test_a_salted_join_gives_the_rows_of_a_plain_one(spark, skewed, no_broadcast
 
 def test_a_hot_key_is_spread_in_joins_and_sorted_layouts(spark, skewed, no_broadcasts):
     assert largest_partition(lookup_join(skewed, spark.range(12_000).toDF("key"), "key")) < 4500
-    assert largest_partition(cluster_by(skewed, ["key"])) < 4500
+    assert largest_partition(partition_by_range(skewed, ["key"])) < 4500
     minima = with_group_minimum(skewed, ["key"], "id", "least")
     assert largest_partition(minima) < 6000
     assert minima.where(F.col("least") != F.col("key")).count() == 0 and minima.count() == 12_000
