@@ -24,3 +24,8 @@ def attempt_all(spark: SparkSession, actions: Mapping[Key, Callable[[], Any]]) -
 def run_all(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """The actions' results in order. The first failure is raised once all have ended."""
     return [done.result() for done in attempt_all(spark, dict(enumerate(actions))).values()]
+
+
+def first_line(error: BaseException) -> str:
+    """An error for a report, without the stack trace that Spark puts into its messages."""
+    return str(error).partition("\n")[0]

@@ -19,7 +19,7 @@ _SAFE_DIGITS = 18
 
 
 def reads_as(text: Column, type_name: str) -> Column:
-    """Whether `text` is a 'bigint', 'double' or 'boolean'. Only a long integer is converted to see."""
+    """Whether `text` is a 'bigint', 'double' or 'boolean', mostly without converting it."""
     matches = text.rlike(_PATTERNS[type_name])
     if type_name != "bigint":
         return matches

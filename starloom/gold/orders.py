@@ -23,6 +23,6 @@ def gold_order_summary(spark: SparkSession, source: str, database: str | None =
         F.sum("order_quantity").alias("units"),
         *[F.sum(name).cast(AMOUNT).alias(name) for name in _SUMMED],
     )
-    total = F.col("sales_amount") - F.col("discount_amount") + F.col("tax_amount") + F.col("freight")
+    total = F.expr("sales_amount - discount_amount + tax_amount + freight")
     summary = orders.withColumn("order_total", total.cast(AMOUNT))
     return warehouse.database.replace("gold_order_summary", summary)

@@ -40,13 +40,13 @@ def gold_product_abc(
     def starts_below(percent: int) -> Column:
         return (revenue > 0) & ((earned - revenue) * 100 < total * percent)
 
-    abc_class = F.when(starts_below(a_percent), "A").when(starts_below(b_percent), "B").otherwise("C")
+    abc_class = F.when(starts_below(a_percent), "A").when(starts_below(b_percent), "B")
     summary = ranked.select(
         *("product_key", "revenue", "profit"),
         profit_margin(F.col("profit"), revenue).alias("margin_percent"),
         "position",
         F.when(revenue > 0, ratio(earned, total)).alias("cumulative_share"),
-        abc_class.alias("abc_class"),
+        abc_class.otherwise("C").alias("abc_class"),
     )
     return warehouse.database.replace("gold_product_abc", summary)
 
@@ -59,7 +59,9 @@ def gold_product_pairs(
     baskets = order_baskets(warehouse)
     items, together = F.col("items"), F.col("pair_orders")
     pairs = baskets.frequent_sets(min_orders, max_size=2).select(
-        items[0].alias("product_a"), items[1].alias("product_b"), F.col("count").alias("pair_orders")
+        items[0].alias("product_a"),
+        items[1].alias("product_b"),
+        F.col("count").alias("pair_orders"),
     )
     for side in "ab":
         pairs = baskets.with_item_count(pairs, f"product_{side}", f"orders_{side}")

@@ -50,7 +50,7 @@ def dim_customer_upsert(
         stored.replace(CURRENT, initial, [KEY], BUCKET)
 
     updates = require_keys(warehouse.raw.read("customer_updates"), [KEY])
-    current = stored.read(CURRENT)
+    current = stored.resume(CURRENT)
     fresh = newer_than_stored(latest_per_key(updates, [KEY], VERSION), current, [KEY], VERSION)
     changes = customer_dimension(fresh, run_time, keep=VERSION).withColumns(bucket)
     changes = warehouse.scratch.hold(changes)
@@ -70,10 +70,12 @@ def dim_customer_scd2(
     history = CustomerHistory(warehouse.database, HISTORY, buckets)
     history.start_from(warehouse.raw.read("customers"))
     history.apply(warehouse.raw.read("customer_updates"))
-    return history.read().select(KEY, "version_no", *TRACKED, "valid_from", "valid_to", "is_current")
+    return history.read().drop("update_id", BUCKET)
 
 
-def sales_as_of_customer(spark: SparkSession, source: str, database: str | None = None) -> DataFrame:
+def sales_as_of_customer(
+    spark: SparkSession, source: str, database: str | None = None
+) -> DataFrame:
     """Yearly sales by the city in which the customer lived when the order day began."""
     warehouse = Warehouse(spark, source, database)
     purchases = warehouse.star().summarise(
@@ -126,7 +128,8 @@ def inferred_customers(
     placeholders = customer_dimension(conform(missing, CUSTOMERS), run_time)
     stored.append("dim_customer", placeholders.withColumn("full_name", F.lit(UNKNOWN)))
 
-    resolved = raw.read("customer_updates").groupBy(KEY).agg(F.min("changed_at").alias("resolved_at"))
+    updates = raw.read("customer_updates")
+    resolved = updates.groupBy(KEY).agg(F.min("changed_at").alias("resolved_at"))
     return unknown.join(resolved, KEY, "left").select(
         KEY,
         F.lit(UNKNOWN).alias("full_name"),

@@ -11,7 +11,7 @@ from starloom.concurrency import run_all
 from starloom.functions.keys import bucket_of
 from starloom.incremental.merge import partitions_of, replace_rows
 from starloom.models.dimensions import CUSTOMER_DEFAULTS
-from starloom.operators.ordering import ROWS_PER_TASK, slice_hot_keys, with_neighbours
+from starloom.operators.ordering import cut_into_slices, has_hot_key, with_neighbours
 from starloom.operators.relational import (
     fill_defaults,
     latest_per_key,
@@ -31,6 +31,9 @@ VERSION_COLUMNS = (KEY, "version_no", *TRACKED, "valid_from", "valid_to", "is_cu
 BUCKET = "bucket"
 BUCKETS = 8
 
+# A customer with up to this many states is sorted comfortably by one task.
+ROWS_PER_TASK = 1_000_000
+
 
 class CustomerHistory:
     """A table of versions, and beside it a log of every state that was ever reported.
@@ -64,34 +67,37 @@ class CustomerHistory:
     def apply(self, updates: DataFrame) -> None:
         """Work out the versions of the customers with unseen updates again, and log the updates.
 
-        The log is written last. Until it is, a restart sees the updates as new and does it all again.
+        The log is written last. Until then, a restart sees the updates as new and starts over.
         """
         states = _tracked_values(updates, "update_id", "changed_at")
         states = self._with_bucket(states.withColumnRenamed("changed_at", "valid_from"))
-        log = self.database.read(self.log)
+        log, stored = self.database.read(self.log), self.database.resume(self.table)
         with Scratch(self.database.spark) as scratch:
             unseen = scratch.hold(states.join(log.select("update_id"), "update_id", "left_anti"))
-            buckets = partitions_of(unseen, BUCKET)
+            changed = scratch.hold(unseen.select(KEY, BUCKET).distinct())
+            buckets = partitions_of(changed, BUCKET)
             if not buckets:
                 return
-            changed = unseen.select(KEY).distinct()
             known = log.where(F.col(BUCKET).isin(buckets)).join(changed, KEY, "left_semi")
             versions = self._with_bucket(versions_of(known.unionByName(unseen), scratch))
-            replace_rows(self.database, self.table, self.read(), changed, versions, buckets)
+            replace_rows(self.database, self.table, stored, changed.select(KEY), versions, buckets)
             self.database.append(self.log, unseen)
 
     def _with_bucket(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(BUCKET, self._bucket)
 
 
-def versions_of(states: DataFrame, scratch: Scratch, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+def versions_of(
+    states: DataFrame, scratch: Scratch, rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
     """Versions from states: one per change, valid until the next. A null `valid_from` is first.
 
     At one instant only the highest `update_id` counts. A customer with more than `rows_per_task`
     states is spread over several tasks.
     """
     instants = latest_per_key(states, [KEY, "valid_from"], ["update_id"])
-    sliced = slice_hot_keys(instants, KEY, "valid_from", scratch, rows_per_task)
+    is_hot = has_hot_key(states, KEY, rows_per_task)
+    sliced = cut_into_slices(instants, [KEY, "valid_from"], scratch) if is_hot else instants
     values = F.struct(*TRACKED)
     changes = with_neighbours(sliced, KEY, "valid_from", values).where(
         ~values.eqNullSafe(F.col("_previous"))

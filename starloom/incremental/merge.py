@@ -39,11 +39,12 @@ def replace_rows(
     rows: DataFrame,
     partitions: Sequence[int | str] | None = None,
 ) -> None:
-    """Take the rows that match `keys` out of the table, which is read as `stored`, and put `rows` in.
+    """Take the table's rows that match `keys` out, and put `rows` in.
 
-    Only the partitions that lose or gain a row are rewritten. Unless the caller knows them, they
-    are found by a scan of just the key columns. `keys` should be a stored result: it is read
-    several times, and as a plain scan it lets Spark split a skewed join.
+    `stored` is the table as `Database.resume` gave it. Only the partitions that lose or gain a row
+    are rewritten. Unless the caller knows them, they are found by a scan of just the key columns.
+    `keys` should be a stored result: it is read several times, and as a plain scan it lets Spark
+    split a skewed join.
     """
     column = database.layout(table).partition
     if partitions is None:

@@ -69,14 +69,15 @@ class OrderLines:
         finds the same changes again, and computes the same totals from the same lines.
         """
         winners = latest_per_key(accepted_lines(messages, MERGE_KEYS), LINE_KEY, VERSION)
-        stored = self.read()
+        stored = self.database.resume(self.table)
         with Scratch(self.database.spark) as scratch:
             fresh = newer_than_stored(winners, stored, LINE_KEY, VERSION)
             changes = scratch.hold(_with_month(price_lines(fresh, keep=VERSION)))
             months = self._refresh_summary(stored, changes, scratch) if self.summary else None
-            replace_rows(self.database, self.table, stored, changes.select(*LINE_KEY), changes, months)
+            keys = changes.select(*LINE_KEY)
+            replace_rows(self.database, self.table, stored, keys, changes, months)
 
-    def _refresh_summary(self, stored: DataFrame, changes: DataFrame, scratch: Scratch) -> list[int]:
+    def _refresh_summary(self, stored: DataFrame, changes: DataFrame, scratch: Scratch) -> list:
         """Sum again the groups that the changes enter or leave; return their months."""
         table, groups, key = self.summary.table, list(self.summary.groups), list(LINE_KEY)
         replaced = stored.join(changes, key, "left_semi")
@@ -84,7 +85,7 @@ class OrderLines:
         months = partitions_of(affected, MONTH)
         kept = stored.where(F.col(MONTH).isin(months)).join(changes, key, "left_anti")
         rows = self.summary.summarise(kept.unionByName(changes).join(affected, groups, "left_semi"))
-        replace_rows(self.database, table, self.database.read(table), affected, rows, months)
+        replace_rows(self.database, table, self.database.resume(table), affected, rows, months)
         return months
 
 

@@ -38,7 +38,7 @@ def csv_schema_drift(spark: SparkSession, folder: str, prefix: str = FILE_PREFIX
 
 
 def encoding_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """For every file: its size and lines, how many are not UTF-8, and the encoding to read it in."""
+    """Every file's size and lines, how many are not UTF-8, and the encoding it is read in."""
     return audit_encodings(CsvFolder(spark, folder, tolerant=False))
 
 

@@ -13,6 +13,7 @@ from starloom.functions.numbers import parse_as
 from starloom.ingest.lines import UTF_8, CsvFolder
 from starloom.ingest.names import clean_header, names_clash, normalize_nulls, table_name
 from starloom.ingest.records import describe_blocks, mark_lines, parse_records
+from starloom.operators.joins import lookup_join
 from starloom.sources.schemas import Columns, camel_case
 from starloom.sources.scratch import Scratch
 
@@ -70,7 +71,7 @@ class Exports:
     def kept_records(self, files: DataFrame) -> DataFrame:
         """The records of `files` that are no wider than their header, beside the files' columns."""
         widths = files.withColumn("width", F.size("columns")).drop("columns")
-        return self.records.join(widths, "file_id").where(F.col("field_count") <= F.col("width"))
+        return lookup_join(self.records, widths, "file_id").where("field_count <= width")
 
     def rows(self, values: Mapping[str, tuple[Column, Reader]], path_as: str) -> DataFrame:
         """The kept records of the loaded files as table rows, which begin with the file's path.

@@ -59,7 +59,8 @@ def column_evidence(exports: Exports) -> DataFrame:
         )
     )
     table_rows = F.sum("leading_rows").over(Window.partitionBy("table_name"))
-    return per_column.withColumn("null_count", table_rows - F.col("value_count")).drop("leading_rows")
+    null_count = table_rows - F.col("value_count")
+    return per_column.withColumn("null_count", null_count).drop("leading_rows")
 
 
 def column_types(exports: Exports) -> DataFrame:

@@ -11,7 +11,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.concurrency import attempt_all
+from starloom.concurrency import attempt_all, first_line
 from starloom.ingest.exports import FAILED, LOADED, SKIPPED, Exports
 from starloom.ingest.inference import column_evidence, column_type
 from starloom.ingest.lines import CsvFolder
@@ -136,7 +136,7 @@ def _report(files: DataFrame, failures: dict[str, BaseException]) -> DataFrame:
     is_loaded = F.col("status") == LOADED
     for table, error in failures.items():
         lost = is_loaded & (F.col("table_name") == table)
-        reason = f"table not written: {str(error).partition(chr(10))[0]}"
+        reason = f"table not written: {first_line(error)}"
         files = files.withColumns(
             {
                 "problem": F.when(lost, reason).otherwise(F.col("problem")),

@@ -32,4 +32,5 @@ def copy_sources(spark: SparkSession, source: str, database: str | None = None)
         return target.replace(table, raw.read(table)).agg(F.count("*").alias("row_count"))
 
     counts = run_all(spark, *[partial(copy, table) for table in RAW_TABLES])
-    return union_shards(dict(zip(RAW_TABLES, counts)), "table_name").select("table_name", "row_count")
+    by_table = union_shards(dict(zip(RAW_TABLES, counts)), "table_name")
+    return by_table.select("table_name", "row_count")

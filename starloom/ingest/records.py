@@ -123,14 +123,16 @@ def split_fields(record: Column) -> Column:
         return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
 
     fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
-    return F.when(record.contains('"'), F.transform(fields, unquoted)).otherwise(F.split(record, ","))
+    return F.when(~record.contains('"'), F.split(record, ",")).otherwise(
+        F.transform(fields, unquoted)
+    )
 
 
 def _with_start_state(rows: DataFrame, in_order: WindowSpec) -> DataFrame:
-    """Add `starts_inside` to lines or blocks: the last state that was set, flipped as often since."""
+    """Add `starts_inside` to lines or blocks: the state last set, with the flips since."""
     opens, stays = F.col("opens"), F.col("stays")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    counted = rows.withColumn("_flips", F.coalesce(F.count_if(opens & ~stays).over(earlier), F.lit(0)))
+    counted = rows.withColumn("_flips", F.count_if(opens & ~stays).over(earlier))
     setting = F.when(opens == stays, opens.cast("int") + F.col("_flips"))
     last_setting = F.coalesce(F.last(setting, ignorenulls=True).over(earlier), F.lit(0))
     state = (last_setting + F.col("_flips")) % 2 == 1
@@ -142,7 +144,7 @@ def _join_spanning_lines(lines: DataFrame, carried: list[str]) -> DataFrame:
     # The lines that finish a record of an earlier block join that block's piece.
     finishes_earlier = F.col("starts_inside") & (F.col("position") <= F.col("first_close"))
     piece = F.when(finishes_earlier, F.col("piece") - 1).otherwise(F.col("piece"))
-    pieces = lines.select(*carried, piece.alias("piece"), "block", "position", "opens", "stays", "line")
+    pieces = lines.withColumn("piece", piece)
     in_order = Window.partitionBy("file_id", "piece").orderBy("block", "position")
     numbered = _with_start_state(pieces, in_order).withColumn(
         "record", F.count_if(~F.col("starts_inside")).over(in_order)

@@ -8,22 +8,24 @@ from pyspark.sql import functions as F
 from starloom.ingest.exports import LOADED, Exports
 from starloom.ingest.lines import CsvFolder
 from starloom.ingest.names import normalize_nulls
+from starloom.operators.joins import lookup_join
 from starloom.sources.scratch import Scratch
 
 
 def trace_records(spark: SparkSession, folder: str) -> DataFrame:
     """Every record below a header as its fields, before any is dropped, nulled or typed."""
     exports = _read(spark, folder)
-    return exports.records.join(exports.files, "file_id").select("file_path", "fields")
+    paths = exports.files.select("file_id", "file_path")
+    return lookup_join(exports.records, paths, "file_id").select("file_path", "fields")
 
 
 def trace_decoding(spark: SparkSession, folder: str) -> DataFrame:
     """The values with other characters than ASCII as they were decoded, to spot garbled text."""
     exports = _read(spark, folder)
     values = exports.records.select("file_id", F.explode("fields").alias("value"))
+    files = exports.files.select("file_id", "table_name", "encoding")
     return (
-        values.where(F.octet_length("value") > F.length("value"))
-        .join(exports.files, "file_id")
+        lookup_join(values.where(F.octet_length("value") > F.length("value")), files, "file_id")
         .groupBy("table_name", "encoding", "value")
         .agg(F.count("*").alias("value_count"))
     )

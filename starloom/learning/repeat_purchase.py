@@ -31,7 +31,8 @@ def repeat_purchase_model(
     was known by the cutoff, and is then applied to the customers as they stand at the cutoff.
     """
     warehouse = Warehouse(spark, source, database)
-    visits = warehouse.scratch.hold(warehouse.facts().select("customer_key", "order_day").distinct())
+    visits = warehouse.facts().select("customer_key", "order_day").distinct()
+    visits = warehouse.scratch.hold(visits)
     now = day_literal(cutoff)
     training = _customers_at(visits, F.add_months(now, -months), now).persist()
     customers = _customers_at(visits, now, F.add_months(now, months))
@@ -46,7 +47,8 @@ def repeat_purchase_model(
             probability = F.lit((buyers + 1) / (total + 2))
     finally:
         training.unpersist()
-    return customers.select("customer_key", "recency_days", "bought", probability.alias("probability"))
+    known = ["customer_key", "recency_days", "bought"]
+    return customers.select(*known, probability.alias("probability"))
 
 
 def _customers_at(visits: DataFrame, cutoff: Column, end: Column) -> DataFrame:

@@ -63,5 +63,5 @@ def _standardized_logs(buyers: DataFrame) -> Column | None:
     moments = buyers.agg(
         *[F.struct(F.min(log) < F.max(log), F.mean(log), F.stddev_pop(log)) for log in logs]
     ).first()
-    varying = [(log - mean) / spread for log, (varies, mean, spread) in zip(logs, moments) if varies]
+    varying = [(log - mean) / sd for log, (varies, mean, sd) in zip(logs, moments) if varies]
     return F.array(*varying) if varying else None

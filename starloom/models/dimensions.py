@@ -162,7 +162,7 @@ def date_dimension(calendar: DataFrame) -> DataFrame:
 
 
 def days_spanned(rows: DataFrame, day: Column) -> DataFrame:
-    """Every `day` from the first to the last in `rows`: fewer than four million, whatever they are."""
+    """Every `day` from the first to the last in `rows`; there are fewer than four million."""
     span = rows.agg(F.sequence(F.min(day), F.max(day)).alias("days"))
     return span.select(F.explode("days").alias("day"))
 

@@ -15,7 +15,7 @@ from starloom.models.dimensions import days_spanned, describe_days, household_at
 from starloom.models.facts import rejected_lines, require_readable_dates
 from starloom.sources.schemas import SALES
 from starloom.sources.views import create_filtered_view
-from starloom.warehouse import YEAR_END, Warehouse
+from starloom.warehouse import FACTS, YEAR_END, Warehouse
 
 MARRIED_HOME_OWNERS = {"marital_status": "M", "home_owner": "Y"}
 
@@ -77,10 +77,11 @@ def fact_rejects(spark: SparkSession, source: str, database: str | None = None)
 
 def store_facts(warehouse: Warehouse, strict: bool = False) -> DataFrame:
     """Replace the fact table and its quarantine, which together hold every order line once."""
+    warehouse.validate(FACTS)
     if strict:
         require_readable_dates(warehouse.raw.sales())
     stored, _ = run_all(
-        warehouse.spark, partial(warehouse.store, "fact_sales"), partial(store_rejects, warehouse)
+        warehouse.spark, partial(warehouse.store, FACTS), partial(store_rejects, warehouse)
     )
     return stored
 

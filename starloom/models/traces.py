@@ -163,4 +163,4 @@ def _priced(spark: SparkSession, source: str, *columns: str) -> DataFrame:
 def _outcomes(rows: DataFrame, inputs: list[str], **outputs: Column) -> DataFrame:
     """The rows per distinct input. The rule is applied after counting, once per input."""
     counted = rows.groupBy(*inputs).agg(F.count("*").alias("row_count"))
-    return counted.select(*inputs, *[rule.alias(name) for name, rule in outputs.items()], "row_count")
+    return counted.withColumns(outputs).select(*inputs, *outputs, "row_count")

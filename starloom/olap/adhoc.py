@@ -18,8 +18,8 @@ MEASURES = {
     "total_profit": "profit_amount",
 }
 
-_CONTACT_COLUMNS = {"customer_key": "id", "full_name": "name", "email_address": "email", "city": "city"}
-_SINGLE_WOMEN = {"marital_status_desc": "Single", "gender_desc": "Female"}
+_CONTACTS = {"customer_key": "id", "full_name": "name", "email_address": "email", "city": "city"}
+_MARRIED_RENTERS = {"marital_status": "M", "home_owner": "N"}
 
 
 def export_columns(
@@ -27,7 +27,7 @@ def export_columns(
     source: str,
     database: str | None = None,
     model: str = "dim_customer",
-    names: Mapping[str, str] = _CONTACT_COLUMNS,
+    names: Mapping[str, str] = _CONTACTS,
 ) -> DataFrame:
     """Some columns of a model under the names that another system wants; by default, contacts."""
     return project_rename(Warehouse(spark, source, database).model(model), names)
@@ -38,7 +38,7 @@ def matching_rows(
     source: str,
     database: str | None = None,
     model: str = "dim_customer",
-    conditions: Mapping[str, Any] = _SINGLE_WOMEN,
+    conditions: Mapping[str, Any] = _MARRIED_RENTERS,
 ) -> DataFrame:
     """The rows of a model in which the named columns have the given values."""
     return filter_equals(Warehouse(spark, source, database).model(model), conditions)

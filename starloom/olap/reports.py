@@ -54,8 +54,9 @@ def olap_cube(spark: SparkSession, source: str, database: str | None = None) ->
     finest = lines.groupBy(*axes).agg(*sums_of(measures))
     totals = finest.cube(*axes).agg(*[F.sum(name).alias(name) for name in measures])
     cells = [
-        F.struct(*[F.when(F.lit(kept), F.col(axis)).alias(axis) for axis, kept in zip(axes, subset)])
-        for subset in itertools.product([True, False], repeat=len(axes))
+        F.struct(*[F.when(F.lit(axis in subset), F.col(axis)).alias(axis) for axis in axes])
+        for size in range(len(axes) + 1)
+        for subset in itertools.combinations(axes, size)
     ]
     buyers = (
         lines.select("customer_key", *axes)

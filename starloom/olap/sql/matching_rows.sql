@@ -1 +1 @@
-SELECT * FROM dim_customer WHERE marital_status = 'S' AND gender = 'F'
+SELECT * FROM dim_customer WHERE marital_status = 'M' AND home_owner = 'N'

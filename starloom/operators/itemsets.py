@@ -52,7 +52,7 @@ class Baskets:
             rows.sparkSession,
             sizes.count,
             lambda: scratch.hold(contents.groupBy("item").count()),
-            lambda: [row.basket for row in longest.take(_MASK_BITS)],
+            lambda: [row.basket for row in longest.take(_MASK_BITS + 1)],
         )
 
     def with_item_count(self, rows: DataFrame, item: str, name: str) -> DataFrame:
@@ -61,7 +61,7 @@ class Baskets:
 
     def frequent_sets(self, min_count: int, max_size: int) -> DataFrame:
         """The sorted `items` and `count` of all sets of 2 to `max_size` in `min_count` baskets."""
-        masked = self._longest[: min_count - 1]
+        masked = self._longest[: min(min_count - 1, _MASK_BITS)]
         masks = self._masks(masked) if masked else None
         lists = self._lists(min_count, masked)
         if max_size > 2:
@@ -83,8 +83,8 @@ class Baskets:
         gathered = lookup_join(ordinary, frequent, "item", "left_semi").groupBy("basket").agg(
             F.sort_array(F.collect_list("item")).alias("items")
         )
-        folded = gathered.where(F.size("items") > 1).groupBy("items").agg(F.count("*").alias("weight"))
-        return folded.withColumn("prefix", F.array().cast("array<bigint>"))
+        folded = gathered.where(F.size("items") > 1).groupBy("items").count()
+        return folded.toDF("items", "weight").withColumn("prefix", F.array().cast("array<bigint>"))
 
     def _masks(self, masked: list) -> DataFrame:
         place = F.array_position(F.lit(masked), F.col("basket")).cast("int") - 1
@@ -98,9 +98,8 @@ class Baskets:
         """The frequent sets that consist of a list's prefix and two of its items."""
         size = F.size("items")
         # A long list becomes several rows, each leading with the next stretch of its items.
-        stretches = lists.withColumn(
-            "start", F.explode(F.sequence(F.lit(1), F.greatest(size - 1, F.lit(1)), F.lit(self._long)))
-        ).select(
+        starts = F.sequence(F.lit(1), size - 1, F.lit(self._long))
+        stretches = lists.withColumn("start", F.explode(starts)).select(
             "prefix",
             F.slice("items", F.col("start"), size).alias("items"),
             F.lit(self._long).alias("leads"),
@@ -129,7 +128,7 @@ class Baskets:
 
 
 def _extend_prefixes(lists: DataFrame, frequent: DataFrame) -> DataFrame:
-    """Move each item of a list into its prefix, keeping the later items that are frequent with it."""
+    """Move each item of a list into its prefix, and keep the later items frequent with it."""
     longer_prefix = F.concat("prefix", F.array("a"))
     partners = frequent.groupBy(longer_prefix.alias("prefix")).agg(
         F.collect_list("b").alias("partners")

@@ -16,9 +16,6 @@ from starloom.sources.scratch import Scratch
 
 SLICE = "_slice"
 
-# A key with up to this many rows is sorted comfortably by one task.
-ROWS_PER_TASK = 2_000_000
-
 
 def partition_by_range(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Partitions that hold consecutive ranges of `keys`.
@@ -30,26 +27,20 @@ def partition_by_range(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return tagged.repartitionByRange(*keys, "_origin").drop("_origin")
 
 
-def cut_into_slices(
-    rows: DataFrame, order: Sequence[Column | str], scratch: Scratch, slices: int | None = None
-) -> DataFrame:
+def cut_into_slices(rows: DataFrame, order: Sequence[Column | str], scratch: Scratch) -> DataFrame:
     """Number consecutive ranges of `order`; stored, because range bounds come from a sample."""
-    ranged = rows.repartitionByRange(*([slices] if slices else []), *order)
+    ranged = rows.repartitionByRange(*order)
     return scratch.hold(ranged.withColumn(SLICE, F.spark_partition_id()))
 
 
 def running_totals(
-    rows: DataFrame,
-    order: Sequence[Column | str],
-    amounts: Mapping[str, Column],
-    scratch: Scratch,
-    slices: int | None = None,
+    rows: DataFrame, order: Sequence[Column | str], amounts: Mapping[str, Column], scratch: Scratch
 ) -> tuple[DataFrame, dict]:
     """Add each amount's sum over all rows up to and including this one, in a total `order`.
 
     Also returns the amounts' grand totals, which are 0 without rows. Amounts must not be null.
     """
-    sliced = cut_into_slices(rows, order, scratch, slices)
+    sliced = cut_into_slices(rows, order, scratch)
     sums = [F.sum(amount).alias(name) for name, amount in amounts.items()]
     subtotals = sliced.groupBy(SLICE).agg(*sums)
     by_slice = {row[SLICE]: row for row in subtotals.collect()}
@@ -64,25 +55,22 @@ def running_totals(
         kind = subtotals.schema[name].dataType.simpleString()
         sizes = (by_slice[number][name] if number in by_slice else 0 for number in numbers)
         *offsets, totals[name] = accumulate(sizes, initial=0)
+        # One text constant, since a list becomes one expression per slice.
         before = F.split(F.lit(",".join(map(str, offsets))), ",").cast(f"array<{kind}>")
         running[name] = (F.get(before, F.col(SLICE)) + F.sum(amount).over(so_far)).cast(kind)
     return sliced.withColumns(running).drop(SLICE), totals
 
 
-def slice_hot_keys(
-    rows: DataFrame, key: str, order: str, scratch: Scratch, limit: int = ROWS_PER_TASK
-) -> DataFrame:
-    """Prepare `rows` for `with_neighbours`: slice them if any key has more than `limit` rows."""
-    largest, total = rows.groupBy(key).count().agg(F.max("count"), F.sum("count")).first()
-    if (largest or 0) <= limit:
-        return rows
-    return cut_into_slices(rows, [key, order], scratch, slices=2 * -(-total // limit))
+def has_hot_key(rows: DataFrame, key: str, limit: int) -> bool:
+    """Whether any key has more than `limit` rows."""
+    return rows.groupBy(key).count().where(F.col("count") > limit).count() > 0
 
 
 def with_neighbours(rows: DataFrame, key: str, order: str, value: Column) -> DataFrame:
     """Add the `_previous` and `_next` row's `value` and the row's `_number` within its key.
 
     `order` must be unique within a key, and `value` must not be null: wrap it in a struct.
+    If a key may be hot, pass rows from `cut_into_slices` by key and `order`.
     """
     parts = [key, SLICE] if SLICE in rows.columns else [key]
     within = Window.partitionBy(*parts).orderBy(order)

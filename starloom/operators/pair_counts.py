@@ -57,7 +57,7 @@ def _cell_counts(
     weights: np.ndarray,
     width: int,
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Sum weights into matrix cells, taking the items 1, 2, 3... places apart in all lists at once."""
+    """Sum weights into matrix cells, for items 1, 2, 3... places apart in all lists at once."""
     cells, amounts, held, gap = [], [], 0, 1
     while len(first := first[first + gap < ends[first]]):
         cells.append(stem_of[first] * width + items[first + gap])

@@ -7,12 +7,13 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.concurrency import attempt_all
+from starloom.concurrency import attempt_all, first_line
 from starloom.gold import customers, orders, periods, products
 from starloom.models.jobs import store_facts
 from starloom.olap import reports
@@ -52,6 +53,12 @@ MARTS: Mapping[str, Mart] = {
 }
 
 
+class Outcome(NamedTuple):
+    table_name: str
+    status: str
+    problem: str | None = None
+
+
 class BuildError(RuntimeError):
     """Some tables were not built. All that did not depend on them were."""
 
@@ -107,32 +114,34 @@ def build_tables(warehouse: Warehouse, names: Sequence[str]) -> None:
 
     Every outcome is logged and stored in `build_report`. Raises `BuildError` if any is not built.
     """
-    spark, outcomes = warehouse.spark, {}
-
-    def attempt(actions: Mapping[str, Callable]) -> None:
-        for name, done in attempt_all(spark, actions).items():
-            error = done.exception()
-            outcomes[name] = (FAILED, str(error).partition("\n")[0]) if error else (BUILT, None)
+    spark, database = warehouse.spark, warehouse.database
 
     def store(name: str) -> DataFrame:
         return store_facts(warehouse) if name == FACTS else warehouse.store(name)
 
-    attempt({name: partial(store, name) for name in names if name in MODELS})
-    broken = {name for name, (status, _) in outcomes.items() if status == FAILED}
+    outcomes = _attempt(spark, {name: partial(store, name) for name in names if name in MODELS})
+    broken = {outcome.table_name for outcome in outcomes if outcome.status == FAILED}
     marts = {}
-    for name in filter(MARTS.__contains__, names):
-        if lacking := broken & set(MARTS[name].reads):
-            outcomes[name] = (SKIPPED, f"{', '.join(sorted(lacking))} failed")
+    for name in (name for name in names if name in MARTS):
+        if lacking := sorted(broken & set(MARTS[name].reads)):
+            outcomes.append(Outcome(name, SKIPPED, f"{', '.join(lacking)} failed"))
         else:
-            marts[name] = partial(MARTS[name].job, spark, warehouse.raw, warehouse.database.address)
-    attempt(marts)
-
-    for name, (status, problem) in outcomes.items():
-        log.log(logging.ERROR if problem else logging.INFO, "%s: %s %s", name, status, problem or "")
-    statuses, problems = zip(*outcomes.values())
-    report = pa.table(
-        {"table_name": list(outcomes), "status": statuses, "problem": pa.array(problems, pa.string())}
-    )
-    warehouse.database.reports.replace("build_report", spark.createDataFrame(report).coalesce(1))
-    if set(statuses) != {BUILT}:
-        raise BuildError("; ".join(f"{name}: {why}" for name, (_, why) in outcomes.items() if why))
+            marts[name] = partial(MARTS[name].job, spark, warehouse.raw, database.address)
+    outcomes += _attempt(spark, marts)
+
+    for outcome in outcomes:
+        log.info("%s: %s", outcome.table_name, outcome.status)
+    schema = pa.schema([(column, pa.string()) for column in Outcome._fields])
+    report = pa.Table.from_pylist([outcome._asdict() for outcome in outcomes], schema)
+    database.reports.replace("build_report", spark.createDataFrame(report).coalesce(1))
+    problems = [f"{name}: {problem}" for name, status, problem in outcomes if status != BUILT]
+    if problems:
+        raise BuildError("; ".join(problems))
+
+
+def _attempt(spark: SparkSession, builds: Mapping[str, Callable]) -> list[Outcome]:
+    errors = {name: done.exception() for name, done in attempt_all(spark, builds).items()}
+    return [
+        Outcome(name, FAILED, first_line(error)) if error else Outcome(name, BUILT)
+        for name, error in errors.items()
+    ]

@@ -8,11 +8,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.money import AMOUNT, or_zero
+from starloom.functions.money import or_zero
 from starloom.ingest.lines import CsvFolder
 from starloom.ingest.load import load_folder
 from starloom.ingest.names import FILE_PREFIX
-from starloom.operators.relational import union_shards
+from starloom.operators.relational import union_all
 from starloom.plans.build import build_tables
 from starloom.quality.checks import declare, run_checks
 from starloom.quality.declared import KEY_CHECKS
@@ -22,6 +22,8 @@ from starloom.warehouse import FACTS, MODELS, YEAR_END, Warehouse
 
 log = logging.getLogger(__name__)
 
+_TOTALS = {"total_sales": "sales_amount", "total_profit": "profit_amount"}
+
 
 def build_warehouse(
     spark: SparkSession,
@@ -51,12 +53,9 @@ def build_warehouse(
         log.warning("%s.%s fails %s: %s failures", *failed[:4])
 
     def totals(name: str) -> DataFrame:
-        sums = [
-            (or_zero(F.sum(column)) if name == FACTS else F.lit(None).cast(AMOUNT)).alias(total)
-            for total, column in (("total_sales", "sales_amount"), ("total_profit", "profit_amount"))
-        ]
-        return silver.read(name).agg(F.count("*").alias("row_count"), *sums)
-
-    return union_shards({name: totals(name) for name in MODELS}, "table_name").select(
-        "table_name", "row_count", "total_sales", "total_profit"
-    )
+        sums = [or_zero(F.sum(column)).alias(total) for total, column in _TOTALS.items()]
+        row_count = F.count("*").alias("row_count")
+        return silver.read(name).agg(row_count, *(sums if name == FACTS else []))
+
+    tables = [totals(name).withColumn("table_name", F.lit(name)) for name in MODELS]
+    return union_all(tables, pad=True).select("table_name", "row_count", *_TOTALS)

@@ -35,7 +35,7 @@ def table_preview(
 
 
 def column_profile(spark: SparkSession, source: str, declared_only: bool = True) -> DataFrame:
-    """Nulls, exact distinct values, the most frequent value's rows and the range of every column."""
+    """Every raw column's nulls, exact distinct values, most frequent value's rows and range."""
     return profile(spark, list_tables(RawTables(spark, source), declared_only))
 
 
@@ -62,8 +62,10 @@ def profile(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Profile all columns with one scan per table and one shuffle of value counts in all."""
     columns = [(table, name.lower()) for table, rows in tables.items() for name in rows.columns]
     ids = {column: number for number, column in enumerate(columns)}
-    cells = union_all(_cells(rows, [ids[table, name.lower()] for name in rows.columns])
-                      for table, rows in tables.items())
+    cells = union_all(
+        _cells(rows, [ids[table, name.lower()] for name in rows.columns])
+        for table, rows in tables.items()
+    )
     frequencies = cells.groupBy("column_id", *_VALUE_KINDS).count()
     count, number = F.col("count"), F.coalesce(F.col("whole").cast("double"), "number")
     is_value = number.isNotNull() | F.isnotnull("text")

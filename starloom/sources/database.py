@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import json
 import re
+import secrets
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from starloom.operators.ordering import partition_by_range
@@ -88,11 +90,10 @@ class Database:
     """
 
     def __init__(self, spark: SparkSession, database: str):
-        database = str(database)
         self.spark = spark
-        self.address = database
-        self.name = None if "/" in database else database
-        self.folder = locate(spark, database)
+        self.address = str(database)
+        self.name = None if "/" in self.address else self.address
+        self.folder = locate(spark, self.address)
         self.folder.create()
         if self.name:
             spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.name)}")
@@ -110,12 +111,22 @@ class Database:
     def location(self, table: str) -> str:
         return self.folder / identifier(table)
 
+    def sql_name(self, table: str) -> str:
+        """How SQL refers to the table: by its name in the catalog, or else by its path."""
+        if self.name:
+            return f"{quoted(self.name)}.{quoted(identifier(table))}"
+        return f"parquet.{quoted(literal_path(self.location(table)))}"
+
     def tables(self) -> list[str]:
         return [name for name in self.folder.names() if self.has(name)]
 
     def has(self, table: str) -> bool:
         return Layout.load(self.folder, identifier(table)) is not None
 
+    def has_any_partition(self, table: str, values: Collection[int | str]) -> bool:
+        column = self.layout(table).partition
+        return any(self.folder.exists(f"{identifier(table)}/{column}={value}") for value in values)
+
     def layout(self, table: str) -> Layout:
         layout = Layout.load(self.folder, identifier(table))
         if layout is None:
@@ -123,10 +134,19 @@ class Database:
         return layout
 
     def read(self, table: str) -> DataFrame:
-        """The table's rows. A rewrite of partitions that was stopped midway is finished first."""
+        """The table's rows. Partitions whose rewrite is pending are read from the staged rows."""
         layout = self.layout(table)
-        if layout.partition:
-            self._finish_pending(table, layout)
+        rows = layout.scan(self.spark, self.location(table))
+        pending = layout.partition and _read_note(self.folder, _state_file(table))
+        if not pending:
+            return rows
+        settled = rows.where(~F.col(layout.partition).isin(pending["partitions"]))
+        return settled.union(layout.scan(self.spark, pending["staged"]))
+
+    def resume(self, table: str) -> DataFrame:
+        """The rows of a table that is about to be changed, after finishing a stopped rewrite."""
+        layout = self.layout(table)
+        self._finish_pending(table, layout)
         return layout.scan(self.spark, self.location(table))
 
     def replace(
@@ -139,33 +159,34 @@ class Database:
     ) -> DataFrame:
         """Replace the table by `rows` and return what was stored.
 
-        Files are sorted by `order_by`, so that filters on its leading column skip most row groups;
-        without a `partition` they also hold consecutive ranges of it. Rows that are `ranged` so
-        already are not shuffled again. A `partition` column holds integers or plain names, not null.
+        Files are sorted by `order_by`, so that filters on its leading column skip most row groups.
+        Without a `partition` they also hold consecutive ranges of it; rows that are `ranged` so
+        already are not shuffled again. Partition values are integers or plain names, never null.
         """
         layout = Layout.of(rows, partition, order_by)
         self._claim(table)
         writer = layout.writer(rows, ranged).option("partitionOverwriteMode", "static")
         writer.mode("overwrite").parquet(self.location(table))
         layout.save(self.folder, identifier(table))
-        self.publish(table)
+        self._publish(table, layout)
         return layout.scan(self.spark, self.location(table))
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows. After a stop only some may be there, so callers skip those already stored."""
-        self.layout(table).writer(rows).mode("append").parquet(self.location(table))
-        self.publish(table)
-
-    def has_any_partition(self, table: str, values: Collection[int | str]) -> bool:
-        column = self.layout(table).partition
-        return any(self.folder.exists(f"{identifier(table)}/{column}={value}") for value in values)
+        layout = self.layout(table)
+        # Hadoop commits all task output that it finds under the attempt's number, also that of a
+        # killed job. By default every job has the number 0.
+        attempt = {"mapreduce.job.application.attempt.id": 1 + secrets.randbits(30)}
+        layout.writer(rows).options(**attempt).mode("append").parquet(self.location(table))
+        self._publish(table, layout)
 
     def replace_partition(
         self, table: str, value: int | str, rows: DataFrame, ranged: bool = False
     ) -> None:
         """Replace one partition by rows from another table. After a stop, call it again."""
-        self._write_partition(table, self.layout(table), value, rows, ranged)
-        self.publish(table)
+        layout = self.layout(table)
+        self._write_partition(table, layout, value, rows, ranged)
+        self._publish(table, layout)
 
     def rewrite_partitions(
         self, table: str, values: Collection[int | str], rows: DataFrame
@@ -176,26 +197,28 @@ class Database:
         else. The rows are therefore staged and noted as pending before the table is touched.
         """
         layout = self.layout(table)
+        self._finish_pending(table, layout)
         staged = OwnFolder(self.spark, self.folder / "_staged")
         layout.writer(rows).mode("append").parquet(staged.path)
         self._note_pending(table, {"staged": staged.path, "partitions": sorted(values)})
         self._finish_pending(table, layout)
         staged.remove()
 
-    def sql_name(self, table: str) -> str:
-        """How SQL refers to the table: by its name in the catalog, or else by its path."""
-        if self.name:
-            return f"{quoted(self.name)}.{quoted(identifier(table))}"
-        return f"parquet.{quoted(literal_path(self.location(table)))}"
-
-    def publish(self, table: str) -> None:
-        """Show the table's present columns and files in the catalog, if the database has a name.
+    def _claim(self, table: str) -> None:
+        """Note the table as this library's before writing it; refuse what others have put there."""
+        is_own = self.folder.exists(_state_file(table))
+        is_foreign = not is_own and self.folder.exists(identifier(table))
+        if self.name and self.spark.catalog.tableExists(name := self.sql_name(table)):
+            is_foreign = not is_own or self.spark.catalog.getTable(name).tableType != "EXTERNAL"
+        if is_foreign:
+            raise ValueError(f"not replacing {table} in {self.address}: something else made it")
+        self.folder.write_text(_state_file(table), "")
 
-        The entry is an external table, so renewing it touches no data.
-        """
+    def _publish(self, table: str, layout: Layout) -> None:
+        """Renew the table's entry in the catalog. It is external, so this touches no data."""
         if not self.name:
             return
-        layout, name = self.layout(table), self.sql_name(table)
+        name = self.sql_name(table)
         columns = ", ".join(f"{quoted(f.name)} {f.dataType.simpleString()}" for f in layout.schema)
         partitioned = f"PARTITIONED BY ({layout.partition})" if layout.partition else ""
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
@@ -206,16 +229,6 @@ class Database:
         if layout.partition:
             self.spark.catalog.recoverPartitions(name)
 
-    def _claim(self, table: str) -> None:
-        """Note the table as this library's before writing it; refuse what someone else has put there."""
-        is_own = self.folder.exists(_state_file(table))
-        is_foreign = not is_own and self.folder.exists(identifier(table))
-        if self.name and self.spark.catalog.tableExists(name := self.sql_name(table)):
-            is_foreign = not is_own or self.spark.catalog.getTable(name).tableType != "EXTERNAL"
-        if is_foreign:
-            raise ValueError(f"{table} in {self.address} was not made by this library; not replacing it")
-        self._note_pending(table, None)
-
     def _write_partition(
         self, table: str, layout: Layout, value: int | str, rows: DataFrame, ranged: bool
     ) -> None:
@@ -240,17 +253,17 @@ class Database:
         for value in pending["partitions"]:
             if f"{layout.partition}={value}" not in filled:
                 self._write_partition(table, layout, value, staged.limit(0), ranged=True)
-        self.publish(table)
+        self._publish(table, layout)
         self._note_pending(table, None)
 
 
 def _state_file(table: str) -> str:
-    """Exists for every table that was ever begun, and names the staged rows of a pending rewrite."""
+    """Exists for every table that was ever begun; names the staged rows of a pending rewrite."""
     return f"_state/{identifier(table)}.json"
 
 
 def _read_note(folder: Folder, name: str) -> dict | None:
-    """A small JSON file; None if it is missing or a stop cut it short."""
+    """A small JSON file; None if it is missing or empty, or a stop cut it short."""
     try:
         return json.loads(folder.read_text(name))
     except json.JSONDecodeError:

@@ -33,6 +33,7 @@ class RawTables:
         self.spark = spark
         self.folder = locate(spark, str(source))
         self._missing_is_empty = missing_is_empty
+        self._validated: set[str] = set()
 
     def names(self) -> list[str]:
         """All tables that are there, declared or not."""
@@ -41,7 +42,9 @@ class RawTables:
     def stored(self, table: str) -> DataFrame:
         """The table with the columns it was stored with."""
         path, layout = self._find(table)
-        return layout.scan(self.spark, path) if layout else self.spark.read.parquet(literal_path(path))
+        if layout:
+            return layout.scan(self.spark, path)
+        return self.spark.read.parquet(literal_path(path))
 
     def read(self, table: str) -> DataFrame:
         """The table with exactly its declared columns."""
@@ -73,7 +76,7 @@ class RawTables:
         Spark would read a column that the files lack as null without a word. What the CSV loader
         stored is exempt, since exports may leave columns out and their types are converted.
         """
-        if self._is_missing(table) or self._find(table)[1]:
+        if table in self._validated or self._is_missing(table) or self._find(table)[1]:
             return
         found = {name.lower(): type_name for name, type_name in self.stored(table).dtypes}
         problems = [
@@ -83,6 +86,7 @@ class RawTables:
         ]
         if problems:
             raise SourceError(f"{table}: {'; '.join(problems)}")
+        self._validated.add(table)
 
     def _is_missing(self, table: str) -> bool:
         return self._missing_is_empty and table not in self.names()
@@ -93,7 +97,7 @@ class RawTables:
             return self.folder / f"{table}.parquet", None
         layout = Layout.load(self.folder, table)
         if layout is None:
-            raise SourceError(f"there is no table {table} in {self.folder.path}, or it is half written")
+            raise SourceError(f"there is no table {table} in {self.folder.path}")
         return self.folder / table, layout
 
 

@@ -57,5 +57,6 @@ class Scratch:
         need, and the planner knows the true size when it chooses a join.
         """
         path = self.new_path()
-        rows.write.partitionBy(*partition_by).option("maxRecordsPerFile", _ROWS_PER_FILE).parquet(path)
+        writer = rows.write.option("maxRecordsPerFile", _ROWS_PER_FILE)
+        writer.partitionBy(*partition_by).parquet(path)
         return self._spark.read.schema(rows.schema).parquet(literal_path(path))

@@ -19,8 +19,8 @@ def create_filtered_view(
     The view is kept as SQL text and resolved by each reader, so it holds no rows and follows
     every rebuild of the table. In a database without a catalog name it is a temporary view.
     """
-    name = quoted(identifier(view))
-    kind, name = ("VIEW", f"{quoted(database.name)}.{name}") if database.name else ("TEMP VIEW", name)
+    kind = "VIEW" if database.name else "TEMP VIEW"
+    name = database.sql_name(view) if database.name else quoted(identifier(view))
     tests = [f"{quoted(column)} = {_literal(value)}" for column, value in conditions.items()]
     database.spark.sql(
         f"CREATE OR REPLACE {kind} {name} AS SELECT {', '.join(map(quoted, columns))} "

@@ -21,5 +21,6 @@ def stream_customer_history(
     history = CustomerHistory(warehouse.database, "live_customer_history", buckets)
     history.start_from(warehouse.raw.empty("customers"))
     updates = warehouse.raw.stream("customer_updates", pace.max_files)
-    run_stream(updates, history.database, history.table, lambda batch, _: history.apply(batch), pace)
+    stored = warehouse.database
+    run_stream(updates, stored, history.table, lambda batch, _: history.apply(batch), pace)
     return history.read().select(KEY, "valid_from", "valid_to", "update_id", *TRACKED, "is_current")

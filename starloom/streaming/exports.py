@@ -44,7 +44,7 @@ def stream_csv_ingest(
         if not stored.has(table):
             stored.replace(table, empty_table(spark, columns), partition=BATCH)
         elif stored.layout(table).partition != BATCH:
-            raise ValueError(f"{table} was stored by a full load; the stream needs its own database")
+            raise ValueError(f"{table} comes from a full load; give the stream its own database")
 
     def append(exports: Exports, table: str, number: int) -> None:
         # A batch fills a partition of its own, so a replay replaces what it wrote before.

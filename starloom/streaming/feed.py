@@ -118,7 +118,7 @@ def stream_feed_monitor(
     def apply(counts: DataFrame, _: int) -> None:
         # These are the hours' whole counts so far, so storing them twice does no harm.
         hours, months = counts.select("hour_start"), partitions_of(counts, MONTH)
-        replace_rows(stored, table, stored.read(table), hours, counts, months)
+        replace_rows(stored, table, stored.resume(table), hours, counts, months)
 
     if not stored.has(table):
         stored.replace(table, hourly_counts(warehouse.raw.empty(FEED), products), partition=MONTH)

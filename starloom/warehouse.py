@@ -114,12 +114,16 @@ class Warehouse:
             return self._database.read(name)
         return self.derive(name, **options)
 
+    def validate(self, name: str) -> None:
+        """Raise `SourceError` unless the model's sources have their declared columns."""
+        run_all(self.spark, *[partial(self.raw.validate, table) for table in MODELS[name].sources])
+
     def store(self, name: str) -> DataFrame:
         """Check the model's sources, and replace its table in key order."""
-        model = MODELS[name]
-        run_all(self.spark, *[partial(self.raw.validate, source) for source in model.sources])
+        self.validate(name)
         options = {"ranged": True} if name == FACTS else {}
-        return self.database.replace(name, self.derive(name, **options), model.order_by, **options)
+        rows = self.derive(name, **options)
+        return self.database.replace(name, rows, MODELS[name].order_by, **options)
 
     def facts(self, since: date | None = None, before: date | None = None) -> DataFrame:
         """The facts of a period, with `order_day` as a date and `month_key` as yyyyMM.

@@ -46,6 +46,17 @@ def no_broadcasts(configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
 
 
+@pytest.fixture
+def many_partitions(configure):
+    """Makes small tables fill many partitions, as large ones do."""
+    configure(
+        {
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.shuffle.partitions": "24",
+        }
+    )
+
+
 @pytest.fixture
 def scratch(spark):
     with Scratch(spark) as folder:

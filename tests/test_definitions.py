@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import pytest
 
+from starloom.concurrency import attempt_all
 from starloom.definitions import definition
-from starloom.jobs import JOBS, SUBJECTS
+from starloom.jobs import JOBS
 from tests.support import assert_matches_sql, sample_data
 
 DEFINED = [name for name, job in JOBS.items() if definition(job)]
-TRACES = {job.__name__ for job in SUBJECTS["Traces of single rules"]}
 
 # Between them, these use every way in which the library joins to a table of unknown size.
 JOINING = [
@@ -30,19 +32,22 @@ def check(spark, name: str, source: str) -> None:
     assert_matches_sql(JOBS[name](spark, source), source, definition(JOBS[name]))
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_odd_rows(spark, odd, name):
-    check(spark, name, odd)
-
-
-@pytest.mark.parametrize("name", [name for name in DEFINED if name not in TRACES])
-def test_on_empty_tables(spark, empty, name):
-    check(spark, name, empty)
+@pytest.fixture(scope="module", params=["odd", "empty", "sample"])
+def checked(request, spark):
+    """The outcome of each selected job on one source. They run side by side to save time."""
+    is_sample = request.param == "sample"
+    source = sample_data("sf0.01") if is_sample else request.getfixturevalue(request.param)
+    selected = [
+        item.callspec.params["name"]
+        for item in request.session.items
+        if "checked" in item.fixturenames and item.callspec.params["checked"] == request.param
+    ]
+    return attempt_all(spark, {name: partial(check, spark, name, source) for name in selected})
 
 
-@pytest.mark.parametrize("name", [name for name in DEFINED if name not in TRACES])
-def test_on_sample_data(spark, name):
-    check(spark, name, sample_data("sf0.01"))
+@pytest.mark.parametrize("name", DEFINED)
+def test_job_returns_what_its_definition_does(checked, name):
+    checked[name].result()
 
 
 @pytest.mark.parametrize("name", JOINING)

@@ -129,7 +129,7 @@ def test_a_late_change_wakes_an_update_that_had_changed_nothing(spark, tmp_path,
     ]
 
 
-def test_a_hot_customer_gets_the_same_versions_in_slices(spark, odd, database, scratch):
+def test_a_hot_customer_gets_the_same_versions(spark, odd, database, scratch, many_partitions):
     raw, history = RawTables(spark, odd), CustomerHistory(database, "history")
     history.start_from(raw.read("customers"))
     history.apply(raw.read("customer_updates"))

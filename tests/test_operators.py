@@ -16,9 +16,10 @@ from starloom.operators.itemsets import Baskets
 from starloom.operators.joins import as_of_join, fits_in_broadcast, lookup_join, with_group_minimum
 from starloom.operators.ordering import (
     SLICE,
+    cut_into_slices,
+    has_hot_key,
     partition_by_range,
     running_totals,
-    slice_hot_keys,
     with_neighbours,
 )
 from starloom.operators.relational import latest_per_key, lowest_per_key, top_k, top_k_per_group
@@ -86,19 +87,20 @@ def test_as_of_join_takes_the_last_state_even_if_it_is_null(spark):
     assert rows_of(as_of_join(events, states, "key", "at")) == expected
 
 
-def test_running_totals_go_on_across_slices(spark, scratch):
+def test_running_totals_go_on_across_slices(spark, scratch, many_partitions):
     rows = spark.range(500).withColumn("amount", (F.col("id") % 7 / 4).cast("decimal(38,4)"))
     amounts = {"position": F.lit(1), "so_far": F.col("amount")}
-    summed, totals = running_totals(rows, [F.desc("amount"), "id"], amounts, scratch, slices=9)
+    summed, totals = running_totals(rows, [F.desc("amount"), "id"], amounts, scratch)
     ordered = sorted(rows_of(rows), key=lambda row: (-row[1], row[0]))
     sums = list(accumulate(amount for _, amount in ordered))
     assert_same_rows(rows_of(summed), [(*row, n + 1, sums[n]) for n, row in enumerate(ordered)])
     assert totals == {"position": 500, "so_far": sums[-1]}
 
 
-def test_neighbours_are_the_same_with_and_without_slices(skewed, scratch):
+def test_neighbours_are_the_same_with_and_without_slices(skewed, scratch, many_partitions):
     rows = skewed.withColumn("at", F.nullif("id", F.lit(0)))
-    sliced = slice_hot_keys(rows, "key", "at", scratch, limit=1000)
+    assert has_hot_key(rows, "key", 5999) and not has_hot_key(rows, "key", 6000)
+    sliced = cut_into_slices(rows, ["key", "at"], scratch)
     assert sliced.groupBy(SLICE).count().agg(F.max("count")).first()[0] <= 1000
     whole, parts = (with_neighbours(r, "key", "at", F.col("id")) for r in (rows, sliced))
     assert rows_of(parts, *whole.columns) == rows_of(whole)

@@ -56,13 +56,26 @@ def test_a_rewrite_touches_only_its_partitions_and_can_empty_one(database, numbe
 
 
 def test_a_rewrite_that_stopped_after_deleting_is_finished(spark, database, numbers, monkeypatch):
-    stop_at_call(monkeypatch, Database, "_finish_pending", 1)
+    stop_at_call(monkeypatch, Database, "_note_pending", 1, after=True)
     with pytest.raises(Stop):
         database.rewrite_partitions("numbers", [1], numbers.where("id in (1, 4)"))
     # As an overwrite would have left it: the old rows are gone and the new ones not yet there.
-    database.replace_partition("numbers", 1, spark.range(0))
+    location = database.location("numbers")
+    spark.range(0).write.mode("overwrite").parquet(f"{location}/part=1")
+    damaged, expected = files_of(location), [(n, n % 3) for n in range(9) if n != 7]
+
     restarted = Database(spark, database.address)
-    assert [n for n, _ in rows_of(restarted.read("numbers"))] == [0, 1, 2, 3, 4, 5, 6, 8]
+    assert rows_of(restarted.read("numbers")) == expected and files_of(location) == damaged
+    assert rows_of(restarted.resume("numbers")) == expected
+    assert rows_of(spark.read.parquet(location)) == expected
+
+
+def test_what_a_killed_append_left_behind_is_not_committed_later(spark, database, numbers):
+    rows = spark.range(20, 21).withColumn("part", F.lit(0))
+    finished_task = "_temporary/0/task_202001010000_0001_m_000000/part=0"
+    rows.drop("part").write.parquet(f"{database.location('numbers')}/{finished_task}")
+    database.append("numbers", rows)
+    assert database.read("numbers").where("id = 20").count() == 1
 
 
 def test_a_partition_value_cannot_lead_out_of_the_table(spark, database, numbers):
