@@ -60,8 +60,7 @@ class Exports:
             )
         finally:
             marked.unpersist()
-        first_blocks = blocks.where("piece = 1 AND NOT starts_inside")
-        scanned = first_blocks.withColumn("file_path", file_path)
+        scanned = blocks.where("is_first").withColumn("file_path", file_path)
         files = scratch.hold(_describe_files(folder.listing(tables), scanned, stored))
         return cls(files, stored.where("NOT is_header").drop("is_header"))
 
@@ -112,17 +111,16 @@ class Exports:
 
 
 def _describe_files(listing: DataFrame, scanned: DataFrame, records: DataFrame) -> DataFrame:
-    headers = records.where("is_header").select("file_id", F.col("fields").alias("header"))
-    by_width = records.where(~F.col("is_header")).groupBy("file_id", "field_count").count()
-    width, field_count = F.size("header"), F.col("field_count")
-
-    def records_with(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("count")).otherwise(0))
-
-    counted = headers.join(by_width, "file_id", "left").groupBy("file_id", "header").agg(
-        records_with(field_count <= width).alias("kept_rows"),
-        records_with(field_count < width).alias("padded_rows"),
-        records_with(field_count > width).alias("dropped_rows"),
+    headers = records.where("is_header").selectExpr("file_id", "fields AS header")
+    widths = records.where("is_header").selectExpr("file_id", "field_count AS width")
+    counted = (
+        lookup_join(records.where("NOT is_header"), widths, "file_id")
+        .groupBy("file_id")
+        .agg(
+            F.expr("count_if(field_count <= width) AS kept_rows"),
+            F.expr("count_if(field_count < width) AS padded_rows"),
+            F.expr("count_if(field_count > width) AS dropped_rows"),
+        )
     )
     facts = scanned.select("file_path", "file_id", "encoding", "is_whole", "is_unclosed")
     problem = (
@@ -138,6 +136,7 @@ def _describe_files(listing: DataFrame, scanned: DataFrame, records: DataFrame)
     )
     return (
         listing.join(facts, "file_path", "left")
+        .join(headers, "file_id", "left")
         .join(counted, "file_id", "left")
         .fillna({"encoding": UTF_8, "kept_rows": 0, "padded_rows": 0, "dropped_rows": 0})
         .withColumn("columns", clean_header(F.col("header")))

@@ -8,6 +8,7 @@ splits any file and hands over each line's bytes as they are, so everything star
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -55,13 +56,18 @@ class CsvFolder:
 
     def listing(self, tables: Sequence[str] | None = None) -> DataFrame:
         """`file_path` and `table_name` of every file, even an empty one, or those of `tables`."""
+        files = self._files
+        return files if tables is None else files.where(F.col("table_name").isin(*tables))
+
+    @cached_property
+    def _files(self) -> DataFrame:
+        # The names are those that Spark's reader has listed and holds in memory already.
         uris = pa.table({"uri": pa.array(self._text.inputFiles(), pa.string())})
         files = self.spark.createDataFrame(uris).select(
             F.substring_index("uri", "/", -1).alias("file_name"),
             self.relative_path(F.col("uri")).alias("file_path"),
         )
-        named = files.withColumn("table_name", table_name(F.col("file_path"), self.prefix))
-        return named if tables is None else named.where(F.col("table_name").isin(*tables))
+        return files.withColumn("table_name", table_name(F.col("file_path"), self.prefix))
 
     def sizes(self) -> DataFrame:
         """`file_path` and `byte_count` of every file; no file is opened for this."""
@@ -81,8 +87,8 @@ class CsvFolder:
         """
         text = self._text
         if tables is not None:
-            names = [row[0] for row in self.listing(tables).select("file_name").collect()]
-            text = text.where(F.col("_metadata.file_name").isin(sorted(set(names))))
+            names = {row.file_name for row in self.listing(tables).select("file_name").collect()}
+            text = text.where(F.col("_metadata.file_name").isin(sorted(names)))
         return text.select(
             F.col("_metadata.file_path").alias("uri"),
             F.col("_metadata.file_size").alias("size"),

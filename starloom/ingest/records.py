@@ -25,8 +25,6 @@ _FIELD = rf'(?:"{_REST_OF_QUOTED}|(?!"))[^,]*+'
 _ENDS_OUTSIDE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _ENDS_OUTSIDE_FROM_INSIDE = rf"\A{_REST_OF_QUOTED}[^,]*+(?:,{_FIELD})*+\z"
 
-_BOM = bytearray(b"\xef\xbb\xbf")
-
 
 def mark_lines(lines: DataFrame) -> DataFrame:
     """Add the two flags, and a `position` that is unique and rises within a block.
@@ -46,44 +44,28 @@ def mark_lines(lines: DataFrame) -> DataFrame:
 
 def describe_blocks(marked: DataFrame) -> DataFrame:
     """One row per block: how it begins, where to cut it, and what holds for its whole file."""
-    opens, stays, position = F.col("opens"), F.col("stays"), F.col("position")
-    blocks = marked.groupBy("uri", "size", "block").agg(
-        *line_statistics(),
-        F.min(position).alias("first_line"),
-        F.min(F.when(~F.col("line").isin("", "\r"), position)).alias("first_filled"),
-        F.min(F.when(~stays, position)).alias("first_close"),
-        F.bool_or(opens).alias("has_opening"),
-        F.max(F.when(opens == stays, F.struct(position, opens))).alias("last_reset"),
-        F.collect_list(F.when(opens & ~stays, position)).alias("flips"),
-    )
-    # A line with equal flags sets the state whatever it was; only the flips after it matter.
-    reset = F.col("last_reset")
-    late_flips = F.filter("flips", lambda at: at > F.coalesce(reset["position"], F.lit(-1)))
-    ends_inside = F.coalesce(reset["opens"], F.lit(False)) != (F.size(late_flips) % 2 == 1)
-    flagged = blocks.withColumns({"opens": ends_inside, "stays": ends_inside == reset.isNotNull()})
-
     in_order = Window.partitionBy("uri").orderBy("block")
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    inside = F.col("starts_inside")
-    has_cut = ~inside | F.isnotnull("first_close")
-    placed = _with_start_state(flagged, in_order).withColumns(
+    line_bytes, invalid_lines = F.sum("line_bytes").over(whole), F.sum("invalid_lines").over(whole)
+    # A new piece begins in every block at whose start no record is under way, or in which one ends.
+    has_cut = F.expr("NOT starts_inside OR first_close IS NOT NULL")
+    blocks = _with_start_state(_block_flags(marked), in_order).withColumns(
         {
             "piece": F.count_if(has_cut).over(in_order),
-            "is_tangled": inside | F.col("has_opening"),
             "file_id": F.first("first_line").over(whole),
-            "header_at": F.first("first_filled", ignorenulls=True).over(whole),
-            "is_unclosed": F.last(F.when(inside, stays).otherwise(opens)).over(whole),
-            **byte_facts(
-                F.col("size"), F.sum("line_bytes").over(whole), F.sum("invalid_lines").over(whole)
-            ),
+            "first_filled": F.first("first_filled", ignorenulls=True).over(whole),
+            "is_unclosed": F.expr("last(if(starts_inside, stays, opens))").over(whole),
+            **byte_facts(F.col("size"), line_bytes, invalid_lines),
         }
     )
-    # In a file that is not UTF-8, the bytes that the reader took for a mark are ordinary text.
-    lost_mark = F.col("has_bom") & (F.col("encoding") == LATIN_1)
-    header_at = F.when(lost_mark, F.col("file_id")).otherwise(F.col("header_at"))
-    return placed.withColumns({"lost_mark": lost_mark, "header_at": header_at}).select(
-        *("uri", "block", "starts_inside", "first_close", "piece", "is_tangled"),
-        *("file_id", "header_at", "encoding", "lost_mark", "is_unclosed", "is_whole"),
+    return blocks.selectExpr(
+        *("uri", "block", "starts_inside", "first_close", "piece"),
+        *("file_id", "encoding", "is_unclosed", "is_whole"),
+        "starts_inside OR has_opening AS is_tangled",
+        "first_line = file_id AS is_first",
+        # In a file that is not UTF-8, the bytes that the reader took for a mark are ordinary text.
+        f"has_bom AND encoding = '{LATIN_1}' AS lost_mark",
+        "if(lost_mark, file_id, first_filled) AS header_at",
     )
 
 
@@ -93,25 +75,23 @@ def parse_records(marked: DataFrame, blocks: DataFrame) -> DataFrame:
     `blocks` holds the blocks to parse, each with a `table_id` that its records take along.
     """
     carried = ["file_id", "table_id", "header_at"]
-    is_latin = F.col("encoding") == LATIN_1
-    raw = F.col("line").cast("binary")
-    lost_mark = F.col("lost_mark") & (F.col("position") == F.col("file_id"))
-    as_latin = F.decode(F.when(lost_mark, F.concat(F.lit(_BOM), raw)).otherwise(raw), "ISO-8859-1")
-    decoded = F.when(is_latin, as_latin).otherwise(F.col("line"))
+    decoded = F.expr(f"""
+        CASE
+            WHEN lost_mark AND position = file_id THEN decode(X'EFBBBF' || binary(line), encoding)
+            WHEN encoding = '{LATIN_1}' THEN decode(binary(line), encoding)
+            ELSE line
+        END
+    """)
     lines = marked.join(blocks, ["uri", "block"]).withColumn("line", decoded)
-
-    plain = lines.where(~F.col("is_tangled")).select(*carried, "block", "position", "line")
+    plain = lines.where("NOT is_tangled").select(*carried, "block", "position", "line")
     records = plain.unionByName(_join_spanning_lines(lines.where("is_tangled"), carried))
-    line = F.col("line")
-    text = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    text = F.expr(r"if(endswith(line, '\r'), left(line, length(line) - 1), line)")
     return (
-        records.where(~line.isin("", "\r"))
+        records.where(r"line NOT IN ('', '\r')")
         .withColumn("text", text)
-        .select(
-            *("file_id", "table_id", "block", "position"),
-            (F.col("position") == F.col("header_at")).alias("is_header"),
-            split_fields(F.col("text")).alias("fields"),
-        )
+        .withColumn("fields", split_fields(F.col("text")))
+        .withColumn("is_header", F.expr("position = header_at"))
+        .select("file_id", "table_id", "block", "position", "is_header", "fields")
     )
 
 
@@ -128,31 +108,55 @@ def split_fields(record: Column) -> Column:
     )
 
 
+def _block_flags(marked: DataFrame) -> DataFrame:
+    """Each block's `opens` and `stays`, and the positions of some notable lines in it.
+
+    A line with equal flags sets the state whatever it was; one that opens but does not stay flips
+    it. So a block's effect is its last setting, if any, and whether the flips after that are odd.
+    """
+    summaries = [
+        "min(position) AS first_line",
+        r"min(position) FILTER (WHERE line NOT IN ('', '\r')) AS first_filled",
+        "min(position) FILTER (WHERE NOT stays) AS first_close",
+        "bool_or(opens) AS has_opening",
+        "max(position) FILTER (WHERE opens = stays) AS last_setting",
+        "max_by(opens, position) FILTER (WHERE opens = stays) AS sets_inside",
+        "collect_list(position) FILTER (WHERE opens AND NOT stays) AS flips",
+    ]
+    blocks = marked.groupBy("uri", "size", "block").agg(*line_statistics(), *map(F.expr, summaries))
+    return blocks.selectExpr(
+        "*",
+        "size(filter(flips, at -> at > coalesce(last_setting, -1))) % 2 = 1 AS is_flipped",
+        "coalesce(sets_inside, false) != is_flipped AS opens",
+        "opens = (last_setting IS NOT NULL) AS stays",
+    )
+
+
 def _with_start_state(rows: DataFrame, in_order: WindowSpec) -> DataFrame:
     """Add `starts_inside` to lines or blocks: the state last set, with the flips since."""
-    opens, stays = F.col("opens"), F.col("stays")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    counted = rows.withColumn("_flips", F.count_if(opens & ~stays).over(earlier))
-    setting = F.when(opens == stays, opens.cast("int") + F.col("_flips"))
-    last_setting = F.coalesce(F.last(setting, ignorenulls=True).over(earlier), F.lit(0))
-    state = (last_setting + F.col("_flips")) % 2 == 1
-    return counted.withColumn("starts_inside", state).drop("_flips")
+    flips = F.expr("count_if(opens AND NOT stays)").over(earlier)
+    # Adding the flips so far to a setting cancels them, as they are added again below.
+    setting = F.expr("last(if(opens = stays, int(opens) + flips_before, NULL), true)").over(earlier)
+    return (
+        rows.withColumn("flips_before", flips)
+        .withColumn("setting", setting)
+        .withColumn("starts_inside", F.expr("(coalesce(setting, 0) + flips_before) % 2 = 1"))
+    )
 
 
 def _join_spanning_lines(lines: DataFrame, carried: list[str]) -> DataFrame:
     """Whole records from the lines of blocks in which some record spans lines."""
     # The lines that finish a record of an earlier block join that block's piece.
-    finishes_earlier = F.col("starts_inside") & (F.col("position") <= F.col("first_close"))
-    piece = F.when(finishes_earlier, F.col("piece") - 1).otherwise(F.col("piece"))
-    pieces = lines.withColumn("piece", piece)
+    piece = F.expr("if(starts_inside AND position <= first_close, piece - 1, piece)")
     in_order = Window.partitionBy("file_id", "piece").orderBy("block", "position")
-    numbered = _with_start_state(pieces, in_order).withColumn(
-        "record", F.count_if(~F.col("starts_inside")).over(in_order)
+    numbered = _with_start_state(lines.withColumn("piece", piece), in_order).withColumn(
+        "record", F.expr("count_if(NOT starts_inside)").over(in_order)
     )
-    parts = F.sort_array(F.collect_list(F.struct("block", "position", "line")))
-    return numbered.groupBy(*carried, "piece", "record").agg(parts.alias("parts")).select(
+    parts = F.expr("sort_array(collect_list(struct(block, position, line))) AS parts")
+    return numbered.groupBy(*carried, "piece", "record").agg(parts).selectExpr(
         *carried,
-        F.col("parts")[0]["block"].alias("block"),
-        F.col("parts")[0]["position"].alias("position"),
-        F.array_join("parts.line", "\n").alias("line"),
+        "parts[0].block AS block",
+        "parts[0].position AS position",
+        r"array_join(parts.line, '\n') AS line",
     )

@@ -7,10 +7,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.concurrency import run_all
 from starloom.operators.itemsets import Baskets
 from starloom.operators.joins import lookup_join
 from starloom.operators.ordering import running_totals
 from starloom.operators.relational import top_k_per_group, union_all
+from starloom.session import shuffle_partitions
 from starloom.sources.scratch import Scratch
 from starloom.warehouse import Warehouse
 
@@ -44,11 +46,26 @@ def product_recommendations(
         .groupBy(CUSTOMER, PRODUCT)
         .agg(F.bool_or(is_past).alias("owned"), F.bool_or(~is_past).alias("bought_later"))
     )
-    history = purchases.where("owned").select(CUSTOMER, PRODUCT)
-    baskets = Baskets(history, CUSTOMER, PRODUCT, scratch)
-    rules = scratch.hold(_rules(baskets))
-    ranking = _by_popularity(baskets, scratch)
+    baskets = Baskets(purchases.where("owned"), CUSTOMER, PRODUCT, scratch)
+    rules, ranking = run_all(
+        spark, lambda: scratch.hold(_rules(baskets)), lambda: _by_popularity(baskets, scratch)
+    )
+    best_first = [F.desc_nulls_last("score"), F.asc_nulls_last("rank"), PRODUCT]
+    candidates = _candidates(purchases, rules, ranking, offers)
+    best = top_k_per_group(candidates, [CUSTOMER], best_first, offers)
+    return best.select(CUSTOMER, "position", PRODUCT, "bought_later")
 
+
+def _candidates(
+    purchases: DataFrame, rules: DataFrame, ranking: DataFrame, offers: int
+) -> DataFrame:
+    """Each customer's new products that a rule or popularity suggests, with `score` and `rank`.
+
+    Rules multiply the rows, so customers are spread over tasks first, and the sums need no shuffle.
+    A customer has one row per product, however many facts they have.
+    """
+    spread = purchases.repartition(shuffle_partitions(purchases.sparkSession), CUSTOMER)
+    history = spread.where("owned").select(CUSTOMER, PRODUCT)
     by_rule = lookup_join(history, rules, PRODUCT).select(
         CUSTOMER, F.col("suggested").alias(PRODUCT), "gain"
     )
@@ -56,22 +73,18 @@ def product_recommendations(
     depths = history.groupBy(CUSTOMER).agg((F.count("*") + offers).alias("depth"))
     places = depths.select(CUSTOMER, F.explode(F.sequence(F.lit(1), "depth")).alias("rank"))
     popular = lookup_join(places, ranking, "rank").select(CUSTOMER, PRODUCT, "rank")
-    evidence = union_all([by_rule, popular, purchases], pad=True)
-    candidates = evidence.groupBy(CUSTOMER, PRODUCT).agg(
+    summed = union_all([by_rule, popular, spread], pad=True).groupBy(CUSTOMER, PRODUCT).agg(
         F.sum("gain").alias("score"),
         F.min("rank").alias("rank"),
         (F.count_if("owned") > 0).alias("owned"),
         (F.count_if("bought_later") > 0).alias("bought_later"),
     )
     # A row that only a later purchase brought in is no candidate.
-    new = candidates.where(~F.col("owned") & (F.isnotnull("score") | F.isnotnull("rank")))
-    best_first = [F.desc_nulls_last("score"), F.asc_nulls_last("rank"), PRODUCT]
-    best = top_k_per_group(new, [CUSTOMER], best_first, offers)
-    return best.select(CUSTOMER, "position", PRODUCT, "bought_later")
+    return summed.where(~F.col("owned") & (F.isnotnull("score") | F.isnotnull("rank")))
 
 
 def _rules(baskets: Baskets) -> DataFrame:
-    """From `product_key` to `suggested`, with the `gain` as a decimal so that sums are exact."""
+    """From `product_key` to `suggested`, with the `gain` in billionths so that sums are exact."""
     items = F.col("items")
     directed = baskets.frequent_sets(_MIN_BUYERS, max_size=2).select(
         F.explode(F.array(items, F.reverse(items))).alias("items"), "count"
@@ -82,7 +95,7 @@ def _rules(baskets: Baskets) -> DataFrame:
     confidence = F.col("count") / (F.col("buyers") + _DAMPING)
     gain = confidence - F.col("suggested_buyers") / max(baskets.count, 1)
     return rules.where(gain >= _MIN_GAIN).select(
-        PRODUCT, "suggested", gain.cast("decimal(10,9)").alias("gain")
+        PRODUCT, "suggested", (gain * 1e9).cast("bigint").alias("gain")
     )
 
 

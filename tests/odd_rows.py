@@ -10,7 +10,10 @@ from datetime import date, datetime, timedelta
 
 NAN = float("nan")
 
-BAD_DATES = [None, "", "pending", "2016-02-30", "3/14/2016", "2016-1-2", "0000-01-01", "2016-01-02 "]
+BAD_DATES = [
+    *(None, "", "pending", "2016-02-30"),
+    *("3/14/2016", "2016-1-2", "0000-01-01", "2016-01-02 "),
+]
 DAYS = [
     *("2014-12-31", "2015-01-01", "2015-02-28", "2015-12-31", "2016-01-01", "2016-01-02"),
     *("2016-01-05", "2016-02-28", "2016-02-29", "2016-03-31", "2016-04-01", "2016-12-31"),
@@ -94,7 +97,7 @@ def tables(seed: int = 1) -> dict[str, list[dict]]:
         "products": draw(
             14,
             product_key=[None, *range(1, 9)],
-            product_name=[None, "Road, \"26\"", "Trail", "trail", "Élan"],
+            product_name=[None, 'Road, "26"', "Trail", "trail", "Élan"],
             product_subcategory_key=[None, 10, 10, 10, 20, 30, 99],
             product_color=[None, "", "Red"],
             product_size=[None, "L"],

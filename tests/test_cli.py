@@ -31,16 +31,19 @@ def test_a_failed_build_ends_with_status_1(spark, tmp_path):
 def test_from_csv_files_to_sql_through_named_databases(spark, tmp_path):
     folder = write_files(tmp_path / "in", {"Co_Calendar.csv": b"CalendarDate\n2016-05-01\n"})
     result = str(tmp_path / "result")
-    assert main(["ingest_directory", folder, "--database", "cli_bronze", "--prefix", "Co_"], spark) == 0
-    assert main(["build_silver", "cli_bronze", "--database", "cli_silver", "--select", "dim_date"], spark) == 0
-    assert main(["sql", "cli_silver", "SELECT month_name FROM dim_date", "--output", result], spark) == 0
+    commands = [
+        ["ingest_directory", folder, "--database", "cli_bronze", "--prefix", "Co_"],
+        ["build_silver", "cli_bronze", "--database", "cli_silver", "--select", "dim_date"],
+        ["sql", "cli_silver", "SELECT month_name FROM dim_date", "--output", result],
+    ]
+    assert [main(command, spark) for command in commands] == [0, 0, 0]
     assert rows_of(spark.read.parquet(result)) == [("May",)]
 
 
 def test_options_reach_the_job_in_their_types(spark, tmp_path):
-    source = write_raw(tmp_path / "raw", sales_2015=[line(product_key=n, unit_price=n * 1.0) for n in (1, 2, 3)])
-    result = str(tmp_path / "result")
-    options = ["--by", "product_key", "--where", '{"customer_key": 1}', "--k", "2", "--output", result]
-    assert main(["top_totals", source, *options], spark) == 0
+    lines = [line(product_key=n, unit_price=n * 1.0) for n in (1, 2, 3)]
+    source, result = write_raw(tmp_path / "raw", sales_2015=lines), str(tmp_path / "result")
+    options = ["--by", "product_key", "--where", '{"customer_key": 1}', "--k", "2"]
+    assert main(["top_totals", source, *options, "--output", result], spark) == 0
     assert rows_of(spark.read.parquet(result), "product_key") == [(2,), (3,)]
     assert main(["stream_fact_append", source, "--max-files", "1"], spark) == 0

@@ -46,7 +46,8 @@ def test_quantiles_are_order_values_near_their_rank(spark, source):
     assert [row[:3] for row in found] == [(*period, len(v)) for period, v in values.items()]
     for year, quarter, count, *quantiles in found:
         for fraction, value in zip((0.5, 0.9, 0.99), quantiles):
-            below, up_to = (find(values[year, quarter], value) for find in (bisect_left, bisect_right))
+            below = bisect_left(values[year, quarter], value)
+            up_to = bisect_right(values[year, quarter], value)
             assert below < up_to
             assert below / count <= fraction + 0.002 and up_to / count >= fraction - 0.002
 

@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 from datetime import date
 from decimal import ROUND_HALF_UP, Decimal
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -36,13 +37,13 @@ def test_only_exact_existing_days_are_real(apply):
 
 def test_further_date_formats_can_be_given(apply):
     expected = {"3/14/2016": date(2016, 3, 14), "junk": dates.UNKNOWN_DATE}
-    parse = lambda text: dates.parse_date_or_default(text, formats=["M/d/yyyy"])
+    parse = partial(dates.parse_date_or_default, formats=["M/d/yyyy"])
     assert apply(parse, list(expected)) == expected
 
 
 def test_age_counts_the_turns_of_the_year(apply):
     expected = {date(2000, 12, 31): 18, date(2020, 1, 1): -2, dates.UNKNOWN_DATE: None}
-    age = lambda born: dates.age_years(born, date(2018, 1, 1))
+    age = partial(dates.age_years, as_of=date(2018, 1, 1))
     assert apply(age, list(expected), "date") == expected
 
 
@@ -76,7 +77,8 @@ def test_amounts_may_have_currency_signs_and_separators(apply):
 
 def test_a_bound_belongs_to_the_band_above(apply):
     expected = {9.99: "low", 10.0: "high", None: None}
-    assert apply(lambda value: band(value, [10], ["low", "high"]), list(expected), "double") == expected
+    banded = partial(band, bounds=[10], labels=["low", "high"])
+    assert apply(banded, list(expected), "double") == expected
 
 
 def test_match_form_folds_only_ascii(apply):
@@ -87,7 +89,11 @@ def test_match_form_folds_only_ascii(apply):
 def test_names_are_cleaned(apply):
     columns = {" Unit Price (USD) ": "Unit_Price_USD", "a-b/c\\d.e": "a_b_c_d_e", "\t(x) \n": "x"}
     assert apply(clean_name, list(columns)) == columns
-    files = {"a/Shop_Sales 2015.csv": "Sales_2015", "Shop_Shop_x.csv": "Shop_x", "a.csv/b.c.csv": "b_c"}
+    files = {
+        "a/Shop_Sales 2015.csv": "Sales_2015",
+        "Shop_Shop_x.csv": "Shop_x",
+        "a.csv/b.c.csv": "b_c",
+    }
     assert apply(table_name, list(files)) == files
 
 

@@ -52,7 +52,9 @@ def all_files(database: Database) -> dict[str, set[str]]:
 
 
 @pytest.mark.parametrize("name, feed, write", FOLLOWERS)
-def test_deliveries_in_any_order_with_a_stop(spark, tmp_path, database, monkeypatch, name, feed, write):
+def test_deliveries_in_any_order_with_a_stop(
+    spark, tmp_path, database, monkeypatch, name, feed, write
+):
     job, tables = JOBS[name], odd_rows.tables(seed=2)
     rows = random.Random(2).sample(tables[feed], len(tables[feed]))
     source = write_raw(tmp_path / "raw", **{**tables, feed: rows[0::3]})
@@ -89,8 +91,10 @@ def test_a_moved_line_leaves_nothing_behind_and_other_months_alone(spark, tmp_pa
         ("B", 20160301, None),
     ]
     summary = database.read(facts.MONTHLY_PRODUCTS)
-    assert rows_of(summary, "month_key", "product_key", "units_sold") == [(201603, 1, 1), (201702, 2, 3)]
-    assert rows_of(database.read("feed_rejects"), "feed_id", "reasons") == [(2, ["null_order_line_item"])]
+    units = rows_of(summary, "month_key", "product_key", "units_sold")
+    assert units == [(201603, 1, 1), (201702, 2, 3)]
+    rejects = rows_of(database.read("feed_rejects"), "feed_id", "reasons")
+    assert rejects == [(2, ["null_order_line_item"])]
     for table in (facts.MERGED, facts.MONTHLY_PRODUCTS):
         kept = before[table] & files_of(database.location(table))
         assert {name.partition("/")[0] for name in kept} == {"month_key=201603"}
@@ -115,10 +119,11 @@ def test_a_delivered_year_replaces_only_its_own_rows(spark, tmp_path, database):
 
 def test_a_late_change_wakes_an_update_that_had_changed_nothing(spark, tmp_path, database):
     def update(number: int, year: int, city: str) -> dict:
-        return {"update_id": number, "customer_key": 1, "changed_at": datetime(year, 1, 1), "city": city}
+        return {**home[0], "update_id": number, "changed_at": datetime(year, 1, 1), "city": city}
 
     home = [{"customer_key": 1, "city": "Arden"}]
-    source = write_raw(tmp_path / "raw", customers=home, customer_updates=[update(1, 2017, "Arden")])
+    no_change = update(1, 2017, "Arden")
+    source = write_raw(tmp_path / "raw", customers=home, customer_updates=[no_change])
     assert customers.dim_customer_scd2(spark, source, database.address).count() == 1
     write_raw(tmp_path / "raw", customers=home, customer_updates=[update(2, 2016, "Zell")])
     history = customers.dim_customer_scd2(spark, source, database.address)
@@ -143,7 +148,7 @@ def test_a_placeholder_is_added_once(spark, odd, database):
     dimension = database.read("dim_customer")
     placeholders = rows_of(dimension.where("full_name = 'Unknown'"), "customer_key")
     assert placeholders and placeholders == rows_of(listed, "customer_key")
-    assert dimension.count() == query(odd, "SELECT count(*) FROM customers")[0][0] + len(placeholders)
+    assert dimension.count() == len(query(odd, "FROM customers")) + len(placeholders)
 
 
 def test_invalid_messages_of_a_stream_are_quarantined_once(spark, odd, database):
@@ -153,8 +158,11 @@ def test_invalid_messages_of_a_stream_are_quarantined_once(spark, odd, database)
 
 
 def test_arriving_csv_files_are_appended_exactly_once(spark, tmp_path, database, monkeypatch):
+    # The files are made up, damage included.
     first = {
-        "a b/Shop_Sales_2015.csv": b"OrderDate,OrderQuantity\n2015-03-01,2\n2015-02-30,x\n2015-02-01,3",
+        "a b/Shop_Sales_2015.csv": (
+            b"OrderDate,OrderQuantity\n2015-03-01,2\n2015-02-30,x\n2015-02-01,3"
+        ),
         "a b/Shop_Returns.csv": b"OrderDate\n2015-01-01\n",
     }
     later = {
@@ -175,6 +183,7 @@ def test_arriving_csv_files_are_appended_exactly_once(spark, tmp_path, database,
         ("c[1]%20/Shop_Sales 2015.csv", "Sales_2015", 1, 1, None),
         ("d/Shop_Sales_2017.csv", "Sales_2017", 2, 0, "2017-01-01"),
     ]
-    expected = plain_csv.declared_rows(plain_csv.read_all({**first, **later}), SALES_EXPORTS, schemas.SALES)
+    files = plain_csv.read_all({**first, **later})
+    expected = plain_csv.declared_rows(files, SALES_EXPORTS, schemas.SALES)
     stored = rows_of(RawTables(spark, database.address).sales(), *schemas.SALES)
     assert sorted(stored, key=repr) == sorted((row[1:] for row in expected), key=repr)

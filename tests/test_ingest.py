@@ -109,7 +109,8 @@ def test_every_file_is_reported_and_every_value_is_stored(spark, exports, databa
 
 def test_column_types(spark, exports):
     folder, files = exports
-    assert_same_rows(rows_of(audits.infer_column_types(spark, folder)), plain_csv.column_types(files))
+    inferred = audits.infer_column_types(spark, folder)
+    assert_same_rows(rows_of(inferred), plain_csv.column_types(files))
 
 
 def test_declared_sales_and_customers(spark, exports):
@@ -167,7 +168,8 @@ def test_traces_of_the_loader(spark, tmp_path):
 
     def ragged(f: plain_csv.File) -> tuple:
         excess = [len(row) - len(f.header) for row in f.records]
-        return f.path, sum(n <= 0 for n in excess), sum(n < 0 for n in excess), sum(n > 0 for n in excess)
+        dropped = sum(n > 0 for n in excess)
+        return f.path, len(excess) - dropped, sum(n < 0 for n in excess), dropped
 
     expected = {
         traces.trace_records: [(f.path, row) for f in files for row in f.records],
@@ -205,7 +207,8 @@ def test_records_and_their_numbers_survive_any_split(spark, tmp_path, scratch, t
     assert_same_rows(
         rows_of(records, "file_path", "fields"), [(f.path, row) for f in files for row in f.records]
     )
-    assert_same_rows(rows_of(audits.ragged_records(parsed).drop("fields")), plain_csv.bad_lines(files))
+    ragged = audits.ragged_records(parsed).drop("fields")
+    assert_same_rows(rows_of(ragged), plain_csv.bad_lines(files))
     assert_same_rows(rows_of(audits.encoding_audit(spark, folder)), plain_csv.encoding_audit(files))
 
 
@@ -214,8 +217,9 @@ def test_lines_lost_with_an_executor_are_read_again_alike(
 ):
     def parse_after_a_loss(marked, blocks):
         assert "InMemoryTableScan" in plan_of(marked.select("position"))
+        cached_blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().master()
         for number in spark.sparkContext._jsc.getPersistentRDDs():
-            spark._jvm.org.apache.spark.SparkEnv.get().blockManager().master().removeRdd(number, True)
+            cached_blocks.removeRdd(number, True)
         # With fewer executors, a new scan would also cut the files at other places.
         configure({"spark.sql.files.maxPartitionBytes": "1000"})
         return parse_records(marked, blocks)
@@ -304,13 +308,13 @@ def test_encodings_are_recognised(spark, tmp_path):
         "cp850": french,
         "windows-1251": russian,
         "koi8-r": russian,
-        "utf-16le": "﻿" + russian,
+        "utf-16le": "\ufeff" + russian,
         "utf-16be": french,
     }
     contents = {f"{name}.csv": text.encode(name) for name, text in texts.items()}
     # The sample ends within a character, and what follows it is not looked at.
     contents["cut.csv"] = ("a" + "é" * 60).encode() + b"\xff"
     guesses = detect_file_encoding(spark, write_files(tmp_path, {**contents, "none.csv": b""}), 100)
-    expected = [(f"{name}.csv", name) for name in texts] + [("cut.csv", "utf-8"), ("none.csv", None)]
+    expected = [("cut.csv", "utf-8"), ("none.csv", None), *((f"{n}.csv", n) for n in texts)]
     assert_same_rows(rows_of(guesses, "file_path", "encoding"), expected)
     assert all(0 < row.confidence <= 1 for row in guesses.collect() if row.encoding)

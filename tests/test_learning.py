@@ -63,7 +63,8 @@ def test_segments_are_close_to_the_best_clustering(spark, source):
         means = np.array([points[segments == number].mean(axis=0) for number in range(5)])
         distances = ((points[:, None] - means) ** 2).sum(axis=2)
         assert (distances.argmin(axis=1) == segments).mean() >= 0.95
-        assert distances[np.arange(len(rows)), segments].sum() <= 1.2 * least_squared_distance(points, 5)
+        cost = distances[np.arange(len(rows)), segments].sum()
+        assert cost <= 1.2 * least_squared_distance(points, 5)
 
 
 def test_repeat_purchases_are_predicted_better_than_by_a_constant(spark, source):
@@ -85,7 +86,7 @@ def test_repeat_purchases_are_predicted_better_than_by_a_constant(spark, source)
 def test_the_forecast_beats_last_year(spark, source):
     rows = rows_of(sales_forecast(spark, source))
     monthly = "SELECT product_key, month_key, sum(order_quantity) FROM facts GROUP BY ALL"
-    units = Counter({(product, month): sold for product, month, sold in from_facts(source, monthly)})
+    units = Counter({row[:2]: row[2] for row in from_facts(source, monthly)})
     assert [row[:4] for row in rows] == [
         (product, month, units[product, month], units[product, month - 100])
         for product in sorted({product for product, month in units if month < 201710})
@@ -105,13 +106,16 @@ def test_the_total_follows_season_and_growth_or_else_the_recent_level():
 
 
 def test_offers_are_new_complete_and_better_than_best_sellers(spark, source):
-    purchases = "SELECT DISTINCT customer_key, product_key, order_day < DATE '2017-07-01' FROM facts"
+    purchases = "SELECT DISTINCT customer_key, product_key, order_date < '2017-07-01' FROM facts"
     owned, later = defaultdict(set), set()
     for customer, product, is_past in from_facts(source, purchases):
-        owned[customer].add(product) if is_past else later.add((customer, product))
+        if is_past:
+            owned[customer].add(product)
+        else:
+            later.add((customer, product))
     buyers = Counter(product for products in owned.values() for product in products)
-    offers = defaultdict(list)
-    for customer, position, product, bought_later in rows_of(product_recommendations(spark, source)):
+    offers, rows = defaultdict(list), rows_of(product_recommendations(spark, source))
+    for customer, position, product, bought_later in rows:
         offers[customer].append(product)
         assert position == len(offers[customer]) and bought_later == ((customer, product) in later)
     assert offers.keys() <= owned.keys()

@@ -49,7 +49,8 @@ def test_a_join_is_measured_when_its_estimate_is_too_high(spark, configure):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_gives_the_rows_of_a_plain_one(spark, skewed, no_broadcasts, how):
     rows = skewed.withColumn("key", F.when(F.col("id") % 3 > 0, F.col("key")))
-    lookup = spark.createDataFrame([(0, "a"), (0, "b"), (1, "c"), (None, "d")], "key long, v string")
+    members = [(0, "a"), (0, "b"), (1, "c"), (None, "d")]
+    lookup = spark.createDataFrame(members, "key long, name string")
     assert rows_of(lookup_join(rows, lookup, "key", how)) == rows_of(rows.join(lookup, "key", how))
 
 
@@ -126,7 +127,7 @@ def test_frequent_sets_are_exact_however_long_baskets_are_treated(spark, scratch
     baskets += [chance.sample(range(-3, 15), size) for size in (18, 14, 12, 11)] + baskets[:5]
     rows = [(f"b{number}", item) for number, items in enumerate(baskets) for item in items * 2]
     mined = Baskets(spark.createDataFrame(rows, "b string, i long"), "b", "i", scratch, long)
-    counts = Counter(s for items in baskets for n in (2, 3, 4) for s in combinations(sorted(items), n))
+    counts = Counter(s for b in baskets for n in (2, 3, 4) for s in combinations(sorted(b), n))
     assert mined.count == len(baskets)
     assert_same_rows(
         rows_of(mined.frequent_sets(min_count, 4)),

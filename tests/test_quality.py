@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-import math
 from collections import Counter, defaultdict
 from datetime import date
 from pathlib import Path
@@ -68,8 +67,7 @@ def test_neighbouring_large_keys_are_distinct(spark, tmp_path):
 def test_previews_show_real_rows(spark, source):
     def comparable(row: dict) -> str:
         present = {name: value for name, value in row.items() if value is not None}
-        is_nan = lambda value: isinstance(value, float) and math.isnan(value)
-        return json.dumps({name: "NaN" if is_nan(v) else v for name, v in present.items()})
+        return json.dumps({name: v if v == v else "NaN" for name, v in present.items()})
 
     shown = defaultdict(list)
     for table, number, first_columns, row in rows_of(table_preview(spark, source)):

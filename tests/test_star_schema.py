@@ -54,7 +54,8 @@ def test_facts_and_their_keys(spark, odd):
         assert keyed == rows_of(trace_sales_keys(spark, source))
         assert all((key is None) == (None in parts) for *parts, key in keyed)
         complete = {row for row in keyed if None not in row}
-        assert len({row[:-1] for row in complete}) == len({row[-1] for row in complete}) == len(complete)
+        assert len({row[:-1] for row in complete}) == len(complete)
+        assert len({row[-1] for row in complete}) == len(complete)
 
 
 def test_measures_by_hand(spark, tmp_path):
@@ -134,11 +135,13 @@ def test_a_full_refresh_can_be_stopped_and_run_again(spark, tmp_path, monkeypatc
     exports = {
         "a/Shop_Sales_2015.csv": header + b"2015-01-01,1,1,2,10.5,4\n2015-01-01,1,x,1,1,1\n",
         "b/Shop_Sales 2015.csv": header + b"2015-01-02,1,2,1,free,3\n2015-02-30,1,1,1,1,1\n",
-        "a/Shop_Sales_2016.csv": b"OrderDate,ProductKey,CustomerKey\n2016-01-01,1.5,1\n2016-01-01,2,1\n",
+        "a/Shop_Sales_2016.csv": (
+            b"OrderDate,ProductKey,CustomerKey\n2016-01-01,1.5,1\n2016-01-01,2,1\n"
+        ),
         "a/Shop_Customers.csv": b"CustomerKey,City\n1,\n1,\n",
         "Shop_Calendar.csv": b"CalendarDate\n2015-01-01\n2015-01-01\nsoon\n",
     }
-    places = write_files(tmp_path / "in", exports), str(tmp_path / "bronze"), str(tmp_path / "silver")
+    places = write_files(tmp_path / "in", exports), f"{tmp_path}/bronze", f"{tmp_path}/silver"
     stop_at_call(monkeypatch, refresh, "build_tables", 1)
     with pytest.raises(Stop):
         refresh.build_warehouse(spark, *places)
@@ -156,7 +159,9 @@ def test_a_full_refresh_can_be_stopped_and_run_again(spark, tmp_path, monkeypatc
     ]
 
 
-@pytest.mark.parametrize("name", ["olap_rollup", "olap_drilldown", "olap_slice", "olap_dice", "olap_pivot"])
+@pytest.mark.parametrize(
+    "name", ["olap_rollup", "olap_drilldown", "olap_slice", "olap_dice", "olap_pivot"]
+)
 def test_reports_over_stored_tables_come_in_order(spark, odd, empty, built, name):
     # The raw tables given here are empty, so every row comes from the stored models.
     rows = [tuple(row) for row in JOBS[name](spark, empty, built.address).collect()]

@@ -101,17 +101,17 @@ def test_a_managed_table_of_the_same_name_is_left_alone(spark):
 
 
 def test_a_folder_that_is_no_table_of_ours_is_left_alone(spark, tmp_path):
-    write_files(tmp_path, {"customers/contract.txt": b"keep"})
+    write_files(tmp_path, {"customers/letter.txt": b"keep"})
     with pytest.raises(ValueError):
         Database(spark, str(tmp_path)).replace("customers", spark.range(1))
-    assert (tmp_path / "customers/contract.txt").read_bytes() == b"keep"
+    assert (tmp_path / "customers/letter.txt").read_bytes() == b"keep"
 
 
 @pytest.mark.parametrize("named", [False, True])
 def test_a_view_follows_rebuilds_of_its_table(spark, database, named):
     database = Database(spark, "view_test") if named else database
     text = "it's a \\ ${x}"
-    database.replace("notes", spark.createDataFrame([(1, text), (2, "other")], "id int, note string"))
+    database.replace("notes", spark.createDataFrame([(1, text), (2, "x")], "id int, note string"))
     view = create_filtered_view(database, "picked", "notes", ["id"], {"note": text})
     assert rows_of(spark.table(view)) == [(1,)]
     database.replace("notes", spark.createDataFrame([(3, text), (4, text)], "id int, note string"))
