@@ -61,6 +61,11 @@ def month_key(key: Column) -> Column:
     return (key / 100).cast("int")
 
 
+def month_of(moment: Column | str) -> Column:
+    """The yyyyMM number of a date or a timestamp."""
+    return F.year(moment) * 100 + F.month(moment)
+
+
 def month_index(month: Column) -> Column:
     """A yyyyMM number as a count of months, so that months can be subtracted."""
     return (month / 100).cast("int") * 12 + month % 100 - 1

@@ -1,4 +1,9 @@
-"""Append-only tables that hold each feed message once."""
+"""Append-only tables that hold each feed message once.
+
+Such a table is its own memory of what was seen, so a redelivery is caught however late it comes,
+and an append that was stopped halfway is completed. A redelivery repeats `received_at`, which the
+table is partitioned and sorted by, so a lookup reads only the days around the new messages.
+"""
 
 from __future__ import annotations
 
@@ -9,37 +14,39 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.dates import month_of
 from starloom.models.facts import rejected_lines
 from starloom.sources.database import Database
 
 RECEIVED_MONTH = "received_month"
 
 
-def append_unseen(database: Database, table: str, messages: DataFrame) -> None:
-    """Append the messages whose `feed_id` the table lacks.
-
-    The table is its own memory of what was seen, so a redelivery is caught however late it comes,
-    and an append that was stopped halfway is completed. A redelivery repeats `received_at`, which
-    the table is partitioned and sorted by, so only the ids received around then are read.
-    """
-    received = F.col("received_at")
-    dated = messages.withColumn(RECEIVED_MONTH, F.year(received) * 100 + F.month(received))
-    unique = dated.dropDuplicates(["feed_id"])
+def append_unseen(
+    database: Database, table: str, messages: DataFrame, key: Sequence[str] = ("feed_id",)
+) -> None:
+    """Append one row for each `key` that the table lacks."""
+    unique = messages.dropDuplicates(list(key)).withColumn(RECEIVED_MONTH, month_of("received_at"))
     if not database.has(table):
         database.replace(table, unique, ["received_at"], RECEIVED_MONTH)
-        return
+    elif (nearby := same_days_as(messages)) is not None:
+        seen = database.read(table).where(nearby)
+        database.append(table, unique.join(seen, list(key), "left_anti"))
 
-    def within(month: int, first: str, last: str) -> Column:
-        bounds = (F.lit(moment).cast("timestamp_ntz") for moment in (first, last))
-        return (F.col(RECEIVED_MONTH) == month) & received.between(*bounds)
 
-    spans = dated.groupBy(RECEIVED_MONTH).agg(
-        F.min(received).cast("string"), F.max(received).cast("string")
+def same_days_as(messages: DataFrame) -> Column | None:
+    """A filter on such a table for whole days that cover the messages; None if there are none."""
+    received = F.col("received_at")
+    day = received.cast("date")
+    spans = messages.groupBy(month_of(received)).agg(
+        F.min(day).cast("string"), F.date_add(F.max(day), 1).cast("string")
     )
-    near = [within(*span) for span in spans.collect()]
-    if near:
-        seen = database.read(table).where(reduce(operator.or_, near)).select("feed_id")
-        database.append(table, unique.join(seen, "feed_id", "left_anti"))
+
+    def within(month: int, start: str, end: str) -> Column:
+        since, before = (F.lit(bound).cast("timestamp_ntz") for bound in (start, end))
+        return (F.col(RECEIVED_MONTH) == month) & (received >= since) & (received < before)
+
+    months = [within(*span) for span in spans.collect()]
+    return reduce(operator.or_, months) if months else None
 
 
 def quarantine(

@@ -52,11 +52,7 @@ class OrderLines:
         They have no version, and their partitions should be ranges of days.
         """
         if not self.database.has(self.table):
-            no_version = {
-                "received_at": F.lit(None).cast("timestamp_ntz"),
-                "feed_id": F.lit(None).cast("bigint"),
-            }
-            lines = _with_month(facts.withColumns(no_version))
+            lines = _with_month(without_version(facts))
             self.database.replace(self.table, lines, FACT_ORDER, MONTH, ranged=True)
         if self.summary and not self.database.has(self.summary.table):
             rows = self.summary.summarise(self.read())
@@ -68,11 +64,9 @@ class OrderLines:
         The summary is refreshed before the lines are. If the job stops in between, the restart
         finds the same changes again, and computes the same totals from the same lines.
         """
-        winners = latest_per_key(accepted_lines(messages, MERGE_KEYS), LINE_KEY, VERSION)
         stored = self.database.resume(self.table)
         with Scratch(self.database.spark) as scratch:
-            fresh = newer_than_stored(winners, stored, LINE_KEY, VERSION)
-            changes = scratch.hold(_with_month(price_lines(fresh, keep=VERSION)))
+            changes = scratch.hold(_with_month(pending_changes(messages, stored)))
             months = self._refresh_summary(stored, changes, scratch) if self.summary else None
             keys = changes.select(*LINE_KEY)
             replace_rows(self.database, self.table, stored, keys, changes, months)
@@ -89,5 +83,18 @@ class OrderLines:
         return months
 
 
+def pending_changes(messages: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each line's winning message as a fact, unless `stored` has that version or a later one."""
+    winners = latest_per_key(accepted_lines(messages, MERGE_KEYS), LINE_KEY, VERSION)
+    return price_lines(newer_than_stored(winners, stored, LINE_KEY, VERSION), keep=VERSION)
+
+
+def without_version(facts: DataFrame) -> DataFrame:
+    """Facts that came from no message, and that any message replaces."""
+    return facts.selectExpr(
+        "*", "CAST(NULL AS timestamp_ntz) AS received_at", "CAST(NULL AS bigint) AS feed_id"
+    )
+
+
 def _with_month(lines: DataFrame) -> DataFrame:
     return lines.withColumn(MONTH, month_key(F.col("date_key")))

@@ -14,6 +14,7 @@ from starloom.gold import customers as gold_customers
 from starloom.gold import estimates, orders, periods, products
 from starloom.incremental import customers as changing_customers
 from starloom.incremental import facts as changing_facts
+from starloom.incremental import preview
 from starloom.ingest import audits, detection, load, parquet, transcode
 from starloom.ingest import traces as load_traces
 from starloom.learning import forecast, recommendations, repeat_purchase, segments
@@ -21,10 +22,10 @@ from starloom.models import jobs as models
 from starloom.models import traces as model_traces
 from starloom.olap import adhoc, navigation, reports
 from starloom.plans import build, refresh
-from starloom.quality import coverage, identity, inventory, keys, values
+from starloom.quality import coverage, freshness, identity, inventory, keys, values
 from starloom.streaming import customers as customer_stream
 from starloom.streaming import exports as export_stream
-from starloom.streaming import feed
+from starloom.streaming import feed, monitor
 
 Job = Callable[..., DataFrame]
 
@@ -88,13 +89,16 @@ SUBJECTS: Mapping[str, tuple[Job, ...]] = {
         values.check_list_prices,
         coverage.reconcile_sales,
         coverage.calendar_gaps,
+        freshness.source_freshness,
         inventory.table_row_counts,
         inventory.table_preview,
         inventory.column_profile,
         identity.customer_identity_clusters,
+        identity.customer_golden_records,
     ),
     "Incremental loads": (
         changing_facts.fact_sales_incremental,
+        preview.feed_merge_preview,
         changing_facts.fact_sales_merge,
         changing_facts.gold_incremental_refresh,
         changing_customers.dim_customer_upsert,
@@ -121,7 +125,7 @@ SUBJECTS: Mapping[str, tuple[Job, ...]] = {
         feed.stream_fact_append,
         feed.stream_fact_upsert,
         feed.stream_daily_sales,
-        feed.stream_feed_monitor,
+        monitor.stream_feed_monitor,
         customer_stream.stream_customer_history,
     ),
     "Learned models": (

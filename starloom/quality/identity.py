@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import UNKNOWN_DATE, real_date
@@ -29,7 +29,30 @@ def customer_identity_clusters(
     return warehouse.database.replace("customer_identities", clusters, [KEY])
 
 
+def customer_golden_records(
+    spark: SparkSession, source: str, database: str | None = None
+) -> DataFrame:
+    """Store `customer_golden_records`: one row per person, put together from all their keys.
+
+    Each column takes the first value that is neither null nor empty, from the highest key down, as
+    later sign-ups are the more current. Where one key's rows disagree, the greatest value wins.
+    """
+    warehouse = Warehouse(spark, source, database)
+    customers = warehouse.raw.read("customers")
+    masters = warehouse.scratch.hold(identity_clusters(customers, warehouse.scratch))
+
+    def surviving(name: str) -> Column:
+        is_filled = F.col(name).cast("string") != ""
+        return F.max(F.when(is_filled, F.struct(KEY, name)))[name].alias(name)
+
+    people = lookup_join(customers, masters, KEY).groupBy("master_key", "cluster_size").agg(
+        *[surviving(name) for name in customers.columns if name != KEY]
+    )
+    return warehouse.database.replace("customer_golden_records", people)
+
+
 def identity_clusters(customers: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each distinct customer key with its `master_key` and `cluster_size`."""
     keyed = require_keys(customers, [KEY])
     roots = connected_components(_links(keyed), scratch).toDF(KEY, "master_key")
     sizes = roots.groupBy("master_key").agg((F.count("*") + 1).alias("cluster_size"))

@@ -1,6 +1,6 @@
 """Structured Streaming jobs over files that arrive in a folder.
 
 Each job keeps its progress beside its tables, and every batch can be applied twice. So a restart
-loses and doubles nothing, and no result depends on arrival order or batching. No job has a
-watermark: no row is too late.
+loses and doubles nothing, and no result depends on arrival order or batching. What was seen is
+remembered in tables rather than in streaming state, so no watermark is needed: no row is too late.
 """

@@ -8,12 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.concurrency import run_all
-from starloom.functions.dates import real_date
-from starloom.incremental.merge import partitions_of, replace_rows
 from starloom.incremental.message_log import append_unseen, quarantine
 from starloom.incremental.order_lines import MERGE_KEYS, MONTH, VERSION, OrderLines, Summary
-from starloom.models.facts import REQUIRED_KEYS, accepted_lines, is_fact, price_lines
-from starloom.operators.joins import fits_in_broadcast, lookup_join
+from starloom.models.facts import REQUIRED_KEYS, accepted_lines, price_lines
+from starloom.operators.joins import lookup_join
 from starloom.sources.schemas import LINE_KEY
 from starloom.streaming.runner import Pace, run_stream
 from starloom.warehouse import Warehouse
@@ -21,9 +19,6 @@ from starloom.warehouse import Warehouse
 FEED = "sales_feed"
 CATEGORY = "product_category_name"
 
-# A line is late if it is received more than this many days after its order day.
-LATE_AFTER_DAYS = 3
-
 _LINE_COLUMNS = ("product_key", "customer_key", "territory_key", "order_quantity", "sales_amount")
 
 
@@ -101,56 +96,3 @@ def _follow_feed(warehouse: Warehouse, lines: OrderLines, pace: Pace) -> None:
 
     lines.start_from(price_lines(warehouse.raw.empty(FEED)))
     run_stream(warehouse.raw.stream(FEED, pace.max_files), lines.database, lines.table, apply, pace)
-
-
-def stream_feed_monitor(
-    spark: SparkSession, source: str, database: str | None = None, pace: Pace = Pace()
-) -> DataFrame:
-    """Count per hour of receipt what the feed delivers and what is wrong with it.
-
-    `delivered_rows` includes redeliveries. `messages`, `rejected`, `unknown_products` and
-    `late_messages` count each message once. The counts are kept in `feed_monitor`.
-    """
-    warehouse = Warehouse(spark, source, database)
-    stored, table = warehouse.database, "feed_monitor"
-    products = warehouse.raw.read("products")
-
-    def apply(counts: DataFrame, _: int) -> None:
-        # These are the hours' whole counts so far, so storing them twice does no harm.
-        hours, months = counts.select("hour_start"), partitions_of(counts, MONTH)
-        replace_rows(stored, table, stored.resume(table), hours, counts, months)
-
-    if not stored.has(table):
-        stored.replace(table, hourly_counts(warehouse.raw.empty(FEED), products), partition=MONTH)
-    counts = hourly_counts(warehouse.raw.stream(FEED, pace.max_files), products)
-    run_stream(counts, stored, table, apply, pace, mode="update")
-    return stored.read(table).drop(MONTH)
-
-
-def hourly_counts(feed: DataFrame, products: DataFrame) -> DataFrame:
-    """The monitor's counts, for a stream or a batch. As a stream its state is ids and counts."""
-    received = F.col("received_at")
-    day = received.cast("date")
-    known = products.select("product_key", F.lit(True).alias("is_known")).distinct()
-    known = F.broadcast(known) if fits_in_broadcast(known) else known
-    # Built from its parts: truncating a timestamp would take it through the session's time zone.
-    hour_start = day.cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.hour(received))
-    rows = feed.withColumn("hour_start", hour_start)
-    findings = {
-        "messages": F.lit(True),
-        "rejected": ~is_fact(),
-        "unknown_products": F.isnotnull("product_key") & F.isnull("is_known"),
-        "late_messages": F.date_diff(day, real_date(F.col("order_date"))) > LATE_AFTER_DAYS,
-    }
-    messages = (
-        rows.join(known, "product_key", "left")
-        .select("feed_id", "hour_start", *[found.alias(name) for name, found in findings.items()])
-        .dropDuplicates(["feed_id"])
-    )
-    deliveries = rows.select("hour_start", F.lit(True).alias("delivered_rows"))
-    counts = (
-        deliveries.unionByName(messages, allowMissingColumns=True)
-        .groupBy("hour_start")
-        .agg(*[F.count_if(name).alias(name) for name in ("delivered_rows", *findings)])
-    )
-    return counts.withColumn(MONTH, F.year("hour_start") * 100 + F.month("hour_start"))

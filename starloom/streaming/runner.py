@@ -29,7 +29,6 @@ def run_stream(
     name: str,
     apply: Callable[[DataFrame, int], None],
     pace: Pace,
-    mode: str = "append",
 ) -> None:
     """Hand each batch and its number to `apply`, which sees it again if it did not finish."""
 
@@ -43,7 +42,6 @@ def run_stream(
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     query = (
         stream.writeStream.foreachBatch(apply_once_read)
-        .outputMode(mode)
         .option("checkpointLocation", database.folder / f"_progress/{name}")
         .trigger(**trigger)
         .start()

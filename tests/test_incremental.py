@@ -12,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 from starloom.definitions import definition
 from starloom.incremental import customers, facts
 from starloom.incremental.history import CustomerHistory, versions_of
+from starloom.incremental.preview import feed_merge_preview
 from starloom.ingest.load import SALES_EXPORTS
 from starloom.jobs import JOBS
 from starloom.sources import schemas
@@ -42,6 +43,7 @@ FOLLOWERS = [
     ("stream_fact_append", "sales_feed", "append"),
     ("stream_fact_upsert", "sales_feed", "_note_pending"),
     ("stream_daily_sales", "sales_feed", "rewrite_partitions"),
+    ("stream_feed_monitor", "sales_feed", "append"),
     ("stream_feed_monitor", "sales_feed", "_note_pending"),
     ("stream_customer_history", "customer_updates", "rewrite_partitions"),
 ]
@@ -84,6 +86,8 @@ def test_a_moved_line_leaves_nothing_behind_and_other_months_alone(spark, tmp_pa
         *[line(feed_id=2, received_at=now, order_line_item=None)] * 2,
     ]
     write_raw(tmp_path / "raw", sales_2017=lines, sales_feed=feed)
+    planned = rows_of(feed_merge_preview(spark, source, database.address))
+    assert planned == [(201701, 0, 2, -20), (201702, 1, 0, 30)] and all_files(database) == before
     # The summary exists, so the plain merge keeps it in step as well.
     merged = facts.fact_sales_merge(spark, source, database.address)
     assert rows_of(merged, "order_number", "date_key", "feed_id") == [

@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from starloom.quality.checks import declare, run_checks
-from starloom.quality.identity import customer_identity_clusters
+from starloom.quality.identity import customer_golden_records, customer_identity_clusters
 from starloom.quality.inventory import column_profile, table_preview, table_row_counts
 from starloom.sources.schemas import RAW_TABLES
 from tests.support import assert_same_rows, rows_of, sample_data, write_raw
@@ -88,7 +88,7 @@ def test_undeclared_tables_are_listed_on_request(spark, database):
     assert rows_of(everything) == [("calendar", 3), ("returns", 2)]
 
 
-def test_identity_clusters(spark, source):
+def clusters_of(source: str) -> dict[int, set[int]]:
     def folded(text: str | None) -> bytes:
         return (text or "").strip(" ").encode().lower()
 
@@ -110,10 +110,29 @@ def test_identity_clusters(spark, source):
     for keys in holders.values():
         merged = set().union(*(clusters[key] for key in keys))
         clusters.update(dict.fromkeys(merged, merged))
-    expected = [(key, min(cluster), len(cluster)) for key, cluster in clusters.items()]
+    return clusters
+
+
+def test_identity_clusters(spark, source):
+    expected = [(key, min(cluster), len(cluster)) for key, cluster in clusters_of(source).items()]
     assert_same_rows(rows_of(customer_identity_clusters(spark, source)), expected)
 
 
+def test_golden_records_take_the_latest_filled_values(spark, source):
+    clusters, people = clusters_of(source), defaultdict(list)
+    for row in table_rows(source, "customers"):
+        if cluster := clusters.get(row["customer_key"]):
+            people[min(cluster), len(cluster)].append(row)
+
+    def surviving(rows: list[dict], name: str):
+        filled = [(row["customer_key"], row[name]) for row in rows if row[name] not in (None, "")]
+        return max(filled)[1] if filled else None
+
+    columns = list(RAW_TABLES["customers"])[1:]
+    expected = [(*who, *(surviving(rows, c) for c in columns)) for who, rows in people.items()]
+    assert_same_rows(rows_of(customer_golden_records(spark, source)), expected)
+
+
 def test_names_that_run_together_are_different_people(spark, tmp_path):
     names = [("Ann", "Aroy"), ("Anna", "Roy"), (" ANNA", "roy ")]
     people = [
