@@ -66,6 +66,7 @@ def quantile_scores(
         return F.call_function("div", scores * worse, F.lit(max(size, 1)))
 
     steps = (steps_at(up_to) - steps_at(up_to - F.col("count"))).alias("steps")
+    # A merit's steps add up to `scores`, so there are no more rows than that for each.
     cuts = counted.select("merit", "value", steps).where(F.col("steps") > 0).collect()
 
     def score(name: str) -> Column:

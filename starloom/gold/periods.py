@@ -20,7 +20,7 @@ def gold_daily_sales(spark: SparkSession, source: str, database: str | None = No
     warehouse = Warehouse(spark, source, database)
     calendar = warehouse.model("dim_date").select("date_key", "year")
     sold = warehouse.star().summarise([CATEGORY, "year", "date_key"], {"day_sales": "sales_amount"})
-    # Each category is spread over the calendar's years, and through them over its days.
+    # Each category is spread over the calendar's years (9999 at most), and so over its days.
     years = F.lit([row.year for row in calendar.select("year").distinct().collect()])
     sold = warehouse.scratch.hold(sold)
     grid = (

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -17,8 +18,12 @@ from starloom.operators.joins import lookup_join
 from starloom.sources.schemas import Columns, camel_case
 from starloom.sources.scratch import Scratch
 
+log = logging.getLogger(__name__)
+
 LOADED, SKIPPED, FAILED = "loaded", "skipped", "failed"
 
+_LOGGED_FAILURES = 20
+
 Reader = Callable[[Column], Column]
 
 
@@ -64,6 +69,12 @@ class Exports:
         files = scratch.hold(_describe_files(folder.listing(tables), scanned, stored))
         return cls(files, stored.where("NOT is_header").drop("is_header"))
 
+    def warn_of_failures(self) -> None:
+        """Log the first few failed files, for loads that return no report on files."""
+        failed = self.files.where(F.col("status") == FAILED).select("file_path", "problem")
+        for file in failed.take(_LOGGED_FAILURES):
+            log.warning("%s gives no rows: %s", *file)
+
     def loaded_files(self) -> DataFrame:
         return self.files.where(F.col("status") == LOADED)
 

@@ -11,7 +11,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.concurrency import attempt_all, first_line
+from starloom.concurrency import attempt_all, first_line, run_all
 from starloom.ingest.exports import FAILED, LOADED, SKIPPED, Exports
 from starloom.ingest.inference import column_evidence, column_type
 from starloom.ingest.lines import CsvFolder
@@ -72,9 +72,13 @@ def load_declared(
     """Store the records of these tables' files as `target`, and verify its row count."""
     with Scratch(folder.spark) as scratch:
         exports = Exports.read(folder, scratch, tables)
-        stored = database.replace(target, exports.declared_rows(columns))
-        expected = exports.loaded_files().agg(F.sum("kept_rows")).first()[0] or 0
-    _verify(target, stored.count(), expected)
+        stored, expected, _ = run_all(
+            folder.spark,
+            partial(database.replace, target, exports.declared_rows(columns)),
+            exports.loaded_files().agg(F.sum("kept_rows")).first,
+            exports.warn_of_failures,
+        )
+    _verify(target, stored.count(), expected[0] or 0)
     return stored
 
 
@@ -83,7 +87,7 @@ def load_folder(folder: CsvFolder, database: Database) -> DataFrame:
     spark = folder.spark
     with Scratch(spark) as scratch:
         exports = Exports.read(folder, scratch)
-        # Names that differ only in case are one table to Spark, so their files are united.
+        # One row per column comes here. Names that differ only in case are one table to Spark.
         tables = defaultdict(list)
         for column in column_evidence(exports).collect():
             tables[identifier(column.table_name)].append(column)

@@ -43,6 +43,7 @@ def running_totals(
     sliced = cut_into_slices(rows, order, scratch)
     sums = [F.sum(amount).alias(name) for name, amount in amounts.items()]
     subtotals = sliced.groupBy(SLICE).agg(*sums)
+    # One row per slice, and there are no more slices than shuffle partitions.
     by_slice = {row[SLICE]: row for row in subtotals.collect()}
     numbers = range(max(by_slice, default=0) + 1)
     so_far = (

@@ -199,7 +199,11 @@ class Database:
         layout = self.layout(table)
         self._finish_pending(table, layout)
         staged = OwnFolder(self.spark, self.folder / "_staged")
-        layout.writer(rows).mode("append").parquet(staged.path)
+        try:
+            layout.writer(rows).mode("append").parquet(staged.path)
+        except BaseException:
+            staged.remove()
+            raise
         self._note_pending(table, {"staged": staged.path, "partitions": sorted(values)})
         self._finish_pending(table, layout)
         staged.remove()

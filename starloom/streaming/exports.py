@@ -40,7 +40,8 @@ def stream_csv_ingest(
     """
     stored = Database.open(spark, database)
     columns = {"file_path": "string", **SALES, BATCH: "bigint"}
-    for table in SALES_EXPORTS:
+
+    def create(table: str) -> None:
         if not stored.has(table):
             stored.replace(table, empty_table(spark, columns), partition=BATCH)
         elif stored.layout(table).partition != BATCH:
@@ -57,14 +58,15 @@ def stream_csv_ingest(
             return
         with Scratch(spark) as scratch:
             exports = Exports.read(CsvFolder(spark, folder, prefix, paths, tolerant=False), scratch)
-            run_all(spark, *[partial(append, exports, table, number) for table in SALES_EXPORTS])
+            appends = [partial(append, exports, table, number) for table in SALES_EXPORTS]
+            run_all(spark, *appends, exports.warn_of_failures)
 
-    watched = Folder(spark, folder)
+    run_all(spark, *[partial(create, table) for table in SALES_EXPORTS])
     files = (
         spark.readStream.format("binaryFile")
         .schema(_FILE_SCHEMA)
         .options(**CSV_FILES, maxFilesPerTrigger=pace.max_files, maxFileAge=ANY_FILE_AGE)
-        .load(literal_path(watched.path))
+        .load(literal_path(Folder(spark, folder).path))
     )
     sales_files = files.where(table_name(F.col("path"), prefix).isin(*SALES_EXPORTS)).select("path")
     run_stream(sales_files, stored, "sales_exports", apply, pace)

@@ -104,7 +104,7 @@ class Warehouse:
         return Scratch(self.spark)
 
     def derive(self, name: str, **options) -> DataFrame:
-        """The model as the raw tables give it now."""
+        """The model as the raw tables give it now; `options` go to the function that derives it."""
         model = MODELS[name]
         return model.derive(*map(self.raw.read, model.sources), run_time=self.run_time, **options)
 
