@@ -6,6 +6,7 @@ import re
 from datetime import date, datetime
 from decimal import Decimal
 from importlib.resources import files
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -58,6 +59,16 @@ def test_facts_and_their_keys(spark, odd):
         assert len({row[-1] for row in complete}) == len(complete)
 
 
+@pytest.mark.parametrize("name", MODELS)
+def test_models_are_stored_in_key_order_across_files(spark, database, many_partitions, name):
+    Warehouse(spark, sample_data("sf0.01"), database.address).store(name)
+    folder = Path(database.location(name).removeprefix("file:"))
+    parts = [pq.read_table(file) for file in sorted(folder.glob("*.parquet"))]
+    order = MODELS[name].order_by
+    stored = [tuple(row.values()) for part in parts for row in part.select(order).to_pylist()]
+    assert len(parts) > 1 and stored == rows_of(database.read(name), *order)
+
+
 def test_measures_by_hand(spark, tmp_path):
     lines = [
         line(order_line_item=1, order_quantity=2, discount_amount=1.0),
