@@ -11,6 +11,7 @@ from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.incremental.compaction import compact
 from starloom.jobs import JOBS, SUBJECTS, Job
 from starloom.models.facts import UnreadableDateError
 from starloom.plans.build import BuildError
@@ -44,8 +45,11 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         return 0
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     log.setLevel(logging.INFO)
-    master, shown, output = (options.pop(name) for name in ("master", "show", "output"))
+    master, shown, output = (options.pop(name, None) for name in ("master", "show", "output"))
     spark = spark or build_session(master)
+    if command == "compact":
+        compact_database(spark, **options)
+        return 0
     try:
         result = run_sql(spark, **options) if command == "sql" else run_job(spark, command, options)
     except (BuildError, SourceError, UnreadableDateError) as error:
@@ -76,6 +80,12 @@ def run_sql(spark: SparkSession, database: str, statement: str) -> DataFrame:
     return spark.sql(statement)
 
 
+def compact_database(spark: SparkSession, database: str, **options) -> None:
+    stored = Database(spark, database)
+    for table in stored.tables():
+        log.info("%s: %d partitions compacted", table, len(compact(stored, table, **options)))
+
+
 def describe_jobs() -> str:
     lines = []
     for subject, jobs in SUBJECTS.items():
@@ -84,8 +94,9 @@ def describe_jobs() -> str:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    common = argparse.ArgumentParser(add_help=False)
-    common.add_argument("--master", help="Spark master, unless spark-submit sets it")
+    session = argparse.ArgumentParser(add_help=False)
+    session.add_argument("--master", help="Spark master, unless spark-submit sets it")
+    common = argparse.ArgumentParser(add_help=False, parents=[session])
     common.add_argument("--show", type=int, default=20, metavar="N", help="rows to print")
     common.add_argument("--output", metavar="PATH", help="a new folder for the result as Parquet")
 
@@ -95,6 +106,11 @@ def build_parser() -> argparse.ArgumentParser:
     sql = commands.add_parser("sql", parents=[common], help="query a database with Spark SQL")
     sql.add_argument("database")
     sql.add_argument("statement")
+    tidy = commands.add_parser("compact", parents=[session], help="merge a database's small files")
+    tidy.add_argument("database")
+    tidy.add_argument(
+        "--small-files", type=int, default=argparse.SUPPRESS, help="most to leave in a partition"
+    )
     for name, job in JOBS.items():
         command = commands.add_parser(
             name,

@@ -8,6 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from starloom.cli import main
+from starloom.incremental.compaction import compact
 from starloom.sources.database import Database, Layout, identifier
 from starloom.sources.raw import RawTables, SourceError
 from starloom.sources.scratch import Scratch, shared_folder
@@ -78,6 +80,25 @@ def test_what_a_killed_append_left_behind_is_not_committed_later(spark, database
     assert database.read("numbers").where("id = 20").count() == 1
 
 
+def test_compaction_rewrites_only_crowded_partitions(spark, database, numbers):
+    for number in (10, 13):
+        database.append("numbers", spark.range(number, number + 1).withColumn("part", F.lit(1)))
+    rows, before = rows_of(database.read("numbers")), files_of(database.location("numbers"))
+    assert main(["compact", database.address, "--small-files", "2"], spark) == 0
+    after = files_of(database.location("numbers"))
+    assert rows_of(database.read("numbers")) == rows and len(after) == 3
+    assert before & after == {name for name in before if not name.startswith("part=1")}
+
+
+def test_an_append_after_a_stopped_compaction_is_kept(spark, database, numbers, monkeypatch):
+    stop_at_call(monkeypatch, Database, "_note_pending", 1, after=True)
+    with pytest.raises(Stop):
+        compact(database, "numbers", small_files=0)
+    offered = spark.range(8, 11).withColumn("part", F.lit(1))
+    database.append("numbers", offered.join(database.read("numbers"), "id", "left_anti"))
+    assert rows_of(database.resume("numbers"), "id") == [(n,) for n in range(11)]
+
+
 def test_a_partition_value_cannot_lead_out_of_the_table(spark, database, numbers):
     with pytest.raises(ValueError):
         database.replace_partition("numbers", "1/../..", spark.range(1))
