@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.llm.arrays import as_binary, offsets_of, owners, ranges
+from starloom.llm.arrays import as_binary, offsets_of, owners, portions, ranges
 from starloom.llm.rows import unwrapped, wrapped
 from starloom.llm.sharing import share
 from starloom.llm.tokens import TOKEN, Encoder
@@ -26,6 +26,8 @@ from starloom.sources.scratch import Scratch
 
 # Larger portions repeat more of their words.
 _PORTION_BYTES = 4 << 20
+# Batches of this many tokens fit the buffers that the JVM reuses.
+_BATCH_TOKENS = 1 << 17
 _PARTS_PER_PARTITION = 4
 
 
@@ -69,7 +71,7 @@ def tokenize_pieces(
                 document, piece = owners(offsets_of(counts)), ranges(0, counts)
                 end = (sizes - (counts - 1) * capacity)[document] + piece * capacity
                 length = np.minimum(end, capacity)
-                yield pa.record_batch(
+                pieces = pa.record_batch(
                     {
                         "doc_id": batch["doc_id"][portion].take(document),
                         "piece": piece.astype(np.int32),
@@ -78,8 +80,9 @@ def tokenize_pieces(
                         "ids": as_binary(ids, TOKEN.itemsize * offsets_of(length)).cast("binary"),
                     }
                 )
+                yield from (pieces[some] for some in portions(offsets_of(length), _BATCH_TOKENS))
 
-    texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
     return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
 
 

@@ -38,6 +38,36 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+class _Shelf:
+    """A binary column that grows in place, so that adding to it does not copy what is there."""
+
+    def __init__(self):
+        self._data, self._offsets, self.count = np.empty(0, np.uint8), np.zeros(1, np.int64), 0
+
+    @property
+    def values(self) -> pa.Array:
+        return as_binary(self._data, self._offsets[: self.count + 1])
+
+    @property
+    def nbytes(self) -> int:
+        return self._offsets[self.count] + self._offsets.itemsize * self.count
+
+    def extend(self, values: pa.Array) -> None:
+        data, offsets = bytes_of(values)
+        used = self._offsets[self.count]
+        self._data = _written(self._data, used, data)
+        self._offsets = _written(self._offsets, self.count, offsets + used)
+        self.count += len(values)
+
+
+def _written(buffer: np.ndarray, at: int, values: np.ndarray) -> np.ndarray:
+    """The buffer, or a larger copy of it, with `values` from `at` on."""
+    if len(buffer) < at + len(values):
+        buffer = np.concatenate([buffer[:at], np.empty(at + len(values), buffer.dtype)])
+    buffer[at : at + len(values)] = values
+    return buffer
+
+
 class Encoder:
     """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`, only faster.
 
@@ -53,10 +83,11 @@ class Encoder:
         self._by_word = _is_plain_byte_level(definition)
         special = "".join(token["content"] for token in definition.get("added_tokens", []))
         self._is_mark = _flags(set(string.punctuation) - set(special))
-        self._words = self._ids = pa.array([], pa.large_binary())
+        self._words, self._ids = _Shelf(), _Shelf()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and their offsets. A null text has none."""
+        texts = _valid(texts)
         if not self._by_word:
             each = [self._ids_of(text or "") for text in texts.to_pylist()]
             return np.fromiter(chain(*each), TOKEN), offsets_of([len(ids) for ids in each])
@@ -77,18 +108,18 @@ class Encoder:
         """The ids of each of some distinct words, as bytes. New words are remembered."""
         while self._words.nbytes + self._ids.nbytes > _CACHE_BYTES:
             # Common words come up early, so the older half is the one to keep.
-            half = len(self._words) // 2
-            self._words, self._ids = self._words[:half], self._ids[:half]
+            self._words.count = self._ids.count = self._words.count // 2
         # Hashing the few words asked for is cheaper than hashing all that are remembered.
-        asked = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        asked = pc.index_in(self._words.values, words).fill_null(-1).to_numpy()
         places = np.full(len(words), -1)
         places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
         is_new = places < 0
-        places[is_new] = len(self._words) + np.arange(is_new.sum())
+        places[is_new] = self._words.count + np.arange(is_new.sum())
         new = words.filter(is_new)
-        self._words = pa.concat_arrays([self._words, new])
-        self._ids = pa.concat_arrays([self._ids, self._encode_words(new)])
-        return self._ids.take(places)
+        encoded = self._encode_words(new)
+        self._words.extend(new)
+        self._ids.extend(encoded)
+        return self._ids.values.take(places)
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """Many words go into one call, and the bytes that tokens stand for show where each ends."""
@@ -122,6 +153,16 @@ class Encoder:
         return tokenizer
 
 
+def _valid(texts: pa.Array) -> pa.Array:
+    """The texts with U+FFFD for bytes that are not UTF-8, which Spark's strings may hold."""
+    try:
+        texts.validate(full=True)
+    except pa.ArrowInvalid:
+        raw = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
+        return pa.array([text.decode(errors="replace") for text in raw], pa.large_string())
+    return texts
+
+
 def _is_plain_byte_level(definition: dict) -> bool:
     """Whether the tokenizer splits before white space, and its tokens spell out every byte."""
     splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
