@@ -12,6 +12,7 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.incremental.compaction import compact
+from starloom.ingest.load import LoadError
 from starloom.jobs import JOBS, SUBJECTS, Job
 from starloom.models.facts import UnreadableDateError
 from starloom.plans.build import BuildError
@@ -31,6 +32,7 @@ _OPTIONS = {
     "date": {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     "datetime": {"type": datetime.fromisoformat, "metavar": "TIME"},
     "Sequence[str]": {"nargs": "+"},
+    "Sequence[date]": {"nargs": "+", "type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     "Sequence[int]": {"nargs": "+", "type": int},
 }
 _AS_JSON = {"type": json.loads, "metavar": "JSON"}
@@ -52,7 +54,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         return 0
     try:
         result = run_sql(spark, **options) if command == "sql" else run_job(spark, command, options)
-    except (BuildError, SourceError, UnreadableDateError) as error:
+    except (BuildError, LoadError, SourceError, UnreadableDateError) as error:
         log.error("%s", error)
         return 1
     if output:
@@ -67,6 +69,8 @@ def run_job(spark: SparkSession, name: str, options: dict) -> DataFrame:
     parameters = inspect.signature(job).parameters
     if "run_time" in parameters:
         options.setdefault("run_time", datetime.now(timezone.utc))
+    if "require_written" in parameters:
+        options.setdefault("require_written", True)
     if "pace" in parameters:
         options["pace"] = Pace(**{key: options.pop(key) for key in vars(Pace()) if key in options})
     return job(spark, **options)
@@ -83,7 +87,8 @@ def run_sql(spark: SparkSession, database: str, statement: str) -> DataFrame:
 def compact_database(spark: SparkSession, database: str, **options) -> None:
     stored = Database(spark, database)
     for table in stored.tables():
-        log.info("%s: %d partitions compacted", table, len(compact(stored, table, **options)))
+        partitions, batches = len(compact(stored, table, **options)), stored.combine_changes(table)
+        log.info("%s: %d partitions and %d batches of changes compacted", table, partitions, batches)
 
 
 def describe_jobs() -> str:
@@ -132,7 +137,7 @@ def _add_parameters(command: argparse.ArgumentParser, job: Job) -> None:
             command.add_argument("--every", help="keep running at this interval, as '5 minutes'")
             command.add_argument("--max-files", type=int, help="most files in one batch")
             continue
-        default = "now" if parameter.name == "run_time" else parameter.default
+        default = {"run_time": "now", "require_written": True}.get(parameter.name, parameter.default)
         reading = _OPTIONS.get(parameter.annotation.removesuffix(" | None"), _AS_JSON)
         flag = "--" + parameter.name.replace("_", "-")
         command.add_argument(flag, help=f"default: {default}", **reading)

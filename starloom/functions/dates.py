@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from datetime import date, datetime, timezone
 
@@ -13,6 +14,18 @@ UNKNOWN_DATE = date(1900, 1, 1)
 
 _ISO_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
+# The parts of a date form, and the text that each stands for.
+_FORM_PARTS = {
+    "yyyy": "([0-9]{4})",
+    "MM": "([0-9]{2})",
+    "M": "([0-9]{1,2})",
+    "dd": "([0-9]{2})",
+    "d": "([0-9]{1,2})",
+    "HH": "(?:[01][0-9]|2[0-3])",
+    "mm": "[0-5][0-9]",
+    "ss": "[0-5][0-9]",
+}
+
 
 def day_literal(day: date) -> Column:
     """A date constant that does not depend on the time zone of Python or the JVM."""
@@ -33,6 +46,26 @@ def real_date(text: Column) -> Column:
     return F.when(text.rlike(_ISO_DAY), text.try_cast("date"))
 
 
+def iso_day(text: Column, forms: Sequence[str]) -> Column:
+    """The real day that the whole `text` names, as yyyy-MM-dd text; null if no form reads it.
+
+    A form is made of yyyy, MM or M, and dd or d, perhaps with HH, mm and ss for a time that is
+    ignored. All else stands for itself. Text that is yyyy-MM-dd already is always read.
+    """
+    readings = [text, *(_in_form(text, form) for form in forms)]
+    return F.coalesce(*[F.when(real_date(day).isNotNull(), day) for day in readings])
+
+
+def _in_form(text: Column, form: str) -> Column:
+    parts = re.findall(f"(?s){'|'.join(_FORM_PARTS)}|.", form)
+    fields = [part[0] for part in parts if part[0] in "yMd"]
+    if sorted(fields) != sorted("yMd") or "y" in parts:
+        raise ValueError(f"the date form {form!r} needs yyyy, a month and a day, once each")
+    pattern = rf"\A{''.join(_FORM_PARTS.get(part, re.escape(part)) for part in parts)}\z"
+    year, month, day = (F.regexp_extract(text, pattern, fields.index(f) + 1) for f in "yMd")
+    return F.concat_ws("-", year, F.lpad(month, 2, "0"), F.lpad(day, 2, "0"))
+
+
 def parse_date_or_default(
     text: Column, default: date = UNKNOWN_DATE, formats: Sequence[str] = ()
 ) -> Column:

@@ -24,8 +24,3 @@ def surrogate_key(columns: Sequence[str]) -> Column:
     collisions begin at a few billion rows: never drop rows because they share this key.
     """
     return F.when(all_present(columns), F.xxhash64(*columns).bitwiseAND(_SIGN_MASK))
-
-
-def bucket_of(key: str, buckets: int) -> Column:
-    """Which of `buckets` evenly filled buckets a key falls into."""
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")

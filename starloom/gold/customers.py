@@ -42,7 +42,7 @@ def gold_customer_rfm(
         "monetary_score": F.col("total_sales"),
     }
     scores = quantile_scores(buyers, merits, _SCORES, warehouse.scratch)
-    return warehouse.database.replace("gold_customer_rfm", buyers.withColumns(scores))
+    return warehouse.publish("gold_customer_rfm", buyers.withColumns(scores))
 
 
 def quantile_scores(
@@ -98,4 +98,4 @@ def gold_cohort_retention(
         ratio(F.col("active_customers"), F.col("cohort_size")).alias("retention"),
         "total_sales",
     )
-    return warehouse.database.replace("gold_cohort_retention", summary)
+    return warehouse.publish("gold_cohort_retention", summary)

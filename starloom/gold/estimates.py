@@ -54,15 +54,24 @@ def approx_order_value_quantiles(
     spark: SparkSession, source: str, database: str | None = None
 ) -> DataFrame:
     """The median and upper percentiles of order value per quarter; each is a real order's value."""
-    facts = require_keys(Warehouse(spark, source, database).facts(), ["order_number"])
-    orders = facts.groupBy("order_number").agg(
-        F.min("order_day").alias("day"), F.sum("sales_amount").alias("value")
-    )
-    quantiles = F.approx_percentile("value", list(_QUANTILES.values()), _RANK_ACCURACY)
-    return orders.groupBy(F.year("day").alias("year"), F.quarter("day").alias("quarter")).agg(
-        F.count("*").alias("order_count"),
-        *[quantiles[index].alias(name) for index, name in enumerate(_QUANTILES)],
+    warehouse = Warehouse(spark, source, database)
+    orders = warehouse.scratch.hold(
+        require_keys(warehouse.facts(), ["order_number"])
+        .groupBy("order_number")
+        .agg(F.min("order_day").alias("day"), F.sum("sales_amount").alias("value"))
+        .select(F.year("day").alias("year"), F.quarter("day").alias("quarter"), "value")
     )
+    # The sketch works on doubles, so its answers are traced back to the exact values.
+    rounded = F.col("value").cast("double")
+    sketched = F.approx_percentile(rounded, list(_QUANTILES.values()), _RANK_ACCURACY)
+    estimates = orders.groupBy("year", "quarter").agg(sketched.alias("estimates"))
+    exact = [
+        F.min(F.when(rounded == F.col("estimates")[index], F.col("value"))).alias(name)
+        for index, name in enumerate(_QUANTILES)
+    ]
+    # One row per quarter of the years 1 to 9999 at most.
+    with_estimates = orders.join(F.broadcast(estimates), ["year", "quarter"])
+    return with_estimates.groupBy("year", "quarter").agg(F.count("*").alias("order_count"), *exact)
 
 
 def approx_heavy_keys(

@@ -39,7 +39,7 @@ def gold_daily_sales(spark: SparkSession, source: str, database: str | None = No
     this_year = Window.partitionBy(CATEGORY, F.year("sales_date")).orderBy("sales_date")
     summary = days.withColumn("week_sales", F.sum("day_sales").over(by_day.rangeBetween(-6, 0)))
     summary = summary.withColumn("ytd_sales", F.sum("day_sales").over(this_year))
-    return warehouse.database.replace("gold_daily_sales", summary)
+    return warehouse.publish("gold_daily_sales", summary)
 
 
 def gold_monthly_growth(spark: SparkSession, source: str, database: str | None = None) -> DataFrame:
@@ -59,7 +59,7 @@ def gold_monthly_growth(spark: SparkSession, source: str, database: str | None =
         "month_growth_percent": growth_percent(sales, F.col("prior_month_sales")),
         "year_growth_percent": growth_percent(sales, F.col("prior_year_sales")),
     }
-    return warehouse.database.replace("gold_monthly_growth", compared.withColumns(growth))
+    return warehouse.publish("gold_monthly_growth", compared.withColumns(growth))
 
 
 def gold_dashboard_kpis(spark: SparkSession, source: str, database: str | None = None) -> DataFrame:
@@ -88,4 +88,4 @@ def gold_dashboard_kpis(spark: SparkSession, source: str, database: str | None =
         *("order_count", "customer_count", "new_customers"),
         ratio(F.col("net_sales"), F.col("order_count")).alias("average_order_value"),
     )
-    return warehouse.database.replace("gold_dashboard_kpis", summary)
+    return warehouse.publish("gold_dashboard_kpis", summary)

@@ -48,7 +48,7 @@ def gold_product_abc(
         F.when(revenue > 0, ratio(earned, total)).alias("cumulative_share"),
         abc_class.otherwise("C").alias("abc_class"),
     )
-    return warehouse.database.replace("gold_product_abc", summary)
+    return warehouse.publish("gold_product_abc", summary)
 
 
 def gold_product_pairs(
@@ -71,7 +71,7 @@ def gold_product_pairs(
         ratio(together, F.col("orders_a")).alias("confidence"),
         ratio(together.cast("double") * baskets.count, expected).alias("lift"),
     )
-    return warehouse.database.replace("gold_product_pairs", summary)
+    return warehouse.publish("gold_product_pairs", summary)
 
 
 def frequent_product_sets(

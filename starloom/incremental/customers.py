@@ -7,70 +7,76 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.keys import bucket_of
 from starloom.functions.text import UNKNOWN
-from starloom.incremental.history import BUCKET, BUCKETS, KEY, TRACKED, CustomerHistory
-from starloom.incremental.merge import newer_than_stored, replace_rows
+from starloom.incremental.history import KEY, TRACKED, CustomerHistory
+from starloom.incremental.merge import changed_before, newer_than_stored
 from starloom.models.dimensions import customer_dimension
 from starloom.operators.joins import as_of_join
 from starloom.operators.relational import latest_per_key, lowest_per_key, require_keys
 from starloom.operators.star import LINE_COUNT
 from starloom.sources.raw import conform
 from starloom.sources.schemas import CUSTOMERS
+from starloom.sources.scratch import Scratch
 from starloom.warehouse import YEAR_END, Warehouse
 
-CURRENT = "dim_customer_current"
+DIMENSION = "dim_customer"
 HISTORY = "dim_customer_history"
 
 # Of a customer's updates, the one that took effect last wins, and then the one that came last.
 VERSION = ("changed_at", "update_id")
 
+# Of several first rows for one customer, the least in these columns stays.
+_SHOWN = (*TRACKED, "email_address")
+
 
 def dim_customer_upsert(
-    spark: SparkSession,
-    source: str,
-    database: str | None = None,
-    run_time: datetime = YEAR_END,
-    buckets: int = BUCKETS,
+    spark: SparkSession, source: str, database: str | None = None, run_time: datetime = YEAR_END
 ) -> DataFrame:
-    """Keep one current row per customer in `dim_customer_current`, overwriting old values.
+    """Keep one current row per customer in the stored `dim_customer`, overwriting old values.
 
-    The table has all columns of the customer dimension; the result shows those that change most.
+    The result shows the columns that change most, and the update that they come from.
     """
     warehouse = Warehouse(spark, source, database, run_time)
-    stored, bucket = warehouse.database, {BUCKET: bucket_of(KEY, buckets)}
-    shown = [*TRACKED, "email_address"]
-    if not stored.has(CURRENT):
-        customers = require_keys(warehouse.derive("dim_customer"), [KEY])
-        no_version = {
-            "changed_at": F.lit(None).cast("timestamp_ntz"),
-            "update_id": F.lit(None).cast("bigint"),
-        }
-        initial = lowest_per_key(customers, [KEY], shown).withColumns({**no_version, **bucket})
-        stored.replace(CURRENT, initial, [KEY], BUCKET)
-
-    updates = require_keys(warehouse.raw.read("customer_updates"), [KEY])
-    current = stored.resume(CURRENT)
-    fresh = newer_than_stored(latest_per_key(updates, [KEY], VERSION), current, [KEY], VERSION)
-    changes = customer_dimension(fresh, run_time, keep=VERSION).withColumns(bucket)
-    changes = warehouse.scratch.hold(changes)
-    replace_rows(stored, CURRENT, current, changes.select(KEY), changes)
-    return stored.read(CURRENT).select(KEY, *shown, *VERSION)
-
-
-def dim_customer_scd2(
-    spark: SparkSession, source: str, database: str | None = None, buckets: int = BUCKETS
-) -> DataFrame:
+    upsert_customers(warehouse, warehouse.raw.read("customer_updates"))
+    current = warehouse.database.read(DIMENSION, extras=True)
+    return require_keys(current, [KEY]).select(KEY, *_SHOWN, *VERSION)
+
+
+def upsert_customers(warehouse: Warehouse, updates: DataFrame) -> None:
+    """Write a row for each customer whom the updates change. Applying them again writes nothing.
+
+    The first time after a build, keys that the dimension has more than once are reduced to one row.
+    """
+    stored = warehouse.database
+    if not stored.has(DIMENSION):
+        warehouse.store(DIMENSION)
+    with Scratch(warehouse.spark) as scratch:
+        winners = scratch.hold(latest_per_key(require_keys(updates, [KEY]), [KEY], VERSION))
+        earlier = changed_before(stored, DIMENSION, winners.select(KEY))
+        if earlier is not None:
+            winners = newer_than_stored(winners, earlier, [KEY], VERSION)
+        changes = customer_dimension(winners, warehouse.run_time, keep=VERSION)
+        if earlier is None:
+            built = require_keys(stored.read(DIMENSION), [KEY])
+            repeated = built.groupBy(KEY).count().where("count > 1").join(winners, KEY, "left_anti")
+            survivors = lowest_per_key(built.join(repeated, KEY, "left_semi"), [KEY], _SHOWN)
+            changes = changes.unionByName(survivors, allowMissingColumns=True)
+        changes = scratch.hold(changes)
+        if earlier is None or not changes.isEmpty():
+            stored.upsert(DIMENSION, changes, [KEY])
+
+
+def dim_customer_scd2(spark: SparkSession, source: str, database: str | None = None) -> DataFrame:
     """Keep every version of each customer's city, marital status and occupation.
 
     Versions are stored in `dim_customer_history`, with `valid_to` exclusive. A late change splits
     the interval that it falls into.
     """
     warehouse = Warehouse(spark, source, database)
-    history = CustomerHistory(warehouse.database, HISTORY, buckets)
+    history = CustomerHistory(warehouse.database, HISTORY)
     history.start_from(warehouse.raw.read("customers"))
     history.apply(warehouse.raw.read("customer_updates"))
-    return history.read().drop("update_id", BUCKET)
+    return history.read().drop("update_id")
 
 
 def sales_as_of_customer(

@@ -1,4 +1,4 @@
-"""Jobs that bring stored facts, and a summary of them, up to date."""
+"""Jobs that bring the stored fact table, and a summary of it, up to date."""
 
 from __future__ import annotations
 
@@ -6,19 +6,18 @@ from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.concurrency import run_all
-from starloom.functions.dates import month_key
+from starloom.functions.dates import month_key, time_literal
 from starloom.incremental.message_log import quarantine
 from starloom.incremental.order_lines import MERGE_KEYS, MONTH, OrderLines, Summary
-from starloom.models.facts import FACT_COLUMNS, FACT_ORDER, sales_fact
+from starloom.incremental.replay import released_from
+from starloom.models.jobs import REJECTS, rejects_of, store_rejects
 from starloom.sources.schemas import LINE_KEY, SALES_TABLES
-from starloom.warehouse import YEAR_END, Warehouse
+from starloom.warehouse import FACTS, SOURCE, YEAR_END, Warehouse
 
-BY_SOURCE = "fact_sales_by_source"
-MERGED = "fact_sales_merged"
 MONTHLY_PRODUCTS = "gold_monthly_products"
 
 
@@ -28,66 +27,73 @@ def fact_sales_incremental(
     database: str | None = None,
     run_time: datetime = YEAR_END,
     initial: Sequence[str] = SALES_TABLES[:-1],
-    deliveries: Sequence[str] = (SALES_TABLES[-1], SALES_TABLES[-1]),
+    deliveries: Sequence[str] = SALES_TABLES[-1:],
 ) -> DataFrame:
-    """Add delivered yearly tables to `fact_sales_by_source`; return its totals by source and month.
+    """Add delivered yearly tables to the stored `fact_sales`; return its totals by source and month.
 
-    The table starts from `initial` and is partitioned by source, not by date. So late rows join
-    stored months without touching them, and a table that is delivered again, as the last one is
-    by default, replaces only its own rows.
+    If the table is not there, it starts from `initial`. It is partitioned by source, not by date.
+    So late rows join stored months without touching them, and a table that is delivered again
+    replaces only its own facts and rejects. Corrections from the feed stay in force.
     """
     warehouse = Warehouse(spark, source, database, run_time)
     stored = warehouse.database
-
-    def facts_of(*tables: str) -> DataFrame:
-        return sales_fact(warehouse.raw.sales(tables), run_time, ["source_table"], ranged=True)
-
-    if not stored.has(BY_SOURCE):
-        stored.replace(BY_SOURCE, facts_of(*initial), FACT_ORDER, "source_table", ranged=True)
+    if not stored.has(FACTS):
+        start = (warehouse.store_facts_of, partial(store_rejects, warehouse))
+        run_all(spark, *[partial(store, initial) for store in start])
     for table in deliveries:
-        stored.replace_partition(BY_SOURCE, table, facts_of(table), ranged=True)
-    month = month_key(F.col("date_key")).alias("month_key")
-    return stored.read(BY_SOURCE).groupBy("source_table", month).agg(
+        facts = warehouse.facts_of([table])
+        for released in released_from(stored, table):
+            stored.replace_partition(FACTS, released, facts.limit(0))
+        writes = [partial(stored.replace_partition, FACTS, table, facts, ranged=True)]
+        if stored.has(REJECTS):
+            rejects = rejects_of(warehouse, [table])
+            writes.append(partial(stored.replace_partition, REJECTS, table, rejects))
+        run_all(spark, *writes)
+    return stored.read(FACTS).groupBy(SOURCE, _month()).agg(
         F.count("*").alias("line_count"),
         F.sum("sales_amount").alias("total_sales"),
         F.sum("profit_amount").alias("total_profit"),
     )
 
 
-def fact_sales_merge(spark: SparkSession, source: str, database: str | None = None) -> DataFrame:
-    """Merge the feed's new and corrected lines into `fact_sales_merged`, and return its rows.
+def fact_sales_merge(
+    spark: SparkSession, source: str, database: str | None = None, run_time: datetime = YEAR_END
+) -> DataFrame:
+    """Merge the feed's new and corrected lines into the stored `fact_sales`, and return its rows.
 
-    The table starts as the facts. Messages that cannot be merged go to `feed_rejects`.
+    Messages that cannot be merged go to `feed_rejects`.
     """
-    return merge_feed(Warehouse(spark, source, database)).read().select(
+    warehouse = Warehouse(spark, source, database, run_time)
+    return merge_feed(warehouse, warehouse.raw.read("sales_feed")).read().select(
         *(*LINE_KEY, "date_key", "product_key", "customer_key", "territory_key"),
         *("order_quantity", "sales_amount", "feed_id"),
     )
 
 
 def gold_incremental_refresh(
-    spark: SparkSession, source: str, database: str | None = None
+    spark: SparkSession, source: str, database: str | None = None, run_time: datetime = YEAR_END
 ) -> DataFrame:
     """Keep `gold_monthly_products` in step with the feed, and return it.
 
-    Only the months and products that a merged message enters or leaves are summed again.
+    Only the months and products that a merged message enters or leaves get a new row.
     """
-    warehouse = Warehouse(spark, source, database)
-    merge_feed(warehouse, with_summary=True)
-    summary = warehouse.database.read(MONTHLY_PRODUCTS)
-    return summary.select(MONTH, "product_key", "line_count", "units_sold", "total_sales")
-
-
-def merge_feed(warehouse: Warehouse, with_summary: bool = False) -> OrderLines:
-    """Merge the feed into the stored lines. Once the summary exists, every merge refreshes it."""
-    database, feed = warehouse.database, warehouse.raw.read("sales_feed")
-    summary = Summary(MONTHLY_PRODUCTS, (MONTH, "product_key"), monthly_products)
-    lines = OrderLines(
-        database, MERGED, summary if with_summary or database.has(MONTHLY_PRODUCTS) else None
-    )
+    warehouse = Warehouse(spark, source, database, run_time)
+    merge_feed(warehouse, warehouse.raw.read("sales_feed"), with_summary=True)
+    return warehouse.database.read(MONTHLY_PRODUCTS)
+
+
+def merge_feed(warehouse: Warehouse, feed: DataFrame, with_summary: bool = False) -> OrderLines:
+    """Merge messages into the fact table. Once the summary exists, every merge refreshes it."""
+    database = warehouse.database
+    inputs = ("date_key", "product_key", "order_quantity", "sales_amount")
+    summary = Summary(MONTHLY_PRODUCTS, (MONTH, "product_key"), inputs, monthly_products)
+    stamps = {"load_date": time_literal(warehouse.run_time), SOURCE: F.lit("sales_feed")}
+    is_summarised = with_summary or database.has(MONTHLY_PRODUCTS)
+    lines = OrderLines(database, FACTS, summary if is_summarised else None, stamps)
 
     def merge() -> None:
-        lines.start_from(warehouse.model("fact_sales", ranged=True).select(*FACT_COLUMNS))
+        if not database.has(FACTS):
+            warehouse.store(FACTS)
         lines.merge(feed)
 
     run_all(warehouse.spark, merge, partial(quarantine, database, "feed_rejects", feed, MERGE_KEYS))
@@ -95,8 +101,12 @@ def merge_feed(warehouse: Warehouse, with_summary: bool = False) -> OrderLines:
 
 
 def monthly_products(lines: DataFrame) -> DataFrame:
-    return lines.groupBy(MONTH, "product_key").agg(
+    return lines.groupBy(_month(), "product_key").agg(
         F.count("*").alias("line_count"),
         F.sum("order_quantity").alias("units_sold"),
         F.sum("sales_amount").alias("total_sales"),
     )
+
+
+def _month() -> Column:
+    return month_key(F.col("date_key")).alias(MONTH)

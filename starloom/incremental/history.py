@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.concurrency import run_all
-from starloom.functions.keys import bucket_of
-from starloom.incremental.merge import partitions_of, replace_rows
+from starloom.incremental.merge import with_keys
 from starloom.models.dimensions import CUSTOMER_DEFAULTS
 from starloom.operators.ordering import cut_into_slices, has_hot_key, with_neighbours
 from starloom.operators.relational import (
@@ -27,10 +26,6 @@ KEY = "customer_key"
 TRACKED = ("city", "marital_status", "occupation")
 VERSION_COLUMNS = (KEY, "version_no", *TRACKED, "valid_from", "valid_to", "is_current", "update_id")
 
-# Customer tables are partitioned by a hash of the key, so that a few changes rewrite few files.
-BUCKET = "bucket"
-BUCKETS = 8
-
 # A customer with up to this many states is sorted comfortably by one task.
 ROWS_PER_TASK = 1_000_000
 
@@ -39,12 +34,12 @@ class CustomerHistory:
     """A table of versions, and beside it a log of every state that was ever reported.
 
     The log is needed because a late change can make an earlier update, which seemed to change
-    nothing, open a version. `buckets` must stay the same for the life of the tables.
+    nothing, open a version. Both are sorted by customer, and a batch of updates reads and writes
+    only the rows of its own customers.
     """
 
-    def __init__(self, database: Database, table: str, buckets: int = BUCKETS):
+    def __init__(self, database: Database, table: str):
         self.database, self.table, self.log = database, table, f"{table}_states"
-        self._bucket = bucket_of(KEY, buckets)
 
     def read(self) -> DataFrame:
         return self.database.read(self.table)
@@ -60,8 +55,8 @@ class CustomerHistory:
         versions = first.withColumns(only_version).select(*VERSION_COLUMNS)
         run_all(
             self.database.spark,
-            partial(self.database.replace, self.log, self._with_bucket(first), [KEY], BUCKET),
-            partial(self.database.replace, self.table, self._with_bucket(versions), [KEY], BUCKET),
+            partial(self.database.replace, self.log, first, [KEY]),
+            partial(self.database.replace, self.table, versions, [KEY]),
         )
 
     def apply(self, updates: DataFrame) -> None:
@@ -70,22 +65,17 @@ class CustomerHistory:
         The log is written last. Until then, a restart sees the updates as new and starts over.
         """
         states = _tracked_values(updates, "update_id", "changed_at")
-        states = self._with_bucket(states.withColumnRenamed("changed_at", "valid_from"))
-        log, stored = self.database.read(self.log), self.database.resume(self.table)
+        states = states.withColumnRenamed("changed_at", "valid_from")
         with Scratch(self.database.spark) as scratch:
-            unseen = scratch.hold(states.join(log.select("update_id"), "update_id", "left_anti"))
-            changed = scratch.hold(unseen.select(KEY, BUCKET).distinct())
-            buckets = partitions_of(changed, BUCKET)
-            if not buckets:
+            states = scratch.hold(states)
+            known = with_keys(self.database.read(self.log), states.select(KEY))
+            unseen = scratch.hold(states.join(known, [KEY, "update_id"], "left_anti"))
+            if unseen.isEmpty():
                 return
-            known = log.where(F.col(BUCKET).isin(buckets)).join(changed, KEY, "left_semi")
-            versions = self._with_bucket(versions_of(known.unionByName(unseen), scratch))
-            replace_rows(self.database, self.table, stored, changed.select(KEY), versions, buckets)
+            all_states = known.join(unseen, KEY, "left_semi").unionByName(unseen)
+            self.database.upsert(self.table, scratch.hold(versions_of(all_states, scratch)), [KEY])
             self.database.append(self.log, unseen)
 
-    def _with_bucket(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(BUCKET, self._bucket)
-
 
 def versions_of(
     states: DataFrame, scratch: Scratch, rows_per_task: int = ROWS_PER_TASK

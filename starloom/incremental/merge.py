@@ -1,4 +1,4 @@
-"""Replacing rows by key in a partitioned Parquet table."""
+"""Finding and replacing rows by key in stored tables."""
 
 from __future__ import annotations
 
@@ -7,8 +7,33 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.sources.changes import newest
 from starloom.sources.database import Database
 
+# Up to this many values are handed to the Parquet reader one by one.
+_LISTED_VALUES = 1_000
+
+
+def with_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """The stored rows that match a row of `keys`, which should be a stored result.
+
+    The table should be sorted by the first column of `keys`. Its values, or their range if they are
+    many, are pushed into the scan, which then skips the row groups that lack them.
+    """
+    first = F.col(keys.columns[0])
+    values = [row[0] for row in keys.select(first).distinct().limit(_LISTED_VALUES + 1).collect()]
+    if len(values) <= _LISTED_VALUES:
+        nearby = first.isin(values)
+    else:
+        nearby = first.between(*keys.agg(F.min(first), F.max(first)).first())
+    return stored.where(nearby).join(keys, keys.columns, "left_semi")
+
+
+def changed_before(database: Database, table: str, keys: DataFrame) -> DataFrame | None:
+    """The latest change to each of these keys that has one; None if the table has no changes."""
+    changes = database.changes(table)
+    return newest(with_keys(changes.rows(), keys), keys.columns) if changes else None
+
 
 def newer_than_stored(
     rows: DataFrame, stored: DataFrame, key: Sequence[str], version: Sequence[str]

@@ -1,17 +1,23 @@
-"""A stored table of order lines that feed messages correct, and summaries that follow it."""
+"""A stored table of order lines that feed messages correct, and summaries that follow it.
+
+A merge costs what its batch costs. Corrections are stored as changes beside the table, so the
+table itself is neither scanned nor rewritten, and a summary takes signed differences.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.dates import month_key
-from starloom.incremental.merge import newer_than_stored, partitions_of, replace_rows
-from starloom.models.facts import FACT_ORDER, REQUIRED_KEYS, accepted_lines, price_lines
-from starloom.operators.relational import latest_per_key
+from starloom.concurrency import run_all
+from starloom.incremental.merge import changed_before, newer_than_stored, with_keys
+from starloom.models.facts import REQUIRED_KEYS, accepted_lines, price_lines
+from starloom.operators.relational import latest_per_key, require_keys, union_all
+from starloom.sources.changes import DELETED
 from starloom.sources.database import Database
 from starloom.sources.schemas import LINE_KEY
 from starloom.sources.scratch import Scratch
@@ -24,69 +30,109 @@ VERSION = ("received_at", "feed_id")
 # A message can only restate a line if it says which.
 MERGE_KEYS = (*REQUIRED_KEYS, *LINE_KEY)
 
+_MADE_FROM = "_made_from.json"
+
 
 @dataclass(frozen=True)
 class Summary:
-    """A table that sums order lines by `groups`, the first of which is the month.
+    """A table that sums order lines by `groups`, none of which may be null.
 
-    `summarise` turns any set of whole groups of lines into their rows of the table.
+    `summarise` turns lines with the columns `inputs` into rows of the table: the groups, a
+    `line_count` and other sums. If it reads a stored `lookup` table, a new build of that one makes
+    the summary start over.
     """
 
     table: str
     groups: Sequence[str]
+    inputs: Sequence[str]
     summarise: Callable[[DataFrame], DataFrame]
+    lookup: str | None = None
+
+    @property
+    def index(self) -> str:
+        """The table of every line's `inputs` in key order, which tells what a correction replaces."""
+        return f"{self.table}_index"
 
 
+@dataclass(frozen=True)
 class OrderLines:
-    """The current version of every order line, in a table partitioned by month."""
+    """The current version of every order line. Merged lines get the further columns in `stamps`."""
 
-    def __init__(self, database: Database, table: str, summary: Summary | None = None):
-        self.database, self.table, self.summary = database, table, summary
+    database: Database
+    table: str
+    summary: Summary | None = None
+    stamps: Mapping[str, Column] = field(default_factory=dict)
 
     def read(self) -> DataFrame:
-        return self.database.read(self.table)
-
-    def start_from(self, facts: DataFrame) -> None:
-        """Store these facts, and their summary, unless that is done.
-
-        They have no version, and their partitions should be ranges of days.
+        """The lines with the version of the message that they come from, or else nulls."""
+        lines = self.database.read(self.table, extras=True)
+        return lines if VERSION[0] in lines.columns else without_version(lines)
+
+    def prepare_summary(self) -> None:
+        """Store the summary and its index, unless they follow from the tables as they are now."""
+        database, summary = self.database, self.summary
+        if summary is None:
+            return
+        editions = [database.edition(table) for table in (self.table, summary.lookup) if table]
+        if database.has(summary.table) and database.note(summary.table, _MADE_FROM) == editions:
+            return
+        keyed = require_keys(database.unchanged(self.table), LINE_KEY)
+        index = keyed.select(*LINE_KEY, *summary.inputs)
+        totals = summary.summarise(database.read(self.table))
+        run_all(
+            database.spark,
+            partial(database.replace, summary.index, index, LINE_KEY),
+            partial(database.replace, summary.table, totals, summary.groups),
+        )
+        database.set_note(summary.table, _MADE_FROM, editions)
+
+    def pending(self, messages: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame | None]:
+        """Each line's winning message as a fact, unless that version or a later one is stored.
+
+        The earlier changes to the messages' lines come second, or None if the table has none.
         """
-        if not self.database.has(self.table):
-            lines = _with_month(without_version(facts))
-            self.database.replace(self.table, lines, FACT_ORDER, MONTH, ranged=True)
-        if self.summary and not self.database.has(self.summary.table):
-            rows = self.summary.summarise(self.read())
-            self.database.replace(self.summary.table, rows, partition=MONTH)
+        winners = latest_per_key(accepted_lines(messages, MERGE_KEYS), LINE_KEY, VERSION)
+        changes = scratch.hold(price_lines(winners, keep=VERSION))
+        earlier = changed_before(self.database, self.table, changes.select(*LINE_KEY))
+        if earlier is None:
+            return changes, None
+        earlier = scratch.hold(earlier)
+        return scratch.hold(newer_than_stored(changes, earlier, LINE_KEY, VERSION)), earlier
 
     def merge(self, messages: DataFrame) -> None:
         """Let each line's winning message replace all stored rows of that line, or add it.
 
-        The summary is refreshed before the lines are. If the job stops in between, the restart
-        finds the same changes again, and computes the same totals from the same lines.
+        The summary's batch of changes is written first, under the number of the lines' batch. If
+        the job stops in between, the restart computes it again from the batches before it.
         """
-        stored = self.database.resume(self.table)
+        self.database.resume(self.table)
+        self.prepare_summary()
         with Scratch(self.database.spark) as scratch:
-            changes = scratch.hold(_with_month(pending_changes(messages, stored)))
-            months = self._refresh_summary(stored, changes, scratch) if self.summary else None
-            keys = changes.select(*LINE_KEY)
-            replace_rows(self.database, self.table, stored, keys, changes, months)
-
-    def _refresh_summary(self, stored: DataFrame, changes: DataFrame, scratch: Scratch) -> list:
-        """Sum again the groups that the changes enter or leave; return their months."""
-        table, groups, key = self.summary.table, list(self.summary.groups), list(LINE_KEY)
-        replaced = stored.join(changes, key, "left_semi")
-        affected = scratch.hold(replaced.select(groups).union(changes.select(groups)).distinct())
-        months = partitions_of(affected, MONTH)
-        kept = stored.where(F.col(MONTH).isin(months)).join(changes, key, "left_anti")
-        rows = self.summary.summarise(kept.unionByName(changes).join(affected, groups, "left_semi"))
-        replace_rows(self.database, table, self.database.resume(table), affected, rows, months)
-        return months
-
-
-def pending_changes(messages: DataFrame, stored: DataFrame) -> DataFrame:
-    """Each line's winning message as a fact, unless `stored` has that version or a later one."""
-    winners = latest_per_key(accepted_lines(messages, MERGE_KEYS), LINE_KEY, VERSION)
-    return price_lines(newer_than_stored(winners, stored, LINE_KEY, VERSION), keep=VERSION)
+            changes, earlier = self.pending(messages, scratch)
+            if changes.isEmpty():
+                return
+            if self.summary:
+                self._adjust_summary(changes, earlier, scratch)
+            self.database.upsert(self.table, changes.withColumns(dict(self.stamps)), LINE_KEY)
+
+    def _adjust_summary(
+        self, changes: DataFrame, earlier: DataFrame | None, scratch: Scratch
+    ) -> None:
+        database, summary, key = self.database, self.summary, list(LINE_KEY)
+        groups, number = list(summary.groups), database.changes(self.table).next_number
+        replaced = with_keys(database.read(summary.index), changes.select(key))
+        if earlier is not None:
+            corrected = earlier.join(changes, key, "left_semi").select(replaced.columns)
+            replaced = replaced.join(earlier, key, "left_anti").union(corrected)
+        added, removed = summary.summarise(changes), summary.summarise(replaced)
+        kinds = {name: kind for name, kind in added.dtypes if name not in groups}
+        negated = {name: (0 - F.col(name)).cast(kind) for name, kind in kinds.items()}
+        differences = scratch.hold(added.unionByName(removed.withColumns(negated)))
+        before = with_keys(database.read(summary.table, before=number), differences.select(groups))
+        sums = [F.sum(name).cast(kind).alias(name) for name, kind in kinds.items()]
+        totals = union_all([before, differences]).groupBy(groups).agg(*sums)
+        emptied = totals.withColumn(DELETED, F.col("line_count") == 0)
+        database.upsert(summary.table, scratch.hold(emptied), groups, number)
 
 
 def without_version(facts: DataFrame) -> DataFrame:
@@ -94,7 +140,3 @@ def without_version(facts: DataFrame) -> DataFrame:
     return facts.selectExpr(
         "*", "CAST(NULL AS timestamp_ntz) AS received_at", "CAST(NULL AS bigint) AS feed_id"
     )
-
-
-def _with_month(lines: DataFrame) -> DataFrame:
-    return lines.withColumn(MONTH, month_key(F.col("date_key")))

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import month_key
 from starloom.functions.money import AMOUNT
-from starloom.incremental.facts import MERGED
-from starloom.incremental.order_lines import MONTH, pending_changes, without_version
+from starloom.incremental.order_lines import MONTH, OrderLines
 from starloom.operators.relational import union_shards
 from starloom.sources.schemas import LINE_KEY
 from starloom.warehouse import FACTS, Warehouse
@@ -17,15 +16,11 @@ from starloom.warehouse import FACTS, Warehouse
 def feed_merge_preview(spark: SparkSession, source: str, database: str | None = None) -> DataFrame:
     """Per month: the lines that merging the feed would add and remove, and the change in sales.
 
-    It shows which months, perhaps closed ones, the feed restates. It compares with
-    `fact_sales_merged` if that is stored and with the facts otherwise, and changes neither.
+    It shows which months, perhaps closed ones, the feed restates. It changes nothing.
     """
     warehouse = Warehouse(spark, source, database)
-    if warehouse.database.has(MERGED):
-        stored = warehouse.database.read(MERGED)
-    else:
-        stored = without_version(warehouse.model(FACTS))
-    changes = warehouse.scratch.hold(pending_changes(warehouse.raw.read("sales_feed"), stored))
+    stored, feed = warehouse.model(FACTS), warehouse.raw.read("sales_feed")
+    changes, _ = OrderLines(warehouse.database, FACTS).pending(feed, warehouse.scratch)
     sides = {"added": changes, "removed": stored.join(changes, list(LINE_KEY), "left_semi")}
     lines = union_shards(
         {side: rows.select("date_key", "sales_amount") for side, rows in sides.items()}, "side"

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starloom.ingest.exports import Exports
+from starloom.ingest.exports import Exports, headers_of
 from starloom.ingest.inference import column_types
-from starloom.ingest.lines import CsvFolder, byte_facts, line_statistics
+from starloom.ingest.lines import CsvFolder, encoding_of, line_statistics
 from starloom.ingest.names import FILE_PREFIX
 from starloom.operators.joins import lookup_join
 from starloom.sources.database import Database
@@ -16,7 +18,8 @@ from starloom.sources.scratch import Scratch
 
 def infer_column_types(spark: SparkSession, folder: str, prefix: str = FILE_PREFIX) -> DataFrame:
     """Each raw table's columns as all its values show them: type, values and nulls."""
-    return column_types(Exports.read(CsvFolder(spark, folder, prefix), Scratch(spark)))
+    scratch = Scratch(spark)
+    return column_types(Exports.locate(CsvFolder(spark, folder, prefix), scratch), scratch)
 
 
 def csv_bad_lines(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
@@ -25,7 +28,8 @@ def csv_bad_lines(spark: SparkSession, folder: str, database: str | None = None)
     The dropped ones are kept with their fields in the table `csv_quarantine`.
     """
     scratch = Scratch(spark)
-    ragged = scratch.hold(ragged_records(Exports.read(CsvFolder(spark, folder), scratch)))
+    exports = Exports.locate(CsvFolder(spark, folder), scratch)
+    ragged = scratch.hold(ragged_records(exports, scratch))
     dropped = ragged.where(F.col("outcome") == "dropped").drop("outcome")
     Database.open(spark, database).replace("csv_quarantine", dropped)
     return ragged.drop("fields")
@@ -33,36 +37,37 @@ def csv_bad_lines(spark: SparkSession, folder: str, database: str | None = None)
 
 def csv_schema_drift(spark: SparkSession, folder: str, prefix: str = FILE_PREFIX) -> DataFrame:
     """The files whose columns differ from those that most files of their table have."""
-    files = Exports.read(CsvFolder(spark, folder, prefix), Scratch(spark), headers_only=True).files
+    files = headers_of(CsvFolder(spark, folder, prefix), Scratch(spark))
     return layout_drift(files.where(F.isnotnull("columns")))
 
 
 def encoding_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Every file's size and lines, how many are not UTF-8, and the encoding it is read in."""
-    return audit_encodings(CsvFolder(spark, folder, tolerant=False))
+    return audit_encodings(CsvFolder(spark, folder))
 
 
-def ragged_records(exports: Exports) -> DataFrame:
-    """Ragged records with their numbers. Each block is numbered on its own and then shifted."""
-    ragged_files = exports.files.where(F.col("padded_rows") + F.col("dropped_rows") > 0)
-    sizes = exports.records.groupBy("file_id", "block").count()
-    earlier = F.sum("count").over(Window.partitionBy("file_id").orderBy("block")) - F.col("count")
-    blocks = sizes.withColumn("earlier", earlier).join(ragged_files, "file_id")
-    blocks = blocks.select(
-        "file_id", "block", "earlier", "file_path", F.size("columns").alias("header_count")
+def ragged_records(exports: Exports, scratch: Scratch) -> DataFrame:
+    """Ragged records with their numbers. Each piece is numbered on its own and then shifted."""
+    field_count, width = F.col("field_count"), F.col("width")
+    too_wide, is_ragged = field_count > width, field_count != width
+    sizes = exports.records().groupBy("file_id", "start").agg(
+        F.count("*").alias("count"), F.bool_or(is_ragged).alias("is_ragged")
     )
-    field_count, header_count = F.col("field_count"), F.col("header_count")
-    too_wide = field_count > header_count
-    in_block = Window.partitionBy("file_id", "block").orderBy("position")
+    earlier = F.sum("count").over(Window.partitionBy("file_id").orderBy("start")) - F.col("count")
+    pieces = sizes.withColumn("earlier", earlier).where("is_ragged")
+    pieces = scratch.hold(pieces.select("file_id", "start", "earlier"))
+    affected = replace(exports, files=exports.files.join(pieces, "file_id", "left_semi"))
     return (
-        exports.records.join(blocks, ["file_id", "block"])
-        .withColumn("fields", F.when(too_wide, F.col("fields")))
-        .withColumn("record_number", F.col("earlier") + F.row_number().over(in_block))
-        .where(field_count != header_count)
+        affected.records()
+        .where(is_ragged)
+        .join(pieces, ["file_id", "start"])
         .select(
-            *("file_path", "record_number", "field_count", "header_count"),
+            "file_path",
+            (F.col("earlier") + F.col("number") + 1).alias("record_number"),
+            "field_count",
+            width.alias("header_count"),
             F.when(too_wide, "dropped").otherwise("padded").alias("outcome"),
-            "fields",
+            F.when(too_wide, F.col("fields")).alias("fields"),
         )
     )
 
@@ -90,20 +95,22 @@ def layout_drift(files: DataFrame) -> DataFrame:
 
 
 def audit_encodings(folder: CsvFolder) -> DataFrame:
-    """One scan of all lines, reduced to a few counts per file in the tasks that read them."""
-    counted = folder.lines().groupBy("uri").agg(*line_statistics())
-    named = counted.withColumn("file_path", folder.relative_path(F.col("uri")))
-    files = folder.sizes().join(named, "file_path", "left").fillna(0)
-    size, invalid = F.col("byte_count"), F.col("invalid_lines")
+    """One scan of all lines, reduced to a few counts per file in the tasks that read them.
+
+    A file that cannot be opened has only its path.
+    """
+    listing = folder.listing()
+    counted = folder.lines(listing).groupBy("file_id").agg(*line_statistics())
+    size = F.col("size")
+    invalid = F.when(F.isnotnull(size), F.coalesce("invalid_lines", F.lit(0)))
     # A file that holds only a byte-order mark has one line, which the reader does not hand over.
     line_count = F.greatest("line_count", (size > 0).cast("bigint"))
-    facts = byte_facts(size, F.col("line_bytes"), invalid)
-    return files.select(
+    return listing.join(counted, "file_id", "left").select(
         "file_path",
-        "byte_count",
+        size.alias("byte_count"),
         line_count.alias("line_count"),
-        "invalid_lines",
-        facts["has_bom"].alias("has_bom"),
-        facts["encoding"].alias("encoding"),
+        invalid.alias("invalid_lines"),
+        "has_bom",
+        F.when(F.isnotnull(size), encoding_of(invalid)).alias("encoding"),
         F.try_divide(line_count - invalid, line_count).alias("valid_share"),
     )

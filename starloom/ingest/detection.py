@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from starloom.ingest.file_access import read_heads
 from starloom.ingest.lines import LATIN_1, UTF_8, CsvFolder
-from starloom.session import shuffle_partitions
 from starloom.sources.scratch import Scratch
 
 # Byte-order marks as the characters of their bytes, longest first.
@@ -56,11 +55,18 @@ def detect_file_encoding(
     Only the first `sample_bytes` are read, so this is quick on files of any size. The loader does
     not guess: `encoding_audit` shows what it decides from all bytes.
     """
-    files = CsvFolder(spark, folder)
-    paths = files.listing().select("file_path").repartition(shuffle_partitions(spark), "file_path")
-    read = partial(read_heads, folder_uri=files.root.uri, limit=sample_bytes)
+    return detect_encodings(CsvFolder(spark, folder), sample_bytes)
+
+
+def detect_encodings(folder: CsvFolder, sample_bytes: int) -> DataFrame:
+    """The guesses for all files of the folder; one that cannot be opened has only its path."""
+    listing = folder.listing()
+    paths = folder.deal(listing.where(F.isnull("problem")).select("file_path"))
+    read = partial(read_heads, folder_uri=folder.root.uri, limit=sample_bytes)
     heads = paths.mapInArrow(read, "file_path string, head binary")
-    return guess_encodings(heads, sample_bytes, Scratch(spark))
+    guesses = guess_encodings(heads, sample_bytes, Scratch(folder.spark))
+    unread = listing.where(F.isnotnull("problem")).select("file_path")
+    return guesses.unionByName(unread, allowMissingColumns=True)
 
 
 def guess_encodings(heads: DataFrame, sample_bytes: int, scratch: Scratch) -> DataFrame:

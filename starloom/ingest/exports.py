@@ -1,101 +1,120 @@
-"""A folder of exports, parsed once: what became of each file, and all their records."""
+"""A folder of exports: what became of each file, and their records."""
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.numbers import parse_as
-from starloom.ingest.lines import UTF_8, CsvFolder
-from starloom.ingest.names import clean_header, names_clash, normalize_nulls, table_name
-from starloom.ingest.records import describe_blocks, mark_lines, parse_records
-from starloom.operators.joins import lookup_join
+from starloom.ingest import file_access
+from starloom.ingest.lines import UTF_8, CsvFolder, mark_size
+from starloom.ingest.names import clean_header, names_clash, normalize_nulls
+from starloom.ingest.records import describe_files, fields_of, pieces_of
 from starloom.sources.schemas import Columns, camel_case
 from starloom.sources.scratch import Scratch
 
-log = logging.getLogger(__name__)
-
 LOADED, SKIPPED, FAILED = "loaded", "skipped", "failed"
 
-_LOGGED_FAILURES = 20
-
 Reader = Callable[[Column], Column]
 
+_COUNTS = ("kept_rows", "padded_rows", "dropped_rows")
+
 
 @dataclass(frozen=True)
 class Exports:
-    """Parsed CSV files.
+    """CSV files whose layout is known. Their records are read from the files when asked for.
 
-    `files` has a row for every file: `file_id`, `file_path`, `table_name`,
-    `encoding`, the `header` and its cleaned `columns`, the counts `kept_rows`, `padded_rows` and
-    `dropped_rows`, a `status`, and the `problem` of a failed one. `records` has a row for every
-    record below a header: `file_id`, `table_id`, `block`, `position`, `fields` and `field_count`.
+    `files` has a row for every file: `file_id`, `file_path`, `table_name`, `encoding`, the
+    `header` and its cleaned `columns`, and the `problem` of a failed one. After `read`, it also has
+    `kept_rows`, `padded_rows`, `dropped_rows` and a `status`.
     """
 
+    folder: CsvFolder
     files: DataFrame
-    records: DataFrame
 
     @classmethod
     def read(
-        cls,
-        folder: CsvFolder,
-        scratch: Scratch,
-        tables: Sequence[str] | None = None,
-        headers_only: bool = False,
+        cls, folder: CsvFolder, scratch: Scratch, tables: Sequence[str] | None = None
     ) -> Exports:
-        """Parse all files of the folder, or those of `tables`, reading each of them once.
+        """Find the layout of all files, or those of `tables`, and count their records."""
+        exports = cls.locate(folder, scratch, tables)
+        widths = exports.records().groupBy("file_id").agg(*width_counts())
+        return exports.with_counts(widths, scratch)
+
+    @classmethod
+    def locate(
+        cls, folder: CsvFolder, scratch: Scratch, tables: Sequence[str] | None = None
+    ) -> Exports:
+        """Find each file's encoding, header and pieces, in one pass that keeps no line."""
+        listing = folder.listing(tables)
+        return cls(folder, scratch.hold(_layouts(folder, listing, scanned=listing)))
+
+    def with_counts(self, counts: DataFrame, scratch: Scratch) -> Exports:
+        """Add the `width_counts` per `file_id`, and the status that follows from them."""
+        status = (
+            F.when(F.isnotnull("problem"), FAILED)
+            .when(F.col("kept_rows") == 0, SKIPPED)
+            .otherwise(LOADED)
+        )
+        counted = self.files.join(counts, "file_id", "left").fillna(0, list(_COUNTS))
+        return replace(self, files=scratch.hold(counted.withColumn("status", status)))
 
-        With `headers_only`, the records below the headers are neither split nor counted.
+    def where(self, condition: Column) -> Exports:
+        """Only the files that meet the condition; the others are not opened."""
+        return replace(self, files=self.files.where(condition))
+
+    def of_tables(self, tables: Sequence[str]) -> Exports:
+        return self.where(F.col("table_name").isin(*tables))
+
+    def usable(self) -> Exports:
+        return self.where(F.isnull("problem"))
+
+    def records(self, *carried: Column | str) -> DataFrame:
+        """Every record below a header, beside the `carried` expressions over its file's row.
+
+        It has `fields`, `field_count`, its header's `width`, its `file_id` and `file_path`, the
+        `start` of its piece, and its `number` in that piece from 0. Only the descriptions of
+        pieces are shuffled.
         """
-        file_path = folder.relative_path(F.col("uri"))
-        table_id = F.xxhash64(table_name(file_path, folder.prefix))
-        marked = mark_lines(folder.lines(tables)).persist()
-        try:
-            blocks = scratch.hold(describe_blocks(marked).withColumn("table_id", table_id))
-            parsed = parse_records(marked, blocks.where("is_whole AND NOT is_unclosed"))
-            if headers_only:
-                parsed = parsed.where("is_header")
-            stored = scratch.hold(
-                parsed.withColumn("field_count", F.size("fields")), ["is_header", "table_id"]
-            )
-        finally:
-            marked.unpersist()
-        scanned = blocks.where("is_first").withColumn("file_path", file_path)
-        files = scratch.hold(_describe_files(folder.listing(tables), scanned, stored))
-        return cls(files, stored.where("NOT is_header").drop("is_header"))
-
-    def warn_of_failures(self) -> None:
-        """Log the first few failed files, for loads that return no report on files."""
-        failed = self.files.where(F.col("status") == FAILED).select("file_path", "problem")
-        for file in failed.take(_LOGGED_FAILURES):
-            log.warning("%s gives no rows: %s", *file)
-
-    def loaded_files(self) -> DataFrame:
-        return self.files.where(F.col("status") == LOADED)
-
-    def kept_records(self, files: DataFrame) -> DataFrame:
-        """The records of `files` that are no wider than their header, beside the files' columns."""
-        widths = files.withColumn("width", F.size("columns")).drop("columns")
-        return lookup_join(self.records, widths, "file_id").where("field_count <= width")
+        described = self.files.where(F.isnotnull("header")).select(
+            *("file_id", "file_path", "encoding", "cuts", "body"),
+            F.size("header").alias("width"),
+            *carried,
+        )
+        pieces = self.folder.deal(pieces_of(described), "start")
+        read = self.folder.read(
+            pieces, file_access.read_records, "skipped bigint, records array<binary>"
+        )
+        return (
+            read.select("*", F.posexplode("records").alias("number", "record"))
+            .withColumn("number", F.col("skipped") + F.col("number"))
+            .withColumn("fields", fields_of(F.col("record")))
+            .withColumn("field_count", F.size("fields"))
+            .drop("skipped", "records", "record", "end", "is_tangled")
+        )
+
+    def kept_records(self, *carried: Column | str) -> DataFrame:
+        """The records of the usable files that are no wider than their header."""
+        # As a generator, this is not pushed below the split into fields, which would repeat that.
+        kept = F.expr("explode(if(field_count <= width, array(1), NULL)) AS _once")
+        return self.usable().records(*carried).select("*", kept).drop("_once")
 
     def rows(self, values: Mapping[str, tuple[Column, Reader]], path_as: str) -> DataFrame:
-        """The kept records of the loaded files as table rows, which begin with the file's path.
+        """The kept records as table rows, which begin with the file's path.
 
         `values` gives for each column its place in a file's `columns` (from 1, or 0 if it is
         absent), and how to read the field that stands there.
         """
         places = F.array(*[place.cast("int") - 1 for place, _ in values.values()]).alias("places")
-        files = self.loaded_files().select("file_id", "file_path", "columns", places)
         columns = [
             read(F.expr(f"get(fields, places[{index}])")).alias(name)
             for index, (name, (_, read)) in enumerate(values.items())
         ]
-        return self.kept_records(files).select(F.col("file_path").alias(path_as), *columns)
+        return self.kept_records(places).select(F.col("file_path").alias(path_as), *columns)
 
     def declared_rows(self, columns: Columns) -> DataFrame:
         """The kept records in declared columns; a value that does not fit its type is null.
@@ -112,46 +131,53 @@ class Exports:
         }
         return self.rows(values, "file_path")
 
-    def of_tables(self, tables: Sequence[str]) -> Exports:
-        """Only the files of these tables. The records of other tables are not read."""
-        ids = [F.xxhash64(F.lit(name)) for name in tables]
-        return Exports(
-            self.files.where(F.col("table_name").isin(*tables)),
-            self.records.where(F.col("table_id").isin(*ids)),
+    def report(self) -> DataFrame:
+        """The outcome of every file."""
+        return self.files.select(
+            *("file_path", "table_name", "status", "encoding"),
+            F.when(F.col("status") == LOADED, F.col("kept_rows")).otherwise(0).alias("row_count"),
+            *("padded_rows", "dropped_rows", "problem"),
         )
 
 
-def _describe_files(listing: DataFrame, scanned: DataFrame, records: DataFrame) -> DataFrame:
-    headers = records.where("is_header").selectExpr("file_id", "fields AS header")
-    widths = records.where("is_header").selectExpr("file_id", "field_count AS width")
-    counted = (
-        lookup_join(records.where("NOT is_header"), widths, "file_id")
-        .groupBy("file_id")
-        .agg(
-            F.expr("count_if(field_count <= width) AS kept_rows"),
-            F.expr("count_if(field_count < width) AS padded_rows"),
-            F.expr("count_if(field_count > width) AS dropped_rows"),
-        )
-    )
-    facts = scanned.select("file_path", "file_id", "encoding", "is_whole", "is_unclosed")
-    problem = (
-        F.when(~F.col("is_whole"), "cannot be read to its end")
-        .when(F.col("is_unclosed"), "a quote is never closed")
-        .when(F.isnull("header"), "no header")
-        .when(names_clash(F.col("columns")), "column names clash")
+def width_counts() -> list[Column]:
+    """Aggregates over records: those that a load keeps, pads and drops."""
+    tests = ("field_count <= width", "field_count < width", "field_count > width")
+    return [F.count_if(F.expr(test)).alias(name) for name, test in zip(_COUNTS, tests)]
+
+
+def headers_of(folder: CsvFolder, scratch: Scratch) -> DataFrame:
+    """Each file's `table_name`, `header` and `columns`.
+
+    A file is read beyond its header only if that is not ASCII, and so depends on the encoding.
+    """
+    listing = folder.listing()
+    peeked = _with_raw_header(folder, listing.withColumn("origin", F.lit(0).cast("bigint")))
+    is_plain = ~F.decode("raw_header", "ISO-8859-1").rlike(r"[^\x00-\x7f]")
+    layouts = _layouts(folder, listing, scanned=peeked.where(~is_plain))
+    return scratch.hold(layouts.select("file_path", "table_name", "header", "columns"))
+
+
+def _with_raw_header(folder: CsvFolder, files: DataFrame) -> DataFrame:
+    return folder.read(folder.deal(files), file_access.read_headers, "raw_header binary, body bigint")
+
+
+def _layouts(folder: CsvFolder, listing: DataFrame, scanned: DataFrame) -> DataFrame:
+    unclosed = F.when(F.col("is_unclosed"), "a quote is never closed")
+    files = (
+        listing.join(describe_files(folder.lines(scanned)), "file_id", "left")
+        .fillna({"encoding": UTF_8})
+        .withColumn("problem", F.coalesce("problem", unclosed))
+        # In a file that is not UTF-8, the bytes of a mark are ordinary text.
+        .withColumn("origin", F.when(F.col("encoding") == UTF_8, mark_size()).otherwise(0))
     )
-    status = (
-        F.when(F.isnotnull("problem"), FAILED)
-        .when(F.col("kept_rows") == 0, SKIPPED)
-        .otherwise(LOADED)
+    problem = F.when(F.isnull("header"), "no header").when(
+        names_clash(F.col("columns")), "column names clash"
     )
     return (
-        listing.join(facts, "file_path", "left")
-        .join(headers, "file_id", "left")
-        .join(counted, "file_id", "left")
-        .fillna({"encoding": UTF_8, "kept_rows": 0, "padded_rows": 0, "dropped_rows": 0})
+        _with_raw_header(folder, files)
+        .withColumn("header", fields_of(F.col("raw_header")))
         .withColumn("columns", clean_header(F.col("header")))
-        .withColumn("problem", problem)
-        .withColumn("status", status)
-        .drop("file_name", "is_whole", "is_unclosed")
+        .withColumn("problem", F.coalesce("problem", problem))
+        .drop("raw_header", "origin", "is_unclosed", "has_bom")
     )

@@ -1,42 +1,202 @@
-"""The two things that tasks do to files directly, as Spark has no reader or writer for them."""
+"""What tasks do to files directly. Spark's readers hide some names and cannot start at a byte."""
 
 from __future__ import annotations
 
 import codecs
 import hashlib
 import posixpath
+import re
 import uuid
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 
 from starloom.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+Batches = Iterator[pa.RecordBatch]
+
+# A quote opens a field only at the field's start, so the inch mark in `26" wheel` is plain text.
+_FIELD = rb'(?:"[^"]*+(?:""[^"]*+)*+"|(?!"))[^,\n]*+'
+_RECORD = re.compile(rb"%s(?:,%s)*+" % (_FIELD, _FIELD))
+_BLANK_LINES = re.compile(rb"(?:\r?\n|\r\Z)*+")
+
 _PIECE_BYTES = 8 << 20
+_PEEK_BYTES = 16 << 10
+_RECORDS_PER_ROW = 2_000
 
 
 def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
     """Arrow's file system for a Hadoop URI, and the folder's path within it."""
-    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+    system, root = fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+    return system, root.rstrip("/")
 
 
-def read_heads(
-    batches: Iterator[pa.RecordBatch], folder_uri: str, limit: int
-) -> Iterator[pa.RecordBatch]:
+def list_entries(batches: Batches, folder_uri: str, recursive: bool) -> Batches:
+    """Replace each folder by its `.csv` files, and unless `recursive` by its subfolders too.
+
+    Rows are `file_path` and `is_folder`.
+    """
+    system, root = open_folder(folder_uri)
+    for batch in batches:
+        rows = []
+        for row in batch.to_pylist():
+            if not row["is_folder"]:
+                rows.append(row)
+                continue
+            selector = fs.FileSelector(f"{root}/{row['file_path']}", recursive=recursive)
+            for entry in system.get_file_info(selector):
+                is_folder = entry.type == fs.FileType.Directory
+                is_wanted = not recursive if is_folder else entry.path.endswith(".csv")
+                if is_wanted:
+                    path = entry.path[len(root) :].lstrip("/")
+                    rows.append({"file_path": path, "is_folder": is_folder})
+        yield pa.RecordBatch.from_pylist(rows, batch.schema)
+
+
+def probe_files(batches: Batches, folder_uri: str) -> Batches:
+    """Each `file_path` with its `size`, whether it `has_bom`, and its `problem` if it has one.
+
+    Only a file that is gone or forbidden has a problem. Other errors may pass, and fail the task
+    so that Spark tries it again.
+    """
+    system, root = open_folder(folder_uri)
+    kinds = {"file_path": pa.string(), "size": pa.int64(), "has_bom": pa.bool_()}
+    schema = pa.schema({**kinds, "problem": pa.string()})
+    for batch in batches:
+        rows = batch.select(["file_path"]).to_pylist()
+        for row in rows:
+            try:
+                with system.open_input_file(f"{root}/{row['file_path']}") as file:
+                    row.update(size=file.size(), has_bom=file.read(3) == codecs.BOM_UTF8)
+            except (FileNotFoundError, PermissionError) as error:
+                cause = "it is gone" if isinstance(error, FileNotFoundError) else "no permission"
+                row["problem"] = f"cannot be opened: {cause}"
+        yield pa.RecordBatch.from_pylist(rows, schema)
+
+
+def read_heads(batches: Batches, folder_uri: str, limit: int) -> Batches:
     """Each `file_path` with the `head` of its file: the first `limit` bytes."""
+    for _, row, file in _opened(batches, folder_uri):
+        yield pa.record_batch({"file_path": [row["file_path"]], "head": [file.read(limit)]})
+
+
+def read_lines(batches: Batches, folder_uri: str) -> Batches:
+    """The lines that begin in each byte range `[start, end)`, of which `origin` is the first.
+
+    Rows are `file_id`, `start`, the `position` after the line's end, and the `line` without its LF.
+    """
+    return _gathered(_lines_of(row, file) for _, row, file in _opened(batches, folder_uri))
+
+
+def read_headers(batches: Batches, folder_uri: str) -> Batches:
+    """Add each file's first record from `origin` on as `raw_header`, and the `body` after it.
+
+    Both are null for a file with a `problem`.
+    """
+    system, root = open_folder(folder_uri)
+
+    def header_of(file_path: str, origin: int, problem: str | None) -> tuple:
+        if problem:
+            return None, None
+        with system.open_input_file(f"{root}/{file_path}") as file:
+            return _first_record(file, origin)
+
+    for batch in batches:
+        rows = batch.select(["file_path", "origin", "problem"]).to_pylist()
+        found = [header_of(**row) for row in rows]
+        headers = pa.array([header for header, _ in found], pa.binary())
+        bodies = pa.array([body for _, body in found], pa.int64())
+        yield batch.append_column("raw_header", headers).append_column("body", bodies)
+
+
+def read_records(batches: Batches, folder_uri: str) -> Batches:
+    """Add the `records` of each byte range `[start, end)`, which must lie between records.
+
+    A range gives several rows if it has many records; `skipped` counts those in its earlier rows.
+    """
+
+    def rows() -> Batches:
+        for described, row, file in _opened(batches, folder_uri):
+            data = _read(file, row["start"], row["end"])
+            found = _RECORD.findall(data) if row["is_tangled"] else data.split(b"\n")
+            records = [record for each in found if (record := each.removesuffix(b"\r"))]
+            for skipped in range(0, len(records), _RECORDS_PER_ROW):
+                some = records[skipped : skipped + _RECORDS_PER_ROW]
+                counted = described.append_column("skipped", pa.array([skipped]))
+                yield counted.append_column("records", pa.array([some], pa.list_(pa.binary())))
+
+    return _gathered(rows())
+
+
+def _opened(
+    batches: Batches, folder_uri: str
+) -> Iterator[tuple[pa.RecordBatch, dict, pa.NativeFile]]:
+    """Each row as a batch and as values, with its open `file_path`."""
     system, root = open_folder(folder_uri)
     for batch in batches:
-        for path in batch["file_path"].to_pylist():
-            with system.open_input_stream(f"{root}/{path}", compression=None) as file:
-                yield pa.record_batch({"file_path": [path], "head": [file.read(limit)]})
+        for number, row in enumerate(batch.to_pylist()):
+            with system.open_input_file(f"{root}/{row['file_path']}") as file:
+                yield batch[number : number + 1], row, file
 
 
-def convert_files(
-    batches: Iterator[pa.RecordBatch], source_uri: str, target_uri: str
-) -> Iterator[pa.RecordBatch]:
+def _gathered(batches: Batches) -> Batches:
+    """Join small batches, as each one has a fixed cost."""
+    waiting, size = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        size += batch.nbytes
+        if size >= _PIECE_BYTES:
+            yield pa.concat_batches(waiting)
+            waiting, size = [], 0
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
+def _read(file: pa.NativeFile, start: int, end: int) -> bytes:
+    data = file.read_at(end - start, start)
+    if len(data) < end - start:
+        raise OSError("a file became shorter while it was being loaded")
+    return data
+
+
+def _lines_of(block: dict, file: pa.NativeFile) -> pa.RecordBatch:
+    start, end = block["start"], block["end"]
+    if start > block["origin"]:
+        _, _, data = _read(file, start - 1, end).partition(b"\n")
+    else:
+        data = _read(file, start, end)
+    first, parts = end - len(data), [data]
+    while parts[-1] and not parts[-1].endswith(b"\n") and end < block["size"]:
+        more = _read(file, end, min(end + _PEEK_BYTES, block["size"]))
+        parts.append(more[: more.find(b"\n") + 1] or more)
+        end += len(parts[-1])
+    data = b"".join(parts)
+    lines = pa.array(data.removesuffix(b"\n").split(b"\n") if data else [], pa.binary())
+    ends = first + np.cumsum(pc.binary_length(lines).to_numpy() + 1, dtype=np.int64)
+    columns = {name: np.full(len(lines), block[name]) for name in ("file_id", "start")}
+    return pa.record_batch({**columns, "position": np.minimum(ends, end), "line": lines})
+
+
+def _first_record(file: pa.NativeFile, origin: int) -> tuple[bytes | None, int]:
+    """Reads ever more of the file, until the record is seen to end."""
+    size, length = file.size(), _PEEK_BYTES
+    while True:
+        data = _read(file, origin, min(origin + length, size))
+        found = _RECORD.match(data, _BLANK_LINES.match(data).end())
+        ending = data[found.end() : found.end() + 1] if found else b","
+        if ending == b"\n" or origin + length >= size:
+            if ending == b",":
+                return None, size
+            return found[0].removesuffix(b"\r") or None, min(origin + found.end() + 1, size)
+        length *= 4
+
+
+def convert_files(batches: Batches, source_uri: str, target_uri: str) -> Batches:
     """Write each `file_path` from its `source_encoding` as UTF-8, and describe what was written."""
     (sources, source_root), (targets, target_root) = map(open_folder, (source_uri, target_uri))
     results = [("byte_count", pa.int64()), ("char_count", pa.int64())]
@@ -49,14 +209,17 @@ def convert_files(
                 with sources.open_input_stream(f"{source_root}/{path}", compression=None) as file:
                     texts = _decoded(file, row["source_encoding"])
                     row.update(_write_utf8(texts, targets, f"{target_root}/{path}"))
-            except (OSError, UnicodeError) as error:
+            except OSError as error:
                 row["problem"] = str(error)
         yield pa.RecordBatch.from_pylist(rows, pa.schema([*batch.schema, *results]))
 
 
-def _decoded(file: pa.NativeFile, encoding: str) -> Iterator[str]:
+def _decoded(file: pa.NativeFile, encoding: str | None) -> Iterator[str]:
     pieces = iter(lambda: file.read(_PIECE_BYTES), b"")
-    return codecs.iterdecode(pieces, "utf-8-sig" if encoding == "utf-8" else encoding)
+    texts = codecs.iterdecode(pieces, encoding or "ascii", errors="replace")
+    # No one-byte character set has this character, so it can only be a byte-order mark.
+    yield next(texts, "").removeprefix("\ufeff")
+    yield from texts
 
 
 def _write_utf8(texts: Iterator[str], system: fs.FileSystem, path: str) -> dict:

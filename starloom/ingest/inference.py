@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.numbers import reads_as
-from starloom.ingest.exports import Exports
+from starloom.ingest.exports import LOADED, Exports, width_counts
 from starloom.ingest.names import normalize_nulls
+from starloom.sources.scratch import Scratch
 
 # Each value rules out the types that it does not fit, as bits; a column takes the first that is
 # left. Dates stay text, for the models to judge.
@@ -22,27 +23,43 @@ def column_type(ruled_out: int) -> str:
     return next((name for name, bit in _CANDIDATES.items() if not ruled_out & bit), "string")
 
 
-def column_evidence(exports: Exports) -> DataFrame:
-    """Per `table_name` and `column_name`: the bits `ruled_out`, counts, and the first `place`.
+def field_evidence(exports: Exports) -> DataFrame:
+    """Per `file_id` and `place`: the bits `ruled_out`, `value_count`, and the `width_counts`.
 
-    Values are reduced per file and place in the tasks that read them; names come in after that.
+    It is one pass, in which values are reduced in the tasks that read them. Every record has a
+    first field, so the counts at place 0 are those of the whole file.
     """
-    files = exports.loaded_files()
-    value = F.col("value")
+    value = F.when(F.col("field_count") <= F.col("width"), normalize_nulls(F.col("field")))
     ruled_out = (
-        F.when(reads_as(value, "bigint"), _NOT_BOOLEAN)
-        .when(reads_as(value, "double"), _NOT_BIGINT | _NOT_BOOLEAN)
-        .when(reads_as(value, "boolean"), _NOT_BIGINT | _NOT_DOUBLE)
+        F.when(F.isnull("value"), 0)
+        .when(reads_as(F.col("value"), "bigint"), _NOT_BOOLEAN)
+        .when(reads_as(F.col("value"), "double"), _NOT_BIGINT | _NOT_BOOLEAN)
+        .when(reads_as(F.col("value"), "boolean"), _NOT_BIGINT | _NOT_DOUBLE)
         .otherwise(_NOT_BIGINT | _NOT_DOUBLE | _NOT_BOOLEAN)
     )
-    per_place = (
-        exports.kept_records(files.select("file_id", "columns"))
-        .select("file_id", F.posexplode("fields").alias("place", "value"))
-        .where(normalize_nulls(value).isNotNull())
+    return (
+        exports.records()
+        .select("file_id", "field_count", "width", F.posexplode("fields").alias("place", "field"))
+        .withColumn("value", value)
         .groupBy("file_id", "place")
-        .agg(F.bit_or(ruled_out).alias("ruled_out"), F.count("*").alias("value_count"))
+        .agg(
+            F.bit_or(ruled_out).alias("ruled_out"),
+            F.count("value").alias("value_count"),
+            *width_counts(),
+        )
     )
-    named = files.select(
+
+
+def weigh_evidence(exports: Exports, scratch: Scratch) -> tuple[Exports, DataFrame]:
+    """The exports with their counts, and what the loaded files show of their columns.
+
+    That is, per `table_name` and `column_name`: the bits `ruled_out`, counts, and the first `place`.
+    """
+    evidence = scratch.hold(field_evidence(exports))
+    per_place = evidence.select("file_id", "place", "ruled_out", "value_count")
+    counts = evidence.where("place = 0").drop(*per_place.columns[1:])
+    counted = exports.with_counts(counts, scratch)
+    named = counted.files.where(F.col("status") == LOADED).select(
         "file_id", "table_name", "kept_rows", F.posexplode("columns").alias("place", "column_name")
     )
     # Every file has exactly one first column, so those rows add up to the table's records.
@@ -60,13 +77,13 @@ def column_evidence(exports: Exports) -> DataFrame:
     )
     table_rows = F.sum("leading_rows").over(Window.partitionBy("table_name"))
     null_count = table_rows - F.col("value_count")
-    return per_column.withColumn("null_count", null_count).drop("leading_rows")
+    return counted, per_column.withColumn("null_count", null_count).drop("leading_rows")
 
 
-def column_types(exports: Exports) -> DataFrame:
+def column_types(exports: Exports, scratch: Scratch) -> DataFrame:
     """Every column of every loaded table with its type and its numbers of values and nulls."""
     types = F.lit([column_type(bits) for bits in range(sum(_CANDIDATES.values()) + 1)])
-    return column_evidence(exports).select(
+    return weigh_evidence(exports, scratch)[1].select(
         "table_name",
         "column_name",
         F.get(types, F.col("ruled_out")).alias("column_type"),

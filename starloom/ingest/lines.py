@@ -1,121 +1,141 @@
-"""The CSV files below a folder as undecoded lines.
+"""The CSV files below a folder, and their undecoded lines.
 
 Spark's CSV reader cannot split a file whose quoted fields may hold line breaks, takes one
-encoding and one header for all files, and hides how many fields a record had. Its text reader
-splits any file and hands over each line's bytes as they are, so everything starts from that.
+encoding and one header for all files, hides how many fields a record had, and passes over names
+that begin with `_` or `.`. So files are listed and read by byte range in tasks, and Spark deals
+out the ranges.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import cached_property
+from collections.abc import Callable, Sequence
+from functools import cached_property, partial
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.ingest import file_access
 from starloom.ingest.names import FILE_PREFIX, table_name
-from starloom.sources.filesystem import Folder, literal_path
+from starloom.sources.filesystem import Folder
+from starloom.sources.scratch import Scratch
 
 UTF_8 = "utf-8"
 LATIN_1 = "iso-8859-1"
 
-# Like all of Spark's readers, this passes over names that begin with `_` or `.`.
-CSV_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
+MARK_BYTES = 3
 
+# A task holds one block in memory several times over.
+_MOST_BLOCK_BYTES = 32 << 20
+# What opening a file costs, as a number of bytes read.
+_OPEN_BYTES = 64 << 10
+
+_ENTRY = "file_path string, is_folder boolean"
 
-class CsvFolder:
-    """The `.csv` files at any depth below `folder`, or only the given `paths` among them.
 
-    With `tolerant`, a file that vanishes or cannot be read does not stop the scan. Its lines then
-    fall short of its size, which `byte_facts` shows.
-    """
+class CsvFolder:
+    """The `.csv` files at any depth below `folder`, or only the `file_path`s in `only`."""
 
     def __init__(
         self,
         spark: SparkSession,
         folder: str,
         prefix: str = FILE_PREFIX,
-        paths: Sequence[str] = (),
-        tolerant: bool = True,
+        only: DataFrame | None = None,
     ):
         self.spark = spark
         self.root = Folder(spark, folder)
         self.prefix = prefix
-        self._paths = [literal_path(path) for path in paths or [self.root.path]]
-        reader = spark.read.options(
-            **CSV_FILES, lineSep="\n", ignoreCorruptFiles=tolerant, ignoreMissingFiles=tolerant
-        )
-        self._text = reader.text(self._paths)
+        self._only = only
+        if not self.root.exists():
+            raise FileNotFoundError(f"there is no folder {self.root.path}")
 
-    def relative_path(self, uri: Column) -> Column:
-        """A file's path below the folder, from its URI as Spark reports it."""
-        path = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    def relative_path(self, path: Column) -> Column:
+        """A file's path below the folder, from its full path as Spark's file source gives it."""
         without_empty_host = F.regexp_replace(path, r"\A([^:/]+):///", "$1:/")
         return F.substr(without_empty_host, F.lit(len(self.root.path.rstrip("/")) + 2))
 
+    def paths(self) -> DataFrame:
+        """The `file_path` of every file. One task lists the top, and all share its subfolders."""
+        if self._only is not None:
+            return self._only.select("file_path")
+        top = self.spark.range(1, numPartitions=1).selectExpr("'' AS file_path", "true AS is_folder")
+        entries = self._in_tasks(top, partial(file_access.list_entries, recursive=False), _ENTRY)
+        spread = entries.repartition(self.spark.sparkContext.defaultParallelism, "file_path")
+        files = self._in_tasks(spread, partial(file_access.list_entries, recursive=True), _ENTRY)
+        return files.select("file_path")
+
     def listing(self, tables: Sequence[str] | None = None) -> DataFrame:
-        """`file_path` and `table_name` of every file, even an empty one, or those of `tables`."""
+        """Every file, even an empty one, or those of `tables`.
+
+        The columns are `file_id`, `file_path`, `table_name`, `size`, `has_bom`, and the `problem`
+        of a file that cannot be opened.
+        """
         files = self._files
         return files if tables is None else files.where(F.col("table_name").isin(*tables))
 
+    def lines(self, files: DataFrame) -> DataFrame:
+        """Each `line` of these files up to its LF, without a leading byte-order mark.
+
+        It comes with the `file_id`, the `start` of the block that it begins in, and the `position`
+        in the file after it. No task reads more than a block and one line of a file at a time.
+        """
+        size, origin = F.col("size"), F.col("origin")
+        blocks = (
+            files.select("file_id", "file_path", "size", mark_size().alias("origin"))
+            .where(size > origin)
+            .withColumn("start", F.explode(F.sequence(origin, size - 1, F.lit(self._block_bytes))))
+            .withColumn("end", F.least(F.col("start") + self._block_bytes, size))
+        )
+        schema = "file_id bigint, start bigint, position bigint, line binary"
+        lines = self._in_tasks(self.deal(blocks, "start"), file_access.read_lines, schema)
+        return lines.withColumn("line", F.col("line").cast("string"))
+
+    def read(self, rows: DataFrame, reader: Callable, added: str) -> DataFrame:
+        """Apply one of the readers in `file_access` that add the columns `added` to their rows."""
+        own = ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
+        return self._in_tasks(rows, reader, f"{own}, {added}")
+
+    def deal(self, rows: DataFrame, *parts: str) -> DataFrame:
+        """Spread files, or their `parts`, so that a task has about one block's worth of bytes."""
+        return rows.repartition(self._tasks, "file_path", *parts)
+
+    def _in_tasks(self, rows: DataFrame, function: Callable, schema: str) -> DataFrame:
+        return rows.mapInArrow(partial(function, folder_uri=self.root.uri), schema)
+
     @cached_property
     def _files(self) -> DataFrame:
-        # The names are those that Spark's reader has listed and holds in memory already.
-        uris = pa.table({"uri": pa.array(self._text.inputFiles(), pa.string())})
-        files = self.spark.createDataFrame(uris).select(
-            F.substring_index("uri", "/", -1).alias("file_name"),
-            self.relative_path(F.col("uri")).alias("file_path"),
-        )
-        return files.withColumn("table_name", table_name(F.col("file_path"), self.prefix))
+        schema = "file_path string, size bigint, has_bom boolean, problem string"
+        probed = self._in_tasks(self.paths(), file_access.probe_files, schema)
+        named = {
+            "file_id": F.monotonically_increasing_id(),
+            "table_name": table_name(F.col("file_path"), self.prefix),
+        }
+        return Scratch(self.spark).hold(probed.withColumns(named))
 
-    def sizes(self) -> DataFrame:
-        """`file_path` and `byte_count` of every file; no file is opened for this."""
-        found = self.spark.read.format("binaryFile").options(**CSV_FILES).load(self._paths)
-        filled = found.select(
-            self.relative_path(F.col("_metadata.file_path")).alias("file_path"), "length"
-        )
-        return self.listing().join(filled, "file_path", "left").select(
-            "file_path", F.coalesce("length", F.lit(0)).alias("byte_count")
-        )
+    @cached_property
+    def _block_bytes(self) -> int:
+        split = self.spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+        return min(split, _MOST_BLOCK_BYTES)
 
-    def lines(self, tables: Sequence[str] | None = None) -> DataFrame:
-        """Each `line` up to its LF, with its file's `uri` and `size` and the `block` it lies in.
+    @cached_property
+    def _tasks(self) -> int:
+        """Enough for every core, unless the files are so small that tasks would mostly idle."""
+        work = self._files.agg(F.sum(F.col("size") + _OPEN_BYTES)).first()[0] or 0
+        cores = min(self.spark.sparkContext.defaultParallelism, work // (64 * _OPEN_BYTES))
+        return max(cores, work // _MOST_BLOCK_BYTES) + 1
 
-        A block is the part of a file that one task reads. A leading byte-order mark is left out.
-        Files of other `tables` are not opened.
-        """
-        text = self._text
-        if tables is not None:
-            names = {row.file_name for row in self.listing(tables).select("file_name").collect()}
-            text = text.where(F.col("_metadata.file_name").isin(sorted(names)))
-        return text.select(
-            F.col("_metadata.file_path").alias("uri"),
-            F.col("_metadata.file_size").alias("size"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.col("value").alias("line"),
-        )
+
+def mark_size() -> Column:
+    return F.when(F.col("has_bom"), MARK_BYTES).otherwise(0).cast("bigint")
 
 
 def line_statistics() -> list[Column]:
-    """Aggregates over lines from which `byte_facts` follow."""
     return [
         F.count("*").alias("line_count"),
         F.count_if(~F.is_valid_utf8("line")).alias("invalid_lines"),
-        F.sum(F.octet_length("line") + 1).alias("line_bytes"),
     ]
 
 
-def byte_facts(size: Column, line_bytes: Column, invalid_lines: Column) -> dict[str, Column]:
-    """A file's `encoding`, `has_bom`, and whether it was read to its end (`is_whole`).
-
-    Each line was counted with a line end. So the bytes not accounted for are 0, or -1 if the
-    last line end is missing, plus 3 for a byte-order mark. ISO-8859-1 accepts every byte, which
-    makes it the fallback for all that is not wholly UTF-8.
-    """
-    unaccounted = size - line_bytes
-    return {
-        "encoding": F.when(invalid_lines > 0, LATIN_1).otherwise(UTF_8),
-        "has_bom": unaccounted.isin(2, 3),
-        "is_whole": unaccounted.isin(-1, 0, 2, 3),
-    }
+def encoding_of(invalid_lines: Column) -> Column:
+    """ISO-8859-1 accepts every byte, which makes it the fallback for all that is not UTF-8."""
+    return F.when(invalid_lines > 0, LATIN_1).otherwise(UTF_8)

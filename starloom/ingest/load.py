@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import logging
 import operator
+import zlib
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
 from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.concurrency import attempt_all, first_line, run_all
-from starloom.ingest.exports import FAILED, LOADED, SKIPPED, Exports
-from starloom.ingest.inference import column_evidence, column_type
+from starloom.ingest.exports import FAILED, LOADED, Exports
+from starloom.ingest.inference import column_type, weigh_evidence
 from starloom.ingest.lines import CsvFolder
 from starloom.ingest.names import FILE_PREFIX, normalize_nulls
 from starloom.sources import schemas
@@ -29,21 +31,46 @@ SOURCE_FILE = "_source_file"
 
 
 class LoadError(RuntimeError):
-    """A table does not hold the rows that were read for it."""
+    """A table was not written, or does not hold the rows that were read for it."""
+
+
+class Load(NamedTuple):
+    """Every file's outcome, the tables that were written, and why any others were not."""
+
+    report: DataFrame
+    tables: set[str]
+    failures: dict[str, str]
+
+    def require_written(self, tables: Collection[str] | None = None) -> None:
+        """Raise `LoadError` if writing failed for any table, or for any of the given ones."""
+        problems = [
+            f"{table} was not written: {reason}"
+            for table, reason in self.failures.items()
+            if tables is None or identifier(table) in tables
+        ]
+        if problems:
+            raise LoadError("; ".join(problems))
 
 
 def ingest_directory(
-    spark: SparkSession, folder: str, database: str | None = None, prefix: str = FILE_PREFIX
+    spark: SparkSession,
+    folder: str,
+    database: str | None = None,
+    prefix: str = FILE_PREFIX,
+    require_written: bool = False,
 ) -> DataFrame:
     """Load every CSV file below `folder` into the table it is named after; report on each file.
 
     Files with one table name fill one table, with columns matched by name and types inferred from
     all their values. Each table with a loaded file is replaced and the others are left alone, so
     running again, also after a stop, gives the same tables. A file is `failed` if it has no usable
-    header and `skipped` if it has no record; neither affects any other file.
+    header and `skipped` if it has no record; neither affects any other file. Nor does a table
+    that cannot be written: its files are `failed`, and `require_written` raises at the end.
     """
-    report = load_folder(CsvFolder(spark, folder, prefix), Database.open(spark, database))
-    return report.select("file_path", "table_name", "status", "encoding", "row_count")
+    load = load_folder(CsvFolder(spark, folder, prefix), Database.open(spark, database))
+    if require_written:
+        load.require_written()
+    return load.report.select("file_path", "table_name", "status", "encoding", "row_count")
 
 
 def load_bronze_sales(
@@ -69,41 +96,64 @@ def load_declared(
     database: Database,
     target: str,
 ) -> DataFrame:
-    """Store the records of these tables' files as `target`, and verify its row count."""
+    """Store the records of these tables' files as `target`, and verify its row count.
+
+    Every file's outcome goes to the report `<target>_files`.
+    """
     with Scratch(folder.spark) as scratch:
         exports = Exports.read(folder, scratch, tables)
-        stored, expected, _ = run_all(
+        stored, report = run_all(
             folder.spark,
             partial(database.replace, target, exports.declared_rows(columns)),
-            exports.loaded_files().agg(F.sum("kept_rows")).first,
-            exports.warn_of_failures,
+            partial(database.reports.replace, f"{target}_files", exports.report()),
         )
-    _verify(target, stored.count(), expected[0] or 0)
+    _verify(target, stored.count(), log_outcomes(report))
     return stored
 
 
-def load_folder(folder: CsvFolder, database: Database) -> DataFrame:
+def load_folder(folder: CsvFolder, database: Database) -> Load:
     """Replace the tables that the folder has records for, and store the report `load_report`."""
     spark = folder.spark
     with Scratch(spark) as scratch:
-        exports = Exports.read(folder, scratch)
-        # One row per column comes here. Names that differ only in case are one table to Spark.
+        exports, evidence = weigh_evidence(Exports.locate(folder, scratch), scratch)
+        # One row per column of the tables to be made comes here, however many files there are.
         tables = defaultdict(list)
-        for column in column_evidence(exports).collect():
-            tables[identifier(column.table_name)].append(column)
+        for column in evidence.collect():
+            tables[column.table_name].append(column)
+        names = stored_names(tables)
         writes = {
-            table: partial(_store_table, exports, columns, database, table)
+            table: partial(_store_table, exports.of_tables([table]), columns, database, names[table])
             for table, columns in tables.items()
         }
-        failures = {}
-        for table, done in attempt_all(spark, writes).items():
-            if done.exception():
-                log.error("table %s was not loaded: %s", table, done.exception())
-                failures.update({column.table_name: done.exception() for column in tables[table]})
-        report = database.reports.replace("load_report", _report(exports.files, failures))
-    counts = dict(report.groupBy("status").count().collect())
-    log.info("files: %s", ", ".join(f"{counts.get(s, 0)} {s}" for s in (LOADED, SKIPPED, FAILED)))
-    return report
+        errors = {table: done.exception() for table, done in attempt_all(spark, writes).items()}
+        failures = {table: first_line(error) for table, error in errors.items() if error}
+        for table, reason in failures.items():
+            log.error("table %s was not loaded: %s", table, reason)
+        report = database.reports.replace("load_report", _with_failures(exports, failures).report())
+    log_outcomes(report)
+    return Load(report, {names[table] for table in tables if table not in failures}, failures)
+
+
+def stored_names(tables: Collection[str]) -> dict[str, str]:
+    """The name that each table is stored under, where case makes no difference.
+
+    Of several that differ only in case, the first in order gets the plain name, and the others a
+    checksum of their spelling after it.
+    """
+    names: dict[str, str] = {}
+    for table in sorted(tables):
+        plain = identifier(table)
+        is_taken = plain in names.values()
+        names[table] = f"{plain}_{zlib.crc32(table.encode()):08x}" if is_taken else plain
+    return names
+
+
+def log_outcomes(report: DataFrame) -> int:
+    """Log how many files have each status, and return the number of rows loaded."""
+    totals = report.groupBy("status").agg(F.count("*"), F.sum("row_count")).collect()
+    for status, files, _ in totals:
+        log.log(logging.WARNING if status == FAILED else logging.INFO, "%d files %s", files, status)
+    return sum(rows for _, _, rows in totals)
 
 
 def _store_table(exports: Exports, evidence: list[Row], database: Database, table: str) -> None:
@@ -120,9 +170,8 @@ def _store_table(exports: Exports, evidence: list[Row], database: Database, tabl
     while source_column in spellings:
         source_column += "_"
 
-    sizes = {column.table_name: column.value_count + column.null_count for column in evidence}
-    stored = database.replace(table, exports.of_tables(list(sizes)).rows(values, source_column))
-    _verify(table, stored.count(), sum(sizes.values()))
+    stored = database.replace(table, exports.rows(values, source_column))
+    _verify(table, stored.count(), evidence[0].value_count + evidence[0].null_count)
 
 
 def _cast(field: Column, kind: str) -> Column:
@@ -136,19 +185,14 @@ def _verify(table: str, written: int, expected: int) -> None:
     log.info("table %s: %d rows", table, written)
 
 
-def _report(files: DataFrame, failures: dict[str, BaseException]) -> DataFrame:
-    is_loaded = F.col("status") == LOADED
-    for table, error in failures.items():
-        lost = is_loaded & (F.col("table_name") == table)
-        reason = f"table not written: {first_line(error)}"
+def _with_failures(exports: Exports, failures: Mapping[str, str]) -> Exports:
+    files = exports.files
+    for table, reason in failures.items():
+        lost = (F.col("status") == LOADED) & (F.col("table_name") == table)
         files = files.withColumns(
             {
-                "problem": F.when(lost, reason).otherwise(F.col("problem")),
+                "problem": F.when(lost, f"table not written: {reason}").otherwise(F.col("problem")),
                 "status": F.when(lost, FAILED).otherwise(F.col("status")),
             }
         )
-    return files.select(
-        *("file_path", "table_name", "status", "encoding"),
-        F.when(is_loaded, F.col("kept_rows")).otherwise(0).alias("row_count"),
-        *("padded_rows", "dropped_rows", "problem"),
-    )
+    return Exports(exports.folder, files)

@@ -1,4 +1,4 @@
-"""From lines to CSV records, with no file having to pass through a single task.
+"""From lines to CSV records, with no file passing through a single task and no line shuffled.
 
 Whether a line begins inside a quoted field depends on all lines before it. But a line, and
 likewise a whole block of lines, affects that state in a way that two flags describe:
@@ -6,9 +6,9 @@ likewise a whole block of lines, affects that state in a way that two flags desc
 - `opens`: begun outside of quotes, it ends inside;
 - `stays`: begun inside of quotes, it ends inside.
 
-One aggregation gives these flags per block, and a scan over each file's few blocks gives the
-state at every block's start. Blocks without a record that spans lines are then parsed where they
-lie. Only the others are shuffled, in pieces that are cut at the ends of records.
+A first pass keeps only these flags for each block. A scan over each file's few blocks then gives
+the state at every block's start, and so a byte in it at which a record begins. The pieces between
+those bytes are read by any task, each on its own.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from starloom.ingest.lines import LATIN_1, byte_facts, line_statistics
+from starloom.ingest.lines import LATIN_1, encoding_of, line_statistics
 
 # A quote opens a field only at the field's start, so the inch mark in `26" wheel` is plain text.
 # The quantifiers are possessive: a field of any length needs no backtracking and no stack.
@@ -26,73 +26,46 @@ _ENDS_OUTSIDE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _ENDS_OUTSIDE_FROM_INSIDE = rf"\A{_REST_OF_QUOTED}[^,]*+(?:,{_FIELD})*+\z"
 
 
-def mark_lines(lines: DataFrame) -> DataFrame:
-    """Add the two flags, and a `position` that is unique and rises within a block.
+def describe_files(lines: DataFrame) -> DataFrame:
+    """Per `file_id`: its `encoding`, whether it `is_unclosed`, and the `cuts` that make its pieces.
 
-    Positions depend on how files were split, so later steps must share one persisted result.
+    A cut is the `end` of a piece. A piece `is_tangled` if a record in it may span lines.
     """
-    line = F.col("line")
-    has_quote = line.contains('"')
-    return lines.withColumns(
-        {
-            "position": F.monotonically_increasing_id(),
-            "opens": has_quote & ~line.rlike(_ENDS_OUTSIDE),
-            "stays": ~has_quote | ~line.rlike(_ENDS_OUTSIDE_FROM_INSIDE),
-        }
-    )
-
-
-def describe_blocks(marked: DataFrame) -> DataFrame:
-    """One row per block: how it begins, where to cut it, and what holds for its whole file."""
-    in_order = Window.partitionBy("uri").orderBy("block")
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    line_bytes, invalid_lines = F.sum("line_bytes").over(whole), F.sum("invalid_lines").over(whole)
-    # A new piece begins in every block at whose start no record is under way, or in which one ends.
-    has_cut = F.expr("NOT starts_inside OR first_close IS NOT NULL")
-    blocks = _with_start_state(_block_flags(marked), in_order).withColumns(
+    in_order = Window.partitionBy("file_id").orderBy("start")
+    blocks = _with_start_state(_block_flags(lines), in_order).withColumns(
         {
-            "piece": F.count_if(has_cut).over(in_order),
-            "file_id": F.first("first_line").over(whole),
-            "first_filled": F.first("first_filled", ignorenulls=True).over(whole),
-            "is_unclosed": F.expr("last(if(starts_inside, stays, opens))").over(whole),
-            **byte_facts(F.col("size"), line_bytes, invalid_lines),
+            "ends_inside": F.expr("if(starts_inside, stays, opens)"),
+            "next_close": F.lead("first_close").over(in_order),
         }
     )
-    return blocks.selectExpr(
-        *("uri", "block", "starts_inside", "first_close", "piece"),
-        *("file_id", "encoding", "is_unclosed", "is_whole"),
-        "starts_inside OR has_opening AS is_tangled",
-        "first_line = file_id AS is_first",
-        # In a file that is not UTF-8, the bytes that the reader took for a mark are ordinary text.
-        f"has_bom AND encoding = '{LATIN_1}' AS lost_mark",
-        "if(lost_mark, file_id, first_filled) AS header_at",
+    # A block's piece ends with the block, or else with the record that is then under way.
+    cut = """
+        struct(
+            if(ends_inside, next_close, last_end) AS end,
+            starts_inside OR has_opening AS is_tangled
+        )
+    """
+    return blocks.groupBy("file_id").agg(
+        encoding_of(F.sum("invalid_lines")).alias("encoding"),
+        F.max_by("ends_inside", "start").alias("is_unclosed"),
+        F.expr(f"sort_array(filter(collect_list({cut}), cut -> cut.end IS NOT NULL)) AS cuts"),
     )
 
 
-def parse_records(marked: DataFrame, blocks: DataFrame) -> DataFrame:
-    """The `fields` of every record, with `is_header` and the `block` and `position` it begins at.
-
-    `blocks` holds the blocks to parse, each with a `table_id` that its records take along.
+def pieces_of(files: DataFrame) -> DataFrame:
+    """One row for each piece of the files' bodies: `start`, `end` and `is_tangled`."""
+    pieces = """
+        transform(cuts, (cut, place) -> struct(
+            greatest(get(cuts, place - 1).end, body) AS start, cut.end, cut.is_tangled
+        ))
     """
-    carried = ["file_id", "table_id", "header_at"]
-    decoded = F.expr(f"""
-        CASE
-            WHEN lost_mark AND position = file_id THEN decode(X'EFBBBF' || binary(line), encoding)
-            WHEN encoding = '{LATIN_1}' THEN decode(binary(line), encoding)
-            ELSE line
-        END
-    """)
-    lines = marked.join(blocks, ["uri", "block"]).withColumn("line", decoded)
-    plain = lines.where("NOT is_tangled").select(*carried, "block", "position", "line")
-    records = plain.unionByName(_join_spanning_lines(lines.where("is_tangled"), carried))
-    text = F.expr(r"if(endswith(line, '\r'), left(line, length(line) - 1), line)")
-    return (
-        records.where(r"line NOT IN ('', '\r')")
-        .withColumn("text", text)
-        .withColumn("fields", split_fields(F.col("text")))
-        .withColumn("is_header", F.expr("position = header_at"))
-        .select("file_id", "table_id", "block", "position", "is_header", "fields")
-    )
+    return files.selectExpr("*", f"inline({pieces})").drop("cuts", "body").where("start < end")
+
+
+def fields_of(record: Column) -> Column:
+    """The fields of a record's bytes in the row's `encoding`."""
+    is_latin = F.col("encoding") == LATIN_1
+    return split_fields(F.when(is_latin, F.decode(record, LATIN_1)).otherwise(record.cast("string")))
 
 
 def split_fields(record: Column) -> Column:
@@ -108,55 +81,43 @@ def split_fields(record: Column) -> Column:
     )
 
 
-def _block_flags(marked: DataFrame) -> DataFrame:
-    """Each block's `opens` and `stays`, and the positions of some notable lines in it.
+def _block_flags(lines: DataFrame) -> DataFrame:
+    """Each block's `opens` and `stays`, and the positions after some notable lines in it.
 
     A line with equal flags sets the state whatever it was; one that opens but does not stay flips
     it. So a block's effect is its last setting, if any, and whether the flips after that are odd.
     """
+    line = F.col("line")
+    has_quote = line.contains('"')
+    flags = {
+        "opens": has_quote & ~line.rlike(_ENDS_OUTSIDE),
+        "stays": ~has_quote | ~line.rlike(_ENDS_OUTSIDE_FROM_INSIDE),
+    }
     summaries = [
-        "min(position) AS first_line",
-        r"min(position) FILTER (WHERE line NOT IN ('', '\r')) AS first_filled",
+        "max(position) AS last_end",
         "min(position) FILTER (WHERE NOT stays) AS first_close",
         "bool_or(opens) AS has_opening",
         "max(position) FILTER (WHERE opens = stays) AS last_setting",
         "max_by(opens, position) FILTER (WHERE opens = stays) AS sets_inside",
         "collect_list(position) FILTER (WHERE opens AND NOT stays) AS flips",
     ]
-    blocks = marked.groupBy("uri", "size", "block").agg(*line_statistics(), *map(F.expr, summaries))
-    return blocks.selectExpr(
-        "*",
+    blocks = lines.withColumns(flags).groupBy("file_id", "start")
+    return blocks.agg(*line_statistics(), *map(F.expr, summaries)).selectExpr(
+        "* EXCEPT (flips)",
         "size(filter(flips, at -> at > coalesce(last_setting, -1))) % 2 = 1 AS is_flipped",
         "coalesce(sets_inside, false) != is_flipped AS opens",
         "opens = (last_setting IS NOT NULL) AS stays",
     )
 
 
-def _with_start_state(rows: DataFrame, in_order: WindowSpec) -> DataFrame:
-    """Add `starts_inside` to lines or blocks: the state last set, with the flips since."""
+def _with_start_state(blocks: DataFrame, in_order: WindowSpec) -> DataFrame:
+    """Add `starts_inside`: the state last set, with the flips since."""
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     flips = F.expr("count_if(opens AND NOT stays)").over(earlier)
     # Adding the flips so far to a setting cancels them, as they are added again below.
     setting = F.expr("last(if(opens = stays, int(opens) + flips_before, NULL), true)").over(earlier)
     return (
-        rows.withColumn("flips_before", flips)
+        blocks.withColumn("flips_before", flips)
         .withColumn("setting", setting)
         .withColumn("starts_inside", F.expr("(coalesce(setting, 0) + flips_before) % 2 = 1"))
     )
-
-
-def _join_spanning_lines(lines: DataFrame, carried: list[str]) -> DataFrame:
-    """Whole records from the lines of blocks in which some record spans lines."""
-    # The lines that finish a record of an earlier block join that block's piece.
-    piece = F.expr("if(starts_inside AND position <= first_close, piece - 1, piece)")
-    in_order = Window.partitionBy("file_id", "piece").orderBy("block", "position")
-    numbered = _with_start_state(lines.withColumn("piece", piece), in_order).withColumn(
-        "record", F.expr("count_if(NOT starts_inside)").over(in_order)
-    )
-    parts = F.expr("sort_array(collect_list(struct(block, position, line))) AS parts")
-    return numbered.groupBy(*carried, "piece", "record").agg(parts).selectExpr(
-        *carried,
-        "parts[0].block AS block",
-        "parts[0].position AS position",
-        r"array_join(parts.line, '\n') AS line",
-    )

@@ -5,27 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.ingest.exports import LOADED, Exports
+from starloom.ingest.exports import LOADED, Exports, headers_of
 from starloom.ingest.lines import CsvFolder
 from starloom.ingest.names import normalize_nulls
-from starloom.operators.joins import lookup_join
 from starloom.sources.scratch import Scratch
 
 
 def trace_records(spark: SparkSession, folder: str) -> DataFrame:
     """Every record below a header as its fields, before any is dropped, nulled or typed."""
-    exports = _read(spark, folder)
-    paths = exports.files.select("file_id", "file_path")
-    return lookup_join(exports.records, paths, "file_id").select("file_path", "fields")
+    return _locate(spark, folder).records().select("file_path", "fields")
 
 
 def trace_decoding(spark: SparkSession, folder: str) -> DataFrame:
     """The values with other characters than ASCII as they were decoded, to spot garbled text."""
-    exports = _read(spark, folder)
-    values = exports.records.select("file_id", F.explode("fields").alias("value"))
-    files = exports.files.select("file_id", "table_name", "encoding")
     return (
-        lookup_join(values.where(F.octet_length("value") > F.length("value")), files, "file_id")
+        _locate(spark, folder)
+        .records("table_name")
+        .withColumn("value", F.explode("fields"))
+        .where(F.octet_length("value") > F.length("value"))
         .groupBy("table_name", "encoding", "value")
         .agg(F.count("*").alias("value_count"))
     )
@@ -45,27 +42,26 @@ def trace_unloaded_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def trace_markers(spark: SparkSession, folder: str) -> DataFrame:
     """How often each missing-value marker turns a field of each column into null."""
-    exports = _read(spark, folder)
-    files = exports.loaded_files()
-    fields = exports.kept_records(files.select("file_id", "columns")).select(
-        "file_id", F.posexplode("fields").alias("place", "marker")
-    )
-    markers = fields.where(normalize_nulls(F.col("marker")).isNull())
     return (
-        markers.groupBy("file_id", "place", "marker")
-        .count()
-        .join(files, "file_id")
+        _locate(spark, folder)
+        .kept_records("table_name", "columns")
+        .select("table_name", "columns", F.posexplode("fields").alias("place", "marker"))
+        .where(normalize_nulls(F.col("marker")).isNull())
         .groupBy("table_name", F.get("columns", F.col("place")).alias("column_name"), "marker")
-        .agg(F.sum("count").alias("value_count"))
+        .agg(F.count("*").alias("value_count"))
     )
 
 
 def trace_column_names(spark: SparkSession, folder: str) -> DataFrame:
     """Each spelling of a column in a table's headers, and the name that it is cleaned to."""
     spellings = F.inline(F.arrays_zip("header", "columns")).alias("written_name", "column_name")
-    names = _read(spark, folder, headers_only=True).files.select("table_name", spellings)
+    names = headers_of(CsvFolder(spark, folder), Scratch(spark)).select("table_name", spellings)
     return names.groupBy(*names.columns).agg(F.count("*").alias("header_count"))
 
 
-def _read(spark: SparkSession, folder: str, headers_only: bool = False) -> Exports:
-    return Exports.read(CsvFolder(spark, folder), Scratch(spark), headers_only=headers_only)
+def _read(spark: SparkSession, folder: str) -> Exports:
+    return Exports.read(CsvFolder(spark, folder), Scratch(spark))
+
+
+def _locate(spark: SparkSession, folder: str) -> Exports:
+    return Exports.locate(CsvFolder(spark, folder), Scratch(spark))

@@ -9,36 +9,84 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.ingest.audits import audit_encodings
+from starloom.ingest.detection import detect_encodings
 from starloom.ingest.file_access import convert_files
-from starloom.ingest.lines import CsvFolder
-from starloom.session import shuffle_partitions
+from starloom.ingest.lines import LATIN_1, UTF_8, CsvFolder
+from starloom.operators.ordering import deal_by_weight
+from starloom.sources.database import Database
 from starloom.sources.filesystem import Folder
 from starloom.sources.scratch import Scratch
 
 log = logging.getLogger(__name__)
 
-_RESULT = (
-    "file_path string, source_encoding string, "
-    "byte_count bigint, char_count bigint, sha256 string, problem string"
-)
+_WRITTEN = "byte_count bigint, char_count bigint, sha256 string, problem string"
 
+# What creating and renaming a file costs, as a number of bytes converted.
+_FILE_BYTES = 1 << 20
 
-def transcode_utf8(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+
+def transcode_utf8(
+    spark: SparkSession, folder: str, target: str | None = None, database: str | None = None
+) -> DataFrame:
     """Write every CSV file as UTF-8 under the same path below `target`, and describe the copies.
 
-    Only the encoding changes, and a UTF-8 file loses its byte-order mark. The encoding is decided
-    by a split scan of all bytes. Since a file stays one file with one digest, one task streams it,
-    in pieces. A file that fails has nulls in the result and does not stop the others.
+    Only the encoding changes, and a UTF-8 file loses its byte-order mark. As in a load, a split
+    scan of all bytes decides between UTF-8 and ISO-8859-1. A file that fails has nulls in the
+    result and does not stop the others; the reason is in the report `conversion_report`.
+    """
+    source = CsvFolder(spark, folder)
+    files = audit_encodings(source).select("file_path", F.col("encoding").alias("source_encoding"))
+    return _convert(source, files, target, database).drop("problem")
+
+
+def convert_detected_encoding(
+    spark: SparkSession,
+    folder: str,
+    target: str | None = None,
+    database: str | None = None,
+    sample_bytes: int = 100_000,
+) -> DataFrame:
+    """Rewrite every CSV file as UTF-8 from the character set that its bytes suggest.
+
+    This is `transcode_utf8` for folders that also hold UTF-16, Cyrillic and other exports. The
+    guess is that of `detect_file_encoding`. A file that begins like ASCII or UTF-8 is checked to
+    its end, and taken as windows-1252 if it is neither. Undecodable bytes become U+FFFD.
     """
-    scratch = Scratch(spark)
-    source, copies = CsvFolder(spark, folder), Folder(spark, target or scratch.new_path())
+    source = CsvFolder(spark, folder)
+    whole = audit_encodings(source).select("file_path", F.col("encoding").alias("fallback"))
+    guess = F.col("encoding")
+    looks_plain = guess.isNull() | guess.isin("ascii", UTF_8)
+    is_refuted = looks_plain & (F.col("fallback") == LATIN_1)
+    # ISO-8859-1 was guessed from the sample alone, and windows-1252 agrees with it on all of that.
+    encoding = F.when(is_refuted | (guess == LATIN_1), "windows-1252").when(looks_plain, UTF_8)
+    files = detect_encodings(source, sample_bytes).join(whole, "file_path").select(
+        "file_path",
+        encoding.otherwise(guess).alias("source_encoding"),
+        F.when(is_refuted, 0.5).otherwise(F.col("confidence")).alias("confidence"),
+    )
+    return _convert(source, files, target, database).drop("byte_count", "problem")
+
+
+def _convert(
+    source: CsvFolder, files: DataFrame, target: str | None, database: str | None
+) -> DataFrame:
+    """Convert each `file_path` from its `source_encoding`, and store the report.
+
+    Since a file stays one file with one digest, one task streams it, in pieces. Files are dealt
+    by size, so a large one has a task to itself.
+    """
+    spark = source.spark
+    copies = Folder(spark, target or Scratch(spark).new_path())
     if source.root.contains(copies) or copies.contains(source.root):
         raise ValueError("the converted files need a folder apart from the exports")
-    files = audit_encodings(source).select("file_path", F.col("encoding").alias("source_encoding"))
     convert = partial(convert_files, source_uri=source.root.uri, target_uri=copies.uri)
-    spread = files.repartition(shuffle_partitions(spark), "file_path")
-    # Held, so that looking at the result does not write the files again.
-    report = scratch.hold(spread.mapInArrow(convert, _RESULT))
-    for failure in report.where(F.isnotnull("problem")).toLocalIterator():
-        log.error("%s was not converted: %s", failure.file_path, failure.problem)
-    return report.drop("problem")
+    schema = ", ".join([*(" ".join(column) for column in files.dtypes), _WRITTEN])
+    sized = files.join(source.listing().select("file_path", "size"), "file_path")
+    with Scratch(spark) as scratch:
+        weight = F.coalesce("size", F.lit(0)) + _FILE_BYTES
+        dealt = deal_by_weight(sized, "file_path", weight, scratch).select(*files.columns)
+        reports = Database.open(spark, database).reports
+        report = reports.replace("conversion_report", dealt.mapInArrow(convert, schema))
+    if failures := report.where(F.isnotnull("problem")).count():
+        log.error("%d files were not converted; see conversion_report", failures)
+    return report

@@ -14,14 +14,14 @@ from starloom.gold import customers as gold_customers
 from starloom.gold import estimates, orders, periods, products
 from starloom.incremental import customers as changing_customers
 from starloom.incremental import facts as changing_facts
-from starloom.incremental import preview
+from starloom.incremental import deliveries, preview, replay
 from starloom.ingest import audits, detection, load, parquet, transcode
 from starloom.ingest import traces as load_traces
 from starloom.learning import forecast, recommendations, repeat_purchase, segments
 from starloom.models import jobs as models
 from starloom.models import traces as model_traces
 from starloom.olap import adhoc, navigation, reports
-from starloom.plans import build, refresh
+from starloom.plans import build, refresh, reporting
 from starloom.quality import coverage, freshness, identity, inventory, keys, values
 from starloom.streaming import customers as customer_stream
 from starloom.streaming import exports as export_stream
@@ -47,10 +47,12 @@ SUBJECTS: Mapping[str, tuple[Job, ...]] = {
         audits.encoding_audit,
         detection.detect_file_encoding,
         transcode.transcode_utf8,
+        transcode.convert_detected_encoding,
     ),
     "Star schema": (
         refresh.build_warehouse,
         build.build_silver,
+        reporting.build_gold,
         models.dim_customer,
         models.dim_product,
         models.dim_territory,
@@ -97,6 +99,8 @@ SUBJECTS: Mapping[str, tuple[Job, ...]] = {
         identity.customer_golden_records,
     ),
     "Incremental loads": (
+        deliveries.refresh_warehouse,
+        replay.replay_rejected_sales,
         changing_facts.fact_sales_incremental,
         preview.feed_merge_preview,
         changing_facts.fact_sales_merge,

@@ -68,12 +68,15 @@ def sales_forecast(
 def total_forecast(totals: Mapping[int, int], ahead: int) -> float:
     """All products' units `ahead` months from the cutoff; `totals` is by month from the cutoff.
 
-    It is the same month a year before, grown as the last months have grown over that year.
-    With less history than that needs, it is the average of the last months that had sales.
+    It is the level of the last months, times how the same month stood to those a year before.
+    That season counts in proportion to how many of those earlier months the history covers.
     """
-    recent = [totals.get(ago, 0) for ago in range(-_GROWTH_MONTHS, 0)]
-    year_before = [totals.get(ago - 12, 0) for ago in range(-_GROWTH_MONTHS, 0)]
-    if min(year_before) > 0 and totals.get(ahead - 12, 0) > 0:
-        return max(totals[ahead - 12] * sum(recent) / sum(year_before), 0.0)
-    active = [total for total in recent if total > 0]
-    return sum(active) / len(active) if active else 0.0
+    begin = min(totals, default=0)
+    recent = [max(totals.get(ago, 0), 0) for ago in range(max(-_GROWTH_MONTHS, begin), 0)]
+    earlier = range(max(-_GROWTH_MONTHS - 12, begin), -12)
+    year_before = [max(totals.get(ago, 0), 0) for ago in earlier]
+    level = sum(recent) / max(len(recent), 1)
+    # Counting at least one unit on both sides keeps the ratio finite after months without sales.
+    usual = sum(year_before) / max(len(year_before), 1)
+    season = max(totals.get(ahead - 12, 0), 1) / max(usual, 1)
+    return level * (1 + (season - 1) * len(year_before) / _GROWTH_MONTHS)

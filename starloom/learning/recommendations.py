@@ -18,10 +18,6 @@ from starloom.warehouse import Warehouse
 
 CUSTOMER, PRODUCT = "customer_key", "product_key"
 
-# A rule needs this many buyers of both products, and must add this much to the chance of buying.
-_MIN_BUYERS = 3
-_MIN_GAIN = 0.1
-
 # Made-up buyers who did not buy the other product; they damp the rules of rare products.
 _DAMPING = 10
 
@@ -32,12 +28,15 @@ def product_recommendations(
     database: str | None = None,
     cutoff: date = date(2017, 7, 1),
     offers: int = 5,
+    min_buyers: int = 3,
+    min_gain: float = 0.1,
 ) -> DataFrame:
     """The best `offers` new products for each customer, and whether each was `bought_later`.
 
     From the facts before `cutoff` it learns rules: how much likelier a buyer of one product is to
     have bought another than customers are in general. A product scores the gains of all rules that
     lead to it from the customer's history. Popularity breaks ties and fills the remaining places.
+    A rule needs `min_buyers` of both products, and must add `min_gain` to the chance of buying.
     """
     warehouse = Warehouse(spark, source, database)
     scratch, is_past = warehouse.scratch, F.col("order_date") < cutoff.isoformat()
@@ -48,7 +47,9 @@ def product_recommendations(
     )
     baskets = Baskets(purchases.where("owned"), CUSTOMER, PRODUCT, scratch)
     rules, ranking = run_all(
-        spark, lambda: scratch.hold(_rules(baskets)), lambda: _by_popularity(baskets, scratch)
+        spark,
+        lambda: scratch.hold(_rules(baskets, min_buyers, min_gain)),
+        lambda: _by_popularity(baskets, scratch),
     )
     best_first = [F.desc_nulls_last("score"), F.asc_nulls_last("rank"), PRODUCT]
     candidates = _candidates(purchases, rules, ranking, offers)
@@ -83,10 +84,10 @@ def _candidates(
     return summed.where(~F.col("owned") & (F.isnotnull("score") | F.isnotnull("rank")))
 
 
-def _rules(baskets: Baskets) -> DataFrame:
+def _rules(baskets: Baskets, min_buyers: int, min_gain: float) -> DataFrame:
     """From `product_key` to `suggested`, with the `gain` in billionths so that sums are exact."""
     items = F.col("items")
-    directed = baskets.frequent_sets(_MIN_BUYERS, max_size=2).select(
+    directed = baskets.frequent_sets(min_buyers, max_size=2).select(
         F.explode(F.array(items, F.reverse(items))).alias("items"), "count"
     )
     rules = directed.select(items[0].alias(PRODUCT), items[1].alias("suggested"), "count")
@@ -94,7 +95,7 @@ def _rules(baskets: Baskets) -> DataFrame:
     rules = baskets.with_item_count(rules, "suggested", "suggested_buyers")
     confidence = F.col("count") / (F.col("buyers") + _DAMPING)
     gain = confidence - F.col("suggested_buyers") / max(baskets.count, 1)
-    return rules.where(gain >= _MIN_GAIN).select(
+    return rules.where(gain >= min_gain).select(
         PRODUCT, "suggested", (gain * 1e9).cast("bigint").alias("gain")
     )
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import partial
 from typing import Any
@@ -13,18 +13,30 @@ from pyspark.sql import functions as F
 from starloom.concurrency import run_all
 from starloom.models.dimensions import days_spanned, describe_days, household_attributes
 from starloom.models.facts import rejected_lines, require_readable_dates
-from starloom.sources.schemas import SALES
-from starloom.sources.views import create_filtered_view
-from starloom.warehouse import FACTS, YEAR_END, Warehouse
+from starloom.sources.raw import RawTables
+from starloom.sources.schemas import SALES, SALES_TABLES
+from starloom.sources.views import filtered_sql
+from starloom.warehouse import FACTS, MODELS, SOURCE, YEAR_END, Warehouse
 
 MARRIED_HOME_OWNERS = {"marital_status": "M", "home_owner": "Y"}
+_NAME_AND_PLACE = ("customer_key", "first_name", "last_name", "occupation", "city")
+
+REJECTS = "fact_rejects"
 
 
 def dim_customer(
-    spark: SparkSession, source: str, database: str | None = None, run_time: datetime = YEAR_END
+    spark: SparkSession,
+    source: str,
+    database: str | None = None,
+    run_time: datetime = YEAR_END,
+    date_forms: Sequence[str] = (),
 ) -> DataFrame:
-    """Store the customer dimension: full names, defaults, birthdays, ages and decoded codes."""
-    return Warehouse(spark, source, database, run_time).store("dim_customer")
+    """Store the customer dimension: full names, defaults, birthdays, ages and decoded codes.
+
+    `date_forms` are further ways in which a birthday may be written, such as 'd.M.yyyy'.
+    """
+    raw = RawTables(spark, source, date_forms=date_forms)
+    return Warehouse(spark, raw, database, run_time).store("dim_customer")
 
 
 def dim_product(
@@ -62,12 +74,15 @@ def fact_sales(
     database: str | None = None,
     run_time: datetime = YEAR_END,
     strict: bool = False,
+    date_forms: Sequence[str] = (),
 ) -> DataFrame:
     """Store the sales fact, and set the order lines that are no facts aside in `fact_rejects`.
 
     With `strict`, an unreadable order date fails the job before anything is replaced.
+    `date_forms` are further ways in which it may be written, such as 'yyyy-MM-dd HH:mm:ss'.
     """
-    return store_facts(Warehouse(spark, source, database, run_time), strict)
+    raw = RawTables(spark, source, date_forms=date_forms)
+    return store_facts(Warehouse(spark, raw, database, run_time), strict)
 
 
 def fact_rejects(spark: SparkSession, source: str, database: str | None = None) -> DataFrame:
@@ -86,9 +101,13 @@ def store_facts(warehouse: Warehouse, strict: bool = False) -> DataFrame:
     return stored
 
 
-def store_rejects(warehouse: Warehouse) -> DataFrame:
-    rejects = rejected_lines(warehouse.raw.sales()).select("source_table", "reasons", *SALES)
-    return warehouse.database.replace("fact_rejects", rejects.hint("rebalance"))
+def store_rejects(warehouse: Warehouse, tables: Sequence[str] = SALES_TABLES) -> DataFrame:
+    rejects = rejects_of(warehouse, tables)
+    return warehouse.database.replace(REJECTS, rejects, partition=SOURCE).select(*rejects.columns)
+
+
+def rejects_of(warehouse: Warehouse, tables: Sequence[str]) -> DataFrame:
+    return rejected_lines(warehouse.raw.sales(tables)).select(SOURCE, "reasons", *SALES)
 
 
 def customer_income_bands(spark: SparkSession, source: str) -> DataFrame:
@@ -103,10 +122,16 @@ def materialize_view(
     run_time: datetime = YEAR_END,
     view: str = "married_home_owners",
     conditions: Mapping[str, Any] = MARRIED_HOME_OWNERS,
+    model: str = "dim_customer",
+    columns: Sequence[str] = _NAME_AND_PLACE,
 ) -> DataFrame:
-    """Store the customer dimension and publish a view of the customers who meet `conditions`."""
+    """Publish a view of some `columns` of the rows of a `model` that meet the `conditions`.
+
+    The model is any stored table or view. One of the star schema is built if it is not stored.
+    """
     warehouse = Warehouse(spark, source, database, run_time)
-    warehouse.store("dim_customer")
-    columns = ["customer_key", "first_name", "last_name", "occupation", "city"]
-    name = create_filtered_view(warehouse.database, view, "dim_customer", columns, conditions)
-    return spark.table(name)
+    stored = warehouse.database
+    if model in MODELS and not stored.has(model):
+        warehouse.store(model)
+    stored.replace_by_view(view, filtered_sql(model, conditions, columns), [model])
+    return stored.read(view)

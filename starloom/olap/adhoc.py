@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,7 +54,7 @@ def ranked_totals(
     measure: str = "total_sales",
 ) -> DataFrame:
     """Lines, units, sales and profit by any attributes, with the highest `measure` first."""
-    totals = Warehouse(spark, source, database).star().summarise(by, MEASURES, where)
+    totals = _totals(Warehouse(spark, source, database), by, where)
     return sort_result(totals, [measure], by)
 
 
@@ -67,7 +68,7 @@ def top_totals(
     k: int = 10,
 ) -> DataFrame:
     """The `k` customers, or other groups, with the highest `measure`."""
-    totals = Warehouse(spark, source, database).star().summarise(by, MEASURES, where)
+    totals = _totals(Warehouse(spark, source, database), by, where)
     return top_k(totals, measure, k, ties=by)
 
 
@@ -81,4 +82,21 @@ def store_totals(
 ) -> DataFrame:
     """Replace `table` by the totals of these groups, stored in their order for quick lookups."""
     warehouse = Warehouse(spark, source, database)
-    return warehouse.database.replace(table, warehouse.star().summarise(by, MEASURES, where), by)
+    return warehouse.database.replace(table, _totals(warehouse, by, where), by)
+
+
+def _totals(warehouse: Warehouse, by: Sequence[str], where: Mapping[str, Any] | None) -> DataFrame:
+    return warehouse.star(*_period(where or {})).summarise(by, MEASURES, where)
+
+
+def _period(where: Mapping[str, Any]) -> tuple[date | None, date | None]:
+    """The days that a year, perhaps with a quarter or month, leaves; they bound the scan."""
+    year, quarter, month = (where.get(name) for name in ("year", "quarter", "month"))
+    if year not in range(1, 9999):
+        return None, None
+    first, months = 0, 12
+    if month in range(1, 13):
+        first, months = int(month) - 1, 1
+    elif quarter in range(1, 5):
+        first, months = 3 * int(quarter) - 3, 3
+    return tuple(date(int(year) + at // 12, at % 12 + 1, 1) for at in (first, first + months))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.money import or_zero, ratio
 from starloom.models.dimensions import GEOGRAPHY, UNKNOWN_KEY, territory_members
-from starloom.operators.relational import top_k_per_group, union_all
+from starloom.operators.relational import top_k_per_group
 from starloom.operators.star import LINE_COUNT, sums_of
 from starloom.warehouse import Warehouse
 
@@ -40,8 +40,8 @@ def star_join(spark: SparkSession, source: str, database: str | None = None) ->
 def olap_cube(spark: SparkSession, source: str, database: str | None = None) -> DataFrame:
     """Store `sales_cube`: totals and buyers for every subset of year, category and country.
 
-    Totals add up, so the cube is made from those of its finest cells. Buyers do not: each
-    customer's finest cells are brought together, and the cells above them counted once.
+    Facts are summed once, by customer and finest cell. Each customer's sums are then brought
+    together and rolled up, so that a buyer is counted once in every cell above.
     """
     warehouse = Warehouse(spark, source, database)
     axes = ["year", "product_category_name", "country"]
@@ -51,23 +51,21 @@ def olap_cube(spark: SparkSession, source: str, database: str | None = None) ->
         "total_profit": "profit_amount",
     }
     lines = warehouse.star().join([*axes, "customer_key", "sales_amount", "profit_amount"])
-    finest = lines.groupBy(*axes).agg(*sums_of(measures))
-    totals = finest.cube(*axes).agg(*[F.sum(name).alias(name) for name in measures])
+    sums = [F.sum(name).alias(name) for name in measures]
     cells = [
         F.struct(*[F.when(F.lit(axis in subset), F.col(axis)).alias(axis) for axis in axes])
         for size in range(len(axes) + 1)
         for subset in itertools.combinations(axes, size)
     ]
-    buyers = (
-        lines.select("customer_key", *axes)
-        .distinct()
+    cube = (
+        lines.groupBy("customer_key", *axes)
+        .agg(*sums_of(measures))
         .repartition("customer_key")
-        .select("customer_key", F.inline(F.array(*cells)))
+        .select("customer_key", F.inline(F.array(*cells)), *measures)
+        .groupBy("customer_key", *axes)
+        .agg(*sums)
         .groupBy(*axes)
-        .agg(F.count_distinct("customer_key").alias("customer_count"))
-    )
-    cube = union_all([totals, buyers], pad=True).groupBy(*axes).agg(
-        *[F.max(name).alias(name) for name in (*measures, "customer_count")]
+        .agg(*sums, F.count("*").alias("customer_count"))
     )
     return warehouse.database.replace("sales_cube", cube)
 

@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.session import shuffle_partitions
+from starloom.sources.layout import quoted
 
-_TRACKED_KEYS = 10_000
-_MOST_HOT_KEYS = 1_000
+# The bounds on how many keys the sketch tracks.
+_TRACKED_KEYS, _MOST_TRACKED_KEYS = 10_000, 1_000_000
 
 # Salts are hashed to partitions, and some collide. With several to each, the loads even out.
 _SALTS_PER_PARTITION = 4
@@ -37,9 +38,12 @@ def is_hot(rows: DataFrame, key: str) -> Column:
     They come from a sketch of the key's hash, so the key may be of any type, and null counts too.
     """
     hashed = F.xxhash64(key)
-    frequent = F.call_function("approx_top_k", hashed, F.lit(_MOST_HOT_KEYS), F.lit(_TRACKED_KEYS))
-    items, total = rows.agg(frequent, F.count("*")).first()
-    fair_share = total / shuffle_partitions(rows.sparkSession)
+    # No more keys than there are partitions can each overfill one.
+    partitions = shuffle_partitions(rows.sparkSession)
+    tracked = min(max(10 * partitions, _TRACKED_KEYS), _MOST_TRACKED_KEYS)
+    sizes = F.lit(min(partitions, tracked)), F.lit(tracked)
+    items, total = rows.agg(F.call_function("approx_top_k", hashed, *sizes), F.count("*")).first()
+    fair_share = total / partitions
     return hashed.isin([item["item"] for item in items if item["count"] > fair_share])
 
 
@@ -47,14 +51,17 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
     """Join many rows to a lookup table: 'inner', 'left', 'left_semi' or 'left_anti'.
 
     A small lookup is broadcast. Otherwise both sides are shuffled, and the rows of each hot key
-    are dealt over all partitions, each of which gets a copy of that key's lookup rows.
+    are dealt over all partitions, each of which gets a copy of that key's lookup rows. The
+    salt is a hash of the whole row, so `rows` should have only the columns that are needed.
     """
     if fits_in_broadcast(lookup):
         return rows.join(F.broadcast(lookup), key, how)
     salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     hot = is_hot(rows, key)
-    # The number of the input partition is the same when a task is retried; a random salt is not.
-    salted = rows.withColumn("_salt", F.when(hot, F.spark_partition_id() % salts).otherwise(0))
+    # A row's content and input partition are the same when a task is retried; a random salt is not.
+    content = [rows[quoted(name)] for name, kind in rows.dtypes if "map<" not in kind]
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *content), F.lit(salts)).cast("int")
+    salted = rows.withColumn("_salt", F.when(hot, salt).otherwise(0))
     copies = F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0))
     copied = lookup.where(F.isnotnull(key)).withColumn("_salt", F.explode(copies))
     return salted.join(copied, [key, "_salt"], how).drop("_salt")

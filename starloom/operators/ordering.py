@@ -12,6 +12,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.session import shuffle_partitions
 from starloom.sources.scratch import Scratch
 
 SLICE = "_slice"
@@ -105,3 +106,14 @@ def with_neighbours(rows: DataFrame, key: str, order: str, value: Column) -> Dat
         "_number": (F.col("_number") + F.col("_offset")).cast("int"),
     }
     return scanned.join(carried, parts).withColumns(stitched).drop("_before", "_after", "_offset")
+
+
+def deal_by_weight(rows: DataFrame, key: str, weight: Column, scratch: Scratch) -> DataFrame:
+    """Partitions of about equal total `weight`, in which a heavier row than that is alone."""
+    partitions = shuffle_partitions(rows.sparkSession)
+    weighed = rows.withColumn("_weight", weight.cast("long"))
+    amounts = {"_end": F.col("_weight")}
+    summed, totals = running_totals(weighed, [F.desc("_weight"), key], amounts, scratch)
+    start = (F.col("_end") - F.col("_weight")) / max(totals["_end"], 1)
+    number = F.least((start * partitions).cast("int"), F.lit(partitions - 1))
+    return summed.repartitionById(partitions, number).drop("_weight", "_end")

@@ -59,7 +59,7 @@ class Star:
         to sums per key, with its equal rows folded into a weight, so neither a key with a third
         of the facts nor one that repeats endlessly in the dimension makes a heavy task.
         """
-        rows, lookups = self._parts(by, where or {})
+        rows, lookups = self._parts([*by, *measures.values()], where or {})
         large = [(dimension, lookup) for dimension, lookup in lookups if dimension.large]
         for dimension, lookup in lookups:
             if not dimension.large:
@@ -85,7 +85,9 @@ class Star:
             if own or wanted:
                 members = filter_equals(dimension.load(), own)
                 lookups.append((dimension, members.select(dimension.key, *wanted)))
-        return filter_equals(self.facts, on_facts), lookups
+        needed = {*columns, *(dimension.key for dimension, _ in lookups)}
+        facts = filter_equals(self.facts, on_facts)
+        return facts.select([name for name in facts.columns if name in needed]), lookups
 
 
 def sums_of(measures: Mapping[str, str]) -> list[Column]:

@@ -18,7 +18,8 @@ from starloom.gold import customers, orders, periods, products
 from starloom.models.jobs import store_facts
 from starloom.olap import reports
 from starloom.operators.relational import union_shards
-from starloom.sources.raw import empty_table
+from starloom.sources.database import Database
+from starloom.sources.raw import RawTables, empty_table
 from starloom.warehouse import FACTS, MODELS, YEAR_END, Warehouse
 
 log = logging.getLogger(__name__)
@@ -71,14 +72,17 @@ def build_silver(
     select: Sequence[str] = tuple(MODELS),
     upstream: bool = False,
     downstream: bool = False,
+    date_forms: Sequence[str] = (),
 ) -> DataFrame:
     """Rebuild the star schema from the raw tables; return each of its tables' rows and key range.
 
     `select` names the models or marts to build. `upstream` adds the models that the selected marts
     read, and `downstream` the marts that read the selected models. Each table is replaced whole,
-    so the result does not depend on what was stored, or half stored, before.
+    so the result does not depend on what was stored, or half stored, before. `date_forms` are
+    further ways in which order and birth dates may be written, such as 'M/d/yyyy'.
     """
-    warehouse = Warehouse(spark, source, database, run_time)
+    raw = RawTables(spark, source, date_forms=date_forms)
+    warehouse = Warehouse(spark, raw, database, run_time)
     build_tables(warehouse, choose(select, upstream, downstream))
     summaries = {
         name: warehouse.database.read(name).agg(
@@ -119,7 +123,8 @@ def build_tables(warehouse: Warehouse, names: Sequence[str]) -> None:
     def store(name: str) -> DataFrame:
         return store_facts(warehouse) if name == FACTS else warehouse.store(name)
 
-    outcomes = _attempt(spark, {name: partial(store, name) for name in names if name in MODELS})
+    models = {name: partial(store, name) for name in names if name in MODELS}
+    outcomes = attempt_builds(spark, models)
     broken = {outcome.table_name for outcome in outcomes if outcome.status == FAILED}
     marts = {}
     for name in (name for name in names if name in MARTS):
@@ -127,19 +132,23 @@ def build_tables(warehouse: Warehouse, names: Sequence[str]) -> None:
             outcomes.append(Outcome(name, SKIPPED, f"{', '.join(lacking)} failed"))
         else:
             marts[name] = partial(MARTS[name].job, spark, warehouse.raw, database.address)
-    outcomes += _attempt(spark, marts)
+    outcomes += attempt_builds(spark, marts)
+    conclude(database, "build_report", outcomes)
 
+
+def conclude(database: Database, report_name: str, outcomes: Sequence[Outcome]) -> None:
+    """Log and store the outcomes, and raise `BuildError` unless all tables were built."""
     for outcome in outcomes:
         log.info("%s: %s", outcome.table_name, outcome.status)
     schema = pa.schema([(column, pa.string()) for column in Outcome._fields])
     report = pa.Table.from_pylist([outcome._asdict() for outcome in outcomes], schema)
-    database.reports.replace("build_report", spark.createDataFrame(report).coalesce(1))
+    database.reports.replace(report_name, database.spark.createDataFrame(report).coalesce(1))
     problems = [f"{name}: {problem}" for name, status, problem in outcomes if status != BUILT]
     if problems:
         raise BuildError("; ".join(problems))
 
 
-def _attempt(spark: SparkSession, builds: Mapping[str, Callable]) -> list[Outcome]:
+def attempt_builds(spark: SparkSession, builds: Mapping[str, Callable]) -> list[Outcome]:
     errors = {name: done.exception() for name, done in attempt_all(spark, builds).items()}
     return [
         Outcome(name, FAILED, first_line(error)) if error else Outcome(name, BUILT)

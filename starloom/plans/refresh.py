@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from starloom.quality.checks import declare, run_checks
 from starloom.quality.declared import KEY_CHECKS
 from starloom.sources.database import Database
 from starloom.sources.raw import RawTables
+from starloom.sources.schemas import RAW_TABLES
 from starloom.warehouse import FACTS, MODELS, YEAR_END, Warehouse
 
 log = logging.getLogger(__name__)
@@ -32,17 +34,20 @@ def build_warehouse(
     database: str | None = None,
     run_time: datetime = YEAR_END,
     prefix: str = FILE_PREFIX,
+    date_forms: Sequence[str] = (),
 ) -> DataFrame:
     """Load the CSV files below `folder`, build the star schema from them, and check its keys.
 
-    Returns each table's rows, and the fact table's sales and profit. A raw table without any
-    loaded file counts as empty. Every step replaces what it writes, so after a stop anywhere it is
-    enough to run again. The reports of all three steps are kept in the databases' `_reports`.
+    Returns each table's rows, and the fact table's sales and profit. Only what this run loads is
+    used: a raw table without any loaded file counts as empty, and if one cannot be written, the job
+    fails before it replaces any model. Every step replaces what it writes, so after a stop anywhere
+    it is enough to run again. The reports of all three steps are kept in the databases' `_reports`.
     """
     bronze = Database.open(spark, raw_database)
-    load_folder(CsvFolder(spark, folder, prefix), bronze)
+    load = load_folder(CsvFolder(spark, folder, prefix), bronze)
+    load.require_written(RAW_TABLES)
 
-    raw = RawTables(spark, bronze.address, missing_is_empty=True)
+    raw = RawTables(spark, bronze.address, load.tables, date_forms)
     warehouse = Warehouse(spark, raw, database, run_time)
     build_tables(warehouse, list(MODELS))
 

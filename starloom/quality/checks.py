@@ -37,6 +37,15 @@ def null_rows(rows: DataFrame, column: str) -> DataFrame:
     return rows.where(F.isnull(column))
 
 
+def key_failures(rows: DataFrame, column: str) -> DataFrame:
+    """The numbers of failures of both `unique` and `not_null`, from one grouping."""
+    values = rows.groupBy(F.col(column).alias("value")).count()
+    return values.agg(
+        F.expr("count_if(value IS NOT NULL AND count > 1) AS unique"),
+        F.expr("coalesce(sum(count) FILTER (WHERE value IS NULL), 0) AS not_null"),
+    )
+
+
 # A check is a function from a table and a column to its failures. Add further kinds here.
 CHECKS: Mapping[str, Callable[[DataFrame, str], DataFrame]] = {
     "unique": repeated_values,
@@ -72,15 +81,23 @@ def run_checks(
     names = dict.fromkeys(check.table for check in checks)
     tables = attempt_all(spark, {name: partial(read, name) for name in names})
 
-    def count_failures(check: Check) -> int:
-        return CHECKS[check.name](tables[check.table].result(), check.column).count()
+    def count_failures(checks: tuple[Check, ...]) -> dict[str, int]:
+        rows, column = tables[checks[0].table].result(), checks[0].column
+        if len(checks) > 1:
+            return key_failures(rows, column).first().asDict()
+        return {checks[0].name: CHECKS[checks[0].name](rows, column).count()}
+
+    def with_partner(check: Check) -> tuple[Check, ...]:
+        both = tuple(Check(check.table, check.column, name) for name in ("unique", "not_null"))
+        return both if check in both and set(both) <= set(checks) else (check,)
 
-    counted = attempt_all(spark, {check: partial(count_failures, check) for check in checks})
+    groups = {check: with_partner(check) for check in checks}
+    counted = attempt_all(spark, {group: partial(count_failures, group) for group in groups.values()})
     rows = []
-    for check, done in counted.items():
-        if done.exception():
-            log.error("%s could not run: %s", check, done.exception())
-        failures = None if done.exception() else done.result()
+    for check, group in groups.items():
+        if error := counted[group].exception():
+            log.error("%s could not run: %s", check, error)
+        failures = None if error else counted[group].result()[check.name]
         values = (check.table, check.column, check.name, failures, failures == 0)
         rows.append(dict(zip(_REPORT.names, values)))
     return spark.createDataFrame(pa.Table.from_pylist(rows, _REPORT))

@@ -26,7 +26,7 @@ def customer_identity_clusters(
     """
     warehouse = Warehouse(spark, source, database)
     clusters = identity_clusters(warehouse.raw.read("customers"), warehouse.scratch)
-    return warehouse.database.replace("customer_identities", clusters, [KEY])
+    return warehouse.publish("customer_identities", clusters, [KEY])
 
 
 def customer_golden_records(
@@ -48,7 +48,7 @@ def customer_golden_records(
     people = lookup_join(customers, masters, KEY).groupBy("master_key", "cluster_size").agg(
         *[surviving(name) for name in customers.columns if name != KEY]
     )
-    return warehouse.database.replace("customer_golden_records", people)
+    return warehouse.publish("customer_golden_records", people)
 
 
 def identity_clusters(customers: DataFrame, scratch: Scratch) -> DataFrame:

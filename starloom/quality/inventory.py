@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.relational import union_all, union_shards
-from starloom.sources.database import quoted
+from starloom.sources.layout import quoted
 from starloom.sources.raw import RawTables
 from starloom.sources.schemas import RAW_TABLES
 

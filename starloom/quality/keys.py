@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.concurrency import run_all
 from starloom.functions.dates import date_key_of_text
 from starloom.functions.keys import all_present
 from starloom.functions.text import labels_that_apply
 from starloom.models.facts import SALES_KEY_PARTS, accepted_lines
+from starloom.operators.joins import lookup_join
 from starloom.operators.relational import require_keys, union_all, union_shards
 from starloom.quality.checks import declare, run_checks
 from starloom.quality.declared import KEY_CHECKS
 from starloom.sources.schemas import LINE_KEY, RAW_TABLES, SALES, SALES_TABLES
+from starloom.sources.scratch import Scratch
 from starloom.warehouse import Warehouse
 
 # The natural key of each raw table outside sales.
@@ -50,17 +54,24 @@ def check_unique(spark: SparkSession, source: str) -> DataFrame:
 
     A `variant_count` of 1 means pure repeats. The yearly tables are checked together as `sales`.
     """
-    raw = Warehouse(spark, source).raw
-    tables = {table: repeated_keys(raw.read(table), [key]) for table, key in NATURAL_KEYS.items()}
-    tables["sales"] = repeated_keys(raw.sales().select(*SALES), LINE_KEY)
-    return union_shards(tables, "table_name").select(
+    warehouse = Warehouse(spark, source)
+    keyed = {table: (warehouse.raw.read(table), [key]) for table, key in NATURAL_KEYS.items()}
+    keyed["sales"] = (warehouse.raw.sales().select(*SALES), LINE_KEY)
+    searches = [partial(repeated_keys, *each, warehouse.scratch) for each in keyed.values()]
+    return union_shards(dict(zip(keyed, run_all(spark, *searches))), "table_name").select(
         "table_name", "key_value", "row_count", "variant_count"
     )
 
 
-def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Keys in more than one row. Equal rows are folded first, so a hot key is spread by content."""
-    variants = require_keys(rows, key).groupBy(*rows.columns).count()
+def repeated_keys(rows: DataFrame, key: Sequence[str], scratch: Scratch) -> DataFrame:
+    """Keys in more than one row.
+
+    They are found from the keys alone, and only their rows are compared in full. Equal rows are
+    folded first, so a hot key is spread by content.
+    """
+    hashed = require_keys(rows, key).withColumn("_key", F.xxhash64(*key))
+    repeated = scratch.hold(hashed.groupBy("_key").count().where("count > 1").select("_key"))
+    variants = lookup_join(hashed, repeated, "_key", "left_semi").groupBy(*rows.columns).count()
     counted = variants.groupBy(*key).agg(
         F.sum("count").alias("row_count"), F.count("*").alias("variant_count")
     )

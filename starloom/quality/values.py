@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import real_date
@@ -36,23 +36,55 @@ def check_accepted_values(spark: SparkSession, source: str) -> DataFrame:
 def check_order_consistency(spark: SparkSession, source: str) -> DataFrame:
     """Orders whose lines disagree on day, customer or territory, or are not numbered 1, 2, 3...
 
-    Distinct values are counted by shuffling on order and value, so no task gathers an order.
+    One pass finds them from each line's least and greatest values. Distinct values are then counted
+    only for the orders whose lines disagree. No task gathers an order.
     """
-    lines = require_keys(Warehouse(spark, source).raw.sales(), ["order_number"])
-    number = F.col("order_line_item")
-    line_numbers = F.count_distinct(number)
-    # Numbers below 1 are rare, so counting them apart costs less than counting all others.
-    positive_numbers = line_numbers - F.count_distinct(F.when(number < 1, number))
-    orders = lines.groupBy("order_number").agg(
-        F.count("*").alias("line_count"),
-        F.count_distinct("order_date").alias("date_count"),
-        F.count_distinct("customer_key").alias("customer_count"),
-        F.count_distinct("territory_key").alias("territory_count"),
-        (F.count(number) - line_numbers).alias("repeated_lines"),
-        (F.greatest(F.max(number), F.lit(0)) - positive_numbers).alias("missing_lines"),
+    warehouse = Warehouse(spark, source)
+    lines = require_keys(warehouse.raw.sales(), ["order_number"])
+    shared = {
+        "date_count": "order_date",
+        "customer_count": "customer_key",
+        "territory_count": "territory_key",
+    }
+
+    def extremes(low: str, high: str) -> list[Column]:
+        return [
+            extreme(f"{name}{given}").alias(f"{name}_{extreme.__name__}")
+            for name in shared.values()
+            for extreme, given in ((F.min, low), (F.max, high))
+        ]
+
+    number, rows = F.col("order_line_item"), F.col("rows")
+    disagrees = F.array_contains(
+        F.array(*[F.col(f"{name}_min") != F.col(f"{name}_max") for name in shared.values()]), True
+    )
+    faulty = warehouse.scratch.hold(
+        lines.groupBy("order_number", number)
+        .agg(F.count("*").alias("rows"), *extremes("", ""))
+        .groupBy("order_number")
+        .agg(
+            F.sum(rows).alias("line_count"),
+            F.sum(F.when(number.isNotNull(), rows - 1).otherwise(0)).alias("repeated_lines"),
+            (F.greatest(F.max(number), F.lit(0)) - F.count_if(number > 0)).alias("missing_lines"),
+            *extremes("_min", "_max"),
+        )
+        .withColumn("disagrees", disagrees)
+        .where("disagrees OR repeated_lines > 0 OR missing_lines > 0")
+    )
+    split = faulty.where("disagrees").select("order_number")
+    values = lines.select("order_number", *shared.values())
+    exact = (
+        lookup_join(values, warehouse.scratch.hold(split), "order_number", "left_semi")
+        .groupBy("order_number")
+        .agg(*[F.count_distinct(name).alias(count) for count, name in shared.items()])
+    )
+    counts = [
+        F.coalesce(count, F.isnotnull(f"{name}_min").cast("bigint")).alias(count)
+        for count, name in shared.items()
+    ]
+    return faulty.join(exact, "order_number", "left").select(
+        "order_number", "line_count", *counts, "repeated_lines", "missing_lines"
     )
-    disagrees = F.greatest("date_count", "customer_count", "territory_count") > 1
-    return orders.where(disagrees | (F.greatest("repeated_lines", "missing_lines") > 0))
 
 
 def check_list_prices(spark: SparkSession, source: str) -> DataFrame:

@@ -6,16 +6,19 @@ import json
 import re
 import secrets
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
-from starloom.operators.ordering import partition_by_range
-from starloom.sources.filesystem import Folder, OwnFolder, literal_path
+from starloom.sources.changes import BATCH, DELETED, Changes
+from starloom.sources.filesystem import Folder, OwnFolder
+from starloom.sources.layout import Layout, quoted, read_note
 from starloom.sources.scratch import Scratch
 
+_VIEW = "_view.json"
+_STAGED = "rows"
+
 
 def identifier(name: str) -> str:
     """`name` as a table is stored: in lower case, with codes for all but a-z, 0-9 and _."""
@@ -23,62 +26,22 @@ def identifier(name: str) -> str:
     return escaped if escaped[:1].isalnum() else f"x{escaped}"
 
 
-def quoted(name: str) -> str:
-    """Any name as SQL and column expressions must spell it."""
-    return "`" + name.replace("`", "``") + "`"
-
-
 def locate(spark: SparkSession, database: str) -> Folder:
     """The folder of a database that is given by its path or by its name in the catalog."""
     if "/" in database:
         return Folder(spark, database)
     if spark.catalog.databaseExists(database):
         return Folder(spark, spark.catalog.getDatabase(database).locationUri)
-    return Folder(spark, f"{spark.conf.get('spark.sql.warehouse.dir')}/{database.lower()}.db")
-
-
-@dataclass(frozen=True)
-class Layout:
-    """A table's columns, its partition column if it has one, and the order of its rows."""
-
-    schema: StructType
-    partition: str | None
-    order_by: tuple[str, ...]
-
-    FILE = "_layout.json"
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    require_shared(warehouse, spark.sparkContext.master)
+    return Folder(spark, f"{warehouse}/{database.lower()}.db")
 
-    @classmethod
-    def of(cls, rows: DataFrame, partition: str | None, order_by: Sequence[str]) -> Layout:
-        fields = sorted(rows.schema, key=lambda field: field.name == partition)
-        schema = StructType([StructField(field.name, field.dataType) for field in fields])
-        return cls(schema, partition, tuple(order_by))
 
-    @classmethod
-    def load(cls, folder: Folder, table: str) -> Layout | None:
-        noted = _read_note(folder, f"{table}/{cls.FILE}")
-        if noted is None:
-            return None
-        return cls(StructType.fromJson(noted["schema"]), noted["partition"], (*noted["order_by"],))
-
-    def save(self, folder: Folder, table: str) -> None:
-        noted = {**vars(self), "schema": self.schema.jsonValue()}
-        folder.write_text(f"{table}/{self.FILE}", json.dumps(noted))
-
-    def writer(self, rows: DataFrame, ranged: bool = False) -> DataFrameWriter:
-        """A writer of sorted files; `ranged` says that the rows need no shuffle for that."""
-        leading = [self.partition] if self.partition else []
-        rows = rows.to(self.schema)
-        if leading and not ranged:
-            # Unlike a plain repartition, this splits a partition value that has many rows.
-            rows = rows.hint("rebalance", *leading)
-        elif self.order_by and not ranged:
-            rows = partition_by_range(rows, self.order_by)
-        if leading or self.order_by:
-            rows = rows.sortWithinPartitions(*leading, *self.order_by)
-        return rows.write.partitionBy(*leading)
-
-    def scan(self, spark: SparkSession, path: str) -> DataFrame:
-        return spark.read.schema(self.schema).parquet(literal_path(path))
+def require_shared(warehouse: str, master: str) -> None:
+    """Refuse Spark's default warehouse folder on a cluster, where executors cannot see it."""
+    is_default = warehouse.startswith("file:") and warehouse.endswith("/spark-warehouse")
+    if is_default and not re.fullmatch(r"local(\[.*\])?", master):
+        raise RuntimeError("set spark.sql.warehouse.dir to a folder that every executor can reach")
 
 
 class Database:
@@ -112,32 +75,69 @@ class Database:
         return self.folder / identifier(table)
 
     def sql_name(self, table: str) -> str:
-        """How SQL refers to the table: by its name in the catalog, or else by its path."""
-        if self.name:
-            return f"{quoted(self.name)}.{quoted(identifier(table))}"
-        return f"parquet.{quoted(literal_path(self.location(table)))}"
+        """How SQL refers to a table of a database that has a name."""
+        return f"{quoted(self.name)}.{quoted(identifier(table))}"
 
     def tables(self) -> list[str]:
         return [name for name in self.folder.names() if self.has(name)]
 
     def has(self, table: str) -> bool:
-        return Layout.load(self.folder, identifier(table)) is not None
+        return self._find_layout(table) is not None
 
     def has_any_partition(self, table: str, values: Collection[int | str]) -> bool:
         column = self.layout(table).partition
         return any(self.folder.exists(f"{identifier(table)}/{column}={value}") for value in values)
 
     def layout(self, table: str) -> Layout:
-        layout = Layout.load(self.folder, identifier(table))
+        layout = self._find_layout(table)
         if layout is None:
             raise LookupError(f"there is no table {table} in {self.folder.path}")
         return layout
 
-    def read(self, table: str) -> DataFrame:
-        """The table's rows. Partitions whose rewrite is pending are read from the staged rows."""
+    def partitions(self, table: str) -> list[str]:
+        """The values of the partition column that have a folder."""
+        names = Folder(self.spark, self.location(table)).names()
+        return [name.partition("=")[2] for name in names if "=" in name]
+
+    def note(self, table: str, name: str) -> dict | list | str | None:
+        """A small value that is kept with the table until that is replaced."""
+        return read_note(self.folder, f"{identifier(table)}/{name}")
+
+    def set_note(self, table: str, name: str, value: dict | list | str | None) -> None:
+        self.folder.write_text(f"{identifier(table)}/{name}", json.dumps(value))
+
+    def edition(self, table: str) -> str | None:
+        """A token that is new after every write of the table other than an `upsert`."""
+        return self.note(table, "_edition.json")
+
+    def changes(self, table: str, before: int | None = None) -> Changes:
+        return Changes(self.spark, self.location(table), before)
+
+    def read(self, table: str, extras: bool = False, before: int | None = None) -> DataFrame:
+        """The current rows of a table or view, or those `before` a batch of changes.
+
+        With `extras`, the further columns that changes have are included, as null in other rows.
+        """
+        if view := self.note(table, _VIEW):
+            parents = {name: self.read(name) for name in view["parents"]}
+            return self.spark.sql(view["sql"], **parents)
+        rows, changes = self.unchanged(table), self.changes(table, before)
+        if not changes or self._replacement(table):
+            return rows
+        if extras:
+            own = (*rows.columns, BATCH, DELETED)
+            further = [field for field in changes.layout.schema if field.name not in own]
+            rows = rows.withColumns({f.name: F.lit(None).cast(f.dataType) for f in further})
+        applied = changes.applied_sql("{rows}", "{batches}", rows.columns)
+        return self.spark.sql(applied, rows=rows, batches=changes.rows())
+
+    def unchanged(self, table: str) -> DataFrame:
+        """The table without its changes. What is staged to replace any of it is read from there."""
         layout = self.layout(table)
+        if staged := self._replacement(table):
+            return layout.scan(self.spark, staged / _STAGED)
         rows = layout.scan(self.spark, self.location(table))
-        pending = layout.partition and _read_note(self.folder, _state_file(table))
+        pending = layout.partition and read_note(self.folder, _state_file(table))
         if not pending:
             return rows
         settled = rows.where(~F.col(layout.partition).isin(pending["partitions"]))
@@ -162,19 +162,65 @@ class Database:
         Files are sorted by `order_by`, so that filters on its leading column skip most row groups.
         Without a `partition` they also hold consecutive ranges of it; rows that are `ranged` so
         already are not shuffled again. Partition values are integers or plain names, never null.
+
+        An overwrite first deletes what it replaces. So if the table exists, the rows are staged
+        first, and a failure leaves the old table as it was.
         """
         layout = Layout.of(rows, partition, order_by)
         self._claim(table)
-        writer = layout.writer(rows, ranged).option("partitionOverwriteMode", "static")
-        writer.mode("overwrite").parquet(self.location(table))
-        layout.save(self.folder, identifier(table))
-        self._publish(table, layout)
+        if not self.has(table):
+            self._overwrite(table, layout, rows, ranged)
+            return layout.scan(self.spark, self.location(table))
+        staged = OwnFolder(self.spark, self.folder / "_staged")
+        try:
+            layout.writer(rows, ranged).parquet(staged / _STAGED)
+            layout.save(staged, _STAGED)
+        except BaseException:
+            staged.remove()
+            raise
+        self._note_pending(table, {"staged": staged.path, "partitions": None})
+        self._finish_pending(table, layout)
+        staged.remove()
         return layout.scan(self.spark, self.location(table))
 
+    def replace_by_view(self, view: str, sql: str, parents: Sequence[str]) -> None:
+        """Make `view` the result of `sql`, which names each table or view it reads as `{parent}`.
+
+        Only the text is kept and each reader resolves it, so it follows every change of a parent.
+        """
+        rows = self.spark.sql(sql, **{name: self.read(name) for name in parents})
+        self._claim(view)
+        layout = Layout.of(rows, None, ())
+        layout.writer(rows.limit(0)).mode("overwrite").parquet(self.location(view))
+        self.set_note(view, _VIEW, {"sql": sql, "parents": list(parents)})
+        layout.save(self.folder, identifier(view))
+        self._note_pending(view, None)
+        self._publish(view, layout)
+
+    def upsert(
+        self, table: str, rows: DataFrame, key: Sequence[str], number: int | None = None
+    ) -> None:
+        """Let `rows` take the place of all rows with their keys, at once, without rewriting any.
+
+        They have the table's columns and perhaps more. `number` names the batch of changes, so
+        that a restarted job can replace the one that it wrote before.
+        """
+        layout = self.layout(table)
+        self._finish_pending(table, layout)
+        self.changes(table, number).add(rows, key)
+        self._publish(table, layout)
+
+    def combine_changes(self, table: str) -> int:
+        """Merge the table's batches of changes, so that readers open fewer files."""
+        if combined := self.changes(table).combine():
+            self._publish(table, self.layout(table))
+        return combined
+
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows. After a stop only some may be there, so callers skip those already stored."""
         layout = self.layout(table)
         self._finish_pending(table, layout)
+        self._renew_edition(table)
         # Hadoop commits all task output that it finds under the attempt's number, also that of a
         # killed job. By default every job has the number 0.
         attempt = {"mapreduce.job.application.attempt.id": 1 + secrets.randbits(30)}
@@ -187,6 +233,7 @@ class Database:
         """Replace one partition by rows from another table. After a stop, call it again."""
         layout = self.layout(table)
         self._finish_pending(table, layout)
+        self._renew_edition(table)
         self._write_partition(table, layout, value, rows, ranged)
         self._publish(table, layout)
 
@@ -206,6 +253,7 @@ class Database:
         except BaseException:
             staged.remove()
             raise
+        self._renew_edition(table)
         self._note_pending(table, {"staged": staged.path, "partitions": sorted(values)})
         self._finish_pending(table, layout)
         staged.remove()
@@ -215,19 +263,55 @@ class Database:
         is_own = self.folder.exists(_state_file(table))
         is_foreign = not is_own and self.folder.exists(identifier(table))
         if self.name and self.spark.catalog.tableExists(name := self.sql_name(table)):
-            is_foreign = not is_own or self.spark.catalog.getTable(name).tableType != "EXTERNAL"
+            is_foreign = not is_own or self.spark.catalog.getTable(name).tableType == "MANAGED"
         if is_foreign:
             raise ValueError(f"not replacing {table} in {self.address}: something else made it")
-        self.folder.write_text(_state_file(table), "")
+        if not self.has(table):
+            self.folder.write_text(_state_file(table), "")
+
+    def _replacement(self, table: str) -> Folder | None:
+        """The folder of staged rows that are about to replace the whole table."""
+        pending = read_note(self.folder, _state_file(table))
+        is_whole = pending and pending["partitions"] is None
+        return Folder(self.spark, pending["staged"]) if is_whole else None
+
+    def _find_layout(self, table: str) -> Layout | None:
+        if staged := self._replacement(table):
+            return Layout.load(staged, _STAGED)
+        return Layout.load(self.folder, identifier(table))
+
+    def _overwrite(self, table: str, layout: Layout, rows: DataFrame, ranged: bool) -> None:
+        writer = layout.writer(rows, ranged).option("partitionOverwriteMode", "static")
+        writer.mode("overwrite").parquet(self.location(table))
+        self._renew_edition(table)
+        layout.save(self.folder, identifier(table))
+        self._publish(table, layout)
+
+    def _renew_edition(self, table: str) -> None:
+        self.set_note(table, "_edition.json", secrets.token_hex(8))
 
     def _publish(self, table: str, layout: Layout) -> None:
-        """Renew the table's entry in the catalog. It is external, so this touches no data."""
+        """Renew the table's entry in the catalog; one with changes is a view that applies them."""
         if not self.name:
             return
-        name = self.sql_name(table)
+        name, changes = self.sql_name(table), self.changes(table)
+        if view := self.note(table, _VIEW):
+            sql = view["sql"].format(**{parent: self.sql_name(parent) for parent in view["parents"]})
+        elif changes:
+            own = f"{quoted(self.name)}.{quoted(identifier(table) + '__unchanged')}"
+            self._publish_files(own, table, layout)
+            batches = f"parquet.{quoted(changes.pattern)}"
+            sql = changes.applied_sql(own, batches, layout.schema.names)
+        else:
+            self._publish_files(name, table, layout)
+            return
+        self._withdraw(name)
+        self.spark.sql(f"CREATE VIEW {name} AS {sql}")
+
+    def _publish_files(self, name: str, table: str, layout: Layout) -> None:
         columns = ", ".join(f"{quoted(f.name)} {f.dataType.simpleString()}" for f in layout.schema)
         partitioned = f"PARTITIONED BY ({layout.partition})" if layout.partition else ""
-        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        self._withdraw(name)
         self.spark.sql(
             f"CREATE TABLE {name} ({columns}) USING parquet {partitioned} LOCATION :location",
             {"location": self.location(table)},
@@ -235,6 +319,12 @@ class Database:
         if layout.partition:
             self.spark.catalog.recoverPartitions(name)
 
+    def _withdraw(self, name: str) -> None:
+        """Drop a catalog entry. It is a view or an external table, so this touches no data."""
+        if self.spark.catalog.tableExists(name):
+            is_view = self.spark.catalog.getTable(name).tableType == "VIEW"
+            self.spark.sql(f"DROP {'VIEW' if is_view else 'TABLE'} {name}")
+
     def _write_partition(
         self, table: str, layout: Layout, value: int | str, rows: DataFrame, ranged: bool
     ) -> None:
@@ -248,9 +338,14 @@ class Database:
         self.folder.write_text(_state_file(table), json.dumps(pending))
 
     def _finish_pending(self, table: str, layout: Layout) -> None:
-        pending = _read_note(self.folder, _state_file(table))
+        pending = read_note(self.folder, _state_file(table))
         if pending is None:
             return
+        if pending["partitions"] is None:
+            rows = layout.scan(self.spark, f"{pending['staged']}/{_STAGED}")
+            self._overwrite(table, layout, rows, ranged=True)
+            self._note_pending(table, None)
+            return
         staged = layout.scan(self.spark, pending["staged"])
         writer = layout.writer(staged, ranged=True).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.location(table))
@@ -266,11 +361,3 @@ class Database:
 def _state_file(table: str) -> str:
     """Exists for every table that was ever begun; names the staged rows of a pending rewrite."""
     return f"_state/{identifier(table)}.json"
-
-
-def _read_note(folder: Folder, name: str) -> dict | None:
-    """A small JSON file; None if it is missing or empty, or a stop cut it short."""
-    try:
-        return json.loads(folder.read_text(name))
-    except json.JSONDecodeError:
-        return None

@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.functions.dates import iso_day
 from starloom.functions.numbers import parse_as
 from starloom.operators.relational import union_shards
-from starloom.sources.database import Layout, locate, quoted
+from starloom.sources.database import locate
 from starloom.sources.filesystem import literal_path
+from starloom.sources.layout import Layout, quoted
 from starloom.sources.schemas import SALES_TABLES, Columns, camel_case, ddl, declared_columns
 
 # A stream would otherwise ignore a file that is a week older than the newest one it has seen.
 ANY_FILE_AGE = "36500d"
 
+_DATE_COLUMNS = ("order_date", "birth_date")
+
 
 class SourceError(ValueError):
     """A raw table is missing or does not have its declared columns."""
@@ -27,12 +31,21 @@ class RawTables:
     A table is either Parquet named `<table>.parquet` (one file or a folder of them) with the
     declared columns, or what the CSV loader stored: then columns are spelled as in the files and
     have inferred types, and they are converted here.
+
+    With `only`, all other tables count as empty, whatever is stored. Order and birth dates that
+    are written in one of the `date_forms` are read as yyyy-MM-dd.
     """
 
-    def __init__(self, spark: SparkSession, source: str, missing_is_empty: bool = False):
+    def __init__(
+        self,
+        spark: SparkSession,
+        source: str,
+        only: Collection[str] | None = None,
+        date_forms: Sequence[str] = (),
+    ):
         self.spark = spark
         self.folder = locate(spark, str(source))
-        self._missing_is_empty = missing_is_empty
+        self._only, self._date_forms = only, date_forms
         self._validated: set[str] = set()
 
     def names(self) -> list[str]:
@@ -52,8 +65,13 @@ class RawTables:
             return self.empty(table)
         (path, layout), declared = self._find(table), declared_columns(table)
         if layout:
-            return conform(layout.scan(self.spark, path), declared)
-        return self.spark.read.schema(ddl(declared)).parquet(literal_path(path))
+            rows = conform(layout.scan(self.spark, path), declared)
+        else:
+            rows = self.spark.read.schema(ddl(declared)).parquet(literal_path(path))
+        dates = [name for name in _DATE_COLUMNS if name in declared and self._date_forms]
+        for name in dates:
+            rows = rows.withColumn(name, F.coalesce(iso_day(F.col(name), self._date_forms), name))
+        return rows
 
     def empty(self, table: str) -> DataFrame:
         return empty_table(self.spark, declared_columns(table))
@@ -89,7 +107,7 @@ class RawTables:
         self._validated.add(table)
 
     def _is_missing(self, table: str) -> bool:
-        return self._missing_is_empty and table not in self.names()
+        return self._only is not None and table not in self._only
 
     def _find(self, table: str) -> tuple[str, Layout | None]:
         """The table's path, and its layout if this library stored it."""

@@ -1,37 +1,24 @@
-"""Views over stored tables."""
+"""The text of views over stored tables."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from starloom.sources.database import Database, identifier, quoted
+from starloom.sources.layout import quoted
 
 
-def create_filtered_view(
-    database: Database,
-    view: str,
-    table: str,
-    columns: Sequence[str],
-    conditions: Mapping[str, str | int | float | bool],
+def filtered_sql(
+    parent: str, conditions: Mapping[str, str | int | float | bool], columns: Sequence[str] = ()
 ) -> str:
-    """Create or replace a view of the rows that meet all equalities, and return its SQL name.
-
-    The view is kept as SQL text and resolved by each reader, so it holds no rows and follows
-    every rebuild of the table. In a database without a catalog name it is a temporary view.
-    """
-    kind = "VIEW" if database.name else "TEMP VIEW"
-    name = database.sql_name(view) if database.name else quoted(identifier(view))
+    """SQL for some `columns`, or all, of the rows of `{parent}` that meet all equalities."""
+    shown = ", ".join(map(quoted, columns)) or "*"
     tests = [f"{quoted(column)} = {_literal(value)}" for column, value in conditions.items()]
-    database.spark.sql(
-        f"CREATE OR REPLACE {kind} {name} AS SELECT {', '.join(map(quoted, columns))} "
-        f"FROM {database.sql_name(table)} WHERE {' AND '.join(tests) or 'true'}"
-    )
-    return name
+    return f"SELECT {shown} FROM {{{parent}}} WHERE {' AND '.join(tests) or 'true'}"
 
 
 def _literal(value: str | int | float | bool) -> str:
     """A constant for a view's text, where parameter markers are not allowed."""
     if not isinstance(value, str):
         return repr(value)
-    escaped = "".join(f"\\u{ord(char):04x}" if char in "'\\$" else char for char in value)
+    escaped = "".join(f"\\u{ord(char):04x}" if char in "'\\${}" else char for char in value)
     return f"'{escaped}'"

@@ -4,21 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.incremental.history import BUCKETS, KEY, TRACKED, CustomerHistory
+from starloom.incremental.history import KEY, TRACKED, CustomerHistory
 from starloom.streaming.runner import Pace, run_stream
 from starloom.warehouse import Warehouse
 
 
 def stream_customer_history(
-    spark: SparkSession,
-    source: str,
-    database: str | None = None,
-    pace: Pace = Pace(),
-    buckets: int = BUCKETS,
+    spark: SparkSession, source: str, database: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep type 2 versions in `live_customer_history`, from updates that arrive in any order."""
     warehouse = Warehouse(spark, source, database)
-    history = CustomerHistory(warehouse.database, "live_customer_history", buckets)
+    history = CustomerHistory(warehouse.database, "live_customer_history")
     history.start_from(warehouse.raw.empty("customers"))
     updates = warehouse.raw.stream("customer_updates", pace.max_files)
     stored = warehouse.database

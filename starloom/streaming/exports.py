@@ -10,21 +10,25 @@ from pyspark.sql import functions as F
 from starloom.concurrency import run_all
 from starloom.functions.dates import real_date
 from starloom.ingest.exports import Exports
-from starloom.ingest.lines import CSV_FILES, CsvFolder
-from starloom.ingest.load import SALES_EXPORTS
+from starloom.ingest.lines import CsvFolder
+from starloom.ingest.load import SALES_EXPORTS, log_outcomes
 from starloom.ingest.names import FILE_PREFIX, table_name
 from starloom.operators.relational import union_shards
 from starloom.sources.database import Database
-from starloom.sources.filesystem import Folder, literal_path
+from starloom.sources.filesystem import literal_path
 from starloom.sources.raw import ANY_FILE_AGE, empty_table
 from starloom.sources.schemas import SALES
 from starloom.sources.scratch import Scratch
 from starloom.streaming.runner import Pace, run_stream
 
 BATCH = "batch"
+ARRIVED = "arrived_files"
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
+# The paths that Spark's file source does not announce.
+_HIDDEN = r"(\A|/)[_.]"
+
 
 def stream_csv_ingest(
     spark: SparkSession,
@@ -35,10 +39,12 @@ def stream_csv_ingest(
 ) -> DataFrame:
     """Append each new yearly sales file below `folder` to its raw table, exactly once.
 
-    Returns the stored rows, units and first order day of every file. A file must appear whole:
-    write it under a name that begins with `_` or `.`, and rename it.
+    Returns the stored rows, units and first order day of every file. Each file's outcome is kept
+    in the report `arrived_files`. A file must appear whole: write it under a name that does not
+    end in `.csv`, and rename it. Paths with a part that begins with `_` or `.` are hidden from
+    Spark's file source, and are found by listing the folder between batches.
     """
-    stored = Database.open(spark, database)
+    stored, exports = Database.open(spark, database), CsvFolder(spark, folder, prefix)
     columns = {"file_path": "string", **SALES, BATCH: "bigint"}
 
     def create(table: str) -> None:
@@ -47,29 +53,23 @@ def stream_csv_ingest(
         elif stored.layout(table).partition != BATCH:
             raise ValueError(f"{table} comes from a full load; give the stream its own database")
 
-    def append(exports: Exports, table: str, number: int) -> None:
-        # A batch fills a partition of its own, so a replay replaces what it wrote before.
-        stored.replace_partition(table, number, exports.of_tables([table]).declared_rows(SALES))
+    def append(paths: DataFrame, _: int = 0) -> None:
+        is_sales = table_name(F.col("file_path"), prefix).isin(*SALES_EXPORTS)
+        _append_new_files(exports, paths.where(is_sales), stored)
 
-    def apply(arrivals: DataFrame, number: int) -> None:
-        # Only names come out of the stream, `max_files` at most; the files are read in splits.
-        paths = [row.path for row in arrivals.collect()]
-        if not paths:
-            return
-        with Scratch(spark) as scratch:
-            exports = Exports.read(CsvFolder(spark, folder, prefix, paths, tolerant=False), scratch)
-            appends = [partial(append, exports, table, number) for table in SALES_EXPORTS]
-            run_all(spark, *appends, exports.warn_of_failures)
+    def sweep() -> None:
+        append(exports.paths().where(F.col("file_path").rlike(_HIDDEN)))
 
     run_all(spark, *[partial(create, table) for table in SALES_EXPORTS])
     files = (
         spark.readStream.format("binaryFile")
         .schema(_FILE_SCHEMA)
-        .options(**CSV_FILES, maxFilesPerTrigger=pace.max_files, maxFileAge=ANY_FILE_AGE)
-        .load(literal_path(Folder(spark, folder).path))
+        .options(recursiveFileLookup=True, pathGlobFilter="*.csv")
+        .options(maxFilesPerTrigger=pace.max_files, maxFileAge=ANY_FILE_AGE)
+        .load(literal_path(exports.root.path))
     )
-    sales_files = files.where(table_name(F.col("path"), prefix).isin(*SALES_EXPORTS)).select("path")
-    run_stream(sales_files, stored, "sales_exports", apply, pace)
+    paths = files.select(exports.relative_path(F.col("path")).alias("file_path"))
+    run_stream(paths, stored, "sales_exports", append, pace, between=sweep)
 
     rows = union_shards({table: stored.read(table) for table in SALES_EXPORTS}, "table_name")
     return rows.groupBy("file_path", "table_name").agg(
@@ -77,3 +77,28 @@ def stream_csv_ingest(
         F.coalesce(F.sum("order_quantity"), F.lit(0)).alias("units"),
         F.min(real_date(F.col("order_date"))).alias("first_order_date"),
     )
+
+
+def _append_new_files(folder: CsvFolder, paths: DataFrame, database: Database) -> None:
+    """Load the files that the report lacks into a partition of their own, then report them.
+
+    Until they are reported, the next call takes the same partition and replaces what is there.
+    """
+    spark, reports, number = folder.spark, database.reports, 0
+    if reports.has(ARRIVED):
+        arrived = reports.read(ARRIVED)
+        paths = paths.join(arrived, "file_path", "left_anti")
+        number = arrived.agg(F.coalesce(F.max(BATCH) + 1, F.lit(0))).first()[0]
+    with Scratch(spark) as scratch:
+        if (paths := scratch.hold(paths)).isEmpty():
+            return
+        new = Exports.read(CsvFolder(spark, folder.root.path, folder.prefix, only=paths), scratch)
+
+        def store(table: str) -> None:
+            database.replace_partition(table, number, new.of_tables([table]).declared_rows(SALES))
+
+        run_all(spark, *[partial(store, table) for table in SALES_EXPORTS])
+        # A single file appears at once, so that a stop cannot leave half a batch reported.
+        report = new.report().withColumn(BATCH, F.lit(number).cast("bigint")).repartition(1)
+        log_outcomes(report)
+        (reports.append if reports.has(ARRIVED) else reports.replace)(ARRIVED, report)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom.concurrency import run_all
 from starloom.incremental.message_log import append_unseen, quarantine
-from starloom.incremental.order_lines import MERGE_KEYS, MONTH, VERSION, OrderLines, Summary
+from starloom.incremental.order_lines import MERGE_KEYS, VERSION, OrderLines, Summary
 from starloom.models.facts import REQUIRED_KEYS, accepted_lines, price_lines
 from starloom.operators.joins import lookup_join
 from starloom.sources.schemas import LINE_KEY
@@ -67,8 +67,8 @@ def stream_daily_sales(
 ) -> DataFrame:
     """Keep the feed's sales per order day and category in `live_daily_sales`.
 
-    A correction takes back the version it replaces: each batch sums again the days that its
-    lines enter or leave, from the current lines in `live_daily_sales_lines`.
+    A correction takes back the version it replaces: each batch adds its lines to the totals and
+    subtracts those that they replace in `live_daily_sales_lines`.
     """
     warehouse = Warehouse(spark, source, database)
 
@@ -76,11 +76,13 @@ def stream_daily_sales(
         categories = warehouse.model("dim_product").select("product_key", CATEGORY)
         return (
             lookup_join(lines, categories, "product_key")
-            .groupBy(MONTH, "order_date", CATEGORY)
+            .groupBy("order_date", CATEGORY)
             .agg(F.count("*").alias("line_count"), F.sum("sales_amount").alias("total_sales"))
         )
 
-    summary = Summary("live_daily_sales", (MONTH, "order_date"), daily_sales)
+    inputs = ("order_date", "product_key", "sales_amount")
+    groups = ("order_date", CATEGORY)
+    summary = Summary("live_daily_sales", groups, inputs, daily_sales, "dim_product")
     _follow_feed(warehouse, OrderLines(warehouse.database, f"{summary.table}_lines", summary), pace)
     return warehouse.database.read(summary.table).select(
         F.col("order_date").cast("date").alias("sales_date"), CATEGORY, "line_count", "total_sales"
@@ -94,5 +96,7 @@ def _follow_feed(warehouse: Warehouse, lines: OrderLines, pace: Pace) -> None:
         set_aside = partial(quarantine, lines.database, rejects, batch, MERGE_KEYS)
         run_all(warehouse.spark, partial(lines.merge, batch), set_aside)
 
-    lines.start_from(price_lines(warehouse.raw.empty(FEED)))
+    if not lines.database.has(lines.table):
+        lines.database.replace(lines.table, price_lines(warehouse.raw.empty(FEED)))
+    lines.prepare_summary()
     run_stream(warehouse.raw.stream(FEED, pace.max_files), lines.database, lines.table, apply, pace)

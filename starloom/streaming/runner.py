@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -9,6 +10,8 @@ from pyspark.sql import DataFrame
 
 from starloom.sources.database import Database
 
+_SECONDS_BETWEEN = 300
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -29,13 +32,19 @@ def run_stream(
     name: str,
     apply: Callable[[DataFrame, int], None],
     pace: Pace,
+    between: Callable[[], None] = lambda: None,
 ) -> None:
-    """Hand each batch and its number to `apply`, which sees it again if it did not finish."""
+    """Hand each batch and its number to `apply`, which sees it again if it did not finish.
+
+    `between` is called every few minutes and at the end, never during a batch.
+    """
+    one_at_a_time = threading.Lock()
 
     def apply_once_read(batch: DataFrame, number: int) -> None:
         batch.persist()
         try:
-            apply(batch, number)
+            with one_at_a_time:
+                apply(batch, number)
         finally:
             batch.unpersist()
 
@@ -47,6 +56,9 @@ def run_stream(
         .start()
     )
     try:
-        query.awaitTermination()
+        while not query.awaitTermination(_SECONDS_BETWEEN):
+            with one_at_a_time:
+                between()
+        between()
     finally:
         query.stop()

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import date, datetime, timezone
 from functools import cached_property, partial
@@ -27,6 +28,9 @@ YEAR_END = datetime(2018, 1, 1, tzinfo=timezone.utc)
 
 FACTS = "fact_sales"
 
+# The stored facts are partitioned by where they came from, so that a delivery replaces only its own.
+SOURCE = "source_table"
+
 
 @dataclass(frozen=True)
 class Model:
@@ -41,8 +45,8 @@ def _dates(calendar: DataFrame, run_time: datetime) -> DataFrame:
     return dimensions.date_dimension(calendar)
 
 
-def _facts(*years: DataFrame, run_time: datetime, ranged: bool = False) -> DataFrame:
-    return facts.sales_fact(union_all(years), run_time, ranged=ranged)
+def _facts(*years: DataFrame, run_time: datetime) -> DataFrame:
+    return facts.sales_fact(union_all(years), run_time)
 
 
 MODELS: Mapping[str, Model] = {
@@ -103,16 +107,22 @@ class Warehouse:
     def scratch(self) -> Scratch:
         return Scratch(self.spark)
 
-    def derive(self, name: str, **options) -> DataFrame:
-        """The model as the raw tables give it now; `options` go to the function that derives it."""
+    def publish(self, table: str, rows: DataFrame, order_by: Sequence[str] = ()) -> DataFrame:
+        """Store a job's result, and remove the intermediate results that led to it."""
+        with self.__dict__.pop("scratch", None) or nullcontext():
+            return self.database.replace(table, rows, order_by)
+
+    def derive(self, name: str) -> DataFrame:
+        """The model as the raw tables give it now."""
         model = MODELS[name]
-        return model.derive(*map(self.raw.read, model.sources), run_time=self.run_time, **options)
+        return model.derive(*map(self.raw.read, model.sources), run_time=self.run_time)
 
-    def model(self, name: str, **options) -> DataFrame:
-        """The stored model, or else the derived one."""
+    def model(self, name: str) -> DataFrame:
+        """The stored model with all that was merged into it, or else the derived one."""
         if self._database and self._database.has(name):
-            return self._database.read(name)
-        return self.derive(name, **options)
+            rows = self._database.read(name)
+            return rows.drop(SOURCE) if name == FACTS else rows
+        return self.derive(name)
 
     def validate(self, name: str) -> None:
         """Raise `SourceError` unless the model's sources have their declared columns."""
@@ -121,9 +131,17 @@ class Warehouse:
     def store(self, name: str) -> DataFrame:
         """Check the model's sources, and replace its table in key order."""
         self.validate(name)
-        options = {"ranged": True} if name == FACTS else {}
-        rows = self.derive(name, **options)
-        return self.database.replace(name, rows, MODELS[name].order_by, **options)
+        if name == FACTS:
+            return self.store_facts_of(SALES_TABLES).drop(SOURCE)
+        return self.database.replace(name, self.derive(name), MODELS[name].order_by)
+
+    def facts_of(self, tables: Sequence[str]) -> DataFrame:
+        """The facts of some yearly tables with their source, in ranges that are ready to store."""
+        return facts.sales_fact(self.raw.sales(tables), self.run_time, [SOURCE], ranged=True)
+
+    def store_facts_of(self, tables: Sequence[str]) -> DataFrame:
+        rows = self.facts_of(tables)
+        return self.database.replace(FACTS, rows, facts.FACT_ORDER, SOURCE, ranged=True)
 
     def facts(self, since: date | None = None, before: date | None = None) -> DataFrame:
         """The facts of a period, with `order_day` as a date and `month_key` as yyyyMM.

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import random
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -11,15 +11,20 @@ from pyspark.errors import StreamingQueryException
 
 from starloom.definitions import definition
 from starloom.incremental import customers, facts
+from starloom.incremental.deliveries import refresh_warehouse
 from starloom.incremental.history import CustomerHistory, versions_of
 from starloom.incremental.preview import feed_merge_preview
+from starloom.incremental.replay import COMMON_DATE_FORMS, replay_rejected_sales
 from starloom.ingest.load import SALES_EXPORTS
 from starloom.jobs import JOBS
+from starloom.models.jobs import fact_sales
+from starloom.olap.adhoc import ranked_totals
 from starloom.sources import schemas
 from starloom.sources.database import Database
 from starloom.sources.raw import RawTables
 from starloom.streaming.exports import stream_csv_ingest
 from starloom.streaming.runner import Pace
+from starloom.warehouse import FACTS, Warehouse
 from tests import odd_rows, plain_csv
 from tests.support import (
     Stop,
@@ -36,16 +41,17 @@ from tests.support import (
 
 # Each job, the feed that it follows, and a write after which a stop leaves work half done.
 FOLLOWERS = [
-    ("fact_sales_merge", "sales_feed", "_note_pending"),
-    ("gold_incremental_refresh", "sales_feed", "rewrite_partitions"),
-    ("dim_customer_upsert", "customer_updates", "_note_pending"),
-    ("dim_customer_scd2", "customer_updates", "rewrite_partitions"),
+    ("fact_sales_merge", "sales_feed", "upsert"),
+    ("gold_incremental_refresh", "sales_feed", "upsert"),
+    ("dim_customer_upsert", "customer_updates", "upsert"),
+    ("dim_customer_scd2", "customer_updates", "upsert"),
+    ("refresh_warehouse", "sales_feed", "upsert"),
     ("stream_fact_append", "sales_feed", "append"),
-    ("stream_fact_upsert", "sales_feed", "_note_pending"),
-    ("stream_daily_sales", "sales_feed", "rewrite_partitions"),
+    ("stream_fact_upsert", "sales_feed", "upsert"),
+    ("stream_daily_sales", "sales_feed", "upsert"),
     ("stream_feed_monitor", "sales_feed", "append"),
     ("stream_feed_monitor", "sales_feed", "_note_pending"),
-    ("stream_customer_history", "customer_updates", "rewrite_partitions"),
+    ("stream_customer_history", "customer_updates", "upsert"),
 ]
 
 
@@ -99,15 +105,99 @@ def test_a_moved_line_leaves_nothing_behind_and_other_months_alone(spark, tmp_pa
     assert units == [(201603, 1, 1), (201702, 2, 3)]
     rejects = rows_of(database.read("feed_rejects"), "feed_id", "reasons")
     assert rejects == [(2, ["null_order_line_item"])]
-    for table in (facts.MERGED, facts.MONTHLY_PRODUCTS):
-        kept = before[table] & files_of(database.location(table))
-        assert {name.partition("/")[0] for name in kept} == {"month_key=201603"}
+    for table in (FACTS, facts.MONTHLY_PRODUCTS):
+        assert before[table] <= files_of(database.location(table))
+    totals = ranked_totals(spark, source, database.address, by=["date_key"])
+    assert rows_of(totals, "date_key", "total_sales") == [(20160301, 10), (20170201, 30)]
+
+
+@pytest.mark.parametrize(
+    "name, table",
+    [
+        ("fact_sales_merge", FACTS),
+        ("gold_incremental_refresh", FACTS),
+        ("stream_fact_upsert", "feed_lines"),
+        ("stream_daily_sales", "live_daily_sales_lines"),
+    ],
+)
+def test_a_late_correction_neither_reads_nor_rewrites_the_table(
+    spark, tmp_path, database, name, table
+):
+    now, lines = datetime(2018, 1, 1), [line(order_line_item=number) for number in range(50)]
+    first = [line(order_number="B", feed_id=1, received_at=now)]
+    source = write_raw(tmp_path / "raw", sales_2016=lines, sales_feed=first)
+    JOBS[name](spark, source, database.address)
+    before = files_of(database.location(table))
+    # Any scan of the table's own files would now fail.
+    for file in database.unchanged(table).inputFiles():
+        Path(file.removeprefix("file://")).write_bytes(b"made-up damage")
+    late = [line(feed_id=2, received_at=now, order_line_item=7, order_quantity=5)]
+    write_table(Path(source, "sales_feed.parquet", "late.parquet"), "sales_feed", late)
+    JOBS[name](spark, source, database.address)
+    assert before < files_of(database.location(table))
+    assert rows_of(database.changes(table).rows(), "feed_id") == [(1,), (2,)]
+
+
+def test_customer_merges_write_only_the_customers_that_change(spark, tmp_path, database):
+    people = [{"customer_key": key, "city": "Arden"} for key in range(100_000)]
+    moved = {"changed_at": datetime(2017, 1, 1), "city": "Zell"}
+    updates = [{"customer_key": 2_500 * n, "update_id": n, **moved} for n in range(40)]
+    source = write_raw(tmp_path / "raw", customers=people, customer_updates=updates)
+    customers.dim_customer_upsert(spark, source, database.address)
+    customers.dim_customer_scd2(spark, source, database.address)
+    assert database.changes("dim_customer").rows().count() == 40
+    assert database.changes(customers.HISTORY).rows().count() == 80
+    dimension = Warehouse(spark, source, database.address).model("dim_customer")
+    assert rows_of(dimension.groupBy("city").count()) == [("Arden", 99_960), ("Zell", 40)]
+
+
+def test_each_run_of_a_refresh_reports_what_came_before_its_cutoff(spark, tmp_path):
+    home = {"customer_key": 1, "city": "Arden"}
+    source = write_raw(
+        tmp_path,
+        calendar=[{"calendar_date": "2016-03-01"}],
+        customers=[home, {**home, "city": "Bree"}],
+        sales_2016=[line()],
+        sales_feed=[line(feed_id=1, received_at=datetime(2018, 2, 1), order_quantity=7)],
+        customer_updates=[{**home, "update_id": 1, "changed_at": datetime(2018, 3, 1), "city": None}],
+    )
+    report = refresh_warehouse(spark, source, cutoffs=[date(2018, 2, 1), date(2018, 3, 1)])
+    assert rows_of(report, "run_no", "city", "line_count", "total_sales") == [
+        (1, "Arden", 1, 10),
+        (2, "Arden", 1, 70),
+        (3, None, 1, 70),
+    ]
+
+
+@pytest.mark.parametrize("write", ["replace_partition", "_note_pending"])
+def test_replayed_lines_end_in_the_facts_or_the_quarantine(
+    spark, tmp_path, database, monkeypatch, write
+):
+    readable = ["2016-03-02 23:59:59", "2016-03-03T00:00:00", "3/4/2016", "05.03.2016"]
+    unreadable = ["2016-03-02 24:00:00", "2/30/2016", " 3/4/2016", "1.1.0000", "pending"]
+    lines = [line(order_date=day) for day in ("2016-03-01", *readable, *unreadable)]
+    lines.append(line(order_date="3/4/2016", customer_key=None))
+    source = write_raw(tmp_path / "raw", sales_2016=lines)
+    fact_sales(spark, source, database.address)
+    stop_at_call(monkeypatch, Database, write, 1, after=True)
+    with pytest.raises(Stop):
+        replay_rejected_sales(spark, source, database.address, date_forms=["M/d/yyyy"])
+    replay_rejected_sales(spark, source, database.address)
+    assert replay_rejected_sales(spark, source, database.address).isEmpty()
+    stored = Warehouse(spark, source, database.address).model(FACTS)
+    assert rows_of(stored, "date_key") == [(20160301 + day,) for day in range(5)]
+    left = rows_of(database.read("fact_rejects"), "order_date")
+    assert left == sorted((day,) for day in (*unreadable, "3/4/2016"))
+    assert rows_of(stored) == rows_of(fact_sales(spark, source, date_forms=COMMON_DATE_FORMS))
+    # A new delivery of the year takes its released lines back.
+    facts.fact_sales_incremental(spark, source, database.address, deliveries=["sales_2016"])
+    assert (database.read(FACTS).count(), database.read("fact_rejects").count()) == (1, 10)
 
 
 def test_a_delivered_year_replaces_only_its_own_rows(spark, tmp_path, database):
     source = write_raw(tmp_path / "raw", sales_2016=[line()], sales_2017=[line(), line()])
     facts.fact_sales_incremental(spark, source, database.address)
-    earlier = {name for name in files_of(database.location(facts.BY_SOURCE)) if "2016" in name[:24]}
+    earlier = {name for name in files_of(database.location(FACTS)) if "2016" in name[:24]}
     write_raw(tmp_path / "raw", sales_2016=[line()], sales_2017=[line()])
     write_table(Path(source, "sales_2018.parquet"), "sales_2017", [line(order_date="2018-01-01")])
     totals = facts.fact_sales_incremental(
@@ -118,7 +208,7 @@ def test_a_delivered_year_replaces_only_its_own_rows(spark, tmp_path, database):
         ("sales_2017", 201603, 1),
         ("sales_2018", 201801, 1),
     ]
-    assert earlier and earlier <= files_of(database.location(facts.BY_SOURCE))
+    assert earlier and earlier <= files_of(database.location(FACTS))
 
 
 def test_a_late_change_wakes_an_update_that_had_changed_nothing(spark, tmp_path, database):
@@ -174,6 +264,8 @@ def test_arriving_csv_files_are_appended_exactly_once(spark, tmp_path, database,
         "c[1]%20/Shop_Sales_2016.csv": b"OrderDate\n",
         "d/Shop_Sales_2017.csv": b"OrderDate\n2017-01-01\n2017-01-01\n",
         "d/Shop_Sales_2016.csv": b"",
+        "_e/Shop_Sales_2016.csv": b"OrderQuantity\n4\n",
+        "f 10:30/Shop_Sales_2016.csv": b"OrderQuantity\n6\n",
     }
     folder, pace = write_files(tmp_path / "in", first), Pace(max_files=3)
     stream_csv_ingest(spark, folder, database.address, pace)
@@ -183,10 +275,14 @@ def test_arriving_csv_files_are_appended_exactly_once(spark, tmp_path, database,
         stream_csv_ingest(spark, folder, database.address, pace)
     result = stream_csv_ingest(spark, folder, database.address, pace)
     assert [(*row[:4], row[4] and str(row[4])) for row in rows_of(result)] == [
+        ("_e/Shop_Sales_2016.csv", "Sales_2016", 1, 4, None),
         ("a b/Shop_Sales_2015.csv", "Sales_2015", 3, 5, "2015-02-01"),
         ("c[1]%20/Shop_Sales 2015.csv", "Sales_2015", 1, 1, None),
         ("d/Shop_Sales_2017.csv", "Sales_2017", 2, 0, "2017-01-01"),
+        ("f 10:30/Shop_Sales_2016.csv", "Sales_2016", 1, 6, None),
     ]
+    statuses = rows_of(database.reports.read("arrived_files").groupBy("status").count())
+    assert statuses == [("failed", 1), ("loaded", 5), ("skipped", 1)]
     files = plain_csv.read_all({**first, **later})
     expected = plain_csv.declared_rows(files, SALES_EXPORTS, schemas.SALES)
     stored = rows_of(RawTables(spark, database.address).sales(), *schemas.SALES)

@@ -12,13 +12,13 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from starloom.cli import main
 from starloom.ingest import audits, load, traces
 from starloom.ingest.detection import detect_file_encoding
 from starloom.ingest.exports import Exports
 from starloom.ingest.lines import CsvFolder
 from starloom.ingest.names import MISSING_MARKERS
-from starloom.ingest.records import parse_records
-from starloom.ingest.transcode import transcode_utf8
+from starloom.ingest.transcode import convert_detected_encoding, transcode_utf8
 from starloom.sources import schemas
 from starloom.sources.database import Database
 from tests import plain_csv
@@ -49,6 +49,11 @@ AWKWARD = {
     "mark_only.csv": BOM,
     "blank.csv": b"\n\r\n",
     "notes.txt": b"a,b\n1,2\n",
+    "_b/Shop_Sales_2015.csv": b"OrderDate,OrderQuantity\n2015-05-05,7\n",
+    ".c/x.csv": b"k\n1\n",
+    "_Notes.csv": b"k\n\xe9\n",
+    "export 10:30.csv": b"k\n\xe9\n",
+    "folder.csv/inside.csv": b"k\n1\n",
     "upper.CSV": b"a,b\n1,2\n",
 }
 
@@ -202,44 +207,39 @@ def test_records_and_their_numbers_survive_any_split(spark, tmp_path, scratch, t
     contents = {**random_files(30), **AWKWARD}
     folder, files = write_files(tmp_path, contents), plain_csv.read_all(contents)
     parsed = Exports.read(CsvFolder(spark, folder), scratch)
-    records = parsed.records.join(parsed.files, "file_id")
-    assert records.select("file_id", "block").distinct().count() > 3 * len(files)
+    records = parsed.records()
+    assert records.select("file_id", "start").distinct().count() > 3 * len(files)
     assert_same_rows(
         rows_of(records, "file_path", "fields"), [(f.path, row) for f in files for row in f.records]
     )
-    ragged = audits.ragged_records(parsed).drop("fields")
+    ragged = audits.ragged_records(parsed, scratch).drop("fields")
     assert_same_rows(rows_of(ragged), plain_csv.bad_lines(files))
     assert_same_rows(rows_of(audits.encoding_audit(spark, folder)), plain_csv.encoding_audit(files))
 
 
-def test_lines_lost_with_an_executor_are_read_again_alike(
-    spark, tmp_path, scratch, tiny_splits, configure, monkeypatch
+def test_records_are_read_again_alike_and_never_cached_or_shuffled(
+    spark, tmp_path, scratch, tiny_splits, no_broadcasts, configure
 ):
-    def parse_after_a_loss(marked, blocks):
-        assert "InMemoryTableScan" in plan_of(marked.select("position"))
-        cached_blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().master()
-        for number in spark.sparkContext._jsc.getPersistentRDDs():
-            cached_blocks.removeRdd(number, True)
-        # With fewer executors, a new scan would also cut the files at other places.
-        configure({"spark.sql.files.maxPartitionBytes": "1000"})
-        return parse_records(marked, blocks)
-
-    monkeypatch.setattr("starloom.ingest.exports.parse_records", parse_after_a_loss)
     contents = random_files(8)
     parsed = Exports.read(CsvFolder(spark, write_files(tmp_path, contents)), scratch)
+    # With fewer executors, a new scan would cut the files at other places.
+    configure({"spark.sql.files.maxPartitionBytes": "1000"})
     assert_same_rows(
-        rows_of(parsed.records.join(parsed.files, "file_id"), "file_path", "fields"),
+        rows_of(parsed.records(), "file_path", "fields"),
         [(f.path, row) for f in plain_csv.read_all(contents) for row in f.records],
     )
+    after_reading, _, _ = plan_of(parsed.declared_rows(schemas.SALES)).partition("MapInArrow")
+    assert "Generate" in after_reading
+    assert not any(step in after_reading for step in ("Exchange", "Join", "InMemory"))
 
 
 def test_a_reload_replaces_loaded_tables_and_leaves_the_others(spark, tmp_path, database):
     folder = write_files(tmp_path / "in", {"a.csv": b"k\n1\n2\n", "b.csv": b"k\n3\n"})
     load.ingest_directory(spark, folder, database.address)
-    write_files(tmp_path / "in", {"a.csv": b"j\nx\n", "b.csv": b"k\n", "x/A.csv": b"J\ny\n"})
+    write_files(tmp_path / "in", {"a.csv": b"j\nx\n", "b.csv": b"k\n", "x/a.csv": b"J\ny\n"})
     load.ingest_directory(spark, folder, database.address)
     assert database.tables() == ["a", "b"]
-    assert rows_of(database.read("a")) == [("a.csv", "x"), ("x/A.csv", "y")]
+    assert rows_of(database.read("a")) == [("a.csv", "x"), ("x/a.csv", "y")]
     assert rows_of(database.read("b")) == [("b.csv", 3)]
 
 
@@ -248,9 +248,6 @@ def test_broken_files_and_tables_do_not_stop_the_others(spark, tmp_path, databas
         "good.csv": b"k,\n1,2\n",
         "unclosed.csv": b'k\n"1\n2\n',
         "unwritable.csv": b"k\n1\n",
-        "unreadable.csv": b"k\n1\n",
-        # A checksum that does not match makes Hadoop refuse the file.
-        ".unreadable.csv.crc": b"crc\x00\x00\x00\x02\x00\x00\x00\x00\x00",
         "Shop_.csv": b"k\n1\n",
     }
     replace = Database.replace
@@ -261,15 +258,48 @@ def test_broken_files_and_tables_do_not_stop_the_others(spark, tmp_path, databas
         return replace(self, table, *args, **options)
 
     monkeypatch.setattr(Database, "replace", refuse)
-    load.ingest_directory(spark, write_files(tmp_path / "in", contents), database.address)
+    folder = write_files(tmp_path / "in", contents)
+    # This file is deleted between the listing and the reading.
+    listed, gone = CsvFolder.paths, spark.sql("SELECT 'unreadable.csv'")
+    monkeypatch.setattr(CsvFolder, "paths", lambda self: listed(self).union(gone))
+    load.ingest_directory(spark, folder, database.address)
     assert rows_of(database.reports.read("load_report"), "file_path", "status", "problem") == [
         ("Shop_.csv", "loaded", None),
         ("good.csv", "loaded", None),
         ("unclosed.csv", "failed", "a quote is never closed"),
-        ("unreadable.csv", "failed", "no header"),
+        ("unreadable.csv", "failed", "cannot be opened: it is gone"),
         ("unwritable.csv", "failed", "table not written: disk full"),
     ]
     assert database.read("good").columns == ["_source_file", "k", "Unnamed_1"]
+    assert main(["ingest_directory", folder, "--database", database.address], spark) == 1
+
+
+def test_every_failed_file_of_a_declared_load_is_on_record(spark, tmp_path, database):
+    folder = write_files(tmp_path / "in", {f"{n}/Shop_Customers.csv": b"" for n in range(30)})
+    load.load_bronze_customers(spark, folder, database.address)
+    report = database.reports.read("customers_files")
+    assert rows_of(report, "status", "problem") == [("failed", "no header")] * 30
+
+
+def test_tables_that_differ_only_in_case_are_stored_apart(spark, tmp_path, database):
+    folder = write_files(tmp_path / "in", {"x/Notes.csv": b"k\n1\n", "y/notes.csv": b"k\nb\n"})
+    load.ingest_directory(spark, folder, database.address)
+    stored = [rows_of(database.read(table), "k") for table in database.tables()]
+    assert stored == [[(1,)], [("b",)]]
+
+
+def test_files_are_converted_from_the_encoding_detected(spark, tmp_path):
+    russian, late = "имя\r\nПривет, это проверка кодировки\n", "a\n" * 80 + "D’Arc"
+    texts = {"utf-16": russian, "windows-1251": russian, "utf-8-sig": "é", "windows-1252": late}
+    contents = {f"_{name}/x.csv": text.encode(name) for name, text in texts.items()}
+    folder, target = write_files(tmp_path / "in", {**contents, "none.csv": b""}), tmp_path / "out"
+    report = convert_detected_encoding(spark, folder, str(target), sample_bytes=100)
+    expected = {"none.csv": "", **{f"_{name}/x.csv": text for name, text in texts.items()}}
+    assert {path: (target / path).read_bytes().decode() for path in expected} == expected
+    assert_same_rows(
+        rows_of(report, "file_path", "char_count", "sha256"),
+        [(p, len(text), hashlib.sha256(text.encode()).hexdigest()) for p, text in expected.items()],
+    )
 
 
 @pytest.mark.parametrize(

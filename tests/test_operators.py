@@ -14,7 +14,7 @@ from starloom.operators import pair_counts
 from starloom.operators.components import connected_components
 from starloom.operators.itemsets import Baskets
 from starloom.operators.joins import as_of_join, fits_in_broadcast, lookup_join, with_group_minimum
-from starloom.operators.ordering import (
+from starloom.operators.ordering import deal_by_weight, (
     SLICE,
     cut_into_slices,
     has_hot_key,
@@ -62,6 +62,20 @@ def test_a_hot_key_is_spread_in_joins_and_sorted_layouts(spark, skewed, no_broad
     assert minima.where(F.col("least") != F.col("key")).count() == 0 and minima.count() == 12_000
 
 
+def test_a_hot_key_within_one_input_partition_is_spread(spark, no_broadcasts, many_partitions):
+    rows = spark.range(10_000, numPartitions=1).withColumn("key", F.floor(F.col("id") / 9_999))
+    joined = lookup_join(rows, spark.range(2).toDF("key"), "key")
+    assert joined.count() == 10_000 and largest_partition(joined) < 2000
+
+
+def test_heavy_rows_are_dealt_to_tasks_of_their_own(spark, scratch):
+    rows = spark.range(100).withColumn("size", F.when(F.col("id") < 2, 1000).otherwise(10))
+    dealt = deal_by_weight(rows, "id", F.col("size"), scratch)
+    tasks = dealt.groupBy(F.spark_partition_id()).agg(F.max("size").alias("most"), F.count("*"))
+    assert [row[1:] for row in rows_of(tasks.where("most = 1000"))] == [(1000, 1), (1000, 1)]
+    assert dealt.count() == 100
+
+
 def test_limits_are_applied_before_the_shuffle(skewed):
     assert "TakeOrderedAndProject" in plan_of(top_k(skewed, "id", 3))
     best = top_k_per_group(skewed, ["key"], [F.desc("id")], 2)

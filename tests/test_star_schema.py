@@ -63,10 +63,13 @@ def test_facts_and_their_keys(spark, odd):
 def test_models_are_stored_in_key_order_across_files(spark, database, many_partitions, name):
     Warehouse(spark, sample_data("sf0.01"), database.address).store(name)
     folder = Path(database.location(name).removeprefix("file:"))
-    parts = [pq.read_table(file) for file in sorted(folder.glob("*.parquet"))]
-    order = MODELS[name].order_by
-    stored = [tuple(row.values()) for part in parts for row in part.select(order).to_pylist()]
-    assert len(parts) > 1 and stored == rows_of(database.read(name), *order)
+    order, table = MODELS[name].order_by, database.read(name)
+    # The facts are in order within each source.
+    for place in sorted(folder.glob("*=*")) or [folder]:
+        parts = [pq.read_table(file) for file in sorted(place.glob("*.parquet"))]
+        stored = [tuple(row.values()) for part in parts for row in part.select(order).to_pylist()]
+        own = table if place == folder else table.where("{} = '{}'".format(*place.name.split("=")))
+        assert len(parts) > 1 and stored == rows_of(own, *order)
 
 
 def test_measures_by_hand(spark, tmp_path):

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from starloom.cli import main
 from starloom.incremental.compaction import compact
-from starloom.sources.database import Database, Layout, identifier
+from starloom.sources.database import Database, identifier, require_shared
+from starloom.sources.layout import Layout
 from starloom.sources.raw import RawTables, SourceError
 from starloom.sources.scratch import Scratch, shared_folder
-from starloom.sources.views import create_filtered_view
+from starloom.sources.views import filtered_sql
+from starloom.warehouse import Warehouse
 from tests.support import Stop, files_of, rows_of, stop_at_call, write_files
 
 
@@ -40,7 +42,7 @@ def test_files_hold_consecutive_ranges_of_the_order(spark, database, configure):
     assert len(files) > 1 and stored == rows_of(rows)
 
 
-def test_a_half_written_table_counts_as_missing(spark, database, numbers, monkeypatch):
+def test_a_half_written_table_counts_as_missing(spark, database, monkeypatch):
     stop_at_call(monkeypatch, Layout, "save", 1)
     with pytest.raises(Stop):
         database.replace("numbers", spark.range(2))
@@ -48,6 +50,55 @@ def test_a_half_written_table_counts_as_missing(spark, database, numbers, monkey
     assert rows_of(database.replace("numbers", spark.range(2))) == [(0,), (1,)]
 
 
+def test_a_failed_rebuild_leaves_the_old_table_and_a_stopped_one_the_new(
+    spark, database, numbers, monkeypatch
+):
+    before = rows_of(numbers)
+    with pytest.raises(Exception, match="broken"):
+        database.replace("numbers", spark.range(2).where(F.raise_error("broken").isNull()))
+    assert rows_of(database.read("numbers")) == before
+    stop_at_call(monkeypatch, Layout, "save", 2)
+    with pytest.raises(Stop):
+        database.replace("numbers", spark.range(2))
+    assert rows_of(database.read("numbers")) == rows_of(database.resume("numbers")) == [(0,), (1,)]
+
+
+@pytest.mark.parametrize("named", [False, True])
+def test_changes_replace_keys_until_the_table_is_rebuilt(spark, database, named):
+    database = Database(spark, "changes_test") if named else database
+
+    def rows(*values):
+        return spark.createDataFrame(values, "id int, name string")
+
+    def current() -> list[tuple]:
+        return rows_of(spark.table("changes_test.names") if named else database.read("names"))
+
+    database.replace("names", rows((1, "a"), (1, "b"), (2, "c"), (None, "d")))
+    database.upsert("names", rows((1, "e"), (3, "f")), ["id"])
+    database.upsert("names", rows((3, "g"), (3, "h")), ["id"])
+    database.upsert("names", rows((2, "c")).withColumn("_deleted", F.lit(True)), ["id"])
+    expected = [(None, "d"), (1, "e"), (3, "g"), (3, "h")]
+    assert current() == expected
+    assert database.combine_changes("names") == 2 and current() == expected
+    database.replace("names", rows((3, "i")))
+    assert current() == [(3, "i")]
+
+
+def test_a_cluster_needs_a_shared_warehouse_folder():
+    require_shared("file:/home/me/spark-warehouse", "local[4]")
+    require_shared("hdfs:///warehouse", "yarn")
+    with pytest.raises(RuntimeError):
+        require_shared("file:/home/me/spark-warehouse", "yarn")
+
+
+def test_publishing_a_result_removes_the_steps_that_led_to_it(spark, odd, database):
+    warehouse = Warehouse(spark, odd, database.address)
+    held = warehouse.scratch.hold(spark.range(3))
+    files = [Path(uri.removeprefix("file://")) for uri in held.inputFiles()]
+    assert warehouse.publish("three", held).count() == 3
+    assert files and not any(file.exists() for file in files)
+
+
 def test_a_rewrite_touches_only_its_partitions_and_can_empty_one(database, numbers):
     before = files_of(database.location("numbers"))
     moved = numbers.where("part < 2").withColumn("part", F.lit(1))
@@ -133,11 +184,15 @@ def test_a_view_follows_rebuilds_of_its_table(spark, database, named):
     database = Database(spark, "view_test") if named else database
     text = "it's a \\ ${x}"
     database.replace("notes", spark.createDataFrame([(1, text), (2, "x")], "id int, note string"))
-    view = create_filtered_view(database, "picked", "notes", ["id"], {"note": text})
-    assert rows_of(spark.table(view)) == [(1,)]
+    database.replace_by_view("picked", filtered_sql("notes", {"note": text}, ["id"]), ["notes"])
+
+    def picked() -> list[tuple]:
+        return rows_of(spark.table("view_test.picked") if named else database.read("picked"))
+
+    assert picked() == [(1,)]
     database.replace("notes", spark.createDataFrame([(3, text), (4, text)], "id int, note string"))
-    assert rows_of(spark.table(view)) == [(3,), (4,)]
-    assert database.tables() == ["notes"]
+    assert picked() == [(3,), (4,)]
+    assert spark.read.parquet(database.location("picked")).isEmpty()
 
 
 def test_scratch_lies_in_the_shared_folder_and_is_removed(spark):
