@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,11 +38,10 @@ def remove_boilerplate(
     if not 0 < ratio <= 1:
         raise ValueError("ratio must be above 0 and at most 1")
     pages = wrapped(docs, site=F.xxhash64(site), lines=F.split("text", "\n"))
-    keyed = pages.withColumn("keys", F.transform("lines", _key))
     totals = pages.groupBy("site").agg(F.count("*").alias("total"))
     repeated = (
-        keyed.select("site", F.explode(F.array_distinct("keys")).alias("key"))
-        .where(F.isnotnull("key"))
+        pages.select("site", F.explode(F.array_distinct(F.transform("lines", _key))).alias("key"))
+        .where(F.col("key") != F.xxhash64(F.lit("")))
         .groupBy("site", "key")
         .agg(F.count("*").alias("pages"))
         .where(F.col("pages") >= min_pages)
@@ -50,24 +52,27 @@ def remove_boilerplate(
         .groupBy("site")
         .agg(F.collect_list("key").alias("boilerplate"))
     )
-    marked = lookup_join(pages, boilerplate, "site", "left").withColumn(
-        "keys", F.transform("lines", _key)
-    )
-    # Each step is used twice, which keeps Spark from inlining it into the loop over the lines.
-    found = marked.withColumn("found", F.array_intersect("keys", "boilerplate"))
-
-    def stays(_: Column, place: Column) -> Column:
-        return ~F.coalesce(F.array_contains("found", F.get("keys", place)), F.lit(False))
-
-    kept = F.when(F.size("found") > 0, F.filter("lines", stays)).otherwise(F.col("lines"))
+    marked = lookup_join(pages, boilerplate, "site", "left")
+    # A generator's output is never inlined, so each of these is computed once per page, whatever
+    # the caller does with the result.
+    keyed = _once(marked, keys=F.transform("lines", _key))
+    found = _once(keyed, found=F.array_intersect("keys", "boilerplate"))
+    clean = F.filter("lines", lambda _, place: ~F.array_contains("found", F.get("keys", place)))
+    kept = _once(found, kept=F.when(F.array_size("found") > 0, clean).otherwise(F.col("lines")))
     return unwrapped(
-        found.withColumn("kept", kept),
+        kept,
         text=F.array_join("kept", "\n"),
         removed_lines=F.coalesce(F.array_size("lines") - F.array_size("kept"), F.lit(0)),
     )
 
 
+def _once(rows: DataFrame, **columns: Column) -> DataFrame:
+    named = (column.alias(name) for name, column in columns.items())
+    return rows.select("*", F.inline(F.array(F.struct(*named))))
+
+
 def _key(line: Column) -> Column:
-    """A line's hash; null for a blank line."""
-    bare = F.btrim(line, F.lit(_PADDING))
-    return F.when(line.rlike(f"[^{_PADDING}]"), F.xxhash64(bare))
+    """The hash of a line without its padding. Trimming is slow, and few lines need it."""
+    at_either_end = [test(char) for char in _PADDING for test in (line.startswith, line.endswith)]
+    is_padded = reduce(operator.or_, at_either_end)
+    return F.xxhash64(F.when(is_padded, F.btrim(line, F.lit(_PADDING))).otherwise(line))
