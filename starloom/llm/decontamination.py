@@ -20,7 +20,7 @@ from starloom.llm.alignment import MATCH, Spans, align
 from starloom.llm.arrays import as_lists, flattened, owners, unsigned
 from starloom.llm.bloom import build_filter, possibly_among
 from starloom.llm.rows import revise
-from starloom.llm.sharing import share
+from starloom.llm.sharing import share, use_small_batches
 from starloom.llm.words import AT_PUNCTUATION, Words, folded, text_portions
 from starloom.operators.joins import lookup_join
 from starloom.sources.scratch import Scratch
@@ -104,6 +104,7 @@ def _key() -> Column:
 def _copies(docs: DataFrame, benchmark: DataFrame, sensitivity: Sensitivity) -> DataFrame:
     """The best alignment of each document `key` and `item` that counts as a copy."""
     spark, width = docs.sparkSession, sensitivity.seed_words
+    use_small_batches(spark)
     texts = docs.select(_key().alias("key"), F.make_valid_utf8("text").alias("text"))
     with Scratch(spark) as scratch:
         distinct = benchmark.select("item_id", F.make_valid_utf8("text").alias("text")).distinct()

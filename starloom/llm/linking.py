@@ -15,12 +15,14 @@ from __future__ import annotations
 from functools import partial
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm import tiles
-from starloom.llm.bloom import possibly_among
+from starloom.llm.bloom import build_filter, possibly_among
 from starloom.llm.minhash import Index
+from starloom.llm.sharing import share, use_small_batches
 from starloom.operators.components import connected_components
 from starloom.sources.scratch import Scratch
 
@@ -35,6 +37,7 @@ _LEAST_SHINGLES = 1 << 9
 def similarity_classes(docs: DataFrame, index: Index) -> DataFrame:
     """For each row: `doc_id`, `n_shingles`, and the least id linked to it as `component_id`."""
     spark = docs.sparkSession
+    use_small_batches(spark)
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     schema = "doc_id long, n_shingles long, digest long, signature binary"
     linkable = F.isnotnull("doc_id") & (F.col("n_shingles") > 0)
@@ -63,12 +66,16 @@ def similarity_classes(docs: DataFrame, index: Index) -> DataFrame:
 
 def _bucket_members(sets: DataFrame, index: Index, scratch: Scratch) -> DataFrame:
     """Every document in a bucket other than its `pivot`, with the `count` of documents there."""
-    dealt = sets.select("doc_id", "n_shingles", "signature").mapInArrow(
-        partial(tiles.deal, index), "doc_id long, n_shingles long, bucket long"
-    )
-    sized = dealt.groupBy("bucket").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("count"))
-    shared = scratch.hold(sized.where(F.col("count") > 1))
-    members = dealt.where(possibly_among(shared.select("bucket"))("bucket")).join(shared, "bucket")
+
+    def dealt(wanted: Broadcast | None) -> DataFrame:
+        return sets.select("doc_id", "n_shingles", "signature").mapInArrow(
+            partial(tiles.deal, index, wanted), "doc_id long, n_shingles long, bucket long"
+        )
+
+    pivot, count = F.min("doc_id").alias("pivot"), F.count("*").alias("count")
+    shared = scratch.hold(dealt(None).groupBy("bucket").agg(pivot, count).where("count > 1"))
+    wanted = share(sets.sparkSession, build_filter(shared.select("bucket"), 0.02))
+    members = dealt(wanted).join(shared, "bucket")
     return scratch.hold(members.where(F.col("doc_id") != F.col("pivot")))
 
 

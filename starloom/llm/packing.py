@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.arrays import as_binary, offsets_of, owners, portions, ranges
 from starloom.llm.rows import unwrapped, wrapped
-from starloom.llm.sharing import share
+from starloom.llm.sharing import share, use_small_batches
 from starloom.llm.tokens import TOKEN, Encoder
 from starloom.llm.words import text_portions
 from starloom.session import shuffle_partitions
@@ -60,6 +60,7 @@ def tokenize_pieces(
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")
+    use_small_batches(docs.sparkSession)
     encoder = share(docs.sparkSession, Encoder(tokenizer_path))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

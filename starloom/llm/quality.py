@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.arrays import as_lists, flattened, offsets_of, owners, ranges
 from starloom.llm.features import COLUMNS, STATISTICS, Features, features_of
-from starloom.llm.sharing import share
+from starloom.llm.sharing import share, use_small_batches
 from starloom.llm.words import text_portions
 
 _STEPS, _BATCH = 500, 64
@@ -78,6 +78,7 @@ def fit_quality(
     Labels that are null or lack a document are ignored, and several for one id are averaged. A
     repeated document counts once. Without any label, every text scores 0.5.
     """
+    use_small_batches(docs.sparkSession)
     sample = (
         labels.where(F.col("quality").isin(0, 1))
         .join(docs.select("doc_id"), "doc_id", "left_semi")
@@ -108,6 +109,7 @@ def score_quality(
     so repeated rows do. No documents give no rows. Other columns pass through, unless they are
     named like a result. Nothing is shuffled.
     """
+    use_small_batches(docs.sparkSession)
     shared = share(docs.sparkSession, model)
 
     @F.arrow_udf("double")

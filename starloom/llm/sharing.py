@@ -1,4 +1,4 @@
-"""Broadcasting objects of this package to executors that do not have it installed."""
+"""Getting objects and texts to Python workers, which need not have this package installed."""
 
 from __future__ import annotations
 
@@ -8,6 +8,8 @@ from typing import Any
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import SparkSession
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
 
 class _WithCode:
     """Unpickles as the wrapped object. Broadcasts use plain pickle, which only names a class."""
@@ -22,3 +24,13 @@ class _WithCode:
 def share(spark: SparkSession, value: Any) -> Broadcast:
     """Broadcast a value of bounded size with its code. Only tasks may read the result."""
     return spark.sparkContext.broadcast(_WithCode(value))
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Make the session hand texts to Python in batches of 4 MB, unless its user has set a size.
+
+    Each task keeps several buffers of a batch's size outside the JVM's heap, and so does each
+    worker, also when it is idle. With Spark's 64 MB that comes to hundreds of megabytes per core.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)

@@ -11,6 +11,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 
 from starloom.llm.arrays import as_lists, flattened, mix, offsets_of, owners, portions, sums
 from starloom.llm.minhash import Index
@@ -18,7 +19,7 @@ from starloom.llm.words import Words, text_portions
 
 Batches = Iterator[pa.RecordBatch]
 
-_SIGNATURES_AT_ONCE = 2_000
+_SIGNATURES_AT_ONCE = 500
 _MEMBERS_AT_ONCE = 20_000
 _TEXT_BYTES_AT_ONCE = 1 << 19
 
@@ -38,15 +39,17 @@ def sign(index: Index, batches: Batches) -> Batches:
             )
 
 
-def deal(index: Index, batches: Batches) -> Batches:
-    """One row for each signature and each `bucket` that it belongs to."""
+def deal(index: Index, wanted: Broadcast | None, batches: Batches) -> Batches:
+    """One row for each signature and each of its buckets that passes the Bloom filter, if given."""
     for batch in batches:
         for start in range(0, len(batch), _SIGNATURES_AT_ONCE):
             some = batch[start : start + _SIGNATURES_AT_ONCE]
-            buckets = index.buckets(index.unpack(some["signature"]))
-            rows = np.repeat(np.arange(len(some)), len(index.keys))
-            dealt = some.select(["doc_id", "n_shingles"]).take(rows)
-            yield dealt.append_column("bucket", pa.array(buckets.ravel()))
+            buckets = index.buckets(index.unpack(some["signature"])).ravel()
+            taken = np.arange(len(buckets))
+            if wanted:
+                taken = taken[wanted.value.contains(buckets.view(np.uint64))]
+            dealt = some.select(["doc_id", "n_shingles"]).take(taken // len(index.keys))
+            yield dealt.append_column("bucket", pa.array(buckets[taken]))
 
 
 def find_partners(index: Index, batches: Batches) -> Batches:

@@ -18,7 +18,7 @@ from starloom.llm.arrays import as_binary, bytes_of, offsets_of
 TOKEN = np.dtype("<u4")
 
 # What a worker remembers of words and their ids.
-_CACHE_BYTES = 48 << 20
+_CACHE_BYTES = 32 << 20
 _WORDS_PER_CALL = 256
 
 
