@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import operator
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -53,22 +54,29 @@ def remove_boilerplate(
         .agg(F.collect_list("key").alias("boilerplate"))
     )
     marked = lookup_join(pages, boilerplate, "site", "left")
-    # A generator's output is never inlined, so each of these is computed once per page, whatever
-    # the caller does with the result.
-    keyed = _once(marked, keys=F.transform("lines", _key))
-    found = _once(keyed, found=F.array_intersect("keys", "boilerplate"))
-    clean = F.filter("lines", lambda _, place: ~F.array_contains("found", F.get("keys", place)))
-    kept = _once(found, kept=F.when(F.array_size("found") > 0, clean).otherwise(F.col("lines")))
     return unwrapped(
-        kept,
+        marked.withColumn("kept", _without(F.col("lines"), F.col("boilerplate"))),
         text=F.array_join("kept", "\n"),
         removed_lines=F.coalesce(F.array_size("lines") - F.array_size("kept"), F.lit(0)),
     )
 
 
-def _once(rows: DataFrame, **columns: Column) -> DataFrame:
-    named = (column.alias(name) for name, column in columns.items())
-    return rows.select("*", F.inline(F.array(F.struct(*named))))
+def _without(lines: Column, boilerplate: Column) -> Column:
+    """The lines whose keys are not in `boilerplate`, which may be null."""
+
+    def given_keys(keys: Column) -> Column:
+        def given_found(found: Column) -> Column:
+            clean = F.filter(lines, lambda _, place: ~F.array_contains(found, F.get(keys, place)))
+            return F.when(F.array_size(found) > 0, clean).otherwise(lines)
+
+        return _let(F.array_intersect(keys, boilerplate), given_found)
+
+    return _let(F.transform(lines, _key), given_keys)
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Compute `value` once per row. As a column, Spark might inline it into a loop that uses it."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _key(line: Column) -> Column:
