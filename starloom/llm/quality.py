@@ -19,7 +19,7 @@ from starloom.llm.features import COLUMNS, STATISTICS, Features, features_of
 from starloom.llm.sharing import share, use_small_batches
 from starloom.llm.words import text_portions
 
-_STEPS, _BATCH = 500, 64
+_MOST_STEPS, _MOST_EPOCHS, _BATCH = 500, 60, 64
 _LEARNING_RATE = 0.1
 # Adagrad starts from this sum of squares, so that one text cannot move a rare word far.
 _DAMPING = 0.02
@@ -166,11 +166,12 @@ def _train(examples: pa.Table, rank: int) -> FactorisationMachine:
     # Vectors that are all zero would stay so. Those of words grow from their interactions.
     model.factors[:, :STATISTICS] = random.normal(0, 0.05, (rank, STATISTICS))
     squares = np.full((rank + 1, COLUMNS), _DAMPING, np.float32)
-    for _ in range(_STEPS):
-        picked = random.integers(len(labels), size=_BATCH)
+    size = min(_BATCH, len(labels))
+    for _ in range(min(_MOST_STEPS, _MOST_EPOCHS * len(labels) // size)):
+        picked = random.choice(len(labels), size, replace=False)
         sizes = offsets[picked + 1] - offsets[picked]
         entries = ranges(offsets[picked], sizes)
-        batch = Features(_BATCH, owners(offsets_of(sizes)), columns[entries], values[entries])
+        batch = Features(size, owners(offsets_of(sizes)), columns[entries], values[entries])
         _descend(model, model.standardised(batch), labels[picked], squares)
     return model
 
