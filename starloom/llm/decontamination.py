@@ -36,16 +36,17 @@ _SEED_WINDOW = 3
 class Sensitivity:
     """When a passage is aligned, and when it counts as a copy.
 
-    A seed has `seed_words` words. It is rare if it brings at most `rarity` more pairs per document
-    than the rarest of three neighbouring n-grams of its item. So stock phrases are no seeds, but
-    every stretch of an item has some, even if the item is in a third of the corpus. A passage
-    needs `min_seeds`; with the defaults, any 11 words that are copied unchanged have them.
+    A seed has `seed_words` words. It is rare if it brings at most `spare_pairs`, and `rarity` per
+    document, more pairs than the rarest of three neighbouring n-grams of its item. So stock phrases
+    are no seeds, but every stretch of an item has some, even if it is in a third of the corpus. A
+    passage needs `min_seeds`; with the defaults, any 11 words that are copied unchanged have them.
 
     An alignment gains 2 for a matching word and loses 1 for any other. A copy must score `share`
     of its whole item, though no less than `min_words` matches and no more than `enough_words`.
     """
 
     seed_words: int = 3
+    spare_pairs: int = 20
     rarity: float = 1e-3
     min_seeds: int = 3
     share: float = 0.5
@@ -117,7 +118,7 @@ def _copies(docs: DataFrame, benchmark: DataFrame, sensitivity: Sensitivity) ->
         wanted = share(spark, build_filter(item_grams.select("gram"), 1e-4))
         hits = scratch.hold(texts.mapInArrow(partial(_grams, width, wanted), gram_schema))
 
-        allowance = sensitivity.rarity * docs.count()
+        allowance = sensitivity.spare_pairs + sensitivity.rarity * docs.count()
         seeds = scratch.hold(_seeds(item_grams.toDF("item", "item_place", "gram"), hits, allowance))
         passages = scratch.hold(_passages(lookup_join(hits, seeds, "gram"), sensitivity.min_seeds))
 
