@@ -26,9 +26,6 @@ ARRIVED = "arrived_files"
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
-# The paths that Spark's file source does not announce.
-_HIDDEN = r"(\A|/)[_.]"
-
 
 def stream_csv_ingest(
     spark: SparkSession,
@@ -41,8 +38,8 @@ def stream_csv_ingest(
 
     Returns the stored rows, units and first order day of every file. Each file's outcome is kept
     in the report `arrived_files`. A file must appear whole: write it under a name that does not
-    end in `.csv`, and rename it. Paths with a part that begins with `_` or `.` are hidden from
-    Spark's file source, and are found by listing the folder between batches.
+    end in `.csv`, and rename it. Spark's file source does not announce empty files, nor paths with
+    a part that begins with `_` or `.`; those are found by listing the folder between batches.
     """
     stored, exports = Database.open(spark, database), CsvFolder(spark, folder, prefix)
     columns = {"file_path": "string", **SALES, BATCH: "bigint"}
@@ -57,9 +54,6 @@ def stream_csv_ingest(
         is_sales = table_name(F.col("file_path"), prefix).isin(*SALES_EXPORTS)
         _append_new_files(exports, paths.where(is_sales), stored)
 
-    def sweep() -> None:
-        append(exports.paths().where(F.col("file_path").rlike(_HIDDEN)))
-
     run_all(spark, *[partial(create, table) for table in SALES_EXPORTS])
     files = (
         spark.readStream.format("binaryFile")
@@ -69,7 +63,7 @@ def stream_csv_ingest(
         .load(literal_path(exports.root.path))
     )
     paths = files.select(exports.relative_path(F.col("path")).alias("file_path"))
-    run_stream(paths, stored, "sales_exports", append, pace, between=sweep)
+    run_stream(paths, stored, "sales_exports", append, pace, between=lambda: append(exports.paths()))
 
     rows = union_shards({table: stored.read(table) for table in SALES_EXPORTS}, "table_name")
     return rows.groupBy("file_path", "table_name").agg(

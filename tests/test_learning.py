@@ -105,6 +105,15 @@ def test_the_total_follows_season_and_growth_or_else_the_recent_level():
     assert total_forecast({}, ahead=0) == 0
 
 
+def test_the_season_fades_in_with_the_history():
+    def forecast(months: int) -> float:
+        return total_forecast({ago: 160 if ago == -12 else 100 for ago in range(-months, 0)}, 0)
+
+    assert [forecast(months) for months in range(12, 20)] == pytest.approx(
+        [100, 110, 120, 130, 140, 150, 160, 160]
+    )
+
+
 def test_offers_are_new_complete_and_better_than_best_sellers(spark, source):
     purchases = "SELECT DISTINCT customer_key, product_key, order_date < '2017-07-01' FROM facts"
     owned, later = defaultdict(set), set()

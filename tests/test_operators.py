@@ -14,9 +14,10 @@ from starloom.operators import pair_counts
 from starloom.operators.components import connected_components
 from starloom.operators.itemsets import Baskets
 from starloom.operators.joins import as_of_join, fits_in_broadcast, lookup_join, with_group_minimum
-from starloom.operators.ordering import deal_by_weight, (
+from starloom.operators.ordering import (
     SLICE,
     cut_into_slices,
+    deal_by_weight,
     has_hot_key,
     partition_by_range,
     running_totals,

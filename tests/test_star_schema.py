@@ -14,11 +14,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.definitions import definition, over_raw_tables
+from starloom.gold.estimates import approx_order_value_quantiles
+from starloom.ingest.load import LoadError
 from starloom.jobs import JOBS
 from starloom.models import jobs
 from starloom.models.facts import SALES_KEY_PARTS, UnreadableDateError
 from starloom.models.traces import trace_sales_keys
 from starloom.olap import navigation
+from starloom.olap.adhoc import ranked_totals
+from starloom.olap.reports import olap_cube
 from starloom.plans import refresh
 from starloom.plans.build import MARTS, BuildError, build_silver, choose
 from starloom.sources.database import Database
@@ -207,3 +211,41 @@ def test_a_dice_can_end_with_the_year(spark, tmp_path):
     )
     diced = navigation.olap_dice(spark, source, quarter=4, category="Unknown", country="Unknown")
     assert rows_of(diced, "month_name") == [("December",), ("October",)]
+
+
+def test_a_refresh_builds_only_on_what_it_loaded(spark, tmp_path, database, monkeypatch):
+    # The exports are made up.
+    header = b"OrderDate,ProductKey,CustomerKey,OrderQuantity,UnitPrice\n"
+    years = {f"Shop_Sales_{year}.csv": header + b"2016-01-01,1,1,1,10\n" for year in (2015, 2016)}
+    places = write_files(tmp_path / "in", years), str(tmp_path / "raw"), database.address
+    refresh.build_warehouse(spark, *places)
+    replace = Database.replace
+
+    def refuse(self, table, *args, **options):
+        if table == "sales_2016":
+            raise OSError("disk full")
+        return replace(self, table, *args, **options)
+
+    monkeypatch.setattr(Database, "replace", refuse)
+    with pytest.raises(LoadError):
+        refresh.build_warehouse(spark, *places)
+    assert database.read("fact_sales").count() == 2
+    write_files(tmp_path / "in", {"Shop_Sales_2016.csv": header})
+    assert rows_of(refresh.build_warehouse(spark, *places))[-1] == ("fact_sales", 1, 10, 10)
+
+
+def test_an_ad_hoc_period_reaches_the_scan(spark, odd, configure):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    plan = plan_of(ranked_totals(spark, odd, where={"year": 2016, "quarter": 4}))
+    assert "GreaterThanOrEqual(order_date,2016-10-01), LessThan(order_date,2017-01-01)" in plan
+
+
+def test_the_cube_scans_each_yearly_table_once(spark, odd, monkeypatch):
+    monkeypatch.setattr(Database, "replace", lambda self, table, rows: rows)
+    assert plan_of(olap_cube(spark, odd)).count("FileScan parquet [order_date") == 3
+
+
+def test_a_quantile_is_an_exact_order_value(spark, tmp_path):
+    huge = line(order_quantity=1_000_003, unit_price=12_345_678.9013)
+    quantiles = approx_order_value_quantiles(spark, write_raw(tmp_path, sales_2016=[huge]))
+    assert set(rows_of(quantiles)[0][3:]) == {Decimal("12345715938336.7039")}
