@@ -171,15 +171,20 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def _rank_within_length(pieces: DataFrame, histogram: Mapping[int, int], capacity: int) -> DataFrame:
+def _rank_within_length(
+    pieces: DataFrame, histogram: Mapping[int, int], capacity: int
+) -> DataFrame:
     """Add a gapless `rank` from 0 among the pieces of each length."""
     most_parts = _PARTS_PER_PARTITION * shuffle_partitions(pieces.sparkSession)
-    total = max(sum(histogram.values()), 1)
-    parts = (1 + histogram.get(length, 0) * most_parts // total for length in range(capacity + 1))
+    counts = np.array([histogram.get(length, 0) for length in range(capacity + 1)], float)
+    # Short pieces weigh by their number, and long ones by their tokens.
+    weights = counts, counts * np.arange(capacity + 1)
+    shares = sum(weight / max(weight.sum(), 1) for weight in weights)
+    parts = 1 + (shares * most_parts).astype(int)
     parts_by_length = F.split(F.lit(",".join(map(str, parts))), ",").cast("array<int>")
     salted = pieces.withColumn("part", F.pmod("tie", F.get(parts_by_length, F.col("length"))))
     so_far = F.sum("count").over(Window.partitionBy("length").orderBy("part"))
-    # At most `capacity + most_parts` rows.
+    # At most `capacity + 2 * most_parts` rows.
     bases = (
         salted.groupBy("length", "part")
         .count()
