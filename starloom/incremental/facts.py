@@ -29,7 +29,7 @@ def fact_sales_incremental(
     initial: Sequence[str] = SALES_TABLES[:-1],
     deliveries: Sequence[str] = SALES_TABLES[-1:],
 ) -> DataFrame:
-    """Add delivered yearly tables to the stored `fact_sales`; return its totals by source and month.
+    """Add delivered yearly tables to `fact_sales`; return its totals by source and month.
 
     If the table is not there, it starts from `initial`. It is partitioned by source, not by date.
     So late rows join stored months without touching them, and a table that is delivered again

@@ -50,7 +50,7 @@ class Summary:
 
     @property
     def index(self) -> str:
-        """The table of every line's `inputs` in key order, which tells what a correction replaces."""
+        """The table of every line's `inputs` in key order, to find what is replaced."""
         return f"{self.table}_index"
 
 

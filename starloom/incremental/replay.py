@@ -30,7 +30,7 @@ def replay_rejected_sales(
     run_time: datetime = YEAR_END,
     date_forms: Sequence[str] = COMMON_DATE_FORMS,
 ) -> DataFrame:
-    """Move the lines that only their date keeps in quarantine into `fact_sales`, if a form reads it.
+    """Move quarantined lines into `fact_sales` if their only fault is a date that a form reads.
 
     Returns the lines that this run released, with `order_date` as it was written. In the fact table
     it is yyyy-MM-dd. They get partitions of their own, named after their source and the forms, and

@@ -28,7 +28,7 @@ YEAR_END = datetime(2018, 1, 1, tzinfo=timezone.utc)
 
 FACTS = "fact_sales"
 
-# The stored facts are partitioned by where they came from, so that a delivery replaces only its own.
+# The stored facts are partitioned by their origin, so that a delivery replaces only its own rows.
 SOURCE = "source_table"
 
 
