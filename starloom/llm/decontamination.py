@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +19,7 @@ from starloom.llm.alignment import MATCH, Spans, align
 from starloom.llm.arrays import as_lists, flattened, owners, unsigned
 from starloom.llm.bloom import build_filter, possibly_among
 from starloom.llm.rows import revise
-from starloom.llm.sharing import share, use_small_batches
+from starloom.llm.sharing import share, task, use_small_batches
 from starloom.llm.words import AT_PUNCTUATION, Words, folded, text_portions
 from starloom.operators.joins import lookup_join
 from starloom.sources.scratch import Scratch
@@ -114,9 +113,9 @@ def _copies(docs: DataFrame, benchmark: DataFrame, sensitivity: Sensitivity) ->
         )
         gram_schema = "key long, place int, gram long"
         item_texts = items.select(F.col("item").alias("key"), "text")
-        item_grams = scratch.hold(item_texts.mapInArrow(partial(_grams, width, None), gram_schema))
+        item_grams = scratch.hold(item_texts.mapInArrow(task(_grams, width, None), gram_schema))
         wanted = share(spark, build_filter(item_grams.select("gram"), 1e-4))
-        hits = scratch.hold(texts.mapInArrow(partial(_grams, width, wanted), gram_schema))
+        hits = scratch.hold(texts.mapInArrow(task(_grams, width, wanted), gram_schema))
 
         allowance = sensitivity.spare_pairs + sensitivity.rarity * docs.count()
         seeds = scratch.hold(_seeds(item_grams.toDF("item", "item_place", "gram"), hits, allowance))
@@ -128,14 +127,16 @@ def _copies(docs: DataFrame, benchmark: DataFrame, sensitivity: Sensitivity) ->
         )
         needed = texts.where(possibly_among(passages.select("key"))("key"))
         aligned = needed.join(lists, "key").mapInArrow(
-            _alignments, "key long, item long, perfect int, score int, first_word int, end_word int"
+            task(_alignments),
+            "key long, item long, perfect int, score int, first_word int, end_word int",
         )
         required = F.greatest(
             F.lit(MATCH * sensitivity.min_words),
             F.least(sensitivity.share * F.col("perfect"), F.lit(MATCH * sensitivity.enough_words)),
         )
         best = F.min(F.struct(-F.col("score"), "first_word", "end_word", "score")).alias("best")
-        copies = aligned.where(F.col("score") >= required).groupBy("key", "item", "perfect").agg(best)
+        passing = aligned.where(F.col("score") >= required)
+        copies = passing.groupBy("key", "item", "perfect").agg(best)
         named = copies.join(items.select("item", "item_id"), "item")
         places = "best.score", "best.first_word", "best.end_word"
         return Scratch(spark).hold(named.select("key", "item_id", "perfect", *places))
@@ -189,7 +190,8 @@ def _grams(width: int, wanted: Broadcast | None, batches: Batches) -> Batches:
     for batch in batches:
         for portion in text_portions(batch["text"]):
             grams, offsets = _words(batch["text"][portion]).ngrams(width)
-            taken = np.flatnonzero(wanted.value.contains(grams)) if wanted else np.arange(len(grams))
+            passes = wanted.value.contains(grams) if wanted else np.ones(len(grams), bool)
+            taken = np.flatnonzero(passes)
             text = np.searchsorted(offsets, taken, "right") - 1
             yield pa.record_batch(
                 {

@@ -12,8 +12,6 @@ Signatures only nominate pairs: each link is confirmed on the full sets.
 
 from __future__ import annotations
 
-from functools import partial
-
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
@@ -22,7 +20,7 @@ from pyspark.sql import functions as F
 from starloom.llm import tiles
 from starloom.llm.bloom import build_filter, possibly_among
 from starloom.llm.minhash import Index
-from starloom.llm.sharing import share, use_small_batches
+from starloom.llm.sharing import share, task, use_small_batches
 from starloom.operators.components import connected_components
 from starloom.sources.scratch import Scratch
 
@@ -42,7 +40,7 @@ def similarity_classes(docs: DataFrame, index: Index) -> DataFrame:
     schema = "doc_id long, n_shingles long, digest long, signature binary"
     linkable = F.isnotnull("doc_id") & (F.col("n_shingles") > 0)
     with Scratch(spark) as scratch:
-        signed = scratch.hold(texts.mapInArrow(partial(tiles.sign, index), schema))
+        signed = scratch.hold(texts.mapInArrow(task(tiles.sign, index), schema))
         least = F.min("doc_id").alias("doc_id")
         sets = scratch.hold(signed.where(linkable).groupBy(*_SET).agg(least))
         members = _bucket_members(sets, index, scratch)
@@ -69,7 +67,7 @@ def _bucket_members(sets: DataFrame, index: Index, scratch: Scratch) -> DataFram
 
     def dealt(wanted: Broadcast | None) -> DataFrame:
         return sets.select("doc_id", "n_shingles", "signature").mapInArrow(
-            partial(tiles.deal, index, wanted), "doc_id long, n_shingles long, bucket long"
+            task(tiles.deal, index, wanted), "doc_id long, n_shingles long, bucket long"
         )
 
     pivot, count = F.min("doc_id").alias("pivot"), F.count("*").alias("count")
@@ -134,7 +132,7 @@ def _other_tiles(members: DataFrame, roots: DataFrame, sets: DataFrame, index: I
         .withColumns({"low": F.least("block", "met"), "high": F.greatest("block", "met")})
         .groupBy(*_TILE)
         .agg(F.collect_list(member).alias("members"))
-        .mapInArrow(partial(tiles.find_partners, index), schema)
+        .mapInArrow(task(tiles.find_partners, index), schema)
     )
 
 
@@ -148,7 +146,7 @@ def _confirm(members: DataFrame, texts: DataFrame, index: Index, scratch: Scratc
         .agg(F.collect_list(F.struct("doc_id", "label", "partners", "text")).alias("members"))
         .select("members")
     )
-    return links.mapInArrow(partial(tiles.confirm, index), "one long, other long")
+    return links.mapInArrow(task(tiles.confirm, index), "one long, other long")
 
 
 def _labelled(rows: DataFrame, roots: DataFrame) -> DataFrame:

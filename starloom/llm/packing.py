@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.arrays import as_binary, offsets_of, owners, portions, ranges
 from starloom.llm.rows import unwrapped, wrapped
-from starloom.llm.sharing import share, use_small_batches
+from starloom.llm.sharing import share, task, use_small_batches
 from starloom.llm.tokens import TOKEN, Encoder
 from starloom.llm.words import text_portions
 from starloom.session import shuffle_partitions
@@ -84,7 +84,8 @@ def tokenize_pieces(
                 yield from (pieces[some] for some in portions(offsets_of(length), _BATCH_TOKENS))
 
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
+    schema = "doc_id long, piece int, start long, length long, ids binary"
+    return texts.mapInArrow(task(cut), schema)
 
 
 def plan_best_fit(histogram: Mapping[int, int], capacity: int) -> list[Run]:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.arrays import as_lists, flattened, offsets_of, owners, ranges
 from starloom.llm.features import COLUMNS, STATISTICS, Features, features_of
-from starloom.llm.sharing import share, use_small_batches
+from starloom.llm.sharing import share, task, use_small_batches
 from starloom.llm.words import text_portions
 
 _MOST_STEPS, _MOST_EPOCHS, _BATCH = 500, 60, 64
@@ -94,7 +94,9 @@ def fit_quality(
         .groupBy("doc_id", "label")
         .agg(F.min("inputs").alias("inputs"))
         .select("doc_id", "label", "inputs.*")
-        .mapInArrow(_examples, "doc_id long, label double, columns array<int>, values array<float>")
+        .mapInArrow(
+            task(_examples), "doc_id long, label double, columns array<int>, values array<float>"
+        )
     )
     return _train(examples.toArrow().sort_by("doc_id"), rank)
 

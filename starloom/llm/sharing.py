@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import ctypes
 import pickle
+import sys
+from collections.abc import Callable, Iterator
 from typing import Any
 
+import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import SparkSession
 
@@ -34,3 +38,19 @@ def use_small_batches(spark: SparkSession) -> None:
     """
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
+def task(function: Callable[..., Iterator], *arguments: Any) -> Callable[[Iterator], Iterator]:
+    """`function` with its leading arguments for `mapInArrow`, returning freed memory at its end.
+
+    Workers outlive their tasks, and allocators keep what was freed. That would count against the
+    executor's memory in later stages, when the JVM needs its whole heap.
+    """
+
+    def run(batches: Iterator) -> Iterator:
+        yield from function(*arguments, batches)
+        pa.default_memory_pool().release_unused()
+        if sys.platform == "linux" and hasattr(allocator := ctypes.CDLL(None), "malloc_trim"):
+            allocator.malloc_trim(0)
+
+    return run
