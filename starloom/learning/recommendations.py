@@ -30,6 +30,7 @@ def product_recommendations(
     offers: int = 5,
     min_buyers: int = 3,
     min_gain: float = 0.1,
+    long_history: int = 250,
 ) -> DataFrame:
     """The best `offers` new products for each customer, and whether each was `bought_later`.
 
@@ -37,6 +38,7 @@ def product_recommendations(
     have bought another than customers are in general. A product scores the gains of all rules that
     lead to it from the customer's history. Popularity breaks ties and fills the remaining places.
     A rule needs `min_buyers` of both products, and must add `min_gain` to the chance of buying.
+    Customers with more than `long_history` products are shared among tasks; no offer depends on it.
     """
     warehouse = Warehouse(spark, source, database)
     scratch, is_past = warehouse.scratch, F.col("order_date") < cutoff.isoformat()
@@ -46,26 +48,42 @@ def product_recommendations(
         .agg(F.bool_or(is_past).alias("owned"), F.bool_or(~is_past).alias("bought_later"))
     )
     baskets = Baskets(purchases.where("owned"), CUSTOMER, PRODUCT, scratch)
-    rules, ranking = run_all(
+    rules, ranking, shares = run_all(
         spark,
         lambda: scratch.hold(_rules(baskets, min_buyers, min_gain)),
         lambda: _by_popularity(baskets, scratch),
+        lambda: spread_purchases(purchases, long_history, scratch),
     )
     best_first = [F.desc_nulls_last("score"), F.asc_nulls_last("rank"), PRODUCT]
-    candidates = _candidates(purchases, rules, ranking, offers)
-    best = top_k_per_group(candidates, [CUSTOMER], best_first, offers)
-    return best.select(CUSTOMER, "position", PRODUCT, "bought_later")
+    best = [
+        top_k_per_group(_candidates(share, rules, ranking, offers), [CUSTOMER], best_first, offers)
+        for share in shares
+    ]
+    return union_all(best).select(CUSTOMER, "position", PRODUCT, "bought_later")
 
 
-def _candidates(
-    purchases: DataFrame, rules: DataFrame, ranking: DataFrame, offers: int
-) -> DataFrame:
+def spread_purchases(
+    purchases: DataFrame, long_history: int, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """The purchases of ordinary customers and of those with a long history, dealt to tasks.
+
+    Rules multiply the rows. An ordinary customer stays in one task, so that the sums need no
+    shuffle. A long history, such as the walk-in account's, meets most rules and is dealt by product.
+    """
+    partitions = shuffle_partitions(purchases.sparkSession)
+    owned = purchases.where("owned").groupBy(CUSTOMER).count()
+    long = scratch.hold(owned.where(F.col("count") > long_history).select(CUSTOMER))
+    return (
+        lookup_join(purchases, long, CUSTOMER, "left_anti").repartition(partitions, CUSTOMER),
+        lookup_join(purchases, long, CUSTOMER, "left_semi").repartition(partitions, CUSTOMER, PRODUCT),
+    )
+
+
+def _candidates(spread: DataFrame, rules: DataFrame, ranking: DataFrame, offers: int) -> DataFrame:
     """Each customer's new products that a rule or popularity suggests, with `score` and `rank`.
 
-    Rules multiply the rows, so customers are spread over tasks first, and the sums need no shuffle.
-    A customer has one row per product, however many facts they have.
+    A customer has one row per product in `spread`, however many facts they have.
     """
-    spread = purchases.repartition(shuffle_partitions(purchases.sparkSession), CUSTOMER)
     history = spread.where("owned").select(CUSTOMER, PRODUCT)
     by_rule = lookup_join(history, rules, PRODUCT).select(
         CUSTOMER, F.col("suggested").alias(PRODUCT), "gain"

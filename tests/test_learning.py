@@ -7,10 +7,11 @@ from collections import Counter, defaultdict
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from starloom.definitions import over_raw_tables
 from starloom.learning.forecast import sales_forecast, total_forecast
-from starloom.learning.recommendations import product_recommendations
+from starloom.learning.recommendations import product_recommendations, spread_purchases
 from starloom.learning.repeat_purchase import repeat_purchase_model
 from starloom.learning.segments import customer_segments
 from tests import odd_rows
@@ -139,6 +140,30 @@ def test_offers_are_new_complete_and_better_than_best_sellers(spark, source):
         assert hits[0] >= 1.2 * hits[1]
 
 
+def test_a_long_history_is_shared_among_tasks(spark, scratch, many_partitions):
+    # Customer 0 owns 1,000 products, and the others ten each.
+    customer = F.when(F.col("id") < 1000, 0).otherwise(F.floor(F.col("id") / 10))
+    purchases = spark.range(1500).select(
+        customer.alias("customer_key"), F.col("id").alias("product_key"), F.lit(True).alias("owned")
+    )
+    ordinary, long = (
+        rows_of(share.groupBy("customer_key", F.spark_partition_id()).count(), "customer_key", "count")
+        for share in spread_purchases(purchases, 250, scratch)
+    )
+    assert ordinary == [(number, 10) for number in range(100, 150)]
+    assert sum(count for _, count in long) == 1000 and max(long) < (0, 100)
+
+
+def test_sharing_histories_among_tasks_changes_no_offer(spark, tmp_path):
+    # Customer n owns 2 + n % 7 neighbouring products, so that there are rules.
+    lines = [
+        line(customer_key=n, product_key=n % 5 * 6 + step) for n in range(150) for step in range(2 + n % 7)
+    ]
+    source = write_raw(tmp_path, sales_2016=lines)
+    whole, shared = (rows_of(product_recommendations(spark, source, long_history=n)) for n in (250, 4))
+    assert len(whole) == 150 * 5 and whole == shared
+
+
 @pytest.mark.parametrize(
     "job, cutoff, predicted",
     [
