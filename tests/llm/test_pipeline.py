@@ -58,6 +58,19 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, scratch):
     assert ids["decontamination"] == sorted(set(ids["packing"])) == [0, *range(3, 60), *range(901, 906)]
 
 
+def test_one_copy_of_a_very_common_text_survives(spark, tmp_path, scratch):
+    common = "\n".join(" ".join(prose(seed, 40)) for seed in (700, 701))
+    own = {n: " ".join(prose(n, 60)) for n in range(20)}
+    texts = [(n, f"{text}\n{FOOTER}") for n, text in own.items()] + [(n, common) for n in range(20, 30)]
+    folder = write_tables(tmp_path, texts, [], [])
+
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    for stage in (corpus_pipeline.strip_boilerplate, corpus_pipeline.drop_copies):
+        docs = scratch.hold(stage(spark, docs, folder))
+    expected = [(n, text, len(text)) for n, text in (*own.items(), (20, common))]
+    assert rows_of(docs, "doc_id", "text", "n_chars") == expected
+
+
 @pytest.mark.parametrize("texts", [[], [(None, None), (None, "no id")]])
 def test_empty_tables_and_rows_of_nulls(spark, tmp_path, texts):
     assert corpus_pipeline.run(spark, write_tables(tmp_path, texts, [], [])).count() == len(texts)
