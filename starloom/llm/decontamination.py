@@ -1,6 +1,6 @@
 """Finding benchmark items in training texts, also when they were edited: seed, then align.
 
-Rare word n-grams of the items are the seeds. Where several lie on neighbouring diagonals of a text
+All word n-grams of the items are seeds. Where several lie on neighbouring diagonals of a text
 and an item, that passage is aligned with the item by Smith-Waterman, and the score decides.
 """
 
@@ -28,25 +28,25 @@ Batches = Iterator[pa.RecordBatch]
 
 # How many words insertions and deletions may shift a copy against its item.
 _DRIFT = 16
-_SEED_WINDOW = 3
+
+# A text with more passages than this takes several rows, which bounds the size of a row.
+_PASSAGES_PER_ROW = 1000
 
 
 @dataclass(frozen=True)
 class Sensitivity:
     """When a passage is aligned, and when it counts as a copy.
 
-    A seed has `seed_words` words. It is rare if it brings at most `spare_pairs`, and `rarity` per
-    document, more pairs than the rarest of three neighbouring n-grams of its item. So stock phrases
-    are no seeds, but every stretch of an item has some, even if it is in a third of the corpus. A
-    passage needs `min_seeds`; with the defaults, any 11 words that are copied unchanged have them.
+    A seed has `seed_words` words, and a passage needs `min_seeds`; with the defaults, any five words
+    that are copied unchanged have them. A seed counts however common it is, so a text's verdict
+    does not depend on the other texts. In return, a phrase that many items share costs an
+    alignment for each of these items in each text that has it.
 
     An alignment gains 2 for a matching word and loses 1 for any other. A copy must score `share`
     of its whole item, though no less than `min_words` matches and no more than `enough_words`.
     """
 
     seed_words: int = 3
-    spare_pairs: int = 20
-    rarity: float = 1e-3
     min_seeds: int = 3
     share: float = 0.5
     min_words: int = 9
@@ -117,12 +117,13 @@ def _copies(docs: DataFrame, benchmark: DataFrame, sensitivity: Sensitivity) ->
         wanted = share(spark, build_filter(item_grams.select("gram"), 1e-4))
         hits = scratch.hold(texts.mapInArrow(task(_grams, width, wanted), gram_schema))
 
-        allowance = sensitivity.spare_pairs + sensitivity.rarity * docs.count()
-        seeds = scratch.hold(_seeds(item_grams.toDF("item", "item_place", "gram"), hits, allowance))
+        seeds = item_grams.toDF("item", "item_place", "gram")
         passages = scratch.hold(_passages(lookup_join(hits, seeds, "gram"), sensitivity.min_seeds))
 
         with_words = passages.join(items.select("item", _word_hashes().alias("words")), "item")
-        lists = with_words.groupBy("key").agg(
+        number = F.row_number().over(Window.partitionBy("key").orderBy("item", "diagonal"))
+        parts = with_words.withColumn("part", F.floor(number / _PASSAGES_PER_ROW))
+        lists = parts.groupBy("key", "part").agg(
             F.collect_list(F.struct("item", "diagonal", "words")).alias("passages")
         )
         needed = texts.where(possibly_among(passages.select("key"))("key"))
@@ -142,23 +143,6 @@ def _copies(docs: DataFrame, benchmark: DataFrame, sensitivity: Sensitivity) ->
         return Scratch(spark).hold(named.select("key", "item_id", "perfect", *places))
 
 
-def _seeds(item_grams: DataFrame, hits: DataFrame, allowance: float) -> DataFrame:
-    """The items' n-grams that are rare, by the pairs of a text and an item that they bring."""
-    in_texts = hits.groupBy("gram").agg(F.count("*").alias("in_texts"))
-    in_items = item_grams.groupBy("gram").agg(F.count("*").alias("in_items"))
-    pairs = in_items.join(in_texts, "gram", "left").select(
-        "gram", (F.col("in_items") * F.coalesce("in_texts", F.lit(0))).alias("pairs")
-    )
-    along = Window.partitionBy("item").orderBy("item_place")
-    return (
-        item_grams.join(pairs, "gram")
-        .withColumn("rarest", F.min("pairs").over(along.rowsBetween(0, _SEED_WINDOW - 1)))
-        .withColumn("floor", F.max("rarest").over(along.rowsBetween(1 - _SEED_WINDOW, 0)))
-        .where(F.col("pairs").between(1, F.col("floor") + allowance))
-        .select("gram", "item", "item_place")
-    )
-
-
 def _passages(matches: DataFrame, min_seeds: int) -> DataFrame:
     """Where in a text an item would begin, rounded down, if enough seeds agree on it."""
     nearby = Window.partitionBy("key", "item").orderBy("diagonal").rangeBetween(0, _DRIFT)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -63,6 +64,30 @@ def test_copies_are_found_however_edited_or_common(spark):
     assert found.count() == len(rows) == clean.count() + len(flagged) and keeps_clashes(clean)
 
 
+@pytest.mark.parametrize("step", [4, 5])
+def test_an_edited_copy_in_a_third_of_the_rows_is_found(spark, step):
+    # The edits are made up for the test, and leave no five words in a row unchanged.
+    item = prose(1, 40)
+    copy = [word if place % step else "other" for place, word in enumerate(item)]
+    rows = [(n, " ".join(prose(n + 10, 30) + ([] if n % 3 else copy))) for n in range(300)]
+    docs, benchmark = documents(spark, rows), spark.createDataFrame([(1, " ".join(item))], ITEMS)
+    found = find_overlaps(docs, benchmark).where("contaminated")
+    expected = [(n, best_score(item, copy), 31, 70) for n in range(0, 300, 3)]
+    assert rows_of(found, "doc_id", "score", "first_word", "end_word") == expected
+    clean = drop_contaminated(docs, benchmark)
+    assert rows_of(clean, "doc_id") == [(n,) for n in range(300) if n % 3]
+
+
+def test_a_phrase_of_many_items_neither_hides_nor_fakes_a_copy(spark):
+    phrase = prose(1, 6)
+    items = [(n, " ".join(phrase + prose(n + 100, 14))) for n in range(1200)]
+    rows = [(n, " ".join(prose(n + 10, 20) + phrase)) for n in range(3)]
+    rows += [(3, items[1100][1]), (4, " ".join(text for _, text in items[:2]))]
+    found = find_overlaps(documents(spark, rows), spark.createDataFrame(items, ITEMS))
+    expected = [(3, 1100, 1), (4, 0, 2)]
+    assert rows_of(found.where("contaminated"), "doc_id", "item_id", "n_items") == expected
+
+
 def test_empty_tables(spark):
     nothing = spark.createDataFrame([], ITEMS)
     found = find_overlaps(documents(spark, [(1, "some words")]), nothing)
