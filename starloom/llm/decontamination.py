@@ -2,12 +2,14 @@
 
 All word n-grams of the items are seeds. Where several lie on neighbouring diagonals of a text
 and an item, that passage is aligned with the item by Smith-Waterman, and the score decides.
+An item that is too short for that is looked up whole, as one n-gram.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +28,8 @@ from starloom.sources.scratch import Scratch
 
 Batches = Iterator[pa.RecordBatch]
 
+_GRAMS = "key long, place int, gram long"
+
 # How many words insertions and deletions may shift a copy against its item.
 _DRIFT = 16
 
@@ -44,6 +48,7 @@ class Sensitivity:
 
     An alignment gains 2 for a matching word and loses 1 for any other. A copy must score `share`
     of its whole item, though no less than `min_words` matches and no more than `enough_words`.
+    An item of fewer than `min_words` words must be copied whole and unchanged.
     """
 
     seed_words: int = 3
@@ -63,7 +68,8 @@ def find_overlaps(
     `[first_word, end_word)`; these are null for a clean document. `n_items` counts the items found.
     Words are runs of letters and digits in lower case, so punctuation and layout do not matter.
 
-    Null and empty texts are clean, and items shorter than `min_words` are never found. Texts and
+    Null and empty texts are clean, and items without words match nothing. All other items are
+    searched, so one that is a single common word marks every text with that word. Texts and
     items are read whole, however long. Ties go to the least item id, then to the first place.
     Repeated documents and those without an id are judged like any other, and a repeated item counts
     once. An empty benchmark leaves all documents clean, no documents give no rows, and other
@@ -103,46 +109,85 @@ def _key() -> Column:
 
 def _copies(docs: DataFrame, benchmark: DataFrame, sensitivity: Sensitivity) -> DataFrame:
     """The best alignment of each document `key` and `item` that counts as a copy."""
-    spark, width = docs.sparkSession, sensitivity.seed_words
+    spark = docs.sparkSession
     use_small_batches(spark)
     texts = docs.select(_key().alias("key"), F.make_valid_utf8("text").alias("text"))
     with Scratch(spark) as scratch:
         distinct = benchmark.select("item_id", F.make_valid_utf8("text").alias("text")).distinct()
-        items = scratch.hold(
-            distinct.select(F.xxhash64("item_id", "text").alias("item"), "item_id", "text")
-        )
-        gram_schema = "key long, place int, gram long"
-        item_texts = items.select(F.col("item").alias("key"), "text")
-        item_grams = scratch.hold(item_texts.mapInArrow(task(_grams, width, None), gram_schema))
-        wanted = share(spark, build_filter(item_grams.select("gram"), 1e-4))
-        hits = scratch.hold(texts.mapInArrow(task(_grams, width, wanted), gram_schema))
-
-        seeds = item_grams.toDF("item", "item_place", "gram")
-        passages = scratch.hold(_passages(lookup_join(hits, seeds, "gram"), sensitivity.min_seeds))
-
-        with_words = passages.join(items.select("item", _word_hashes().alias("words")), "item")
-        number = F.row_number().over(Window.partitionBy("key").orderBy("item", "diagonal"))
-        parts = with_words.withColumn("part", F.floor(number / _PASSAGES_PER_ROW))
-        lists = parts.groupBy("key", "part").agg(
-            F.collect_list(F.struct("item", "diagonal", "words")).alias("passages")
-        )
-        needed = texts.where(possibly_among(passages.select("key"))("key"))
-        aligned = needed.join(lists, "key").mapInArrow(
-            task(_alignments),
-            "key long, item long, perfect int, score int, first_word int, end_word int",
-        )
-        required = F.greatest(
-            F.lit(MATCH * sensitivity.min_words),
-            F.least(sensitivity.share * F.col("perfect"), F.lit(MATCH * sensitivity.enough_words)),
-        )
+        item, length = F.xxhash64("item_id", "text"), F.array_size(_word_hashes())
+        items = scratch.hold(distinct.withColumns({"item": item, "length": length}))
+        long = items.where(F.col("length") >= sensitivity.min_words)
+        passing = _aligned_copies(texts, long, sensitivity, scratch)
+
+        fewest = max(sensitivity.min_words, sensitivity.seed_words + sensitivity.min_seeds - 1)
+        short = items.where(F.col("length").between(1, fewest - 1))
+        if not short.isEmpty():
+            passing = passing.unionByName(_whole_copies(texts, short, scratch))
+
         best = F.min(F.struct(-F.col("score"), "first_word", "end_word", "score")).alias("best")
-        passing = aligned.where(F.col("score") >= required)
         copies = passing.groupBy("key", "item", "perfect").agg(best)
         named = copies.join(items.select("item", "item_id"), "item")
         places = "best.score", "best.first_word", "best.end_word"
         return Scratch(spark).hold(named.select("key", "item_id", "perfect", *places))
 
 
+def _aligned_copies(
+    texts: DataFrame, items: DataFrame, sensitivity: Sensitivity, scratch: Scratch
+) -> DataFrame:
+    """The seeded passages whose alignment with their item scores enough."""
+    seeds = scratch.hold(_item_grams(items, sensitivity.seed_words))
+    hits = scratch.hold(_hits(texts, seeds, [sensitivity.seed_words]))
+    passages = scratch.hold(_passages(lookup_join(hits, seeds, "gram"), sensitivity.min_seeds))
+
+    with_words = passages.join(items.select("item", _word_hashes().alias("words")), "item")
+    number = F.row_number().over(Window.partitionBy("key").orderBy("item", "diagonal"))
+    parts = with_words.withColumn("part", F.floor(number / _PASSAGES_PER_ROW))
+    lists = parts.groupBy("key", "part").agg(
+        F.collect_list(F.struct("item", "diagonal", "words")).alias("passages")
+    )
+    needed = texts.where(possibly_among(passages.select("key"))("key"))
+    aligned = needed.join(lists, "key").mapInArrow(
+        task(_alignments),
+        "key long, item long, perfect int, score int, first_word int, end_word int",
+    )
+    required = F.greatest(
+        F.lit(MATCH * sensitivity.min_words),
+        F.least(sensitivity.share * F.col("perfect"), F.lit(MATCH * sensitivity.enough_words)),
+    )
+    return aligned.where(F.col("score") >= required)
+
+
+def _whole_copies(texts: DataFrame, items: DataFrame, scratch: Scratch) -> DataFrame:
+    """The first place in each text where all the words of an item stand in a row."""
+    lengths = [row.length for row in items.select("length").distinct().collect()]
+    by_length = (
+        _item_grams(items.where(F.col("length") == n), n).withColumn("length", F.lit(n))
+        for n in lengths
+    )
+    wholes = scratch.hold(reduce(DataFrame.union, by_length))
+    firsts = _hits(texts, wholes, lengths).groupBy("key", "gram").agg(F.min("place").alias("place"))
+    perfect = MATCH * F.col("length")
+    return lookup_join(scratch.hold(firsts), wholes, "gram").select(
+        "key",
+        "item",
+        perfect.alias("perfect"),
+        perfect.alias("score"),
+        F.col("place").alias("first_word"),
+        (F.col("place") + F.col("length")).alias("end_word"),
+    )
+
+
+def _item_grams(items: DataFrame, width: int) -> DataFrame:
+    texts = items.select(F.col("item").alias("key"), "text")
+    return texts.mapInArrow(task(_grams, [width], None), _GRAMS).toDF("item", "item_place", "gram")
+
+
+def _hits(texts: DataFrame, item_grams: DataFrame, widths: Sequence[int]) -> DataFrame:
+    """The texts' n-grams of these widths that are among those of the items, and a few others."""
+    wanted = share(texts.sparkSession, build_filter(item_grams.select("gram"), 1e-4))
+    return texts.mapInArrow(task(_grams, widths, wanted), _GRAMS)
+
+
 def _passages(matches: DataFrame, min_seeds: int) -> DataFrame:
     """Where in a text an item would begin, rounded down, if enough seeds agree on it."""
     nearby = Window.partitionBy("key", "item").orderBy("diagonal").rangeBetween(0, _DRIFT)
@@ -169,21 +214,21 @@ def _word_hashes() -> Column:
     return hashes("text")
 
 
-def _grams(width: int, wanted: Broadcast | None, batches: Batches) -> Batches:
+def _grams(widths: Sequence[int], wanted: Broadcast | None, batches: Batches) -> Batches:
     """Each text's n-grams with their places; only those that pass the Bloom filter, if given."""
     for batch in batches:
         for portion in text_portions(batch["text"]):
-            grams, offsets = _words(batch["text"][portion]).ngrams(width)
-            passes = wanted.value.contains(grams) if wanted else np.ones(len(grams), bool)
-            taken = np.flatnonzero(passes)
-            text = np.searchsorted(offsets, taken, "right") - 1
-            yield pa.record_batch(
-                {
-                    "key": batch["key"][portion].take(text),
-                    "place": (taken - offsets[text]).astype(np.int32),
-                    "gram": grams[taken].view(np.int64),
-                }
-            )
+            for grams, offsets in map(_words(batch["text"][portion]).ngrams, widths):
+                passes = wanted.value.contains(grams) if wanted else np.ones(len(grams), bool)
+                taken = np.flatnonzero(passes)
+                text = np.searchsorted(offsets, taken, "right") - 1
+                yield pa.record_batch(
+                    {
+                        "key": batch["key"][portion].take(text),
+                        "place": (taken - offsets[text]).astype(np.int32),
+                        "gram": grams[taken].view(np.int64),
+                    }
+                )
 
 
 def _alignments(batches: Batches) -> Batches:

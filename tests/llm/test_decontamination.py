@@ -58,8 +58,9 @@ def test_copies_are_found_however_edited_or_common(spark):
     found = find_overlaps(docs, benchmark)
     flagged = {row.doc_id: row for row in found.where("contaminated").collect()}
     expected = {None: 1, 1: 1, 2: 1, 3: 1, 4: 1, 5: 3, 906: 2, **dict.fromkeys(range(100, 250), 2)}
-    assert {n: row.item_id for n, row in flagged.items()} == expected
-    assert flagged[2][3:] == (80, 1.0, 50, 90, 1) and flagged[906][-3:] == (120_000, 120_014, 2)
+    # The first 300 texts all end in item 4, which is their best copy only if they have no other.
+    assert {n: row.item_id for n, row in flagged.items()} == dict.fromkeys(range(300), 4) | expected
+    assert flagged[2][3:] == (80, 1.0, 50, 90, 2) and flagged[906][-3:] == (120_000, 120_014, 2)
     clean = drop_contaminated(docs, benchmark)
     assert found.count() == len(rows) == clean.count() + len(flagged) and keeps_clashes(clean)
 
@@ -88,6 +89,23 @@ def test_a_phrase_of_many_items_neither_hides_nor_fakes_a_copy(spark):
     assert rows_of(found.where("contaminated"), "doc_id", "item_id", "n_items") == expected
 
 
+def test_short_items_are_found_whole_and_unchanged(spark):
+    items = {n: [f"item{n}word{place}" for place in range(n)] for n in range(1, 10)}
+    rows = [(n, prose(n, 20) + words + ["and"] + words) for n, words in items.items()]
+    rows += [(10 + n, words) for n, words in items.items()]
+    # Made up for the test: copies that lack their last word, or have one more in the middle.
+    rows += [(20 + n, items[n][:-1]) for n in range(1, 9)]
+    rows += [(30 + n, [items[n][0], "other", *items[n][1:]]) for n in range(2, 9)]
+    docs = documents(spark, [(n, ", ".join(words).upper()) for n, words in rows] + odd_texts())
+    texts = [(n, " ".join(words) + "?") for n, words in items.items()] + [(10, "?!")]
+    benchmark = spark.createDataFrame(texts, ITEMS)
+    found = find_overlaps(docs, benchmark).where("contaminated").drop("contaminated")
+    expected = [(n, n, 2 * n, 1.0, 20, 20 + n, 1) for n in items]
+    expected += [(10 + n, n, 2 * n, 1.0, 0, n, 1) for n in items]
+    assert rows_of(found) == expected
+    assert drop_contaminated(docs, benchmark).count() == docs.count() - len(expected)
+
+
 def test_empty_tables(spark):
     nothing = spark.createDataFrame([], ITEMS)
     found = find_overlaps(documents(spark, [(1, "some words")]), nothing)
