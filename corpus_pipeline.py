@@ -32,16 +32,15 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that recur across a source, and count `n_chars` anew where any went.
 
-    A document whose every line recurs is a copy of a common text, and stays whole: the next stage
-    keeps one of its group, whereas stripping would lose them all. Null and empty texts stay as
-    they are, null is one more source, and repeated rows count as so many pages.
+    Equal texts of a source count as one page, so a common text keeps its own lines and the next
+    stage keeps one copy of it. A page of nothing but boilerplate ends up blank. Null and empty
+    texts stay as they are, and null is one more source.
     """
     inputs = wrapped(docs, source=F.col("source"), text=F.col("text"))
-    cleaned = remove_boilerplate(inputs, F.col("source"))
-    is_stripped = (F.col("removed_lines") > 0) & F.col("text").rlike(r"\S")
-    text = F.when(is_stripped, F.col("text")).otherwise(F.col("row.text"))
+    cleaned = remove_boilerplate(inputs, F.col("source"), distinct_texts=True)
+    is_stripped = F.col("removed_lines") > 0
     n_chars = F.when(is_stripped, F.length("text")).otherwise(F.col("row.n_chars"))
-    row = F.col("row").withField("text", text).withField("n_chars", n_chars)
+    row = F.col("row").withField("text", F.col("text")).withField("n_chars", n_chars)
     return unwrapped(cleaned.withColumn("row", row))
 
 

@@ -17,7 +17,11 @@ _PADDING = " \t\r"
 
 
 def remove_boilerplate(
-    docs: DataFrame, site: Column, ratio: float = 0.01, min_pages: int = 3
+    docs: DataFrame,
+    site: Column,
+    ratio: float = 0.01,
+    min_pages: int = 3,
+    distinct_texts: bool = False,
 ) -> DataFrame:
     """Drop from each `text` the lines that are on more than `ratio` of its site's pages.
 
@@ -26,6 +30,9 @@ def remove_boilerplate(
     end at line feeds and are compared by a 64-bit hash, without the spaces, tabs and carriage
     returns around them. `removed_lines` is added, and all other bytes of a text stay.
 
+    With `distinct_texts`, a site's rows with the same text are one page, so the lines of a text do
+    not become boilerplate by its being copied. That shuffles the hashes of each text and its lines.
+
     Lines are counted with partial aggregation, so a huge site or a ubiquitous line costs one row
     per task. A site has fewer boilerplate lines than its mean lines per page divided by `ratio`,
     however many pages it has. These lists are broadcast if they are small enough, and the texts
@@ -39,9 +46,13 @@ def remove_boilerplate(
     if not 0 < ratio <= 1:
         raise ValueError("ratio must be above 0 and at most 1")
     pages = wrapped(docs, site=F.xxhash64(site), lines=F.split("text", "\n"))
-    totals = pages.groupBy("site").agg(F.count("*").alias("total"))
+    counted, keys = pages, F.array_distinct(F.transform("lines", _key))
+    if distinct_texts:
+        hashed = pages.select("site", F.xxhash64("lines").alias("page"), keys.alias("keys"))
+        counted, keys = hashed.dropDuplicates(["site", "page"]), F.col("keys")
+    totals = counted.groupBy("site").agg(F.count("*").alias("total"))
     repeated = (
-        pages.select("site", F.explode(F.array_distinct(F.transform("lines", _key))).alias("key"))
+        counted.select("site", F.explode(keys).alias("key"))
         .where(F.col("key") != F.xxhash64(F.lit("")))
         .groupBy("site", "key")
         .agg(F.count("*").alias("pages"))

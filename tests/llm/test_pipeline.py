@@ -71,6 +71,18 @@ def test_one_copy_of_a_very_common_text_survives(spark, tmp_path, scratch):
     assert rows_of(docs, "doc_id", "text", "n_chars") == expected
 
 
+def test_boilerplate_goes_from_every_page_and_copies_keep_their_own_lines(spark, tmp_path):
+    own = {n: " ".join(prose(n, 60)) for n in range(20)}
+    own |= dict.fromkeys(range(20, 30), " ".join(prose(700, 40)))
+    texts = [(n, f"Menu\n{text}\n{FOOTER}") for n, text in own.items()] + [(30, f"Menu\n{FOOTER}")]
+    folder = write_tables(tmp_path, texts, [], [])
+
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    stripped = corpus_pipeline.strip_boilerplate(spark, docs, folder)
+    expected = [(n, text, len(text)) for n, text in (*own.items(), (30, ""))]
+    assert rows_of(stripped, "doc_id", "text", "n_chars") == expected
+
+
 @pytest.mark.parametrize("texts", [[], [(None, None), (None, "no id")]])
 def test_empty_tables_and_rows_of_nulls(spark, tmp_path, texts):
     assert corpus_pipeline.run(spark, write_tables(tmp_path, texts, [], [])).count() == len(texts)
