@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.ingest.exports import Exports, headers_of
-from starloom.ingest.inference import column_types
-from starloom.ingest.lines import CsvFolder, encoding_of, line_statistics
+from starloom.ingest.inference import column_types, with_evidence
+from starloom.ingest.lines import UTF_8, CsvFolder, encoding_of, line_statistics
 from starloom.ingest.names import FILE_PREFIX
+from starloom.ingest.packing import Packing
 from starloom.operators.joins import lookup_join
 from starloom.sources.database import Database
 from starloom.sources.scratch import Scratch
@@ -19,7 +20,8 @@ from starloom.sources.scratch import Scratch
 def infer_column_types(spark: SparkSession, folder: str, prefix: str = FILE_PREFIX) -> DataFrame:
     """Each raw table's columns as all its values show them: type, values and nulls."""
     scratch = Scratch(spark)
-    return column_types(Exports.locate(CsvFolder(spark, folder, prefix), scratch), scratch)
+    exports = Exports.locate(CsvFolder(spark, folder, prefix), scratch)
+    return column_types(with_evidence(exports, exports.records(), scratch).files)
 
 
 def csv_bad_lines(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
@@ -100,7 +102,8 @@ def audit_encodings(folder: CsvFolder) -> DataFrame:
     A file that cannot be opened has only its path.
     """
     listing = folder.listing()
-    counted = folder.lines(listing).groupBy("file_id").agg(*line_statistics())
+    blocks = folder.lines(Packing.of(listing)).groupBy("file_id", "start").agg(*line_statistics())
+    counted = blocks.groupBy("file_id").agg(*[F.sum(name).alias(name) for name in blocks.columns[2:]])
     size = F.col("size")
     invalid = F.when(F.isnotnull(size), F.coalesce("invalid_lines", F.lit(0)))
     # A file that holds only a byte-order mark has one line, which the reader does not hand over.
@@ -110,7 +113,7 @@ def audit_encodings(folder: CsvFolder) -> DataFrame:
         size.alias("byte_count"),
         line_count.alias("line_count"),
         invalid.alias("invalid_lines"),
-        "has_bom",
+        F.when(F.isnotnull(size), F.col("mark").eqNullSafe(UTF_8)).alias("has_bom"),
         F.when(F.isnotnull(size), encoding_of(invalid)).alias("encoding"),
         F.try_divide(line_count - invalid, line_count).alias("valid_share"),
     )

@@ -1,8 +1,11 @@
-"""Guessing the character set of files from their first bytes.
+"""Guessing the character set of files from counts of their bytes.
 
 Marks, pure ASCII and valid UTF-8 speak for themselves. For all else, each one-byte character
 set is scored by how believable the characters are that it makes of the file's high bytes: by
 their kind, by their neighbours, and by how common they are in the folder's UTF-8 files.
+
+The counts of a file's blocks add up, so a file of any size is judged by all of its bytes without
+meeting in one task.
 """
 
 from __future__ import annotations
@@ -12,20 +15,17 @@ import unicodedata
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starloom.ingest.file_access import read_heads
+from starloom.ingest.byte_counts import APART, BESIDE_LATIN, BYTE_COUNTS, CHARACTER, INVALID, ZERO
+from starloom.ingest.file_access import WIDE_UNITS, count_heads
 from starloom.ingest.lines import LATIN_1, UTF_8, CsvFolder
+from starloom.ingest.listing import deal_paths
+from starloom.ingest.packing import Packing
 from starloom.sources.scratch import Scratch
 
-# Byte-order marks as the characters of their bytes, longest first.
-MARKS = {
-    "\xff\xfe\x00\x00": "utf-32le",
-    "\x00\x00\xfe\xff": "utf-32be",
-    "\xff\xfe": "utf-16le",
-    "\xfe\xff": "utf-16be",
-}
+ASCII = "ascii"
 
 # The one-byte character sets that are tried, with how often each is met in exports.
 PRIORS = {
@@ -41,10 +41,11 @@ PRIORS = {
 # What a character is worth that the folder's UTF-8 files never show.
 _UNSEEN_SHARE = 0.01
 
-_HIGH = r"[\x80-\xff]"
-_BESIDE_LATIN = rf"(?<=[A-Za-z]){_HIGH}|{_HIGH}(?=[A-Za-z])"
-_APART = rf"(?<![A-Za-z]){_HIGH}(?![A-Za-z])"
-_CUT_OFF_CHARACTER = r"[\xc2-\xf4][\x80-\xbf]{0,2}\z"
+# A file is damaged UTF-8 if it has this many valid characters for every byte that is not valid.
+_CHARACTERS_PER_FAULT = 10
+
+# UTF-16 has a zero byte in every comma, digit and line end, and all at positions of one parity.
+_LEAST_ZERO_SHARE, _LEAST_ZERO_BIAS = 0.03, 4
 
 
 def detect_file_encoding(
@@ -52,124 +53,156 @@ def detect_file_encoding(
 ) -> DataFrame:
     """Each file's likeliest `encoding` and a `confidence` from 0 to 1; null for an empty file.
 
-    Only the first `sample_bytes` are read, so this is quick on files of any size. The loader does
-    not guess: `encoding_audit` shows what it decides from all bytes.
+    Only the first `sample_bytes` are read, so this is quick on files of any size. No job that
+    writes goes by it: those judge a file by all its bytes, as `high_byte_profile` shows.
     """
-    return detect_encodings(CsvFolder(spark, folder), sample_bytes)
-
-
-def detect_encodings(folder: CsvFolder, sample_bytes: int) -> DataFrame:
-    """The guesses for all files of the folder; one that cannot be opened has only its path."""
-    listing = folder.listing()
-    paths = folder.deal(listing.where(F.isnull("problem")).select("file_path"))
-    read = partial(read_heads, folder_uri=folder.root.uri, limit=sample_bytes)
-    heads = paths.mapInArrow(read, "file_path string, head binary")
-    guesses = guess_encodings(heads, sample_bytes, Scratch(folder.spark))
-    unread = listing.where(F.isnotnull("problem")).select("file_path")
-    return guesses.unionByName(unread, allowMissingColumns=True)
-
-
-def guess_encodings(heads: DataFrame, sample_bytes: int, scratch: Scratch) -> DataFrame:
-    """Judge files by their `head`, which was cut off if it has `sample_bytes`."""
-    judged = scratch.hold(_evident_encodings(heads, sample_bytes))
-    scored = _best_one_byte_sets(judged)
-    return judged.join(scored, "file_path", "left").select(
-        "file_path",
-        F.coalesce("evident", "best").alias("encoding"),
-        F.coalesce("certainty", "posterior").alias("confidence"),
-        "sampled_bytes",
+    source, scratch = CsvFolder(spark, folder), Scratch(spark)
+    listing, size = source.listing(), F.col("size")
+    opened = deal_paths(listing.where(F.isnull("problem")).select("file_id", "file_path"))
+    count = partial(count_heads, limit=sample_bytes)
+    counts = add_up(source.read(opened, count, f"byte_counts {BYTE_COUNTS}"), scratch)
+    sampled = listing.withColumn("size", F.when(size > sample_bytes, sample_bytes).otherwise(size))
+    return judge_encodings(sampled, counts).select(
+        "file_path", "encoding", "confidence", size.alias("sampled_bytes")
     )
 
 
-def _evident_encodings(heads: DataFrame, sample_bytes: int) -> DataFrame:
-    # As ISO-8859-1 every byte is one character, so that patterns can speak of bytes.
-    text, size = F.col("text"), F.col("sampled_bytes")
-    decoded = F.decode("head", "ISO-8859-1")
-    cut = F.regexp_replace(decoded, _CUT_OFF_CHARACTER, "")
-    sized = heads.withColumn("sampled_bytes", F.octet_length("head").cast("bigint"))
-    texts = sized.withColumn("text", F.when(size < sample_bytes, decoded).otherwise(cut))
-    as_utf8 = F.encode(text, "ISO-8859-1").cast("string")
-    wide_characters = F.regexp_count(text, F.lit(r"[\xc2-\xf4]"))
-    zero_share = F.least(2 * F.regexp_count(text, F.lit(r"\x00")) / size, F.lit(1.0))
-    verdicts = [
-        (size == 0, None, 0.0),
-        *[(text.startswith(mark), name, 1.0) for mark, name in MARKS.items()],
-        (text.rlike(r"\A(?:[^\x00]\x00){2}"), "utf-16le", zero_share),
-        (text.rlike(r"\A(?:\x00[^\x00]){2}"), "utf-16be", zero_share),
-        (~text.rlike(_HIGH), "ascii", 1.0),
-        (F.is_valid_utf8(as_utf8) & text.startswith("\xef\xbb\xbf"), UTF_8, 1.0),
-        # Other character sets rarely form a valid sequence, and hardly ever several.
-        (F.is_valid_utf8(as_utf8), UTF_8, 1 - F.pow(0.1, wide_characters)),
-    ]
-    verdict = F.coalesce(
-        *[
-            F.when(holds, F.struct(F.lit(name).cast("string").alias("n"), F.lit(sure).alias("c")))
-            for holds, name, sure in verdicts
-        ]
+def high_byte_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """What the bytes beyond ASCII turn into, in the files that have a one-byte character set.
+
+    One row per file and `byte_value`, with the `encoding` detected from the whole file, the
+    `character` that it makes of the byte, and how often the byte occurs: in all, and next to an
+    ASCII letter. It shows what a guess rests on, and lets a wrong one be seen before a load.
+    """
+    source, scratch = CsvFolder(spark, folder), Scratch(spark)
+    counts = _whole_file_counts(source, scratch)
+    files = judge_encodings(source.listing(), counts).select("file_id", "file_path", "encoding")
+    charset = F.when(F.col("encoding") == LATIN_1, "windows-1252").otherwise(F.col("encoding"))
+    return (
+        counts.join(files.withColumn("charset", charset), "file_id")
+        .join(_readings(spark, {}), ["charset", "kind", "code"])
+        .groupBy("file_path", "encoding", F.col("code").alias("byte_value"), "character")
+        .agg(F.sum("count").alias("byte_count"), _total(BESIDE_LATIN).alias("beside_letters"))
     )
-    evident, is_open = F.col("verdict.n"), F.isnull("verdict")
-    return texts.withColumn("verdict", verdict).select(
-        "file_path",
-        "sampled_bytes",
-        evident.alias("evident"),
-        F.col("verdict.c").alias("certainty"),
-        F.when(is_open, F.regexp_extract_all(text, F.lit(_BESIDE_LATIN), 0)).alias("beside_latin"),
-        F.when(is_open, F.regexp_extract_all(text, F.lit(_APART), 0)).alias("apart"),
-        F.when(evident == UTF_8, F.regexp_extract_all(as_utf8, F.lit(r"[\xa0-\u2122]"), 0)).alias(
-            "characters"
-        ),
+
+
+def detect_encodings(folder: CsvFolder, scratch: Scratch) -> DataFrame:
+    """The folder's listing with each file's `encoding` and `confidence`, from all its bytes."""
+    return judge_encodings(folder.listing(), _whole_file_counts(folder, scratch))
+
+
+def needs_counts() -> Column:
+    """Whether a listed file is judged by its bytes, and not by its mark alone."""
+    return F.isnull("mark") | ~F.col("mark").isin(*WIDE_UNITS)
+
+
+def for_reading(encoding: Column) -> Column:
+    """The encoding in which to read a file with this verdict: UTF-8 unless its bytes object."""
+    return F.coalesce(F.nullif(encoding, F.lit(ASCII)), F.lit(UTF_8))
+
+
+def add_up(blocks: DataFrame, scratch: Scratch) -> DataFrame:
+    """The blocks' `byte_counts` as one `count` per `file_id`, `kind` and `code`."""
+    counts = blocks.select("file_id", F.inline("byte_counts"))
+    return scratch.hold(counts.groupBy("file_id", "kind", "code").agg(F.sum("count").alias("count")))
+
+
+def judge_encodings(files: DataFrame, counts: DataFrame) -> DataFrame:
+    """Add `encoding` and `confidence` to a listing. A file that cannot be opened has neither."""
+    totals = {
+        "characters": _total(CHARACTER),
+        "invalid": _total(INVALID),
+        "even_zeros": _total(ZERO, code=0),
+        "odd_zeros": _total(ZERO, code=1),
+    }
+    per_file = counts.groupBy("file_id").agg(*[total.alias(n) for n, total in totals.items()])
+    of_utf8 = counts.join(per_file.where("invalid = 0"), "file_id", "left_semi")
+    # At most one row per code point below `OTHER_CHARACTERS`.
+    seen = dict(of_utf8.where(F.col("kind") == CHARACTER).groupBy("code").sum("count").collect())
+    scored = _best_one_byte_sets(counts, _readings(files.sparkSession, seen))
+    return (
+        files.join(per_file, "file_id", "left")
+        .join(scored, "file_id", "left")
+        .fillna(0, list(totals))
+        .withColumn("verdict", F.coalesce(_evident_verdict(), "best"))
+        .select(*files.columns, "verdict.*")
     )
 
 
-def _best_one_byte_sets(judged: DataFrame) -> DataFrame:
-    spark = judged.sparkSession
-    # At most one row per character from U+00A0 to U+2122, where all these sets lie.
-    seen = dict(judged.select(F.explode("characters").alias("c")).groupBy("c").count().collect())
-    readings = spark.createDataFrame(_readings(seen))
-    in_context = judged.unpivot("file_path", ["beside_latin", "apart"], "context", "bytes")
-    evidence = (
-        in_context.select("file_path", "context", F.explode("bytes").alias("byte"))
-        .groupBy("file_path", "context", "byte")
-        .count()
+def _whole_file_counts(folder: CsvFolder, scratch: Scratch) -> DataFrame:
+    packing = Packing.of(folder.listing().where(needs_counts()))
+    return add_up(folder.lines(packing, count_bytes=True), scratch)
+
+
+def _total(kind: str, code: int | None = None) -> Column:
+    counted = F.col("kind") == kind
+    if code is not None:
+        counted &= F.col("code") == code
+    return F.sum(F.when(counted, F.col("count")).otherwise(0))
+
+
+def _verdict(encoding: Column | str | None, confidence: Column | float | None) -> Column:
+    named = F.lit(encoding).cast("string").alias("encoding")
+    return F.struct(named, F.lit(confidence).cast("double").alias("confidence"))
+
+
+def _evident_verdict() -> Column:
+    """Null for a file that can only have a one-byte character set."""
+    size, characters, invalid = F.col("size"), F.col("characters"), F.col("invalid")
+    even, odd, is_marked = F.col("even_zeros"), F.col("odd_zeros"), F.isnotnull("mark")
+    zeros = F.greatest(even, odd)
+    is_biased = zeros >= _LEAST_ZERO_BIAS * F.greatest(F.least(even, odd), F.lit(0.5))
+    is_wide = is_biased & (zeros >= _LEAST_ZERO_SHARE * size)
+    byte_order = F.when(odd > even, "utf-16le").otherwise("utf-16be")
+    return (
+        F.when(F.isnull(size), _verdict(None, None))
+        .when(size == 0, _verdict(None, 0.0))
+        .when(~needs_counts(), _verdict(F.col("mark"), 1.0))
+        .when(is_wide & ~is_marked, _verdict(byte_order, F.least(2 * zeros / size, F.lit(1.0))))
+        .when(is_marked & (invalid == 0), _verdict(UTF_8, 1.0))
+        .when(characters + invalid == 0, _verdict(ASCII, 1.0))
+        # Other character sets rarely form a valid sequence, and hardly ever several.
+        .when(invalid == 0, _verdict(UTF_8, 1 - F.pow(0.1, characters)))
+        .when(
+            characters >= _CHARACTERS_PER_FAULT * invalid,
+            _verdict(UTF_8, characters / (characters + invalid)),
+        )
     )
-    scores = evidence.join(readings, ["context", "byte"]).groupBy("file_path", "charset").agg(
+
+
+def _best_one_byte_sets(counts: DataFrame, readings: DataFrame) -> DataFrame:
+    scores = counts.join(readings, ["kind", "code"]).groupBy("file_id", "charset").agg(
         (F.max("log_prior") + F.sum(F.col("count") * F.col("log_weight"))).alias("score"),
-        F.bool_or(F.col("byte") < "\xa0").alias("has_windows_bytes"),
+        F.bool_or(F.col("code") < 0xA0).alias("has_windows_bytes"),
     )
     # Without a byte from 80 to 9F, windows-1252 is ISO-8859-1.
     is_latin = (F.col("charset") == "windows-1252") & ~F.col("has_windows_bytes")
-    odds = F.exp(F.col("score") - F.max("score").over(Window.partitionBy("file_path")))
-    return (
-        scores.withColumn("odds", odds)
-        .groupBy("file_path")
-        .agg(
-            F.max_by(
-                F.when(is_latin, LATIN_1).otherwise(F.col("charset")), F.struct("score", "charset")
-            ).alias("best"),
-            (1 / F.sum("odds")).alias("posterior"),
-        )
-    )
+    name = F.when(is_latin, LATIN_1).otherwise(F.col("charset"))
+    odds = F.exp(F.col("score") - F.max("score").over(Window.partitionBy("file_id")))
+    best = _verdict(F.max_by(name, F.struct("score", "charset")), 1 / F.sum("odds"))
+    return scores.withColumn("odds", odds).groupBy("file_id").agg(best.alias("best"))
 
 
-def _readings(seen: dict[str, int]) -> pa.Table:
-    """The weight of every high byte in every character set and context."""
+def _readings(spark: SparkSession, seen: dict[int, int]) -> DataFrame:
+    """The character and weight of every high byte of both kinds: 256 rows per character set."""
     total = sum(seen.values()) or 1
     rows = []
     for charset, prior in PRIORS.items():
-        for byte in range(0x80, 0x100):
-            character = bytes([byte]).decode(charset, errors="replace")
-            share = _UNSEEN_SHARE + seen.get(character, 0) / total
-            for context, believable in zip(("beside_latin", "apart"), _believable(character)):
+        for code in range(0x80, 0x100):
+            character = bytes([code]).decode(charset, errors="replace")
+            share = _UNSEEN_SHARE + seen.get(ord(character), 0) / total
+            for kind, believable in zip((BESIDE_LATIN, APART), _believable(character)):
                 rows.append(
                     {
                         "charset": charset,
-                        "context": context,
-                        "byte": chr(byte),
+                        "kind": kind,
+                        "code": code,
+                        "character": character,
                         "log_prior": math.log(prior),
                         "log_weight": math.log(believable * share),
                     }
                 )
-    return pa.Table.from_pylist(rows)
+    return F.broadcast(spark.createDataFrame(pa.Table.from_pylist(rows)))
 
 
 def _believable(character: str) -> tuple[float, float]:

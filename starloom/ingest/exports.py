@@ -2,25 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.numbers import parse_as
 from starloom.ingest import file_access
-from starloom.ingest.lines import UTF_8, CsvFolder, mark_size
+from starloom.ingest.detection import add_up, for_reading, judge_encodings, needs_counts
+from starloom.ingest.lines import LATIN_1, UTF_8, CsvFolder, mark_size
+from starloom.ingest.listing import deal_paths
 from starloom.ingest.names import clean_header, names_clash, normalize_nulls
-from starloom.ingest.records import describe_files, fields_of, pieces_of
+from starloom.ingest.packing import Packing
+from starloom.ingest.records import describe_blocks, describe_files, pieces_of, split_fields
 from starloom.sources.schemas import Columns, camel_case
 from starloom.sources.scratch import Scratch
 
 LOADED, SKIPPED, FAILED = "loaded", "skipped", "failed"
 
-Reader = Callable[[Column], Column]
-
 _COUNTS = ("kept_rows", "padded_rows", "dropped_rows")
 
 
@@ -30,38 +30,53 @@ class Exports:
 
     `files` has a row for every file: `file_id`, `file_path`, `table_name`, `encoding`, the
     `header` and its cleaned `columns`, and the `problem` of a failed one. After `read`, it also has
-    `kept_rows`, `padded_rows`, `dropped_rows` and a `status`.
+    `kept_rows`, `padded_rows`, `dropped_rows`, `undecodable_bytes` and a `status`.
     """
 
     folder: CsvFolder
+    packing: Packing
     files: DataFrame
 
     @classmethod
     def read(
-        cls, folder: CsvFolder, scratch: Scratch, tables: Sequence[str] | None = None
+        cls,
+        folder: CsvFolder,
+        scratch: Scratch,
+        tables: Sequence[str] | None = None,
+        detect: bool = False,
     ) -> Exports:
         """Find the layout of all files, or those of `tables`, and count their records."""
-        exports = cls.locate(folder, scratch, tables)
-        widths = exports.records().groupBy("file_id").agg(*width_counts())
-        return exports.with_counts(widths, scratch)
+        exports = cls.locate(folder, scratch, tables, detect)
+        counts = exports.records().groupBy("file_id").agg(*record_counts())
+        return exports.with_counts(counts, scratch)
 
     @classmethod
     def locate(
-        cls, folder: CsvFolder, scratch: Scratch, tables: Sequence[str] | None = None
+        cls,
+        folder: CsvFolder,
+        scratch: Scratch,
+        tables: Sequence[str] | None = None,
+        detect: bool = False,
     ) -> Exports:
-        """Find each file's encoding, header and pieces, in one pass that keeps no line."""
-        listing = folder.listing(tables)
-        return cls(folder, scratch.hold(_layouts(folder, listing, scanned=listing)))
+        """Find each file's encoding, header and pieces, in one pass that keeps no line.
+
+        The encoding is UTF-8 or else ISO-8859-1. With `detect`, it is the one that all the file's
+        bytes suggest, and comes with a `confidence`.
+        """
+        packing = Packing.of(folder.listing(tables))
+        files = _detected(folder, packing, scratch) if detect else _scanned(folder, packing)
+        return cls(folder, packing, scratch.hold(_with_headers(folder, files)))
 
     def with_counts(self, counts: DataFrame, scratch: Scratch) -> Exports:
-        """Add the `width_counts` per `file_id`, and the status that follows from them."""
+        """Add the `record_counts` per `file_id`, and the status that follows from them."""
         status = (
             F.when(F.isnotnull("problem"), FAILED)
             .when(F.col("kept_rows") == 0, SKIPPED)
             .otherwise(LOADED)
         )
-        counted = self.files.join(counts, "file_id", "left").fillna(0, list(_COUNTS))
-        return replace(self, files=scratch.hold(counted.withColumn("status", status)))
+        counted = self.files.join(counts, "file_id", "left").fillna(0, [*_COUNTS, "undecodable"])
+        totals = {"status": status, "undecodable_bytes": F.expr("undecodable_bytes + undecodable")}
+        return replace(self, files=scratch.hold(counted.withColumns(totals).drop("undecodable")))
 
     def where(self, condition: Column) -> Exports:
         """Only the files that meet the condition; the others are not opened."""
@@ -77,22 +92,21 @@ class Exports:
         """Every record below a header, beside the `carried` expressions over its file's row.
 
         It has `fields`, `field_count`, its header's `width`, its `file_id` and `file_path`, the
-        `start` of its piece, and its `number` in that piece from 0. Only the descriptions of
-        pieces are shuffled.
+        `start` and the `undecodable` bytes of its piece, and its `number` in that piece from 0.
+        Only the descriptions of pieces are shuffled.
         """
         described = self.files.where(F.isnotnull("header")).select(
-            *("file_id", "file_path", "encoding", "cuts", "body"),
+            *("file_id", "file_path", "encoding", "offset", "cuts", "body"),
             F.size("header").alias("width"),
             *carried,
         )
-        pieces = self.folder.deal(pieces_of(described), "start")
-        read = self.folder.read(
-            pieces, file_access.read_records, "skipped bigint, records array<binary>"
-        )
+        pieces = self.packing.deal(pieces_of(described))
+        added = "undecodable bigint, skipped bigint, records array<binary>"
+        read = self.folder.read(pieces, file_access.read_records, added)
         return (
             read.select("*", F.posexplode("records").alias("number", "record"))
             .withColumn("number", F.col("skipped") + F.col("number"))
-            .withColumn("fields", fields_of(F.col("record")))
+            .withColumn("fields", split_fields(F.col("record").cast("string")))
             .withColumn("field_count", F.size("fields"))
             .drop("skipped", "records", "record", "end", "is_tangled")
         )
@@ -103,47 +117,52 @@ class Exports:
         kept = F.expr("explode(if(field_count <= width, array(1), NULL)) AS _once")
         return self.usable().records(*carried).select("*", kept).drop("_once")
 
-    def rows(self, values: Mapping[str, tuple[Column, Reader]], path_as: str) -> DataFrame:
-        """The kept records as table rows, which begin with the file's path.
-
-        `values` gives for each column its place in a file's `columns` (from 1, or 0 if it is
-        absent), and how to read the field that stands there.
-        """
-        places = F.array(*[place.cast("int") - 1 for place, _ in values.values()]).alias("places")
-        columns = [
-            read(F.expr(f"get(fields, places[{index}])")).alias(name)
-            for index, (name, (_, read)) in enumerate(values.items())
-        ]
-        return self.kept_records(places).select(F.col("file_path").alias(path_as), *columns)
-
     def declared_rows(self, columns: Columns) -> DataFrame:
         """The kept records in declared columns; a value that does not fit its type is null.
 
         Each column comes from the field that has its name in CamelCase, wherever that stands.
         """
-        # No marker reads as a number, so only text is tested for them.
-        values = {
-            name: (
-                F.array_position("columns", camel_case(name)),
-                normalize_nulls if kind == "string" else partial(parse_as, type_name=kind),
-            )
-            for name, kind in columns.items()
-        }
-        return self.rows(values, "file_path")
+
+        def value(index: int, kind: str) -> Column:
+            # No marker reads as a number, so only text is tested for them.
+            field = placed_field(index)
+            return normalize_nulls(field) if kind == "string" else parse_as(field, kind)
+
+        places = places_of([[camel_case(name)] for name in columns])
+        values = [value(index, kind).alias(name) for index, (name, kind) in enumerate(columns.items())]
+        return self.kept_records(places).select("file_path", *values)
 
     def report(self) -> DataFrame:
-        """The outcome of every file."""
-        return self.files.select(
-            *("file_path", "table_name", "status", "encoding"),
-            F.when(F.col("status") == LOADED, F.col("kept_rows")).otherwise(0).alias("row_count"),
-            *("padded_rows", "dropped_rows", "problem"),
-        )
+        return outcomes(self.files)
+
+
+def outcomes(files: DataFrame) -> DataFrame:
+    """The outcome of every counted file, and how well a detected encoding fits it."""
+    detected = ("confidence", "undecodable_bytes") if "confidence" in files.columns else ()
+    return files.select(
+        *("file_path", "table_name", "status", "encoding", *detected),
+        F.when(F.col("status") == LOADED, F.col("kept_rows")).otherwise(0).alias("row_count"),
+        *("padded_rows", "dropped_rows", "problem"),
+    )
+
+
+def places_of(spellings: Sequence[Sequence[str]]) -> Column:
+    """As `places`, where some columns stand in a file's `columns`; -1 for one that it lacks."""
+    # A usable file has at most one of a column's spellings; the others give 0.
+    places = [sum((F.array_position("columns", name) for name in names), -1) for names in spellings]
+    return F.array(*places).cast("array<int>").alias("places")
 
 
-def width_counts() -> list[Column]:
-    """Aggregates over records: those that a load keeps, pads and drops."""
+def placed_field(index: int) -> Column:
+    """A record's field for the column at `index` of its `places`; null if it has none."""
+    return F.expr(f"get(fields, places[{index}])")
+
+
+def record_counts() -> list[Column]:
+    """Aggregates over records: those that a load keeps, pads and drops, and undecodable bytes."""
     tests = ("field_count <= width", "field_count < width", "field_count > width")
-    return [F.count_if(F.expr(test)).alias(name) for name, test in zip(_COUNTS, tests)]
+    widths = [F.expr(f"count_if({test}) AS {name}") for name, test in zip(_COUNTS, tests)]
+    return [*widths, F.expr("sum(if(number = 0, undecodable, 0)) AS undecodable")]
 
 
 def headers_of(folder: CsvFolder, scratch: Scratch) -> DataFrame:
@@ -151,33 +170,49 @@ def headers_of(folder: CsvFolder, scratch: Scratch) -> DataFrame:
 
     A file is read beyond its header only if that is not ASCII, and so depends on the encoding.
     """
-    listing = folder.listing()
-    peeked = _with_raw_header(folder, listing.withColumn("origin", F.lit(0).cast("bigint")))
-    is_plain = ~F.decode("raw_header", "ISO-8859-1").rlike(r"[^\x00-\x7f]")
-    layouts = _layouts(folder, listing, scanned=peeked.where(~is_plain))
-    return scratch.hold(layouts.select("file_path", "table_name", "header", "columns"))
+    packing = Packing.of(folder.listing())
+    peeked = _with_raw_header(folder, packing.files.withColumn("encoding", F.lit(LATIN_1)))
+    unclear = peeked.where(F.col("raw_header").rlike(r"[^\x00-\x7f]")).select(packing.files.columns)
+    files = _with_headers(folder, _scanned(folder, packing, unclear))
+    return scratch.hold(files.select("file_path", "table_name", "header", "columns"))
+
+
+def _scanned(folder: CsvFolder, packing: Packing, files: DataFrame | None = None) -> DataFrame:
+    """The packed files with what the lines of all of them, or of some `files`, show."""
+    described = describe_files(describe_blocks(folder.lines(packing, files)))
+    return packing.files.join(described, "file_id", "left").fillna({"encoding": UTF_8})
+
+
+def _detected(folder: CsvFolder, packing: Packing, scratch: Scratch) -> DataFrame:
+    """The same with detected encodings, for which that one pass also counts the bytes.
+
+    The lines of a UTF-16 or UTF-32 file can only be found once it is known to be one.
+    """
+    lines = folder.lines(packing, packing.files.where(needs_counts()), count_bytes=True)
+    blocks = scratch.hold(describe_blocks(lines))
+    judged = judge_encodings(packing.files, add_up(blocks, scratch))
+    files = scratch.hold(judged.withColumn("encoding", for_reading(F.col("encoding"))))
+    wide = files.where(F.col("encoding").isin(*file_access.WIDE_UNITS))
+    narrow_blocks = blocks.join(wide, "file_id", "left_anti")
+    all_blocks = narrow_blocks.unionByName(describe_blocks(folder.lines(packing, wide)))
+    return files.join(describe_files(all_blocks).drop("encoding"), "file_id", "left")
 
 
 def _with_raw_header(folder: CsvFolder, files: DataFrame) -> DataFrame:
-    return folder.read(folder.deal(files), file_access.read_headers, "raw_header binary, body bigint")
+    dealt = deal_paths(files.withColumn("origin", mark_size()))
+    added = "raw_header string, undecodable_bytes bigint, body bigint"
+    return folder.read(dealt, file_access.read_headers, added)
 
 
-def _layouts(folder: CsvFolder, listing: DataFrame, scanned: DataFrame) -> DataFrame:
+def _with_headers(folder: CsvFolder, files: DataFrame) -> DataFrame:
     unclosed = F.when(F.col("is_unclosed"), "a quote is never closed")
-    files = (
-        listing.join(describe_files(folder.lines(scanned)), "file_id", "left")
-        .fillna({"encoding": UTF_8})
-        .withColumn("problem", F.coalesce("problem", unclosed))
-        # In a file that is not UTF-8, the bytes of a mark are ordinary text.
-        .withColumn("origin", F.when(F.col("encoding") == UTF_8, mark_size()).otherwise(0))
-    )
     problem = F.when(F.isnull("header"), "no header").when(
         names_clash(F.col("columns")), "column names clash"
     )
     return (
-        _with_raw_header(folder, files)
-        .withColumn("header", fields_of(F.col("raw_header")))
+        _with_raw_header(folder, files.withColumn("problem", F.coalesce("problem", unclosed)))
+        .withColumn("header", split_fields(F.col("raw_header")))
         .withColumn("columns", clean_header(F.col("header")))
         .withColumn("problem", F.coalesce("problem", problem))
-        .drop("raw_header", "origin", "is_unclosed", "has_bom")
+        .drop("raw_header", "origin", "is_unclosed", "mark")
     )

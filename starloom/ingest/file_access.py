@@ -8,12 +8,13 @@ import posixpath
 import re
 import uuid
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyarrow import fs
 
+from starloom.ingest.byte_counts import BYTE_COUNTS_IN_ARROW, count_bytes
 from starloom.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -28,6 +29,10 @@ _BLANK_LINES = re.compile(rb"(?:\r?\n|\r\Z)*+")
 _PIECE_BYTES = 8 << 20
 _PEEK_BYTES = 16 << 10
 _RECORDS_PER_ROW = 2_000
+_ENTRIES_PER_BATCH = 10_000
+
+# The code units of the encodings in which a line feed is more than one byte.
+WIDE_UNITS = {"utf-16le": "<u2", "utf-16be": ">u2", "utf-32le": "<u4", "utf-32be": ">u4"}
 
 
 def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
@@ -36,103 +41,140 @@ def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
     return system, root.rstrip("/")
 
 
-def list_entries(batches: Batches, folder_uri: str, recursive: bool) -> Batches:
-    """Replace each folder by its `.csv` files, and unless `recursive` by its subfolders too.
-
-    Rows are `file_path` and `is_folder`.
-    """
+def list_entries(batches: Batches, folder_uri: str) -> Batches:
+    """Replace each folder by its `.csv` files and subfolders. Rows are `file_path`, `is_folder`."""
     system, root = open_folder(folder_uri)
-    for batch in batches:
-        rows = []
-        for row in batch.to_pylist():
-            if not row["is_folder"]:
-                rows.append(row)
-                continue
-            selector = fs.FileSelector(f"{root}/{row['file_path']}", recursive=recursive)
-            for entry in system.get_file_info(selector):
-                is_folder = entry.type == fs.FileType.Directory
-                is_wanted = not recursive if is_folder else entry.path.endswith(".csv")
-                if is_wanted:
-                    path = entry.path[len(root) :].lstrip("/")
-                    rows.append({"file_path": path, "is_folder": is_folder})
-        yield pa.RecordBatch.from_pylist(rows, batch.schema)
+
+    def entries(file_path: str, is_folder: bool) -> Iterator[tuple[str, bool]]:
+        if not is_folder:
+            yield file_path, False
+            return
+        selector = fs.FileSelector(f"{root}/{file_path}", allow_not_found=bool(file_path))
+        for entry in system.get_file_info(selector):
+            is_folder = entry.type == fs.FileType.Directory
+            if is_folder or entry.path.endswith(".csv"):
+                yield entry.path[len(root) :].lstrip("/"), is_folder
+
+    found = (entry for batch in batches for row in batch.to_pylist() for entry in entries(**row))
+    while some := list(islice(found, _ENTRIES_PER_BATCH)):
+        yield pa.record_batch([pa.array(column) for column in zip(*some)], ["file_path", "is_folder"])
 
 
 def probe_files(batches: Batches, folder_uri: str) -> Batches:
-    """Each `file_path` with its `size`, whether it `has_bom`, and its `problem` if it has one.
+    """Each `file_path` with its `size`, `modified_ns` and four bytes of `head`, or its `problem`.
 
     Only a file that is gone or forbidden has a problem. Other errors may pass, and fail the task
     so that Spark tries it again.
     """
     system, root = open_folder(folder_uri)
-    kinds = {"file_path": pa.string(), "size": pa.int64(), "has_bom": pa.bool_()}
-    schema = pa.schema({**kinds, "problem": pa.string()})
+    kinds = {"file_path": pa.string(), "size": pa.int64(), "modified_ns": pa.int64()}
+    schema = pa.schema({**kinds, "head": pa.binary(), "problem": pa.string()})
     for batch in batches:
         rows = batch.select(["file_path"]).to_pylist()
         for row in rows:
+            path = f"{root}/{row['file_path']}"
             try:
-                with system.open_input_file(f"{root}/{row['file_path']}") as file:
-                    row.update(size=file.size(), has_bom=file.read(3) == codecs.BOM_UTF8)
+                modified = system.get_file_info(path).mtime_ns
+                with system.open_input_file(path) as file:
+                    row.update(size=file.size(), modified_ns=modified, head=file.read(4))
             except (FileNotFoundError, PermissionError) as error:
                 cause = "it is gone" if isinstance(error, FileNotFoundError) else "no permission"
                 row["problem"] = f"cannot be opened: {cause}"
         yield pa.RecordBatch.from_pylist(rows, schema)
 
 
-def read_heads(batches: Batches, folder_uri: str, limit: int) -> Batches:
-    """Each `file_path` with the `head` of its file: the first `limit` bytes."""
-    for _, row, file in _opened(batches, folder_uri):
-        yield pa.record_batch({"file_path": [row["file_path"]], "head": [file.read(limit)]})
+def count_heads(batches: Batches, folder_uri: str, limit: int) -> Batches:
+    """Add the `byte_counts` of the first `limit` bytes of each `file_path`."""
+
+    def rows() -> Batches:
+        for described, _, file in _opened(batches, folder_uri):
+            counts = count_bytes(file.read(limit), is_cut_off=file.size() > limit)
+            yield described.append_column("byte_counts", pa.array([counts], BYTE_COUNTS_IN_ARROW))
+
+    return _gathered(rows())
+
+
+def digest_ranges(batches: Batches, folder_uri: str) -> Batches:
+    """Add the SHA-256 `digest` of each byte range `[start, end)`."""
+
+    def rows() -> Batches:
+        for described, row, file in _opened(batches, folder_uri):
+            digest = hashlib.sha256(_read(file, row["start"], row["end"])).digest()
+            yield described.append_column("digest", pa.array([digest]))
+
+    return _gathered(rows())
 
 
-def read_lines(batches: Batches, folder_uri: str) -> Batches:
-    """The lines that begin in each byte range `[start, end)`, of which `origin` is the first.
+def read_lines(batches: Batches, folder_uri: str, count: bool) -> Batches:
+    """The notable lines that begin in each byte range `[start, end)`; `origin` is the first start.
 
-    Rows are `file_id`, `start`, the `position` after the line's end, and the `line` without its LF.
+    The rows are those of `CsvFolder.lines`.
     """
-    return _gathered(_lines_of(row, file) for _, row, file in _opened(batches, folder_uri))
+    blocks = _opened(batches, folder_uri)
+    return _gathered(_lines_of(row, _Units(file, row["encoding"]), count) for _, row, file in blocks)
 
 
 def read_headers(batches: Batches, folder_uri: str) -> Batches:
     """Add each file's first record from `origin` on as `raw_header`, and the `body` after it.
 
-    Both are null for a file with a `problem`.
+    `undecodable_bytes` counts what its `encoding` cannot read. A file with a `problem` is not read.
     """
     system, root = open_folder(folder_uri)
+    added = {"raw_header": pa.string(), "undecodable_bytes": pa.int64(), "body": pa.int64()}
 
-    def header_of(file_path: str, origin: int, problem: str | None) -> tuple:
+    def header_of(file_path: str, origin: int, encoding: str, problem: str | None) -> tuple:
         if problem:
-            return None, None
+            return None, 0, None
         with system.open_input_file(f"{root}/{file_path}") as file:
-            return _first_record(file, origin)
+            start, end, body = _first_record(_Units(file, encoding), origin)
+            header, undecodable = _as_utf8(_read(file, start, end), encoding)
+        return header.removesuffix(b"\r") or None, undecodable, body
 
     for batch in batches:
-        rows = batch.select(["file_path", "origin", "problem"]).to_pylist()
+        rows = batch.select(["file_path", "origin", "encoding", "problem"]).to_pylist()
         found = [header_of(**row) for row in rows]
-        headers = pa.array([header for header, _ in found], pa.binary())
-        bodies = pa.array([body for _, body in found], pa.int64())
-        yield batch.append_column("raw_header", headers).append_column("body", bodies)
+        for place, (name, kind) in enumerate(added.items()):
+            batch = batch.append_column(name, pa.array([each[place] for each in found], kind))
+        yield batch
 
 
 def read_records(batches: Batches, folder_uri: str) -> Batches:
     """Add the `records` of each byte range `[start, end)`, which must lie between records.
 
+    They are UTF-8 whatever the range's `encoding`, which could not read `undecodable` of its bytes.
     A range gives several rows if it has many records; `skipped` counts those in its earlier rows.
     """
 
     def rows() -> Batches:
         for described, row, file in _opened(batches, folder_uri):
-            data = _read(file, row["start"], row["end"])
+            data, undecodable = _as_utf8(_read(file, row["start"], row["end"]), row["encoding"])
+            decoded = described.append_column("undecodable", pa.array([undecodable]))
             found = _RECORD.findall(data) if row["is_tangled"] else data.split(b"\n")
             records = [record for each in found if (record := each.removesuffix(b"\r"))]
             for skipped in range(0, len(records), _RECORDS_PER_ROW):
                 some = records[skipped : skipped + _RECORDS_PER_ROW]
-                counted = described.append_column("skipped", pa.array([skipped]))
+                counted = decoded.append_column("skipped", pa.array([skipped]))
                 yield counted.append_column("records", pa.array([some], pa.list_(pa.binary())))
 
     return _gathered(rows())
 
 
+class _Units:
+    """A file with one byte for each code unit, which keeps its quotes, commas and line ends."""
+
+    def __init__(self, file: pa.NativeFile, encoding: str):
+        self._file, self._unit = file, np.dtype(WIDE_UNITS.get(encoding, "u1"))
+        self.width, self.size = self._unit.itemsize, file.size()
+
+    def read(self, start: int, end: int) -> bytes:
+        """The units in a range of the file's bytes. One that the end cuts short counts too."""
+        data = _read(self._file, start, end)
+        if self.width == 1:
+            return data
+        units = np.frombuffer(data + b"\xff" * (-len(data) % self.width), self._unit)
+        return np.minimum(units, 0x7F).astype(np.uint8).tobytes()
+
+
 def _opened(
     batches: Batches, folder_uri: str
 ) -> Iterator[tuple[pa.RecordBatch, dict, pa.NativeFile]]:
@@ -158,41 +200,71 @@ def _gathered(batches: Batches) -> Batches:
 
 
 def _read(file: pa.NativeFile, start: int, end: int) -> bytes:
-    data = file.read_at(end - start, start)
+    data = file.read_at(end - start, start) if end > start else b""
     if len(data) < end - start:
         raise OSError("a file became shorter while it was being loaded")
     return data
 
 
-def _lines_of(block: dict, file: pa.NativeFile) -> pa.RecordBatch:
-    start, end = block["start"], block["end"]
-    if start > block["origin"]:
-        _, _, data = _read(file, start - 1, end).partition(b"\n")
+def _as_utf8(data: bytes, encoding: str) -> tuple[bytes, int]:
+    """The text with U+FFFD for what cannot be decoded, and how many bytes that stands for."""
+    try:
+        return data.decode(encoding).encode(), 0
+    except UnicodeDecodeError:
+        readable = data.decode(encoding, "ignore").encode(encoding)
+        return data.decode(encoding, "replace").encode(), len(data) - len(readable)
+
+
+def _whole_lines(block: dict, units: _Units) -> tuple[int, bytes]:
+    """The position of the first line that begins in a block, and all such lines to their ends."""
+    first, end, size = block["start"], block["end"], block["size"]
+    if first > block["origin"]:
+        before, _, data = units.read(first - units.width, end).partition(b"\n")
+        first += units.width * len(before)
     else:
-        data = _read(file, start, end)
-    first, parts = end - len(data), [data]
-    while parts[-1] and not parts[-1].endswith(b"\n") and end < block["size"]:
-        more = _read(file, end, min(end + _PEEK_BYTES, block["size"]))
+        data = units.read(first, end)
+    parts = [data]
+    while parts[-1] and not parts[-1].endswith(b"\n") and end < size:
+        more = units.read(end, min(end + _PEEK_BYTES, size))
         parts.append(more[: more.find(b"\n") + 1] or more)
-        end += len(parts[-1])
-    data = b"".join(parts)
-    lines = pa.array(data.removesuffix(b"\n").split(b"\n") if data else [], pa.binary())
-    ends = first + np.cumsum(pc.binary_length(lines).to_numpy() + 1, dtype=np.int64)
-    columns = {name: np.full(len(lines), block[name]) for name in ("file_id", "start")}
-    return pa.record_batch({**columns, "position": np.minimum(ends, end), "line": lines})
-
-
-def _first_record(file: pa.NativeFile, origin: int) -> tuple[bytes | None, int]:
-    """Reads ever more of the file, until the record is seen to end."""
-    size, length = file.size(), _PEEK_BYTES
+        end += _PEEK_BYTES
+    return first, b"".join(parts)
+
+
+def _lines_of(block: dict, units: _Units, count: bool) -> pa.RecordBatch:
+    first, data = _whole_lines(block, units)
+    codes = np.frombuffer(data, np.uint8)
+    is_end = codes == ord("\n")
+    is_end[-1:] = True
+    bounds = np.append(0, np.flatnonzero(is_end) + 1)
+    is_notable = np.logical_or.reduceat((codes == ord('"')) | (codes > 0x7F), bounds[:-1])
+    is_notable[-1:] = True
+    numbers = np.flatnonzero(is_notable) + 1
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
+    lines = pa.Array.from_buffers(pa.large_binary(), len(is_notable), buffers)
+    counts = pa.array([count_bytes(data, first) if count else None], BYTE_COUNTS_IN_ARROW)
+    at_last_line = pa.array(np.zeros_like(numbers), mask=numbers < len(lines))
+    return pa.record_batch(
+        {
+            **{name: np.full(len(numbers), block[name]) for name in ("file_id", "start")},
+            "position": np.minimum(first + units.width * bounds[numbers], block["size"]),
+            "number": numbers,
+            "line": lines.filter(is_notable).cast(pa.binary()),
+            "byte_counts": counts.take(at_last_line),
+        }
+    )
+
+
+def _first_record(units: _Units, origin: int) -> tuple[int, ...]:
+    """Its start, its end and the position after its line. Reads ever more, until it has ended."""
+    length = _PEEK_BYTES
     while True:
-        data = _read(file, origin, min(origin + length, size))
+        data = units.read(origin, min(origin + length, units.size))
         found = _RECORD.match(data, _BLANK_LINES.match(data).end())
         ending = data[found.end() : found.end() + 1] if found else b","
-        if ending == b"\n" or origin + length >= size:
-            if ending == b",":
-                return None, size
-            return found[0].removesuffix(b"\r") or None, min(origin + found.end() + 1, size)
+        if ending == b"\n" or origin + length >= units.size:
+            places = [len(data)] * 3 if ending == b"," else [*found.span(), found.end() + 1]
+            return tuple(min(origin + units.width * place, units.size) for place in places)
         length *= 4
 
 

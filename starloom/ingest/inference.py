@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import operator
+from collections import defaultdict
+from functools import reduce
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.numbers import reads_as
-from starloom.ingest.exports import LOADED, Exports, width_counts
+from starloom.ingest.exports import LOADED, Exports, record_counts
 from starloom.ingest.names import normalize_nulls
 from starloom.sources.scratch import Scratch
 
@@ -16,6 +21,19 @@ _NOT_BIGINT, _NOT_DOUBLE, _NOT_BOOLEAN = 1, 2, 4
 _CANDIDATES = {"bigint": _NOT_BIGINT, "double": _NOT_DOUBLE, "boolean": _NOT_BOOLEAN}
 
 
+class InferredColumn(NamedTuple):
+    """Names that differ only in case fill one column, which is called by the first."""
+
+    spellings: list[str]
+    kind: str
+
+
+class TableSchema(NamedTuple):
+    table_name: str
+    columns: list[InferredColumn]
+    row_count: int
+
+
 def column_type(ruled_out: int) -> str:
     """The type of a column whose values rule out these bits; 'double' if it has no values."""
     if not ruled_out:
@@ -23,11 +41,12 @@ def column_type(ruled_out: int) -> str:
     return next((name for name, bit in _CANDIDATES.items() if not ruled_out & bit), "string")
 
 
-def field_evidence(exports: Exports) -> DataFrame:
-    """Per `file_id` and `place`: the bits `ruled_out`, `value_count`, and the `width_counts`.
+def with_evidence(exports: Exports, records: DataFrame, scratch: Scratch) -> Exports:
+    """The exports with the counts of their `records`, and each file's `evidence` on its columns.
 
-    It is one pass, in which values are reduced in the tasks that read them. Every record has a
-    first field, so the counts at place 0 are those of the whole file.
+    That has an entry for each place, with the bits `ruled_out` and a `value_count`. It takes one
+    pass, in which values are reduced in the tasks that read them. Every record has a first field,
+    so the counts at place 0 are those of the whole file.
     """
     value = F.when(F.col("field_count") <= F.col("width"), normalize_nulls(F.col("field")))
     ruled_out = (
@@ -37,56 +56,72 @@ def field_evidence(exports: Exports) -> DataFrame:
         .when(reads_as(F.col("value"), "boolean"), _NOT_BIGINT | _NOT_DOUBLE)
         .otherwise(_NOT_BIGINT | _NOT_DOUBLE | _NOT_BOOLEAN)
     )
-    return (
-        exports.records()
-        .select("file_id", "field_count", "width", F.posexplode("fields").alias("place", "field"))
+    entry = ("place", "ruled_out", "value_count")
+    per_place = (
+        records.select("*", F.posexplode("fields").alias("place", "field"))
         .withColumn("value", value)
         .groupBy("file_id", "place")
         .agg(
             F.bit_or(ruled_out).alias("ruled_out"),
             F.count("value").alias("value_count"),
-            *width_counts(),
+            *record_counts(),
         )
     )
+    counts = [name for name in per_place.columns if name not in ("file_id", *entry)]
+    per_file = per_place.groupBy("file_id").agg(
+        F.sort_array(F.collect_list(F.struct(*entry))).alias("evidence"),
+        *[F.min_by(name, "place").alias(name) for name in counts],
+    )
+    return exports.with_counts(per_file, scratch)
 
 
-def weigh_evidence(exports: Exports, scratch: Scratch) -> tuple[Exports, DataFrame]:
-    """The exports with their counts, and what the loaded files show of their columns.
+def column_evidence(files: DataFrame) -> DataFrame:
+    """What the loaded files show of their tables' columns.
 
     That is, per `table_name` and `column_name`: the bits `ruled_out`, counts, and the first `place`.
     """
-    evidence = scratch.hold(field_evidence(exports))
-    per_place = evidence.select("file_id", "place", "ruled_out", "value_count")
-    counts = evidence.where("place = 0").drop(*per_place.columns[1:])
-    counted = exports.with_counts(counts, scratch)
-    named = counted.files.where(F.col("status") == LOADED).select(
-        "file_id", "table_name", "kept_rows", F.posexplode("columns").alias("place", "column_name")
+    named = files.where(F.col("status") == LOADED).selectExpr(
+        "table_name", "kept_rows", "evidence", "posexplode(columns) AS (place, column_name)"
     )
-    # Every file has exactly one first column, so those rows add up to the table's records.
-    first_of = F.when(F.col("place") == 0, F.col("kept_rows"))
-    per_column = (
-        named.join(per_place, ["file_id", "place"], "left")
-        .fillna(0, ["ruled_out", "value_count"])
-        .groupBy("table_name", "column_name")
-        .agg(
-            F.bit_or("ruled_out").alias("ruled_out"),
-            F.sum("value_count").alias("value_count"),
-            F.min("place").alias("place"),
-            F.sum(first_of).alias("leading_rows"),
-        )
+    per_column = named.groupBy("table_name", "column_name").agg(
+        F.expr("bit_or(coalesce(get(evidence, place).ruled_out, 0)) AS ruled_out"),
+        F.expr("sum(coalesce(get(evidence, place).value_count, 0)) AS value_count"),
+        F.min("place").alias("place"),
+        # Every file has exactly one first column, so those rows add up to the table's records.
+        F.expr("sum(kept_rows) FILTER (WHERE place = 0) AS leading_rows"),
     )
     table_rows = F.sum("leading_rows").over(Window.partitionBy("table_name"))
-    null_count = table_rows - F.col("value_count")
-    return counted, per_column.withColumn("null_count", null_count).drop("leading_rows")
+    return per_column.withColumn("null_count", table_rows - F.col("value_count")).drop("leading_rows")
 
 
-def column_types(exports: Exports, scratch: Scratch) -> DataFrame:
+def column_types(files: DataFrame) -> DataFrame:
     """Every column of every loaded table with its type and its numbers of values and nulls."""
     types = F.lit([column_type(bits) for bits in range(sum(_CANDIDATES.values()) + 1)])
-    return weigh_evidence(exports, scratch)[1].select(
+    return column_evidence(files).select(
         "table_name",
         "column_name",
         F.get(types, F.col("ruled_out")).alias("column_type"),
         "value_count",
         "null_count",
     )
+
+
+def table_schemas(files: DataFrame) -> dict[str, TableSchema]:
+    """The schema of every table that has a loaded file.
+
+    One row per column of the tables to be made comes here, however many files there are.
+    """
+    tables: dict[str, dict[str, list[Row]]] = defaultdict(lambda: defaultdict(list))
+    found = column_evidence(files).collect()
+    for column in sorted(found, key=lambda column: (column.place, column.column_name)):
+        tables[column.table_name][column.column_name.lower()].append(column)
+
+    def united(same: list[Row]) -> InferredColumn:
+        ruled_out = reduce(operator.or_, (column.ruled_out for column in same))
+        return InferredColumn([column.column_name for column in same], column_type(ruled_out))
+
+    sizes = {column.table_name: column.value_count + column.null_count for column in found}
+    return {
+        table: TableSchema(table, [united(same) for same in columns.values()], sizes[table])
+        for table, columns in tables.items()
+    }

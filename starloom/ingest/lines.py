@@ -8,6 +8,7 @@ out the ranges.
 
 from __future__ import annotations
 
+import codecs
 from collections.abc import Callable, Sequence
 from functools import cached_property, partial
 
@@ -15,21 +16,26 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.ingest import file_access
+from starloom.ingest.byte_counts import BYTE_COUNTS
+from starloom.ingest.listing import find_files, open_files
 from starloom.ingest.names import FILE_PREFIX, table_name
+from starloom.ingest.packing import Packing
 from starloom.sources.filesystem import Folder
 from starloom.sources.scratch import Scratch
 
 UTF_8 = "utf-8"
 LATIN_1 = "iso-8859-1"
 
-MARK_BYTES = 3
+# Byte-order marks. That of UTF-32 comes before the one of UTF-16 that it begins with.
+MARKS = {
+    UTF_8: codecs.BOM_UTF8,
+    "utf-32le": codecs.BOM_UTF32_LE,
+    "utf-32be": codecs.BOM_UTF32_BE,
+    "utf-16le": codecs.BOM_UTF16_LE,
+    "utf-16be": codecs.BOM_UTF16_BE,
+}
 
-# A task holds one block in memory several times over.
-_MOST_BLOCK_BYTES = 32 << 20
-# What opening a file costs, as a number of bytes read.
-_OPEN_BYTES = 64 << 10
-
-_ENTRY = "file_path string, is_folder boolean"
+_LINE = "file_id bigint, start bigint, position bigint, number bigint, line binary"
 
 
 class CsvFolder:
@@ -55,83 +61,74 @@ class CsvFolder:
         return F.substr(without_empty_host, F.lit(len(self.root.path.rstrip("/")) + 2))
 
     def paths(self) -> DataFrame:
-        """The `file_path` of every file. One task lists the top, and all share its subfolders."""
+        """The `file_path` of every file that is there now."""
         if self._only is not None:
             return self._only.select("file_path")
-        top = self.spark.range(1, numPartitions=1).selectExpr("'' AS file_path", "true AS is_folder")
-        entries = self._in_tasks(top, partial(file_access.list_entries, recursive=False), _ENTRY)
-        spread = entries.repartition(self.spark.sparkContext.defaultParallelism, "file_path")
-        files = self._in_tasks(spread, partial(file_access.list_entries, recursive=True), _ENTRY)
-        return files.select("file_path")
+        return find_files(self.spark, self.root.uri, self._scratch)
 
     def listing(self, tables: Sequence[str] | None = None) -> DataFrame:
         """Every file, even an empty one, or those of `tables`.
 
-        The columns are `file_id`, `file_path`, `table_name`, `size`, `has_bom`, and the `problem`
-        of a file that cannot be opened.
+        The columns are `file_id`, `file_path`, `table_name`, `size`, `modified_ns`, the encoding
+        whose `mark` it begins with, and the `problem` of a file that cannot be opened.
         """
         files = self._files
         return files if tables is None else files.where(F.col("table_name").isin(*tables))
 
-    def lines(self, files: DataFrame) -> DataFrame:
-        """Each `line` of these files up to its LF, without a leading byte-order mark.
+    def lines(
+        self, packing: Packing, files: DataFrame | None = None, count_bytes: bool = False
+    ) -> DataFrame:
+        """The lines of the packed files, or of some `files` of them, that are worth a look.
+
+        These are the lines with a quote or a byte beyond ASCII, and the last of each block. Each
+        `line` has its LF but no byte-order mark, and comes with the `file_id`, the `start` of the
+        block that it begins in, its `number` there from 1, and the `position` in the file after it.
+        With `count_bytes`, the last has the `byte_counts` of all lines of its block.
 
-        It comes with the `file_id`, the `start` of the block that it begins in, and the `position`
-        in the file after it. No task reads more than a block and one line of a file at a time.
+        Files that have an `encoding` of wide code units are read with one byte for each unit. No
+        task reads more than a block and one line of a file at a time.
         """
-        size, origin = F.col("size"), F.col("origin")
-        blocks = (
-            files.select("file_id", "file_path", "size", mark_size().alias("origin"))
-            .where(size > origin)
-            .withColumn("start", F.explode(F.sequence(origin, size - 1, F.lit(self._block_bytes))))
-            .withColumn("end", F.least(F.col("start") + self._block_bytes, size))
+        files = packing.files if files is None else files
+        if "encoding" not in files.columns:
+            files = files.withColumn("encoding", F.lit(UTF_8))
+        described = files.select(
+            "file_id", "file_path", "size", "offset", "encoding", mark_size().alias("origin")
         )
-        schema = "file_id bigint, start bigint, position bigint, line binary"
-        lines = self._in_tasks(self.deal(blocks, "start"), file_access.read_lines, schema)
+        read = partial(file_access.read_lines, folder_uri=self.root.uri, count=count_bytes)
+        lines = packing.blocks(described).mapInArrow(read, f"{_LINE}, byte_counts {BYTE_COUNTS}")
         return lines.withColumn("line", F.col("line").cast("string"))
 
     def read(self, rows: DataFrame, reader: Callable, added: str) -> DataFrame:
         """Apply one of the readers in `file_access` that add the columns `added` to their rows."""
         own = ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
-        return self._in_tasks(rows, reader, f"{own}, {added}")
+        return rows.mapInArrow(partial(reader, folder_uri=self.root.uri), f"{own}, {added}")
 
-    def deal(self, rows: DataFrame, *parts: str) -> DataFrame:
-        """Spread files, or their `parts`, so that a task has about one block's worth of bytes."""
-        return rows.repartition(self._tasks, "file_path", *parts)
-
-    def _in_tasks(self, rows: DataFrame, function: Callable, schema: str) -> DataFrame:
-        return rows.mapInArrow(partial(function, folder_uri=self.root.uri), schema)
+    @cached_property
+    def _scratch(self) -> Scratch:
+        return Scratch(self.spark)
 
     @cached_property
     def _files(self) -> DataFrame:
-        schema = "file_path string, size bigint, has_bom boolean, problem string"
-        probed = self._in_tasks(self.paths(), file_access.probe_files, schema)
+        marked = (f"WHEN startswith(head, X'{mark.hex()}') THEN '{n}'" for n, mark in MARKS.items())
         named = {
             "file_id": F.monotonically_increasing_id(),
             "table_name": table_name(F.col("file_path"), self.prefix),
+            "mark": F.expr(f"CASE {' '.join(marked)} END"),
         }
-        return Scratch(self.spark).hold(probed.withColumns(named))
-
-    @cached_property
-    def _block_bytes(self) -> int:
-        split = self.spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-        return min(split, _MOST_BLOCK_BYTES)
-
-    @cached_property
-    def _tasks(self) -> int:
-        """Enough for every core, unless the files are so small that tasks would mostly idle."""
-        work = self._files.agg(F.sum(F.col("size") + _OPEN_BYTES)).first()[0] or 0
-        cores = min(self.spark.sparkContext.defaultParallelism, work // (64 * _OPEN_BYTES))
-        return max(cores, work // _MOST_BLOCK_BYTES) + 1
+        opened = open_files(self.paths(), self.root.uri)
+        return self._scratch.hold(opened.withColumns(named).drop("head"))
 
 
 def mark_size() -> Column:
-    return F.when(F.col("has_bom"), MARK_BYTES).otherwise(0).cast("bigint")
+    """The bytes before a file's text. The mark of another `encoding` is ordinary text."""
+    sizes = " ".join(f"WHEN '{name}' THEN {len(mark)}L" for name, mark in MARKS.items())
+    return F.expr(f"if(mark = encoding, CASE mark {sizes} END, 0L)")
 
 
 def line_statistics() -> list[Column]:
+    """Aggregates over the lines of one block."""
     return [
-        F.count("*").alias("line_count"),
+        F.max("number").alias("line_count"),
         F.count_if(~F.is_valid_utf8("line")).alias("invalid_lines"),
     ]
 

@@ -3,21 +3,20 @@
 from __future__ import annotations
 
 import logging
-import operator
 import zlib
-from collections import defaultdict
-from collections.abc import Collection, Mapping, Sequence
-from functools import partial, reduce
+from collections.abc import Callable, Collection, Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.concurrency import attempt_all, first_line, run_all
-from starloom.ingest.exports import FAILED, LOADED, Exports
-from starloom.ingest.inference import column_type, weigh_evidence
+from starloom.ingest.exports import FAILED, LOADED, Exports, outcomes
+from starloom.ingest.inference import table_schemas
 from starloom.ingest.lines import CsvFolder
-from starloom.ingest.names import FILE_PREFIX, normalize_nulls
+from starloom.ingest.names import FILE_PREFIX
+from starloom.ingest.texts import parse_once, typed_rows
 from starloom.sources import schemas
 from starloom.sources.database import Database, identifier
 from starloom.sources.scratch import Scratch
@@ -26,9 +25,6 @@ log = logging.getLogger(__name__)
 
 SALES_EXPORTS = tuple(name.title() for name in schemas.SALES_TABLES)
 
-# The first column of a table with inferred columns: the file that the row came from.
-SOURCE_FILE = "_source_file"
-
 
 class LoadError(RuntimeError):
     """A table was not written, or does not hold the rows that were read for it."""
@@ -58,6 +54,7 @@ def ingest_directory(
     database: str | None = None,
     prefix: str = FILE_PREFIX,
     require_written: bool = False,
+    detect_encodings: bool = False,
 ) -> DataFrame:
     """Load every CSV file below `folder` into the table it is named after; report on each file.
 
@@ -66,8 +63,11 @@ def ingest_directory(
     running again, also after a stop, gives the same tables. A file is `failed` if it has no usable
     header and `skipped` if it has no record; neither affects any other file. Nor does a table
     that cannot be written: its files are `failed`, and `require_written` raises at the end.
+
+    A file is UTF-8 or else ISO-8859-1, unless `detect_encodings` has it judged by its bytes.
     """
-    load = load_folder(CsvFolder(spark, folder, prefix), Database.open(spark, database))
+    files, target = CsvFolder(spark, folder, prefix), Database.open(spark, database)
+    load = load_folder(files, target, detect_encodings)
     if require_written:
         load.require_written()
     return load.report.select("file_path", "table_name", "status", "encoding", "row_count")
@@ -89,51 +89,77 @@ def load_bronze_customers(
     return load_declared(files, ["Customers"], schemas.CUSTOMERS, target, "customers")
 
 
+def ingest_detected_encodings(
+    spark: SparkSession,
+    folder: str,
+    database: str | None = None,
+    prefix: str = FILE_PREFIX,
+    table: str = "customers",
+) -> DataFrame:
+    """Replace a declared raw `table` by its files, each read in the character set detected in it.
+
+    A file is judged by all its bytes and never by its name, so text that begins late in it is not
+    garbled. Large files are split in any encoding, UTF-16 included. The report `<table>_files` has
+    each file's encoding, confidence, rows and undecodable bytes, which are read as U+FFFD. A file
+    that fails is reported there and affects no other.
+    """
+    files, target = CsvFolder(spark, folder, prefix), Database.open(spark, database)
+    columns = schemas.declared_columns(table)
+    return load_declared(files, [table.title()], columns, target, table, detect=True)
+
+
 def load_declared(
     folder: CsvFolder,
     tables: Sequence[str],
     columns: schemas.Columns,
     database: Database,
     target: str,
+    detect: bool = False,
 ) -> DataFrame:
     """Store the records of these tables' files as `target`, and verify its row count.
 
     Every file's outcome goes to the report `<target>_files`.
     """
     with Scratch(folder.spark) as scratch:
-        exports = Exports.read(folder, scratch, tables)
+        exports = Exports.read(folder, scratch, tables, detect)
         stored, report = run_all(
             folder.spark,
             partial(database.replace, target, exports.declared_rows(columns)),
             partial(database.reports.replace, f"{target}_files", exports.report()),
         )
-    _verify(target, stored.count(), log_outcomes(report))
+    verify_count(target, stored.count(), log_outcomes(report))
     return stored
 
 
-def load_folder(folder: CsvFolder, database: Database) -> Load:
+def load_folder(folder: CsvFolder, database: Database, detect: bool = False) -> Load:
     """Replace the tables that the folder has records for, and store the report `load_report`."""
-    spark = folder.spark
-    with Scratch(spark) as scratch:
-        exports, evidence = weigh_evidence(Exports.locate(folder, scratch), scratch)
-        # One row per column of the tables to be made comes here, however many files there are.
-        tables = defaultdict(list)
-        for column in evidence.collect():
-            tables[column.table_name].append(column)
+    with Scratch(folder.spark) as scratch:
+        files, texts = parse_once(Exports.locate(folder, scratch, detect=detect), scratch)
+        tables = table_schemas(files)
         names = stored_names(tables)
-        writes = {
-            table: partial(_store_table, exports.of_tables([table]), columns, database, names[table])
-            for table, columns in tables.items()
-        }
-        errors = {table: done.exception() for table, done in attempt_all(spark, writes).items()}
-        failures = {table: first_line(error) for table, error in errors.items() if error}
-        for table, reason in failures.items():
-            log.error("table %s was not loaded: %s", table, reason)
-        report = database.reports.replace("load_report", _with_failures(exports, failures).report())
+
+        def store(table: str) -> None:
+            stored = database.replace(names[table], typed_rows(texts, files, tables[table]))
+            verify_count(names[table], stored.count(), tables[table].row_count)
+
+        failures = store_each(folder.spark, tables, store)
+        report = database.reports.replace("load_report", outcomes(with_failures(files, failures)))
     log_outcomes(report)
     return Load(report, {names[table] for table in tables if table not in failures}, failures)
 
 
+def store_each(
+    spark: SparkSession, tables: Collection[str], store: Callable[[str], None]
+) -> dict[str, str]:
+    """Store the tables side by side, and return why any of them failed."""
+    attempts = attempt_all(spark, {table: partial(store, table) for table in tables})
+    errors = {table: done.exception() for table, done in attempts.items()}
+    failures = {table: first_line(error) for table, error in errors.items() if error}
+    for table, reason in failures.items():
+        log.error("table %s was not loaded: %s", table, reason)
+    return failures
+
+
 def stored_names(tables: Collection[str]) -> dict[str, str]:
     """The name that each table is stored under, where case makes no difference.
 
@@ -156,37 +182,14 @@ def log_outcomes(report: DataFrame) -> int:
     return sum(rows for _, _, rows in totals)
 
 
-def _store_table(exports: Exports, evidence: list[Row], database: Database, table: str) -> None:
-    spellings = defaultdict(list)
-    for column in sorted(evidence, key=lambda column: (column.place, column.column_name)):
-        spellings[column.column_name.lower()].append(column)
-    values = {}
-    for same in spellings.values():
-        kind = column_type(reduce(operator.or_, (column.ruled_out for column in same)))
-        # A loaded file has at most one of the spellings; the others give 0.
-        places = (F.array_position("columns", name) for name in {c.column_name for c in same})
-        values[same[0].column_name] = (reduce(operator.add, places), partial(_cast, kind=kind))
-    source_column = SOURCE_FILE
-    while source_column in spellings:
-        source_column += "_"
-
-    stored = database.replace(table, exports.rows(values, source_column))
-    _verify(table, stored.count(), evidence[0].value_count + evidence[0].null_count)
-
-
-def _cast(field: Column, kind: str) -> Column:
-    """Inference has seen that every value fits `kind`, so a plain cast will do."""
-    return normalize_nulls(field).cast(kind)
-
-
-def _verify(table: str, written: int, expected: int) -> None:
+def verify_count(table: str, written: int, expected: int) -> None:
     if written != expected:
         raise LoadError(f"{table} holds {written} rows, but {expected} were read for it")
     log.info("table %s: %d rows", table, written)
 
 
-def _with_failures(exports: Exports, failures: Mapping[str, str]) -> Exports:
-    files = exports.files
+def with_failures(files: DataFrame, failures: Mapping[str, str]) -> DataFrame:
+    """The files, of which those count as failed whose table could not be written."""
     for table, reason in failures.items():
         lost = (F.col("status") == LOADED) & (F.col("table_name") == table)
         files = files.withColumns(
@@ -195,4 +198,4 @@ def _with_failures(exports: Exports, failures: Mapping[str, str]) -> Exports:
                 "status": F.when(lost, FAILED).otherwise(F.col("status")),
             }
         )
-    return Exports(exports.folder, files)
+    return files

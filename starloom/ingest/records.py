@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from starloom.ingest.lines import LATIN_1, encoding_of, line_statistics
+from starloom.ingest.lines import encoding_of, line_statistics
 
 # A quote opens a field only at the field's start, so the inch mark in `26" wheel` is plain text.
 # The quantifiers are possessive: a field of any length needs no backtracking and no stack.
@@ -26,13 +26,13 @@ _ENDS_OUTSIDE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _ENDS_OUTSIDE_FROM_INSIDE = rf"\A{_REST_OF_QUOTED}[^,]*+(?:,{_FIELD})*+\z"
 
 
-def describe_files(lines: DataFrame) -> DataFrame:
+def describe_files(blocks: DataFrame) -> DataFrame:
     """Per `file_id`: its `encoding`, whether it `is_unclosed`, and the `cuts` that make its pieces.
 
     A cut is the `end` of a piece. A piece `is_tangled` if a record in it may span lines.
     """
     in_order = Window.partitionBy("file_id").orderBy("start")
-    blocks = _with_start_state(_block_flags(lines), in_order).withColumns(
+    blocks = _with_start_state(blocks, in_order).withColumns(
         {
             "ends_inside": F.expr("if(starts_inside, stays, opens)"),
             "next_close": F.lead("first_close").over(in_order),
@@ -62,12 +62,6 @@ def pieces_of(files: DataFrame) -> DataFrame:
     return files.selectExpr("*", f"inline({pieces})").drop("cuts", "body").where("start < end")
 
 
-def fields_of(record: Column) -> Column:
-    """The fields of a record's bytes in the row's `encoding`."""
-    is_latin = F.col("encoding") == LATIN_1
-    return split_fields(F.when(is_latin, F.decode(record, LATIN_1)).otherwise(record.cast("string")))
-
-
 def split_fields(record: Column) -> Column:
     """A record's fields without their quoting. A trailing comma adds an empty field."""
 
@@ -81,8 +75,8 @@ def split_fields(record: Column) -> Column:
     )
 
 
-def _block_flags(lines: DataFrame) -> DataFrame:
-    """Each block's `opens` and `stays`, and the positions after some notable lines in it.
+def describe_blocks(lines: DataFrame) -> DataFrame:
+    """Each block's `opens`, `stays` and `byte_counts`, and the positions after some of its lines.
 
     A line with equal flags sets the state whatever it was; one that opens but does not stay flips
     it. So a block's effect is its last setting, if any, and whether the flips after that are odd.
@@ -100,6 +94,7 @@ def _block_flags(lines: DataFrame) -> DataFrame:
         "max(position) FILTER (WHERE opens = stays) AS last_setting",
         "max_by(opens, position) FILTER (WHERE opens = stays) AS sets_inside",
         "collect_list(position) FILTER (WHERE opens AND NOT stays) AS flips",
+        "any_value(byte_counts, true) AS byte_counts",
     ]
     blocks = lines.withColumns(flags).groupBy("file_id", "start")
     return blocks.agg(*line_statistics(), *map(F.expr, summaries)).selectExpr(

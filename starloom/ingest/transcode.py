@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.ingest.audits import audit_encodings
-from starloom.ingest.detection import detect_encodings
+from starloom.ingest.detection import detect_encodings, for_reading
 from starloom.ingest.file_access import convert_files
 from starloom.ingest.lines import LATIN_1, UTF_8, CsvFolder
 from starloom.operators.ordering import deal_by_weight
@@ -40,31 +40,20 @@ def transcode_utf8(
 
 
 def convert_detected_encoding(
-    spark: SparkSession,
-    folder: str,
-    target: str | None = None,
-    database: str | None = None,
-    sample_bytes: int = 100_000,
+    spark: SparkSession, folder: str, target: str | None = None, database: str | None = None
 ) -> DataFrame:
-    """Rewrite every CSV file as UTF-8 from the character set that its bytes suggest.
+    """Rewrite every CSV file as UTF-8 from the character set that all its bytes suggest.
 
-    This is `transcode_utf8` for folders that also hold UTF-16, Cyrillic and other exports. The
-    guess is that of `detect_file_encoding`. A file that begins like ASCII or UTF-8 is checked to
-    its end, and taken as windows-1252 if it is neither. Undecodable bytes become U+FFFD.
+    This is `transcode_utf8` for folders that also hold UTF-16, Cyrillic and other exports. A split
+    scan counts the bytes of the whole file, so text that begins late in it is not garbled.
+    Undecodable bytes become U+FFFD.
     """
     source = CsvFolder(spark, folder)
-    whole = audit_encodings(source).select("file_path", F.col("encoding").alias("fallback"))
-    guess = F.col("encoding")
-    looks_plain = guess.isNull() | guess.isin("ascii", UTF_8)
-    is_refuted = looks_plain & (F.col("fallback") == LATIN_1)
-    # ISO-8859-1 was guessed from the sample alone, and windows-1252 agrees with it on all of that.
-    encoding = F.when(is_refuted | (guess == LATIN_1), "windows-1252").when(looks_plain, UTF_8)
-    files = detect_encodings(source, sample_bytes).join(whole, "file_path").select(
-        "file_path",
-        encoding.otherwise(guess).alias("source_encoding"),
-        F.when(is_refuted, 0.5).otherwise(F.col("confidence")).alias("confidence"),
-    )
-    return _convert(source, files, target, database).drop("byte_count", "problem")
+    with Scratch(spark) as scratch:
+        files = detect_encodings(source, scratch).select(
+            "file_path", for_reading(F.col("encoding")).alias("source_encoding"), "confidence"
+        )
+        return _convert(source, scratch.hold(files), target, database).drop("byte_count", "problem")
 
 
 def _convert(

@@ -10,7 +10,7 @@ from pyspark import cloudpickle
 def ship_with_tasks(module_name: str) -> None:
     """Send the module's functions along with the tasks that use them.
 
-    Executors then need no copy of this library. Such a module must not use the library's other
-    modules inside its task functions.
+    Executors then need no copy of this library. Its task functions may use only those of the
+    library's modules that are sent along too.
     """
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -11,6 +11,7 @@ from starloom.concurrency import run_all
 from starloom.functions.dates import real_date
 from starloom.ingest.exports import Exports
 from starloom.ingest.lines import CsvFolder
+from starloom.ingest.listing import find_files
 from starloom.ingest.load import SALES_EXPORTS, log_outcomes
 from starloom.ingest.names import FILE_PREFIX, table_name
 from starloom.operators.relational import union_shards
@@ -54,6 +55,10 @@ def stream_csv_ingest(
         is_sales = table_name(F.col("file_path"), prefix).isin(*SALES_EXPORTS)
         _append_new_files(exports, paths.where(is_sales), stored)
 
+    def append_unannounced() -> None:
+        with Scratch(spark) as scratch:
+            append(find_files(spark, exports.root.uri, scratch))
+
     run_all(spark, *[partial(create, table) for table in SALES_EXPORTS])
     files = (
         spark.readStream.format("binaryFile")
@@ -63,7 +68,7 @@ def stream_csv_ingest(
         .load(literal_path(exports.root.path))
     )
     paths = files.select(exports.relative_path(F.col("path")).alias("file_path"))
-    run_stream(paths, stored, "sales_exports", append, pace, between=lambda: append(exports.paths()))
+    run_stream(paths, stored, "sales_exports", append, pace, between=append_unannounced)
 
     rows = union_shards({table: stored.read(table) for table in SALES_EXPORTS}, "table_name")
     return rows.groupBy("file_path", "table_name").agg(

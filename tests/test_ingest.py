@@ -289,11 +289,12 @@ def test_tables_that_differ_only_in_case_are_stored_apart(spark, tmp_path, datab
 
 
 def test_files_are_converted_from_the_encoding_detected(spark, tmp_path):
-    russian, late = "имя\r\nПривет, это проверка кодировки\n", "a\n" * 80 + "D’Arc"
-    texts = {"utf-16": russian, "windows-1251": russian, "utf-8-sig": "é", "windows-1252": late}
+    russian, plain = "имя\r\nПривет, это проверка кодировки\n", "a\n" * 80_000
+    texts = {"utf-16": russian, "windows-1251": russian, "utf-8-sig": "é"}
+    texts |= {"windows-1252": plain + "D’Arc", "cp1251": plain + "Иван Петров"}
     contents = {f"_{name}/x.csv": text.encode(name) for name, text in texts.items()}
     folder, target = write_files(tmp_path / "in", {**contents, "none.csv": b""}), tmp_path / "out"
-    report = convert_detected_encoding(spark, folder, str(target), sample_bytes=100)
+    report = convert_detected_encoding(spark, folder, str(target))
     expected = {"none.csv": "", **{f"_{name}/x.csv": text for name, text in texts.items()}}
     assert {path: (target / path).read_bytes().decode() for path in expected} == expected
     assert_same_rows(
