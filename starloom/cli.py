@@ -11,7 +11,6 @@ from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.incremental.compaction import compact
 from starloom.ingest.load import LoadError
 from starloom.jobs import JOBS, SUBJECTS, Job
 from starloom.models.facts import UnreadableDateError
@@ -37,6 +36,15 @@ _OPTIONS = {
 }
 _AS_JSON = {"type": json.loads, "metavar": "JSON"}
 
+_ALIASES = {"compact": "compact_warehouse"}
+
+# What a job's first parameter names.
+_PLACES = {
+    "folder": "folder of CSV files",
+    "source": "folder or database of raw tables",
+    "database": "folder or name of a database",
+}
+
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run a command. The status is 1 if it failed or reports a check that did not pass."""
@@ -49,9 +57,6 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     log.setLevel(logging.INFO)
     master, shown, output = (options.pop(name, None) for name in ("master", "show", "output"))
     spark = spark or build_session(master)
-    if command == "compact":
-        compact_database(spark, **options)
-        return 0
     try:
         result = run_sql(spark, **options) if command == "sql" else run_job(spark, command, options)
     except (BuildError, LoadError, SourceError, UnreadableDateError) as error:
@@ -65,7 +70,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 
 def run_job(spark: SparkSession, name: str, options: dict) -> DataFrame:
-    job = JOBS[name]
+    job = JOBS[_ALIASES.get(name, name)]
     parameters = inspect.signature(job).parameters
     if "run_time" in parameters:
         options.setdefault("run_time", datetime.now(timezone.utc))
@@ -84,13 +89,6 @@ def run_sql(spark: SparkSession, database: str, statement: str) -> DataFrame:
     return spark.sql(statement)
 
 
-def compact_database(spark: SparkSession, database: str, **options) -> None:
-    stored = Database(spark, database)
-    for table in stored.tables():
-        partitions, batches = len(compact(stored, table, **options)), stored.combine_changes(table)
-        log.info("%s: %d partitions and %d batches of changes compacted", table, partitions, batches)
-
-
 def describe_jobs() -> str:
     lines = []
     for subject, jobs in SUBJECTS.items():
@@ -111,14 +109,10 @@ def build_parser() -> argparse.ArgumentParser:
     sql = commands.add_parser("sql", parents=[common], help="query a database with Spark SQL")
     sql.add_argument("database")
     sql.add_argument("statement")
-    tidy = commands.add_parser("compact", parents=[session], help="merge a database's small files")
-    tidy.add_argument("database")
-    tidy.add_argument(
-        "--small-files", type=int, default=argparse.SUPPRESS, help="most to leave in a partition"
-    )
     for name, job in JOBS.items():
         command = commands.add_parser(
             name,
+            aliases=[alias for alias, full in _ALIASES.items() if full == name],
             parents=[common],
             description=inspect.getdoc(job),
             formatter_class=argparse.RawDescriptionHelpFormatter,
@@ -130,8 +124,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 def _add_parameters(command: argparse.ArgumentParser, job: Job) -> None:
     _, place, *optional = inspect.signature(job).parameters.values()
-    about = "folder of CSV files" if place.name == "folder" else "folder or database of raw tables"
-    command.add_argument(place.name, help=about)
+    command.add_argument(place.name, help=_PLACES[place.name])
     for parameter in optional:
         if parameter.name == "pace":
             command.add_argument("--every", help="keep running at this interval, as '5 minutes'")

@@ -13,7 +13,7 @@ from importlib.resources import files
 
 def definition(job: Callable) -> str | None:
     """The job's definition as one statement over the raw tables; None if it has none."""
-    package = job.__module__.rpartition(".")[0]
+    package = job.__module__.rpartition(".")[0] or job.__module__
     statement = files(package) / "sql" / f"{job.__name__}.sql"
     return over_raw_tables(statement.read_text("utf-8")) if statement.is_file() else None
 

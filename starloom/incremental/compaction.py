@@ -1,27 +1,104 @@
-"""Merging the small files that appends leave behind."""
+"""Folding changes into their tables, and merging the small files that appends leave behind."""
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager, nullcontext
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.incremental.merge import partitions_of
+from starloom.concurrency import run_all
+from starloom.incremental.merge import folded_versions, ledger_of, partitions_of
+from starloom.incremental.sales_tables import fact_lines
+from starloom.operators.relational import require_keys
+from starloom.sources.changes import BATCH, DELETED, newest
 from starloom.sources.database import Database
+from starloom.warehouse import FACTS
 
 _SMALL_FILE_BYTES = 16 << 20
 
+_REPORT = "table_name string, folded_batches int, merged_folders int"
+
+
+def compact_warehouse(
+    spark: SparkSession, database: str, table: str | None = None, small_files: int = 20
+) -> DataFrame:
+    """Fold the changes of every table, or of one, into it, and merge its small files.
+
+    Readers see the same rows as before, but have no changes left to apply: reports scan the table
+    in its key order as if it had just been built. Replaced rows and folded changes take no more
+    storage. Each row keeps its version, so merges and streams go on, and an older message that
+    comes later still loses. Only partitions with changes or with more than `small_files` small
+    files are rewritten. Run it while no other job writes the database; it may be stopped anywhere.
+    """
+    stored = Database(spark, database)
+
+    def tidy(name: str) -> tuple[str, int, int]:
+        return name, fold_changes(stored, name), len(compact(stored, name, small_files))
+
+    # The facts go first, since their summary is rewritten with them.
+    names = [table] if table else stored.tables()
+    done = [tidy(FACTS)] if FACTS in names else []
+    done += run_all(spark, *[partial(tidy, name) for name in names if name != FACTS])
+    return spark.createDataFrame(sorted(done), _REPORT)
+
+
+def fold_changes(database: Database, table: str) -> int:
+    """Rewrite what the table's changes touch, and return how many batches they were."""
+    stored, changes = database.resume(table), database.changes(table)
+    if not changes:
+        return 0
+    key, column = list(changes.layout.order_by), database.layout(table).partition
+    latest = newest(changes.rows(), key)
+    _list_versions(database, table, latest, key)
+    partitions = None
+    if column:
+        keyed = require_keys(stored, key).select(column, *key)
+        replaced = keyed.join(changes.rows(), key, "left_semi").select(column)
+        partitions = partitions_of(replaced.union(latest.select(column)), column)
+    with _keeping_summary(database, table, partitions):
+        database.fold_changes(table, partitions)
+    return len(changes)
+
 
 def compact(database: Database, table: str, small_files: int = 20) -> list:
     """Rewrite the partitions that have more than `small_files` small files, and return them.
 
-    The rows stay the same, also if this is stopped. Run it while no other job writes the table.
+    A sorted table without partitions counts as the one partition None. The rows stay the same, also
+    if this is stopped. Run it while no other job writes the table.
     """
-    column = database.layout(table).partition
-    if column is None:
+    stored, layout = database.resume(table), database.layout(table)
+    if not layout.partition and (not layout.order_by or database.changes(table)):
         return []
-    stored = database.resume(table)
+    part = (F.col(layout.partition) if layout.partition else F.lit(None)).alias("part")
     small = stored.where(F.col("_metadata.file_size") < _SMALL_FILE_BYTES)
-    files = small.groupBy(column).agg(F.count_distinct("_metadata.file_path").alias("files"))
-    crowded = sorted(partitions_of(files.where(F.col("files") > small_files), column))
-    if crowded:
-        database.rewrite_partitions(table, crowded, stored.where(F.col(column).isin(crowded)))
-    return crowded
+    files = small.groupBy(part).agg(F.count_distinct("_metadata.file_path").alias("files"))
+    is_crowded = F.col("files") > small_files
+    crowded = [] if len(stored.inputFiles()) <= small_files else partitions_of(files.where(is_crowded), "part")
+    if crowded and layout.partition:
+        with _keeping_summary(database, table, crowded):
+            rows = stored.where(F.col(layout.partition).isin(crowded))
+            database.rewrite_partitions(table, crowded, layout.in_ranges(rows), ranged=True)
+    elif crowded:
+        database.replace(table, stored, layout.order_by, extras=layout.extras)
+    return sorted(crowded)
+
+
+def _list_versions(database: Database, table: str, latest: DataFrame, key: list[str]) -> None:
+    """Enter the changes' versions in the table's ledger, if it needs one to find them by key.
+
+    The ledger is written before the table. Until then it only repeats what the changes say.
+    """
+    shown = [field.name for field in database.layout(table).shown]
+    version = [name for name in latest.columns if name not in (*shown, BATCH, DELETED)]
+    if not version or not (ledger := ledger_of(database, table, key)):
+        return
+    versions = latest.select(*key, *version)
+    if (earlier := folded_versions(database, table, key, version)) is not None:
+        versions = earlier.join(versions, key, "left_anti").unionByName(versions)
+    database.replace(ledger, versions, key)
+
+
+def _keeping_summary(database: Database, table: str, partitions: list) -> AbstractContextManager:
+    return fact_lines(database).rewriting(partitions) if table == FACTS else nullcontext()

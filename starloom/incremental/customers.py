@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.text import UNKNOWN
 from starloom.incremental.history import KEY, TRACKED, CustomerHistory
-from starloom.incremental.merge import changed_before, newer_than_stored
+from starloom.incremental.merge import changed_before, folded_versions, newer_than_stored, with_keys
 from starloom.models.dimensions import customer_dimension
 from starloom.operators.joins import as_of_join
 from starloom.operators.relational import latest_per_key, lowest_per_key, require_keys
@@ -52,17 +52,20 @@ def upsert_customers(warehouse: Warehouse, updates: DataFrame) -> None:
         warehouse.store(DIMENSION)
     with Scratch(warehouse.spark) as scratch:
         winners = scratch.hold(latest_per_key(require_keys(updates, [KEY]), [KEY], VERSION))
-        earlier = changed_before(stored, DIMENSION, winners.select(KEY))
-        if earlier is not None:
+        keys = winners.select(KEY)
+        if (earlier := changed_before(stored, DIMENSION, keys)) is not None:
             winners = newer_than_stored(winners, earlier, [KEY], VERSION)
-        changes = customer_dimension(winners, warehouse.run_time, keep=VERSION)
-        if earlier is None:
+        if (folded := folded_versions(stored, DIMENSION, [KEY], VERSION)) is not None:
+            winners = newer_than_stored(winners, with_keys(folded, keys), [KEY], VERSION)
+        dated = warehouse.date_forms.apply(winners)
+        changes = customer_dimension(dated, warehouse.run_time, keep=VERSION)
+        if is_first := earlier is None and folded is None:
             built = require_keys(stored.read(DIMENSION), [KEY])
             repeated = built.groupBy(KEY).count().where("count > 1").join(winners, KEY, "left_anti")
             survivors = lowest_per_key(built.join(repeated, KEY, "left_semi"), [KEY], _SHOWN)
             changes = changes.unionByName(survivors, allowMissingColumns=True)
         changes = scratch.hold(changes)
-        if earlier is None or not changes.isEmpty():
+        if is_first or not changes.isEmpty():
             stored.upsert(DIMENSION, changes, [KEY])
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from starloom.concurrency import run_all
 from starloom.functions.dates import day_literal
 from starloom.incremental.customers import upsert_customers
-from starloom.incremental.facts import merge_feed
+from starloom.incremental.sales_tables import SalesTables
 from starloom.operators.relational import union_all
 from starloom.operators.star import LINE_COUNT
 from starloom.plans.build import build_tables
@@ -61,7 +61,7 @@ def apply_delivery(warehouse: Warehouse, order_lines: DataFrame, updates: DataFr
     """
     run_all(
         warehouse.spark,
-        partial(merge_feed, warehouse, order_lines),
+        partial(SalesTables(warehouse).merge, order_lines),
         partial(upsert_customers, warehouse, updates),
     )
 

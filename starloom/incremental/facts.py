@@ -4,21 +4,43 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
-from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.concurrency import run_all
-from starloom.functions.dates import month_key, time_literal
-from starloom.incremental.message_log import quarantine
-from starloom.incremental.order_lines import MERGE_KEYS, MONTH, OrderLines, Summary
-from starloom.incremental.replay import released_from
-from starloom.models.jobs import REJECTS, rejects_of, store_rejects
+from starloom.incremental.sales_tables import MONTHLY_PRODUCTS, SalesTables, order_month
 from starloom.sources.schemas import LINE_KEY, SALES_TABLES
 from starloom.warehouse import FACTS, SOURCE, YEAR_END, Warehouse
 
-MONTHLY_PRODUCTS = "gold_monthly_products"
+
+def maintain_sales_tables(
+    spark: SparkSession,
+    source: str,
+    database: str | None = None,
+    run_time: datetime = YEAR_END,
+    initial: Sequence[str] = SALES_TABLES,
+    deliveries: Sequence[str] = (),
+    merge_feed: bool = True,
+    date_forms: Sequence[str] = (),
+) -> DataFrame:
+    """Bring the facts, their quarantine and the monthly summary up to date, and compare them.
+
+    A new warehouse is built from the yearly tables in `initial`. Then quarantined lines and messages
+    that newly declared `date_forms` read are released, the yearly tables in `deliveries` are added,
+    and the feed is merged. The steps can be spread over runs in any order, repeated, or stopped and
+    started again, and give the same tables. None of them rebuilds what it does not change.
+
+    The result has lines and sales per month as each `store` holds them, 'facts' and 'summary',
+    which agree; and one row for the number of lines and messages in 'quarantine'.
+    """
+    warehouse = Warehouse(spark, source, database, run_time, date_forms)
+    tables = SalesTables(warehouse, with_summary=True)
+    tables.start(initial)
+    tables.release()
+    tables.deliver(dict.fromkeys(deliveries))
+    if merge_feed:
+        tables.merge(warehouse.raw.read("sales_feed"))
+    return tables.balance()
 
 
 def fact_sales_incremental(
@@ -33,23 +55,14 @@ def fact_sales_incremental(
 
     If the table is not there, it starts from `initial`. It is partitioned by source, not by date.
     So late rows join stored months without touching them, and a table that is delivered again
-    replaces only its own facts and rejects. Corrections from the feed stay in force.
+    replaces only its own facts and rejects. Corrections from the feed stay in force, and a stored
+    summary follows.
     """
     warehouse = Warehouse(spark, source, database, run_time)
-    stored = warehouse.database
-    if not stored.has(FACTS):
-        start = (warehouse.store_facts_of, partial(store_rejects, warehouse))
-        run_all(spark, *[partial(store, initial) for store in start])
-    for table in deliveries:
-        facts = warehouse.facts_of([table])
-        for released in released_from(stored, table):
-            stored.replace_partition(FACTS, released, facts.limit(0))
-        writes = [partial(stored.replace_partition, FACTS, table, facts, ranged=True)]
-        if stored.has(REJECTS):
-            rejects = rejects_of(warehouse, [table])
-            writes.append(partial(stored.replace_partition, REJECTS, table, rejects))
-        run_all(spark, *writes)
-    return stored.read(FACTS).groupBy(SOURCE, _month()).agg(
+    tables = SalesTables(warehouse)
+    tables.start(initial)
+    tables.deliver(dict.fromkeys(deliveries))
+    return warehouse.database.read(FACTS).groupBy(SOURCE, order_month()).agg(
         F.count("*").alias("line_count"),
         F.sum("sales_amount").alias("total_sales"),
         F.sum("profit_amount").alias("total_profit"),
@@ -64,7 +77,9 @@ def fact_sales_merge(
     Messages that cannot be merged go to `feed_rejects`.
     """
     warehouse = Warehouse(spark, source, database, run_time)
-    return merge_feed(warehouse, warehouse.raw.read("sales_feed")).read().select(
+    tables = SalesTables(warehouse)
+    tables.merge(warehouse.raw.read("sales_feed"))
+    return tables.lines.read().select(
         *(*LINE_KEY, "date_key", "product_key", "customer_key", "territory_key"),
         *("order_quantity", "sales_amount", "feed_id"),
     )
@@ -78,35 +93,5 @@ def gold_incremental_refresh(
     Only the months and products that a merged message enters or leaves get a new row.
     """
     warehouse = Warehouse(spark, source, database, run_time)
-    merge_feed(warehouse, warehouse.raw.read("sales_feed"), with_summary=True)
+    SalesTables(warehouse, with_summary=True).merge(warehouse.raw.read("sales_feed"))
     return warehouse.database.read(MONTHLY_PRODUCTS)
-
-
-def merge_feed(warehouse: Warehouse, feed: DataFrame, with_summary: bool = False) -> OrderLines:
-    """Merge messages into the fact table. Once the summary exists, every merge refreshes it."""
-    database = warehouse.database
-    inputs = ("date_key", "product_key", "order_quantity", "sales_amount")
-    summary = Summary(MONTHLY_PRODUCTS, (MONTH, "product_key"), inputs, monthly_products)
-    stamps = {"load_date": time_literal(warehouse.run_time), SOURCE: F.lit("sales_feed")}
-    is_summarised = with_summary or database.has(MONTHLY_PRODUCTS)
-    lines = OrderLines(database, FACTS, summary if is_summarised else None, stamps)
-
-    def merge() -> None:
-        if not database.has(FACTS):
-            warehouse.store(FACTS)
-        lines.merge(feed)
-
-    run_all(warehouse.spark, merge, partial(quarantine, database, "feed_rejects", feed, MERGE_KEYS))
-    return lines
-
-
-def monthly_products(lines: DataFrame) -> DataFrame:
-    return lines.groupBy(_month(), "product_key").agg(
-        F.count("*").alias("line_count"),
-        F.sum("order_quantity").alias("units_sold"),
-        F.sum("sales_amount").alias("total_sales"),
-    )
-
-
-def _month() -> Column:
-    return month_key(F.col("date_key")).alias(MONTH)

@@ -35,6 +35,25 @@ def changed_before(database: Database, table: str, keys: DataFrame) -> DataFrame
     return newest(with_keys(changes.rows(), keys), keys.columns) if changes else None
 
 
+def folded_versions(
+    database: Database, table: str, key: Sequence[str], version: Sequence[str]
+) -> DataFrame | None:
+    """The `key` and `version` of the changes that were folded into the table, sorted by key.
+
+    None if there are none since it was built. A table in another order has them in a ledger.
+    """
+    if not database.has(table) or version[0] not in database.layout(table).extras:
+        return None
+    rows = database.unchanged(ledger_of(database, table, key) or table)
+    return rows.where(F.isnotnull(version[0])).select(*key, *version)
+
+
+def ledger_of(database: Database, table: str, key: Sequence[str]) -> str | None:
+    """The table that lists another's versions by `key`; None if it is in that order itself."""
+    is_in_key_order = database.layout(table).order_by[: len(key)] in ((), tuple(key))
+    return None if is_in_key_order else f"{table}_versions"
+
+
 def newer_than_stored(
     rows: DataFrame, stored: DataFrame, key: Sequence[str], version: Sequence[str]
 ) -> DataFrame:

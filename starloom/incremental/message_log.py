@@ -50,7 +50,11 @@ def same_days_as(messages: DataFrame) -> Column | None:
 
 
 def quarantine(
-    database: Database, table: str, messages: DataFrame, required: Sequence[str]
+    database: Database,
+    table: str,
+    messages: DataFrame,
+    required: Sequence[str],
+    date_forms: Sequence[str],
 ) -> None:
     """Add the messages without a real date or a `required` key to `table`, with their reasons."""
-    append_unseen(database, table, rejected_lines(messages, required))
+    append_unseen(database, table, rejected_lines(messages, required, date_forms))

@@ -1,12 +1,14 @@
 """A stored table of order lines that feed messages correct, and summaries that follow it.
 
 A merge costs what its batch costs. Corrections are stored as changes beside the table, so the
-table itself is neither scanned nor rewritten, and a summary takes signed differences.
+table itself is neither scanned nor rewritten, and a summary takes signed differences. It does so
+too when whole partitions of the table are replaced.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -14,8 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.concurrency import run_all
-from starloom.incremental.merge import changed_before, newer_than_stored, with_keys
+from starloom.incremental.merge import changed_before, folded_versions, newer_than_stored, with_keys
 from starloom.models.facts import REQUIRED_KEYS, accepted_lines, price_lines
+from starloom.operators.joins import lookup_join
+from starloom.operators.ordering import partition_by_range
 from starloom.operators.relational import latest_per_key, require_keys, union_all
 from starloom.sources.changes import DELETED
 from starloom.sources.database import Database
@@ -53,6 +57,16 @@ class Summary:
         """The table of every line's `inputs` in key order, to find what is replaced."""
         return f"{self.table}_index"
 
+    def negated(self, totals: DataFrame) -> DataFrame:
+        return totals.withColumns({name: (0 - F.col(name)).cast(kind) for name, kind in self._sums(totals)})
+
+    def add_up(self, *parts: DataFrame) -> DataFrame:
+        sums = [F.sum(name).cast(kind).alias(name) for name, kind in self._sums(parts[0])]
+        return union_all(parts).groupBy(*self.groups).agg(*sums)
+
+    def _sums(self, totals: DataFrame) -> list[tuple[str, str]]:
+        return [(name, kind) for name, kind in totals.dtypes if name not in self.groups]
+
 
 @dataclass(frozen=True)
 class OrderLines:
@@ -73,18 +87,51 @@ class OrderLines:
         database, summary = self.database, self.summary
         if summary is None:
             return
-        editions = [database.edition(table) for table in (self.table, summary.lookup) if table]
-        if database.has(summary.table) and database.note(summary.table, _MADE_FROM) == editions:
+        if database.has(summary.table) and database.note(summary.table, _MADE_FROM) == self._editions():
             return
-        keyed = require_keys(database.unchanged(self.table), LINE_KEY)
-        index = keyed.select(*LINE_KEY, *summary.inputs)
-        totals = summary.summarise(database.read(self.table))
+        totals, partition = summary.summarise(database.read(self.table)), self._partition()
         run_all(
             database.spark,
-            partial(database.replace, summary.index, index, LINE_KEY),
+            partial(database.replace, summary.index, self._index(), LINE_KEY, partition, ranged=True),
             partial(database.replace, summary.table, totals, summary.groups),
         )
-        database.set_note(summary.table, _MADE_FROM, editions)
+        database.set_note(summary.table, _MADE_FROM, self._editions())
+
+    @contextmanager
+    def rewriting(self, partitions: Collection[str]) -> Iterator[None]:
+        """Keep the summary in step while the caller rewrites these partitions of the table.
+
+        It loses what they held and gains what they hold afterwards; no other partition is read. A
+        stop in between leaves it marked as out of date, and the next job sums it up afresh.
+        """
+        database, summary = self.database, self.summary
+        database.resume(self.table)
+        if summary is None:
+            yield
+            return
+        self.prepare_summary()
+        touched = F.col(self._partition()).isin(*partitions)
+        settled = database.read(summary.table, before=database.changes(self.table).next_number)
+        with Scratch(database.spark) as scratch:
+            removed = scratch.hold(summary.summarise(database.read(self.table).where(touched)))
+            yield
+            added = summary.summarise(database.read(self.table).where(touched))
+            totals = summary.add_up(settled, added, summary.negated(removed)).where("line_count > 0")
+            index = self._index(touched)
+            run_all(
+                database.spark,
+                partial(database.rewrite_partitions, summary.index, partitions, index, ranged=True),
+                partial(database.replace, summary.table, scratch.hold(totals), summary.groups),
+            )
+        database.set_note(summary.table, _MADE_FROM, self._editions())
+
+    def uncorrected(self, lines: DataFrame) -> DataFrame:
+        """The lines that may be stored. Changes hide those they correct, but not once folded in."""
+        folded = folded_versions(self.database, self.table, LINE_KEY, VERSION)
+        if folded is None:
+            return lines
+        key = F.struct(*LINE_KEY).alias("_line")
+        return lookup_join(lines.select("*", key), folded.select(key), "_line", "left_anti").drop("_line")
 
     def pending(self, messages: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame | None]:
         """Each line's winning message as a fact, unless that version or a later one is stored.
@@ -93,11 +140,15 @@ class OrderLines:
         """
         winners = latest_per_key(accepted_lines(messages, MERGE_KEYS), LINE_KEY, VERSION)
         changes = scratch.hold(price_lines(winners, keep=VERSION))
-        earlier = changed_before(self.database, self.table, changes.select(*LINE_KEY))
-        if earlier is None:
-            return changes, None
-        earlier = scratch.hold(earlier)
-        return scratch.hold(newer_than_stored(changes, earlier, LINE_KEY, VERSION)), earlier
+        keys, stored = changes.select(*LINE_KEY), []
+        if (folded := folded_versions(self.database, self.table, LINE_KEY, VERSION)) is not None:
+            stored.append(with_keys(folded, keys))
+        if (earlier := changed_before(self.database, self.table, keys)) is not None:
+            earlier = scratch.hold(earlier)
+            stored.append(earlier.select(*LINE_KEY, *VERSION))
+        if stored:
+            changes = scratch.hold(newer_than_stored(changes, union_all(stored), LINE_KEY, VERSION))
+        return changes, earlier
 
     def merge(self, messages: DataFrame) -> None:
         """Let each line's winning message replace all stored rows of that line, or add it.
@@ -120,20 +171,31 @@ class OrderLines:
     ) -> None:
         database, summary, key = self.database, self.summary, list(LINE_KEY)
         groups, number = list(summary.groups), database.changes(self.table).next_number
-        replaced = with_keys(database.read(summary.index), changes.select(key))
+        index = database.read(summary.index).select(*key, *summary.inputs)
+        replaced = with_keys(index, changes.select(key))
         if earlier is not None:
             corrected = earlier.join(changes, key, "left_semi").select(replaced.columns)
             replaced = replaced.join(earlier, key, "left_anti").union(corrected)
         added, removed = summary.summarise(changes), summary.summarise(replaced)
-        kinds = {name: kind for name, kind in added.dtypes if name not in groups}
-        negated = {name: (0 - F.col(name)).cast(kind) for name, kind in kinds.items()}
-        differences = scratch.hold(added.unionByName(removed.withColumns(negated)))
+        differences = scratch.hold(added.unionByName(summary.negated(removed)))
         before = with_keys(database.read(summary.table, before=number), differences.select(groups))
-        sums = [F.sum(name).cast(kind).alias(name) for name, kind in kinds.items()]
-        totals = union_all([before, differences]).groupBy(groups).agg(*sums)
-        emptied = totals.withColumn(DELETED, F.col("line_count") == 0)
+        emptied = summary.add_up(before, differences).withColumn(DELETED, F.col("line_count") == 0)
         database.upsert(summary.table, scratch.hold(emptied), groups, number)
 
+    def _editions(self) -> dict[str, str | None]:
+        tables = filter(None, (self.table, self.summary.lookup))
+        return {table: self.database.edition(table) for table in tables}
+
+    def _partition(self) -> str | None:
+        return self.database.layout(self.table).partition
+
+    def _index(self, wanted: Column | None = None) -> DataFrame:
+        """The rows of the summary's index, which is partitioned as the table is, in ranges."""
+        keyed = require_keys(self.database.unchanged(self.table), LINE_KEY)
+        order = [*filter(None, [self._partition()]), *LINE_KEY]
+        rows = keyed if wanted is None else keyed.where(wanted)
+        return partition_by_range(rows.select(*order, *self.summary.inputs), order)
+
 
 def without_version(facts: DataFrame) -> DataFrame:
     """Facts that came from no message, and that any message replaces."""

@@ -19,7 +19,8 @@ def feed_merge_preview(spark: SparkSession, source: str, database: str | None =
     It shows which months, perhaps closed ones, the feed restates. It changes nothing.
     """
     warehouse = Warehouse(spark, source, database)
-    stored, feed = warehouse.model(FACTS), warehouse.raw.read("sales_feed")
+    stored = warehouse.model(FACTS)
+    feed = warehouse.date_forms.apply(warehouse.raw.read("sales_feed"))
     changes, _ = OrderLines(warehouse.database, FACTS).pending(feed, warehouse.scratch)
     sides = {"added": changes, "removed": stored.join(changes, list(LINE_KEY), "left_semi")}
     lines = union_shards(

@@ -2,26 +2,19 @@
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.dates import iso_day
-from starloom.incremental.merge import partitions_of
-from starloom.models.facts import sales_fact
-from starloom.models.jobs import REJECTS, store_facts, store_rejects
-from starloom.sources.database import Database
+from starloom.incremental.sales_tables import SalesTables
+from starloom.models.facts import price_lines
 from starloom.sources.schemas import LINE_KEY
-from starloom.warehouse import FACTS, SOURCE, YEAR_END, Warehouse
+from starloom.warehouse import SOURCE, YEAR_END, Warehouse
 
 COMMON_DATE_FORMS = ("yyyy-MM-dd HH:mm:ss", "yyyy-MM-ddTHH:mm:ss", "M/d/yyyy", "d.M.yyyy")
 
-_RELEASED = "_released_"
-_UNFINISHED = "_releasing.json"
-
 
 def replay_rejected_sales(
     spark: SparkSession,
@@ -32,50 +25,19 @@ def replay_rejected_sales(
 ) -> DataFrame:
     """Move quarantined lines into `fact_sales` if their only fault is a date that a form reads.
 
-    Returns the lines that this run released, with `order_date` as it was written. In the fact table
-    it is yyyy-MM-dd. They get partitions of their own, named after their source and the forms, and
-    then leave the quarantine. A stopped release is finished first, so nothing is lost or doubled.
-    A later full build keeps these lines only if it is given the same `date_forms`.
+    Returns the lines of the yearly tables that this run released, with `order_date` as it was
+    written. In the fact table it is yyyy-MM-dd. Quarantined feed messages are merged as well, a
+    line that has been corrected stays replaced, and a stored summary follows. The forms stay
+    declared, so later builds, deliveries and merges read such dates at once.
     """
     warehouse = Warehouse(spark, source, database, run_time)
-    stored = warehouse.database
-    if not stored.has(FACTS):
-        store_facts(warehouse)
-    elif not stored.has(REJECTS):
-        store_rejects(warehouse)
-    unfinished = stored.note(REJECTS, _UNFINISHED)
-    if unfinished and unfinished != list(date_forms):
-        _release(warehouse, unfinished)
-    return _release(warehouse, list(date_forms)).select(
+    tables = SalesTables(warehouse)
+    tables.start()
+    warehouse.declare(date_forms)
+    released = tables.release().withColumn("written_date", F.col("order_date"))
+    return price_lines(warehouse.date_forms.apply(released), [SOURCE, "written_date"]).select(
         SOURCE,
         F.col("written_date").alias("order_date"),
         *("date_key", *LINE_KEY, "product_key", "customer_key", "territory_key"),
         *("order_quantity", "sales_amount"),
     )
-
-
-def released_from(database: Database, table: str) -> list[str]:
-    """The partitions of the fact table that hold released lines of a yearly table."""
-    return [name for name in database.partitions(FACTS) if name.startswith(table + _RELEASED)]
-
-
-def _release(warehouse: Warehouse, forms: list[str]) -> DataFrame:
-    stored = warehouse.database
-    rejects = stored.resume(REJECTS)
-    day = iso_day(F.col("order_date"), forms)
-    is_readable = (F.col("reasons") == F.lit(["bad_order_date"])) & day.isNotNull()
-    lines = rejects.where(is_readable).withColumns(
-        {"written_date": F.col("order_date"), "order_date": day}
-    )
-    released = warehouse.scratch.hold(
-        sales_fact(warehouse.scratch.hold(lines), warehouse.run_time, [SOURCE, "written_date"])
-    )
-    if sources := partitions_of(released, SOURCE):
-        stored.set_note(REJECTS, _UNFINISHED, forms)
-        for table in sources:
-            partition = f"{table}{_RELEASED}{zlib.crc32(repr(forms).encode()):08x}"
-            stored.replace_partition(FACTS, partition, released.where(F.col(SOURCE) == table))
-        staying = rejects.where(F.col(SOURCE).isin(sources) & ~is_readable)
-        stored.rewrite_partitions(REJECTS, sources, staying)
-    stored.set_note(REJECTS, _UNFINISHED, None)
-    return released

@@ -37,16 +37,6 @@ class Load(NamedTuple):
     tables: set[str]
     failures: dict[str, str]
 
-    def require_written(self, tables: Collection[str] | None = None) -> None:
-        """Raise `LoadError` if writing failed for any table, or for any of the given ones."""
-        problems = [
-            f"{table} was not written: {reason}"
-            for table, reason in self.failures.items()
-            if tables is None or identifier(table) in tables
-        ]
-        if problems:
-            raise LoadError("; ".join(problems))
-
 
 def ingest_directory(
     spark: SparkSession,
@@ -69,7 +59,7 @@ def ingest_directory(
     files, target = CsvFolder(spark, folder, prefix), Database.open(spark, database)
     load = load_folder(files, target, detect_encodings)
     if require_written:
-        load.require_written()
+        raise_failures(load.failures)
     return load.report.select("file_path", "table_name", "status", "encoding", "row_count")
 
 
@@ -160,6 +150,17 @@ def store_each(
     return failures
 
 
+def raise_failures(failures: Mapping[str, str], tables: Collection[str] | None = None) -> None:
+    """Raise `LoadError` if writing failed for any table, or for any of the given ones."""
+    problems = [
+        f"{table} was not written: {reason}"
+        for table, reason in failures.items()
+        if tables is None or identifier(table) in tables
+    ]
+    if problems:
+        raise LoadError("; ".join(problems))
+
+
 def stored_names(tables: Collection[str]) -> dict[str, str]:
     """The name that each table is stored under, where case makes no difference.
 

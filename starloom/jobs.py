@@ -14,14 +14,14 @@ from starloom.gold import customers as gold_customers
 from starloom.gold import estimates, orders, periods, products
 from starloom.incremental import customers as changing_customers
 from starloom.incremental import facts as changing_facts
-from starloom.incremental import deliveries, preview, replay
+from starloom.incremental import compaction, deliveries, preview, replay
 from starloom.ingest import audits, detection, load, parquet, transcode
 from starloom.ingest import traces as load_traces
 from starloom.learning import forecast, recommendations, repeat_purchase, segments
 from starloom.models import jobs as models
 from starloom.models import traces as model_traces
 from starloom.olap import adhoc, navigation, reports
-from starloom.plans import build, refresh, reporting
+from starloom.plans import build, refresh, reporting, sync
 from starloom.quality import coverage, freshness, identity, inventory, keys, values
 from starloom.streaming import customers as customer_stream
 from starloom.streaming import exports as export_stream
@@ -39,6 +39,7 @@ SUBJECTS: Mapping[str, tuple[Job, ...]] = {
         load.ingest_directory,
         load.load_bronze_sales,
         load.load_bronze_customers,
+        load.ingest_detected_encodings,
         parquet.copy_sources,
         parquet.read_source,
         audits.infer_column_types,
@@ -46,6 +47,7 @@ SUBJECTS: Mapping[str, tuple[Job, ...]] = {
         audits.csv_schema_drift,
         audits.encoding_audit,
         detection.detect_file_encoding,
+        detection.high_byte_profile,
         transcode.transcode_utf8,
         transcode.convert_detected_encoding,
     ),
@@ -99,7 +101,10 @@ SUBJECTS: Mapping[str, tuple[Job, ...]] = {
         identity.customer_golden_records,
     ),
     "Incremental loads": (
+        sync.sync_export_folder,
         deliveries.refresh_warehouse,
+        changing_facts.maintain_sales_tables,
+        compaction.compact_warehouse,
         replay.replay_rejected_sales,
         changing_facts.fact_sales_incremental,
         preview.feed_merge_preview,

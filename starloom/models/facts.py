@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions import money
-from starloom.functions.dates import date_key_of_text, real_date
+from starloom.functions.dates import date_key_of_text, iso_day, real_date
 from starloom.functions.keys import all_present, surrogate_key
 from starloom.functions.text import labels_that_apply
 from starloom.models.dimensions import with_load_date
@@ -69,14 +69,21 @@ def accepted_lines(lines: DataFrame, required: Sequence[str] = REQUIRED_KEYS) ->
     return require_keys(lines, ["order_date", *required]).where(has_real_date())
 
 
-def rejected_lines(lines: DataFrame, required: Sequence[str] = REQUIRED_KEYS) -> DataFrame:
-    """All other order lines, unchanged, with the `reasons` why each is left out."""
+def rejected_lines(
+    lines: DataFrame, required: Sequence[str] = REQUIRED_KEYS, date_forms: Sequence[str] = ()
+) -> DataFrame:
+    """All other order lines, unchanged, with the `reasons` why each is left out.
+
+    An order date that one of the `date_forms` reads counts as real.
+    """
+    is_dated = iso_day(F.col("order_date"), date_forms).isNotNull() if date_forms else has_real_date()
     reasons = {
         "null_order_date": F.isnull("order_date"),
-        "bad_order_date": F.isnotnull("order_date") & ~has_real_date(),
+        "bad_order_date": F.isnotnull("order_date") & ~is_dated,
         **{f"null_{key}": F.isnull(key) for key in required},
     }
-    return lines.where(~is_fact(required)).select(labels_that_apply(reasons).alias("reasons"), "*")
+    rejected = lines.where(~(all_present(required) & is_dated))
+    return rejected.select(labels_that_apply(reasons).alias("reasons"), "*")
 
 
 def require_readable_dates(lines: DataFrame) -> None:

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.concurrency import run_all
+from starloom.models.date_forms import DateForms
 from starloom.models.dimensions import days_spanned, describe_days, household_attributes
 from starloom.models.facts import rejected_lines, require_readable_dates
-from starloom.sources.raw import RawTables
-from starloom.sources.schemas import SALES, SALES_TABLES
+from starloom.sources.schemas import SALES, SALES_TABLES, SOURCE_FILE, yearly_table
 from starloom.sources.views import filtered_sql
 from starloom.warehouse import FACTS, MODELS, SOURCE, YEAR_END, Warehouse
 
@@ -33,10 +33,10 @@ def dim_customer(
 ) -> DataFrame:
     """Store the customer dimension: full names, defaults, birthdays, ages and decoded codes.
 
-    `date_forms` are further ways in which a birthday may be written, such as 'd.M.yyyy'.
+    `date_forms` are further ways in which a birthday may be written, such as 'd.M.yyyy'. They stay
+    declared for all later jobs on the database.
     """
-    raw = RawTables(spark, source, date_forms=date_forms)
-    return Warehouse(spark, raw, database, run_time).store("dim_customer")
+    return Warehouse(spark, source, database, run_time, date_forms).store("dim_customer")
 
 
 def dim_product(
@@ -79,35 +79,54 @@ def fact_sales(
     """Store the sales fact, and set the order lines that are no facts aside in `fact_rejects`.
 
     With `strict`, an unreadable order date fails the job before anything is replaced.
-    `date_forms` are further ways in which it may be written, such as 'yyyy-MM-dd HH:mm:ss'.
+    `date_forms` are further ways in which it may be written, such as 'yyyy-MM-dd HH:mm:ss'. They
+    stay declared for all later jobs on the database.
     """
-    raw = RawTables(spark, source, date_forms=date_forms)
-    return store_facts(Warehouse(spark, raw, database, run_time), strict)
+    return store_facts(Warehouse(spark, source, database, run_time, date_forms), strict)
 
 
 def fact_rejects(spark: SparkSession, source: str, database: str | None = None) -> DataFrame:
-    """Quarantine the order lines that the fact table leaves out, each with its reasons."""
-    return store_rejects(Warehouse(spark, source, database))
+    """Quarantine the order lines that the fact table leaves out, each with its reasons.
+
+    If facts are stored, their yearly tables and date forms are used, so no line is in both.
+    """
+    return rebuild_rejects(Warehouse(spark, source, database))
 
 
 def store_facts(warehouse: Warehouse, strict: bool = False) -> DataFrame:
     """Replace the fact table and its quarantine, which together hold every order line once."""
     warehouse.validate(FACTS)
     if strict:
-        require_readable_dates(warehouse.raw.sales())
+        require_readable_dates(warehouse.date_forms.apply(warehouse.raw.sales()))
     stored, _ = run_all(
         warehouse.spark, partial(warehouse.store, FACTS), partial(store_rejects, warehouse)
     )
     return stored
 
 
-def store_rejects(warehouse: Warehouse, tables: Sequence[str] = SALES_TABLES) -> DataFrame:
-    rejects = rejects_of(warehouse, tables)
-    return warehouse.database.replace(REJECTS, rejects, partition=SOURCE).select(*rejects.columns)
+def store_rejects(
+    warehouse: Warehouse, tables: Sequence[str] = SALES_TABLES, forms: DateForms | None = None
+) -> DataFrame:
+    forms = warehouse.date_forms if forms is None else forms
+    rejects = rejected_lines(warehouse.raw.sales_by_origin(tables), date_forms=forms)
+    stored = warehouse.database.replace(
+        REJECTS, rejects, partition=SOURCE, extras=[SOURCE_FILE], notes=forms.note
+    )
+    return stored.select(SOURCE, "reasons", *SALES)
 
 
-def rejects_of(warehouse: Warehouse, tables: Sequence[str]) -> DataFrame:
-    return rejected_lines(warehouse.raw.sales(tables)).select(SOURCE, "reasons", *SALES)
+def rebuild_rejects(warehouse: Warehouse, presumed: Sequence[str] = SALES_TABLES) -> DataFrame:
+    """Replace the quarantine by the lines that the stored facts have left out.
+
+    A yearly table may have given rejects only. Without a quarantine that shows them, the `presumed`
+    tables are taken to have been delivered.
+    """
+    stored = warehouse.database
+    if not stored.has(FACTS):
+        return store_rejects(warehouse, presumed)
+    rejected = stored.partitions(REJECTS) if stored.has(REJECTS) else presumed
+    taken = sorted(set(map(yearly_table, [*stored.partitions(FACTS), *rejected])) - {""})
+    return store_rejects(warehouse, taken or presumed, warehouse.date_forms.used_for(stored, FACTS))
 
 
 def customer_income_bands(spark: SparkSession, source: str) -> DataFrame:

@@ -19,7 +19,7 @@ from starloom.models.jobs import store_facts
 from starloom.olap import reports
 from starloom.operators.relational import union_shards
 from starloom.sources.database import Database
-from starloom.sources.raw import RawTables, empty_table
+from starloom.sources.raw import empty_table
 from starloom.warehouse import FACTS, MODELS, YEAR_END, Warehouse
 
 log = logging.getLogger(__name__)
@@ -79,10 +79,10 @@ def build_silver(
     `select` names the models or marts to build. `upstream` adds the models that the selected marts
     read, and `downstream` the marts that read the selected models. Each table is replaced whole,
     so the result does not depend on what was stored, or half stored, before. `date_forms` are
-    further ways in which order and birth dates may be written, such as 'M/d/yyyy'.
+    further ways in which order and birth dates may be written, such as 'M/d/yyyy'. They stay
+    declared for all later jobs on the database.
     """
-    raw = RawTables(spark, source, date_forms=date_forms)
-    warehouse = Warehouse(spark, raw, database, run_time)
+    warehouse = Warehouse(spark, source, database, run_time, date_forms)
     build_tables(warehouse, choose(select, upstream, downstream))
     summaries = {
         name: warehouse.database.read(name).agg(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.money import or_zero
 from starloom.ingest.lines import CsvFolder
-from starloom.ingest.load import load_folder
+from starloom.ingest.load import load_folder, raise_failures
 from starloom.ingest.names import FILE_PREFIX
 from starloom.operators.relational import union_all
 from starloom.plans.build import build_tables
@@ -35,6 +35,7 @@ def build_warehouse(
     run_time: datetime = YEAR_END,
     prefix: str = FILE_PREFIX,
     date_forms: Sequence[str] = (),
+    detect_encodings: bool = False,
 ) -> DataFrame:
     """Load the CSV files below `folder`, build the star schema from them, and check its keys.
 
@@ -44,11 +45,11 @@ def build_warehouse(
     it is enough to run again. The reports of all three steps are kept in the databases' `_reports`.
     """
     bronze = Database.open(spark, raw_database)
-    load = load_folder(CsvFolder(spark, folder, prefix), bronze)
-    load.require_written(RAW_TABLES)
+    load = load_folder(CsvFolder(spark, folder, prefix), bronze, detect_encodings)
+    raise_failures(load.failures, RAW_TABLES)
 
-    raw = RawTables(spark, bronze.address, load.tables, date_forms)
-    warehouse = Warehouse(spark, raw, database, run_time)
+    raw = RawTables(spark, bronze.address, load.tables)
+    warehouse = Warehouse(spark, raw, database, run_time, date_forms)
     build_tables(warehouse, list(MODELS))
 
     silver = warehouse.database

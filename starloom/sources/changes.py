@@ -20,8 +20,7 @@ BATCH = "_batch"
 # A row with this flag removes its key from the table.
 DELETED = "_deleted"
 
-# The name's ending of a batch that stands for all batches up to its number.
-_COMBINED = "-all"
+FOLDER = "_changes"
 
 
 class Changes:
@@ -29,10 +28,10 @@ class Changes:
 
     def __init__(self, spark: SparkSession, location: str, before: int | None = None):
         self._spark, self._before = spark, before
-        self._folder = Folder(spark, f"{location}/_changes")
+        self._folder = Folder(spark, f"{location}/{FOLDER}")
 
-    def __bool__(self) -> bool:
-        return bool(self._names)
+    def __len__(self) -> int:
+        return len(self._names)
 
     @property
     def next_number(self) -> int:
@@ -56,21 +55,10 @@ class Changes:
         """Store the next batch, or batch `before` in place of what a stopped run left there."""
         number = self._before or self.next_number
         flag = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
-        self._write(f"{number:09d}", rows.withColumns({DELETED: flag, BATCH: F.lit(number)}), key)
-
-    def combine(self) -> int:
-        """Merge all batches but the last into one, and return how many they were.
-
-        The last is left alone, as a stopped job may be about to write it again.
-        """
-        earlier = Changes(self._spark, self._folder.path.rpartition("/")[0], self.next_number - 1)
-        if len(earlier._names) < 2:
-            return 0
-        rows, key = earlier.rows(), self.layout.order_by
-        self._write(earlier._names[-1] + _COMBINED, newest(rows, key), key)
-        for name in earlier._names:
-            self._write(name, rows.limit(0), key)
-        return len(earlier._names)
+        name, rows = f"{number:09d}", rows.withColumns({DELETED: flag, BATCH: F.lit(number)})
+        layout = Layout.of(rows, None, key)
+        layout.writer(rows).mode("overwrite").parquet(self._folder / name)
+        layout.save(self._folder, name)
 
     def applied_sql(self, table: str, batches: str, columns: Sequence[str]) -> str:
         """SQL for the current rows, from SQL names for the table's own rows and for `rows`."""
@@ -84,22 +72,11 @@ class Changes:
             WHERE NOT {DELETED}
         """
 
-    def _write(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
-        layout = Layout.of(rows, None, key)
-        layout.writer(rows).mode("overwrite").parquet(self._folder / name)
-        layout.save(self._folder, name)
-
     @cached_property
     def _names(self) -> list[str]:
         names = self._folder.names() if self._folder.exists() else []
-        complete = []
-        for name in reversed(names):
-            is_early = self._before is None or _number(name) < self._before
-            if is_early and Layout.load(self._folder, name):
-                complete.append(name)
-                if name.endswith(_COMBINED):
-                    break
-        return complete[::-1]
+        early = [name for name in names if self._before is None or _number(name) < self._before]
+        return [name for name in early if Layout.load(self._folder, name)]
 
 
 def newest(changes: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -109,4 +86,4 @@ def newest(changes: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def _number(name: str) -> int:
-    return int(name.removesuffix(_COMBINED))
+    return int(name[:9])

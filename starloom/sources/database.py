@@ -2,22 +2,40 @@
 
 from __future__ import annotations
 
-import json
 import re
 import secrets
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
+from functools import partial
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starloom.sources.changes import BATCH, DELETED, Changes
+from starloom.concurrency import run_all
+from starloom.sources.changes import BATCH, DELETED, FOLDER, Changes
 from starloom.sources.filesystem import Folder, OwnFolder
-from starloom.sources.layout import Layout, quoted, read_note
+from starloom.sources.layout import Layout, quoted, read_note, write_note
 from starloom.sources.scratch import Scratch
 
 _VIEW = "_view.json"
 _STAGED = "rows"
+# Beside staged rows, this file says that the old ones are gone and the move may have begun.
+_CLEARED = "cleared"
+
+Notes = Mapping[str, Any]
+
+
+class _Swap(NamedTuple):
+    """Staged rows that are taking the place of a table, or of some `partitions` of it.
+
+    With `drops_changes`, the table's changes go together with the old rows.
+    """
+
+    staged: str
+    partitions: list | None
+    drops_changes: bool = False
+    notes: Notes | None = None
 
 
 def identifier(name: str) -> str:
@@ -96,58 +114,58 @@ class Database:
 
     def partitions(self, table: str) -> list[str]:
         """The values of the partition column that have a folder."""
-        names = Folder(self.spark, self.location(table)).names()
-        return [name.partition("=")[2] for name in names if "=" in name]
+        swap = self._pending(table)
+        paths = [self.location(table), *([f"{swap.staged}/{_STAGED}"] if swap else [])]
+        folders = [folder for path in paths if (folder := Folder(self.spark, path)).exists()]
+        names = {name for folder in folders for name in folder.names() if "=" in name}
+        return sorted(name.partition("=")[2] for name in names)
 
     def note(self, table: str, name: str) -> dict | list | str | None:
         """A small value that is kept with the table until that is replaced."""
+        swap = self._pending(table)
+        if swap and (swap.partitions is None or name in (swap.notes or {})):
+            return (swap.notes or {}).get(name)
         return read_note(self.folder, f"{identifier(table)}/{name}")
 
     def set_note(self, table: str, name: str, value: dict | list | str | None) -> None:
-        self.folder.write_text(f"{identifier(table)}/{name}", json.dumps(value))
+        write_note(self.folder, f"{identifier(table)}/{name}", value)
 
     def edition(self, table: str) -> str | None:
         """A token that is new after every write of the table other than an `upsert`."""
         return self.note(table, "_edition.json")
 
     def changes(self, table: str, before: int | None = None) -> Changes:
-        return Changes(self.spark, self.location(table), before)
+        swap = self._pending(table)
+        return Changes(self.spark, self.location(table), 0 if swap and swap.drops_changes else before)
 
     def read(self, table: str, extras: bool = False, before: int | None = None) -> DataFrame:
         """The current rows of a table or view, or those `before` a batch of changes.
 
-        With `extras`, the further columns that changes have are included, as null in other rows.
+        With `extras`, the further columns that some rows have are included, as null in the others.
         """
         if view := self.note(table, _VIEW):
             parents = {name: self.read(name) for name in view["parents"]}
             return self.spark.sql(view["sql"], **parents)
-        rows, changes = self.unchanged(table), self.changes(table, before)
-        if not changes or self._replacement(table):
+        layout, changes = self.layout(table), self.changes(table, before)
+        rows = self._scan(table, layout)
+        if layout.extras and not extras:
+            rows = rows.drop(*layout.extras)
+        if not changes:
             return rows
+        batches = changes.rows()
         if extras:
-            own = (*rows.columns, BATCH, DELETED)
-            further = [field for field in changes.layout.schema if field.name not in own]
-            rows = rows.withColumns({f.name: F.lit(None).cast(f.dataType) for f in further})
+            rows = rows.unionByName(batches.drop(BATCH, DELETED).limit(0), allowMissingColumns=True)
+            batches = batches.unionByName(rows.limit(0), allowMissingColumns=True)
         applied = changes.applied_sql("{rows}", "{batches}", rows.columns)
-        return self.spark.sql(applied, rows=rows, batches=changes.rows())
+        return self.spark.sql(applied, rows=rows, batches=batches)
 
     def unchanged(self, table: str) -> DataFrame:
-        """The table without its changes. What is staged to replace any of it is read from there."""
-        layout = self.layout(table)
-        if staged := self._replacement(table):
-            return layout.scan(self.spark, staged / _STAGED)
-        rows = layout.scan(self.spark, self.location(table))
-        pending = layout.partition and read_note(self.folder, _state_file(table))
-        if not pending:
-            return rows
-        settled = rows.where(~F.col(layout.partition).isin(pending["partitions"]))
-        return settled.union(layout.scan(self.spark, pending["staged"]))
+        """All stored columns of the table, without its changes."""
+        return self._scan(table, self.layout(table))
 
     def resume(self, table: str) -> DataFrame:
         """The rows of a table that is about to be changed, after finishing a stopped rewrite."""
-        layout = self.layout(table)
-        self._finish_pending(table, layout)
-        return layout.scan(self.spark, self.location(table))
+        return self._finish_pending(table).scan(self.spark, self.location(table))
 
     def replace(
         self,
@@ -156,32 +174,27 @@ class Database:
         order_by: Sequence[str] = (),
         partition: str | None = None,
         ranged: bool = False,
+        extras: Sequence[str] = (),
+        notes: Notes | None = None,
     ) -> DataFrame:
-        """Replace the table by `rows` and return what was stored.
+        """Replace the table by `rows` together with its `notes`, and return what readers now see.
 
         Files are sorted by `order_by`, so that filters on its leading column skip most row groups.
         Without a `partition` they also hold consecutive ranges of it; rows that are `ranged` so
         already are not shuffled again. Partition values are integers or plain names, never null.
 
         An overwrite first deletes what it replaces. So if the table exists, the rows are staged
-        first, and a failure leaves the old table as it was.
+        first, and a failure leaves the old table as it was. Either way they are written once.
         """
-        layout = Layout.of(rows, partition, order_by)
+        layout = Layout.of(rows, partition, order_by, extras)
         self._claim(table)
-        if not self.has(table):
-            self._overwrite(table, layout, rows, ranged)
-            return layout.scan(self.spark, self.location(table))
-        staged = OwnFolder(self.spark, self.folder / "_staged")
-        try:
-            layout.writer(rows, ranged).parquet(staged / _STAGED)
-            layout.save(staged, _STAGED)
-        except BaseException:
-            staged.remove()
-            raise
-        self._note_pending(table, {"staged": staged.path, "partitions": None})
-        self._finish_pending(table, layout)
-        staged.remove()
-        return layout.scan(self.spark, self.location(table))
+        if self.has(table):
+            self._swap_in(table, layout, rows, ranged, None, True, notes)
+        else:
+            writer = layout.writer(rows, ranged).option("partitionOverwriteMode", "static")
+            writer.mode("overwrite").parquet(self.location(table))
+            self._conclude(table, layout, notes)
+        return layout.scan(self.spark, self.location(table)).drop(*layout.extras)
 
     def replace_by_view(self, view: str, sql: str, parents: Sequence[str]) -> None:
         """Make `view` the result of `sql`, which names each table or view it reads as `{parent}`.
@@ -205,21 +218,27 @@ class Database:
         They have the table's columns and perhaps more. `number` names the batch of changes, so
         that a restarted job can replace the one that it wrote before.
         """
-        layout = self.layout(table)
-        self._finish_pending(table, layout)
+        layout = self._finish_pending(table)
         self.changes(table, number).add(rows, key)
         self._publish(table, layout)
 
-    def combine_changes(self, table: str) -> int:
-        """Merge the table's batches of changes, so that readers open fewer files."""
-        if combined := self.changes(table).combine():
-            self._publish(table, self.layout(table))
-        return combined
+    def fold_changes(self, table: str, partitions: Collection[int | str] | None = None) -> None:
+        """Store the current rows in order, so that readers have no changes left to apply.
+
+        Only the `partitions` are rewritten, which must be all that the changes touch. The further
+        columns of the changes become extras. A table without an order gets that of its key.
+        """
+        old, rows = self._finish_pending(table), self.read(table, extras=True)
+        order_by = old.order_by or self.changes(table).layout.order_by
+        extras = [name for name in rows.columns if name in old.extras or name not in old.schema.names]
+        if partitions is not None:
+            rows = rows.where(F.col(old.partition).isin(*partitions))
+        layout = Layout.of(rows, old.partition, order_by, extras)
+        self._swap_in(table, layout, layout.in_ranges(rows), True, partitions, drops_changes=True)
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows. After a stop only some may be there, so callers skip those already stored."""
-        layout = self.layout(table)
-        self._finish_pending(table, layout)
+        layout = self._finish_pending(table)
         self._renew_edition(table)
         # Hadoop commits all task output that it finds under the attempt's number, also that of a
         # killed job. By default every job has the number 0.
@@ -227,36 +246,28 @@ class Database:
         layout.writer(rows).options(**attempt).mode("append").parquet(self.location(table))
         self._publish(table, layout)
 
-    def replace_partition(
-        self, table: str, value: int | str, rows: DataFrame, ranged: bool = False
-    ) -> None:
+    def replace_partition(self, table: str, value: int | str, rows: DataFrame) -> None:
         """Replace one partition by rows from another table. After a stop, call it again."""
-        layout = self.layout(table)
-        self._finish_pending(table, layout)
+        layout = self._finish_pending(table)
+        within = Layout(StructType(layout.schema.fields[:-1]), None, layout.order_by)
+        path = f"{self.location(table)}/{_partition_folder(layout, value)}"
         self._renew_edition(table)
-        self._write_partition(table, layout, value, rows, ranged)
+        within.writer(rows).mode("overwrite").parquet(path)
         self._publish(table, layout)
 
     def rewrite_partitions(
-        self, table: str, values: Collection[int | str], rows: DataFrame
+        self,
+        table: str,
+        values: Collection[int | str],
+        rows: DataFrame,
+        ranged: bool = False,
+        notes: Notes | None = None,
     ) -> None:
         """Make `rows`, which may derive from the table itself, the content of these partitions.
 
-        An overwrite first deletes what it replaces, so a stop could lose rows that exist nowhere
-        else. The rows are therefore staged and noted as pending before the table is touched.
+        After a stop, readers see either the old rows and notes or all of the new ones.
         """
-        layout = self.layout(table)
-        self._finish_pending(table, layout)
-        staged = OwnFolder(self.spark, self.folder / "_staged")
-        try:
-            layout.writer(rows).mode("append").parquet(staged.path)
-        except BaseException:
-            staged.remove()
-            raise
-        self._renew_edition(table)
-        self._note_pending(table, {"staged": staged.path, "partitions": sorted(values)})
-        self._finish_pending(table, layout)
-        staged.remove()
+        self._swap_in(table, self._finish_pending(table), rows, ranged, values, notes=notes)
 
     def _claim(self, table: str) -> None:
         """Note the table as this library's before writing it; refuse what others have put there."""
@@ -269,20 +280,80 @@ class Database:
         if not self.has(table):
             self.folder.write_text(_state_file(table), "")
 
-    def _replacement(self, table: str) -> Folder | None:
-        """The folder of staged rows that are about to replace the whole table."""
-        pending = read_note(self.folder, _state_file(table))
-        is_whole = pending and pending["partitions"] is None
-        return Folder(self.spark, pending["staged"]) if is_whole else None
+    def _pending(self, table: str) -> _Swap | None:
+        noted = read_note(self.folder, _state_file(table))
+        return _Swap(**noted) if noted else None
 
     def _find_layout(self, table: str) -> Layout | None:
-        if staged := self._replacement(table):
-            return Layout.load(staged, _STAGED)
+        if swap := self._pending(table):
+            return Layout.load(Folder(self.spark, swap.staged), _STAGED)
         return Layout.load(self.folder, identifier(table))
 
-    def _overwrite(self, table: str, layout: Layout, rows: DataFrame, ranged: bool) -> None:
-        writer = layout.writer(rows, ranged).option("partitionOverwriteMode", "static")
-        writer.mode("overwrite").parquet(self.location(table))
+    def _scan(self, table: str, layout: Layout) -> DataFrame:
+        """The table's files. What is staged to replace any of them is read from there."""
+        if not (swap := self._pending(table)):
+            return layout.scan(self.spark, self.location(table))
+        staged = layout.scan(self.spark, f"{swap.staged}/{_STAGED}")
+        is_cleared = Folder(self.spark, swap.staged).exists(_CLEARED)
+        if swap.partitions is None and not is_cleared:
+            return staged
+        settled = layout.scan(self.spark, self.location(table))
+        if not is_cleared:
+            settled = settled.where(~F.col(layout.partition).isin(swap.partitions))
+        return settled.union(staged)
+
+    def _swap_in(
+        self,
+        table: str,
+        layout: Layout,
+        rows: DataFrame,
+        ranged: bool,
+        partitions: Collection[int | str] | None,
+        drops_changes: bool = False,
+        notes: Notes | None = None,
+    ) -> None:
+        """Stage the rows, note them as pending, and only then touch the table."""
+        values = None if partitions is None else sorted(partitions)
+        for value in values or ():
+            _partition_folder(layout, value)
+        staged = OwnFolder(self.spark, self.folder / "_staged")
+        try:
+            layout.writer(rows, ranged).parquet(staged / _STAGED)
+            layout.save(staged, _STAGED)
+        except BaseException:
+            staged.remove()
+            raise
+        self._renew_edition(table)
+        self._note_pending(table, _Swap(staged.path, values, drops_changes, notes))
+        self._finish_pending(table)
+        staged.remove()
+
+    def _finish_pending(self, table: str) -> Layout:
+        """Move staged files into their place. Every step can be repeated after a stop."""
+        layout, swap = self.layout(table), self._pending(table)
+        if swap is None:
+            return layout
+        home, staged = Folder(self.spark, self.location(table)), Folder(self.spark, swap.staged)
+        if not staged.exists(_CLEARED):
+            names = [_partition_folder(layout, value) for value in swap.partitions or ()]
+            names += [FOLDER] * swap.drops_changes
+            parts = [home / name for name in names if home.exists(name)]
+            replaced = [home.path] if swap.partitions is None else parts
+            run_all(self.spark, *[partial(self._overwrite_with_nothing, path) for path in replaced])
+            staged.write_text(_CLEARED, "")
+        Folder(self.spark, staged / _STAGED).move_entries(home)
+        self._conclude(table, layout, swap.notes)
+        self._note_pending(table, None)
+        return layout
+
+    def _overwrite_with_nothing(self, path: str) -> None:
+        """The first half of an overwrite. Without rows, a partitioned write makes no file."""
+        nothing = self.spark.sql("SELECT 0 AS value, 0 AS part LIMIT 0").write.partitionBy("part")
+        nothing.option("partitionOverwriteMode", "static").mode("overwrite").parquet(path)
+
+    def _conclude(self, table: str, layout: Layout, notes: Notes | None) -> None:
+        for name, value in (notes or {}).items():
+            self.set_note(table, name, value)
         self._renew_edition(table)
         layout.save(self.folder, identifier(table))
         self._publish(table, layout)
@@ -301,7 +372,7 @@ class Database:
             own = f"{quoted(self.name)}.{quoted(identifier(table) + '__unchanged')}"
             self._publish_files(own, table, layout)
             batches = f"parquet.{quoted(changes.pattern)}"
-            sql = changes.applied_sql(own, batches, layout.schema.names)
+            sql = changes.applied_sql(own, batches, [field.name for field in layout.shown])
         else:
             self._publish_files(name, table, layout)
             return
@@ -309,7 +380,7 @@ class Database:
         self.spark.sql(f"CREATE VIEW {name} AS {sql}")
 
     def _publish_files(self, name: str, table: str, layout: Layout) -> None:
-        columns = ", ".join(f"{quoted(f.name)} {f.dataType.simpleString()}" for f in layout.schema)
+        columns = ", ".join(f"{quoted(f.name)} {f.dataType.simpleString()}" for f in layout.shown)
         partitioned = f"PARTITIONED BY ({layout.partition})" if layout.partition else ""
         self._withdraw(name)
         self.spark.sql(
@@ -325,37 +396,14 @@ class Database:
             is_view = self.spark.catalog.getTable(name).tableType == "VIEW"
             self.spark.sql(f"DROP {'VIEW' if is_view else 'TABLE'} {name}")
 
-    def _write_partition(
-        self, table: str, layout: Layout, value: int | str, rows: DataFrame, ranged: bool
-    ) -> None:
-        if not re.fullmatch(r"[\w-]+", str(value), re.ASCII):
-            raise ValueError(f"{value!r} cannot name a partition")
-        within = Layout(StructType(layout.schema.fields[:-1]), None, layout.order_by)
-        path = f"{self.location(table)}/{layout.partition}={value}"
-        within.writer(rows, ranged).mode("overwrite").parquet(path)
+    def _note_pending(self, table: str, swap: _Swap | None) -> None:
+        write_note(self.folder, _state_file(table), swap and swap._asdict())
 
-    def _note_pending(self, table: str, pending: dict | None) -> None:
-        self.folder.write_text(_state_file(table), json.dumps(pending))
 
-    def _finish_pending(self, table: str, layout: Layout) -> None:
-        pending = read_note(self.folder, _state_file(table))
-        if pending is None:
-            return
-        if pending["partitions"] is None:
-            rows = layout.scan(self.spark, f"{pending['staged']}/{_STAGED}")
-            self._overwrite(table, layout, rows, ranged=True)
-            self._note_pending(table, None)
-            return
-        staged = layout.scan(self.spark, pending["staged"])
-        writer = layout.writer(staged, ranged=True).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.location(table))
-        # A dynamic overwrite leaves a partition alone if it has no rows for it.
-        filled = set(Folder(self.spark, pending["staged"]).names())
-        for value in pending["partitions"]:
-            if f"{layout.partition}={value}" not in filled:
-                self._write_partition(table, layout, value, staged.limit(0), ranged=True)
-        self._publish(table, layout)
-        self._note_pending(table, None)
+def _partition_folder(layout: Layout, value: int | str) -> str:
+    if not re.fullmatch(r"[\w-]+", str(value), re.ASCII):
+        raise ValueError(f"{value!r} cannot name a partition")
+    return f"{layout.partition}={value}"
 
 
 def _state_file(table: str) -> str:

@@ -17,6 +17,7 @@ class Folder:
     """A folder in a Hadoop file system: local, HDFS or an object store. It need not exist."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         given = self._new_path(str(path))
         self._system = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
@@ -45,7 +46,16 @@ class Folder:
     def names(self) -> list[str]:
         """The folder's entries, without those that Spark hides for a leading `_` or `.`."""
         entries = [status.getPath().getName() for status in self._system.listStatus(self._root)]
-        return sorted(name for name in entries if not name.startswith(("_", ".")))
+        return sorted(name for name in entries if not re.fullmatch(r"_[^=]*|\..*", name, re.S))
+
+    def move_entries(self, target: Folder) -> None:
+        """Rename the entries into `target`, where subfolders of the same name are merged."""
+        for name in self.names():
+            source = self._new_path(self / name)
+            if "=" in name and target.exists(name):
+                Folder(self._spark, self / name).move_entries(Folder(self._spark, target / name))
+            elif not self._system.rename(source, self._new_path(target / name)):
+                raise OSError(f"{self / name} could not be moved to {target.path}")
 
     def read_text(self, name: str) -> str:
         """The content of a small file; empty if there is no such file."""

@@ -15,30 +15,45 @@ from starloom.sources.filesystem import Folder, literal_path
 
 @dataclass(frozen=True)
 class Layout:
-    """A table's columns, its partition column if it has one, and the order of its rows."""
+    """A table's columns, its partition column if it has one, and the order of its rows.
+
+    `extras` are stored columns that readers see only on request, such as a row's version.
+    """
 
     schema: StructType
     partition: str | None
     order_by: tuple[str, ...]
+    extras: tuple[str, ...] = ()
 
     FILE = "_layout.json"
 
     @classmethod
-    def of(cls, rows: DataFrame, partition: str | None, order_by: Sequence[str]) -> Layout:
+    def of(
+        cls,
+        rows: DataFrame,
+        partition: str | None,
+        order_by: Sequence[str],
+        extras: Sequence[str] = (),
+    ) -> Layout:
         fields = sorted(rows.schema.toNullable(), key=lambda field: field.name == partition)
         schema = StructType([StructField(field.name, field.dataType) for field in fields])
-        return cls(schema, partition, tuple(order_by))
+        return cls(schema, partition, tuple(order_by), tuple(n for n in extras if n in schema.names))
 
     @classmethod
     def load(cls, folder: Folder, table: str) -> Layout | None:
         noted = read_note(folder, f"{table}/{cls.FILE}")
         if noted is None:
             return None
-        return cls(StructType.fromJson(noted["schema"]), noted["partition"], (*noted["order_by"],))
+        order_by, extras = tuple(noted["order_by"]), tuple(noted.get("extras", ()))
+        return cls(StructType.fromJson(noted["schema"]), noted["partition"], order_by, extras)
+
+    @property
+    def shown(self) -> list[StructField]:
+        return [field for field in self.schema if field.name not in self.extras]
 
     def save(self, folder: Folder, table: str) -> None:
         noted = {**vars(self), "schema": self.schema.jsonValue()}
-        folder.write_text(f"{table}/{self.FILE}", json.dumps(noted))
+        write_note(folder, f"{table}/{self.FILE}", noted)
 
     def writer(self, rows: DataFrame, ranged: bool = False) -> DataFrameWriter:
         """A writer of sorted files; `ranged` says that the rows need no shuffle for that."""
@@ -53,6 +68,10 @@ class Layout:
             rows = rows.sortWithinPartitions(*leading, *self.order_by)
         return rows.write.partitionBy(*leading)
 
+    def in_ranges(self, rows: DataFrame) -> DataFrame:
+        """The rows dealt so that the files of each partition hold consecutive ranges."""
+        return partition_by_range(rows, [*filter(None, [self.partition]), *self.order_by])
+
     def scan(self, spark: SparkSession, path: str) -> DataFrame:
         return spark.read.schema(self.schema).parquet(literal_path(path))
 
@@ -68,3 +87,7 @@ def read_note(folder: Folder, name: str) -> dict | None:
         return json.loads(folder.read_text(name))
     except json.JSONDecodeError:
         return None
+
+
+def write_note(folder: Folder, name: str, value: dict | list | str | bool | None) -> None:
+    folder.write_text(name, json.dumps(value))

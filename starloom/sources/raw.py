@@ -7,18 +7,26 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.dates import iso_day
 from starloom.functions.numbers import parse_as
-from starloom.operators.relational import union_shards
-from starloom.sources.database import locate
+from starloom.operators.relational import union_all, union_shards
+from starloom.sources.database import Database, locate
 from starloom.sources.filesystem import literal_path
 from starloom.sources.layout import Layout, quoted
-from starloom.sources.schemas import SALES_TABLES, Columns, camel_case, ddl, declared_columns
+from starloom.sources.schemas import (
+    SALES,
+    SALES_TABLES,
+    SOURCE_FILE,
+    Columns,
+    camel_case,
+    ddl,
+    declared_columns,
+)
 
 # A stream would otherwise ignore a file that is a week older than the newest one it has seen.
 ANY_FILE_AGE = "36500d"
 
-_DATE_COLUMNS = ("order_date", "birth_date")
+# The partition column of a raw table that is kept in step with its files: a number for each group.
+LOT = "_lot"
 
 
 class SourceError(ValueError):
@@ -32,20 +40,13 @@ class RawTables:
     declared columns, or what the CSV loader stored: then columns are spelled as in the files and
     have inferred types, and they are converted here.
 
-    With `only`, all other tables count as empty, whatever is stored. Order and birth dates that
-    are written in one of the `date_forms` are read as yyyy-MM-dd.
+    With `only`, all other tables count as empty, whatever is stored.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        source: str,
-        only: Collection[str] | None = None,
-        date_forms: Sequence[str] = (),
-    ):
+    def __init__(self, spark: SparkSession, source: str, only: Collection[str] | None = None):
         self.spark = spark
         self.folder = locate(spark, str(source))
-        self._only, self._date_forms = only, date_forms
+        self._only = only
         self._validated: set[str] = set()
 
     def names(self) -> list[str]:
@@ -56,7 +57,7 @@ class RawTables:
         """The table with the columns it was stored with."""
         path, layout = self._find(table)
         if layout:
-            return layout.scan(self.spark, path)
+            return Database(self.spark, self.folder.path).read(table)
         return self.spark.read.parquet(literal_path(path))
 
     def read(self, table: str) -> DataFrame:
@@ -65,13 +66,8 @@ class RawTables:
             return self.empty(table)
         (path, layout), declared = self._find(table), declared_columns(table)
         if layout:
-            rows = conform(layout.scan(self.spark, path), declared)
-        else:
-            rows = self.spark.read.schema(ddl(declared)).parquet(literal_path(path))
-        dates = [name for name in _DATE_COLUMNS if name in declared and self._date_forms]
-        for name in dates:
-            rows = rows.withColumn(name, F.coalesce(iso_day(F.col(name), self._date_forms), name))
-        return rows
+            return conform(layout.scan(self.spark, path), declared)
+        return self.spark.read.schema(ddl(declared)).parquet(literal_path(path))
 
     def empty(self, table: str) -> DataFrame:
         return empty_table(self.spark, declared_columns(table))
@@ -80,6 +76,31 @@ class RawTables:
         """All order lines of the yearly tables, with the table's name in `source_table`."""
         return union_shards({table: self.read(table) for table in tables}, "source_table")
 
+    def sales_by_origin(self, tables: Sequence[str], lots: Collection[int] | None = None) -> DataFrame:
+        """The same lines, with `source_table` naming the part of the table that is replaced as one.
+
+        That is all of it, or for a table in lots the `lot_name`, of which `lots` picks some. Lines
+        in lots also have their `_source_file`.
+        """
+
+        def lines(table: str) -> DataFrame:
+            path, layout = (None, None) if self._is_missing(table) else self._find(table)
+            if layout is None or not layout.extras:
+                return self.sales([table])
+            rows, lot = layout.scan(self.spark, path), F.col(layout.partition)
+            name = F.when(lot == 0, table).otherwise(F.format_string(lot_name(table, "%d"), lot))
+            origin = name.alias("source_table"), rows[0].alias(SOURCE_FILE)
+            return conform(rows if lots is None else rows.where(lot.isin(*lots)), SALES, *origin)
+
+        return union_all(map(lines, tables), pad=True)
+
+    def lots(self, table: str) -> list[int]:
+        """The numbers of the table's lots. One that is not stored in lots is all lot 0."""
+        layout = None if self._is_missing(table) else self._find(table)[1]
+        if layout is None or not layout.extras:
+            return [0]
+        return [int(lot) for lot in Database(self.spark, self.folder.path).partitions(table)]
+
     def stream(self, table: str, max_files: int) -> DataFrame:
         """A feed as a stream of the Parquet files that arrive in its folder."""
         reader = self.spark.readStream.schema(ddl(declared_columns(table)))
@@ -119,13 +140,18 @@ class RawTables:
         return self.folder / table, layout
 
 
+def lot_name(table: str, lot: int | str) -> str:
+    """The `source_table` of a lot's lines. The first lot, often the only one, has the plain name."""
+    return f"{table}_lot_{lot}" if lot else table
+
+
 def empty_table(spark: SparkSession, columns: Columns) -> DataFrame:
     """No rows, in these columns. The planner knows it to be empty, so using it costs no work."""
     nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns.items())
     return spark.sql(f"SELECT {nulls} LIMIT 0")
 
 
-def conform(rows: DataFrame, declared: Columns) -> DataFrame:
+def conform(rows: DataFrame, declared: Columns, *carried: Column) -> DataFrame:
     """`rows` in the declared columns. Absent columns and unreadable values become null."""
     found = {name.lower(): (name, type_name) for name, type_name in rows.dtypes}
 
@@ -135,7 +161,8 @@ def conform(rows: DataFrame, declared: Columns) -> DataFrame:
             return F.lit(None).cast(wanted)
         return _convert(F.col(quoted(match[0])), match[1], wanted)
 
-    return rows.select([column(name, wanted).alias(name) for name, wanted in declared.items()])
+    columns = [column(name, wanted).alias(name) for name, wanted in declared.items()]
+    return rows.select(*columns, *carried)
 
 
 def _convert(value: Column, found: str, wanted: str) -> Column:

@@ -89,6 +89,11 @@ def declared_columns(table: str) -> Columns:
     return SALES if re.fullmatch(r"sales_\d{4}", table) else SOURCES[table]
 
 
+def yearly_table(source: str) -> str:
+    """The yearly table that a fact's `source_table` begins with; empty for a line from the feed."""
+    return re.match(r"(sales_\d{4})?", source)[0]
+
+
 def ddl(columns: Columns) -> str:
     """The columns as a schema string for Spark's readers."""
     return ", ".join(f"{name} {type_name}" for name, type_name in columns.items())

@@ -30,13 +30,14 @@ def stream_fact_append(
     Messages that are no facts go to `feed_facts_rejects`.
     """
     warehouse = Warehouse(spark, source, database)
-    stored, table = warehouse.database, "feed_facts"
+    stored, table, forms = warehouse.database, "feed_facts", warehouse.date_forms
 
     def apply(batch: DataFrame, _: int = 0) -> None:
+        facts = price_lines(accepted_lines(forms.apply(batch)), VERSION)
         run_all(
             spark,
-            partial(append_unseen, stored, table, price_lines(accepted_lines(batch), VERSION)),
-            partial(quarantine, stored, f"{table}_rejects", batch, REQUIRED_KEYS),
+            partial(append_unseen, stored, table, facts),
+            partial(quarantine, stored, f"{table}_rejects", batch, REQUIRED_KEYS, forms),
         )
 
     run_stream(warehouse.raw.stream(FEED, pace.max_files), stored, table, apply, pace)
@@ -90,11 +91,11 @@ def stream_daily_sales(
 
 
 def _follow_feed(warehouse: Warehouse, lines: OrderLines, pace: Pace) -> None:
-    rejects = f"{lines.table}_rejects"
+    rejects, forms = f"{lines.table}_rejects", warehouse.date_forms
 
     def apply(batch: DataFrame, _: int) -> None:
-        set_aside = partial(quarantine, lines.database, rejects, batch, MERGE_KEYS)
-        run_all(warehouse.spark, partial(lines.merge, batch), set_aside)
+        set_aside = partial(quarantine, lines.database, rejects, batch, MERGE_KEYS, forms)
+        run_all(warehouse.spark, partial(lines.merge, forms.apply(batch)), set_aside)
 
     if not lines.database.has(lines.table):
         lines.database.replace(lines.table, price_lines(warehouse.raw.empty(FEED)))

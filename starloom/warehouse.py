@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 from starloom.concurrency import run_all
 from starloom.functions.dates import month_key
 from starloom.models import dimensions, facts
+from starloom.models.date_forms import DateForms
 from starloom.operators.relational import union_all
 from starloom.operators.star import Dimension, Star
 from starloom.sources.database import Database
 from starloom.sources.raw import RawTables
-from starloom.sources.schemas import SALES_TABLES
+from starloom.sources.schemas import SALES_TABLES, SOURCE_FILE
 from starloom.sources.scratch import Scratch
 
 # The close of the last yearly sales table. Jobs take it as their run time unless they are given
@@ -82,6 +83,9 @@ class Warehouse:
     `source` holds the raw tables. A model is read from `database` if it is stored there, and
     otherwise derived from the raw tables within the job's own plan. Without a `database`, results
     go to one that lasts as long as the application.
+
+    Order and birth dates are read in all forms that the database has had declared, to which
+    `date_forms` are added.
     """
 
     def __init__(
@@ -90,12 +94,20 @@ class Warehouse:
         source: str | RawTables,
         database: str | None = None,
         run_time: datetime = YEAR_END,
+        date_forms: Sequence[str] = (),
     ):
         self.spark = spark
         self.raw = source if isinstance(source, RawTables) else RawTables(spark, source)
         self.run_time = run_time
         self._database = None if database is None else Database(spark, database)
         self._opening = threading.Lock()
+        self.date_forms = DateForms.of(self._database) if self._database else DateForms()
+        self.declare(date_forms)
+
+    def declare(self, date_forms: Sequence[str]) -> None:
+        """Have this and every later job on the database read dates in these forms too."""
+        if date_forms:
+            self.date_forms = self.date_forms.declare(self.database, date_forms)
 
     @property
     def database(self) -> Database:
@@ -115,7 +127,8 @@ class Warehouse:
     def derive(self, name: str) -> DataFrame:
         """The model as the raw tables give it now."""
         model = MODELS[name]
-        return model.derive(*map(self.raw.read, model.sources), run_time=self.run_time)
+        sources = [self.date_forms.apply(self.raw.read(table)) for table in model.sources]
+        return model.derive(*sources, run_time=self.run_time)
 
     def model(self, name: str) -> DataFrame:
         """The stored model with all that was merged into it, or else the derived one."""
@@ -135,13 +148,16 @@ class Warehouse:
             return self.store_facts_of(SALES_TABLES).drop(SOURCE)
         return self.database.replace(name, self.derive(name), MODELS[name].order_by)
 
-    def facts_of(self, tables: Sequence[str]) -> DataFrame:
-        """The facts of some yearly tables with their source, in ranges that are ready to store."""
-        return facts.sales_fact(self.raw.sales(tables), self.run_time, [SOURCE], ranged=True)
+    def facts_of(self, lines: DataFrame) -> DataFrame:
+        """The facts of raw lines with their origin, in ranges that are ready to store."""
+        origin = [name for name in (SOURCE, SOURCE_FILE) if name in lines.columns]
+        return facts.sales_fact(self.date_forms.apply(lines), self.run_time, origin, ranged=True)
 
     def store_facts_of(self, tables: Sequence[str]) -> DataFrame:
-        rows = self.facts_of(tables)
-        return self.database.replace(FACTS, rows, facts.FACT_ORDER, SOURCE, ranged=True)
+        rows, notes = self.facts_of(self.raw.sales_by_origin(tables)), self.date_forms.note
+        return self.database.replace(
+            FACTS, rows, facts.FACT_ORDER, SOURCE, ranged=True, extras=[SOURCE_FILE], notes=notes
+        )
 
     def facts(self, since: date | None = None, before: date | None = None) -> DataFrame:
         """The facts of a period, with `order_day` as a date and `month_key` as yyyyMM.

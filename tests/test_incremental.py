@@ -169,7 +169,7 @@ def test_each_run_of_a_refresh_reports_what_came_before_its_cutoff(spark, tmp_pa
     ]
 
 
-@pytest.mark.parametrize("write", ["replace_partition", "_note_pending"])
+@pytest.mark.parametrize("write", ["rewrite_partitions", "_note_pending"])
 def test_replayed_lines_end_in_the_facts_or_the_quarantine(
     spark, tmp_path, database, monkeypatch, write
 ):
@@ -189,9 +189,9 @@ def test_replayed_lines_end_in_the_facts_or_the_quarantine(
     left = rows_of(database.read("fact_rejects"), "order_date")
     assert left == sorted((day,) for day in (*unreadable, "3/4/2016"))
     assert rows_of(stored) == rows_of(fact_sales(spark, source, date_forms=COMMON_DATE_FORMS))
-    # A new delivery of the year takes its released lines back.
+    # A new delivery of the year reads them at once, in place of the released ones.
     facts.fact_sales_incremental(spark, source, database.address, deliveries=["sales_2016"])
-    assert (database.read(FACTS).count(), database.read("fact_rejects").count()) == (1, 10)
+    assert (database.read(FACTS).count(), database.read("fact_rejects").count()) == (5, 6)
 
 
 def test_a_delivered_year_replaces_only_its_own_rows(spark, tmp_path, database):

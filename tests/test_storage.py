@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.cli import main
-from starloom.incremental.compaction import compact
+from starloom.incremental.compaction import compact, fold_changes
 from starloom.sources.database import Database, identifier, require_shared
+from starloom.sources.filesystem import Folder
 from starloom.sources.layout import Layout
 from starloom.sources.raw import RawTables, SourceError
 from starloom.sources.scratch import Scratch, shared_folder
@@ -79,7 +80,8 @@ def test_changes_replace_keys_until_the_table_is_rebuilt(spark, database, named)
     database.upsert("names", rows((2, "c")).withColumn("_deleted", F.lit(True)), ["id"])
     expected = [(None, "d"), (1, "e"), (3, "g"), (3, "h")]
     assert current() == expected
-    assert database.combine_changes("names") == 2 and current() == expected
+    assert fold_changes(database, "names") == 3 and current() == expected
+    assert not database.changes("names") and rows_of(database.unchanged("names")) == expected
     database.replace("names", rows((3, "i")))
     assert current() == [(3, "i")]
 
@@ -228,3 +230,43 @@ def test_a_source_with_other_columns_is_refused(spark, tmp_path):
         raw.validate("product_categories")
     with pytest.raises(SourceError, match="no table calendar"):
         raw.read("calendar")
+
+
+@pytest.mark.parametrize("partition", [None, "part"])
+def test_a_replacement_is_written_once_and_moved_into_place(
+    spark, database, numbers, monkeypatch, partition
+):
+    moved, move = set(), Folder.move_entries
+
+    def noting(staged: Folder, target: Folder) -> None:
+        moved.update(files_of(staged.path))
+        move(staged, target)
+
+    monkeypatch.setattr(Folder, "move_entries", noting)
+    database.replace("numbers", numbers.where("id < 5"), ["id"], partition)
+    assert moved and files_of(database.location("numbers")) == moved
+    assert not files_of(database.folder / "_staged")
+    assert rows_of(database.read("numbers")) == [(n, n % 3) for n in range(5)]
+
+
+@pytest.mark.parametrize("whole", [True, False])
+def test_a_move_that_stopped_halfway_is_read_whole_and_finished(database, numbers, monkeypatch, whole):
+    names, move = Folder.names, Folder.move_entries
+
+    def move_only_one(staged: Folder, target: Folder) -> None:
+        monkeypatch.setattr(Folder, "move_entries", move)
+        monkeypatch.setattr(Folder, "names", lambda folder: names(folder)[:1])
+        move(staged, target)
+        monkeypatch.undo()
+        raise Stop
+
+    monkeypatch.setattr(Folder, "move_entries", move_only_one)
+    rows, notes = numbers.where("id > 2"), {"_mine.json": 7}
+    with pytest.raises(Stop):
+        if whole:
+            database.replace("numbers", rows, ["id"], "part", notes=notes)
+        else:
+            database.rewrite_partitions("numbers", [0, 1, 2], rows, notes=notes)
+    for read in (database.read, database.resume):
+        assert rows_of(read("numbers")) == [(n, n % 3) for n in range(3, 9)]
+        assert database.note("numbers", "_mine.json") == 7
