@@ -1,13 +1,16 @@
 """The corpus operators on a folder of tables, each with its production parameters.
 
-The folder holds `documents`, `labels`, `benchmark` and `pages` as `<table>.parquet`.
+The folder holds `documents`, `labels`, `benchmark`, `pages` and `embeddings` as `<table>.parquet`.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.llm.bpe import decode_ids, encode_texts
 from starloom.llm.decontamination import find_overlaps
 from starloom.llm.fingerprints import banded_classes
 from starloom.llm.known_licenses import known_licenses
@@ -15,12 +18,17 @@ from starloom.llm.licenses import scan_licenses
 from starloom.llm.line_dedup import remove_boilerplate
 from starloom.llm.near_duplicates import near_duplicate_classes
 from starloom.llm.packing import pack_pieces, tokenize_pieces
+from starloom.llm.periodic_runs import find_runs
 from starloom.llm.quality import fit_quality, score_quality
 from starloom.llm.sharding import assign_shards
 from starloom.llm.tokens import tokenizer_file
 from starloom.llm.url_filter import judge_urls
+from starloom.llm.vector_codes import compress_vectors
+from starloom.operators.joins import lookup_join
+from starloom.sources.scratch import Scratch
 
 TOKENIZER = "byte_bpe_50k.json"
+WORD_TOKENIZER = "word_bpe_49k.json"
 
 # Verdict, host and path.
 URL_RULES = (
@@ -110,3 +118,47 @@ def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each document holds a copy of a benchmark item, and its best such copy."""
     docs, items = (read_table(spark, folder, table) for table in ("documents", "benchmark"))
     return find_overlaps(docs, items)
+
+
+def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's number of tokens, and digests of its ids and of the text they decode to."""
+    docs, path = read_table(spark, folder, "documents"), tokenizer_file(WORD_TOKENIZER)
+    encoded = encode_texts(docs.select("doc_id", "text"), path).drop("text")
+    return decode_ids(encoded, path).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's code and error, the error of its whole label, and a digest of the codebooks."""
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", "label", "embedding")
+    coded, codebooks = compress_vectors(vectors)
+    # Within a struct, null is a label like any other.
+    scratch, label = Scratch(spark), F.struct("label").alias("label")
+    codes = scratch.hold(coded.select("vec_id", "code", "error", label))
+    totals = scratch.hold(codes.groupBy("label").agg(F.try_sum("error").alias("label_error")))
+    digest = hashlib.sha256(",".join(map(str, codebooks.flat)).encode()).hexdigest()
+    return lookup_join(codes, totals, "label").select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(digest).alias("codebooks_sha256"),
+    )
+
+
+def describe_runs(docs: DataFrame) -> DataFrame:
+    """Each document's number of periodic runs, its longest, and digests of all and of what stays."""
+    longest = F.array_min(F.transform("runs", lambda run: F.struct(-run.length, run.start, run.period, run.alias("run"))))
+    lines = F.transform("runs", lambda run: F.format_string("%d,%d,%d\n", run.start, run.length, run.period))
+    return find_runs(docs.select("doc_id", "text")).withColumn("longest", longest["run"]).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "longest.*",
+        F.expr("1000 * longest.length DIV longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )

@@ -11,11 +11,13 @@ from starloom.llm import queries
 from tests.support import assert_same_rows, rows_of, sample_data
 
 
-@pytest.mark.parametrize("query", [queries.url_verdicts, queries.boilerplate_free_texts])
+@pytest.mark.parametrize(
+    "query", [queries.url_verdicts, queries.boilerplate_free_texts, queries.embedding_codes]
+)
 def test_a_query_returns_what_its_definition_does(spark, query):
     folder = sample_data("sf0.01")
     definition = (files("starloom.llm") / "sql" / f"{query.__name__}.sql").read_text("utf-8")
     with duckdb.connect() as connection:
-        for table in ("documents", "pages"):
+        for table in ("documents", "pages", "embeddings"):
             connection.execute(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
         assert_same_rows(rows_of(query(spark, folder)), connection.execute(definition).fetchall())
