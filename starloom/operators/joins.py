@@ -50,14 +50,24 @@ def is_hot(rows: DataFrame, key: str) -> Column:
 def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join many rows to a lookup table: 'inner', 'left', 'left_semi' or 'left_anti'.
 
-    A small lookup is broadcast. Otherwise both sides are shuffled, and the rows of each hot key
-    are dealt over all partitions, each of which gets a copy of that key's lookup rows. The
-    salt is a hash of the whole row, so `rows` should have only the columns that are needed.
+    A small lookup is broadcast, and any other takes a `salted_join`.
     """
     if fits_in_broadcast(lookup):
         return rows.join(F.broadcast(lookup), key, how)
+    return salted_join(rows, lookup, key, how)
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", hot: Column | None = None
+) -> DataFrame:
+    """A join in which the rows of each `hot` key are dealt over all partitions.
+
+    Each partition gets a copy of that key's lookup rows. Without a test for hot keys, they are
+    found in a pass over `rows`. The salt is a hash of the whole row, so it should have no needless
+    columns.
+    """
     salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    hot = is_hot(rows, key)
+    hot = is_hot(rows, key) if hot is None else hot
     # A row's content and input partition are the same when a task is retried; a random salt is not.
     content = [rows[quoted(name)] for name, kind in rows.dtypes if "map<" not in kind]
     salt = F.pmod(F.xxhash64(F.spark_partition_id(), *content), F.lit(salts)).cast("int")
@@ -76,7 +86,10 @@ def with_group_minimum(rows: DataFrame, groups: Sequence[str], value: str, name:
     salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(value), F.lit(salts)))
     parts = salted.groupBy(*groups, "_salt").agg(F.min(value).alias(name))
-    minima = parts.withColumn(name, F.min(name).over(Window.partitionBy(*groups)))
+    least = parts.groupBy(*groups).agg(
+        F.min(name).alias(name), F.collect_list("_salt").alias("_salt")
+    )
+    minima = least.withColumn("_salt", F.explode("_salt"))
     return salted.join(minima, [*groups, "_salt"]).drop("_salt")
 
 
