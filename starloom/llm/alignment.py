@@ -31,24 +31,31 @@ class Spans(NamedTuple):
         return matrix
 
 
-def align(items: Spans, passages: Spans) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each pair's best local score, and the words `[start, end)` of the passage that give it."""
+def align(
+    items: Spans, passages: Spans, gains: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each pair's best local score, and the words `[start, end)` of the passage that give it.
+
+    `gains` says for each of the items' words what matching it earns, if that is not `MATCH`.
+    """
+    worth = items._replace(words=np.full(len(items.words), MATCH) if gains is None else gains)
     found = np.zeros((3, len(items.sizes)), np.int64)
     by_size = np.argsort(items.sizes, kind="stable")
     for portion in portions(offsets_of(passages.sizes[by_size] + 1), _CELLS_AT_ONCE):
         which = by_size[portion]
-        found[:, which] = _align(items.padded(which, 0), passages.padded(which, 1))
+        matches = worth.padded(which, 0).view(np.int64) << _START_BITS
+        found[:, which] = _align(items.padded(which, 0), matches, passages.padded(which, 1))
     return found[0], found[1], found[2]
 
 
-def _align(items: np.ndarray, passages: np.ndarray) -> np.ndarray:
+def _align(items: np.ndarray, matches: np.ndarray, passages: np.ndarray) -> np.ndarray:
     """One step per item word. Gaps along the passage are a running maximum, not a loop."""
     places = np.arange(len(passages) + 1)[:, None]
-    match, mismatch, gap = (score << _START_BITS for score in (MATCH, MISMATCH, GAP))
+    mismatch, gap = MISMATCH << _START_BITS, GAP << _START_BITS
     ramp = places * gap
     cells = np.repeat(places, passages.shape[1], axis=1)
     best = cells.copy()
-    for word in items:
+    for word, match in zip(items, matches):
         diagonal = cells[:-1] + np.where(passages == word, match, mismatch)
         cells[1:] = np.maximum(np.maximum(diagonal, cells[1:] + gap), places[1:])
         cells = np.maximum.accumulate(cells - ramp) + ramp

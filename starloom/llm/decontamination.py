@@ -1,61 +1,70 @@
 """Finding benchmark items in training texts, also when they were edited: seed, then align.
 
-All word n-grams of the items are seeds. Where several lie on neighbouring diagonals of a text
-and an item, that passage is aligned with the item by Smith-Waterman, and the score decides.
-An item that is too short for that is looked up whole, as one n-gram.
+Rare word n-grams of the items are joined with the texts (`seeds.py`). Where several lie on
+neighbouring diagonals, that passage is aligned with the item by Smith-Waterman, once however many
+texts have it, and the score decides.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.alignment import MATCH, Spans, align
-from starloom.llm.arrays import as_lists, flattened, owners, unsigned
-from starloom.llm.bloom import build_filter, possibly_among
+from starloom.llm.arrays import flattened, unsigned
 from starloom.llm.rows import revise
-from starloom.llm.sharing import share, task, use_small_batches
-from starloom.llm.words import AT_PUNCTUATION, Words, folded, text_portions
+from starloom.llm.seeds import (
+    WIDTHS,
+    choose_seeds,
+    cut_passages,
+    item_grams,
+    seeded_diagonals,
+    word_hashes,
+)
+from starloom.llm.sharing import task, use_small_batches
 from starloom.operators.joins import lookup_join
 from starloom.sources.scratch import Scratch
 
 Batches = Iterator[pa.RecordBatch]
 
-_GRAMS = "key long, place int, gram long"
-
-# How many words insertions and deletions may shift a copy against its item.
-_DRIFT = 16
-
-# A text with more passages than this takes several rows, which bounds the size of a row.
-_PASSAGES_PER_ROW = 1000
+_ALIGNED = """
+    pair long, perfect int, own_perfect int, own_score int, score int, first_word int, end_word int
+"""
 
 
 @dataclass(frozen=True)
 class Sensitivity:
     """When a passage is aligned, and when it counts as a copy.
 
-    A seed has `seed_words` words, and a passage needs `min_seeds`; with the defaults, any five words
-    that are copied unchanged have them. A seed counts however common it is, so a text's verdict
-    does not depend on the other texts. In return, a phrase that many items share costs an
-    alignment for each of these items in each text that has it.
+    An n-gram is rare if at most `max_items` different items have it. A passage needs `min_seeds`
+    rare ones, which insertions and deletions may have shifted against each other by `drift` words.
 
-    An alignment gains 2 for a matching word and loses 1 for any other. A copy must score `share`
-    of its whole item, though no less than `min_words` matches and no more than `enough_words`.
-    An item of fewer than `min_words` words must be copied whole and unchanged.
+    An alignment gains 2 for a matching word and loses 1 for any other. A copy must score `share` of
+    its item, though no less than `min_words` matches, and no more than `enough_words` or the whole
+    item. Five words in a row that are not rare are a template, such as a common instruction: they
+    earn nothing towards this, and an item of nothing else must be copied whole.
+
+    Fewer than `min_words` words also meet by chance. So an item of n such words is taken for a
+    phrase of the language, and marks nothing, if more than `spread` ** n different texts have it.
     """
 
-    seed_words: int = 3
+    max_items: int = 8
     min_seeds: int = 3
+    drift: int = 16
     share: float = 0.5
-    min_words: int = 9
+    min_words: int = 7
     enough_words: int = 13
+    spread: float = 3.0
+
+    def required(self, perfect: Column) -> Column:
+        """The score that makes a copy of wording whose exact copy scores `perfect`."""
+        scaled = F.least(self.share * perfect, F.lit(MATCH * self.enough_words))
+        return F.least(perfect, F.greatest(scaled, F.lit(MATCH * self.min_words)))
 
 
 def find_overlaps(
@@ -68,9 +77,8 @@ def find_overlaps(
     `[first_word, end_word)`; these are null for a clean document. `n_items` counts the items found.
     Words are runs of letters and digits in lower case, so punctuation and layout do not matter.
 
-    Null and empty texts are clean, and items without words match nothing. All other items are
-    searched, so one that is a single common word marks every text with that word. Texts and
-    items are read whole, however long. Ties go to the least item id, then to the first place.
+    Null and empty texts are clean, and items without words match nothing. Texts and items are
+    read whole, however long. Ties go to the least item id, then to the first place.
     Repeated documents and those without an id are judged like any other, and a repeated item counts
     once. An empty benchmark leaves all documents clean, no documents give no rows, and other
     columns are ignored.
@@ -113,145 +121,95 @@ def _copies(docs: DataFrame, benchmark: DataFrame, sensitivity: Sensitivity) ->
     use_small_batches(spark)
     texts = docs.select(_key().alias("key"), F.make_valid_utf8("text").alias("text"))
     with Scratch(spark) as scratch:
-        distinct = benchmark.select("item_id", F.make_valid_utf8("text").alias("text")).distinct()
-        item, length = F.xxhash64("item_id", "text"), F.array_size(_word_hashes())
-        items = scratch.hold(distinct.withColumns({"item": item, "length": length}))
-        long = items.where(F.col("length") >= sensitivity.min_words)
-        passing = _aligned_copies(texts, long, sensitivity, scratch)
-
-        fewest = max(sensitivity.min_words, sensitivity.seed_words + sensitivity.min_seeds - 1)
-        short = items.where(F.col("length").between(1, fewest - 1))
-        if not short.isEmpty():
-            passing = passing.unionByName(_whole_copies(texts, short, scratch))
-
-        best = F.min(F.struct(-F.col("score"), "first_word", "end_word", "score")).alias("best")
-        copies = passing.groupBy("key", "item", "perfect").agg(best)
-        named = copies.join(items.select("item", "item_id"), "item")
-        places = "best.score", "best.first_word", "best.end_word"
-        return Scratch(spark).hold(named.select("key", "item_id", "perfect", *places))
-
-
-def _aligned_copies(
-    texts: DataFrame, items: DataFrame, sensitivity: Sensitivity, scratch: Scratch
-) -> DataFrame:
-    """The seeded passages whose alignment with their item scores enough."""
-    seeds = scratch.hold(_item_grams(items, sensitivity.seed_words))
-    hits = scratch.hold(_hits(texts, seeds, [sensitivity.seed_words]))
-    passages = scratch.hold(_passages(lookup_join(hits, seeds, "gram"), sensitivity.min_seeds))
-
-    with_words = passages.join(items.select("item", _word_hashes().alias("words")), "item")
-    number = F.row_number().over(Window.partitionBy("key").orderBy("item", "diagonal"))
-    parts = with_words.withColumn("part", F.floor(number / _PASSAGES_PER_ROW))
-    lists = parts.groupBy("key", "part").agg(
-        F.collect_list(F.struct("item", "diagonal", "words")).alias("passages")
-    )
-    needed = texts.where(possibly_among(passages.select("key"))("key"))
-    aligned = needed.join(lists, "key").mapInArrow(
-        task(_alignments),
-        "key long, item long, perfect int, score int, first_word int, end_word int",
-    )
-    required = F.greatest(
-        F.lit(MATCH * sensitivity.min_words),
-        F.least(sensitivity.share * F.col("perfect"), F.lit(MATCH * sensitivity.enough_words)),
+        valid = benchmark.select("item_id", F.make_valid_utf8("text").alias("text")).distinct()
+        named = scratch.hold(valid.withColumn("words", word_hashes("text")))
+        named = named.withColumn("item", F.xxhash64("words"))
+        distinct = named.dropDuplicates(["item"])
+        grams = item_grams(distinct, sensitivity.max_items, scratch)
+        seeds = scratch.hold(choose_seeds(grams, sensitivity.min_seeds))
+        items = scratch.hold(_with_templates(distinct, grams))
+
+        diagonals = scratch.hold(seeded_diagonals(texts, seeds, sensitivity.drift, scratch))
+        passages = cut_passages(texts, _spans(diagonals, items, sensitivity))
+        passages = scratch.hold(passages.withColumn("pair", F.xxhash64("item", "passage")))
+        passing = scratch.hold(_passing_alignments(passages, items, sensitivity))
+        found = lookup_join(passages.drop("passage"), passing, "pair")
+
+        places = [(F.col("first") + F.col(name)).alias(name) for name in ("first_word", "end_word")]
+        best = F.min(F.struct(-F.col("score"), *places, "score")).alias("best")
+        copies = _unless_common_phrases(found, sensitivity, scratch)
+        per_item = copies.groupBy("key", "item", "perfect").agg(best)
+        with_ids = lookup_join(per_item, named.select("item", "item_id"), "item")
+        results = "best.score", "best.first_word", "best.end_word"
+        return Scratch(spark).hold(with_ids.select("key", "item_id", "perfect", *results))
+
+
+def _with_templates(items: DataFrame, grams: DataFrame) -> DataFrame:
+    """Each item's `words`, its `perfect` score, and the places of the words of its `template`."""
+    shared = grams.where(F.isnotnull("holders") & (F.col("width") == WIDTHS[-1]))
+    covered = F.sequence("item_place", F.col("item_place") + WIDTHS[-1] - 1)
+    templates = shared.groupBy("item").agg(F.flatten(F.collect_list(covered)).alias("template"))
+    return items.join(templates, "item", "left").select(
+        "item",
+        "words",
+        (MATCH * F.size("words")).alias("perfect"),
+        F.coalesce(F.array_distinct("template"), F.array()).alias("template"),
     )
-    return aligned.where(F.col("score") >= required)
 
 
-def _whole_copies(texts: DataFrame, items: DataFrame, scratch: Scratch) -> DataFrame:
-    """The first place in each text where all the words of an item stand in a row."""
-    lengths = [row.length for row in items.select("length").distinct().collect()]
-    by_length = (
-        _item_grams(items.where(F.col("length") == n), n).withColumn("length", F.lit(n))
-        for n in lengths
-    )
-    wholes = scratch.hold(reduce(DataFrame.union, by_length))
-    firsts = _hits(texts, wholes, lengths).groupBy("key", "gram").agg(F.min("place").alias("place"))
-    perfect = MATCH * F.col("length")
-    return lookup_join(scratch.hold(firsts), wholes, "gram").select(
+def _spans(diagonals: DataFrame, items: DataFrame, sensitivity: Sensitivity) -> DataFrame:
+    """The words of a text that the item would cover, with room for the gaps that it can afford."""
+    perfect = F.col("perfect")
+    margin = F.least(perfect - sensitivity.required(perfect), F.lit(sensitivity.drift)).cast("int")
+    return lookup_join(diagonals, items.select("item", "perfect"), "item").select(
         "key",
         "item",
-        perfect.alias("perfect"),
-        perfect.alias("score"),
-        F.col("place").alias("first_word"),
-        (F.col("place") + F.col("length")).alias("end_word"),
-    )
-
-
-def _item_grams(items: DataFrame, width: int) -> DataFrame:
-    texts = items.select(F.col("item").alias("key"), "text")
-    return texts.mapInArrow(task(_grams, [width], None), _GRAMS).toDF("item", "item_place", "gram")
-
-
-def _hits(texts: DataFrame, item_grams: DataFrame, widths: Sequence[int]) -> DataFrame:
-    """The texts' n-grams of these widths that are among those of the items, and a few others."""
-    wanted = share(texts.sparkSession, build_filter(item_grams.select("gram"), 1e-4))
-    return texts.mapInArrow(task(_grams, widths, wanted), _GRAMS)
-
-
-def _passages(matches: DataFrame, min_seeds: int) -> DataFrame:
-    """Where in a text an item would begin, rounded down, if enough seeds agree on it."""
-    nearby = Window.partitionBy("key", "item").orderBy("diagonal").rangeBetween(0, _DRIFT)
-    return (
-        matches.select("key", "item", (F.col("place") - F.col("item_place")).alias("diagonal"))
-        .withColumn("seeds", F.count("*").over(nearby))
-        .where(F.col("seeds") >= min_seeds)
-        .withColumn("diagonal", F.col("diagonal") - F.pmod("diagonal", F.lit(_DRIFT)))
-        .select("key", "item", "diagonal")
-        .distinct()
+        F.greatest(F.col("low") - margin, F.lit(0)).alias("first"),
+        (F.col("high") + perfect / MATCH + margin).cast("int").alias("end"),
     )
 
 
-def _words(texts: pa.Array) -> Words:
-    return Words.of(folded(texts), AT_PUNCTUATION)
-
+def _passing_alignments(
+    passages: DataFrame, items: DataFrame, sensitivity: Sensitivity
+) -> DataFrame:
+    """Each distinct `pair` of an item and a passage whose alignment makes it a copy."""
+    pairs = passages.select("pair", "item", "passage").dropDuplicates(["pair"])
+    aligned = lookup_join(pairs, items, "item").mapInArrow(task(_alignments), _ALIGNED)
+    perfect, own = F.col("perfect"), F.col("own_perfect")
+    floor = F.least(perfect, F.when(own > 0, MATCH * sensitivity.min_words))
+    has_own_words = F.col("own_score") >= sensitivity.required(own)
+    return aligned.where(has_own_words & (F.col("score") >= floor))
 
-def _word_hashes() -> Column:
-    @F.arrow_udf("array<long>")
-    def hashes(texts: pa.Array) -> pa.Array:
-        words = _words(texts)
-        return as_lists(words.hashes.view(np.int64), words.offsets)
 
-    return hashes("text")
+def _unless_common_phrases(
+    found: DataFrame, sensitivity: Sensitivity, scratch: Scratch
+) -> DataFrame:
+    short = found.where(F.col("perfect") < MATCH * sensitivity.min_words)
+    counts = short.groupBy("item", "perfect").agg(F.count_distinct("content").alias("texts"))
+    common = counts.where(F.col("texts") > F.pow(sensitivity.spread, F.col("perfect") / MATCH))
+    return lookup_join(found, scratch.hold(common.select("item")), "item", "left_anti")
 
 
-def _grams(widths: Sequence[int], wanted: Broadcast | None, batches: Batches) -> Batches:
-    """Each text's n-grams with their places; only those that pass the Bloom filter, if given."""
-    for batch in batches:
-        for portion in text_portions(batch["text"]):
-            for grams, offsets in map(_words(batch["text"][portion]).ngrams, widths):
-                passes = wanted.value.contains(grams) if wanted else np.ones(len(grams), bool)
-                taken = np.flatnonzero(passes)
-                text = np.searchsorted(offsets, taken, "right") - 1
-                yield pa.record_batch(
-                    {
-                        "key": batch["key"][portion].take(text),
-                        "place": (taken - offsets[text]).astype(np.int32),
-                        "gram": grams[taken].view(np.int64),
-                    }
-                )
+def _alignments(batches: Batches) -> Batches:
+    """Align each `passage` with its item's `words`, and again without gains for the `template`."""
 
+    def spans(lists: pa.Array) -> Spans:
+        words, offsets = flattened(lists)
+        return Spans(unsigned(words), offsets[:-1], np.diff(offsets))
 
-def _alignments(batches: Batches) -> Batches:
     for batch in batches:
-        for portion in text_portions(batch["text"]):
-            some = batch[portion]
-            words = _words(some["text"])
-            passages, offsets = flattened(some["passages"])
-            text = owners(offsets)
-            item_words, item_offsets = flattened(passages.field("words"))
-            sizes, diagonals = np.diff(item_offsets), passages.field("diagonal").to_numpy()
-            lengths = np.diff(words.offsets)[text]
-            first = (diagonals - _DRIFT).clip(0, lengths)
-            end = (diagonals + sizes + 3 * _DRIFT).clip(0, lengths)
-            scores, starts, ends = align(
-                Spans(unsigned(item_words), item_offsets[:-1], sizes),
-                Spans(words.hashes, words.offsets[text] + first, end - first),
-            )
-            numbers = {
-                "perfect": MATCH * sizes,
-                "score": scores,
-                "first_word": first + starts,
-                "end_word": first + ends,
-            }
-            keys = {"key": some["key"].take(text), "item": passages.field("item")}
-            yield pa.record_batch(keys | {name: v.astype(np.int32) for name, v in numbers.items()})
+        items, passages = spans(batch["words"]), spans(batch["passage"])
+        scores, starts, ends = align(items, passages)
+        places, offsets = flattened(batch["template"])
+        gains = np.full(len(items.words), MATCH, np.uint64)
+        gains[np.repeat(items.starts, np.diff(offsets)) + places.to_numpy()] = 0
+        numbers = {
+            "perfect": MATCH * items.sizes,
+            "own_perfect": MATCH * (items.sizes - np.diff(offsets)),
+            "own_score": align(items, passages, gains)[0] if len(places) else scores,
+            "score": scores,
+            "first_word": starts,
+            "end_word": ends,
+        }
+        columns = {name: values.astype(np.int32) for name, values in numbers.items()}
+        yield pa.record_batch({"pair": batch["pair"], **columns})

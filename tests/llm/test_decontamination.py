@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import random
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from starloom.llm import decontamination
 from starloom.llm.alignment import GAP, MATCH, MISMATCH, Spans, align
 from starloom.llm.arrays import offsets_of
 from starloom.llm.decontamination import drop_contaminated, find_overlaps
-from tests.llm.corpus import documents, edited, keeps_clashes, odd_texts, prose
+from tests.llm.corpus import documents, edited, keeps_clashes, odd_texts, prose, sample_rows
 from tests.support import rows_of
 
 ITEMS = "item_id long, text string"
@@ -58,9 +61,9 @@ def test_copies_are_found_however_edited_or_common(spark):
     found = find_overlaps(docs, benchmark)
     flagged = {row.doc_id: row for row in found.where("contaminated").collect()}
     expected = {None: 1, 1: 1, 2: 1, 3: 1, 4: 1, 5: 3, 906: 2, **dict.fromkeys(range(100, 250), 2)}
-    # The first 300 texts all end in item 4, which is their best copy only if they have no other.
-    assert {n: row.item_id for n, row in flagged.items()} == dict.fromkeys(range(300), 4) | expected
-    assert flagged[2][3:] == (80, 1.0, 50, 90, 2) and flagged[906][-3:] == (120_000, 120_014, 2)
+    # The first 300 texts all end in item 4, which is one common word and marks none of them.
+    assert {n: row.item_id for n, row in flagged.items()} == expected
+    assert flagged[2][3:] == (80, 1.0, 50, 90, 1) and flagged[906][-3:] == (120_000, 120_014, 2)
     clean = drop_contaminated(docs, benchmark)
     assert found.count() == len(rows) == clean.count() + len(flagged) and keeps_clashes(clean)
 
@@ -89,7 +92,7 @@ def test_a_phrase_of_many_items_neither_hides_nor_fakes_a_copy(spark):
     assert rows_of(found.where("contaminated"), "doc_id", "item_id", "n_items") == expected
 
 
-def test_short_items_are_found_whole_and_unchanged(spark):
+def test_short_items_are_found_by_the_same_rule(spark):
     items = {n: [f"item{n}word{place}" for place in range(n)] for n in range(1, 10)}
     rows = [(n, prose(n, 20) + words + ["and"] + words) for n, words in items.items()]
     rows += [(10 + n, words) for n, words in items.items()]
@@ -102,10 +105,68 @@ def test_short_items_are_found_whole_and_unchanged(spark):
     found = find_overlaps(docs, benchmark).where("contaminated").drop("contaminated")
     expected = [(n, n, 2 * n, 1.0, 20, 20 + n, 1) for n in items]
     expected += [(10 + n, n, 2 * n, 1.0, 0, n, 1) for n in items]
+    # Those that still score seven matching words are copies by the same rule as long items.
+    expected += [(28, 8, 14, 0.875, 0, 7, 1), (38, 8, 15, 0.9375, 0, 9, 1)]
     assert rows_of(found) == expected
     assert drop_contaminated(docs, benchmark).count() == docs.count() - len(expected)
 
 
+@pytest.fixture
+def aligned(monkeypatch):
+    """The number of alignments of each search."""
+    counts, passing = [], decontamination._passing_alignments
+
+    def counting(passages, *others):
+        counts.append(passages.select("pair").distinct().count())
+        return passing(passages, *others)
+
+    monkeypatch.setattr(decontamination, "_passing_alignments", counting)
+    return counts
+
+
+def test_recall_against_aligning_every_text_with_its_item(spark):
+    # The edits are made up for the test.
+    chance, texts = random.Random(0), [text for (text,) in sample_rows("benchmark", "text")]
+    items = [text.lower().replace(".", "").replace(",", "").split() for text in texts[:60]]
+    items += [prose(n, 10) for n in range(10)]
+    edits = {
+        "every third": lambda item: [w if place % 3 < 2 else "zz" for place, w in enumerate(item)],
+        "a third": lambda item: edited(item, 1, len(item) // 3),
+        "one word": lambda item: [*item[:4], "zz", *item[5:]],
+        "gaps": lambda item: [
+            w for word in item for w in chance.choice([[word]] * 6 + [[], [word, "zz"]])
+        ],
+    }
+    copies = [(name, item, edit(item)) for name, edit in edits.items() for item in items]
+    rows = [(n, " ".join(prose(n + 99, 20) + copy)) for n, (_, _, copy) in enumerate(copies)]
+    benchmark = spark.createDataFrame([(n, " ".join(item)) for n, item in enumerate(items)], ITEMS)
+    found = rows_of(find_overlaps(documents(spark, rows), benchmark), "doc_id", "contaminated")
+    caught = {name: [] for name in edits}
+    for (name, item, copy), (_, is_flagged) in zip(copies, found):
+        if best_score(item, copy) >= max(14, min(len(item), 26)):
+            caught[name].append(is_flagged)
+        else:
+            assert not is_flagged
+    assert all(len(each) >= 40 and sum(each) >= 0.95 * len(each) for each in caught.values())
+    assert sum(caught["one word"]) == len(items)
+
+
+def test_wording_that_many_items_share_costs_no_alignment_and_marks_nothing(spark, aligned):
+    preamble, options = prose(1, 13), [prose(n, 5) for n in range(2, 12)]
+    items = [preamble + prose(n + 100, 10) for n in range(100)] + [preamble + ["lone"]]
+    # These have no rare n-gram at all.
+    items += [one + preamble[::-1] + other for one in options for other in options]
+    texts = [prose(n + 500, 20) + preamble + prose(n + 900, 9) for n in range(200)]
+    texts += [items[7], items[8][13:], items[100], items[150], ["lone"], items[150][:-1]]
+    rows = [*enumerate(map(" ".join, texts)), *((n, " ".join(items[7])) for n in range(300, 400))]
+    benchmark = spark.createDataFrame([(n, " ".join(item)) for n, item in enumerate(items)], ITEMS)
+    found = find_overlaps(documents(spark, rows), benchmark).where("contaminated")
+    expected = [(200, 7), (201, 8), (202, 100), (203, 150), *((n, 7) for n in range(300, 400))]
+    assert rows_of(found, "doc_id", "item_id") == expected
+    # Three distinct copies, ten items for each of two texts without rare grams, and a chance word.
+    assert aligned[0] <= 3 + 2 * len(options) + 1
+
+
 def test_empty_tables(spark):
     nothing = spark.createDataFrame([], ITEMS)
     found = find_overlaps(documents(spark, [(1, "some words")]), nothing)
