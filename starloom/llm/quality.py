@@ -6,6 +6,7 @@ of its vectors. See Rendle, "Factorization Machines" (2010).
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -19,7 +20,8 @@ from starloom.llm.features import COLUMNS, STATISTICS, Features, features_of
 from starloom.llm.sharing import share, task, use_small_batches
 from starloom.llm.words import text_portions
 
-_MOST_STEPS, _MOST_EPOCHS, _BATCH = 500, 60, 64
+# Training makes whole passes over the sample until it has taken this many steps, or passes.
+_ENOUGH_STEPS, _ENOUGH_PASSES, _BATCH = 500, 60, 64
 _LEARNING_RATE = 0.1
 # Adagrad starts from this sum of squares, so that one text cannot move a rare word far.
 _DAMPING = 0.02
@@ -72,8 +74,8 @@ def fit_quality(
     """Learn `quality` (0 or 1) in `labels` from the whole texts of the same `doc_id`.
 
     `metadata` are categorical expressions over `docs`. At most `max_rows` labelled documents are
-    used, chosen by a hash of their id; only their sparse features are collected. The result does
-    not depend on partitioning.
+    used, chosen by a hash of their id; only their sparse features are collected. Every one of them
+    is trained on, and the result does not depend on partitioning.
 
     Labels that are null or lack a document are ignored, and several for one id are averaged. A
     repeated document counts once. Without any label, every text scores 0.5.
@@ -168,16 +170,21 @@ def _train(examples: pa.Table, rank: int) -> FactorisationMachine:
     # Vectors that are all zero would stay so. Those of words grow from their interactions.
     model.factors[:, :STATISTICS] = random.normal(0, 0.05, (rank, STATISTICS))
     squares = np.full((rank + 1, COLUMNS), _DAMPING, np.float32)
-    size = min(_BATCH, len(labels))
-    for _ in range(min(_MOST_STEPS, _MOST_EPOCHS * len(labels) // size)):
-        picked = random.choice(len(labels), size, replace=False)
+    for picked in _batches(len(labels), random):
         sizes = offsets[picked + 1] - offsets[picked]
         entries = ranges(offsets[picked], sizes)
-        batch = Features(size, owners(offsets_of(sizes)), columns[entries], values[entries])
+        batch = Features(len(picked), owners(offsets_of(sizes)), columns[entries], values[entries])
         _descend(model, model.standardised(batch), labels[picked], squares)
     return model
 
 
+def _batches(count: int, random: np.random.Generator) -> Iterator[np.ndarray]:
+    """Row numbers in a new order for every pass, so that all rows count equally."""
+    steps = math.ceil(count / _BATCH)
+    for _ in range(min(math.ceil(_ENOUGH_STEPS / steps), _ENOUGH_PASSES)):
+        yield from np.array_split(random.permutation(count), steps)
+
+
 def _descend(
     model: FactorisationMachine, batch: Features, labels: np.ndarray, squares: np.ndarray
 ) -> None:
@@ -187,7 +194,9 @@ def _descend(
     errors = (probabilities - labels) / count
     model.bias -= _LEARNING_RATE * float(errors.sum())
     used, which = np.unique(columns, return_inverse=True)
-    others = (total[rows] - factor[columns] * values for total, factor in zip(totals, model.factors))
+    others = (
+        total[rows] - factor[columns] * values for total, factor in zip(totals, model.factors)
+    )
     slopes = [(model.weights, 1.0, _WEIGHT_PENALTY)]
     slopes += [(factor, rest, _FACTOR_PENALTY) for factor, rest in zip(model.factors, others)]
     pulls = errors[rows] * values

@@ -4,10 +4,11 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from starloom.llm.features import COLUMNS, STATISTICS, features_of
-from starloom.llm.quality import FactorisationMachine, fit_quality, score_quality
+from starloom.llm.quality import FactorisationMachine, _batches, fit_quality, score_quality
 from starloom.llm.queries import quality_scores, read_table
 from tests.llm.corpus import documents, keeps_clashes, odd_texts, prose
 from tests.support import rows_of, sample_data
@@ -24,10 +25,18 @@ def test_the_linear_formula_sums_all_pairs_of_features():
         own = features.rows == row
         entries = list(zip(features.columns[own], features.values[own]))
         logit = 0.2 + sum(weights[column] * value for column, value in entries)
-        logit += sum(factors[:, i] @ factors[:, j] * x * y for (i, x), (j, y) in combinations(entries, 2))
+        logit += sum(
+            factors[:, i] @ factors[:, j] * x * y for (i, x), (j, y) in combinations(entries, 2)
+        )
         assert np.isclose(score, 1 / (1 + np.exp(-logit)))
 
 
+@pytest.mark.parametrize("count", [1, 100, 10_000, 100_000])
+def test_training_sees_every_row_of_its_sample_equally_often(count):
+    seen = np.bincount(np.concatenate(list(_batches(count, np.random.default_rng(0)))))
+    assert len(seen) == count and seen.min() == seen.max() > 0
+
+
 def test_held_out_accuracy(spark):
     folder = sample_data("sf0.01")
     scored = quality_scores(spark, folder).join(read_table(spark, folder, "labels"), "doc_id")
@@ -42,7 +51,9 @@ def test_an_interaction_of_metadata_and_structure_is_learned(spark):
     labels = [(n, int(n % 4 in (1, 2))) for n in range(400)]
     metadata = [F.col("doc_id") % 2]
     model = fit_quality(docs, spark.createDataFrame(labels[:300], LABELS), metadata, max_rows=250)
-    assert rows_of(score_quality(docs, model, metadata), "doc_id", "predicted")[300:] == labels[300:]
+    assert rows_of(
+        score_quality(docs, model, metadata), "doc_id", "predicted"
+    )[300:] == labels[300:]
 
 
 def test_odd_documents_and_labels(spark):
