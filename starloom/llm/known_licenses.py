@@ -1,4 +1,4 @@
-"""A starting catalogue for the licence scan: short public licences, and notices of longer ones."""
+"""A starting catalogue for the licence scan: public licences, and the notices that name them."""
 
 from __future__ import annotations
 
@@ -60,6 +60,23 @@ TEXTS = {
     "MIT-0": _MIT_GRANT + _MIT_DISCLAIMER,
 }
 
+# The `licenses.digests` of long public texts: whole, and without the appendix if they have one.
+DIGESTS = {
+    "Apache-2.0": [-7847177655363759434, 1589137605632467333],
+    "Artistic-1.0-Perl": [769902312949813830],
+    "CC0-1.0": [-3497201178359514744],
+    "GFDL-1.2": [-7129746693464626377],
+    "GFDL-1.3": [-8643869308285117435],
+    "GPL-1.0": [1872744368156391641, 236510334422842345],
+    "GPL-2.0": [-2811039091144296974, -2195128666236978522],
+    "GPL-3.0": [-8261504924897785660, 566915742400831894],
+    "LGPL-2.0": [-4979089106088089534, 2436079748822998069],
+    "LGPL-2.1": [-1448241042090804471, 7586853811326752963],
+    "LGPL-3.0": [5545908631551560975],
+    "MPL-1.1": [567595283404658600],
+    "MPL-2.0": [2724385409491063454],
+}
+
 # What notices and titles call a licence, besides its identifier.
 _NAMES = {
     "AGPL-3.0": ["GNU Affero General Public License 3", "GNU AGPL 3", "AGPL 3"],
@@ -85,7 +102,7 @@ _COMMONS_CONDITIONS = {
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """`license_id` and `text` of each full text, with and without a title, and of each notice."""
+    """`license_id` and `text` or `digest` of each full text and of each notice."""
     names = {license_id: [] for license_id in TEXTS} | _NAMES
     for code, conditions in _COMMONS_CONDITIONS.items():
         for version, scope in (("3.0", "Unported"), ("4.0", "International")):
@@ -103,4 +120,6 @@ def known_licenses(spark: SparkSession) -> DataFrame:
         for license_id, text in TEXTS.items()
         for title in ("", "{} License\n", "The {0} License ({0})\n")
     ]
-    return spark.createDataFrame(rows, "license_id string, text string")
+    hashed = [(license_id, None, digest) for license_id, each in DIGESTS.items() for digest in each]
+    entries = [*((*row, None) for row in rows), *hashed]
+    return spark.createDataFrame(entries, "license_id string, text string, digest long")

@@ -1,6 +1,6 @@
 """Recognising licences by the digest of their canonical form.
 
-The form follows the SPDX matching guidelines: case, white space, punctuation, copyright lines and
+The form follows the SPDX matching guidelines: case, white space, punctuation, copyright notices and
 equivalent spellings make no difference, and every other word does.
 """
 
@@ -20,11 +20,22 @@ from starloom.llm.words import WIDE_PUNCTUATION, text_portions
 from starloom.operators.joins import lookup_join
 from starloom.sources.scratch import Scratch
 
-# A line that claims a copyright. One that merely begins with the word, as a wrapped sentence of
-# a licence may, has no sign, year or placeholder after it.
-_COPYRIGHT_LINE = (
-    r"(?m)^[^a-z0-9\n]*?(?:(?:portions )?copyright[ :]*(?:©|\(c\)|[0-9<\[{])|©|\(c\) *[0-9]{4}"
-    r"|all rights reserved[^a-z0-9\n]*$).*$"
+# What opens a copyright notice. A sentence that merely has the word has no sign, year or
+# placeholder after it.
+_CLAIM = r"(?:\b(?:portions )?copyright[\s:]*(?:©|\(c\)|[0-9]{4})|©|\(c\) *[0-9]{4})"
+_BLANK_NOTICE = r"\bcopyright[\s:]*(?:©|\(c\))?(?:[\s,]*[<\[{][^>\]}]{1,40}[>\]}])+"
+
+# A notice ends with its sentence or its line, or where a licence begins. Initials, titles and the
+# dots within addresses end nothing.
+_HOLDER = r"(?:\b(?:[a-z]|dr|mrs?|ms|prof|st)\.|\.\S|[^.;!\n])*?"
+_NOTICE_END = (
+    r"(?:\b(permission (?:is hereby|to use)|redistribution and use|spdx-licen|licen[cs]ed under)"
+    r"|\. and (?:its |other )?(?:affiliates|contributors|others)\b|[.;!]\B|$)"
+)
+_NOTICES = (
+    (_BLANK_NOTICE, ""),
+    (f"(?m){_CLAIM}{_HOLDER}{_NOTICE_END}", r"\1"),
+    (r"\ball\s+rights\s+reserved\b", ""),
 )
 
 # Spellings and phrases that mean the same, each with the form that it is reduced to.
@@ -46,7 +57,7 @@ _EQUIVALENTS = (
         "licensed under ",
     ),
 )
-_REWRITES = ((_COPYRIGHT_LINE, ""), (WIDE_PUNCTUATION, " "), *_EQUIVALENTS)
+_REWRITES = (*_NOTICES, (WIDE_PUNCTUATION, " "), *_EQUIVALENTS)
 _ANY_REWRITE = "|".join(f"(?:{pattern})" for pattern, _ in _REWRITES)
 
 _IS_KEPT = bytes(
@@ -57,12 +68,13 @@ _IS_KEPT = bytes(
 def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
     """For each `doc_id`: the `license` that its entire text is, and all `licenses` found in it.
 
-    `known` has `license_id` and `text`, for full texts and one-line notices alike. The entire text
-    and each entire line are reduced to a digest and joined with the known digests, which are
-    broadcast if they are small enough. `notice_lines` numbers the lines that matched, from 0. A
-    licence with a word changed is deliberately not recognised.
+    `known` has `license_id` and `text`, for full texts and one-line notices alike. A row may give
+    its `digest` in place of the text. The entire text and each entire line are reduced to a digest
+    and joined with the known digests, which are broadcast if they are small enough. `notice_lines`
+    numbers the lines that matched, from 0. Of a copyright notice only its own sentence is ignored.
+    A licence with a word changed or a condition added is deliberately not recognised.
 
-    Null and empty texts, and those of punctuation and copyright lines only, match nothing: their
+    Null and empty texts, and those of punctuation and copyright notices only, match nothing: their
     `license` is null and the lists are empty. Texts may have any length. If several ids share a
     digest, all are listed and `license` is the least. Rows with the same `doc_id`, null included,
     are reported as one. Known rows with a null are ignored. No documents give no rows, and other
@@ -73,7 +85,9 @@ def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
     def digest(texts: pa.Array) -> pa.Array:
         return digests(texts)
 
-    catalogue = known.select("license_id", digest(F.make_valid_utf8("text")).alias("digest"))
+    given = ["digest"] if "digest" in known.columns else []
+    known_digest = F.coalesce(*given, digest(F.make_valid_utf8("text")))
+    catalogue = known.select("license_id", known_digest.alias("digest"))
     catalogue = Scratch(docs.sparkSession).hold(catalogue.dropna().distinct())
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
     units = texts.mapInArrow(_units, "doc_id long, line int, digest long")

@@ -47,7 +47,9 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each page's host and path, the rule that decides it, and whether it is allowed."""
     rules = spark.createDataFrame(list(URL_RULES), "verdict string, host string, path string")
-    return judge_urls(read_table(spark, folder, "pages").select("page_id", "url"), rules).drop("url")
+    return judge_urls(
+        read_table(spark, folder, "pages").select("page_id", "url"), rules
+    ).drop("url")
 
 
 def document_shards(spark: SparkSession, folder: str, shards: int = 8) -> DataFrame:
@@ -98,9 +100,12 @@ def fingerprint_classes(spark: SparkSession, folder: str) -> DataFrame:
     return banded_classes(read_table(spark, folder, "documents"))
 
 
-def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
-    """The licences that each document is or names."""
-    return scan_licenses(read_table(spark, folder, "documents"), known_licenses(spark))
+def document_licenses(spark: SparkSession, folder: str, catalogue: str | None = None) -> DataFrame:
+    """The licences that each document is or names. A `catalogue` table adds further ones."""
+    known = known_licenses(spark)
+    if catalogue:
+        known = known.unionByName(read_table(spark, folder, catalogue), allowMissingColumns=True)
+    return scan_licenses(read_table(spark, folder, "documents"), known)
 
 
 def duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
@@ -151,10 +156,13 @@ def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def describe_runs(docs: DataFrame) -> DataFrame:
-    """Each document's number of periodic runs, its longest, and digests of all and of what stays."""
-    longest = F.array_min(F.transform("runs", lambda run: F.struct(-run.length, run.start, run.period, run.alias("run"))))
-    lines = F.transform("runs", lambda run: F.format_string("%d,%d,%d\n", run.start, run.length, run.period))
-    return find_runs(docs.select("doc_id", "text")).withColumn("longest", longest["run"]).select(
+    """Each document's number of runs, its longest, and digests of all runs and of what stays."""
+    ranked = "transform(runs, run -> struct(-run.length, run.start, run.period, run AS run))"
+    lines = F.transform(
+        "runs", lambda r: F.format_string("%d,%d,%d\n", r.start, r.length, r.period)
+    )
+    found = find_runs(docs.select("doc_id", "text"))
+    return found.withColumn("longest", F.array_min(F.expr(ranked))["run"]).select(
         "doc_id",
         F.size("runs").cast("long").alias("n_runs"),
         "longest.*",

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import re
 import textwrap
+from pathlib import Path
 
 import pyarrow as pa
+import pytest
 
-from starloom.llm.known_licenses import TEXTS, known_licenses
+from starloom.llm.known_licenses import DIGESTS, TEXTS, known_licenses
 from starloom.llm.licenses import digests, scan_licenses
-from tests.llm.corpus import documents, odd_texts
-from tests.support import rows_of
+from starloom.llm.queries import document_licenses
+from tests.llm.corpus import documents, odd_texts, sample_rows
+from tests.support import rows_of, sample_data
 
 
 def test_a_digest_ignores_form_but_no_word():
@@ -28,7 +32,10 @@ def test_a_digest_ignores_form_but_no_word():
 def test_entire_texts_and_entire_lines_are_recognised(spark):
     rows = [
         (1, f"The MIT Licence (MIT)\n\nCopyright 2031 Ann Example\n{TEXTS['MIT']}"),
-        (2, "Words.\nDistributed under the terms of the GNU GPL v3\n// SPDX-License-Identifier: ISC"),
+        (
+            2,
+            "Words.\nDistributed under the terms of the GNU GPL v3\n// SPDX-License-Identifier: ISC",
+        ),
         (3, "It is not licensed under the MIT License.\nLicensed under CC BY-NC 4.0 and others."),
         (4, TEXTS["MIT"] + " The Software shall be used for good."),
         (5, "Copyright 2031 Ann Example\n---"),
@@ -40,9 +47,60 @@ def test_entire_texts_and_entire_lines_are_recognised(spark):
 
 
 def test_ties_and_empty_tables(spark, no_broadcasts):
-    known = [("b", "Ours."), ("a", "ours"), ("a", "ours"), (None, "ours"), ("c", None), ("d", "...")]
+    known = [
+        ("b", "Ours."), ("a", "ours"), ("a", "ours"), (None, "ours"), ("c", None), ("d", "...")
+    ]
     known = spark.createDataFrame(known, "license_id string, text string")
     docs = documents(spark, [(1, "OURS!"), (2, "")])
     assert rows_of(scan_licenses(docs, known)) == [(1, "a", ["a", "b"], [0]), (2, None, [], [])]
     assert rows_of(scan_licenses(docs, known.limit(0)), "licenses") == [([],), ([],)]
     assert scan_licenses(docs.limit(0), known).isEmpty()
+
+
+def test_only_the_sentence_of_a_copyright_notice_is_ignored(spark):
+    mit = " ".join(TEXTS["MIT"].split())
+    texts = {
+        "Copyright 2020 Ann. Licensed under the MIT License.": "MIT",
+        "(c) 2020 Dr. A. B. Example <ann@mail.example>; licensed under MIT": "MIT",
+        f"Copyright 2020 Ann. All rights reserved. {mit}": "MIT",
+        f"MIT License Copyright (c) 2020 Ann Example {mit}": "MIT",
+        f"Copyright © 2020 Example, Inc. and its affiliates.\n{mit}": "MIT",
+        f"{mit}\nCopyright 2020 Ann. Commercial use is forbidden.": None,
+    }
+    found = scan_licenses(documents(spark, enumerate(texts)), known_licenses(spark))
+    assert rows_of(found, "doc_id", "license") == list(enumerate(texts.values()))
+
+
+def test_the_long_licences_of_the_operating_system_are_recognised(spark):
+    folder = Path("/usr/share/common-licenses")
+    paths = {name: folder / re.sub(r"(?<=GPL-\d)\.0|-1.0-Perl", "", name) for name in DIGESTS}
+    if not all(path.exists() for path in paths.values()):
+        pytest.skip("this system has no copies of the licences")
+    texts = [(name, path.read_text()) for name, path in paths.items()]
+    common = [(name, text) for name, text in texts if name in ("Apache-2.0", "GPL-3.0", "MPL-2.0")]
+    texts += [(name, textwrap.fill(" ".join(text.upper().split()), 200)) for name, text in common]
+    apache = paths["Apache-2.0"].read_text()
+    texts += [
+        ("Apache-2.0", apache.replace("[yyyy] [name of copyright owner]", "2031 Ann Example"))
+    ]
+    texts += [("Apache-2.0", apache.partition("APPENDIX")[0])]
+    docs = documents(spark, [(n, text) for n, (_, text) in enumerate(texts)])
+    found = rows_of(scan_licenses(docs, known_licenses(spark)), "doc_id", "license")
+    assert found == [(n, name) for n, (name, _) in enumerate(texts)]
+
+
+def test_the_query_against_comparing_lines_in_plain_python(spark):
+    def plain(line: str) -> str:
+        line = re.sub(r"(copyright|©).*?(\. |$)|all rights reserved", "", line.lower())
+        line = re.sub(
+            r"^\W*(this \w+ is )?(licen[cs]ed|released|distributed) under (the )?", "under", line
+        )
+        return re.sub(r"\W|\bv(ersion)? ?(?=\d)", "", line)
+
+    known = {plain(text): name for name, text, _ in known_licenses(spark).collect() if text}
+    expected = [
+        (n, sorted({known.get(plain(line)) for line in text.split("\n")} - {None}))
+        for n, text in sample_rows("documents", "doc_id", "text")
+    ]
+    found = rows_of(document_licenses(spark, sample_data("sf0.01")), "doc_id", "licenses")
+    assert found == sorted(expected) and any(names for _, names in found)
