@@ -7,6 +7,8 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.session import shuffle_partitions
+
 # The markers of the ChatML template: START, role, line feed, text, END, line feed.
 START, END = "<|im_start|>", "<|im_end|>"
 
@@ -14,6 +16,9 @@ START, END = "<|im_start|>", "<|im_end|>"
 _TEXT_ESCAPES = (("&", "&amp;"), ("<|", "&lt;|"))
 _ROLE_ESCAPES = (*_TEXT_ESCAPES, ("\n", "&#10;"))
 
+# A task builds at most this many examples of one conversation in a row.
+_BLOCK = 32
+
 
 def expand_replies(
     turns: DataFrame, reply_role: str = "assistant", keep_unanswered: bool = False
@@ -30,8 +35,9 @@ def expand_replies(
 
     A null text or role is empty, and a null `conv_id` is one more conversation. Turns are ordered
     by `turn` with null last, then by role and text; a repeated row is a turn of its own. Texts are
-    never cut. An example is one value, so a conversation must fit in memory, and its examples grow
-    with the square of its turns. No turns give no rows, and other columns are ignored.
+    never cut. An example is one value, so a conversation must fit in memory. Its examples grow
+    with the square of its turns, so those of a long one are built in blocks by many tasks. No turns
+    give no rows, and other columns are ignored.
     """
     role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
     turn = F.struct(F.isnull("turn"), F.col("turn"), role.alias("role"), text.alias("text"))
@@ -47,12 +53,12 @@ def expand_replies(
         F.transform("turns", lambda each: each["role"] == reply_role).alias("replies"),
         F.filter(F.sequence(F.lit(0), F.size("turns") - 1), ends_example).alias("ends"),
     )
-    examples = rendered.select("*", F.posexplode("ends").alias("example", "end"))
+    examples = _in_blocks(rendered).select("*", F.posexplode("ends").alias("example", "end"))
     frame = F.length(_render(F.struct(F.lit(reply_role).alias("role"), F.lit("").alias("text"))))
     reply_length = F.length(F.get("rendered", "end")) - frame
     return examples.select(
         "conv_id",
-        "example",
+        (F.col("skipped") + F.col("example")).alias("example"),
         (F.col("end") + 1).alias("n_turns"),
         F.array_join(F.slice("rendered", 1, F.col("end") + 1), "").alias("text"),
         F.when(F.get("replies", "end"), reply_length).otherwise(0).alias("loss_length"),
@@ -80,6 +86,20 @@ def trainable_text() -> Column:
     return _unescape(masked, _TEXT_ESCAPES)
 
 
+def _in_blocks(conversations: DataFrame) -> DataFrame:
+    """Rows with at most a block of `ends`, after `skipped` others. Only long conversations move."""
+    is_long, skipped = F.size("ends") > _BLOCK, F.col("skipped")
+    starts = F.explode(F.sequence(F.lit(0), F.size("ends") - 1, F.lit(_BLOCK)))
+    blocks = (
+        conversations.where(is_long)
+        .withColumn("skipped", starts)
+        .withColumn("ends", F.slice("ends", skipped + 1, _BLOCK))
+        .withColumn("rendered", F.slice("rendered", 1, F.array_max("ends") + 1))
+        .repartition(shuffle_partitions(conversations.sparkSession), "conv_id", "skipped")
+    )
+    return conversations.where(~is_long).withColumn("skipped", F.lit(0)).union(blocks)
+
+
 def _render(turn: Column) -> Column:
     role, text = _escape(turn["role"], _ROLE_ESCAPES), _escape(turn["text"], _TEXT_ESCAPES)
     return F.concat(F.lit(START), role, F.lit("\n"), text, F.lit(END + "\n"))

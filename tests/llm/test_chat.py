@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+import zlib
+
 from pyspark.sql import functions as F
 
 from starloom.llm.chat import END, START, expand_replies, parse_turns, trainable_text
@@ -12,7 +15,9 @@ TURNS = "conv_id long, turn long, role string, text string"
 
 
 def test_each_reply_is_an_example_with_only_itself_trainable(spark):
-    said = [("user", "Hi"), ("assistant", "Ho 🙂"), ("user", "So?"), ("assistant", "No"), ("user", "Oh")]
+    said = [
+        ("user", "Hi"), ("assistant", "Ho 🙂"), ("user", "So?"), ("assistant", "No"), ("user", "Oh")
+    ]
     turns = spark.createDataFrame([(1, n, *turn) for n, turn in enumerate(said)][::-1], TURNS)
     examples = expand_replies(turns)
     blocks = [f"{START}{role}\n{text}{END}\n" for role, text in said]
@@ -21,7 +26,23 @@ def test_each_reply_is_an_example_with_only_itself_trainable(spark):
         ("".join(blocks[:2]), "Ho 🙂"),
         ("".join(blocks[:4]), "No"),
     ]
-    assert plan_of(examples).count("Exchange") == 1 and "Python" not in plan_of(examples)
+    # Turns are shuffled by conversation, and only the blocks of long conversations again.
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*), \d+\)", plan_of(examples))
+    assert {re.sub(r"#\w+", "", keys) for keys in shuffles} == {"conv_id", "conv_id, skipped"}
+    assert "Python" not in plan_of(examples)
+
+
+def test_the_examples_of_a_long_conversation_are_built_by_several_tasks(spark):
+    said = [(("user", "assistant")[n % 2], f"turn {n}") for n in range(2000)]
+    turns = spark.createDataFrame([(1, n, *turn) for n, turn in enumerate(said)], TURNS)
+    built = expand_replies(turns).select(
+        "example", F.crc32("text"), trainable_text(), F.spark_partition_id()
+    )
+    rows, blocks = rows_of(built), [f"{START}{role}\n{text}{END}\n".encode() for role, text in said]
+    expected = [
+        (n, zlib.crc32(b"".join(blocks[: 2 * n + 2])), said[2 * n + 1][1]) for n in range(1000)
+    ]
+    assert [row[:3] for row in rows] == expected and len({row[3] for row in rows}) >= 4
 
 
 def test_odd_turns_survive_a_round_trip(spark):
