@@ -22,6 +22,8 @@ from starloom.llm.bloom import build_filter, possibly_among
 from starloom.llm.minhash import Index
 from starloom.llm.sharing import share, task, use_small_batches
 from starloom.operators.components import connected_components
+from starloom.operators.joins import is_hot, salted_join
+from starloom.session import shuffle_partitions
 from starloom.sources.scratch import Scratch
 
 _SET = ["n_shingles", "digest", "signature"]
@@ -58,7 +60,7 @@ def similarity_classes(docs: DataFrame, index: Index) -> DataFrame:
         )
         rows = signed.select("doc_id", "n_shingles", set_key.alias("set"), linkable.alias("linked"))
         component = F.when(F.col("linked"), F.col("root")).otherwise(F.col("doc_id"))
-        result = rows.join(classes, "set", "left").withColumn("component_id", component)
+        result = salted_join(rows, classes, "set", "left").withColumn("component_id", component)
         return Scratch(spark).hold(result.select("doc_id", "n_shingles", "component_id"))
 
 
@@ -73,10 +75,17 @@ def _bucket_members(sets: DataFrame, index: Index, scratch: Scratch) -> DataFram
     pivot, count = F.min("doc_id").alias("pivot"), F.count("*").alias("count")
     shared = scratch.hold(dealt(None).groupBy("bucket").agg(pivot, count).where("count > 1"))
     wanted = share(sets.sparkSession, build_filter(shared.select("bucket"), 0.02))
-    members = dealt(wanted).join(shared, "bucket")
+    members = salted_join(dealt(wanted), shared, "bucket", hot=_crowded(shared, "bucket"))
     return scratch.hold(members.where(F.col("doc_id") != F.col("pivot")))
 
 
+def _crowded(counts: DataFrame, key: str) -> Column:
+    """A test for the keys whose `count` would overfill a partition, of which there are few."""
+    total = counts.agg(F.sum("count")).first()[0] or 0
+    crowded = counts.where(F.col("count") > total / shuffle_partitions(counts.sparkSession))
+    return F.col(key).isin([row[0] for row in crowded.select(key).collect()])
+
+
 def _pivot_tiles(members: DataFrame, sets: DataFrame, index: Index) -> DataFrame:
     """Tile members for the candidate pairs of a document and a pivot."""
 
@@ -86,13 +95,11 @@ def _pivot_tiles(members: DataFrame, sets: DataFrame, index: Index) -> DataFrame
         return pa.array(index.may_link(differing, size.to_numpy(), other_size.to_numpy()))
 
     signatures = sets.select("doc_id", "n_shingles", "signature")
-    pairs = (
-        members.groupBy("doc_id", "pivot")
-        .agg(F.max("count").alias("count"))
-        .join(signatures, "doc_id")
-        .join(signatures.toDF("pivot", "pivot_size", "pivot_signature"), "pivot")
-        .where(may_link("signature", "pivot_signature", "n_shingles", "pivot_size"))
-    )
+    followers = members.groupBy("doc_id", "pivot").agg(F.max("count").alias("count"))
+    leaders = signatures.toDF("pivot", "pivot_size", "pivot_signature")
+    pairs = salted_join(
+        followers.join(signatures, "doc_id"), leaders, "pivot", hot=is_hot(members, "pivot")
+    ).where(may_link("signature", "pivot_signature", "n_shingles", "pivot_size"))
     block = F.pmod(F.xxhash64("doc_id"), _blocks(F.col("count") * _weight()))
     follower = F.struct(F.col("doc_id"), F.array("pivot").alias("partners"))
     leader = F.struct(F.col("pivot").alias("doc_id"), F.array().alias("partners"))
@@ -140,10 +147,12 @@ def _confirm(members: DataFrame, texts: DataFrame, index: Index, scratch: Scratc
     """The links among tile members; only their texts are shuffled."""
     members = scratch.hold(members)
     needed = texts.where(possibly_among(members.select("doc_id"))("doc_id"))
+    # In order, so that the same text stands for a repeated id however the rows arrive.
+    listed = F.sort_array(F.collect_list(F.struct("doc_id", "label", "partners", "text")))
     links = (
         members.join(needed, "doc_id")
         .groupBy(*_TILE)
-        .agg(F.collect_list(F.struct("doc_id", "label", "partners", "text")).alias("members"))
+        .agg(listed.alias("members"))
         .select("members")
     )
     return links.mapInArrow(task(tiles.confirm, index), "one long, other long")
