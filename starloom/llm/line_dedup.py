@@ -21,7 +21,7 @@ def remove_boilerplate(
     site: Column,
     ratio: float = 0.01,
     min_pages: int = 3,
-    distinct_texts: bool = False,
+    classes: DataFrame | None = None,
 ) -> DataFrame:
     """Drop from each `text` the lines that are on more than `ratio` of its site's pages.
 
@@ -30,8 +30,9 @@ def remove_boilerplate(
     end at line feeds and are compared by a 64-bit hash, without the spaces, tabs and carriage
     returns around them. `removed_lines` is added, and all other bytes of a text stay.
 
-    With `distinct_texts`, a site's rows with the same text are one page, so the lines of a text do
-    not become boilerplate by its being copied. That shuffles the hashes of each text and its lines.
+    `classes` gives each `doc_id` a `component_id`, as `near_duplicate_classes` does. A site's rows
+    of one class are then one page, so the lines of a text do not become boilerplate by its being
+    copied, with or without edits. Rows without an id are one page if their texts are equal.
 
     Lines are counted with partial aggregation, so a huge site or a ubiquitous line costs one row
     per task. A site has fewer boilerplate lines than its mean lines per page divided by `ratio`,
@@ -46,16 +47,16 @@ def remove_boilerplate(
     if not 0 < ratio <= 1:
         raise ValueError("ratio must be above 0 and at most 1")
     pages = wrapped(docs, site=F.xxhash64(site), lines=F.split("text", "\n"))
-    counted, keys = pages, F.array_distinct(F.transform("lines", _key))
-    if distinct_texts:
-        hashed = pages.select("site", F.xxhash64("lines").alias("page"), keys.alias("keys"))
-        counted, keys = hashed.dropDuplicates(["site", "page"]), F.col("keys")
-    totals = counted.groupBy("site").agg(F.count("*").alias("total"))
+    counted, keys, count = pages, F.array_distinct(F.transform("lines", _key)), F.count("*")
+    if classes is not None:
+        counted = _by_class(pages, keys, classes)
+        keys, count = F.col("keys"), F.count_distinct("page")
+    totals = counted.groupBy("site").agg(count.alias("total"))
     repeated = (
-        counted.select("site", F.explode(keys).alias("key"))
+        counted.withColumn("key", F.explode(keys))
         .where(F.col("key") != F.xxhash64(F.lit("")))
         .groupBy("site", "key")
-        .agg(F.count("*").alias("pages"))
+        .agg(count.alias("pages"))
         .where(F.col("pages") >= min_pages)
     )
     boilerplate = Scratch(docs.sparkSession).hold(
@@ -72,6 +73,17 @@ def remove_boilerplate(
     )
 
 
+def _by_class(pages: DataFrame, keys: Column, classes: DataFrame) -> DataFrame:
+    """Each row's `site`, the `keys` of its lines, and the `page` that it counts as."""
+    scratch, doc_id = Scratch(pages.sparkSession), F.col("row.doc_id").cast("long")
+    own_page = F.coalesce(doc_id, F.xxhash64("lines")).alias("doc_id")
+    hashed = scratch.hold(pages.select("site", own_page, keys.alias("keys")))
+    copies = classes.where(F.col("doc_id") != F.col("component_id"))
+    originals = scratch.hold(copies.groupBy("doc_id").agg(F.min("component_id").alias("original")))
+    joined = lookup_join(hashed, originals, "doc_id", "left")
+    return joined.withColumn("page", F.coalesce("original", "doc_id"))
+
+
 def _without(lines: Column, boilerplate: Column) -> Column:
     """The lines whose keys are not in `boilerplate`, which may be null."""
 

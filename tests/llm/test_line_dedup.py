@@ -1,11 +1,14 @@
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from starloom.llm.line_dedup import remove_boilerplate
-from tests.llm.corpus import documents, keeps_clashes, odd_texts
-from tests.support import plan_of, rows_of
+from starloom.llm.queries import boilerplate_free_texts
+from tests.llm.corpus import documents, keeps_clashes, odd_texts, sample_rows
+from tests.support import plan_of, rows_of, sample_data
 
 
 @pytest.mark.parametrize("threshold", ["10m", "-1"])
@@ -27,3 +30,24 @@ def test_a_line_goes_only_where_it_is_frequent(spark, configure, threshold):
 
 def test_no_documents_give_no_rows(spark):
     assert remove_boilerplate(documents(spark, []), F.lit("site")).isEmpty()
+
+
+def test_the_query_against_counting_in_plain_python(spark):
+    rows = sample_rows("documents", "doc_id", "source", "text")
+    pages = Counter(source for _, source, _ in rows)
+    keys = [
+        {(source, line.strip(" \t\r")) for line in text.split("\n")} for _, source, text in rows
+    ]
+    counts = Counter(key for own in keys for key in own if key[1])
+    common = {key for key, count in counts.items() if count >= 3 and count > pages[key[0]] / 100}
+    expected = [
+        (
+            n,
+            "\n".join(
+                line for line in text.split("\n") if (source, line.strip(" \t\r")) not in common
+            ),
+        )
+        for n, source, text in rows
+    ]
+    cleaned = boilerplate_free_texts(spark, sample_data("sf0.01"))
+    assert common and rows_of(cleaned, "doc_id", "text") == sorted(expected)

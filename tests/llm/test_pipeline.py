@@ -27,7 +27,9 @@ def write_tables(folder, texts: list[tuple], labels: list[tuple], items: list[st
             "doc_id": pa.array([n for n, _ in labels], pa.int64()),
             "quality": pa.array([quality for _, quality in labels], pa.int32()),
         },
-        "benchmark": {"item_id": pa.array(range(len(items)), pa.int64()), "text": pa.array(items, pa.string())},
+        "benchmark": {
+            "item_id": pa.array(range(len(items)), pa.int64()), "text": pa.array(items, pa.string())
+        },
     }
     for name, columns in tables.items():
         pq.write_table(pa.table(columns), folder / f"{name}.parquet")
@@ -55,13 +57,17 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, scratch):
             assert docs.where(f"text LIKE '%{FOOTER}%' OR length(text) != n_chars").isEmpty()
     assert ids["quality_classifier"] == ids["line_dedup"] == [*range(60), *range(901, 906), 905]
     assert ids["near_dedup"] == [0, *range(2, 60), *range(901, 906)]
-    assert ids["decontamination"] == sorted(set(ids["packing"])) == [0, *range(3, 60), *range(901, 906)]
+    assert ids["decontamination"] == sorted(set(ids["packing"])) == [
+        0, *range(3, 60), *range(901, 906)
+    ]
 
 
 def test_one_copy_of_a_very_common_text_survives(spark, tmp_path, scratch):
     common = "\n".join(" ".join(prose(seed, 40)) for seed in (700, 701))
     own = {n: " ".join(prose(n, 60)) for n in range(20)}
-    texts = [(n, f"{text}\n{FOOTER}") for n, text in own.items()] + [(n, common) for n in range(20, 30)]
+    texts = [(n, f"{text}\n{FOOTER}") for n, text in own.items()] + [
+        (n, common) for n in range(20, 30)
+    ]
     folder = write_tables(tmp_path, texts, [], [])
 
     docs = spark.read.parquet(f"{folder}/documents.parquet")
@@ -71,6 +77,18 @@ def test_one_copy_of_a_very_common_text_survives(spark, tmp_path, scratch):
     assert rows_of(docs, "doc_id", "text", "n_chars") == expected
 
 
+def test_one_of_three_near_copies_survives_whole(spark, tmp_path, scratch):
+    article = "\n".join(" ".join(prose(seed, 40)) for seed in range(700, 720))
+    own = {n: " ".join(prose(n, 60)) for n in range(200)}
+    own |= {200 + n: f"copy {n}\n{article}" for n in range(3)}
+    folder = write_tables(tmp_path, [(n, f"{text}\n{FOOTER}") for n, text in own.items()], [], [])
+
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    for stage in (corpus_pipeline.strip_boilerplate, corpus_pipeline.drop_copies):
+        docs = scratch.hold(stage(spark, docs, folder))
+    assert rows_of(docs, "doc_id", "text") == [(n, own[n]) for n in range(201)]
+
+
 def test_boilerplate_goes_from_every_page_and_copies_keep_their_own_lines(spark, tmp_path):
     own = {n: " ".join(prose(n, 60)) for n in range(20)}
     own |= dict.fromkeys(range(20, 30), " ".join(prose(700, 40)))
