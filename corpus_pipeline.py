@@ -2,16 +2,21 @@
 
 Each stage is a function of the session, the documents that the stage before it kept, and the
 folder of tables. All but the last return the columns that they were given.
+
+In every stage, texts are processed whole however long they are, an empty table gives an empty one,
+and further columns may have any names.
 """
 
 from __future__ import annotations
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.decontamination import drop_contaminated
 from starloom.llm.line_dedup import remove_boilerplate
-from starloom.llm.near_duplicates import drop_near_duplicates
+from starloom.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from starloom.llm.packing import pack_pieces, tokenize_pieces
 from starloom.llm.queries import TOKENIZER, read_table, with_quality
 from starloom.llm.rows import unwrapped, wrapped
@@ -22,7 +27,8 @@ from starloom.sources.scratch import Scratch
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the classifier rejects. Without labels, all stay.
 
-    A null text is scored as the empty one, and repeated rows share their fate.
+    A null text is scored as the empty one, a long one whole, and a score of exactly 0.5 stays.
+    Repeated rows share their fate. No documents give none, and other columns pass through.
     """
     inputs = wrapped(docs, doc_id=F.col("doc_id"), text=F.col("text"))
     scored = with_quality(inputs, read_table(spark, sf_dir, "labels"))
@@ -32,12 +38,14 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that recur across a source, and count `n_chars` anew where any went.
 
-    Equal texts of a source count as one page, so a common text keeps its own lines and the next
-    stage keeps one copy of it. A page of nothing but boilerplate ends up blank. Null and empty
-    texts stay as they are, and null is one more source.
+    Exact and near copies within a source count as one page, as do repeated rows. So a common text
+    keeps its own lines, and the next stage keeps one whole copy of it. A line at exactly the ratio
+    stays. A page of nothing but boilerplate ends up blank, however long. Null and empty texts stay
+    as they are, and null is one more source. No documents give none, and other columns pass
+    through.
     """
-    inputs = wrapped(docs, source=F.col("source"), text=F.col("text"))
-    cleaned = remove_boilerplate(inputs, F.col("source"), distinct_texts=True)
+    inputs = wrapped(docs, doc_id=F.col("doc_id"), source=F.col("source"), text=F.col("text"))
+    cleaned = remove_boilerplate(inputs, F.col("source"), classes=near_duplicate_classes(docs))
     is_stripped = F.col("removed_lines") > 0
     n_chars = F.when(is_stripped, F.length("text")).otherwise(F.col("row.n_chars"))
     row = F.col("row").withField("text", F.col("text")).withField("n_chars", n_chars)
@@ -47,7 +55,9 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group linked by 80% of five-word shingles, keep the least `doc_id`, once.
 
-    Texts without words and rows without an id are linked with nothing, and stay.
+    A pair at exactly 80% is linked, by the shingles of its whole texts. Null texts, those without
+    words and rows without an id are linked with nothing, and stay. Of a repeated row one stays. No
+    documents give none, and other columns pass through.
     """
     return drop_near_duplicates(docs, width=5, similarity=0.8)
 
@@ -55,7 +65,9 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark item, unchanged or edited.
 
-    Null and empty texts stay, and repeated rows share their fate.
+    A passage anywhere in a text counts, from exactly the required score on. Null and empty texts
+    stay, and repeated rows share their fate. No documents give none, and other columns pass
+    through.
     """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
@@ -63,7 +75,9 @@ def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its token `ids` and its place in a sequence of 2048.
 
-    A null or empty text is the end token alone. Other columns than id and text are left behind.
+    A null or empty text is the end token alone, a long one has several pieces, and a repeated row
+    is packed as often as it occurs. Pieces of equal length take their places in a fixed order. No
+    documents give no rows. Other columns than id and text are left behind.
     """
     packed = pack_pieces(tokenize_pieces(docs, tokenizer_file(TOKENIZER)))
     return packed.withColumn("ids_crc32", F.crc32("ids"))
@@ -79,8 +93,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is written to the shared folder and reread."""
-    docs, scratch = read_table(spark, sf_dir, "documents"), Scratch(spark)
+    """Apply the stages to `documents`.
+
+    Each result is written to the shared folder and reread, and removed once the next is written.
+    """
+    docs, earlier = read_table(spark, sf_dir, "documents"), nullcontext()
     for _, stage in STAGES:
-        docs = scratch.hold(stage(spark, docs, sf_dir))
+        scratch = Scratch(spark)
+        with earlier:
+            docs = scratch.hold(stage(spark, docs, sf_dir))
+        earlier = scratch
     return docs
