@@ -28,9 +28,15 @@ _PORTION_BYTES = 4 << 20
 # A worker remembers the words of this many chunks, of up to so many characters.
 _REMEMBERED_CHUNKS, _REMEMBERED_LENGTH = 1 << 16, 32
 
-# Patterns of public tokenizers that never join a letter with what is no letter after it, nor a
-# visible character with white space after it.
-_WORD_PATTERNS = {r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}
+# Like the byte-level splitter's own pattern, this one never joins a letter with what is no letter
+# after it, nor a visible character with white space after it.
+_WORD_SPLITTER = {
+    "type": "Split",
+    "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+    "behavior": "Removed",
+    "invert": True,
+}
+# These normalisers do not look across such places either.
 _LOCAL_NORMALISERS = [
     {"type": "NFC"},
     {"type": "Lowercase"},
@@ -66,13 +72,15 @@ def encode_texts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     return docs.withColumn("ids", encode.asNondeterministic()(F.make_valid_utf8("text")))
 
 
-def decode_ids(rows: DataFrame, tokenizer_path: str, skip_special_tokens: bool = False) -> DataFrame:
+def decode_ids(
+    rows: DataFrame, tokenizer_path: str, skip_special_tokens: bool = False
+) -> DataFrame:
     """Add `decoded`, the text of each row's `ids`, as `Tokenizer.decode` gives it.
 
     A file without a decoder has its tokens joined by spaces; a byte-level decoder gives back the
     bytes. Null or no ids give the empty text, and ids that are null or unknown are passed over.
-    Lists may have any length, and repeated rows get equal texts. No rows give no rows. Other columns
-    pass through, unless one is named `decoded`.
+    Lists may have any length, and repeated rows get equal texts. No rows give no rows. Other
+    columns pass through, unless one is named `decoded`.
     """
     use_small_batches(rows.sparkSession)
     vocabulary = Vocabulary(tokenizer_path)
@@ -107,7 +115,8 @@ class Vocabulary:
             self._symbols[:, ord(char)] = ids[char], ids[char + suffix]
         self._added = {token["content"]: token["id"] for token in added}
         self._special = {token["id"] for token in added if token["special"]}
-        self._tokens = pa.table({"token": [*ids, *self._added], "id": [*ids.values(), *self._added.values()]})
+        known = ids | self._added
+        self._tokens = pa.table({"token": list(known), "id": list(known.values())})
         self._splitting = {name: definition[name] for name in ("normalizer", "pre_tokenizer")}
         self.decodes_bytes = definition["decoder"] is not None
 
@@ -116,7 +125,8 @@ class Vocabulary:
         tokens = dict(zip(self._tokens["id"].to_pylist(), self._tokens["token"].to_pylist()))
 
         def spelling(number: int) -> bytes | None:
-            if (token := tokens.get(number)) is None or skip_special_tokens and number in self._special:
+            token = tokens.get(number)
+            if token is None or (skip_special_tokens and number in self._special):
                 return None
             is_bytes = self.decodes_bytes and _BYTE_OF.keys() >= set(token)
             return bytes(map(_BYTE_OF.get, token)) if is_bytes else token.encode()
@@ -192,22 +202,19 @@ def _splits_into_words(splitting: dict) -> bool:
     normalisers = _listed(splitting["normalizer"], "normalizers")
     if last["add_prefix_space"] or any(step not in _LOCAL_NORMALISERS for step in normalisers):
         return False
-    patterns = {step.get("pattern", {}).get("Regex") if step.get("invert") else None for step in earlier}
-    is_removing = all(step.get("behavior") == "Removed" for step in earlier)
-    return patterns <= _WORD_PATTERNS and is_removing if earlier else last.get("use_regex", True)
+    return earlier == [_WORD_SPLITTER] or (not earlier and last.get("use_regex", True))
 
 
 def _require_supported(definition: dict) -> None:
-    model, steps = definition["model"], _listed(definition["pre_tokenizer"], "pretokenizers")
+    model, added, decoder = (definition[part] for part in ("model", "added_tokens", "decoder"))
+    splitters = [step["type"] for step in _listed(definition["pre_tokenizer"], "pretokenizers")]
     options = ("dropout", "continuing_subword_prefix", "ignore_merges")
-    flags = ("single_word", "lstrip", "rstrip", *(["normalized"] if definition["normalizer"] else []))
+    flags = ["single_word", "lstrip", "rstrip"] + ["normalized"] * bool(definition["normalizer"])
     problems = {
-        "it is no byte-level BPE": "merges" not in model or not steps or steps[-1]["type"] != "ByteLevel",
+        "it is no byte-level BPE": "merges" not in model or splitters[-1:] != ["ByteLevel"],
         f"it sets one of {options}": any(map(model.get, options)),
-        "its added tokens are not matched literally": any(
-            token[flag] for token in definition["added_tokens"] for flag in flags
-        ),
-        "its decoder is not byte-level": (definition["decoder"] or {}).get("type") not in (None, "ByteLevel"),
+        "an added token is not literal": any(token[flag] for token in added for flag in flags),
+        "its decoder is not byte-level": decoder and decoder["type"] != "ByteLevel",
     }
     if found := [problem for problem, holds in problems.items() if holds]:
         raise ValueError(f"this tokenizer is not supported: {'; '.join(found)}")

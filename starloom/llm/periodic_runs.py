@@ -44,7 +44,7 @@ class _Rule:
         return max(self.min_length, self.min_repeats * period)
 
     def overlap(self, above: int) -> int:
-        """The least number of words that agree on the diagonal of a run with a period `above` this."""
+        """The fewest words that agree on the diagonal of a run with a period `above` this."""
         return min(self.length(q) - q for q in range(above + 1, above + self.min_length + 2))
 
 
@@ -53,8 +53,9 @@ def find_runs(docs: DataFrame, min_length: int = 6, min_repeats: int = 4) -> Dat
 
     Words are what lies between ASCII white space, compared exactly and numbered from 0. A run has a
     `start`, a `length` and a smallest `period`, and no word beside it continues that period. It is
-    at least `min_length` words and `min_repeats` periods long. `collapsed` has the words that no run
-    holds after its first period, joined by one space. Runs may overlap and nest, and all are listed.
+    at least `min_length` words and `min_repeats` periods long. `collapsed` has the words that no
+    run holds after its first period, joined by one space. Runs may overlap and nest, and all are
+    listed.
 
     Null, empty and blank texts have no words, no runs and an empty `collapsed`. Texts are searched
     whole, however long, each within its own row; nothing is shuffled, and repeated rows get equal

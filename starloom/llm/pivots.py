@@ -38,7 +38,7 @@ def distances(points: np.ndarray, pivots: np.ndarray) -> np.ndarray:
 def nearest(
     points: np.ndarray, from_pivots: np.ndarray, entries: np.ndarray, pivots: np.ndarray
 ) -> Nearest:
-    """Each point's nearest entry, the first of equally near ones, given its `distances` from pivots."""
+    """Each point's nearest entry, the first of several, given its `distances` from pivots."""
     entries, bounds = entries.astype(points.dtype), np.zeros((len(points), len(entries)))
     for own, theirs in zip(from_pivots.T[:, :, None], distances(entries, pivots).T):
         np.maximum(bounds, np.abs(own - theirs) - _SLACK * (own + theirs), out=bounds)

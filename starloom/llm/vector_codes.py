@@ -40,7 +40,9 @@ class Codebooks:
         """The vectors by part, row and position; as Python integers if a long might overflow."""
         parts, _, width = self.entries.shape
         values = vectors.flatten().to_numpy().reshape(-1, parts, width).transpose(1, 0, 2)
-        reach = max(int(np.abs(each).max(initial=0)) for each in (values, self.entries, self.pivots))
+        reach = max(
+            int(np.abs(each).max(initial=0)) for each in (values, self.entries, self.pivots)
+        )
         return values if parts * width * (2 * reach) ** 2 < _LONGS else values.astype(object)
 
     def pivot_distances(self, vectors: pa.Array) -> pa.Array:
@@ -64,19 +66,20 @@ def compress_vectors(
 
     A component x becomes floor(`scale` * x), and a vector is cut into `parts` equal parts. Each
     part's codebook starts as that part of the `entries` least `vec_id`s. In each of the `rounds`,
-    every part goes to its nearest entry, and an entry becomes the floor of its parts' mean; an unused
-    one stays. `code` has a byte for each part's nearest final entry, and `error` sums their squared
-    distances. Ties go to the lower entry, and the result does not depend on partitioning or `pivots`.
+    every part goes to its nearest entry, and an entry becomes the floor of its parts' mean; an
+    unused one stays. `code` has a byte for each part's nearest final entry, and `error` sums their
+    squared distances. Ties go to the lower entry, and the result does not depend on partitioning or
+    `pivots`.
 
     A round is one scan in which each task sums up its own rows, so a vector with very many copies
     is no hot key. Only the codebooks reach Spark's driver.
 
-    Rows whose vector is null or has a null or non-finite component are dropped. The dimension is the
-    commonest length that `parts` divides. A vector of another length, or with a scaled component
-    beyond a long, takes no part and has nulls; an `error` beyond a long is null too. Fewer rows than
-    `entries` give as many entries. Repeated rows all count, equal ids are ordered by their vectors,
-    and null ids come last. No rows give no rows and empty codebooks. Other columns pass through,
-    unless they are named like a result.
+    Rows whose vector is null or has a null or non-finite component are dropped. The dimension is
+    the commonest length that `parts` divides. A vector of another length, or with a scaled
+    component beyond a long, takes no part and has nulls; an `error` beyond a long is null too.
+    Fewer rows than `entries` give as many entries. Repeated rows all count, equal ids are ordered
+    by their vectors, and null ids come last. No rows give no rows and empty codebooks. Other
+    columns pass through, unless they are named like a result.
     """
     if parts < 1 or pivots < 1 or not 1 <= entries <= 256:
         raise ValueError("need at least one part and one pivot, and from 1 to 256 entries")
@@ -125,7 +128,9 @@ def _scaled(embedding: Column, scale: int, dimension: int | None) -> Column:
 def _improve(books: Codebooks, measured: DataFrame) -> Codebooks:
     """One round of Lloyd's iteration."""
     partial_sums = measured.mapInArrow(
-        task(_sum_up, share(measured.sparkSession, books)), "cell long, count long, sum decimal(38,0)"
+        task(
+            _sum_up, share(measured.sparkSession, books)
+        ), "cell long, count long, sum decimal(38,0)"
     )
     entries = books.entries.copy(order="C")
     # At most one row per component of the codebooks.

@@ -27,8 +27,8 @@ FILES = [WORD_TOKENIZER, TOKENIZER]
 FRAGMENTS = [
     *("<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "<|", "|>", "endoftext", "</w>"),
     *("'", "'s", "'LL", "t", "re", "The", "a", "7", "!", ".", "=", "\0", "\x1c", "\x7f"),
-    *(" ", "  ", "\n", "\r\n", "\t", "\x85", "\xa0", " ", "　"),
-    *("́", "̸", "é", "ΑΣ", "İ", "ß", "K", "ᄀ", "ᅡ", "上", "🙂", "²"),
+    *(" ", "  ", "\n", "\r\n", "\t", "\x85", "\xa0", "\u2003", "\u3000"),
+    *("\u0301", "\u0338", "é", "ΑΣ", "İ", "ß", "\u212a", "\u1100", "\u1161", "上", "🙂", "²"),
 ]
 
 
@@ -52,7 +52,9 @@ def test_short_and_long_words_are_merged_by_least_rank_from_the_left(seed):
     words = [chance.choices(range(3), k=size) for size in sizes]
     tokens, offsets = Merges(rules).apply(np.array(sum(words, [])), offsets_of(sizes))
     for word, found in zip(words, np.split(tokens, offsets[1:-1])):
-        while ready := [(*rules[pair], at) for at, pair in enumerate(pairwise(word)) if pair in rules]:
+        while ready := [
+            (*rules[pair], at) for at, pair in enumerate(pairwise(word)) if pair in rules
+        ]:
             _, merged, at = min(ready)
             word[at : at + 2] = [merged]
         assert found.tolist() == word
@@ -60,7 +62,9 @@ def test_short_and_long_words_are_merged_by_least_rank_from_the_left(seed):
 
 @pytest.mark.parametrize("name", FILES)
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join), min_size=1))
+@given(
+    st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join), min_size=1)
+)
 def test_any_text_gets_the_ids_of_the_library(name, texts):
     found = both(name)[0].encode(pa.array(texts)).to_pylist()
     assert found == [expected(name, text)[0] for text in texts]
@@ -73,13 +77,16 @@ def test_odd_rows_are_encoded_and_decoded_whole(spark, name):
     result = decode_ids(encode_texts(documents(spark, rows), path), path)
     wanted = [(doc_id, *expected(name, text)) for doc_id, text in rows]
     assert_same_rows(rows_of(result, "doc_id", "ids", "decoded"), wanted)
-    assert keeps_clashes(result) and decode_ids(encode_texts(documents(spark, []), path), path).isEmpty()
+    assert keeps_clashes(result)
+    assert decode_ids(encode_texts(documents(spark, []), path), path).isEmpty()
     assert name != TOKENIZER or result.where("decoded != coalesce(text, '')").isEmpty()
 
 
 def test_unknown_ids_and_half_characters_are_decoded(spark):
-    rows = spark.createDataFrame([(None,), ([],), ([64, None, -1, 99_999, 50256, 127],)], "ids array<int>")
-    for skip, text in ((False, "a<|endoftext|>�"), (True, "a�")):
+    rows = spark.createDataFrame(
+        [(None,), ([],), ([64, None, -1, 99_999, 50256, 127],)], "ids array<int>"
+    )
+    for skip, text in ((False, "a<|endoftext|>\ufffd"), (True, "a\ufffd")):
         decoded = decode_ids(rows, tokenizer_file(TOKENIZER), skip_special_tokens=skip)
         assert rows_of(decoded, "decoded") == [("",), ("",), (text,)]
 

@@ -43,7 +43,9 @@ def loops(chance: random.Random, depth: int) -> list[str]:
     """Repeats within repeats, each cut off somewhere."""
     if not depth:
         return chance.choices(["a", "A", "b", "é\xa0"], k=chance.randint(1, 3))
-    unit = [word for _ in range(chance.randint(1, 2)) for word in loops(chance, chance.randrange(depth))]
+    unit = [
+        word for _ in range(chance.randint(1, 2)) for word in loops(chance, chance.randrange(depth))
+    ]
     return (unit * 7)[: chance.randint(len(unit), 7 * len(unit))]
 
 
@@ -51,9 +53,13 @@ def loops(chance: random.Random, depth: int) -> list[str]:
 def test_all_runs_are_found_and_collapsed(spark, rule):
     chance = random.Random(1)
     texts = [sum((loops(chance, 3) for _ in range(chance.randint(0, 3))), []) for _ in range(600)]
-    rows = [(n, "".join(word + chance.choice(" \t\n\v\f\r") for word in t)) for n, t in enumerate(texts)]
+    rows = [
+        (n, "".join(word + chance.choice(" \t\n\v\f\r") for word in t)) for n, t in enumerate(texts)
+    ]
     found = find_runs(documents(spark, rows), *rule)
-    for (_, count, runs, kept), words in zip(rows_of(found, "doc_id", "n_words", "runs", "collapsed"), texts):
+    for (_, count, runs, kept), words in zip(
+        rows_of(found, "doc_id", "n_words", "runs", "collapsed"), texts
+    ):
         expected = runs_of(words, *rule)
         assert [tuple(run.values()) for run in runs] == expected
         assert (count, kept) == (len(words), collapsed(words, expected))
@@ -61,10 +67,17 @@ def test_all_runs_are_found_and_collapsed(spark, rule):
 
 def test_long_loops_and_odd_rows(spark):
     unit = prose(1, 30_000)
-    rows = [*odd_texts(), (1, " a" * 300_000), (2, " ".join(["x", *unit * 4])), (3, " ".join((unit * 4)[1:]))]
+    rows = [
+        *odd_texts(),
+        (1, " a" * 300_000),
+        (2, " ".join(["x", *unit * 4])),
+        (3, " ".join((unit * 4)[1:])),
+    ]
     found = find_runs(documents(spark, rows))
     with_runs = found.where("size(runs) > 0").selectExpr("doc_id", "collapsed", "inline(runs)")
-    assert rows_of(with_runs) == [(1, "a", 0, 300_000, 1), (2, " ".join(["x", *unit]), 1, 120_000, 30_000)]
+    assert rows_of(with_runs) == [
+        (1, "a", 0, 300_000, 1), (2, " ".join(["x", *unit]), 1, 120_000, 30_000)
+    ]
     others = [(n, " ".join((text or "").split())) for n, text in rows if n not in (1, 2)]
     assert_same_rows(rows_of(found.where("size(runs) = 0"), "doc_id", "collapsed"), others)
     assert keeps_clashes(found) and describe_runs(documents(spark, [])).isEmpty()

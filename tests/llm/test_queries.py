@@ -1,13 +1,18 @@
-"""The queries that have a definition in SQL, against it."""
+"""Queries on the samples, against their definitions in SQL or against plain Python."""
 
 from __future__ import annotations
 
+import zlib
 from importlib.resources import files
 
 import duckdb
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from starloom.llm import queries
+from starloom.llm.tokens import tokenizer_file
+from tests.llm.corpus import sample_rows
 from tests.support import assert_same_rows, rows_of, sample_data
 
 
@@ -21,3 +26,21 @@ def test_a_query_returns_what_its_definition_does(spark, query):
         for table in ("documents", "pages", "embeddings"):
             connection.execute(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
         assert_same_rows(rows_of(query(spark, folder)), connection.execute(definition).fetchall())
+
+
+def test_the_manifest_of_shards_has_each_texts_size_and_checksum(spark):
+    texts = [(n, text.encode()) for n, text in sample_rows("documents", "doc_id", "text")]
+    found = queries.document_shards(spark, sample_data("sf0.01")).drop("shard", "slot")
+    assert rows_of(found) == sorted((n, len(t) + 1, zlib.crc32(t), "bytes", None) for n, t in texts)
+
+
+def test_packed_pieces_have_the_checksums_of_the_tokenizers_ids(spark):
+    tokenizer = Tokenizer.from_file(tokenizer_file(queries.TOKENIZER))
+    ids = {
+        n: np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 0], "<u4")
+        for n, text in sample_rows("documents", "doc_id", "text")
+    }
+    packed = queries.packed_pieces(spark, sample_data("sf0.01"))
+    pieces = rows_of(packed, "doc_id", "start", "length", "ids_crc32")
+    assert all(zlib.crc32(ids[n][start : start + size]) == crc for n, start, size, crc in pieces)
+    assert sum(size for _, _, size, _ in pieces) == sum(map(len, ids.values()))

@@ -29,7 +29,9 @@ def quantised(rows: list[tuple], parts: int, entries: int, rounds: int) -> tuple
         scaled, width = [math.floor(4096 * x) for x in vector], len(vector) // parts
         return [scaled[start : start + width] for start in range(0, len(vector), width)]
 
-    rows = sorted(((n, split(v)) for n, v in rows), key=lambda row: (row[0] is None, row[0] or 0, row[1]))
+    rows = sorted(
+        ((n, split(v)) for n, v in rows), key=lambda row: (row[0] is None, row[0] or 0, row[1])
+    )
     books = [[vector[part] for _, vector in rows[:entries]] for part in range(parts)]
     for part, book in list(enumerate(books)) * rounds:
         chosen = [(closest(vector[part], book)[1], vector[part]) for _, vector in rows]
@@ -45,7 +47,9 @@ def quantised(rows: list[tuple], parts: int, entries: int, rounds: int) -> tuple
 def test_pruning_never_changes_the_nearest_entry_or_a_tie(points, entries, pivots, shift):
     fixed = np.array(pivots) + shift
     found = nearest(np.array(points), distances(np.array(points), fixed), np.array(entries), fixed)
-    assert list(zip(found.squared_distances, found.entries)) == [closest(p, entries) for p in points]
+    assert list(zip(found.squared_distances, found.entries)) == [
+        closest(p, entries) for p in points
+    ]
 
 
 def test_bounds_spare_most_evaluations_of_clustered_points():
@@ -78,5 +82,7 @@ def test_errors_are_summed_by_label_with_nulls_together(spark, tmp_path, no_broa
     table = spark.createDataFrame([*rows, (99, None, 1)], f"{SCHEMA}, label int")
     table.write.parquet(f"{tmp_path}/embeddings.parquet")
     codes, _ = quantised([row[:2] for row in rows], 8, 16, 6)
-    expected = [(n, code.hex(), e, sum(row[2] for row in codes[n % 3 :: 3])) for n, code, e in codes]
+    expected = [
+        (n, code.hex(), e, sum(row[2] for row in codes[n % 3 :: 3])) for n, code, e in codes
+    ]
     assert [row[:4] for row in rows_of(embedding_codes(spark, str(tmp_path)))] == expected
