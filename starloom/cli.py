@@ -130,7 +130,9 @@ def _add_parameters(command: argparse.ArgumentParser, job: Job) -> None:
             command.add_argument("--every", help="keep running at this interval, as '5 minutes'")
             command.add_argument("--max-files", type=int, help="most files in one batch")
             continue
-        default = {"run_time": "now", "require_written": True}.get(parameter.name, parameter.default)
+        default = {"run_time": "now", "require_written": True}.get(
+            parameter.name, parameter.default
+        )
         reading = _OPTIONS.get(parameter.annotation.removesuffix(" | None"), _AS_JSON)
         flag = "--" + parameter.name.replace("_", "-")
         command.add_argument(flag, help=f"default: {default}", **reading)

@@ -69,13 +69,13 @@ def compact(database: Database, table: str, small_files: int = 20) -> list:
     if this is stopped. Run it while no other job writes the table.
     """
     stored, layout = database.resume(table), database.layout(table)
-    if not layout.partition and (not layout.order_by or database.changes(table)):
+    can_be_rewritten = layout.partition or (layout.order_by and not database.changes(table))
+    if not can_be_rewritten or len(stored.inputFiles()) <= small_files:
         return []
     part = (F.col(layout.partition) if layout.partition else F.lit(None)).alias("part")
     small = stored.where(F.col("_metadata.file_size") < _SMALL_FILE_BYTES)
     files = small.groupBy(part).agg(F.count_distinct("_metadata.file_path").alias("files"))
-    is_crowded = F.col("files") > small_files
-    crowded = [] if len(stored.inputFiles()) <= small_files else partitions_of(files.where(is_crowded), "part")
+    crowded = partitions_of(files.where(F.col("files") > small_files), "part")
     if crowded and layout.partition:
         with _keeping_summary(database, table, crowded):
             rows = stored.where(F.col(layout.partition).isin(crowded))

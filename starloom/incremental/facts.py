@@ -25,10 +25,11 @@ def maintain_sales_tables(
 ) -> DataFrame:
     """Bring the facts, their quarantine and the monthly summary up to date, and compare them.
 
-    A new warehouse is built from the yearly tables in `initial`. Then quarantined lines and messages
-    that newly declared `date_forms` read are released, the yearly tables in `deliveries` are added,
-    and the feed is merged. The steps can be spread over runs in any order, repeated, or stopped and
-    started again, and give the same tables. None of them rebuilds what it does not change.
+    A new warehouse is built from the yearly tables in `initial`. Then quarantined lines and
+    messages that newly declared `date_forms` read are released, the yearly tables in `deliveries`
+    are added, and the feed is merged. The steps can be spread over runs in any order, repeated, or
+    stopped and started again, and give the same tables. None of them rebuilds what it does not
+    change.
 
     The result has lines and sales per month as each `store` holds them, 'facts' and 'summary',
     which agree; and one row for the number of lines and messages in 'quarantine'.

@@ -58,7 +58,9 @@ class Summary:
         return f"{self.table}_index"
 
     def negated(self, totals: DataFrame) -> DataFrame:
-        return totals.withColumns({name: (0 - F.col(name)).cast(kind) for name, kind in self._sums(totals)})
+        return totals.withColumns(
+            {name: (0 - F.col(name)).cast(kind) for name, kind in self._sums(totals)}
+        )
 
     def add_up(self, *parts: DataFrame) -> DataFrame:
         sums = [F.sum(name).cast(kind).alias(name) for name, kind in self._sums(parts[0])]
@@ -87,12 +89,13 @@ class OrderLines:
         database, summary = self.database, self.summary
         if summary is None:
             return
-        if database.has(summary.table) and database.note(summary.table, _MADE_FROM) == self._editions():
+        if database.note(summary.table, _MADE_FROM) == self._editions():
             return
-        totals, partition = summary.summarise(database.read(self.table)), self._partition()
+        totals = summary.summarise(database.read(self.table))
+        index, partition = self._index(), self._partition()
         run_all(
             database.spark,
-            partial(database.replace, summary.index, self._index(), LINE_KEY, partition, ranged=True),
+            partial(database.replace, summary.index, index, LINE_KEY, partition, ranged=True),
             partial(database.replace, summary.table, totals, summary.groups),
         )
         database.set_note(summary.table, _MADE_FROM, self._editions())
@@ -116,12 +119,12 @@ class OrderLines:
             removed = scratch.hold(summary.summarise(database.read(self.table).where(touched)))
             yield
             added = summary.summarise(database.read(self.table).where(touched))
-            totals = summary.add_up(settled, added, summary.negated(removed)).where("line_count > 0")
-            index = self._index(touched)
+            totals = summary.add_up(settled, added, summary.negated(removed))
+            totals, index = scratch.hold(totals.where("line_count > 0")), self._index(touched)
             run_all(
                 database.spark,
                 partial(database.rewrite_partitions, summary.index, partitions, index, ranged=True),
-                partial(database.replace, summary.table, scratch.hold(totals), summary.groups),
+                partial(database.replace, summary.table, totals, summary.groups),
             )
         database.set_note(summary.table, _MADE_FROM, self._editions())
 
@@ -131,7 +134,8 @@ class OrderLines:
         if folded is None:
             return lines
         key = F.struct(*LINE_KEY).alias("_line")
-        return lookup_join(lines.select("*", key), folded.select(key), "_line", "left_anti").drop("_line")
+        others = lookup_join(lines.select("*", key), folded.select(key), "_line", "left_anti")
+        return others.drop("_line")
 
     def pending(self, messages: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame | None]:
         """Each line's winning message as a fact, unless that version or a later one is stored.

@@ -103,7 +103,9 @@ def audit_encodings(folder: CsvFolder) -> DataFrame:
     """
     listing = folder.listing()
     blocks = folder.lines(Packing.of(listing)).groupBy("file_id", "start").agg(*line_statistics())
-    counted = blocks.groupBy("file_id").agg(*[F.sum(name).alias(name) for name in blocks.columns[2:]])
+    counted = blocks.groupBy("file_id").agg(
+        *[F.sum(name).alias(name) for name in blocks.columns[2:]]
+    )
     size = F.col("size")
     invalid = F.when(F.isnotnull(size), F.coalesce("invalid_lines", F.lit(0)))
     # A file that holds only a byte-order mark has one line, which the reader does not hand over.

@@ -104,7 +104,9 @@ def for_reading(encoding: Column) -> Column:
 def add_up(blocks: DataFrame, scratch: Scratch) -> DataFrame:
     """The blocks' `byte_counts` as one `count` per `file_id`, `kind` and `code`."""
     counts = blocks.select("file_id", F.inline("byte_counts"))
-    return scratch.hold(counts.groupBy("file_id", "kind", "code").agg(F.sum("count").alias("count")))
+    return scratch.hold(
+        counts.groupBy("file_id", "kind", "code").agg(F.sum("count").alias("count"))
+    )
 
 
 def judge_encodings(files: DataFrame, counts: DataFrame) -> DataFrame:

@@ -22,7 +22,9 @@ def file_digests(folder: CsvFolder, listing: DataFrame) -> DataFrame:
     exclusive or of 120 bits of each, so a large file is read by many tasks at once.
     """
     packing = replace(Packing.of(listing), block_bytes=_BLOCK_BYTES)
-    files = packing.files.select("file_path", "size", "offset", F.lit(0).cast("long").alias("origin"))
+    files = packing.files.select(
+        "file_path", "size", "offset", F.lit(0).cast("long").alias("origin")
+    )
     blocks = folder.read(packing.blocks(files), digest_ranges, "digest binary")
     placed = F.sha2(F.concat(F.hex("digest"), F.col("start").cast("string")), 256)
     halves = [F.bit_xor(F.conv(placed.substr(first, 15), 16, 10).cast("long")) for first in (1, 16)]

@@ -129,7 +129,9 @@ class Exports:
             return normalize_nulls(field) if kind == "string" else parse_as(field, kind)
 
         places = places_of([[camel_case(name)] for name in columns])
-        values = [value(index, kind).alias(name) for index, (name, kind) in enumerate(columns.items())]
+        values = [
+            value(index, kind).alias(name) for index, (name, kind) in enumerate(columns.items())
+        ]
         return self.kept_records(places).select("file_path", *values)
 
     def report(self) -> DataFrame:

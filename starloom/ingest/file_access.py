@@ -57,7 +57,9 @@ def list_entries(batches: Batches, folder_uri: str) -> Batches:
 
     found = (entry for batch in batches for row in batch.to_pylist() for entry in entries(**row))
     while some := list(islice(found, _ENTRIES_PER_BATCH)):
-        yield pa.record_batch([pa.array(column) for column in zip(*some)], ["file_path", "is_folder"])
+        yield pa.record_batch(
+            [pa.array(column) for column in zip(*some)], ["file_path", "is_folder"]
+        )
 
 
 def probe_files(batches: Batches, folder_uri: str) -> Batches:
@@ -111,7 +113,9 @@ def read_lines(batches: Batches, folder_uri: str, count: bool) -> Batches:
     The rows are those of `CsvFolder.lines`.
     """
     blocks = _opened(batches, folder_uri)
-    return _gathered(_lines_of(row, _Units(file, row["encoding"]), count) for _, row, file in blocks)
+    return _gathered(
+        _lines_of(row, _Units(file, row["encoding"]), count) for _, row, file in blocks
+    )
 
 
 def read_headers(batches: Batches, folder_uri: str) -> Batches:

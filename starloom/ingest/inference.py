@@ -78,7 +78,8 @@ def with_evidence(exports: Exports, records: DataFrame, scratch: Scratch) -> Exp
 def column_evidence(files: DataFrame) -> DataFrame:
     """What the loaded files show of their tables' columns.
 
-    That is, per `table_name` and `column_name`: the bits `ruled_out`, counts, and the first `place`.
+    That is, per `table_name` and `column_name`: the bits `ruled_out`, counts, and the first
+    `place`.
     """
     named = files.where(F.col("status") == LOADED).selectExpr(
         "table_name", "kept_rows", "evidence", "posexplode(columns) AS (place, column_name)"
@@ -91,7 +92,8 @@ def column_evidence(files: DataFrame) -> DataFrame:
         F.expr("sum(kept_rows) FILTER (WHERE place = 0) AS leading_rows"),
     )
     table_rows = F.sum("leading_rows").over(Window.partitionBy("table_name"))
-    return per_column.withColumn("null_count", table_rows - F.col("value_count")).drop("leading_rows")
+    null_count = table_rows - F.col("value_count")
+    return per_column.withColumn("null_count", null_count).drop("leading_rows")
 
 
 def column_types(files: DataFrame) -> DataFrame:

@@ -62,10 +62,11 @@ class Update:
 
 
 class Mirror:
-    """Call `compare`, then `update` if it `is_behind`, and `settle` when all that follows is done."""
+    """Call `compare`, then `update` if it `is_behind`, and `settle` last of all."""
 
     def __init__(self, folder: CsvFolder, database: Database, lot_bytes: int):
-        self.spark, self.folder, self.raw, self.lot_bytes = folder.spark, folder, database, lot_bytes
+        self.spark, self.folder, self.raw = folder.spark, folder, database
+        self.lot_bytes = lot_bytes
         self.own = Database(self.spark, database.folder / "_mirror")
 
     def tables(self) -> set[str]:
@@ -126,7 +127,8 @@ class Mirror:
         lots = self._store_texts(texts, files.join(affected, "file_path", "left_semi"), affected)
 
         def store(table: str) -> None:
-            self._store_table(names[table], schemas[table], files, None if table in retyped else lots[table])
+            some_lots = None if table in retyped else lots[table]
+            self._store_table(names[table], schemas[table], files, some_lots)
 
         failures = store_each(self.spark, lots.keys() & schemas.keys(), store)
         by_name = defaultdict(set)
@@ -153,11 +155,13 @@ class Mirror:
     def _affected(self, changes: DataFrame) -> DataFrame:
         """The files whose stored rows may not be what they hold now."""
         begun = self._stored(UNSETTLED, _PLACE).select("file_path").dropna()
-        return changes.where(F.col("change") != UNCHANGED).select("file_path").union(begun).distinct()
+        changed = changes.where(F.col("change") != UNCHANGED).select("file_path")
+        return changed.union(begun).distinct()
 
     def _with_lots(self, parsed: DataFrame, staying: DataFrame, scratch: Scratch) -> DataFrame:
-        """Give each loaded file a `lot`. They fill their table's last lot, and then further ones."""
-        fills = staying.where("lot IS NOT NULL").groupBy("table_name", "lot").agg(F.sum("size").alias("fill"))
+        """Give each loaded file a `lot`. They fill their table's last lot, and then new ones."""
+        in_lots = staying.where("lot IS NOT NULL")
+        fills = in_lots.groupBy("table_name", "lot").agg(F.sum("size").alias("fill"))
         end = F.col("lot").cast("long") * self.lot_bytes + F.least("fill", F.lit(self.lot_bytes))
         ends = fills.groupBy("table_name").agg(F.max(end).alias("end"))
         is_loaded = F.col("status") == LOADED
@@ -185,7 +189,9 @@ class Mirror:
         """Replace the texts of the affected files, and return the unsettled lots by table name."""
         unsettled = self.own.read(UNSETTLED).where("lot IS NOT NULL")
         # One row for each partition that is about to be written.
-        entries = unsettled.groupBy("table_name", "lot", _shelf()).agg(F.count("file_path")).collect()
+        entries = unsettled.groupBy(
+            "table_name", "lot", _shelf()
+        ).agg(F.count("file_path")).collect()
         placed = lookup_join(texts, arrived.select("file_path", "lot", _shelf()), "file_path")
         if self.own.has(TEXTS):
             shelves = [shelf for _, _, shelf, files in entries if files]
@@ -205,9 +211,9 @@ class Mirror:
         """Type the texts of some lots or of all, store them, and verify their number."""
         column, texts = unused_name(LOT, schema), self.own.read(TEXTS)
         own = files.where((F.col("table_name") == schema.table_name) & (F.col("status") == LOADED))
-        shelved = F.split_part("shelf", F.lit("_"), F.lit(1)) == F.hex(table_id(F.lit(schema.table_name)))
+        shelved = F.substring_index("shelf", "_", 1) == F.hex(table_id(F.lit(schema.table_name)))
         if lots is not None:
-            shelved &= F.split_part("shelf", F.lit("_"), F.lit(2)).isin(*map(str, lots))
+            shelved &= F.substring_index("shelf", "_", -1).isin(*map(str, lots))
             own = own.where(F.col("lot").isin(*lots))
         rows = typed_rows(texts.where(shelved), own, schema, F.col("lot").alias(column))
         if lots is None:

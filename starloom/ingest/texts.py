@@ -31,7 +31,9 @@ def parse_once(exports: Exports, scratch: Scratch) -> tuple[DataFrame, DataFrame
     return with_evidence(exports, stored, scratch).files, texts
 
 
-def typed_rows(texts: DataFrame, files: DataFrame, schema: TableSchema, *carried: Column) -> DataFrame:
+def typed_rows(
+    texts: DataFrame, files: DataFrame, schema: TableSchema, *carried: Column
+) -> DataFrame:
     """A table's texts as rows: the file's path, the inferred columns, and the `carried` ones.
 
     Texts are joined with the table's distinct headers, which are few however many files it has.

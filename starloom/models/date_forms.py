@@ -29,7 +29,7 @@ class DateForms(tuple[str, ...]):
         return cls(takewhile(bool, noted))
 
     def declare(self, database: Database, forms: Sequence[str]) -> DateForms:
-        """These forms and the new ones. Each has its own file, so a stop cannot lose earlier ones."""
+        """These forms and the new ones. Each has a file, so a stop cannot lose earlier ones."""
         new = [form for form in dict.fromkeys(forms) if form not in (*self, "yyyy-MM-dd")]
         # A form that is no date form raises here, before any is stored.
         iso_day(F.lit(""), new)

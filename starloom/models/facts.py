@@ -76,7 +76,7 @@ def rejected_lines(
 
     An order date that one of the `date_forms` reads counts as real.
     """
-    is_dated = iso_day(F.col("order_date"), date_forms).isNotNull() if date_forms else has_real_date()
+    is_dated = iso_day(F.col("order_date"), date_forms).isNotNull()
     reasons = {
         "null_order_date": F.isnull("order_date"),
         "bad_order_date": F.isnotnull("order_date") & ~is_dated,

@@ -45,13 +45,14 @@ def sync_export_folder(
     """Apply the exports that were added, rewritten or withdrawn since the last run, and no others.
 
     Afterwards the raw tables and the star schema hold what `build_warehouse` would make of the
-    folder. The result has each file's `change`, its raw rows, and the number and sales of its facts.
+    folder. The result has each file's `change`, its raw rows, and the number and sales of its
+    facts.
 
     Files are compared by a digest of their bytes. With `trust_times`, one whose size and time of
     modification are as before is not even read. Raw rows and facts are stored in lots of about
-    `lot_bytes` of exports, and only the lots of affected files are rewritten. A dimension is rebuilt
-    only if one of its sources has changed. A file that fails is in the raw database's `load_report`
-    and affects no other. After a stop anywhere, it is enough to run again.
+    `lot_bytes` of exports, and only the lots of affected files are rewritten. A dimension is
+    rebuilt only if one of its sources has changed. A file that fails is in the raw database's
+    `load_report` and affects no other. After a stop anywhere, it is enough to run again.
     """
     bronze, results = Database.open(spark, raw_database), Scratch(spark)
     mirror = Mirror(CsvFolder(spark, folder, prefix), bronze, lot_bytes)

@@ -136,7 +136,9 @@ class Database:
 
     def changes(self, table: str, before: int | None = None) -> Changes:
         swap = self._pending(table)
-        return Changes(self.spark, self.location(table), 0 if swap and swap.drops_changes else before)
+        return Changes(
+            self.spark, self.location(table), 0 if swap and swap.drops_changes else before
+        )
 
     def read(self, table: str, extras: bool = False, before: int | None = None) -> DataFrame:
         """The current rows of a table or view, or those `before` a batch of changes.
@@ -230,7 +232,9 @@ class Database:
         """
         old, rows = self._finish_pending(table), self.read(table, extras=True)
         order_by = old.order_by or self.changes(table).layout.order_by
-        extras = [name for name in rows.columns if name in old.extras or name not in old.schema.names]
+        extras = [
+            name for name in rows.columns if name in old.extras or name not in old.schema.names
+        ]
         if partitions is not None:
             rows = rows.where(F.col(old.partition).isin(*partitions))
         layout = Layout.of(rows, old.partition, order_by, extras)
@@ -367,7 +371,9 @@ class Database:
             return
         name, changes = self.sql_name(table), self.changes(table)
         if view := self.note(table, _VIEW):
-            sql = view["sql"].format(**{parent: self.sql_name(parent) for parent in view["parents"]})
+            sql = view["sql"].format(
+                **{parent: self.sql_name(parent) for parent in view["parents"]}
+            )
         elif changes:
             own = f"{quoted(self.name)}.{quoted(identifier(table) + '__unchanged')}"
             self._publish_files(own, table, layout)

@@ -37,7 +37,8 @@ class Layout:
     ) -> Layout:
         fields = sorted(rows.schema.toNullable(), key=lambda field: field.name == partition)
         schema = StructType([StructField(field.name, field.dataType) for field in fields])
-        return cls(schema, partition, tuple(order_by), tuple(n for n in extras if n in schema.names))
+        present = tuple(name for name in extras if name in schema.names)
+        return cls(schema, partition, tuple(order_by), present)
 
     @classmethod
     def load(cls, folder: Folder, table: str) -> Layout | None:

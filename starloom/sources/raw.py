@@ -76,7 +76,9 @@ class RawTables:
         """All order lines of the yearly tables, with the table's name in `source_table`."""
         return union_shards({table: self.read(table) for table in tables}, "source_table")
 
-    def sales_by_origin(self, tables: Sequence[str], lots: Collection[int] | None = None) -> DataFrame:
+    def sales_by_origin(
+        self, tables: Sequence[str], lots: Collection[int] | None = None
+    ) -> DataFrame:
         """The same lines, with `source_table` naming the part of the table that is replaced as one.
 
         That is all of it, or for a table in lots the `lot_name`, of which `lots` picks some. Lines
@@ -141,7 +143,7 @@ class RawTables:
 
 
 def lot_name(table: str, lot: int | str) -> str:
-    """The `source_table` of a lot's lines. The first lot, often the only one, has the plain name."""
+    """The `source_table` of a lot's lines. The first, often the only one, has the plain name."""
     return f"{table}_lot_{lot}" if lot else table
 
 

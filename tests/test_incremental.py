@@ -159,7 +159,9 @@ def test_each_run_of_a_refresh_reports_what_came_before_its_cutoff(spark, tmp_pa
         customers=[home, {**home, "city": "Bree"}],
         sales_2016=[line()],
         sales_feed=[line(feed_id=1, received_at=datetime(2018, 2, 1), order_quantity=7)],
-        customer_updates=[{**home, "update_id": 1, "changed_at": datetime(2018, 3, 1), "city": None}],
+        customer_updates=[
+            {**home, "update_id": 1, "changed_at": datetime(2018, 3, 1), "city": None}
+        ],
     )
     report = refresh_warehouse(spark, source, cutoffs=[date(2018, 2, 1), date(2018, 3, 1)])
     assert rows_of(report, "run_no", "city", "line_count", "total_sales") == [

@@ -30,7 +30,8 @@ def per_task(rows, amount) -> list[int]:
 
 def test_files_below_one_folder_are_listed_and_opened_by_all_tasks(spark, tmp_path, scratch):
     contents = {f"exports/2017/shop_{n // 4}/day_{n % 4}.csv": b"k\n1\n" for n in range(400)}
-    folder, cores = CsvFolder(spark, write_files(tmp_path, contents)), spark.sparkContext.defaultParallelism
+    folder = CsvFolder(spark, write_files(tmp_path, contents))
+    cores = spark.sparkContext.defaultParallelism
     # Every task writes what it has found to a file of its own.
     for found in (listing.find_files(spark, folder.root.uri, scratch), folder.listing()):
         assert rows_of(found, "file_path") == sorted((path,) for path in contents)
@@ -111,7 +112,9 @@ def test_the_profile_counts_every_high_byte_of_a_split_file(spark, tmp_path, con
     assert_same_rows(rows_of(profile), expected)
 
 
-def test_late_text_is_loaded_in_the_encoding_of_the_whole_file(spark, tmp_path, database, configure):
+def test_late_text_is_loaded_in_the_encoding_of_the_whole_file(
+    spark, tmp_path, database, configure
+):
     configure({"spark.sql.files.maxPartitionBytes": "10000"})
     plain = "CustomerKey,City\n" + "".join(f'{n},"Arden,\n{n}"\r\n' for n in range(7000))
     late = {"windows-1251": "Тверь", "windows-1252": "D’Été", "koi8-r": "великие луки"}
@@ -125,8 +128,8 @@ def test_late_text_is_loaded_in_the_encoding_of_the_whole_file(spark, tmp_path,
     }
     folder = write_files(tmp_path / "in", contents | damaged)
     loaded = load.ingest_detected_encodings(spark, folder, database.address)
-    texts["x/Shop_Customers.csv"] = "City\n" + "é\n" * 30 + "��"
-    texts["y/Shop_Customers.csv"] = "City\nZell\n�\n�"
+    texts["x/Shop_Customers.csv"] = "City\n" + "é\n" * 30 + "\ufffd\ufffd"
+    texts["y/Shop_Customers.csv"] = "City\nZell\n\ufffd\n\ufffd"
     files = plain_csv.read_all({path: text.encode() for path, text in texts.items()})
     assert_same_rows(rows_of(loaded), plain_csv.declared_rows(files, ["Customers"], CUSTOMERS))
     report = database.reports.read("customers_files").orderBy("file_path")
@@ -142,11 +145,15 @@ def test_wide_encodings_survive_any_split(spark, tmp_path, scratch, configure):
     configure({"spark.sql.files.maxPartitionBytes": "98"})
     files, chance = plain_csv.read_all(random_files(24)), random.Random(1)
     wide = ["utf-16le", "utf-16be", "utf-32le", "utf-32be"]
-    contents = {f.path: f"﻿{f.text}".encode(chance.choice(wide)) for f in files}
-    exports = Exports.locate(CsvFolder(spark, write_files(tmp_path, contents)), scratch, detect=True)
+    contents = {f.path: f"\ufeff{f.text}".encode(chance.choice(wide)) for f in files}
+    exports = Exports.locate(
+        CsvFolder(spark, write_files(tmp_path, contents)), scratch, detect=True
+    )
     expected = [(f.path, row) for f in files for row in f.records]
     assert_same_rows(rows_of(exports.records(), "file_path", "fields"), expected)
-    assert_same_rows(rows_of(exports.files, "file_path", "header"), [(f.path, f.header) for f in files])
+    assert_same_rows(
+        rows_of(exports.files, "file_path", "header"), [(f.path, f.header) for f in files]
+    )
 
 
 def test_inferred_tables_can_come_from_detected_encodings(spark, tmp_path, database):

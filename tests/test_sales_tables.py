@@ -14,7 +14,11 @@ from starloom.definitions import definition
 from starloom.incremental.compaction import compact_warehouse
 from starloom.incremental.customers import dim_customer_upsert, inferred_customers
 from starloom.incremental.deliveries import refresh_warehouse
-from starloom.incremental.facts import fact_sales_incremental, fact_sales_merge, maintain_sales_tables
+from starloom.incremental.facts import (
+    fact_sales_incremental,
+    fact_sales_merge,
+    maintain_sales_tables,
+)
 from starloom.incremental.replay import replay_rejected_sales
 from starloom.incremental.sales_tables import MONTHLY_PRODUCTS, monthly_products
 from starloom.jobs import JOBS
@@ -76,7 +80,9 @@ FINAL_FACTS = [
     *[("released", 20160301)] * 2,
     ("released and corrected", 20160601),
 ]
-STEPS = {"deliver": fact_sales_incremental, "merge": fact_sales_merge, "replay": replay_rejected_sales}
+STEPS = {
+    "deliver": fact_sales_incremental, "merge": fact_sales_merge, "replay": replay_rejected_sales
+}
 
 
 @pytest.fixture
@@ -89,7 +95,9 @@ def source(spark, tmp_path, database):
 
 
 def assert_summary_is_fresh(database: Database) -> None:
-    assert rows_of(database.read(MONTHLY_PRODUCTS)) == rows_of(monthly_products(database.read(FACTS)))
+    assert rows_of(database.read(MONTHLY_PRODUCTS)) == rows_of(
+        monthly_products(database.read(FACTS))
+    )
 
 
 def assert_final(database: Database) -> None:
@@ -127,7 +135,9 @@ def test_folded_corrections_still_replace_delivered_and_released_lines(spark, so
     assert_final(database)
 
 
-@pytest.mark.parametrize("write, number", [("_note_pending", n) for n in (1, 2, 4, 7, 9, 13)] + [("upsert", 1)])
+@pytest.mark.parametrize(
+    "write, number", [("_note_pending", n) for n in (1, 2, 4, 7, 9, 13)] + [("upsert", 1)]
+)
 def test_a_stop_loses_and_doubles_nothing(spark, source, database, monkeypatch, write, number):
     options = {"deliveries": ["sales_2017"], "date_forms": ["d.M.yyyy"]}
     stop_at_call(monkeypatch, Database, write, number, after=True)
@@ -174,12 +184,18 @@ def test_forms_are_declared_once_for_sales_customers_and_streams(spark, tmp_path
 @pytest.mark.parametrize(
     "name",
     [
-        *("fact_sales_merge", "gold_incremental_refresh", "dim_customer_upsert", "dim_customer_scd2"),
+        *(
+            "fact_sales_merge",
+            "gold_incremental_refresh",
+            "dim_customer_upsert",
+            "dim_customer_scd2",
+        ),
         *("stream_fact_upsert", "stream_daily_sales", "stream_customer_history"),
     ],
 )
 def test_merges_and_streams_go_on_after_a_compaction(spark, tmp_path, database, name):
-    feed, tables = "customer_updates" if "customer" in name else "sales_feed", odd_rows.tables(seed=3)
+    feed = "customer_updates" if "customer" in name else "sales_feed"
+    tables = odd_rows.tables(seed=3)
     rows = random.Random(3).sample(tables[feed], len(tables[feed]))
     folder = write_raw(tmp_path / "raw", **{**tables, feed: rows[::2]})
     JOBS[name](spark, folder, database.address)
@@ -198,7 +214,9 @@ def test_compacted_tables_read_like_fresh_ones(spark, odd, database, no_broadcas
     tables = (FACTS, "dim_customer")
 
     def seen() -> list:
-        frames = [spark.table(f"{address}.{table}") if address else stored.read(table) for table in tables]
+        frames = [
+            spark.table(f"{address}.{table}") if address else stored.read(table) for table in tables
+        ]
         return [(frame.dtypes, rows_of(frame)) for frame in frames]
 
     refresh_warehouse(spark, odd, stored.address)
@@ -210,7 +228,9 @@ def test_compacted_tables_read_like_fresh_ones(spark, odd, database, no_broadcas
     assert seen() == before and "LeftAnti" not in plan_of(olap_rollup(spark, odd, stored.address))
     for table, (_, rows), order in zip(tables, before, (FACT_ORDER, ["customer_key"])):
         folder = Path(stored.location(table).removeprefix("file:"))
-        parts = [pq.read_table(folder / name, columns=list(order)) for name in files_of(str(folder))]
+        parts = [
+            pq.read_table(folder / name, columns=list(order)) for name in files_of(str(folder))
+        ]
         assert sum(map(len, parts)) == len(rows)
         in_order = [(name, "ascending") for name in order]
         assert all(part == part.sort_by(in_order, null_placement="at_start") for part in parts)

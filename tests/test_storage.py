@@ -250,7 +250,9 @@ def test_a_replacement_is_written_once_and_moved_into_place(
 
 
 @pytest.mark.parametrize("whole", [True, False])
-def test_a_move_that_stopped_halfway_is_read_whole_and_finished(database, numbers, monkeypatch, whole):
+def test_a_move_that_stopped_halfway_is_read_whole_and_finished(
+    database, numbers, monkeypatch, whole
+):
     names, move = Folder.names, Folder.move_entries
 
     def move_only_one(staged: Folder, target: Folder) -> None:

@@ -43,7 +43,9 @@ class Scene:
         self.change(FIRST)
 
     def change(self, contents: dict[str, bytes | None]) -> None:
-        write_files(self.folder, {path: text for path, text in contents.items() if text is not None})
+        write_files(
+            self.folder, {path: text for path, text in contents.items() if text is not None}
+        )
         for path in (path for path, text in contents.items() if text is None):
             (self.folder / path).unlink()
 
@@ -64,7 +66,9 @@ class Scene:
             assert (own.dtypes, rows_of(own)) == (fresh.dtypes, rows_of(fresh))
         assert set(raw.tables()) <= set(self.raw.tables())
         for table in (*MODELS, "fact_rejects"):
-            assert rows_of(self.star.read(table).drop(SOURCE)) == rows_of(star.read(table).drop(SOURCE))
+            assert rows_of(self.star.read(table).drop(SOURCE)) == rows_of(
+                star.read(table).drop(SOURCE)
+            )
 
 
 @pytest.fixture
@@ -128,7 +132,9 @@ def test_a_new_type_reaches_the_rows_of_unchanged_files(scene, loaded):
     loaded.clear()
     scene.sync()
     assert "007" in orders() and loaded == ["z/Shop_Sales_2016.csv"]
-    scene.change({"z/Shop_Sales_2016.csv": None, "a/Shop_Sales_2015.csv": None, "Shop_Territories.csv": None})
+    scene.change(
+        {"z/Shop_Sales_2016.csv": None, "a/Shop_Sales_2015.csv": None, "Shop_Territories.csv": None}
+    )
     scene.sync()
     assert "7" in orders() and loaded == ["z/Shop_Sales_2016.csv"]
     scene.assert_equals_a_first_build()
@@ -137,10 +143,14 @@ def test_a_new_type_reaches_the_rows_of_unchanged_files(scene, loaded):
 @pytest.mark.parametrize(
     "owner, step", [(Mirror, "_store_texts"), (Mirror, "update"), (SalesTables, "deliver")]
 )
-def test_a_stopped_run_is_made_good_even_if_the_folder_changes_back(scene, monkeypatch, owner, step):
+def test_a_stopped_run_is_made_good_even_if_the_folder_changes_back(
+    scene, monkeypatch, owner, step
+):
     scene.sync()
     changes = {"a/Shop_Sales_2016.csv": sales("SO1"), "a/Shop_Customers.csv": None}
-    scene.change({**changes, "e/Shop_Sales_2015.csv": sales("2"), "f/Shop_Sales_2016.csv": sales("3")})
+    scene.change(
+        {**changes, "e/Shop_Sales_2015.csv": sales("2"), "f/Shop_Sales_2016.csv": sales("3")}
+    )
     stop_at_call(monkeypatch, owner, step, 1, after=True)
     with pytest.raises(Stop):
         scene.sync()
@@ -170,7 +180,9 @@ def test_trusted_times_spare_reading_and_a_table_that_failed_is_tried_again(scen
     assert scene.sync(trust_times=True)["Shop_Notes.csv"] == ("unchanged", 1, 0, 0) and hashed == []
     os.utime(scene.folder / "Shop_Notes.csv", (1, 1))
     for expected in (["Shop_Notes.csv"], []):
-        assert scene.sync(trust_times=True)["Shop_Notes.csv"][0] == "unchanged" and hashed == expected
+        assert scene.sync(
+            trust_times=True
+        )["Shop_Notes.csv"][0] == "unchanged" and hashed == expected
 
 
 def test_released_lines_and_the_summary_follow_their_file(scene):
@@ -199,6 +211,8 @@ def test_runs_go_on_from_an_empty_folder_and_after_a_full_refresh(scene):
 def test_digests_cover_every_block_and_its_place(spark, tmp_path):
     one, other = b"a" * (4 << 20), b"b" * (4 << 20)
     contents = [one + other, other + one, one + one, other + other, one + other + b"c", one + other]
-    folder = CsvFolder(spark, write_files(tmp_path, {f"{n}.csv": c for n, c in enumerate(contents)}))
+    folder = CsvFolder(
+        spark, write_files(tmp_path, {f"{n}.csv": c for n, c in enumerate(contents)})
+    )
     digests = [digest for _, digest in rows_of(file_digests(folder, folder.listing()))]
     assert len(set(digests)) == 5 and digests[0] == digests[5]
