@@ -10,8 +10,7 @@ from __future__ import annotations
 import json
 import re
 import string
-from functools import cached_property, lru_cache
-from itertools import chain
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +24,10 @@ from starloom.llm.sharing import share, use_small_batches
 from starloom.llm.words import text_portions
 
 _PORTION_BYTES = 4 << 20
-# A worker remembers the words of this many chunks, of up to so many characters.
-_REMEMBERED_CHUNKS, _REMEMBERED_LENGTH = 1 << 16, 32
+
+# With the splitters and normalisers below, a chunk of these Latin and Cyrillic letters is one word,
+# in which at most the case changes. Most chunks are such, and need no call into the library.
+_PLAIN_CHUNK = r"\A ?[A-Za-zÀ-ÖØ-öø-ÿЀ-џ]+\z"
 
 # Like the byte-level splitter's own pattern, this one never joins a letter with what is no letter
 # after it, nor a visible character with white space after it.
@@ -109,10 +110,10 @@ class Vocabulary:
         ids, suffix = model["vocab"], model.get("end_of_word_suffix") or ""
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
         self._merges = Merges({(ids[a], ids[b]): (n, ids[a + b]) for n, (a, b) in enumerate(pairs)})
-        # The id of each byte's character within a word, and at its end.
-        self._symbols = np.zeros((2, ord(max(_BYTE_OF)) + 1), np.int32)
-        for char in _BYTE_OF:
-            self._symbols[:, ord(char)] = ids[char], ids[char + suffix]
+        # The id of each byte within a word, and at its end.
+        self._symbols = np.zeros((2, 256), np.int32)
+        for char, byte in _BYTE_OF.items():
+            self._symbols[:, byte] = ids[char], ids[char + suffix]
         self._added = {token["content"]: token["id"] for token in added}
         self._special = {token["id"] for token in added if token["special"]}
         known = ids | self._added
@@ -137,7 +138,7 @@ class Vocabulary:
         data, bounds = bytes_of(texts)
         cuts = self._cuts(data, bounds)
         chunks = as_binary(data, cuts).dictionary_encode()
-        distinct = self._encode_chunks(chunks.dictionary.cast(pa.large_string()).to_pylist())
+        distinct = self._encode_chunks(chunks.dictionary.cast(pa.large_string()))
         ids, offsets = flattened(distinct.take(chunks.indices))
         return as_lists(ids, offsets[np.searchsorted(cuts, bounds)])
 
@@ -159,29 +160,39 @@ class Vocabulary:
                 is_cut[list(found.span())] = True
         return np.flatnonzero(is_cut)
 
-    def _encode_chunks(self, chunks: list[str]) -> pa.Array:
-        recall, split = self._remembered_words, self._words
-        words = [(recall if len(chunk) <= _REMEMBERED_LENGTH else split)(chunk) for chunk in chunks]
-        firsts, spelled = offsets_of(list(map(len, words))), list(chain.from_iterable(words))
-        chars = np.frombuffer("".join(spelled).encode("utf-16le"), "<u2")
-        offsets, symbols = offsets_of(list(map(len, spelled))), self._symbols[0, chars]
-        symbols[offsets[1:] - 1] = self._symbols[1, chars[offsets[1:] - 1]]
-        for token in self._added.keys() & chunks:
-            symbols[offsets[firsts[chunks.index(token)]]] = self._added[token]
-        ids, ends = self._merges.apply(symbols, offsets)
-        return as_lists(ids, ends[firsts])
-
-    def _words(self, chunk: str) -> list[str]:
-        """The chunk's words with a character for each byte. An added token is any one character."""
-        if chunk in self._added:
-            return ["!"]
+    def _encode_chunks(self, chunks: pa.Array) -> pa.Array:
+        """The ids of each chunk."""
+        is_plain = np.zeros(len(chunks), bool)
+        if _splits_into_words(self._splitting):
+            is_plain = pc.match_substring_regex(chunks, _PLAIN_CHUNK).to_numpy(zero_copy_only=False)
+        plain = self._plain_words(chunks.filter(is_plain)).cast(pa.large_binary())
+        listed = as_lists(plain, np.arange(len(plain) + 1))
+        others = pa.array(map(self._words, chunks.filter(~is_plain).to_pylist()), listed.type)
+        places = np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1
+        words, firsts = flattened(pa.concat_arrays([listed, others]).take(places))
+        distinct = words.dictionary_encode()
+        data, offsets = bytes_of(distinct.dictionary)
+        symbols, lasts = self._symbols[0, data], offsets[1:] - 1
+        symbols[lasts] = self._symbols[1, data[lasts]]
+        ids, ends = flattened(
+            as_lists(*self._merges.apply(symbols, offsets)).take(distinct.indices)
+        )
+        return self._with_added_tokens(as_lists(ids, ends[firsts]), chunks)
+
+    def _with_added_tokens(self, ids: pa.Array, chunks: pa.Array) -> pa.Array:
+        which = pc.index_in(chunks, pa.array(list(self._added), chunks.type))
+        return pc.coalesce(pa.array([[n] for n in self._added.values()], ids.type).take(which), ids)
+
+    def _plain_words(self, chunks: pa.Array) -> pa.Array:
+        if {"type": "Lowercase"} in _listed(self._splitting["normalizer"], "normalizers"):
+            chunks = pc.utf8_lower(chunks)
+        drops_spaces = _WORD_SPLITTER in _listed(self._splitting["pre_tokenizer"], "pretokenizers")
+        return pc.ascii_ltrim_whitespace(chunks) if drops_spaces else chunks
+
+    def _words(self, chunk: str) -> list[bytes]:
         normaliser, splitter = self._steps
         pieces = splitter.pre_tokenize_str(normaliser.normalize_str(chunk) if normaliser else chunk)
-        return [word for word, _ in pieces]
-
-    @cached_property
-    def _remembered_words(self):
-        return lru_cache(_REMEMBERED_CHUNKS)(self._words)
+        return [bytes(map(_BYTE_OF.get, word)) for word, _ in pieces]
 
     @cached_property
     def _steps(self) -> tuple:

@@ -70,6 +70,13 @@ def test_any_text_gets_the_ids_of_the_library(name, texts):
     assert found == [expected(name, text)[0] for text in texts]
 
 
+@pytest.mark.parametrize("name", FILES)
+def test_every_letter_of_the_plain_alphabets_and_around_them(name):
+    texts = [f"{char}b {char}{char} A{char} " for char in map(chr, range(0x500))]
+    found = both(name)[0].encode(pa.array(texts)).to_pylist()
+    assert found == [expected(name, text)[0] for text in texts]
+
+
 @pytest.mark.parametrize("name", FILES)
 def test_odd_rows_are_encoded_and_decoded_whole(spark, name):
     rows = [*odd_texts(), (1, "a" * 100_000), (2, "上海" * 5_000), (3, "<|endof"), (4, "text|>")]
