@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,12 +18,26 @@ _PATTERNS = {"bigint": _INTEGER, "double": _DECIMAL, "boolean": _BOOLEAN}
 _SAFE_DIGITS = 18
 
 
-def reads_as(text: Column, type_name: str) -> Column:
-    """Whether `text` is a 'bigint', 'double' or 'boolean', mostly without converting it."""
-    matches = text.rlike(_PATTERNS[type_name])
-    if type_name != "bigint":
-        return matches
-    return matches & ((F.octet_length(text) <= _SAFE_DIGITS) | text.try_cast("bigint").isNotNull())
+def narrowest_type(text: Column, codes: Mapping[str, int]) -> Column:
+    """The code of the first of 'bigint', 'double', 'boolean' and 'string' that `text` reads as.
+
+    A pattern costs several times what all else here does, so a value rarely meets more than one.
+    """
+
+    def either(kind: str, holds: Column, otherwise: str) -> Column:
+        return F.when(holds, codes[kind]).otherwise(codes[otherwise])
+
+    size, is_decimal = F.octet_length(text), text.rlike(_DECIMAL)
+    is_truth = (size <= len("false")) & F.lower(text).isin("true", "false")
+    is_in_range = (size <= _SAFE_DIGITS) | text.try_cast("bigint").isNotNull()
+    has_exponent = text.contains("e") | text.contains("E")
+    return (
+        # No number begins with a character that comes after the digits.
+        F.when(text >= ":", either("boolean", is_truth, "string"))
+        .when(text.contains("."), either("double", is_decimal, "string"))
+        .when(text.rlike(_INTEGER), either("bigint", is_in_range, "double"))
+        .otherwise(either("double", has_exponent & is_decimal, "string"))
+    )
 
 
 def parse_as(text: Column, type_name: str) -> Column:

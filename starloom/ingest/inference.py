@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.numbers import reads_as
+from starloom.functions.numbers import narrowest_type
 from starloom.ingest.exports import LOADED, Exports, record_counts
 from starloom.ingest.names import normalize_nulls
 from starloom.sources.scratch import Scratch
@@ -19,6 +19,12 @@ from starloom.sources.scratch import Scratch
 # left. Dates stay text, for the models to judge.
 _NOT_BIGINT, _NOT_DOUBLE, _NOT_BOOLEAN = 1, 2, 4
 _CANDIDATES = {"bigint": _NOT_BIGINT, "double": _NOT_DOUBLE, "boolean": _NOT_BOOLEAN}
+_RULED_OUT = {
+    "bigint": _NOT_BOOLEAN,
+    "double": _NOT_BIGINT | _NOT_BOOLEAN,
+    "boolean": _NOT_BIGINT | _NOT_DOUBLE,
+    "string": _NOT_BIGINT | _NOT_DOUBLE | _NOT_BOOLEAN,
+}
 
 
 class InferredColumn(NamedTuple):
@@ -49,13 +55,7 @@ def with_evidence(exports: Exports, records: DataFrame, scratch: Scratch) -> Exp
     so the counts at place 0 are those of the whole file.
     """
     value = F.when(F.col("field_count") <= F.col("width"), normalize_nulls(F.col("field")))
-    ruled_out = (
-        F.when(F.isnull("value"), 0)
-        .when(reads_as(F.col("value"), "bigint"), _NOT_BOOLEAN)
-        .when(reads_as(F.col("value"), "double"), _NOT_BIGINT | _NOT_BOOLEAN)
-        .when(reads_as(F.col("value"), "boolean"), _NOT_BIGINT | _NOT_DOUBLE)
-        .otherwise(_NOT_BIGINT | _NOT_DOUBLE | _NOT_BOOLEAN)
-    )
+    ruled_out = F.when(F.isnull("value"), 0).otherwise(narrowest_type(F.col("value"), _RULED_OUT))
     entry = ("place", "ruled_out", "value_count")
     per_place = (
         records.select("*", F.posexplode("fields").alias("place", "field"))

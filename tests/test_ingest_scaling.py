@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -11,6 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from starloom.functions.numbers import narrowest_type
 from starloom.ingest import audits, listing, load, traces
 from starloom.ingest.byte_counts import count_bytes
 from starloom.ingest.detection import high_byte_profile
@@ -84,6 +86,16 @@ def test_a_load_splits_records_into_fields_once(spark, tmp_path, database, monke
     assert len(calls) == 1
 
 
+def test_the_short_cuts_of_inference_change_no_type(spark):
+    parts = ["", "0", "9" * 18, ".", "-", "+", " ", "e", "E", ":", "True", "FALSE", "é", "\t"]
+    texts = sorted({"".join(each) for each in product(parts, repeat=4)} - {""})
+    kinds = ["bigint", "double", "boolean", "string"]
+    found = narrowest_type(F.col("value"), {kind: code for code, kind in enumerate(kinds)})
+    fits = [[plain_csv.parsed(text, kind) is not None for kind in kinds] for text in texts]
+    typed = spark.createDataFrame(texts, "string").select("value", found)
+    assert rows_of(typed) == [(text, each.index(True)) for text, each in zip(texts, fits)]
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.one_of(st.binary(max_size=8), st.text(max_size=8).map(str.encode)), max_size=8))
 def test_the_byte_counts_of_blocks_add_up_to_those_of_the_file(parts):
