@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starloom.concurrency import run_all
 from starloom.incremental.merge import folded_versions, ledger_of, partitions_of
-from starloom.incremental.sales_tables import fact_lines
+from starloom.incremental.monthly import fact_lines
 from starloom.operators.relational import require_keys
 from starloom.sources.changes import BATCH, DELETED, newest
 from starloom.sources.database import Database

@@ -8,7 +8,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.incremental.sales_tables import MONTHLY_PRODUCTS, SalesTables, order_month
+from starloom.incremental.monthly import MONTHLY_PRODUCTS, order_month
+from starloom.incremental.sales_tables import SalesTables
 from starloom.sources.schemas import LINE_KEY, SALES_TABLES
 from starloom.warehouse import FACTS, SOURCE, YEAR_END, Warehouse
 

@@ -12,24 +12,23 @@ from __future__ import annotations
 from collections.abc import Collection, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.concurrency import run_all
-from starloom.functions.dates import iso_day, month_key, time_literal
+from starloom.functions.dates import iso_day, time_literal
 from starloom.incremental.merge import partitions_of
 from starloom.incremental.message_log import quarantine
-from starloom.incremental.order_lines import MERGE_KEYS, MONTH, OrderLines, Summary
+from starloom.incremental.monthly import MONTHLY_PRODUCTS, fact_lines, order_month
+from starloom.incremental.order_lines import MERGE_KEYS, MONTH
 from starloom.models.date_forms import DateForms
 from starloom.models.facts import REQUIRED_KEYS, rejected_lines
 from starloom.models.jobs import REJECTS, rebuild_rejects, store_rejects
 from starloom.operators.relational import require_keys, union_all
-from starloom.sources.database import Database
 from starloom.sources.raw import empty_table, lot_name
 from starloom.sources.schemas import SALES, SALES_TABLES, yearly_table
 from starloom.warehouse import FACTS, SOURCE, Warehouse
 
-MONTHLY_PRODUCTS = "gold_monthly_products"
 FEED_REJECTS = "feed_rejects"
 
 # Released lines get a partition of their own, so that the facts of their year are not rewritten.
@@ -156,25 +155,3 @@ class SalesTables:
         affected = rows.where(F.col(column).isin(partitions)).drop("reasons")
         staying = rejected_lines(affected, required, forms)
         self.database.rewrite_partitions(table, partitions, staying, notes=forms.note)
-
-
-def fact_lines(
-    database: Database, with_summary: bool = False, stamps: Mapping[str, Column] | None = None
-) -> OrderLines:
-    """The fact table, with the monthly summary if that is asked for or stored."""
-    inputs = ("date_key", "product_key", "order_quantity", "sales_amount")
-    summary = Summary(MONTHLY_PRODUCTS, (MONTH, "product_key"), inputs, monthly_products)
-    is_summarised = with_summary or database.has(MONTHLY_PRODUCTS)
-    return OrderLines(database, FACTS, summary if is_summarised else None, stamps or {})
-
-
-def monthly_products(lines: DataFrame) -> DataFrame:
-    return lines.groupBy(order_month(), "product_key").agg(
-        F.count("*").alias("line_count"),
-        F.sum("order_quantity").alias("units_sold"),
-        F.sum("sales_amount").alias("total_sales"),
-    )
-
-
-def order_month() -> Column:
-    return month_key(F.col("date_key")).alias(MONTH)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.concurrency import run_all
+from starloom.incremental.monthly import fact_lines
 from starloom.models.date_forms import DateForms
 from starloom.models.dimensions import days_spanned, describe_days, household_attributes
 from starloom.models.facts import rejected_lines, require_readable_dates
@@ -94,13 +95,17 @@ def fact_rejects(spark: SparkSession, source: str, database: str | None = None)
 
 
 def store_facts(warehouse: Warehouse, strict: bool = False) -> DataFrame:
-    """Replace the fact table and its quarantine, which together hold every order line once."""
+    """Replace the fact table and its quarantine, which together hold every order line once.
+
+    A stored monthly summary is summed up afresh.
+    """
     warehouse.validate(FACTS)
     if strict:
         require_readable_dates(warehouse.date_forms.apply(warehouse.raw.sales()))
     stored, _ = run_all(
         warehouse.spark, partial(warehouse.store, FACTS), partial(store_rejects, warehouse)
     )
+    fact_lines(warehouse.database).prepare_summary()
     return stored
 
 

@@ -39,7 +39,8 @@ def stream_feed_monitor(
         days = same_days_as(batch)
         if days is None:
             return
-        findings = examine(batch, raw.read("products")).withColumn("batch", F.lit(number))
+        dated = warehouse.date_forms.apply(batch)
+        findings = examine(dated, raw.read("products")).withColumn("batch", F.lit(number))
         append_unseen(stored, FINDINGS, findings, key=["feed_id", "batch"])
         with Scratch(spark) as scratch:
             counts = scratch.hold(hourly_counts(stored.read(FINDINGS).where(days)))

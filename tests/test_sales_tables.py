@@ -19,8 +19,8 @@ from starloom.incremental.facts import (
     fact_sales_merge,
     maintain_sales_tables,
 )
+from starloom.incremental.monthly import MONTHLY_PRODUCTS, monthly_products
 from starloom.incremental.replay import replay_rejected_sales
-from starloom.incremental.sales_tables import MONTHLY_PRODUCTS, monthly_products
 from starloom.jobs import JOBS
 from starloom.models.facts import FACT_ORDER
 from starloom.models.jobs import dim_customer, fact_rejects, fact_sales
@@ -150,6 +150,15 @@ def test_a_stop_loses_and_doubles_nothing(spark, source, database, monkeypatch,
     assert rows_of(totals) == [("facts", 9), ("quarantine", 3), ("summary", 9)]
 
 
+def test_a_rebuild_renews_the_summary_and_forgets_folded_corrections(spark, source, database):
+    maintain_sales_tables(spark, source, database.address)
+    compact_warehouse(spark, database.address)
+    assert fact_sales(spark, source, database.address, date_forms=["d.M.yyyy"]).count() == 8
+    assert_summary_is_fresh(database)
+    fact_sales_merge(spark, source, database.address)
+    assert_final(database)
+
+
 def test_a_rebuilt_quarantine_and_a_replay_double_no_sale(spark, tmp_path, database):
     folder = write_raw(tmp_path / "raw", sales_2016=[line(), line(order_date="3/4/2016")])
     fact_sales(spark, folder, database.address, strict=True, date_forms=["M/d/yyyy"])
