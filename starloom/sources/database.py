@@ -220,7 +220,7 @@ class Database:
         They have the table's columns and perhaps more. `number` names the batch of changes, so
         that a restarted job can replace the one that it wrote before.
         """
-        layout = self._finish_pending(table)
+        layout, rows = self._ready_for(table, rows)
         self.changes(table, number).add(rows, key)
         self._publish(table, layout)
 
@@ -242,7 +242,7 @@ class Database:
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows. After a stop only some may be there, so callers skip those already stored."""
-        layout = self._finish_pending(table)
+        layout, rows = self._ready_for(table, rows)
         self._renew_edition(table)
         # Hadoop commits all task output that it finds under the attempt's number, also that of a
         # killed job. By default every job has the number 0.
@@ -252,7 +252,7 @@ class Database:
 
     def replace_partition(self, table: str, value: int | str, rows: DataFrame) -> None:
         """Replace one partition by rows from another table. After a stop, call it again."""
-        layout = self._finish_pending(table)
+        layout, rows = self._ready_for(table, rows)
         within = Layout(StructType(layout.schema.fields[:-1]), None, layout.order_by)
         path = f"{self.location(table)}/{_partition_folder(layout, value)}"
         self._renew_edition(table)
@@ -271,7 +271,7 @@ class Database:
 
         After a stop, readers see either the old rows and notes or all of the new ones.
         """
-        self._swap_in(table, self._finish_pending(table), rows, ranged, values, notes=notes)
+        self._swap_in(table, *self._ready_for(table, rows), ranged, values, notes=notes)
 
     def _claim(self, table: str) -> None:
         """Note the table as this library's before writing it; refuse what others have put there."""
@@ -332,6 +332,12 @@ class Database:
         self._finish_pending(table)
         staged.remove()
 
+    def _ready_for(self, table: str, rows: DataFrame) -> tuple[Layout, DataFrame]:
+        """Finish a stopped rewrite, after computing `rows`, which may read the files it moves."""
+        if self._pending(table):
+            rows = Scratch(self.spark).hold(rows)
+        return self._finish_pending(table), rows
+
     def _finish_pending(self, table: str) -> Layout:
         """Move staged files into their place. Every step can be repeated after a stop."""
         layout, swap = self.layout(table), self._pending(table)
