@@ -23,32 +23,42 @@ def parse_once(exports: Exports, scratch: Scratch) -> tuple[DataFrame, DataFrame
 
     A text has its `file_path`, its `fields`, and hashes that stand for its table and its header.
     """
-    usable_header = F.when(F.isnull("problem"), _header_id())
-    records = exports.records(table_id().alias("table_id"), usable_header.alias("header_id"))
-    stored = scratch.hold(records.drop("encoding", "start"), partition_by=["table_id"])
+    stored = hold_records(exports, scratch)
     kept = stored.where("header_id IS NOT NULL AND field_count <= width")
     texts = kept.select("file_path", "table_id", "header_id", "fields")
     return with_evidence(exports, stored, scratch).files, texts
 
 
-def typed_rows(
-    texts: DataFrame, files: DataFrame, schema: TableSchema, *carried: Column
-) -> DataFrame:
-    """A table's texts as rows: the file's path, the inferred columns, and the `carried` ones.
+def hold_records(exports: Exports, scratch: Scratch) -> DataFrame:
+    """All records, stored by `table_id`. Those of a failed file have no `header_id`."""
+    usable_header = F.when(F.isnull("problem"), _header_id())
+    records = exports.records(table_id().alias("table_id"), usable_header.alias("header_id"))
+    return scratch.hold(records.drop("encoding"), partition_by=["table_id"])
+
+
+def placed_texts(texts: DataFrame, files: DataFrame, table: str, places: Column) -> DataFrame:
+    """The texts of a table's loaded files, with the `places` of its columns among their fields.
 
     Texts are joined with the table's distinct headers, which are few however many files it has.
     """
-    own = files.where((F.col("table_name") == schema.table_name) & (F.col("status") == LOADED))
-    places = places_of([column.spellings for column in schema.columns])
+    own = files.where((F.col("table_name") == table) & (F.col("status") == LOADED))
     headers = own.select(_header_id().alias("header_id"), places).distinct()
-    records = texts.where(F.col("table_id") == table_id(F.lit(schema.table_name)))
+    records = texts.where(F.col("table_id") == table_id(F.lit(table)))
+    return lookup_join(records, headers, "header_id")
+
+
+def typed_rows(
+    texts: DataFrame, files: DataFrame, schema: TableSchema, *carried: Column
+) -> DataFrame:
+    """A table's texts as rows: the file's path, the inferred columns, and the `carried` ones."""
+    places = places_of([column.spellings for column in schema.columns])
     # Inference has seen that every value fits its column's type, so a plain cast will do.
     values = [
         normalize_nulls(placed_field(index)).cast(kind).alias(spellings[0])
         for index, (spellings, kind) in enumerate(schema.columns)
     ]
     source = F.col("file_path").alias(unused_name(SOURCE_FILE, schema))
-    return lookup_join(records, headers, "header_id").select(source, *values, *carried)
+    return placed_texts(texts, files, schema.table_name, places).select(source, *values, *carried)
 
 
 def unused_name(name: str, schema: TableSchema) -> str:
