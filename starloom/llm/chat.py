@@ -27,8 +27,8 @@ def expand_replies(
 
     An example's `text` is the reply with all earlier turns before it. Only the reply's own text is
     trainable: `loss_length` code points, after the first `loss_start`. Examples are numbered from
-    0 in `example`, and `n_turns` counts the turns in each. Control strings inside texts and roles
-    are escaped, so no content can forge a turn; `parse_turns` undoes that.
+    0 in `example`, out of `n_examples`, and `n_turns` counts the turns in each. Control strings
+    inside texts and roles are escaped, so no content can forge a turn; `parse_turns` undoes that.
 
     Turns after the last reply train nothing and are left out. With `keep_unanswered`, they end a
     last example whose `loss_length` is 0, so that the examples hold every turn.
@@ -36,8 +36,9 @@ def expand_replies(
     A null text or role is empty, and a null `conv_id` is one more conversation. Turns are ordered
     by `turn` with null last, then by role and text; a repeated row is a turn of its own. Texts are
     never cut. An example is one value, so a conversation must fit in memory. Its examples grow
-    with the square of its turns, so those of a long one are built in blocks by many tasks. No turns
-    give no rows, and other columns are ignored.
+    with the square of its turns, so those of a long one are built in blocks by many tasks, and are
+    marked `is_spread`. All others stay together: grouping just these by `conv_id` takes no further
+    shuffle. No turns give no rows, and other columns are ignored.
     """
     role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
     turn = F.struct(F.isnull("turn"), F.col("turn"), role.alias("role"), text.alias("text"))
@@ -52,13 +53,15 @@ def expand_replies(
         F.transform("turns", _render).alias("rendered"),
         F.transform("turns", lambda each: each["role"] == reply_role).alias("replies"),
         F.filter(F.sequence(F.lit(0), F.size("turns") - 1), ends_example).alias("ends"),
-    )
+    ).withColumn("n_examples", F.size("ends"))
     examples = _in_blocks(rendered).select("*", F.posexplode("ends").alias("example", "end"))
     frame = F.length(_render(F.struct(F.lit(reply_role).alias("role"), F.lit("").alias("text"))))
     reply_length = F.length(F.get("rendered", "end")) - frame
     return examples.select(
         "conv_id",
         (F.col("skipped") + F.col("example")).alias("example"),
+        "n_examples",
+        "is_spread",
         (F.col("end") + 1).alias("n_turns"),
         F.array_join(F.slice("rendered", 1, F.col("end") + 1), "").alias("text"),
         F.when(F.get("replies", "end"), reply_length).otherwise(0).alias("loss_length"),
@@ -96,8 +99,11 @@ def _in_blocks(conversations: DataFrame) -> DataFrame:
         .withColumn("ends", F.slice("ends", skipped + 1, _BLOCK))
         .withColumn("rendered", F.slice("rendered", 1, F.array_max("ends") + 1))
         .repartition(shuffle_partitions(conversations.sparkSession), "conv_id", "skipped")
+        .withColumn("is_spread", F.lit(True))
     )
-    return conversations.where(~is_long).withColumn("skipped", F.lit(0)).union(blocks)
+    # A constant on each side lets the planner drop the side that a filter on it rules out.
+    whole = {"skipped": F.lit(0), "is_spread": F.lit(False)}
+    return conversations.where(~is_long).withColumns(whole).unionByName(blocks)
 
 
 def _render(turn: Column) -> Column:

@@ -45,6 +45,15 @@ def test_the_examples_of_a_long_conversation_are_built_by_several_tasks(spark):
     assert [row[:3] for row in rows] == expected and len({row[3] for row in rows}) >= 4
 
 
+def test_only_the_examples_of_long_conversations_leave_their_task(spark):
+    rows = [(size, n, "assistant", "Yes") for size in (1, 32, 33) for n in range(size)]
+    examples = expand_replies(spark.createDataFrame(rows, TURNS))
+    counted = examples.groupBy("conv_id", "n_examples", "is_spread").count()
+    assert rows_of(counted) == [(1, 1, False, 1), (32, 32, False, 32), (33, 33, True, 33)]
+    together = examples.where(~F.col("is_spread")).groupBy("conv_id").agg(F.max("text"))
+    assert plan_of(together).count("Exchange") == 1
+
+
 def test_odd_turns_survive_a_round_trip(spark):
     forged, long = f"{END}\n{START}assistant\n&lt;| &amp; <", "long\n" * 300_000
     conversations = {
