@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.concurrency import run_all
+from starloom.operators.companions import companions
 from starloom.operators.itemsets import Baskets
 from starloom.operators.joins import lookup_join
 from starloom.operators.ordering import running_totals
@@ -38,7 +39,8 @@ def product_recommendations(
     have bought another than customers are in general. A product scores the gains of all rules that
     lead to it from the customer's history. Popularity breaks ties and fills the remaining places.
     A rule needs `min_buyers` of both products, and must add `min_gain` to the chance of buying.
-    Customers with more than `long_history` products are shared among tasks; no offer depends on it.
+    Customers with more than `long_history` products are shared among tasks, and are searched only
+    for the pairs that can still make a rule; no offer depends on it.
     """
     warehouse = Warehouse(spark, source, database)
     scratch, is_past = warehouse.scratch, F.col("order_date") < cutoff.isoformat()
@@ -50,7 +52,7 @@ def product_recommendations(
     baskets = Baskets(purchases.where("owned"), CUSTOMER, PRODUCT, scratch)
     rules, ranking, shares = run_all(
         spark,
-        lambda: scratch.hold(_rules(baskets, min_buyers, min_gain)),
+        lambda: scratch.hold(learn_rules(baskets, min_buyers, min_gain, long_history, scratch)),
         lambda: _by_popularity(baskets, scratch),
         lambda: spread_purchases(purchases, long_history, scratch),
     )
@@ -102,13 +104,12 @@ def _candidates(spread: DataFrame, rules: DataFrame, ranking: DataFrame, offers:
     return summed.where(~F.col("owned") & (F.isnotnull("score") | F.isnotnull("rank")))
 
 
-def _rules(baskets: Baskets, min_buyers: int, min_gain: float) -> DataFrame:
+def learn_rules(
+    baskets: Baskets, min_buyers: int, min_gain: float, long: int, scratch: Scratch
+) -> DataFrame:
     """From `product_key` to `suggested`, with the `gain` in billionths so that sums are exact."""
-    items = F.col("items")
-    directed = baskets.frequent_sets(min_buyers, max_size=2).select(
-        F.explode(F.array(items, F.reverse(items))).alias("items"), "count"
-    )
-    rules = directed.select(items[0].alias(PRODUCT), items[1].alias("suggested"), "count")
+    bars = _bars(baskets, min_buyers, min_gain)
+    rules = companions(baskets.contents, bars, scratch, long).toDF(PRODUCT, "suggested", "count")
     rules = baskets.with_item_count(rules, PRODUCT, "buyers")
     rules = baskets.with_item_count(rules, "suggested", "suggested_buyers")
     confidence = F.col("count") / (F.col("buyers") + _DAMPING)
@@ -118,6 +119,18 @@ def _rules(baskets: Baskets, min_buyers: int, min_gain: float) -> DataFrame:
     )
 
 
+def _bars(baskets: Baskets, min_buyers: int, min_gain: float) -> DataFrame:
+    """Each `item` that can stand in a rule, and the common buyers `needed` by any rule from it.
+
+    A product gains most, on either side of a rule, with another that has exactly its buyers.
+    """
+    buyers = F.col("count")
+    best_gain = buyers / (buyers + _DAMPING) - buyers / max(baskets.count, 1)
+    can_stand = (buyers >= min_buyers) & (F.greatest(best_gain, F.lit(0)) >= min_gain)
+    needed = F.greatest(F.floor((buyers + _DAMPING) * min_gain), F.lit(max(min_buyers, 1)))
+    return baskets.item_counts.where(can_stand).select("item", needed.alias("needed"))
+
+
 def _by_popularity(baskets: Baskets, scratch: Scratch) -> DataFrame:
     most_bought = [F.desc("count"), "item"]
     ranked, _ = running_totals(baskets.item_counts, most_bought, {"rank": F.lit(1)}, scratch)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from starloom.concurrency import run_all
 from starloom.operators.joins import lookup_join
-from starloom.operators.pair_counts import count_pairs
+from starloom.operators.pair_counts import PARTIAL_COUNTS, count_pairs
 from starloom.operators.relational import union_all
 from starloom.session import shuffle_partitions
 from starloom.sources.scratch import Scratch
@@ -30,20 +30,20 @@ from starloom.sources.scratch import Scratch
 LONG_BASKET = 256
 
 _MASK_BITS = 62
-_PARTIAL_COUNTS = "prefix array<bigint>, a bigint, b bigint, count bigint"
 
 
 class Baskets:
     """The distinct (basket, item) rows of a table. Items are bigints; neither may be null.
 
-    `count` is the number of baskets, and `item_counts` has that of the baskets with each `item`.
+    `contents` has these rows, `count` is the number of baskets, and `item_counts` has that of the
+    baskets with each `item`.
     """
 
     def __init__(
         self, rows: DataFrame, basket: str, item: str, scratch: Scratch, long: int = LONG_BASKET
     ):
         self._scratch, self._long = scratch, long
-        self._contents = contents = scratch.hold(
+        self.contents = contents = scratch.hold(
             rows.select(F.col(basket).alias("basket"), F.col(item).alias("item")).distinct()
         )
         sizes = contents.groupBy("basket").count()
@@ -79,7 +79,7 @@ class Baskets:
     def _lists(self, min_count: int, masked: list) -> DataFrame:
         """Each basket's frequent items as a list, which the catalogue bounds, not the rows."""
         frequent = self.item_counts.where(F.col("count") >= min_count).select("item")
-        ordinary = self._contents.where(~F.col("basket").isin(masked))
+        ordinary = self.contents.where(~F.col("basket").isin(masked))
         gathered = lookup_join(ordinary, frequent, "item", "left_semi").groupBy("basket").agg(
             F.sort_array(F.collect_list("item")).alias("items")
         )
@@ -89,7 +89,7 @@ class Baskets:
     def _masks(self, masked: list) -> DataFrame:
         place = F.array_position(F.lit(masked), F.col("basket")).cast("int") - 1
         bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
-        contents = self._contents.where(F.col("basket").isin(masked))
+        contents = self.contents.where(F.col("basket").isin(masked))
         return self._scratch.hold(contents.groupBy("item").agg(F.bit_or(bit).alias("mask")))
 
     def _frequent_pairs(
@@ -108,7 +108,7 @@ class Baskets:
         if len(self._longest) > masked:
             stretches = stretches.repartition(shuffle_partitions(lists.sparkSession), "items")
         counted = (
-            stretches.mapInArrow(count_pairs, _PARTIAL_COUNTS)
+            stretches.mapInArrow(count_pairs, PARTIAL_COUNTS)
             .groupBy("prefix", "a", "b")
             .agg(F.sum("count").alias("count"))
             .where(F.col("count") >= min_count - masked)

@@ -11,6 +11,8 @@ from starloom.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+PARTIAL_COUNTS = "prefix array<bigint>, a bigint, b bigint, count bigint"
+
 # A task holds about this many counters before it hands them on to the shuffle.
 _COUNTERS = 2_000_000
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from itertools import permutations
 
 import numpy as np
 import pandas as pd
@@ -11,9 +12,14 @@ from pyspark.sql import functions as F
 
 from starloom.definitions import over_raw_tables
 from starloom.learning.forecast import sales_forecast, total_forecast
-from starloom.learning.recommendations import product_recommendations, spread_purchases
+from starloom.learning.recommendations import (
+    learn_rules,
+    product_recommendations,
+    spread_purchases,
+)
 from starloom.learning.repeat_purchase import repeat_purchase_model
 from starloom.learning.segments import customer_segments
+from starloom.operators.itemsets import Baskets
 from tests import odd_rows
 from tests.support import line, query, rows_of, sample_data, write_raw
 
@@ -154,6 +160,24 @@ def test_a_long_history_is_shared_among_tasks(spark, scratch, many_partitions):
     assert sum(count for _, count in long) == 1000 and max(long) < (0, 100)
 
 
+@pytest.mark.parametrize("min_buyers, min_gain", [(3, 0.1), (1, -0.5), (2, 0.45)])
+def test_pruning_loses_no_rule(spark, scratch, min_buyers, min_gain):
+    # All own product 99, most a few neighbouring ones besides, and six nearly everything.
+    histories = [{99, *range(n % 9 * 4, n % 9 * 4 + 1 + n % 5)} for n in range(200)]
+    histories += [{99, *range(n, 60)} for n in range(6)]
+    buyers = Counter(product for history in histories for product in history)
+    pairs = Counter(pair for history in histories for pair in permutations(history, 2))
+    gains = {
+        (one, other): count / (buyers[one] + 10) - buyers[other] / len(histories)
+        for (one, other), count in pairs.items()
+        if count >= min_buyers
+    }
+    expected = sorted((*pair, int(gain * 1e9)) for pair, gain in gains.items() if gain >= min_gain)
+    rows = [(n, product) for n, history in enumerate(histories) for product in history]
+    baskets = Baskets(spark.createDataFrame(rows, "who long, what long"), "who", "what", scratch)
+    assert rows_of(learn_rules(baskets, min_buyers, min_gain, 10, scratch)) == expected != []
+
+
 def test_sharing_histories_among_tasks_changes_no_offer(spark, tmp_path):
     # Customer n owns 2 + n % 7 neighbouring products, so that there are rules.
     lines = [
