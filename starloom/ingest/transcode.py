@@ -62,7 +62,7 @@ def _convert(
     """Convert each `file_path` from its `source_encoding`, and store the report.
 
     Since a file stays one file with one digest, one task streams it, in pieces. Files are dealt
-    by size, so a large one has a task to itself.
+    by size, so a large one has a task to itself; `standardize_exports` splits it instead.
     """
     spark = source.spark
     copies = Folder(spark, target or Scratch(spark).new_path())
