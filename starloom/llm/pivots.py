@@ -36,9 +36,16 @@ def distances(points: np.ndarray, pivots: np.ndarray) -> np.ndarray:
 
 
 def nearest(
-    points: np.ndarray, from_pivots: np.ndarray, entries: np.ndarray, pivots: np.ndarray
+    points: np.ndarray,
+    from_pivots: np.ndarray,
+    entries: np.ndarray,
+    pivots: np.ndarray,
+    tolerance: float = 0.0,
 ) -> Nearest:
-    """Each point's nearest entry, the first of several, given its `distances` from pivots."""
+    """Each point's nearest entry, the first of several, given its `distances` from pivots.
+
+    Those may be off by up to `tolerance`, which costs some evaluations and changes no result.
+    """
     entries, bounds = entries.astype(points.dtype), np.zeros((len(points), len(entries)))
     for own, theirs in zip(from_pivots.T[:, :, None], distances(entries, pivots).T):
         np.maximum(bounds, np.abs(own - theirs) - _SLACK * (own + theirs), out=bounds)
@@ -47,7 +54,7 @@ def nearest(
     least, evaluations = _squared(points - entries[best]), len(points)
     for candidates in order.T[1:]:
         # An entry at exactly the best distance is tried too, as it may win the tie.
-        reach = np.sqrt(least[open_rows].astype(np.float64))
+        reach = np.sqrt(least[open_rows].astype(np.float64)) + tolerance
         open_rows = open_rows[bounds[open_rows, candidates[open_rows]] <= reach]
         tried = candidates[open_rows]
         found, known = _squared(points[open_rows] - entries[tried]), least[open_rows]

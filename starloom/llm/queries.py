@@ -140,7 +140,7 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
     """Each vector's code and error, the error of its whole label, and a digest of the codebooks."""
     vectors = read_table(spark, folder, "embeddings").select("vec_id", "label", "embedding")
-    coded, codebooks = compress_vectors(vectors)
+    coded, codebooks = compress_vectors(vectors, keep_vectors=False)
     # Within a struct, null is a label like any other.
     scratch, label = Scratch(spark), F.struct("label").alias("label")
     codes = scratch.hold(coded.select("vec_id", "code", "error", label))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from decimal import Decimal
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -46,12 +47,14 @@ class Codebooks:
         return values if parts * width * (2 * reach) ** 2 < _LONGS else values.astype(object)
 
     def pivot_distances(self, vectors: pa.Array) -> pa.Array:
+        """Rounded to whole numbers, of which there are so few that Parquet packs them tightly."""
         found = np.hstack([distances(*each) for each in zip(self.split(vectors), self.pivots)])
-        return as_lists(found.ravel(), found.shape[1] * np.arange(len(found) + 1))
+        return as_lists(np.rint(found).ravel(), found.shape[1] * np.arange(len(found) + 1))
 
     def assign(self, values: np.ndarray, from_pivots: pa.Array) -> list[Nearest]:
         known = from_pivots.flatten().to_numpy().reshape(-1, *self.pivots.shape[:2])
-        return list(map(nearest, values, known.transpose(1, 0, 2), self.entries, self.pivots))
+        search = partial(nearest, tolerance=0.5)
+        return list(map(search, values, known.transpose(1, 0, 2), self.entries, self.pivots))
 
 
 def compress_vectors(
@@ -61,6 +64,7 @@ def compress_vectors(
     rounds: int = 6,
     scale: int = 4096,
     pivots: int = 4,
+    keep_vectors: bool = True,
 ) -> tuple[DataFrame, np.ndarray]:
     """Add each `embedding`'s `code` and `error`, and return the codebooks by part, entry, position.
 
@@ -72,7 +76,8 @@ def compress_vectors(
     `pivots`.
 
     A round is one scan in which each task sums up its own rows, so a vector with very many copies
-    is no hot key. Only the codebooks reach Spark's driver.
+    is no hot key. Only the codebooks reach Spark's driver. Without `keep_vectors` the result has no
+    `embedding`, which then need not be stored between the rounds.
 
     Rows whose vector is null or has a null or non-finite component are dropped. The dimension is
     the commonest length that `parts` divides. A vector of another length, or with a scaled
@@ -89,6 +94,8 @@ def compress_vectors(
     lengths = finite.groupBy(length).count().where(f"length > 0 AND length % {parts} = 0")
     dimension = lengths.agg(F.max_by("length", F.struct("count", "length"))).first()[0]
     rows = wrapped(finite, vec_id=F.col("vec_id"), scaled=_scaled(embedding, scale, dimension))
+    if not keep_vectors:
+        rows = rows.withColumn("row", F.col("row").dropFields("embedding"))
     seeds = rows.where("scaled IS NOT NULL").orderBy(F.asc_nulls_last("vec_id"), "scaled")
     first = [row.scaled for row in seeds.select("scaled").take(entries)]
     if not first:
@@ -127,11 +134,8 @@ def _scaled(embedding: Column, scale: int, dimension: int | None) -> Column:
 
 def _improve(books: Codebooks, measured: DataFrame) -> Codebooks:
     """One round of Lloyd's iteration."""
-    partial_sums = measured.mapInArrow(
-        task(
-            _sum_up, share(measured.sparkSession, books)
-        ), "cell long, count long, sum decimal(38,0)"
-    )
+    sum_up = task(_sum_up, share(measured.sparkSession, books))
+    partial_sums = measured.mapInArrow(sum_up, "cell long, count long, sum decimal(38,0)")
     entries = books.entries.copy(order="C")
     # At most one row per component of the codebooks.
     for cell, count, total in partial_sums.groupBy("cell").sum("count", "sum").collect():

@@ -52,6 +52,16 @@ def test_pruning_never_changes_the_nearest_entry_or_a_tie(points, entries, pivot
     ]
 
 
+@settings(deadline=None, database=None)
+@given(POINTS, POINTS, POINTS)
+def test_rounded_pivot_distances_change_no_result(points, entries, pivots):
+    rounded = np.rint(distances(np.array(points), np.array(pivots)))
+    found = nearest(np.array(points), rounded, np.array(entries), np.array(pivots), tolerance=0.5)
+    assert list(zip(found.squared_distances, found.entries)) == [
+        closest(p, entries) for p in points
+    ]
+
+
 def test_bounds_spare_most_evaluations_of_clustered_points():
     chance = np.random.default_rng(0)
     entries = chance.integers(-2000, 2000, (16, 8))
