@@ -19,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.arrays import as_binary, as_lists
+from starloom.llm.arrays import as_binary, as_lists, bytes_of, sums
 from starloom.llm.pivots import Nearest, choose_pivots, distances, nearest
 from starloom.llm.rows import unwrapped, wrapped
 from starloom.llm.sharing import share, task
@@ -125,6 +125,27 @@ def compress_vectors(
     return unwrapped(coded, code=F.col("found.code"), error=F.col("found.error")), books.entries
 
 
+def restore_vectors(coded: DataFrame, codebooks: np.ndarray, scale: int = 4096) -> DataFrame:
+    """Add `restored`, the entries that each `code` names, end to end and divided by `scale`.
+
+    A code that is null, has another length or names an entry that the codebooks lack gives null.
+    Repeated rows get equal vectors, and no rows give no rows. Other columns pass through, unless
+    one is named `restored`. Nothing is shuffled, and only the codebooks are broadcast.
+    """
+    shared, (parts, entries, width) = share(coded.sparkSession, codebooks / scale), codebooks.shape
+
+    @F.arrow_udf("array<double>")
+    def restore(codes: pa.Array) -> pa.Array:
+        data, offsets = bytes_of(codes)
+        is_known = (np.diff(offsets) == parts) & (sums(data >= entries, offsets) == 0)
+        numbers = data[offsets[:-1][is_known, None] + np.arange(parts)]
+        components = shared.value[np.arange(parts), numbers].ravel()
+        vectors = as_lists(components, parts * width * np.arange(len(numbers) + 1))
+        return _spread(vectors, pa.array(is_known, mask=~is_known))
+
+    return coded.withColumn("restored", restore("code"))
+
+
 def _scaled(embedding: Column, scale: int, dimension: int | None) -> Column:
     """The vector in integers; null if it has another length or they do not fit."""
     reach = scale * F.greatest(F.array_max(embedding), -F.array_min(embedding))
@@ -155,8 +176,8 @@ def _sum_up(shared: Broadcast, batches: Batches) -> Batches:
             totals[part] += added.astype(object)
             counts[part] += np.bincount(found.entries, minlength=len(added))[:, None]
     cells = np.flatnonzero(counts)
-    sums = pa.array(map(Decimal, totals.flat[cells]), pa.decimal128(38))
-    yield pa.record_batch({"cell": cells, "count": counts.flat[cells], "sum": sums})
+    exact = pa.array(map(Decimal, totals.flat[cells]), pa.decimal128(38))
+    yield pa.record_batch({"cell": cells, "count": counts.flat[cells], "sum": exact})
 
 
 def _codes(found: list[Nearest]) -> pa.Array:

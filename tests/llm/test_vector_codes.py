@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from starloom.llm.pivots import choose_pivots, distances, nearest
 from starloom.llm.queries import embedding_codes
-from starloom.llm.vector_codes import compress_vectors
+from starloom.llm.vector_codes import compress_vectors, restore_vectors
 from tests.llm.corpus import keeps_clashes, with_clashes
 from tests.support import assert_same_rows, rows_of
 
@@ -85,6 +85,28 @@ def test_codes_equal_those_of_a_full_search(spark, spread, count):
     assert_same_rows(rows_of(coded, "vec_id", "code", "error"), codes + uncoded)
 
 
+@pytest.mark.parametrize("count, entries", [(0, 4), (60, 4), (300, 256)])
+def test_restored_vectors_are_as_far_off_as_their_error_says(spark, count, entries):
+    chance = random.Random(count)
+    vectors = {n: [chance.uniform(-1, 1) for _ in range(6)] for n in range(count)}
+    rows = with_clashes(spark.createDataFrame([*vectors.items(), (-1, [0.5])], SCHEMA))
+    coded, books = compress_vectors(rows, parts=3, entries=entries, rounds=1, keep_vectors=False)
+    restored = restore_vectors(coded, books)
+    assert "embedding" not in restored.columns and keeps_clashes(restored)
+    found = {row.vec_id: row for row in restored.collect()}
+    assert found.pop(-1).restored is None and found.keys() == vectors.keys()
+    for n, row in found.items():
+        pairs = zip(vectors[n], row.restored, strict=True)
+        assert sum((math.floor(4096 * x) - 4096 * y) ** 2 for x, y in pairs) == row.error
+
+
+def test_codes_of_other_codebooks_are_not_restored(spark):
+    codes = [b"\x01\x00", None, b"", b"\x00", b"\x00\x02", b"\x00\x00\x00", b"\x01\x00"]
+    rows = spark.createDataFrame(enumerate(codes), "n long, code binary").coalesce(1)
+    restored = restore_vectors(rows, np.array([[[1], [2]], [[3], [4]]]), scale=2).orderBy("n")
+    assert [row.restored for row in restored.collect()] == [[1.0, 1.5], *[None] * 5, [1.0, 1.5]]
+
+
 @pytest.mark.parametrize("count", [0, 40])
 def test_errors_are_summed_by_label_with_nulls_together(spark, tmp_path, no_broadcasts, count):
     chance = random.Random(0)
