@@ -1,0 +1,108 @@
+"""Exports read into declared columns, in one parse that also accounts for what does not fit.
+
+A record's typed values, its number of fields and the texts that became null are worked out
+together, and wait as Parquet in shared storage. The table, the counts of its files and the unfit
+values all come from there, so they describe the same bytes and no export is opened again.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+from itertools import chain
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from starloom.functions.numbers import parse_as
+from starloom.ingest.exports import Exports, placed_field, places_of, record_counts
+from starloom.ingest.lines import CsvFolder
+from starloom.ingest.names import FILE_PREFIX, normalize_nulls
+from starloom.operators.relational import union_all
+from starloom.sources.schemas import RAW_TABLES, Columns, camel_case
+from starloom.sources.scratch import Scratch
+
+
+def csv_unfit_values(spark: SparkSession, folder: str, prefix: str = FILE_PREFIX) -> DataFrame:
+    """The values that do not fit their column's declared type, and so would be read as null.
+
+    Each comes once per file and column, with its `occurrences` there. All exports of the declared
+    raw tables are searched. Missing-value markers, dropped records and failed files are not listed;
+    `csv_bad_lines` and the load report have the latter two.
+    """
+    declared = {name.title(): columns for name, columns in RAW_TABLES.items() if _parsed(columns)}
+    exports = Exports.locate(CsvFolder(spark, folder, prefix), Scratch(spark), list(declared))
+    records = (typed_records(exports.of_tables([table]), declared[table]) for table in declared)
+    return unfit_values(union_all(each.drop("row") for each in records))
+
+
+@dataclass(frozen=True)
+class DeclaredLoad:
+    """Every file's outcome, and the stored `typed_records` that it was counted from."""
+
+    report: DataFrame
+    records: DataFrame
+
+    @classmethod
+    def parse(cls, exports: Exports, columns: Columns, scratch: Scratch) -> DeclaredLoad:
+        records = scratch.hold(typed_records(exports, columns))
+        counts = records.groupBy("file_id").agg(*record_counts())
+        return cls(exports.with_counts(counts, scratch).report(), records)
+
+    def rows(self, table: str | None = None) -> DataFrame:
+        """The kept records of all tables or of one: `file_path`, then the declared columns."""
+        kept = self.records.where("is_kept")
+        own = kept if table is None else kept.where(F.col("table_name") == table)
+        return own.select("file_path", "row.*")
+
+
+def typed_records(exports: Exports, columns: Columns) -> DataFrame:
+    """Every record with its declared columns as `row`, and whether it `is_kept`.
+
+    Each column comes from the field that has its name in CamelCase, wherever that stands. A value
+    that does not fit its type is null, and a kept record with such values has them in `unfit`.
+    """
+
+    def value(index: int, kind: str) -> Column:
+        # No marker reads as a number, so only text is tested for them.
+        field = placed_field(index)
+        return normalize_nulls(field) if kind == "string" else parse_as(field, kind)
+
+    places = places_of([[camel_case(name)] for name in columns])
+    records = exports.records("table_name", F.isnull("problem").alias("is_usable"), places)
+    values = [value(index, kind).alias(name) for index, (name, kind) in enumerate(columns.items())]
+    judged = {"row": F.struct(*values), "is_kept": F.expr("is_usable AND field_count <= width")}
+    return (
+        records.withColumns(judged)
+        .withColumn("unfit", _unfit(columns))
+        .drop("fields", "places", "is_usable", "encoding", "start")
+    )
+
+
+def unfit_values(records: DataFrame) -> DataFrame:
+    """How often each unfit `value` stands in each column and file of some `typed_records`."""
+    # Spark derives a filter from an inner generator, and would parse each record again for that.
+    entries = F.explode_outer("unfit").alias("declared", "value")
+    return (
+        records.select("file_path", "table_name", entries)
+        .where(F.isnotnull("value"))
+        .groupBy("file_path", "table_name", "declared", "value")
+        .agg(F.count("*").alias("occurrences"))
+        .select("file_path", "table_name", "declared.*", "value", "occurrences")
+    )
+
+
+def _parsed(columns: Columns) -> list[tuple[int, str, str]]:
+    """The index, name and type of the columns that are not text."""
+    numbered = enumerate(columns.items())
+    return [(index, name, kind) for index, (name, kind) in numbered if kind != "string"]
+
+
+def _unfit(columns: Columns) -> Column:
+    """The texts that became null in `row`, by column. It is null itself if there are none."""
+    keys, texts = [], []
+    for index, name, kind in _parsed(columns):
+        keys.append(F.struct(F.lit(name), F.lit(kind)))
+        texts.append(F.when(F.isnull(F.col("row")[name]), normalize_nulls(placed_field(index))))
+    has_any = F.col("is_kept") & F.isnotnull(F.coalesce(*texts, F.lit(None)))
+    found = F.when(has_any, F.create_map(*chain(*zip(keys, texts))))
+    return found.cast("map<struct<column_name: string, declared_type: string>, string>")

@@ -8,15 +8,13 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.numbers import parse_as
 from starloom.ingest import file_access
 from starloom.ingest.detection import add_up, for_reading, judge_encodings, needs_counts
 from starloom.ingest.lines import LATIN_1, UTF_8, CsvFolder, mark_size
 from starloom.ingest.listing import deal_paths
-from starloom.ingest.names import clean_header, names_clash, normalize_nulls
+from starloom.ingest.names import clean_header, names_clash
 from starloom.ingest.packing import Packing
 from starloom.ingest.records import describe_blocks, describe_files, pieces_of, split_fields
-from starloom.sources.schemas import Columns, camel_case
 from starloom.sources.scratch import Scratch
 
 LOADED, SKIPPED, FAILED = "loaded", "skipped", "failed"
@@ -117,23 +115,6 @@ class Exports:
         kept = F.expr("explode(if(field_count <= width, array(1), NULL)) AS _once")
         return self.usable().records(*carried).select("*", kept).drop("_once")
 
-    def declared_rows(self, columns: Columns) -> DataFrame:
-        """The kept records in declared columns; a value that does not fit its type is null.
-
-        Each column comes from the field that has its name in CamelCase, wherever that stands.
-        """
-
-        def value(index: int, kind: str) -> Column:
-            # No marker reads as a number, so only text is tested for them.
-            field = placed_field(index)
-            return normalize_nulls(field) if kind == "string" else parse_as(field, kind)
-
-        places = places_of([[camel_case(name)] for name in columns])
-        values = [
-            value(index, kind).alias(name) for index, (name, kind) in enumerate(columns.items())
-        ]
-        return self.kept_records(places).select("file_path", *values)
-
     def report(self) -> DataFrame:
         return outcomes(self.files)
 

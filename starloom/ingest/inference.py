@@ -7,7 +7,7 @@ from collections import defaultdict
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.numbers import narrowest_type
@@ -18,7 +18,7 @@ from starloom.sources.scratch import Scratch
 # Each value rules out the types that it does not fit, as bits; a column takes the first that is
 # left. Dates stay text, for the models to judge.
 _NOT_BIGINT, _NOT_DOUBLE, _NOT_BOOLEAN = 1, 2, 4
-_CANDIDATES = {"bigint": _NOT_BIGINT, "double": _NOT_DOUBLE, "boolean": _NOT_BOOLEAN}
+CANDIDATES = {"bigint": _NOT_BIGINT, "double": _NOT_DOUBLE, "boolean": _NOT_BOOLEAN}
 _RULED_OUT = {
     "bigint": _NOT_BOOLEAN,
     "double": _NOT_BIGINT | _NOT_BOOLEAN,
@@ -44,7 +44,18 @@ def column_type(ruled_out: int) -> str:
     """The type of a column whose values rule out these bits; 'double' if it has no values."""
     if not ruled_out:
         return "double"
-    return next((name for name, bit in _CANDIDATES.items() if not ruled_out & bit), "string")
+    return next((name for name, bit in CANDIDATES.items() if not ruled_out & bit), "string")
+
+
+def ruled_out_by(value: Column) -> Column:
+    """The bits of the types that a value does not fit; none for null."""
+    return F.when(F.isnull(value), 0).otherwise(narrowest_type(value, _RULED_OUT))
+
+
+def type_left_by(ruled_out: Column) -> Column:
+    """`column_type` as an expression."""
+    types = F.lit([column_type(bits) for bits in range(sum(CANDIDATES.values()) + 1)])
+    return F.get(types, ruled_out)
 
 
 def with_evidence(exports: Exports, records: DataFrame, scratch: Scratch) -> Exports:
@@ -55,14 +66,13 @@ def with_evidence(exports: Exports, records: DataFrame, scratch: Scratch) -> Exp
     so the counts at place 0 are those of the whole file.
     """
     value = F.when(F.col("field_count") <= F.col("width"), normalize_nulls(F.col("field")))
-    ruled_out = F.when(F.isnull("value"), 0).otherwise(narrowest_type(F.col("value"), _RULED_OUT))
     entry = ("place", "ruled_out", "value_count")
     per_place = (
         records.select("*", F.posexplode("fields").alias("place", "field"))
         .withColumn("value", value)
         .groupBy("file_id", "place")
         .agg(
-            F.bit_or(ruled_out).alias("ruled_out"),
+            F.bit_or(ruled_out_by(F.col("value"))).alias("ruled_out"),
             F.count("value").alias("value_count"),
             *record_counts(),
         )
@@ -98,11 +108,10 @@ def column_evidence(files: DataFrame) -> DataFrame:
 
 def column_types(files: DataFrame) -> DataFrame:
     """Every column of every loaded table with its type and its numbers of values and nulls."""
-    types = F.lit([column_type(bits) for bits in range(sum(_CANDIDATES.values()) + 1)])
     return column_evidence(files).select(
         "table_name",
         "column_name",
-        F.get(types, F.col("ruled_out")).alias("column_type"),
+        type_left_by(F.col("ruled_out")).alias("column_type"),
         "value_count",
         "null_count",
     )

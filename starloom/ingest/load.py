@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.concurrency import attempt_all, first_line, run_all
+from starloom.ingest.declared import DeclaredLoad, unfit_values
 from starloom.ingest.exports import FAILED, LOADED, Exports, outcomes
 from starloom.ingest.inference import table_schemas
 from starloom.ingest.lines import CsvFolder
@@ -64,19 +65,36 @@ def ingest_directory(
 
 
 def load_bronze_sales(
-    spark: SparkSession, folder: str, database: str | None = None, prefix: str = FILE_PREFIX
+    spark: SparkSession,
+    folder: str,
+    database: str | None = None,
+    prefix: str = FILE_PREFIX,
+    strict: bool = False,
 ) -> DataFrame:
-    """Replace the raw table `sales` by all yearly sales files, in the declared sales columns."""
+    """Replace the raw table `sales` by all yearly sales files, in the declared sales columns.
+
+    A value that does not fit its type is null and is listed in the report `sales_unfit_values`.
+    With `strict`, it fails the load and the table stays as it was.
+    """
     files, target = CsvFolder(spark, folder, prefix), Database.open(spark, database)
-    return load_declared(files, SALES_EXPORTS, schemas.SALES, target, "sales")
+    return load_declared(files, SALES_EXPORTS, schemas.SALES, target, "sales", strict=strict)
 
 
 def load_bronze_customers(
-    spark: SparkSession, folder: str, database: str | None = None, prefix: str = FILE_PREFIX
+    spark: SparkSession,
+    folder: str,
+    database: str | None = None,
+    prefix: str = FILE_PREFIX,
+    strict: bool = False,
 ) -> DataFrame:
-    """Replace the raw table `customers` by all customer files, in the declared columns."""
+    """Replace the raw table `customers` by all customer files, in the declared columns.
+
+    A value that does not fit its type is null and is listed in the report `customers_unfit_values`.
+    With `strict`, it fails the load and the table stays as it was.
+    """
     files, target = CsvFolder(spark, folder, prefix), Database.open(spark, database)
-    return load_declared(files, ["Customers"], schemas.CUSTOMERS, target, "customers")
+    columns = schemas.CUSTOMERS
+    return load_declared(files, ["Customers"], columns, target, "customers", strict=strict)
 
 
 def ingest_detected_encodings(
@@ -105,17 +123,26 @@ def load_declared(
     database: Database,
     target: str,
     detect: bool = False,
+    strict: bool = False,
 ) -> DataFrame:
     """Store the records of these tables' files as `target`, and verify its row count.
 
-    Every file's outcome goes to the report `<target>_files`.
+    Every file's outcome goes to the report `<target>_files`, and every value that does not fit its
+    type to `<target>_unfit_values`. If there is one, a `strict` load stores nothing else.
     """
     with Scratch(folder.spark) as scratch:
-        exports = Exports.read(folder, scratch, tables, detect)
+        exports = Exports.locate(folder, scratch, tables, detect)
+        parsed, losses = DeclaredLoad.parse(exports, columns, scratch), f"{target}_unfit_values"
+        unfit = database.reports.replace(losses, unfit_values(parsed.records))
+        if count := unfit.agg(F.sum("occurrences")).first()[0]:
+            problem = f"{count} values do not fit the types of {target}; see the report {losses}"
+            if strict:
+                raise LoadError(problem)
+            log.warning(problem)
         stored, report = run_all(
             folder.spark,
-            partial(database.replace, target, exports.declared_rows(columns)),
-            partial(database.reports.replace, f"{target}_files", exports.report()),
+            partial(database.replace, target, parsed.rows()),
+            partial(database.reports.replace, f"{target}_files", parsed.report),
         )
     verify_count(target, stored.count(), log_outcomes(report))
     return stored

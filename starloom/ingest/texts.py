@@ -19,19 +19,20 @@ from starloom.sources.scratch import Scratch
 
 
 def parse_once(exports: Exports, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
-    """The files with their counts and evidence, and the texts of the records that a load keeps.
-
-    A text has its `file_path`, its `fields`, and hashes that stand for its table and its header.
-    """
+    """The files with their counts and evidence, and the texts of the records that a load keeps."""
     stored = hold_records(exports, scratch)
+    return with_evidence(exports, stored, scratch).files, kept_texts(stored)
+
+
+def kept_texts(stored: DataFrame) -> DataFrame:
+    """Each kept record's `file_path` and `fields`, and hashes for its table and its header."""
     kept = stored.where("header_id IS NOT NULL AND field_count <= width")
-    texts = kept.select("file_path", "table_id", "header_id", "fields")
-    return with_evidence(exports, stored, scratch).files, texts
+    return kept.select("file_path", "table_id", "header_id", "fields")
 
 
 def hold_records(exports: Exports, scratch: Scratch) -> DataFrame:
     """All records, stored by `table_id`. Those of a failed file have no `header_id`."""
-    usable_header = F.when(F.isnull("problem"), _header_id())
+    usable_header = F.when(F.isnull("problem"), header_id())
     records = exports.records(table_id().alias("table_id"), usable_header.alias("header_id"))
     return scratch.hold(records.drop("encoding"), partition_by=["table_id"])
 
@@ -42,7 +43,7 @@ def placed_texts(texts: DataFrame, files: DataFrame, table: str, places: Column)
     Texts are joined with the table's distinct headers, which are few however many files it has.
     """
     own = files.where((F.col("table_name") == table) & (F.col("status") == LOADED))
-    headers = own.select(_header_id().alias("header_id"), places).distinct()
+    headers = own.select(header_id().alias("header_id"), places).distinct()
     records = texts.where(F.col("table_id") == table_id(F.lit(table)))
     return lookup_join(records, headers, "header_id")
 
@@ -74,5 +75,6 @@ def table_id(table_name: Column | str = "table_name") -> Column:
     return F.xxhash64(table_name)
 
 
-def _header_id() -> Column:
+def header_id() -> Column:
+    """A number for the cleaned `columns` of a file."""
     return F.xxhash64("columns")

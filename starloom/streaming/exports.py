@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom.concurrency import run_all
 from starloom.functions.dates import real_date
+from starloom.ingest.declared import DeclaredLoad
 from starloom.ingest.exports import Exports
 from starloom.ingest.lines import CsvFolder
 from starloom.ingest.listing import find_files
@@ -91,13 +92,14 @@ def _append_new_files(folder: CsvFolder, paths: DataFrame, database: Database) -
     with Scratch(spark) as scratch:
         if (paths := scratch.hold(paths)).isEmpty():
             return
-        new = Exports.read(CsvFolder(spark, folder.root.path, folder.prefix, only=paths), scratch)
+        only = CsvFolder(spark, folder.root.path, folder.prefix, only=paths)
+        new = DeclaredLoad.parse(Exports.locate(only, scratch), SALES, scratch)
 
         def store(table: str) -> None:
-            database.replace_partition(table, number, new.of_tables([table]).declared_rows(SALES))
+            database.replace_partition(table, number, new.rows(table))
 
         run_all(spark, *[partial(store, table) for table in SALES_EXPORTS])
         # A single file appears at once, so that a stop cannot leave half a batch reported.
-        report = new.report().withColumn(BATCH, F.lit(number).cast("bigint")).repartition(1)
+        report = new.report.withColumn(BATCH, F.lit(number).cast("bigint")).repartition(1)
         log_outcomes(report)
         (reports.append if reports.has(ARRIVED) else reports.replace)(ARRIVED, report)

@@ -14,6 +14,7 @@ import pytest
 
 from starloom.cli import main
 from starloom.ingest import audits, load, traces
+from starloom.ingest.declared import typed_records
 from starloom.ingest.detection import detect_file_encoding
 from starloom.ingest.exports import Exports
 from starloom.ingest.lines import CsvFolder
@@ -228,7 +229,7 @@ def test_records_are_read_again_alike_and_never_cached_or_shuffled(
         rows_of(parsed.records(), "file_path", "fields"),
         [(f.path, row) for f in plain_csv.read_all(contents) for row in f.records],
     )
-    after_reading, _, _ = plan_of(parsed.declared_rows(schemas.SALES)).partition("MapInArrow")
+    after_reading, _, _ = plan_of(typed_records(parsed, schemas.SALES)).partition("MapInArrow")
     assert "Generate" in after_reading
     assert not any(step in after_reading for step in ("Exchange", "Join", "InMemory"))
 
