@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.concurrency import attempt_all, first_line, run_all
-from starloom.ingest.declared import DeclaredLoad, unfit_values
 from starloom.ingest.exports import FAILED, LOADED, Exports, outcomes
 from starloom.ingest.inference import table_schemas
 from starloom.ingest.lines import CsvFolder
 from starloom.ingest.names import FILE_PREFIX
+from starloom.ingest.outliers import unfit_values
 from starloom.ingest.texts import parse_once, typed_rows
 from starloom.sources import schemas
 from starloom.sources.database import Database, identifier
@@ -73,8 +73,8 @@ def load_bronze_sales(
 ) -> DataFrame:
     """Replace the raw table `sales` by all yearly sales files, in the declared sales columns.
 
-    A value that does not fit its type is null and is listed in the report `sales_unfit_values`.
-    With `strict`, it fails the load and the table stays as it was.
+    A value that does not fit its type is null. With `strict`, it is listed in the report
+    `sales_unfit_values` and fails the load, which leaves the table as it was.
     """
     files, target = CsvFolder(spark, folder, prefix), Database.open(spark, database)
     return load_declared(files, SALES_EXPORTS, schemas.SALES, target, "sales", strict=strict)
@@ -89,8 +89,8 @@ def load_bronze_customers(
 ) -> DataFrame:
     """Replace the raw table `customers` by all customer files, in the declared columns.
 
-    A value that does not fit its type is null and is listed in the report `customers_unfit_values`.
-    With `strict`, it fails the load and the table stays as it was.
+    A value that does not fit its type is null. With `strict`, it is listed in the report
+    `customers_unfit_values` and fails the load, which leaves the table as it was.
     """
     files, target = CsvFolder(spark, folder, prefix), Database.open(spark, database)
     columns = schemas.CUSTOMERS
@@ -127,27 +127,29 @@ def load_declared(
 ) -> DataFrame:
     """Store the records of these tables' files as `target`, and verify its row count.
 
-    Every file's outcome goes to the report `<target>_files`, and every value that does not fit its
-    type to `<target>_unfit_values`. If there is one, a `strict` load stores nothing else.
+    Every file's outcome goes to the report `<target>_files`. Records are parsed to be counted and
+    again to be written, which is cheaper than staging typed rows. A `strict` load takes a further
+    pass between the two, and stops if a value does not fit its type.
     """
     with Scratch(folder.spark) as scratch:
-        exports = Exports.locate(folder, scratch, tables, detect)
-        parsed, losses = DeclaredLoad.parse(exports, columns, scratch), f"{target}_unfit_values"
-        unfit = database.reports.replace(losses, unfit_values(parsed.records))
-        if count := unfit.agg(F.sum("occurrences")).first()[0]:
-            problem = f"{count} values do not fit the types of {target}; see the report {losses}"
-            if strict:
-                raise LoadError(problem)
-            log.warning(problem)
+        exports = Exports.read(folder, scratch, tables, detect)
+        if strict:
+            _require_fit(unfit_values(exports, dict.fromkeys(tables, columns)), database, target)
         stored, report = run_all(
             folder.spark,
-            partial(database.replace, target, parsed.rows()),
-            partial(database.reports.replace, f"{target}_files", parsed.report),
+            partial(database.replace, target, exports.declared_rows(columns)),
+            partial(database.reports.replace, f"{target}_files", exports.report()),
         )
     verify_count(target, stored.count(), log_outcomes(report))
     return stored
 
 
+def _require_fit(unfit: DataFrame, database: Database, target: str) -> None:
+    report = f"{target}_unfit_values"
+    if count := database.reports.replace(report, unfit).agg(F.sum("occurrences")).first()[0]:
+        raise LoadError(f"{count} values do not fit the types of {target}; see the report {report}")
+
+
 def load_folder(folder: CsvFolder, database: Database, detect: bool = False) -> Load:
     """Replace the tables that the folder has records for, and store the report `load_report`."""
     with Scratch(folder.spark) as scratch:

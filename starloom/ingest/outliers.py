@@ -1,12 +1,14 @@
-"""The few values that keep a column from the type that nearly all its other values have.
+"""Values that do not fit their column: its declared type, or the type of nearly all its values.
 
-One `unknown` among a billion quantities makes the raw column text. To find it, the values of each
-column are first tallied by type, within the tasks that read them. Then only the columns with such a
-minority are looked at again, in the stored texts of the one parse.
+One `unknown` among a billion quantities becomes null in a declared column, and makes an inferred
+column text. Either way, each record gets the list of the places that are worth a look, and only the
+values that fail there are counted and shuffled.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,11 +18,39 @@ from starloom.ingest.lines import CsvFolder
 from starloom.ingest.names import FILE_PREFIX, normalize_nulls
 from starloom.ingest.texts import header_id, hold_records, kept_texts, table_id
 from starloom.operators.joins import lookup_join
+from starloom.sources.schemas import RAW_TABLES, Columns, camel_case
 from starloom.sources.scratch import Scratch
 
 _COLUMN = ["table_name", "column_name"]
 
 
+def csv_unfit_values(spark: SparkSession, folder: str, prefix: str = FILE_PREFIX) -> DataFrame:
+    """The values that do not fit their column's declared type, and so would be read as null.
+
+    Each comes once per file and column, with its `occurrences` there. All exports of the declared
+    raw tables are searched. Missing-value markers, dropped records and failed files are not listed;
+    `csv_bad_lines` and the load report have the latter two.
+    """
+    declared = {name.title(): columns for name, columns in RAW_TABLES.items()}
+    exports = Exports.locate(CsvFolder(spark, folder, prefix), Scratch(spark), list(declared))
+    return unfit_values(exports, declared)
+
+
+def unfit_values(exports: Exports, declared: Mapping[str, Columns]) -> DataFrame:
+    """The same for the columns `declared` per table name, in one pass over all tables."""
+
+    def watch(table: str, name: str, kind: str) -> Column:
+        place = F.array_position("columns", camel_case(name)).cast("int") - 1
+        described = F.lit(name).alias("column_name"), F.lit(kind).alias("declared_type")
+        bit = F.when(F.col("table_name") == table, CANDIDATES.get(kind, 0))
+        return F.struct(place.alias("place"), bit.alias("bit"), *described)
+
+    every = [watch(table, *column) for table in declared for column in declared[table].items()]
+    watched = F.filter(F.array(*every), lambda column: (column.bit > 0) & (column.place >= 0))
+    records = exports.kept_records("table_name", watched.alias("watched"))
+    return _misfits(records, "file_path", *_COLUMN, "declared_type")
+
+
 def type_outliers(
     spark: SparkSession, folder: str, prefix: str = FILE_PREFIX, min_percent: int = 90
 ) -> DataFrame:
@@ -45,6 +75,7 @@ def find_outliers(
 ) -> DataFrame:
     """The outliers among the stored `texts` of these usable files.
 
+    Values are first tallied by type, and then only columns with a minority are looked at again.
     Texts meet their columns through their `layout`, a table's header, of which there are few.
     """
     texts = texts.select("file_path", "fields", F.xxhash64("table_id", "header_id").alias("layout"))
@@ -55,17 +86,21 @@ def find_outliers(
         F.posexplode("columns").alias("place", "column_name"),
     )
     mixed = _mixed_columns(_tally(texts).join(places, ["layout", "place"]), min_percent)
-    listed = F.collect_list(F.struct("place", *mixed.columns)).alias("mixed")
+    listed = F.collect_list(F.struct("place", *mixed.columns)).alias("watched")
     watched = scratch.hold(places.join(mixed, _COLUMN).groupBy("layout").agg(listed))
+    described = *_COLUMN, "column_type", "usual_type", "value_count", "file_path"
+    return _misfits(lookup_join(texts, watched, "layout"), *described)
+
 
-    value = normalize_nulls(F.get("fields", F.col("place")))
+def _misfits(records: DataFrame, *described: str) -> DataFrame:
+    """Count the values that rule out the type whose `bit` is `watched` at their `place`."""
     return (
-        lookup_join(texts, watched, "layout")
-        .select("file_path", "fields", F.inline("mixed"))
-        .withColumn("value", value)
-        .where(ruled_out_by(F.col("value")).bitwiseAND(F.col("bit")) != 0)
-        .groupBy(*_COLUMN, "column_type", "usual_type", "value_count", "file_path", "value")
+        records.select("*", F.inline("watched"))
+        .withColumn("field", F.get("fields", F.col("place")))
+        .where(ruled_out_by(F.col("field")).bitwiseAND(F.col("bit")) != 0)
+        .groupBy(*described, normalize_nulls(F.col("field")).alias("value"))
         .agg(F.count("*").alias("occurrences"))
+        .where(F.isnotnull("value"))
     )
 
 

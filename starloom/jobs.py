@@ -15,7 +15,7 @@ from starloom.gold import estimates, orders, periods, products
 from starloom.incremental import customers as changing_customers
 from starloom.incremental import facts as changing_facts
 from starloom.incremental import compaction, deliveries, preview, replay
-from starloom.ingest import audits, declared, detection, load, outliers, parquet, rewrite, transcode
+from starloom.ingest import audits, detection, load, outliers, parquet, rewrite, transcode
 from starloom.ingest import traces as load_traces
 from starloom.learning import forecast, recommendations, repeat_purchase, segments
 from starloom.models import jobs as models
@@ -44,7 +44,7 @@ SUBJECTS: Mapping[str, tuple[Job, ...]] = {
         parquet.read_source,
         audits.infer_column_types,
         outliers.type_outliers,
-        declared.csv_unfit_values,
+        outliers.csv_unfit_values,
         audits.csv_bad_lines,
         audits.csv_schema_drift,
         audits.encoding_audit,

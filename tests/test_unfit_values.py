@@ -3,16 +3,12 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from pathlib import Path
 
 import pytest
 
 from starloom.ingest import load
-from starloom.ingest.declared import csv_unfit_values, typed_records
-from starloom.ingest.exports import Exports
-from starloom.ingest.lines import CsvFolder
-from starloom.ingest.outliers import type_outliers
-from starloom.sources.schemas import RAW_TABLES, SALES, camel_case
+from starloom.ingest.outliers import csv_unfit_values, type_outliers
+from starloom.sources.schemas import RAW_TABLES, camel_case
 from tests import plain_csv
 from tests.support import assert_same_rows, plan_of, rows_of, write_files
 from tests.test_ingest import AWKWARD, sample_files
@@ -26,6 +22,7 @@ MIXED = {
     "z/Shop_Products.csv": b"ProductKey,productkey\nfailed,failed\n",
     # The same header in another table, where numbers are the exception.
     "x/Shop_Notes.csv": b"ProductKey,ProductPrice,Sold\n" + b"a,b,c\n" * 30 + b"1,2,3\n",
+    "x/Shop_Calendar.csv": b"CalendarDate,ProductKey\nsoon,undeclared\n",
     "x/Shop_Counts.csv": b"n\n" + b"1\n" * 30 + b"9223372036854775808\n1.5\n",
 }
 
@@ -94,30 +91,17 @@ def test_an_empty_folder_has_none(spark, tmp_path, job):
 
 def test_the_search_splits_a_record_once(spark, tmp_path):
     plan = plan_of(csv_unfit_values(spark, write_files(tmp_path, MIXED)))
-    assert plan.count("regexp_extract_all") == plan.count("MapInArrow") > 0
+    assert plan.count("regexp_extract_all") == plan.count("MapInArrow") == 1
 
 
-def test_a_table_of_texts_alone_has_nothing_unfit(spark, tmp_path, scratch):
-    folder = CsvFolder(spark, write_files(tmp_path, {"Calendar.csv": b"CalendarDate\nsoon\n"}))
-    records = typed_records(Exports.locate(folder, scratch), RAW_TABLES["calendar"])
-    assert rows_of(scratch.hold(records), "row.calendar_date", "unfit") == [("soon", None)]
-
-
-def test_a_declared_load_parses_once_and_reports_its_losses(spark, tmp_path, database, monkeypatch):
-    folder, count = write_files(tmp_path / "in", MIXED), Exports.with_counts
-
-    def count_without_the_files(*arguments):
-        write_files(Path(folder), dict.fromkeys(MIXED, b""))
-        return count(*arguments)
-
-    monkeypatch.setattr(Exports, "with_counts", count_without_the_files)
-    loaded = load.load_bronze_sales(spark, folder, database.address)
+def test_a_strict_load_reports_all_that_it_would_lose(spark, tmp_path, database):
+    with pytest.raises(load.LoadError, match="5 values do not fit"):
+        load.load_bronze_sales(
+            spark, write_files(tmp_path / "in", MIXED), database.address, strict=True
+        )
     files = [f for f in plain_csv.read_all(MIXED) if f.table in load.SALES_EXPORTS]
-    assert_same_rows(rows_of(loaded), plain_csv.declared_rows(files, load.SALES_EXPORTS, SALES))
-    outcomes = [row[:5] for row in rows_of(database.reports.read("sales_files"))]
-    assert_same_rows(outcomes, plain_csv.load_report(files))
     assert_same_rows(rows_of(database.reports.read("sales_unfit_values")), unfit(files))
-    assert len(unfit(files)) == 5
+    assert not database.has("sales")
 
 
 def test_a_strict_load_leaves_the_table_as_it_was(spark, tmp_path, database):
