@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from starloom.concurrency import run_all
 from starloom.incremental.merge import folded_versions, ledger_of, partitions_of
 from starloom.incremental.monthly import fact_lines
+from starloom.operators.key_filter import having_keys
 from starloom.operators.relational import require_keys
 from starloom.sources.changes import BATCH, DELETED, newest
 from starloom.sources.database import Database
@@ -52,13 +53,16 @@ def fold_changes(database: Database, table: str) -> int:
     key, column = list(changes.layout.order_by), database.layout(table).partition
     latest = newest(changes.rows(), key)
     _list_versions(database, table, latest, key)
-    partitions = None
+    partitions, shrinking = None, []
     if column:
         keyed = require_keys(stored, key).select(column, *key)
-        replaced = keyed.join(changes.rows(), key, "left_semi").select(column)
-        partitions = partitions_of(replaced.union(latest.select(column)), column)
+        losing = partitions_of(having_keys(keyed, changes.rows().select(key)), column)
+        gaining = partitions_of(latest, column)
+        partitions = list({*losing, *gaining})
+        # Every job writes the facts in ranges. Other tables may have had rows appended.
+        shrinking = [value for value in losing if table == FACTS and value not in gaining]
     with _keeping_summary(database, table, partitions):
-        database.fold_changes(table, partitions)
+        database.fold_changes(table, partitions, shrinking)
     return len(changes)
 
 

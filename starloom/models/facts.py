@@ -113,7 +113,7 @@ def sales_fact(
     """
     accepted = accepted_lines(lines)
     if ranged:
-        accepted = partition_by_range(accepted, ["order_date", *FACT_ORDER[1:]])
+        accepted = partition_by_range(accepted, ["order_date", *FACT_ORDER[1:]], lines)
     return with_load_date(price_lines(accepted, keep), run_time)
 
 

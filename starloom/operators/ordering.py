@@ -12,20 +12,25 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.operators.sizing import partitions_for_sort
 from starloom.session import shuffle_partitions
 from starloom.sources.scratch import Scratch
 
 SLICE = "_slice"
 
 
-def partition_by_range(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Partitions that hold consecutive ranges of `keys`.
+def partition_by_range(
+    rows: DataFrame, keys: Sequence[str], sized_like: DataFrame | None = None
+) -> DataFrame:
+    """Partitions that hold consecutive ranges of `keys`, each small enough to sort in memory.
 
     Rows with equal keys are further ranged by where they came from, so that a hot key or a mass
-    of nulls fills several partitions.
+    of nulls fills several partitions. A large input is counted first; `sized_like` is one of about
+    its size that is cheaper to count.
     """
+    count = partitions_for_sort(rows if sized_like is None else sized_like)
     tagged = rows.withColumn("_origin", F.spark_partition_id())
-    return tagged.repartitionByRange(*keys, "_origin").drop("_origin")
+    return tagged.repartitionByRange(*filter(None, [count]), *keys, "_origin").drop("_origin")
 
 
 def cut_into_slices(rows: DataFrame, order: Sequence[Column | str], scratch: Scratch) -> DataFrame:

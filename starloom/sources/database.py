@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import secrets
 from collections.abc import Collection, Mapping, Sequence
+from contextlib import nullcontext
 from functools import partial
 from typing import Any, NamedTuple
 
@@ -13,9 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starloom.concurrency import run_all
+from starloom.operators.key_filter import split_by_keys
 from starloom.sources.changes import BATCH, DELETED, FOLDER, Changes
 from starloom.sources.filesystem import Folder, OwnFolder
 from starloom.sources.layout import Layout, quoted, read_note, write_note
+from starloom.sources.positions import MOST_ROWS, file_by_file, without_keys
 from starloom.sources.scratch import Scratch
 
 _VIEW = "_view.json"
@@ -158,8 +161,10 @@ class Database:
         if extras:
             rows = rows.unionByName(batches.drop(BATCH, DELETED).limit(0), allowMissingColumns=True)
             batches = batches.unionByName(rows.limit(0), allowMissingColumns=True)
+        doubtful, untouched = split_by_keys(rows, batches.select(*changes.layout.order_by))
         applied = changes.applied_sql("{rows}", "{batches}", rows.columns)
-        return self.spark.sql(applied, rows=rows, batches=batches)
+        current = self.spark.sql(applied, rows=doubtful, batches=batches)
+        return current if untouched is None else untouched.union(current)
 
     def unchanged(self, table: str) -> DataFrame:
         """All stored columns of the table, without its changes."""
@@ -224,21 +229,35 @@ class Database:
         self.changes(table, number).add(rows, key)
         self._publish(table, layout)
 
-    def fold_changes(self, table: str, partitions: Collection[int | str] | None = None) -> None:
+    def fold_changes(
+        self,
+        table: str,
+        partitions: Collection[int | str] | None = None,
+        shrinking: Collection[int | str] = (),
+    ) -> None:
         """Store the current rows in order, so that readers have no changes left to apply.
 
         Only the `partitions` are rewritten, which must be all that the changes touch. The further
         columns of the changes become extras. A table without an order gets that of its key.
+
+        `shrinking` are those of the partitions that only lose rows, and whose files hold
+        consecutive ranges already. They are copied file by file, without a shuffle.
         """
         old, rows = self._finish_pending(table), self.read(table, extras=True)
         order_by = old.order_by or self.changes(table).layout.order_by
         extras = [
             name for name in rows.columns if name in old.extras or name not in old.schema.names
         ]
-        if partitions is not None:
-            rows = rows.where(F.col(old.partition).isin(*partitions))
         layout = Layout.of(rows, old.partition, order_by, extras)
-        self._swap_in(table, layout, layout.in_ranges(rows), True, partitions, drops_changes=True)
+        kept = self._kept_rows(table, shrinking) if shrinking else None
+        if partitions is not None:
+            shuffled = [value for value in partitions if kept is None or value not in shrinking]
+            rows = rows.where(F.col(old.partition).isin(shuffled))
+        rows = layout.in_ranges(rows)
+        if kept is not None:
+            rows = rows.unionByName(kept, allowMissingColumns=True)
+        with nullcontext() if kept is None else file_by_file(self.spark):
+            self._swap_in(table, layout, rows, True, partitions, drops_changes=True)
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows. After a stop only some may be there, so callers skip those already stored."""
@@ -273,6 +292,13 @@ class Database:
         """
         self._swap_in(table, *self._ready_for(table, rows), ranged, values, notes=notes)
 
+    def _kept_rows(self, table: str, partitions: Collection[int | str]) -> DataFrame | None:
+        """The partitions' rows that no change replaces; None if they are too many to mark."""
+        changes, column = self.changes(table), self.layout(table).partition
+        stored = self.unchanged(table).where(F.col(column).isin(*partitions))
+        keys = changes.rows().select(*changes.layout.order_by)
+        return without_keys(stored, keys) if stored.count() <= MOST_ROWS else None
+
     def _claim(self, table: str) -> None:
         """Note the table as this library's before writing it; refuse what others have put there."""
         is_own = self.folder.exists(_state_file(table))

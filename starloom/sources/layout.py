@@ -67,7 +67,7 @@ class Layout:
             rows = partition_by_range(rows, self.order_by)
         if leading or self.order_by:
             rows = rows.sortWithinPartitions(*leading, *self.order_by)
-        return rows.write.partitionBy(*leading)
+        return rows.write.option("compression", "zstd").partitionBy(*leading)
 
     def in_ranges(self, rows: DataFrame) -> DataFrame:
         """The rows dealt so that the files of each partition hold consecutive ranges."""
