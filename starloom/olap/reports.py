@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starloom.functions.money import or_zero, ratio
 from starloom.models.dimensions import GEOGRAPHY, UNKNOWN_KEY, territory_members
 from starloom.operators.relational import top_k_per_group
+from starloom.operators.sizing import partitions_for_scan
 from starloom.operators.star import LINE_COUNT, sums_of
 from starloom.warehouse import Warehouse
 
@@ -30,6 +31,9 @@ WIDE_COLUMNS = (
     "sales_amount",
 )
 
+# Rolled up to every cell above them, the sums by customer take up to 60 times their files' bytes.
+_CUBE_TASK_BYTES = 3 << 20
+
 
 def star_join(spark: SparkSession, source: str, database: str | None = None) -> DataFrame:
     """Store `sales_wide`: the facts that match all four dimensions, for reporting tools."""
@@ -41,7 +45,8 @@ def olap_cube(spark: SparkSession, source: str, database: str | None = None) ->
     """Store `sales_cube`: totals and buyers for every subset of year, category and country.
 
     Facts are summed once, by customer and finest cell. Each customer's sums are then brought
-    together and rolled up, so that a buyer is counted once in every cell above.
+    together and rolled up, so that a buyer is counted once in every cell above. More facts make
+    more tasks for that, not larger ones.
     """
     warehouse = Warehouse(spark, source, database)
     axes = ["year", "product_category_name", "country"]
@@ -60,7 +65,7 @@ def olap_cube(spark: SparkSession, source: str, database: str | None = None) ->
     cube = (
         lines.groupBy("customer_key", *axes)
         .agg(*sums_of(measures))
-        .repartition("customer_key")
+        .repartition(partitions_for_scan(lines, _CUBE_TASK_BYTES), "customer_key")
         .select("customer_key", F.inline(F.array(*cells)), *measures)
         .groupBy("customer_key", *axes)
         .agg(*sums)
