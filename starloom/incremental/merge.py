@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.operators.key_filter import having_keys
 from starloom.sources.changes import newest
 from starloom.sources.database import Database
 
@@ -26,7 +27,7 @@ def with_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:
         nearby = first.isin(values)
     else:
         nearby = first.between(*keys.agg(F.min(first), F.max(first)).first())
-    return stored.where(nearby).join(keys, keys.columns, "left_semi")
+    return having_keys(stored.where(nearby), keys)
 
 
 def changed_before(database: Database, table: str, keys: DataFrame) -> DataFrame | None:
