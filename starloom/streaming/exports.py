@@ -15,6 +15,7 @@ from starloom.ingest.listing import find_files
 from starloom.ingest.load import SALES_EXPORTS, log_outcomes
 from starloom.ingest.names import FILE_PREFIX, table_name
 from starloom.operators.relational import union_shards
+from starloom.session import using_settings
 from starloom.sources.database import Database
 from starloom.sources.filesystem import literal_path
 from starloom.sources.raw import ANY_FILE_AGE, empty_table
@@ -27,6 +28,9 @@ ARRIVED = "arrived_files"
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
+# Spark looks a batch's files up again, by default in one task for each. This bounds those tasks.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def stream_csv_ingest(
     spark: SparkSession,
@@ -60,15 +64,19 @@ def stream_csv_ingest(
             append(find_files(spark, exports.root.uri, scratch))
 
     run_all(spark, *[partial(create, table) for table in SALES_EXPORTS])
-    files = (
-        spark.readStream.format("binaryFile")
-        .schema(_FILE_SCHEMA)
-        .options(recursiveFileLookup=True, pathGlobFilter="*.csv")
-        .options(maxFilesPerTrigger=pace.max_files, maxFileAge=ANY_FILE_AGE)
-        .load(literal_path(exports.root.path))
-    )
-    paths = files.select(exports.relative_path(F.col("path")).alias("file_path"))
-    run_stream(paths, stored, "sales_exports", append, pace, between=append_unannounced)
+    cores = spark.sparkContext.defaultParallelism
+    with using_settings(spark, {_LISTING_TASKS: str(cores)}):
+        files = (
+            spark.readStream.format("binaryFile")
+            .schema(_FILE_SCHEMA)
+            .options(recursiveFileLookup=True, pathGlobFilter="*.csv")
+            .options(maxFilesPerTrigger=pace.max_files, maxFileAge=ANY_FILE_AGE)
+            .load(literal_path(exports.root.path))
+        )
+        # Only names are read, but the scan is cut up as if every file had to be opened.
+        paths = files.select(exports.relative_path(F.col("path")).alias("file_path"))
+        paths = paths.coalesce(cores)
+        run_stream(paths, stored, "sales_exports", append, pace, between=append_unannounced)
 
     rows = union_shards({table: stored.read(table) for table in SALES_EXPORTS}, "table_name")
     return rows.groupBy("file_path", "table_name").agg(
