@@ -12,6 +12,7 @@ from starloom.incremental.history import KEY, TRACKED, CustomerHistory
 from starloom.incremental.merge import changed_before, folded_versions, newer_than_stored, with_keys
 from starloom.models.dimensions import customer_dimension
 from starloom.operators.joins import as_of_join
+from starloom.operators.key_filter import having_keys
 from starloom.operators.relational import latest_per_key, lowest_per_key, require_keys
 from starloom.operators.star import LINE_COUNT
 from starloom.sources.raw import conform
@@ -62,7 +63,9 @@ def upsert_customers(warehouse: Warehouse, updates: DataFrame) -> None:
         if is_first := earlier is None and folded is None:
             built = require_keys(stored.read(DIMENSION), [KEY])
             repeated = built.groupBy(KEY).count().where("count > 1").join(winners, KEY, "left_anti")
-            survivors = lowest_per_key(built.join(repeated, KEY, "left_semi"), [KEY], _SHOWN)
+            # Once stored, these keys are known to be few, and the dimension's rows need not move.
+            copies = having_keys(built, scratch.hold(repeated.select(KEY)))
+            survivors = lowest_per_key(copies, [KEY], _SHOWN)
             changes = changes.unionByName(survivors, allowMissingColumns=True)
         changes = scratch.hold(changes)
         if is_first or not changes.isEmpty():

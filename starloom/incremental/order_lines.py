@@ -142,17 +142,8 @@ class OrderLines:
 
         The earlier changes to the messages' lines come second, or None if the table has none.
         """
-        winners = latest_per_key(accepted_lines(messages, MERGE_KEYS), LINE_KEY, VERSION)
-        changes = scratch.hold(price_lines(winners, keep=VERSION))
-        keys, stored = changes.select(*LINE_KEY), []
-        if (folded := folded_versions(self.database, self.table, LINE_KEY, VERSION)) is not None:
-            stored.append(with_keys(folded, keys))
-        if (earlier := changed_before(self.database, self.table, keys)) is not None:
-            earlier = scratch.hold(earlier)
-            stored.append(earlier.select(*LINE_KEY, *VERSION))
-        if stored:
-            changes = scratch.hold(newer_than_stored(changes, union_all(stored), LINE_KEY, VERSION))
-        return changes, earlier
+        winners, earlier = self._unmerged(messages, scratch)
+        return price_lines(winners, keep=VERSION), earlier
 
     def merge(self, messages: DataFrame) -> None:
         """Let each line's winning message replace all stored rows of that line, or add it.
@@ -163,12 +154,31 @@ class OrderLines:
         self.database.resume(self.table)
         self.prepare_summary()
         with Scratch(self.database.spark) as scratch:
-            changes, earlier = self.pending(messages, scratch)
-            if changes.isEmpty():
+            winners, earlier = self._unmerged(messages, scratch)
+            if winners.isEmpty():
                 return
             if self.summary:
-                self._adjust_summary(changes, earlier, scratch)
-            self.database.upsert(self.table, changes.withColumns(dict(self.stamps)), LINE_KEY)
+                self._adjust_summary(price_lines(winners, keep=VERSION), earlier, scratch)
+            # Messages are shuffled before they are priced, when they are half as wide.
+            changes = price_lines(partition_by_range(winners, LINE_KEY), keep=VERSION)
+            stamped = changes.withColumns(dict(self.stamps))
+            self.database.upsert(self.table, stamped, LINE_KEY, ranged=True)
+
+    def _unmerged(
+        self, messages: DataFrame, scratch: Scratch
+    ) -> tuple[DataFrame, DataFrame | None]:
+        """What is `pending`, as stored messages that are not priced yet."""
+        accepted = accepted_lines(messages, MERGE_KEYS)
+        winners = scratch.hold(latest_per_key(accepted, LINE_KEY, VERSION))
+        keys, stored = winners.select(*LINE_KEY), []
+        if (folded := folded_versions(self.database, self.table, LINE_KEY, VERSION)) is not None:
+            stored.append(with_keys(folded, keys))
+        if (earlier := changed_before(self.database, self.table, keys)) is not None:
+            earlier = scratch.hold(earlier)
+            stored.append(earlier.select(*LINE_KEY, *VERSION))
+        if stored:
+            winners = scratch.hold(newer_than_stored(winners, union_all(stored), LINE_KEY, VERSION))
+        return winners, earlier
 
     def _adjust_summary(
         self, changes: DataFrame, earlier: DataFrame | None, scratch: Scratch

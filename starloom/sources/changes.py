@@ -51,25 +51,42 @@ class Changes:
         """All rows of all batches, also those that later ones have superseded."""
         return self._spark.read.schema(self.layout.schema).parquet(self.pattern)
 
-    def add(self, rows: DataFrame, key: Sequence[str]) -> None:
+    def add(self, rows: DataFrame, key: Sequence[str], ranged: bool = False) -> None:
         """Store the next batch, or batch `before` in place of what a stopped run left there."""
         number = self._before or self.next_number
         flag = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
         name, rows = f"{number:09d}", rows.withColumns({DELETED: flag, BATCH: F.lit(number)})
         layout = Layout.of(rows, None, key)
-        layout.writer(rows).mode("overwrite").parquet(self._folder / name)
+        layout.writer(rows, ranged).mode("overwrite").parquet(self._folder / name)
         layout.save(self._folder, name)
 
     def applied_sql(self, table: str, batches: str, columns: Sequence[str]) -> str:
-        """SQL for the current rows, from SQL names for the table's own rows and for `rows`."""
-        shown, key = (", ".join(map(quoted, names)) for names in (columns, self.layout.order_by))
-        return f"""
+        """SQL for the current rows, from SQL names for the table's own rows and for `rows`.
+
+        Nothing supersedes the last batch, so its rows need no join. The first supersedes no other.
+        """
+        parts = [quoted(name) for name in self.layout.order_by]
+        shown, key = ", ".join(map(quoted, columns)), ", ".join(parts)
+        first, last = _number(self._names[0]), _number(self._names[-1])
+        is_live = " AND ".join([f"NOT {DELETED}", *(f"{part} IS NOT NULL" for part in parts)])
+        current = f"""
             SELECT {shown} FROM {table} AS stored LEFT ANTI JOIN {batches} AS changed USING ({key})
             UNION ALL
-            SELECT {shown} FROM {batches} AS changed
-            JOIN (SELECT {key}, max({BATCH}) AS {BATCH} FROM {batches} GROUP BY {key}) AS newest
-            USING ({key}, {BATCH})
-            WHERE NOT {DELETED}
+            SELECT {shown} FROM {batches} WHERE {BATCH} = {last} AND {is_live}
+        """
+        if first == last:
+            return current
+        same_key = " AND ".join(f"earlier.{part} = later.{part}" for part in parts)
+        return f"""
+            {current}
+            UNION ALL
+            SELECT {shown}
+            FROM (SELECT * FROM {batches} WHERE {BATCH} < {last} AND {is_live}) AS earlier
+            LEFT ANTI JOIN (
+                SELECT {key}, max({BATCH}) AS {BATCH} FROM {batches} WHERE {BATCH} > {first}
+                GROUP BY {key}
+            ) AS later
+            ON {same_key} AND earlier.{BATCH} < later.{BATCH}
         """
 
     @cached_property

@@ -218,15 +218,21 @@ class Database:
         self._publish(view, layout)
 
     def upsert(
-        self, table: str, rows: DataFrame, key: Sequence[str], number: int | None = None
+        self,
+        table: str,
+        rows: DataFrame,
+        key: Sequence[str],
+        number: int | None = None,
+        ranged: bool = False,
     ) -> None:
         """Let `rows` take the place of all rows with their keys, at once, without rewriting any.
 
         They have the table's columns and perhaps more. `number` names the batch of changes, so
-        that a restarted job can replace the one that it wrote before.
+        that a restarted job can replace the one that it wrote before. Rows that are `ranged` by
+        their key already are not shuffled again.
         """
         layout, rows = self._ready_for(table, rows)
-        self.changes(table, number).add(rows, key)
+        self.changes(table, number).add(rows, key, ranged)
         self._publish(table, layout)
 
     def fold_changes(
