@@ -27,6 +27,9 @@ _RECORD = re.compile(rb"%s(?:,%s)*+" % (_FIELD, _FIELD))
 _BLANK_LINES = re.compile(rb"(?:\r?\n|\r\Z)*+")
 
 _PIECE_BYTES = 8 << 20
+_BATCH_BYTES = 1 << 20
+# What a batch takes in memory apart from its values.
+_BATCH_OVERHEAD_BYTES = 4 << 10
 _PEEK_BYTES = 16 << 10
 _RECORDS_PER_ROW = 2_000
 _ENTRIES_PER_BATCH = 10_000
@@ -195,8 +198,8 @@ def _gathered(batches: Batches) -> Batches:
     waiting, size = [], 0
     for batch in batches:
         waiting.append(batch)
-        size += batch.nbytes
-        if size >= _PIECE_BYTES:
+        size += batch.nbytes + _BATCH_OVERHEAD_BYTES
+        if size >= _BATCH_BYTES:
             yield pa.concat_batches(waiting)
             waiting, size = [], 0
     if waiting:

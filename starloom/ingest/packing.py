@@ -14,8 +14,10 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# A task holds one block in memory several times over.
-_MOST_BLOCK_BYTES = 32 << 20
+# A task's Python holds one block some ten times over.
+_MOST_BLOCK_BYTES = 4 << 20
+# Bounds on the session's split size. Spark sorts the lines of a task with over 128 blocks.
+_LEAST_SHARE_BYTES, _MOST_SHARE_BYTES = 32 << 20, 64 * _MOST_BLOCK_BYTES
 # Less work than this does not repay the start of a task.
 _LEAST_TASK_BYTES = 1 << 20
 # What opening a file costs, as a number of bytes read.
@@ -46,7 +48,8 @@ class Packing:
 
         work = total + count * _OPEN_BYTES
         cores = min(spark.sparkContext.defaultParallelism, work // _LEAST_TASK_BYTES)
-        tasks = max(1, cores, math.ceil(work / max(split, _MOST_BLOCK_BYTES)))
+        share = min(max(split, _LEAST_SHARE_BYTES), _MOST_SHARE_BYTES)
+        tasks = max(1, cores, math.ceil(work / share))
         # Gaps keep a mass of tiny files from one task, but may add only a quarter to its share.
         gap = max(1, min(_OPEN_BYTES, total // (4 * max(count, 1))))
         weights = [0] * (max((row[0] for row in groups), default=0) + 1)
